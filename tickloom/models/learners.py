@@ -30,10 +30,11 @@ class Ridge:
         fit.coefficients = np.append(np.zeros(len(fit.scales)), fit.target_mean if fit.fit_intercept else 0.0)
 
     def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
-        return _normal_equations(design, target - self.predict(fit, design), 1.0)
+        return np.append(design.T @ design, design.T @ (target - self.predict(fit, design)))
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
-        fit.coefficients = fit.coefficients + _ridge_step(fit, fit.coefficients, total, fit.alpha)
+        sums = total.reshape(-1, len(fit.coefficients))
+        fit.coefficients = fit.coefficients + _penalized_step(fit, fit.coefficients, sums[:-1], sums[-1], fit.alpha)
         return True
 
     def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray:
@@ -47,7 +48,8 @@ class Lasso(Ridge):
     """
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
-        gram, pull = _unpack(fit, total / fit.train_rows)
+        moments = total.reshape(-1, len(fit.coefficients)) / fit.train_rows
+        gram, pull = moments[:-1], moments[-1]
         weights, threshold = np.zeros(len(pull)), fit.alpha * fit.target_deviation
         for _ in range(fit.max_iter):
             before = weights.copy()
@@ -63,8 +65,9 @@ class Lasso(Ridge):
 class Huber(Ridge):
     """Huber's loss with a jointly estimated scale ``sigma`` (Owen, 2007), plus ``alpha`` times the squared weights.
 
-    Each pass measures a proposal, keeps it if it is the best so far, and makes the next one by reweighted least
-    squares. The fit ends when predictions and scale move by less than ``tol`` of the scale.
+    Each pass measures one proposal. From the best so far it proposes a Newton step, which needs few passes near the
+    optimum. Where that does not lower the objective, the next pass takes a step of reweighted least squares, which is
+    slow but safe. The fit ends when that step would move predictions and scale by less than ``tol`` of the scale.
     """
 
     def start(self, fit: Fit) -> None:
@@ -72,27 +75,42 @@ class Huber(Ridge):
         fit.least_sigma = np.finfo(float).eps * (np.hypot(fit.target_mean, fit.target_deviation) or 1.0)
         spread = np.hypot(fit.target_mean - fit.coefficients[-1], fit.target_deviation)
         fit.sigma, fit.objective = max(spread, fit.least_sigma), np.inf
-        fit.proposal, fit.proposed_sigma = fit.coefficients, fit.sigma
+        fit.proposals = [(fit.coefficients, fit.sigma)]
 
     def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
-        residual, limit = target - design @ fit.proposal, fit.epsilon * fit.proposed_sigma
-        size = np.abs(residual)
-        clipped = np.minimum(size, limit)
-        equations = _normal_equations(design, residual, limit / np.maximum(size, limit))
-        return np.append(equations, [clipped @ (2 * size - clipped), clipped @ clipped])
+        """Products of the columns and the scaled residual: over the inliers, then, weighted down, over the outliers."""
+        coefficients, sigma = fit.proposals[0]
+        scaled = (target - design @ coefficients) / sigma
+        is_outlier = np.abs(scaled) > fit.epsilon
+        columns = np.column_stack([design, scaled])
+        inliers, outliers = columns[~is_outlier], columns[is_outlier]
+        outliers *= np.sqrt(fit.epsilon / np.abs(outliers[:, -1:]))
+        return np.append([inliers.T @ inliers, outliers.T @ outliers], len(outliers))
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
-        equations, (loss, clipped_squares) = total[:-2], total[-2:]
-        proposal, sigma = fit.proposal, fit.proposed_sigma
-        objective = fit.train_rows * sigma + loss / sigma + fit.alpha * (proposal[:-1] @ proposal[:-1])
+        coefficients, sigma = fit.proposals.pop(0)
+        inner, outer = total[:-1].reshape(2, len(coefficients) + 1, -1)
+        clipped = total[-1] * fit.epsilon**2
+        loss = inner[-1, -1] + 2 * outer[-1, -1] - clipped
+        objective = sigma * (fit.train_rows + loss) + fit.alpha * (coefficients[:-1] @ coefficients[:-1])
         if objective < fit.objective:
-            fit.coefficients, fit.sigma, fit.objective = proposal, sigma, objective
+            fit.coefficients, fit.sigma, fit.objective = coefficients, sigma, objective
+        elif fit.proposals:
+            return fit.passes >= fit.max_iter
 
-        step = _ridge_step(fit, proposal, equations, fit.alpha * sigma)
-        fit.proposal = proposal + step
-        fit.proposed_sigma = max(np.sqrt(clipped_squares / fit.train_rows), fit.least_sigma)
-        shift = np.sqrt(abs(step @ _unpack(fit, equations)[0] @ step) / fit.train_rows)
-        return max(shift, abs(fit.proposed_sigma - sigma)) <= fit.tol * sigma or fit.passes >= fit.max_iter
+        weighted = (inner + outer)[:-1]
+        excess = inner[-1, -1] + clipped - fit.train_rows
+        step = _penalized_step(fit, coefficients, weighted[:, :-1], sigma * weighted[:, -1], fit.alpha * sigma)
+        safe_sigma = max(sigma * np.sqrt(max(1 + excess / fit.train_rows, 0)), fit.least_sigma)
+        fit.proposals = [(coefficients + step, safe_sigma)]
+
+        leap = _penalized_step(fit, coefficients, inner, sigma * np.append(weighted[:, -1], excess / 2), fit.alpha * sigma)
+        if 0.8 < safe_sigma / sigma < 1.25:
+            leap /= max(1, 2 * abs(leap[-1]) / sigma)
+            fit.proposals.insert(0, (coefficients + leap[:-1], sigma + leap[-1]))
+
+        shift = np.sqrt(abs(step @ weighted[:, :-1] @ step) / fit.train_rows)
+        return max(shift, abs(safe_sigma - sigma)) <= fit.tol * sigma or fit.passes >= fit.max_iter
 
 
 class Tree:
@@ -145,24 +163,16 @@ class Tree:
 LEARNERS: dict[str, Learner] = {"ridge": Ridge(), "lasso": Lasso(), "huber": Huber(), "tree": Tree()}
 
 
-def _normal_equations(design: np.ndarray, residual: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
-    weighted = design.T * weight
-    return np.append(weighted @ design, weighted @ residual)
-
-
-def _unpack(fit: Fit, equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = len(fit.coefficients)
-    return equations[:-size].reshape(size, size), equations[-size:]
-
-
-def _ridge_step(fit: Fit, coefficients: np.ndarray, equations: np.ndarray, penalty: float) -> np.ndarray:
-    """The change of coefficients that solves the penalized normal equations.
+def _penalized_step(fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float) -> np.ndarray:
+    """Solve normal equations for the change of the weights, which are penalized, the intercept and any further unknown.
 
     Indicators are nearly collinear. Solving for the change, with the least norm, keeps that from blowing up weights.
     """
-    gram, pull = _unpack(fit, equations)
-    penalties = np.append(np.full(len(pull) - 1, penalty), 0.0)
-    free = slice(None) if fit.fit_intercept else slice(-1)
+    intercept = len(coefficients) - 1
+    unknowns = np.arange(len(pull))
+    penalties = np.where(unknowns < intercept, penalty, 0.0)
+    free = (unknowns != intercept) | fit.fit_intercept
+    pull = pull - penalties * np.resize(coefficients, len(pull))
     step = np.zeros(len(pull))
-    step[free] = np.linalg.lstsq((gram + np.diag(penalties))[free, free], (pull - penalties * coefficients)[free])[0]
+    step[free] = np.linalg.lstsq((gram + np.diag(penalties))[free][:, free], pull[free])[0]
     return step

@@ -1,14 +1,24 @@
-"""Warnings about features that a linear model is likely to have trouble with."""
+"""Warnings about features that a linear model is likely to have trouble with.
 
-import math
-from collections.abc import Sequence
+Every test is a small regression and needs only the covariances between the features, their recent steps, time and a
+few sine waves. Blocks contribute their sums of products in parallel, and Spark adds those up to one matrix per pair.
+"""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from tickloom.operators.rows import sum_vectors
 from tickloom.operators.series import Series
-from tickloom.schemas import FEATURES
+from tickloom.schemas import DOUBLE, FEATURES, TEXT, record
+
+ALERT = record(column_name=TEXT, alert=TEXT, statistic=DOUBLE, threshold=DOUBLE, detail=TEXT)
 
 # Below this many rows the tests say little, and a pair gets no alerts.
 MIN_ROWS = 30
@@ -32,8 +42,11 @@ SEASONAL_SHARE = 0.3
 
 REDUNDANT_CORRELATION = 0.9
 
+# A variance this small next to the one that it is left over from is rounding noise.
+_NEGLIGIBLE = 1e-9
+
 
-def feature_alerts(examples: Series, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_seconds: int = 60) -> DataFrame:
     """One row per pair, feature and ``alert``, with the ``statistic`` that crossed its ``threshold``.
 
     - ``constant``: the feature has one value. It gets no other alert.
@@ -41,114 +54,103 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES) -> Data
     - ``seasonal``: a sine wave over the calendar cycle named in ``detail`` explains much of the detrended variance.
       Phases come from window times, so gaps in a series do no harm.
     - ``redundant``: the feature is strongly correlated with the one named in ``detail``.
-
-    Every test is a function of correlations, so all come from one aggregation that is combined before the shuffle.
     """
-    moments = _moments(examples, features).where(F.col("rows") >= MIN_ROWS)
-    varies = F.col("varies")
-
-    critical = sum(factor / F.col("rows") ** power for power, factor in enumerate(UNIT_ROOT_CRITICAL))
-    cycles = [_scored(_cycle_share(index, length), name) for index, (name, length) in enumerate(CYCLES_MS.items())]
-    twins = [_scored(F.when(F.col("column_name") != name, F.abs(f"with_{name}")), name) for name in features]
-    tested = moments.withColumns(
-        {"unit_root": _unit_root_statistic(), "cycle": F.array_max(F.array(*cycles)), "twin": F.array_max(F.array(*twins))}
-    )
+    keys = list(examples.keys)
+    schema = record(examples.rows.select(*keys).schema, ALERT)
+    arrow_schema = to_arrow_schema(schema)
 
-    unit_root, cycle, twin = F.col("unit_root"), F.col("cycle"), F.col("twin")
-    alerts = F.array(
-        _alert("constant", ~varies, F.lit(1), F.lit(1)),
-        # A feature that grows in equal steps leaves the statistic undefined, and is as far from stationary as can be.
-        _alert("non_stationary", varies & ~(unit_root <= critical).eqNullSafe(True), unit_root, critical),
-        _alert("seasonal", varies & (cycle.score >= SEASONAL_SHARE), cycle.score, F.lit(SEASONAL_SHARE), cycle.detail),
-        _alert(
-            "redundant", varies & (twin.score >= REDUNDANT_CORRELATION), twin.score, F.lit(REDUNDANT_CORRELATION), twin.detail
-        ),
-    )
-    return tested.select(*examples.keys, "column_name", F.inline(F.array_compact(alerts)))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                pair | dict(zip(ALERT.names, alert))
+                for pair, sums in zip(batch.select(keys).to_pylist(), batch["sums"])
+                for alert in _alerts(sums.values.to_numpy(), features, candle_seconds)
+            ]
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
+    return _product_sums(examples, features).mapInArrow(judge, schema)
 
-def _moments(examples: Series, features: Sequence[str]) -> DataFrame:
-    """Per pair and feature, its correlations with its own past, with time, with each cycle and with each feature."""
 
-    def with_past(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({"values_1": F.lag("values", 1).over(window), "values_2": F.lag("values", 2).over(window)})
+def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
+    """Per pair, the sums of all products of: one, time, the waves, the features, their steps and the steps before."""
+    keys = list(examples.keys)
+    schema = record(examples.rows.select(*keys).schema, sums=ArrayType(DOUBLE))
 
-    # Measured from its least value, a constant feature is exactly 0 and has no correlation, whatever the rounding.
-    shifted = examples.totals(**{f"least_{name}": F.min(name) for name in features}).with_columns(
-        values=F.array(*((F.col(name) - F.col(f"least_{name}")).cast("double") for name in features))
-    )
-    time, waves = F.col("window_start_ms"), {}
-    for index, length in enumerate(CYCLES_MS.values()):
-        angle = F.pmod(time, F.lit(length)) * (2 * math.pi / length)
-        waves |= {f"sin_{index}": F.sin(angle), f"cos_{index}": F.cos(angle)}
-
-    value, slot = F.col("value"), F.col("slot")
-    level = F.col("values_1")[slot]
-    earlier_step = level - F.col("values_2")[slot]
-    cells = (
-        shifted.looking_back(2, ["values"], with_past)
-        .rows.withColumns(waves)
-        .select("*", F.posexplode("values").alias("slot", "value"))
-        .withColumns({"earlier_step": earlier_step, "level": F.when(earlier_step.isNotNull(), level)})
-        .withColumn("step", value - F.col("level"))
+    def with_past(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("recent", F.concat("values", *(F.lag("values", lag).over(window) for lag in (1, 2))))
+
+    def summarize(block: pa.Table) -> pa.Table:
+        recent = block["recent"].combine_chunks().flatten().to_numpy().reshape(len(block), 3, -1)
+        now, previous, before = recent[:, 0], recent[:, 1], recent[:, 2]
+        angles = 2 * np.pi * now[:, :1] / np.array(list(CYCLES_MS.values()))
+        parts = [np.ones(len(block)), now[:, 0], np.sin(angles), np.cos(angles)]
+        columns = np.column_stack([*parts, now[:, 1:], (now - previous)[:, 1:], (previous - before)[:, 1:]])
+        return block.select(keys).slice(0, 1).append_column("sums", pa.array([(columns.T @ columns).ravel()]))
+
+    # Measured from its least value, a column keeps its precision, and a constant one is exactly 0.
+    names = ["window_start_ms", *features]
+    shifted = examples.totals(**{f"least_{name}": F.min(name) for name in names}).with_columns(
+        values=F.expr(f"array({', '.join(f'double({name} - least_{name})' for name in names)})")
     )
-    couples = {
-        "step_level": ("step", "level"),
-        "step_earlier": ("step", "earlier_step"),
-        "level_earlier": ("level", "earlier_step"),
-        "value_time": (value, time),
-        **{f"value_{wave}": (value, wave) for wave in waves},
-        **{f"time_{wave}": (time, wave) for wave in waves},
-        **{f"sin_cos_{index}": (f"sin_{index}", f"cos_{index}") for index in range(len(CYCLES_MS))},
-        **{f"with_{name}": (value, F.col("values")[index]) for index, name in enumerate(features)},
+    rows = shifted.looking_back(2, ["values"], with_past).rows.where(F.isnotnull("recent"))
+    sums = rows.select(*examples.block_keys, "recent").groupBy(*examples.block_keys).applyInArrow(summarize, schema)
+    return sum_vectors(sums, keys, "sums") if examples.is_cut else sums
+
+
+def _alerts(sums: np.ndarray, features: Sequence[str], candle_seconds: int) -> Iterator[tuple]:
+    first_feature = 2 + 2 * len(CYCLES_MS)
+    products = sums.reshape(first_feature + 3 * len(features), -1)
+    rows = products[0, 0]
+    if rows < MIN_ROWS:
+        return
+    covariance = products / rows - np.outer(products[0], products[0]) / rows**2
+    varies = np.diag(covariance) > _NEGLIGIBLE * np.diag(products) / rows
+    covariance *= np.outer(varies, varies)
+    axes = np.eye(len(covariance))
+    critical = sum(factor / rows**power for power, factor in enumerate(UNIT_ROOT_CRITICAL))
+    cycles = {
+        name: axes[[2 + index, 2 + len(CYCLES_MS) + index]]
+        for index, (name, length_ms) in enumerate(CYCLES_MS.items())
+        if 2 * candle_seconds * 1000 < length_ms <= rows * candle_seconds * 1000 / MIN_CYCLES
     }
-    moments = cells.groupBy(*examples.keys, "slot").agg(
-        F.count("*").alias("rows"),
-        (F.max(value) > 0).alias("varies"),
-        (F.max(time) - F.min(time)).alias("span_ms"),
-        *(_correlation(a, b).alias(name) for name, (a, b) in couples.items()),
-    )
-    return moments.withColumn("column_name", F.lit(list(features))[slot])
-
-
-def _correlation(a: Column | str, b: Column | str) -> Column:
-    """Pearson's coefficient, or null where ``corr`` would fail on a constant."""
-    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
-
-def _partial(a_b: str, a_control: str, b_control: str) -> Column:
-    """The correlation of two variables once a third is accounted for, from the columns of their plain correlations."""
-    a, b = (F.coalesce(name, F.lit(0.0)) for name in (a_control, b_control))
-    unexplained = (1 - a * a) * (1 - b * b)
-    return F.when(unexplained > 1e-9, (F.col(a_b) - a * b) / F.sqrt(unexplained))
-
-
-def _unit_root_statistic() -> Column:
-    """The t-statistic of the level when a step is regressed on a constant, the level and the step before."""
-    pull = F.coalesce(_partial("step_level", "step_earlier", "level_earlier"), F.col("step_level"))
-    return pull * F.sqrt((F.col("rows") - 5) / F.greatest(1 - pull * pull, F.lit(1e-12)))
-
-
-def _cycle_share(index: int, length_ms: int) -> Column:
-    """The share of the variance about a linear trend that the cycle's sine and cosine explain together."""
-    sine = _partial(f"value_sin_{index}", "value_time", f"time_sin_{index}")
-    cosine = _partial(f"value_cos_{index}", "value_time", f"time_cos_{index}")
-    overlap = _partial(f"sin_cos_{index}", f"time_sin_{index}", f"time_cos_{index}")
-    share = F.try_divide(sine**2 + cosine**2 - 2 * sine * cosine * overlap, 1 - overlap**2)
-    return F.when((F.col("span_ms") >= MIN_CYCLES * length_ms) & (F.abs(overlap) < 0.99), share)
-
-
-def _scored(score: Column, detail: str) -> Column:
-    return F.struct(score.alias("score"), F.lit(detail).alias("detail"))
-
-
-def _alert(name: str, raised: Column, statistic: Column, threshold: Column, detail: Column | None = None) -> Column:
-    return F.when(
-        raised,
-        F.struct(
-            F.lit(name).alias("alert"),
-            statistic.cast("double").alias("statistic"),
-            threshold.cast("double").alias("threshold"),
-            F.lit(detail).cast("string").alias("detail"),
-        ),
-    )
+    for own, name in enumerate(features, first_feature):
+        if not varies[own]:
+            yield name, "constant", 1.0, 1.0, None
+            continue
+
+        value, step, earlier_step = axes[own :: len(features)]
+        share, (slope,) = _explained(covariance, step, [value - step], earlier_step)
+        unit_root = np.sign(slope) * np.sqrt((rows - 3) * share / max(1 - share, _NEGLIGIBLE))
+        if unit_root > critical:
+            yield name, "non_stationary", unit_root, critical, None
+
+        shares = [(_explained(covariance, value, waves, axes[1])[0], cycle) for cycle, waves in cycles.items()]
+        share, cycle = max(shares, default=(0.0, None))
+        if share >= SEASONAL_SHARE:
+            yield name, "seasonal", share, SEASONAL_SHARE, cycle
+
+        likeness = [
+            (min(abs(covariance[own, other]) / np.sqrt(covariance[own, own] * covariance[other, other]), 1.0), twin)
+            for other, twin in enumerate(features, first_feature)
+            if varies[other] and other != own
+        ]
+        correlation, twin = max(likeness, default=(0.0, None))
+        if correlation >= REDUNDANT_CORRELATION:
+            yield name, "redundant", correlation, REDUNDANT_CORRELATION, twin
+
+
+def _explained(
+    covariance: np.ndarray, response: np.ndarray, causes: Sequence[np.ndarray], control: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The share of the response's variance that the causes explain beyond the control, and their slopes.
+
+    Each variable is given by its weights on the columns of ``covariance``.
+    """
+    variables = np.vstack([control, response, *causes])
+    joint = variables @ covariance @ variables.T
+    left = joint - np.outer(joint[0], joint[0]) / joint[0, 0] if joint[0, 0] > 0 else joint
+    if not left[1, 1] > _NEGLIGIBLE * joint[1, 1] or not np.isfinite(left).all():
+        return 0.0, np.zeros(len(causes))
+    slopes = np.linalg.lstsq(left[2:, 2:], left[2:, 1])[0]
+    return min(max(slopes @ left[2:, 1] / left[1, 1], 0.0), 1.0), slopes

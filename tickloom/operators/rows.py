@@ -1,4 +1,4 @@
-"""Row-wise steps that many operators share."""
+"""Small steps that many operators share."""
 
 from collections.abc import Iterable, Sequence
 
@@ -39,6 +39,17 @@ def filter_series(rows: DataFrame, candle_seconds: int, pairs: Iterable[str] | N
     return rows if pairs is None else rows.where(F.col("pair").isin(list(pairs)))
 
 
+def sum_vectors(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add up arrays of equal length element by element, with partial sums before the shuffle."""
+    return (
+        rows.select(*keys, F.posexplode(name).alias("slot", "part"))
+        .groupBy(*keys, "slot")
+        .agg(F.sum("part").alias("total"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "total")))["total"].alias(name))
+    )
+
+
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Group two frames by the same keys. Both get fresh columns, as Spark finds those of a shared source ambiguous."""
     return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import column
-from tickloom.sources.scratch import cached, materialize
+from tickloom.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 DEFAULT_BLOCK_ROWS = 200_000
@@ -82,16 +82,17 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Find the long series with one pass over the key and order columns, and assign their rows to blocks."""
+        """Look for long series in the key and order columns alone, and assign their rows to blocks."""
         keys, order = tuple(keys), tuple(order)
-        with cached(_block_starts(rows, keys, order)) as starts:
-            count, most = starts.agg(F.count("*"), F.max("_cut")).first()
-            if count == 0:
-                return cls(rows, keys, order, is_cut=False)
-            stride = -(-count // MAX_CUTS)
-            kept = starts.where(F.col("_cut") % stride == 0)
-            cuts = materialize(kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")))
-        return cls(_assign_blocks(_attach(rows, cuts, keys), order, most // stride), keys, order, is_cut=True)
+        starts = _block_starts(rows, keys, order)
+        if starts.isEmpty():
+            return cls(rows, keys, order, is_cut=False)
+        starts = materialize(starts)
+        count, most = starts.agg(F.count("*"), F.max("_cut")).first()
+        stride = -(-count // MAX_CUTS)
+        kept = starts.where(F.col("_cut") % stride == 0)
+        cuts = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        return cls(_assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride), keys, order, is_cut=True)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(BLOCK, _IS_LONG)
@@ -236,10 +237,11 @@ def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
     rows = rows.withColumns({_IS_LONG: F.isnotnull("_cuts"), BLOCK: F.lit(0)})
+    block, place = F.col(BLOCK), F.struct(*order)
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + 2**bit
-        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
-        rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
+        further = block + 2**bit
+        reached = F.try_element_at("_cuts", further) <= place
+        rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(block))
     return rows.drop("_cuts")
 
 

@@ -92,10 +92,17 @@ class PartitionedTable:
         """Make ``rows`` the content of every partition that they fall in."""
         replace_partitions(self._with_partitions(rows), self.path, list(self.layout()))
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([], self.schema).limit(0)
+
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may name partition columns, and then skips the other partitions unread."""
-        nothing = self._with_partitions(spark.createDataFrame([], self.schema).limit(0))
-        rows = spark.read.schema(nothing.schema).parquet(self.path) if Folder(spark, self.path).exists() else nothing
+        if not self.exists(spark):
+            return self.empty(spark)
+        rows = spark.read.schema(self._with_partitions(self.empty(spark)).schema).parquet(self.path)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.operators.revisions import replace_rows
+from tickloom.sources.files import Folder
 from tickloom.sources.scratch import Snapshots, cached
 from tickloom.sources.tables import PartitionedTable
 from tickloom.streaming.service import Batch
@@ -17,15 +18,23 @@ class TableMerger:
 
     Parquet has no MERGE, and replacing partitions is not atomic. The merged partitions are therefore staged first. If
     the job stops while replacing, the repeated micro-batch finds the staged copy and replaces them again, so no stored
-    row is lost and no update applied twice.
+    row is lost and no update applied twice. The micro-batch that creates the table, often a large backlog, needs no
+    staging, because creating is atomic.
     """
 
     def __init__(self, table: PartitionedTable, staging: Snapshots, combine: Combine):
         self._table, self._staging, self._combine = table, staging, combine
 
     def merge(self, updates: DataFrame, batch: Batch) -> None:
+        spark = batch.spark
+        founded_by_batch = Folder(spark, f"{self._staging.path}/founded-by-{batch.number}")
+        if not self._table.exists(spark):
+            founded_by_batch.create()
+        if founded_by_batch.exists():
+            self._table.create_if_absent(self._combine(self._table.empty(spark), updates))
+            return
         with cached(updates):
-            stored = self._table.read(batch.spark, self._table.partitions_of(updates))
+            stored = self._table.read(spark, self._table.partitions_of(updates))
             staged = self._staging.save(batch.number, self._combine(stored, updates))
         self._table.replace(staged)
 
