@@ -31,13 +31,15 @@ def floor_to(value: Column | str, step: Column | int) -> Column:
 
 
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
-    """Integer division toward minus infinity, exact for every 64-bit value."""
-    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+    """Division by a positive integer toward minus infinity, exact for every 64-bit value."""
+    value = column(value)
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def ceil_div(value: Column | str, divisor: Column | int) -> Column:
-    """Integer division toward plus infinity."""
-    return -floor_div(-column(value), divisor)
+    """Division by a positive integer toward plus infinity."""
+    value = column(value)
+    return F.call_function("div", value, F.lit(divisor)) + (value % divisor > 0).cast("long")
 
 
 def add_up(terms: Iterable[Column]) -> Column:

@@ -78,7 +78,7 @@ def train_count(row_count: Column, train_ratio: float = 0.8) -> Column:
 
 def split(examples: Series, train_ratio: float = 0.8) -> Series:
     """Add ``position``, the pair's ``row_count`` and ``train_rows``, and ``split``: first ``train``, then ``test``."""
-    counted = examples.numbered().totals(row_count=F.count("*"))
+    counted = examples.numbered(total="row_count")
     sized = counted.with_columns(train_rows=train_count(F.col("row_count"), train_ratio))
     return sized.with_columns(split=F.when(is_training_row(), "train").otherwise("test"))
 

@@ -109,8 +109,7 @@ def exact_profile(examples: Series, columns: Sequence[str]) -> DataFrame:
     )
     ranked = (
         examples.derive(distinct, group, ["value"])
-        .running(up_to=running_sum(copies))
-        .totals(row_count=F.sum(copies), value_sum=F.sum(value * copies))
+        .running(up_to=running_sum(copies, total="row_count"), summed=running_sum(value * copies, total="value_sum"))
         .with_columns(offset=value - F.col("value_sum") / total)
     )
 

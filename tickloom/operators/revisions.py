@@ -58,7 +58,7 @@ def recent_history(updates: DataFrame, length: int = DEFAULT_HISTORY) -> DataFra
     if not 1 <= length <= MAX_HISTORY:
         raise ValueError(f"history length must be between 1 and {MAX_HISTORY}, got {length}")
     entries = mark_closed(updates).where(F.col("is_closed") | F.col("is_open")).drop("is_closed", "is_open")
-    counted = entries.numbered().totals(entries=F.count("*")).to_frame()
+    counted = entries.numbered(total="entries").to_frame()
     evicted = F.greatest(F.col("entries") - length, F.lit(0))
     kept = counted.where(F.col("position") > evicted)
     return kept.withColumn("position", (F.col("position") - evicted).cast("int")).drop("entries")

@@ -48,10 +48,12 @@ class Running:
     along: Callable[[Column], Column]
     join: Callable[[Column, Column], Column]
     follows_order: bool = False
+    total: str | None = None
 
 
-def running_sum(value: Column | str) -> Running:
-    return Running(column(value), F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own))
+def running_sum(value: Column | str, total: str | None = None) -> Running:
+    """The sum so far. ``total`` names a further column for the sum over the whole series."""
+    return Running(column(value), F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own), total=total)
 
 
 def running_max(value: Column | str) -> Running:
@@ -132,14 +134,21 @@ class Series:
         """Only those series that were cut."""
         return self.where(F.col(_IS_LONG))
 
-    def numbered(self, name: str = "position") -> Series:
-        """Number the rows of each series from 1."""
-        return self.running(**{name: running_sum(F.lit(1))})
+    def numbered(self, name: str = "position", total: str | None = None) -> Series:
+        """Number the rows of each series from 1 and, if ``total`` names a column for it, count them."""
+        return self.running(**{name: running_sum(F.lit(1), total)})
 
     def running(self, **aggregates: Running) -> Series:
         """Add aggregates over each row and all earlier rows of its series."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumns({name: agg.along(agg.value).over(so_far) for name, agg in aggregates.items()})
+        totals = {agg.total: name for name, agg in aggregates.items() if agg.total}
+
+        def over(window: WindowSpec, last: int, value: Callable[[str], Column]) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, last)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            columns = {name: agg.along(value(name)).over(so_far) for name, agg in aggregates.items()}
+            return columns | {total: F.sum(value(name)).over(whole) for total, name in totals.items()}
+
+        rows = self.rows.withColumns(over(self._window(), Window.currentRow, lambda name: aggregates[name].value))
         if not self.is_cut:
             return replace(self, rows=rows)
 
@@ -148,15 +157,24 @@ class Series:
             (F.min_by(agg.value, place) if agg.follows_order else agg.along(agg.value)).alias(name)
             for name, agg in aggregates.items()
         ]
-        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        carries = [agg.along(F.col(name)).over(earlier).alias(f"_{name}_before") for name, agg in aggregates.items()]
-        carried = self.rows.where(_IS_LONG).groupBy(*self.block_keys).agg(*summaries).select(*self.block_keys, *carries)
-        joined = {name: agg.join(F.col(f"_{name}_before"), F.col(name)) for name, agg in aggregates.items()}
+        by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        carries = {f"_{name}_carried": value for name, value in over(by_block, -1, F.col).items()}
+        # A first block needs nothing but totals. Leaving it out keeps the many short runs of a series off the broadcast.
+        carried = (
+            self.rows.where(_IS_LONG)
+            .groupBy(*self.block_keys)
+            .agg(*summaries)
+            .withColumns({**carries, "_needed": F.lit(bool(totals)) | (F.row_number().over(by_block) > 1)})
+            .where("_needed")
+            .select(*self.block_keys, *carries)
+        )
+        joined = {name: agg.join(F.col(f"_{name}_carried"), F.col(name)) for name, agg in aggregates.items()}
+        joined |= {total: F.coalesce(f"_{total}_carried", total) for total in totals}
         return replace(self, rows=_attach(rows, carried, self.block_keys).withColumns(joined).select(*rows.columns))
 
     def totals(self, **aggregates: Column) -> Series:
         """Add aggregates over the whole series to each of its rows."""
-        whole = Window.partitionBy(*self.block_keys)
+        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = self.rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
         if not self.is_cut:
             return replace(self, rows=rows)
@@ -194,12 +212,13 @@ class Series:
         return self._with_neighbours(reach, reads, step, ahead=True)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
+        # Catalyst moves a filter below a window only if it is on partition columns, hence the otherwise idle flag.
+        return Window.partitionBy(*self.block_keys, *([_IS_LONG] if self.is_cut else [])).orderBy(*self.order)
 
     def _with_neighbours(self, reach: int, reads: Sequence[str], step: WindowStep, ahead: bool) -> Series:
         if not self.is_cut or reach == 0:
             return replace(self, rows=step(self.rows, self._window()))
-        borrowed = self._neighbours(reach, reads, ahead).withColumn("_borrowed", F.lit(True))
+        borrowed = self._neighbours(reach, reads, ahead).withColumns(dict.fromkeys([_IS_LONG, "_borrowed"], F.lit(True)))
         rows = step(self.rows.unionByName(borrowed, allowMissingColumns=True), self._window())
         return replace(self, rows=rows.where(F.isnull("_borrowed")).drop("_borrowed"))
 
@@ -248,5 +267,5 @@ def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
 def _attach(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add facts about long series or their blocks. There are at most ``2 * MAX_CUTS`` of those, so they are broadcast."""
     if on:
-        return rows.join(F.broadcast(facts), list(on), "left")
+        return rows.join(F.broadcast(facts), list(on), "left").select(*dict.fromkeys([*rows.columns, *facts.columns]))
     return rows.withColumns({name: facts.select(name).scalar() for name in facts.columns})
