@@ -44,8 +44,9 @@ def test_the_newest_rows_per_pair_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(reports.rsi_signal), re.DOTALL)
 
 
-def test_labelling_splitting_and_scaling_share_one_shuffle(plan_of):
-    assert plan_of(examples.standardize_features).count("Exchange") == 1
+def test_labelling_splitting_and_folds_share_one_shuffle_and_scaling_adds_none(plan_of):
+    assert plan_of(examples.expanding_folds).count("Exchange") == 1
+    assert "Exchange hashpartitioning" not in plan_of(examples.standardize_features)
 
 
 def test_scoring_neither_shuffles_nor_leaves_the_jvm(plan_of):

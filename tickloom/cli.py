@@ -30,7 +30,9 @@ _LAYOUTS = {"day": by_day, "hour": by_hour}
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    query = args.run(SparkSession.builder.appName(f"tickloom-{args.command}").getOrCreate(), args)
+    # A service runs for weeks, so Spark is asked to clear its checkpoints once nothing refers to them any more.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    query = args.run(SparkSession.getActiveSession() or builder.appName(f"tickloom-{args.command}").getOrCreate(), args)
     if query is not None:
         query.awaitTermination()
 
@@ -93,11 +95,14 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_system(spark: SparkSession, args: Namespace) -> None:
-    """Take what has landed, history first, through candles and indicators to hourly retraining and forecasts."""
+    """Take history and then the live feed through candles and indicators to hourly retraining and forecasts."""
     pages = stream_parquet(spark, args.pages, schemas.HISTORY_PAGE)
     frames = stream_parquet(spark, args.frames, schemas.LIVE_FRAME)
-    system = System(spark, args.root, args.candle_seconds, every_trade=args.forecasts)
-    system.run(pages, frames, _training(args) if args.forecasts else None)
+    system = System(spark, args.root, args.candle_seconds, _training(args) if args.forecasts else None)
+    queries = system.run(pages, frames, args.mode)
+    # Waiting on each stage in turn passes on the failure of any one of them.
+    while not any(query.awaitTermination(1) for query in queries):
+        continue
 
 
 def run_job(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +168,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--pages", required=True, help="where history pages land")
     options.add_argument("--frames", required=True, help="where live frames land")
     options.add_argument("--root", required=True, help="the folder for all topics, tables, models and checkpoints")
+    _add_mode(options)
     _add_switch(options, "--forecasts", "go on from the indicator table to training and forecasts")
 
     options = command("job", run_job)
@@ -177,11 +183,15 @@ def _add_service(options: ArgumentParser) -> None:
     options.add_argument("--input", required=True, help="a Parquet file or folder, or a kafka://broker/topic of messages")
     options.add_argument("--output", required=True, help="the topic or table to write")
     options.add_argument("--home", required=True, help="the folder for the service's checkpoint, state and reports")
-    options.add_argument("--mode", choices=MODES, default=HISTORICAL, help="stop when caught up, or keep running")
+    _add_mode(options)
     options.add_argument("--interval-seconds", type=float, default=5.0, help="the time between live micro-batches")
     options.add_argument("--max-files-per-batch", type=int, help="only for files that land in order of arrival")
 
 
+def _add_mode(options: ArgumentParser) -> None:
+    options.add_argument("--mode", choices=MODES, default=HISTORICAL, help="stop when caught up, or keep running")
+
+
 def _add_feed(options: ArgumentParser) -> None:
     options.add_argument("--format", choices=("messages", "rows"), default="messages", help="JSON messages or typed rows")
 

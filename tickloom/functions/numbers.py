@@ -14,13 +14,21 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named_struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def finite(value: Column | str) -> Column:
-    """The value if it is a finite number, else null. Spark orders NaN above infinity, so one test covers both."""
-    return F.expr(finite_sql(value)) if isinstance(value, str) else F.when(F.abs(value) < math.inf, value)
+    """The value if it is a finite number, else null."""
+    if isinstance(value, str):
+        return F.expr(finite_sql(value))
+    # The remainder keeps a finite number and turns an infinity into NaN, so the expression is evaluated only once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def finite_sql(name: str) -> str:
     """``finite`` as SQL text, which for wide rows is far quicker to hand to the JVM than a tree of columns."""
+    # Spark orders NaN above infinity, so one comparison covers both.
     return f"if(abs(`{name}`) < double('Infinity'), `{name}`, NULL)"
 
 
@@ -42,14 +50,9 @@ def ceil_div(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) + (value % divisor > 0).cast("long")
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(operator.add, terms)
-
-
 def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of a row's conditions hold; an unknown one does not."""
-    return add_up(condition.eqNullSafe(True).cast("int") for condition in conditions)
+    """How many of a row's conditions hold. None of them may be null."""
+    return reduce(operator.add, (condition.cast("int") for condition in conditions))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

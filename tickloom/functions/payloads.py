@@ -35,9 +35,9 @@ def enclosed_body(parsed: Column) -> Column:
     return F.when(parsed["ended"] & parsed["corrupt"].isNull(), parsed["body"])
 
 
-def member(value: Column, key: str | int) -> Column:
-    """The variant under a key of a variant object or at an index of a variant array; null if there is none."""
-    return F.try_variant_get(value, f"$[{key}]" if isinstance(key, int) else f"$.{key}", "variant")
+def member(value: Column | str, key: str | int, raw_type: str = "variant") -> Column:
+    """The raw value under a key of a variant object or at an index of a variant array; null if there is none."""
+    return F.try_variant_get(value, f"$[{key}]" if isinstance(key, int) else f"$.{key}", raw_type)
 
 
 def as_text(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Fits many models for many pairs at once.
 
 MLlib fits one model per call, which for thousands of pairs, trials and folds would be thousands of calls. Here the
-models to fit are rows of a DataFrame. A pair whose examples are known to fit in one block is handled by one task from
+models to fit are rows of a DataFrame. A pair whose examples are counted and few enough is handled by one task from
 start to end. A longer pair is spread over blocks, and Spark adds up their contributions pass by pass. The arithmetic
 is the same either way.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, BooleanType
@@ -30,6 +30,9 @@ from tickloom.sources.scratch import Snapshots, materialize, run_folder
 
 MIN_EXAMPLES = 50
 
+# A pair of up to this many blocks, about 50 MB by default, is fitted sooner by one task than by a job per pass.
+_BLOCKS_PER_TASK = 4
+
 # Long series are cached as packed matrices of this many rows, so that a pass does not convert them cell by cell.
 _CHUNK_ROWS = 4096
 
@@ -63,18 +66,18 @@ class TrainingSet:
         A job is a row of ``sizes`` plus the fields of ``selection.Settings``. It standardizes and trains on its pair's
         first ``train_rows`` examples and is tested on the next ``test_rows``; a job may lower both.
         """
-        limit = block_rows(jobs.sparkSession)
+        block_size = block_rows(jobs.sparkSession)
+        limit = _BLOCKS_PER_TASK * block_size
         is_long = F.col("row_count") > limit
-        columns = [*self.features, "target"]
+        keys, columns = self.keys, [*self.features, "target"]
 
-        def rows(condition) -> DataFrame:
-            values = (F.col(name).cast("double") for name in columns)
-            return self.examples.rows.where(condition).select(*self.keys, "position", *values)
+        def rows(condition: Column) -> DataFrame:
+            return self.examples.rows.where(condition).select(*keys, "position", *columns)
 
-        fitted = _fit_within_tasks(rows(~is_long), jobs.where(~is_long), self.keys, columns)
+        fitted = _fit_within_tasks(rows(~is_long), jobs.where(~is_long), keys, columns)
         if self.longest <= limit:
             return fitted
-        return fitted.unionByName(_fit_across_tasks(rows(is_long), jobs.where(is_long), self.keys, columns, limit))
+        return fitted.unionByName(_fit_across_tasks(rows(is_long), jobs.where(is_long), keys, columns, block_size))
 
 
 def baseline_errors(examples: Series) -> DataFrame:
@@ -105,7 +108,7 @@ def _fit_within_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
     return cogroup(_spread(rows, keys), _spread(jobs, keys), keys).applyInArrow(fit_pair, schema)
 
 
-def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str], limit: int) -> DataFrame:
+def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
     result_schema = record(jobs.schema, OUTCOME)
     fit_schema = record(jobs.select(*keys).schema, job=LONG, last_block=LONG, state=BinaryType(), done=BooleanType())
     result_type, fit_type = to_arrow_schema(result_schema), to_arrow_schema(fit_schema)
@@ -120,7 +123,7 @@ def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
             finished = map(pickle.loads, batch["state"].to_pylist())
             yield pa.RecordBatch.from_pylist([vars(fit) | outcome(fit) for fit in finished], result_type)
 
-    last_block = floor_div(F.col("train_rows") + F.col("test_rows") - 1, limit)
+    last_block = floor_div(F.col("train_rows") + F.col("test_rows") - 1, size)
     numbered = jobs.withColumns({"job": F.monotonically_increasing_id(), "last_block": last_block})
     progress = Snapshots(run_folder(jobs.sparkSession, "fits"))
     fits = progress.save(0, numbered.mapInArrow(start, fit_schema))
@@ -134,7 +137,7 @@ def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
         blocks.unpersist()
 
 
-def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], limit: int) -> DataFrame:
+def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
     schema = record(rows.select(*keys).schema, block=LONG, first_position=LONG, matrix=BinaryType())
     arrow_schema = to_arrow_schema(schema)
 
@@ -147,7 +150,7 @@ def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], limit:
         ]
         return pa.Table.from_pylist(chunks, arrow_schema)
 
-    blocked = rows.withColumn("block", floor_div(F.col("position") - 1, limit))
+    blocked = rows.withColumn("block", floor_div(F.col("position") - 1, size))
     return _spread(blocked.groupBy(*keys, "block").applyInArrow(pack, schema), [*keys, "block"])
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite
+from tickloom.functions.numbers import finite, named_struct
 from tickloom.functions.symbols import model_name
 from tickloom.functions.times import SECOND_MS
 from tickloom.operators.lookup import Lookup
-from tickloom.operators.rows import filter_series, with_evaluated
+from tickloom.operators.rows import evaluated_once, filter_series
 from tickloom.schemas import FEATURES
 
 # A model may be this much worse than assuming that the price stays the same, and still be promoted.
@@ -28,22 +28,36 @@ class Scorer:
 
     @classmethod
     def of(cls, models: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:
-        """``models`` holds ``intercept``, ``terms`` and whatever identifies a model."""
-        names = F.lit(list(features))
-        located = F.transform("terms", lambda term: term.withField("slot", F.array_position(names, term.feature) - 1))
-        return cls(Lookup.of(models.withColumn("terms", located)), tuple(features))
+        """``models`` holds ``intercept``, ``terms`` and whatever identifies a model.
 
-    def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
-        values = F.array(*(F.col(name).cast("double") for name in self.features))
+        Terms name any features in any order. They are recast here, once per model, as one ``slope`` and ``centre`` per
+        known feature, so that scoring a row is a plain sum in generated code.
+        """
+        names, terms = F.lit(list(features)), F.col("terms")
+
+        def summed(own: Column, part: Callable[[Column], Column]) -> Column:
+            return F.aggregate(own, F.lit(0.0), lambda total, term: total + F.try_divide(part(term), term.scale))
+
+        def line_of(name: Column) -> Column:
+            own = F.filter(terms, lambda term: term.feature == name)
+            centre = F.get(own, 0).mean
+            slope = summed(own, lambda term: term.weight)
+            # Only a feature that is named more than once has an offset.
+            offset = summed(own, lambda term: term.weight * (centre - term.mean))
+            return F.when(F.size(own) > 0, named_struct(slope=slope, centre=centre, offset=offset))
 
-        def add_term(total: Column, term: Column) -> Column:
-            value = F.get("_values", term.slot.cast("int"))
-            return total + F.try_divide(term.weight * (value - term.mean), term.scale)
+        all_known = F.forall(terms, lambda term: F.array_contains(names, term.feature))
+        recast = {"intercept": F.when(all_known, F.col("intercept")), "terms": F.transform(names, line_of)}
+        return cls(Lookup.of(models.withColumns(recast)), tuple(features))
 
-        joined = self.models.join(rows.withColumn("_values", values), on)
-        priced = with_evaluated(joined, _price=F.col("intercept") + F.aggregate("terms", F.lit(0.0), add_term))
-        return priced.withColumn("predicted_price", finite("_price")).drop("_values", "_price", "intercept", "terms")
+    def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
+        effects = " + ".join(
+            f"if(terms[{slot}] IS NULL, 0, terms[{slot}].slope * ({name} - terms[{slot}].centre) + terms[{slot}].offset)"
+            for slot, name in enumerate(self.features)
+        )
+        priced = self.models.join(rows, on).withColumn("predicted_price", finite(F.col("intercept") + F.expr(effects)))
+        return evaluated_once(priced.drop("intercept", "terms"), "predicted_price")
 
 
 def with_terms(fitted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

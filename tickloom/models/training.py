@@ -32,8 +32,8 @@ RUN_RECORD = record(
 )
 PROFILE = record(
     _RUN,
-    record(column_name=TEXT, row_count=LONG, zeros=LONG, distinct_values=LONG),
-    **dict.fromkeys(["min", "max", "mean", "stddev", *profiling.QUARTILES, "skewness", "kurtosis"], DOUBLE),
+    record(column_name=TEXT, value_count=LONG, distinct_values=LONG),
+    **dict.fromkeys(profiling.SKETCHED_QUANTILES, DOUBLE),
 )
 
 
@@ -108,7 +108,7 @@ def train(indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], set
     verdicts = materialize(_validate(rows, training, settings).join(store.runs.read(spark), "run_id", "left_anti"))
     accepted = verdicts.where(F.isnull("failure")).select("run_id", *_RUN_KEY)
     if settings.profile:
-        profile = profiling.exact_profile(training.examples, [*settings.features, "target"])
+        profile = profiling.approximate_profile(training.examples.rows, [*settings.features, "target"], _RUN_KEY)
         store.profiles.append_new(profile.join(accepted, _RUN_KEY), "run_id")
 
     fitted = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)

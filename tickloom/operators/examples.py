@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import ceil_div, finite, floor_div
+from tickloom.functions.numbers import ceil_div, finite, floor_div, named_struct
 from tickloom.functions.times import DAY_MS
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.rows import filter_series, is_complete
 from tickloom.operators.series import Series
 from tickloom.schemas import FEATURES, SERIES_KEY, WINDOW_BOUNDS
+from tickloom.sources.scratch import materialize
 
 MAX_HORIZON_SECONDS = 86_400
 MIN_TRAIN_RATIO, MAX_TRAIN_RATIO = 0.1, 0.9
@@ -119,14 +121,23 @@ def standardize(examples: Series, features: Sequence[str] = FEATURES) -> DataFra
 
     A feature that is constant in training is only centred. Pairs without training rows are left out.
     """
-    statistics = {"mean": F.avg, "deviation": F.stddev_pop, "least": F.min, "greatest": F.max}
-    in_training, aggregates, scores = is_training_row(), {}, []
-    for name in features:
-        value = F.col(name).cast("double")
-        training_value = F.when(in_training, value)
-        aggregates |= {f"{kind}_{name}": statistic(training_value) for kind, statistic in statistics.items()}
-        mean, deviation, least, greatest = (F.col(f"{kind}_{name}") for kind in statistics)
-        score = F.when(least == greatest, value - least).otherwise(F.try_divide(value - mean, deviation))
-        scores.append(score.alias(f"z_{name}"))
-    trainable = examples.where(F.col("train_rows") > 0)
-    return trainable.totals(**aggregates).to_frame().select(*examples.to_frame().columns, *scores)
+    keys, rows = list(examples.keys), materialize(examples.to_frame())
+    is_constant = F.min("value") == F.max("value")
+    scaler = named_struct(
+        slot=F.col("slot"),
+        mean=F.when(is_constant, F.min("value")).otherwise(F.avg("value")),
+        deviation=F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")),
+    )
+    scalers = (
+        rows.where(is_training_row())
+        .select(*keys, F.posexplode(F.array(*features).cast("array<double>")).alias("slot", "value"))
+        .groupBy(*keys, "slot")
+        .agg(scaler.alias("scaler"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("scaler")).alias("scalers"))
+    )
+    scores = (
+        f"try_divide({name} - scalers[{slot}].mean, scalers[{slot}].deviation) AS z_{name}"
+        for slot, name in enumerate(features)
+    )
+    return Lookup.of(scalers).join(rows, keys).selectExpr(*rows.columns, *scores)

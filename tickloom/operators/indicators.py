@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import add_up, finite
+from tickloom.functions.numbers import finite
 from tickloom.operators import smoothing
 from tickloom.operators.periods import (
     FIRST_CANDLE,
@@ -107,5 +107,4 @@ def _trailing_macd_weights() -> tuple[list[float], list[float]]:
 
 def _weighted_closes(weights: Sequence[float]) -> Column:
     # The weights add up to 0, so measuring from the current close changes nothing but spares the cancellation.
-    closes, close = F.col("closes"), F.col("close")
-    return add_up((closes[index] - close) * weight for index, weight in enumerate(weights))
+    return F.expr(" + ".join(f"(closes[{index}] - close) * {weight!r}D" for index, weight in enumerate(weights)))

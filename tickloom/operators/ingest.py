@@ -12,7 +12,7 @@ from tickloom.functions.payloads import as_double, as_integer, as_text, member,
 from tickloom.functions.times import DAY_MS, SECOND_MS, epoch_to_iso, iso_to_epoch_ms, seconds_to_micros
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.quality import REQUIRED_TRADE_FIELDS, normalize_pairs
-from tickloom.operators.rows import with_evaluated, with_json_body
+from tickloom.operators.rows import evaluated_once, with_json_body
 from tickloom.operators.series import Series
 from tickloom.schemas import TRADE
 from tickloom.sources.scratch import materialize
@@ -20,6 +20,9 @@ from tickloom.sources.scratch import materialize
 HISTORY, LIVE = "history", "live"
 BAD_ENTRY = "bad_entry"
 
+# The JSON values with which a page says that nothing went wrong.
+_NO_ERROR = ("[]", "{}", '""', "null", "false", "0")
+
 _NS_PER_MS = 1_000_000
 # A backfill has caught up once its cursor is less than this far behind the clock.
 _CAUGHT_UP_MS = SECOND_MS
@@ -27,33 +30,17 @@ _CAUGHT_UP_MS = SECOND_MS
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decode live frames such as ``{"data": [{"symbol": ..., "price": ..., "qty": ..., "timestamp": ...}]}``."""
-    entry = F.col("entry")
-    time = as_text(member(entry, "timestamp"))
-    entries = with_evaluated(
-        _entries(_open_frames(frames)),
-        product_id=as_text(member(entry, "symbol")),
-        price=as_double(member(entry, "price")),
-        quantity=as_double(member(entry, "qty")),
-        timestamp=time,
-    )
-    return _judged(with_evaluated(entries, timestamp_ms=iso_to_epoch_ms("timestamp")))
+    entries = _with_numbers(_entries(_open_frames(frames)), price_at="price", quantity_at="qty")
+    texts = {"product_id": as_text(member("entry", "symbol")), "timestamp": as_text(member("entry", "timestamp"))}
+    return _judged(entries.withColumns(texts).withColumn("timestamp_ms", iso_to_epoch_ms("timestamp")))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Decode history pages such as ``{"error": [], "result": {PAIR: [[price, quantity, seconds]], "last": ...}}``."""
-    entry = F.col("entry")
-    entries = with_evaluated(
-        _entries(_open_pages(pages)),
-        price=as_double(member(entry, 0)),
-        quantity=as_double(member(entry, 1)),
-        micros=seconds_to_micros(member(entry, 2).cast("string")),
-    )
-    derived = {
-        "product_id": F.col("pair"),
-        "timestamp": epoch_to_iso("micros"),
-        "timestamp_ms": floor_div("micros", 1_000),
-    }
-    return _judged(entries.withColumns(derived))
+    entries = _with_numbers(_entries(_open_pages(pages)), price_at=0, quantity_at=1)
+    timed = entries.withColumn("seconds", member("entry", 2, "string")).withColumn("micros", seconds_to_micros("seconds"))
+    times = {"timestamp": epoch_to_iso("micros"), "timestamp_ms": floor_div("micros", 1_000)}
+    return _judged(timed.withColumns({"product_id": F.col("pair"), **times}))
 
 
 def trades_of(decoded: DataFrame) -> DataFrame:
@@ -133,7 +120,7 @@ def _open_frames(frames: DataFrame) -> DataFrame:
     """Frames other than heartbeats, each with its ``entries`` or the ``reason`` why it has none."""
     is_heartbeat = F.col("payload").contains("heartbeat").eqNullSafe(True)
     parsed = with_json_body(frames.where(~is_heartbeat), raw_fields({"data": "variant"}))
-    opened = with_evaluated(parsed, entries=F.col("body.data").try_cast("array<variant>"))
+    opened = evaluated_once(parsed.withColumn("entries", F.col("body.data").try_cast("array<variant>")), "entries")
     return opened.withColumns(
         {
             "source": F.lit(LIVE),
@@ -148,9 +135,10 @@ def _open_pages(pages: DataFrame) -> DataFrame:
     parsed = with_json_body(pages, raw_fields({"error": "variant", "result": "variant"}))
     result = F.col("body.result")
     of_pair = F.try_element_at(result.try_cast("map<string, variant>"), F.col("pair"))
-    has_error = ~F.col("body.error").cast("string").isin("[]", "{}", "")
+    has_error = ~F.to_json("body.error").isin(*_NO_ERROR)
     reason = F.when(F.isnull("body"), "bad_json").when(has_error, "api_error").when(F.isnull("entries"), "missing_pair")
-    return with_evaluated(parsed, entries=of_pair.try_cast("array<variant>")).withColumns(
+    opened = evaluated_once(parsed.withColumn("entries", of_pair.try_cast("array<variant>")), "entries")
+    return opened.withColumns(
         {
             "source": F.lit(HISTORY),
             "number": F.col("page_no"),
@@ -170,9 +158,15 @@ def _entries(opened: DataFrame) -> DataFrame:
     return slim.select("*", F.posexplode_outer("entries").alias("position", "entry"))
 
 
+def _with_numbers(entries: DataFrame, price_at: str | int, quantity_at: str | int) -> DataFrame:
+    places = {"price": price_at, "quantity": quantity_at}
+    texts = entries.withColumns({name: member("entry", place, "string") for name, place in places.items()})
+    return texts.withColumns({name: as_double(F.col(name)) for name in places})
+
+
 def _judged(entries: DataFrame) -> DataFrame:
     is_unreadable = ~all_of(F.isnotnull(name) for name in REQUIRED_TRADE_FIELDS)
-    return entries.select(
+    return evaluated_once(entries, *REQUIRED_TRADE_FIELDS).select(
         "source",
         "number",
         "position",

@@ -1,12 +1,11 @@
 """Statistics that describe training examples, stored indicators and raw trades, per pair."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import count_true, finite
+from tickloom.functions.numbers import count_true, finite, finite_sql, named_struct
 from tickloom.functions.times import utc_date
 from tickloom.operators.examples import train_count
 from tickloom.operators.quality import REQUIRED_TRADE_FIELDS
@@ -15,6 +14,7 @@ from tickloom.operators.series import Series, running_sum
 from tickloom.schemas import FEATURES, PRICE_COLUMNS
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+SKETCHED_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 def data_quality(labelled: Series, features: Sequence[str] = FEATURES, train_ratio: float = 0.8) -> DataFrame:
     """Per pair, its complete rows and their split, the missing cells before cleaning, and its distinct candles."""
-    missing = count_true(F.isnull(finite(F.col(name).cast("double"))) for name in (*features, "target"))
+    missing = count_true(F.isnull(finite(name)) for name in (*features, "target"))
     is_usable = F.col("missing") == 0
     counts = (
         labelled.to_frame()
@@ -49,7 +49,7 @@ def histograms(examples: Series, columns: Sequence[str], bins: int = 50) -> Data
     def measured(name: str) -> Column:
         least, greatest = F.col(f"least_{name}"), F.col(f"greatest_{name}")
         margin = F.when(least == greatest, 0.5).otherwise(0.0)
-        return _named(column_name=F.lit(name), value=F.col(name), low=least - margin, high=greatest + margin)
+        return named_struct(column_name=F.lit(name), value=F.col(name), low=least - margin, high=greatest + margin)
 
     group = [*examples.keys, "column_name", "low", "high"]
     low, width = F.col("low"), F.col("high") - F.col("low")
@@ -78,20 +78,23 @@ def histograms(examples: Series, columns: Sequence[str], bins: int = 50) -> Data
 
 def correlations(examples: Series, columns: Sequence[str]) -> DataFrame:
     """Per pair, the Pearson matrix of the columns in long form. Entries of a constant column are null."""
-    couples = list(combinations_with_replacement(sorted(columns), 2))
-    moments = examples.rows.groupBy(*examples.keys).agg(
-        *(F.covar_pop(a, b).alias(f"{a}_by_{b}") for a, b in couples),
-        *((F.min(name) < F.max(name)).alias(f"{name}_varies") for name in columns),
-    )
 
-    def entry(a: str, b: str) -> Column:
-        spread = F.sqrt(f"{a}_by_{a}") * F.sqrt(f"{b}_by_{b}")
-        ratio = F.lit(1.0) if a == b else F.try_divide("_by_".join(sorted((a, b))), spread)
-        clipped = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-        defined = F.when(F.col(f"{a}_varies") & F.col(f"{b}_varies"), clipped)
-        return _named(column_a=F.lit(a), column_b=F.lit(b), correlation=defined)
+    def varies(name: str) -> Column:
+        return F.min(name) < F.max(name)
+
+    def with_value(name: str) -> Column:
+        # Unlike ``corr``, this does not fail on a constant.
+        ratio = F.try_divide(F.covar_pop("value", name), F.stddev_pop("value") * F.stddev_pop(name))
+        return F.when(varies("value") & varies(name), ratio).alias(name)
 
-    return moments.select(*examples.keys, F.inline(F.array(*(entry(a, b) for a, b in product(columns, columns)))))
+    matrix = (
+        examples.rows.unpivot([*examples.keys, *columns], list(columns), "column_a", "value")
+        .groupBy(*examples.keys, "column_a")
+        .agg(*map(with_value, columns))
+        .unpivot([*examples.keys, "column_a"], list(columns), "column_b", "correlation")
+    )
+    is_perfect = (F.col("column_a") == F.col("column_b")) | (F.abs("correlation") > 1)
+    return matrix.withColumn("correlation", F.when(is_perfect, F.signum("correlation")).otherwise(F.col("correlation")))
 
 
 def exact_profile(examples: Series, columns: Sequence[str]) -> DataFrame:
@@ -154,16 +157,9 @@ def exact_profile(examples: Series, columns: Sequence[str]) -> DataFrame:
 def autocorrelations(examples: Series, columns: Sequence[str], max_lag: int = 60) -> DataFrame:
     """Per pair, column and lag in rows, how strongly the column follows its own past; null if it is constant."""
     statistics = {"mean": F.avg, "least": F.min, "greatest": F.max}
-    centred = examples.totals(
-        **{f"{kind}_{name}": statistic(name) for name in columns for kind, statistic in statistics.items()}
-    ).with_columns(
-        offsets=F.struct(
-            *(
-                F.when(F.col(f"least_{name}") < F.col(f"greatest_{name}"), F.col(name) - F.col(f"mean_{name}")).alias(name)
-                for name in columns
-            )
-        )
-    )
+    totals = {f"{kind}_{name}": statistic(name) for name in columns for kind, statistic in statistics.items()}
+    offsets = {name: F.expr(f"if(least_{name} < greatest_{name}, {name} - mean_{name}, NULL)") for name in columns}
+    centred = examples.totals(**totals).with_columns(offsets=named_struct(**offsets))
 
     def gather(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("ahead", F.collect_list("offsets").over(window.rowsBetween(0, max_lag)))
@@ -180,45 +176,44 @@ def autocorrelations(examples: Series, columns: Sequence[str], max_lag: int = 60
     return products.select(*examples.keys, "column_name", "lag", ratio).where(F.col("lag") > 0)
 
 
-def approximate_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per pair and column, its finite values' count, and their distinct count and quantiles from mergeable sketches."""
-    quantiles = {"p05": 0.05, **QUARTILES, "p95": 0.95}
+def approximate_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("pair",)) -> DataFrame:
+    """Per pair and column, the count of finite values, and their distinct count and quantiles from sketches.
+
+    Sketches are merged rather than values shuffled, so this takes one pass however long a pair's history is.
+    """
 
     def sketch(name: str) -> Column:
-        value = F.col(name)
-        estimates = _approximate_quantiles(value, quantiles, rank_error=0.001)
-        return _named(value_count=F.count(value), distinct_values=_approximate_distinct(value), **estimates).alias(name)
+        estimates = {"value_count": f"count({name})", "distinct_values": _distinct_sql(name)}
+        estimates |= _quantiles_sql(name, SKETCHED_QUANTILES, rank_error=0.001)
+        return F.expr(f"struct({', '.join(f'{sql} AS {field}' for field, sql in estimates.items())}) AS {name}")
 
-    sketches = rows.withColumns({name: finite(name) for name in columns}).groupBy("pair").agg(*map(sketch, columns))
-    profile = sketches.unpivot("pair", list(columns), "column_name", "sketch").select("pair", "column_name", "sketch.*")
-    return profile.where(F.col("value_count") > 0)
+    values = rows.selectExpr(*keys, *(f"double({finite_sql(name)}) AS {name}" for name in columns))
+    sketches = values.groupBy(*keys).agg(*map(sketch, columns))
+    profile = sketches.unpivot(list(keys), list(columns), "column_name", "sketch")
+    return profile.select(*keys, "column_name", "sketch.*").where(F.col("value_count") > 0)
 
 
 def daily_trade_profile(trades: DataFrame) -> DataFrame:
     """Per pair and UTC day, the number of trades and sketched distributions of their prices and sizes."""
-    price, quantity = F.col("price"), F.col("quantity")
     estimates = {
-        "trade_count": F.count("*"),
-        "distinct_prices": _approximate_distinct(price),
-        **_approximate_quantiles(price, {"price_p01": 0.01, "price_p50": 0.5, "price_p99": 0.99}, rank_error=0.0002),
-        **_approximate_quantiles(quantity, {"quantity_p50": 0.5, "quantity_p99": 0.99}, rank_error=0.0002),
+        "trade_count": "count(*)",
+        "distinct_prices": _distinct_sql("price"),
+        **_quantiles_sql("price", {"price_p01": 0.01, "price_p50": 0.5, "price_p99": 0.99}, rank_error=0.0002),
+        **_quantiles_sql("quantity", {"quantity_p50": 0.5, "quantity_p99": 0.99}, rank_error=0.0002),
     }
     return (
         drop_incomplete(trades, REQUIRED_TRADE_FIELDS)
         .groupBy(F.col("product_id").alias("pair"), utc_date("timestamp_ms").alias("trade_date"))
-        .agg(*(estimate.alias(name) for name, estimate in estimates.items()))
+        .agg(*(F.expr(sql).alias(name) for name, sql in estimates.items()))
     )
 
 
-def _approximate_distinct(value: Column) -> Column:
-    # The sketch takes integers. Adding 0.0 makes the two signs of zero hash alike.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value + 0.0)), _SKETCH_BITS))
-
-
-def _approximate_quantiles(value: Column, shares: Mapping[str, float], rank_error: float) -> dict[str, Column]:
-    estimates = F.percentile_approx(value, list(shares.values()), int(1 / rank_error))
-    return {name: estimates[index] for index, name in enumerate(shares)}
+def _distinct_sql(name: str) -> str:
+    # The sketch takes integers. Adding 0 makes the two signs of zero hash alike.
+    return f"hll_sketch_estimate(hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name} + 0)), {_SKETCH_BITS}))"
 
 
-def _named(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _quantiles_sql(name: str, shares: Mapping[str, float], rank_error: float) -> dict[str, str]:
+    """One expression per quantile. They name the same aggregate, which Spark computes once."""
+    estimates = f"percentile_approx({name}, array({', '.join(map(str, shares.values()))}), {int(1 / rank_error)})"
+    return {field: f"{estimates}[{index}]" for index, field in enumerate(shares)}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tickloom.functions.numbers import finite_sql
+from tickloom.functions.numbers import finite_sql, named_struct
 from tickloom.functions.payloads import enclosed_body, parse_enclosed
 
 
@@ -55,15 +55,16 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCog
     return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
 
 
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep costly columns from being evaluated again by later steps. They move to the end of the row.
 
     Catalyst copies a projected expression into every filter that mentions it, but leaves a generator's output alone.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    others = (name for name in rows.columns if name not in names)
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
 def with_json_body(rows: DataFrame, body_type: str) -> DataFrame:
     """Add ``body``: the raw fields of ``payload``, or null unless the payload is exactly one JSON object."""
-    parsed = with_evaluated(rows, _parsed=parse_enclosed("payload", body_type))
+    parsed = evaluated_once(rows.withColumn("_parsed", parse_enclosed("payload", body_type)), "_parsed")
     return parsed.withColumn("body", enclosed_body(F.col("_parsed"))).drop("_parsed")

@@ -18,7 +18,7 @@ from tickloom.functions.numbers import column
 from tickloom.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 65_536
 
 # Blocks grow rather than multiply beyond this many cuts. That bounds every table that a Series broadcasts.
 MAX_CUTS = 200_000

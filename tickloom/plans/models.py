@@ -106,12 +106,13 @@ def train_publish_score(
     runs = train(read_table(spark, data_dir, "technical_indicators"), store, [as_of_ms], settings)
 
     updates = drop_incomplete(filter_series(read_table(spark, data_dir, "indicator_updates"), 60), FEATURES)
-    fresh = Lookup.of(_fitted(runs).select("pair", "promoted")).join(revisions.fresh_rows(updates), ["pair"])
-    scorer = scoring.Scorer.of(registry.choose_version(store.registry.read(spark)))
-    log.append_new(scoring.predictions(fresh.where("promoted"), scorer, F.col("received_ms")), "seq")
+    fresh = Lookup.of(_fitted(runs).select("pair", "run_id", "promoted")).join(revisions.fresh_rows(updates), ["pair"])
+    reloaded = scoring.Scorer.of(store.registry.read(spark).where(F.col("created_ms") == as_of_ms))
+    log.append_new(scoring.predictions(fresh, reloaded, F.col("received_ms"), on=["run_id", "model_name"]), "seq")
 
     scored = fresh.join(log.read(spark).select("seq", "predicted_price"), "seq", "left")
-    return scored.select("seq", "pair", "promoted", "predicted_price", scoring.predicted_time().alias("predicted_ts_ms"))
+    aimed = scored.withColumn("predicted_ts_ms", scoring.predicted_time())
+    return aimed.select("seq", "pair", "promoted", "predicted_price", "predicted_ts_ms")
 
 
 def trades_to_trained_model(

@@ -14,14 +14,14 @@ from tickloom.streaming.system import System
 
 def trades_to_indicator_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream trades through the candle topic into the indicator table."""
-    system = System(spark, output or run_folder(spark, "trades-to-indicators"), every_trade=False)
+    system = System(spark, output or run_folder(spark, "trades-to-indicators"))
     system.process_trades(stream_table(spark, data_dir, "trades"))
     return system.indicator_table.read(spark)
 
 
 def backfill_then_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build candles and indicators from history, stop, and carry on from the live feed without starting cold."""
-    system = System(spark, output or run_folder(spark, "backfill-then-live"), every_trade=False)
+    system = System(spark, output or run_folder(spark, "backfill-then-live"))
     system.run(stream_table(spark, data_dir, "history_pages"), stream_table(spark, data_dir, "live_frames"))
     return system.indicator_table.read(spark).select(*WINDOW_KEY, *OHLCV_COLUMNS, "ema_14")
 
@@ -34,8 +34,8 @@ def exchange_to_predictions(
     Every live candle revision gets the RSI rule's forecast and, once its pair has a promoted model, the model's too.
     The result holds both as prediction records, keyed by ``seq`` and ``model_name``.
     """
-    system = System(spark, output or run_folder(spark, "system"), settings.candle_seconds)
-    system.run(stream_table(spark, data_dir, "history_pages"), stream_table(spark, data_dir, "live_frames"), settings)
+    system = System(spark, output or run_folder(spark, "system"), settings.candle_seconds, settings)
+    system.run(stream_table(spark, data_dir, "history_pages"), stream_table(spark, data_dir, "live_frames"))
     by_rule = rule.as_predictions(rule.decode_forecasts(system.forecast_topic.read(spark)))
     return system.predictions.read(spark).unionByName(by_rule)
 

@@ -57,7 +57,8 @@ class AppendLog:
     schema: StructType
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        write_once(rows.to(self.schema), f"{self.path}/{label or uuid.uuid4().hex}")
+        typed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        write_once(typed, f"{self.path}/{label or uuid.uuid4().hex}")
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` the log does not hold yet."""

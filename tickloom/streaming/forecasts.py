@@ -13,8 +13,9 @@ from tickloom.models.training import ModelStore, Training, train
 from tickloom.operators import quality, revisions, rule
 from tickloom.operators.examples import check_horizon
 from tickloom.operators.rows import filter_series
-from tickloom.schemas import ARRIVAL, LONG, PREDICTION, record
+from tickloom.schemas import ARRIVAL, LONG, PREDICTION, WINDOW_KEY, record
 from tickloom.sources.tables import AppendLog, PartitionedTable
+from tickloom.streaming.indicators import last_write_wins
 from tickloom.streaming.service import Batch, Service
 
 # When a micro-batch spans many retraining times, this many are fitted together.
@@ -33,7 +34,7 @@ def publish_rule_forecasts(
 
     Rows that lack a required field are listed in the report ``incomplete``, and invalid forecasts in ``dropped``.
     """
-    inputs = [name for name in indicators.columns if name not in (*ARRIVAL.names, "msg_key")]
+    inputs = [name for name in indicators.columns if name not in ARRIVAL.names]
 
     def handle(batch: Batch) -> None:
         service.report("incomplete", quality.flag_missing(batch.rows).where(~F.col("is_valid")), batch)
@@ -58,12 +59,13 @@ def score_changes(
     scorer = scoring.Scorer.of(registry.choose_version(suitable, version))
 
     def handle(batch: Batch) -> None:
-        log.append(scoring.predictions(batch.rows, scorer, F.col("received_ms"), candle_seconds, horizon_seconds), batch.label)
+        scored = scoring.predictions(batch.rows, scorer, F.col("received_ms"), candle_seconds, horizon_seconds)
+        log.append(scored, batch.label)
 
     return service.start(revisions.fresh_changes(filter_series(changes, candle_seconds)), handle)
 
 
-def retrain_and_score(
+def store_retrain_and_score(
     indicators: DataFrame,
     table: PartitionedTable,
     store: ModelStore,
@@ -72,26 +74,33 @@ def retrain_and_score(
     settings: Training,
     retrain_every_ms: int = HOUR_MS,
 ) -> StreamingQuery:
-    """Score every fresh indicator row with the model that was in force when it arrived.
+    """Merge indicator rows into the table, and score each fresh one with the model that was in force on its arrival.
 
-    The stream's own clock sets the schedule: the first row of an hour has models trained, on the windows of ``table``
-    that were finished at the start of that hour. A replay therefore retrains just as the live run did, and no model
-    scores a row from its own past.
+    The stream's own clock sets the schedule: the first fresh row of an hour has models trained on the windows that
+    were finished at the start of that hour. A replay therefore retrains at the same times as a live run, and no model
+    scores a row from its own past. One service does all three steps, so training never meets a half-replaced table.
     """
     size, horizon = settings.candle_seconds, settings.horizon_seconds
     settings = replace(settings, finished_only=True)
+    merger = last_write_wins(table, service)
     trained: set[int] = set()
 
     def handle(batch: Batch) -> None:
-        times = sorted(time for (time,) in batch.rows.select("as_of_ms").distinct().collect())
+        merger.merge(revisions.latest_per_key(batch.rows, WINDOW_KEY), batch)
+        fresh = revisions.fresh_rows(filter_series(batch.rows, size))
+        fresh = fresh.withColumn("as_of_ms", floor_to("received_ms", retrain_every_ms))
+        times = sorted(time for (time,) in fresh.select("as_of_ms").distinct().collect())
+        if not times:
+            return
+
         due = [time for time in times if time not in trained]
         for start in range(0, len(due), _RUNS_AT_ONCE):
             train(table.read(batch.spark), store, due[start : start + _RUNS_AT_ONCE], settings)
         trained.update(due)
-        models = registry.in_force_at(scoring.for_horizon(store.registry.read(batch.spark), size, horizon), times)
-        scorer = scoring.Scorer.of(models, settings.features)
-        scored = scoring.predictions(batch.rows, scorer, F.col("received_ms"), size, horizon, ["model_name", "as_of_ms"])
+
+        stored = scoring.for_horizon(store.registry.read(batch.spark), size, horizon)
+        scorer = scoring.Scorer.of(registry.in_force_at(stored, times), settings.features)
+        scored = scoring.predictions(fresh, scorer, F.col("received_ms"), size, horizon, ["model_name", "as_of_ms"])
         log.append(scored, batch.label)
 
-    fresh = revisions.fresh_rows(filter_series(indicators, size))
-    return service.start(fresh.withColumn("as_of_ms", floor_to("received_ms", retrain_every_ms)), handle)
+    return service.start(indicators, handle)

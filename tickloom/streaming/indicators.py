@@ -40,7 +40,7 @@ def publish_indicators(
     """
     settings = f"{candle_seconds}s-{zlib.crc32(','.join(chosen.columns).encode()):08x}"
     memories, open_candles = service.state(f"memories-{settings}"), service.state(f"open-candles-{settings}")
-    merger = table and _last_write_wins(table, service)
+    merger = last_write_wins(table, service) if table else None
     usable = drop_incomplete(filter_series(updates, candle_seconds), CANDLE_COLUMNS).select(*ARRIVAL.names, *CANDLE_COLUMNS)
 
     def handle(batch: Batch) -> None:
@@ -62,7 +62,7 @@ def publish_indicators(
 
 def upsert(updates: DataFrame, table: PartitionedTable, service: Service) -> StreamingQuery:
     """Merge a stream of indicator rows into the table. Rows with a null key column go to the report ``rejected``."""
-    merger = _last_write_wins(table, service)
+    merger = last_write_wins(table, service)
 
     def handle(batch: Batch) -> None:
         has_key = is_complete(batch.rows, WINDOW_KEY)
@@ -72,5 +72,6 @@ def upsert(updates: DataFrame, table: PartitionedTable, service: Service) -> Str
     return service.start(null_non_finite(updates.select("seq", *table.schema.names)), handle)
 
 
-def _last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:
+def last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:
+    """A merger for updates that have been reduced to one per window."""
     return TableMerger(table, service.state("staged"), replacing(WINDOW_KEY))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,35 +56,54 @@ def read_trades(
 ) -> StreamingQuery:
     """Append each trade of a stream of messages to a typed log once, and pass the new ones on to ``then``.
 
-    Redeliveries are recognized in that log, however late they come, so no set of seen messages has to fit in memory
-    and no watermark can drop a first delivery. Unreadable messages go to the report ``malformed``.
+    Only a message at or below the highest ``seq`` so far can be a redelivery, and only those are looked up in the
+    log. So no set of seen messages has to fit in memory, and no watermark can drop a first delivery that comes late.
+    Unreadable messages go to the report ``malformed``.
     """
+    highest_seq = _HighestSeq(service)
 
     def handle(batch: Batch) -> None:
         service.report("malformed", messages.malformed(batch.rows), batch)
+        new = messages.drop_redeliveries(messages.well_formed(batch.rows))
         lowest, highest = batch.rows.agg(F.min("seq"), F.max("seq")).first()
-        known = trades.read(batch.spark).where(F.col("seq").between(lowest, highest)).select("seq")
-        delivered = messages.drop_redeliveries(messages.well_formed(batch.rows))
-        trades.append(delivered.join(known, "seq", "left_anti"), batch.label)
+        reached = highest_seq.before(batch)
+        if None not in (lowest, reached) and lowest <= reached:
+            known = trades.read(batch.spark).where(F.col("seq").between(lowest, highest))
+            new = new.join(known.select("seq"), "seq", "left_anti")
+        trades.append(new, batch.label)
+        highest_seq.save(batch, F.greatest(F.lit(reached), F.lit(highest)))
         if then:
             then(trades.read_append(batch.spark, batch.label), batch)
 
     return service.start(messages.decode(topic, TRADE), handle)
 
 
+class _HighestSeq:
+    """The highest ``seq`` that a service has reached after each micro-batch."""
+
+    def __init__(self, service: Service):
+        self._snapshots = service.state("highest-seq")
+
+    def before(self, batch: Batch) -> int | None:
+        saved = self._snapshots.before(batch.spark, batch.number)
+        return None if saved is None else saved.first()["seq"]
+
+    def save(self, batch: Batch, seq: Column) -> None:
+        self._snapshots.save(batch.number, batch.spark.range(1, numPartitions=1).select(seq.cast("long").alias("seq")))
+
+
 class _TradePublisher:
     """Numbers decoded trades in order of arrival, as a broker's offsets would, and appends them as messages."""
 
     def __init__(self, topic: AppendLog, service: Service, source: str):
         self._topic, self._service, self._base = topic, service, _SEQ_BASE[source]
-        self._counter = service.state("last-seq")
+        self._highest_seq = _HighestSeq(service)
 
     def publish(self, decoded: DataFrame, batch: Batch) -> None:
         self._service.report("skipped", ingest.skipped_of(decoded), batch)
-        counted = self._counter.before(batch.spark, batch.number)
-        last_seq = self._base if counted is None else counted.first()["last_seq"]
+        reached = self._highest_seq.before(batch) or self._base
         trades = ingest.trades_of(decoded)
         numbered = Series.of(trades, [], ["number", "position"]).numbered("turn").to_frame()
-        feed = messages.encode(numbered.withColumn("seq", F.col("turn") + last_seq), TRADE.names, key="product_id")
+        feed = messages.encode(numbered.withColumn("seq", F.col("turn") + reached), TRADE.names, key="product_id")
         self._topic.append(feed, batch.label)
-        self._counter.save(batch.number, trades.agg((F.count("*") + last_seq).alias("last_seq")))
+        self._highest_seq.save(batch, F.lit(reached + trades.count()))

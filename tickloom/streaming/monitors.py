@@ -9,7 +9,7 @@ from tickloom.operators import quality, reports
 from tickloom.operators.rows import filter_series
 from tickloom.schemas import DOUBLE, LONG, TEXT, record
 from tickloom.sources.tables import PartitionedTable, by_pair_bucket
-from tickloom.streaming.service import Service
+from tickloom.streaming.service import Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
 SIGNALS = record(pair=TEXT, messages=LONG, window_start_ms=LONG, close=DOUBLE, rsi_14=DOUBLE, rsi_signal=TEXT, trend=TEXT)
@@ -41,4 +41,10 @@ def monitor_trade_quality(trades: DataFrame, table: PartitionedTable, service: S
 
 def _keep_current(aggregates: DataFrame, key: str, table: PartitionedTable, service: Service) -> StreamingQuery:
     merger = TableMerger(table, service.state("staged"), replacing([key]))
-    return service.start(aggregates, lambda batch: merger.merge(batch.rows, batch), output_mode="update")
+
+    def handle(batch: Batch) -> None:
+        # Spark saves its state only while a micro-batch is read, and a repeated one may need no reading to be merged.
+        batch.rows.count()
+        merger.merge(batch.rows, batch)
+
+    return service.start(aggregates, handle, output_mode="update")

@@ -1,13 +1,14 @@
 """All services wired together under one root folder.
 
-    pages, frames -> trade topic -> candle topic -> indicator table -> hourly training -> model registry
-                                                 -> indicator topic -> rule forecasts and model predictions
+    pages, frames -> trade topic -> candle topic -> indicator topic -> rule forecasts
+                                                                    -> indicator table -> hourly models -> predictions
 
-Each stage works off what has arrived and stops. It resumes from its own checkpoint, so calling it again, after a
-failure or when more has arrived, is always safe.
+Every stage resumes from its own checkpoint, so running the system again, after a failure or when more has arrived, is
+always safe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.models.training import ModelStore, Training
@@ -15,18 +16,20 @@ from tickloom.operators import messages
 from tickloom.schemas import CANDLE, INDICATOR_ROW, MESSAGE, TRADE
 from tickloom.sources.tables import AppendLog
 from tickloom.streaming import candles, forecasts, indicators, ingest
-from tickloom.streaming.service import Service
+from tickloom.streaming.service import HISTORICAL, Service
 
 
 class System:
     """The topics, tables and services of one deployment.
 
-    With ``every_trade``, each trade leads to a candle message, an indicator message and so to a forecast. Without, only
-    the indicator table is kept, from one candle message per window and micro-batch.
+    Without ``training`` it makes no forecasts. Nothing then needs a message per trade, so candles are published once
+    per window and micro-batch, and their indicators go straight into the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, candle_seconds: int = 60, every_trade: bool = True):
-        self.spark, self.root, self.candle_seconds, self.every_trade = spark, root, candle_seconds, every_trade
+    def __init__(self, spark: SparkSession, root: str, candle_seconds: int = 60, training: Training | None = None):
+        if training and training.candle_seconds != candle_seconds:
+            raise ValueError(f"models must be trained on the system's candles of {candle_seconds} seconds")
+        self.spark, self.root, self.candle_seconds, self.training = spark, root, candle_seconds, training
         self.trade_topic = ingest.trade_topic(f"{root}/topics/trades")
         self.candle_topic = AppendLog(f"{root}/topics/candles", MESSAGE)
         self.indicator_topic = AppendLog(f"{root}/topics/indicators", MESSAGE)
@@ -36,42 +39,45 @@ class System:
         self.predictions = forecasts.prediction_log(f"{root}/tables/predictions")
         self.models = ModelStore(f"{root}/models")
 
-    def service(self, name: str) -> Service:
-        return Service(f"{self.root}/services/{name}")
+    def run(self, pages: DataFrame, frames: DataFrame, mode: str = HISTORICAL) -> list[StreamingQuery]:
+        """Work off the history and stop, then restart the same stages on the live feed. Returns their queries."""
+        self.backfill(pages)
+        return self.follow_live(frames, mode)
 
     def backfill(self, pages: DataFrame) -> None:
-        """Take a stream of history pages through to the indicator table."""
+        """Take a stream of history pages through every stage, and stop."""
         ingest.ingest_history(pages, self.trade_topic, self.cursors, self.service("backfill"))
         self.process_trades(self._typed(self.trade_topic, TRADE))
 
-    def follow_live(self, frames: DataFrame) -> None:
-        """Take a stream of live frames through the same stages, which go on with the state that history left."""
-        ingest.ingest_live(frames, self.trade_topic, self.service("ingest"))
-        self.process_trades(self._typed(self.trade_topic, TRADE))
+    def follow_live(self, frames: DataFrame, mode: str = HISTORICAL) -> list[StreamingQuery]:
+        """Take a stream of live frames through every stage. They go on with the state that history left."""
+        ingestion = ingest.ingest_live(frames, self.trade_topic, self.service("ingest", mode))
+        return [ingestion, *self.process_trades(self._typed(self.trade_topic, TRADE), mode)]
 
-    def process_trades(self, trades: DataFrame) -> None:
-        """Take a stream of typed trades through the candle topic to the indicator table."""
-        size = self.candle_seconds
-        candles.publish_candles(trades, self.candle_topic, self.service("candles"), size, self.every_trade)
+    def process_trades(self, trades: DataFrame, mode: str = HISTORICAL) -> list[StreamingQuery]:
+        """Take a stream of typed trades through every later stage: one after another, or, if live, side by side."""
+        size, every_trade = self.candle_seconds, self.training is not None
+        topic, table = (self.indicator_topic, None) if self.training else (None, self.indicator_table)
         updates = self._typed(self.candle_topic, CANDLE)
-        topic = self.indicator_topic if self.every_trade else None
-        indicators.publish_indicators(updates, self.service("indicators"), topic, self.indicator_table, size)
+        return [
+            candles.publish_candles(trades, self.candle_topic, self.service("candles", mode), size, every_trade),
+            indicators.publish_indicators(updates, self.service("indicators", mode), topic, table, size),
+            *(self._forecast(mode) if self.training else []),
+        ]
 
-    def forecast(self, settings: Training) -> None:
-        """Forecast from the indicator topic: by rule, and by models that are retrained every hour."""
-        rows = self._typed(self.indicator_topic, INDICATOR_ROW)
-        arrived_live = rows.where(rows["received_ms"].isNotNull())
-        forecasts.publish_rule_forecasts(arrived_live, self.forecast_topic, self.service("rule"), self.candle_seconds)
-        forecasts.retrain_and_score(
-            arrived_live, self.indicator_table, self.models, self.predictions, self.service("scoring"), settings
-        )
+    def service(self, name: str, mode: str = HISTORICAL) -> Service:
+        return Service(f"{self.root}/services/{name}", mode)
 
-    def run(self, pages: DataFrame, frames: DataFrame, settings: Training | None = None) -> None:
-        """History first, then the live feed, then, if there are training settings, the forecasts."""
-        self.backfill(pages)
-        self.follow_live(frames)
-        if settings:
-            self.forecast(settings)
+    def _forecast(self, mode: str) -> list[StreamingQuery]:
+        rows = self._typed(self.indicator_topic, INDICATOR_ROW)
+        # History has no time of arrival, and so no moment at which a forecast could have been issued.
+        live_rows = rows.dropna(subset=["received_ms"])
+        by_rule, by_model = self.service("rule", mode), self.service("models", mode)
+        table, log = self.indicator_table, self.predictions
+        return [
+            forecasts.publish_rule_forecasts(live_rows, self.forecast_topic, by_rule, self.candle_seconds),
+            forecasts.store_retrain_and_score(rows, table, self.models, log, by_model, self.training),
+        ]
 
     def _typed(self, topic: AppendLog, schema: StructType) -> DataFrame:
-        return messages.decode_own(topic.stream(self.spark), schema)
+        return messages.decode_own(topic.stream(self.spark), schema).drop("msg_key")
