@@ -55,7 +55,8 @@ def land(folder: Path, name: str, rows: pa.Table | Iterable[dict]) -> str:
 
 def trade(seq: int, offset_ms: int | None, price: float | None, quantity: float | None = 1.0, pair="AAA/USD") -> dict:
     time = None if offset_ms is None else T0 + offset_ms
-    return {"seq": seq, "received_ms": time or T0, "product_id": pair, "price": price, "quantity": quantity, "timestamp_ms": time}
+    fields = {"product_id": pair, "price": price, "quantity": quantity, "timestamp_ms": time}
+    return {"seq": seq, "received_ms": time or T0, **fields}
 
 
 def candle(minute: int, close: float | None, volume: float = 1.0, pair: str | None = "AAA/USD", **other) -> dict:
@@ -79,5 +80,6 @@ def market(pair: str, count: int, seed: int = 0) -> list[dict]:
 
 def example_matrix(rows: list[dict]) -> np.ndarray:
     """The complete rows of features and five-row target of one pair's rows, given in time order."""
-    values = np.array([[row.get(name) for name in FEATURES] + [later["close"]] for row, later in zip(rows, rows[5:])], float)
+    labelled = [[*map(row.get, FEATURES), later["close"]] for row, later in zip(rows, rows[5:])]
+    values = np.array(labelled, float)
     return values[np.isfinite(values).all(axis=1)]

@@ -107,9 +107,10 @@ def test_history_replaces_only_its_last_entry(spark):
 
 def test_change_feed_of_a_much_revised_window(spark, any_blocks):
     stored = table(spark, "technical_indicators", [candle(0, -1.0), candle(5, 5.0)])
-    updates = [candle(0, float(seq), seq=seq) for seq in range(120)] + [candle(1, None, seq=200), candle(1, 9.0, seq=201)]
-    feed = revisions.change_feed(stored, table(spark, "indicator_updates", [*updates, candle(0, 1.0, pair=None, seq=300)]))
+    updates = [candle(0, float(seq), seq=seq) for seq in range(120)]
+    updates += [candle(1, None, seq=200), candle(1, 9.0, seq=201), candle(0, 1.0, pair=None, seq=300)]
+    feed = revisions.change_feed(stored, table(spark, "indicator_updates", updates))
 
-    expected = [(seq, op, seq + shift) for seq in range(120) for op, shift in (("UpdateDelete", -1), ("UpdateInsert", 0))]
+    expected = [change for seq in range(120) for change in [(seq, "UpdateDelete", seq - 1), (seq, "UpdateInsert", seq)]]
     expected += [(200, "Insert", None), (201, "UpdateDelete", None), (201, "UpdateInsert", 9)]
     assert sorted(feed.select("seq", "op", "close").collect()) == expected

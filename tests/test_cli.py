@@ -36,7 +36,8 @@ def test_train_then_score_with_other_settings(spark, tmp_path):
     land(tmp_path, "indicator_changes", [row | {"seq": 1, "op": "Insert", "received_ms": row["window_end_ms"]}])
 
     run(
-        f"train --input {tmp_path}/technical_indicators.parquet --output {tmp_path}/models --as-of-ms {T0 + 200 * MINUTE}"
+        f"train --input {tmp_path}/technical_indicators.parquet --output {tmp_path}/models"
+        f" --as-of-ms {T0 + 200 * MINUTE}"
         " --pairs AAA/USD --horizon-seconds 240 --features close macd_7 --candidate ridge --no-profile"
     )
     run(

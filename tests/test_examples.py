@@ -19,7 +19,8 @@ def test_a_dropped_row_still_counts_and_supplies_a_target(spark):
     rows = market("AAA/USD", 12)
     rows[5]["obv"] = INF
     kept = examples.complete(examples.label(stored(spark, rows))).to_frame().orderBy("window_start_ms").collect()
-    assert [(row.close, row.target) for row in kept] == [(rows[n]["close"], rows[n + 5]["close"]) for n in (0, 1, 2, 3, 4, 6)]
+    expected = [(rows[n]["close"], rows[n + 5]["close"]) for n in (0, 1, 2, 3, 4, 6)]
+    assert [(row.close, row.target) for row in kept] == expected
 
 
 def test_split_and_folds_never_train_on_the_future(spark):
@@ -38,7 +39,9 @@ def test_split_and_folds_never_train_on_the_future(spark):
 
 
 def test_scaling_comes_from_training_rows_only(spark):
-    rows = [row | {"obv": 0.1 if minute < 8 else 5.1, "volume": float(minute % 2)} for minute, row in enumerate(market("A", 15))]
+    rows = market("A", 15)
+    for minute, row in enumerate(rows):
+        row |= {"obv": 0.1 if minute < 8 else 5.1, "volume": float(minute % 2)}
     rows[9]["volume"] = 1000.5
     split = examples.split(examples.complete(examples.label(stored(spark, rows))))
     scaled = examples.standardize(split, ["obv", "volume"]).orderBy("position").collect()

@@ -58,7 +58,8 @@ def test_dates_and_timestamps_are_utc_and_survive_absurd_values(spark):
 
 
 def test_symbols(spark):
-    valid, invalid = ["BTC/USD", "BTC-USD", "1INCHEUR"], ["B/USD", "BTC_USD", "BTC/USD\n", " BTC/USD", "ÖTC/USD", "", None]
+    valid = ["BTC/USD", "BTC-USD", "1INCHEUR"]
+    invalid = ["B/USD", "BTC_USD", "BTC/USD\n", " BTC/USD", "ÖTC/USD", "", None]
     check(spark, "string", symbols.is_symbol("x"), [(x, x in valid) for x in valid + invalid])
     check(spark, "string", symbols.is_blank("x"), [("", True), (" \t 　", True), (" a", False), (None, None)])
     check(spark, "string", symbols.model_name("x", 60, 300), [("btc/USD/x", "btc-USD-x_60_300")])
@@ -67,4 +68,5 @@ def test_symbols(spark):
 def test_labels_are_strict_at_their_thresholds(spark):
     cases = [(29.9, "OVERSOLD"), (30.0, "NEUTRAL"), (70.0, "NEUTRAL"), (70.1, "OVERBOUGHT"), (None, "NEUTRAL")]
     check(spark, "double", signals.rsi_label("x"), cases)
-    check(spark, "double", signals.trend_label("x", F.lit(1.0)), [(2.0, "BULLISH"), (1.0, "BEARISH"), (None, "BEARISH")])
+    cases = [(2.0, "BULLISH"), (1.0, "BEARISH"), (None, "BEARISH")]
+    check(spark, "double", signals.trend_label("x", F.lit(1.0)), cases)

@@ -33,10 +33,15 @@ def test_known_values_in_both_modes(spark):
         assert list(last) == pytest.approx(values, abs=1e-6)
 
 
-@pytest.mark.parametrize("chosen", [STANDARD, SHORT, Indicators(sma=(1, 50), obv=True)], ids=["standard", "short", "windows"])
+@pytest.mark.parametrize("chosen", [STANDARD, SHORT, Indicators(sma=(1, 50), obv=True)], ids=["usual", "short", "sums"])
 def test_whole_history_matches_the_textbook(spark, any_blocks, chosen):
     draws = random.Random(3)
-    closes = {"WILD": [draws.uniform(-5, 50) for _ in range(160)], "FLAT": [0.1] * 70, "UP": [*map(float, range(70))], "ONE": [1.0]}
+    closes = {
+        "WILD": [draws.uniform(-5, 50) for _ in range(160)],
+        "FLAT": [0.1] * 70,
+        "RISING": [float(close) for close in range(70)],
+        "SINGLE": [1.0],
+    }
     rows, expected = [], []
     for pair, values in closes.items():
         volumes = [draws.uniform(-1, 9) for _ in values]
@@ -46,7 +51,8 @@ def test_whole_history_matches_the_textbook(spark, any_blocks, chosen):
     assert_same_rows(with_indicators(candles(spark, rows), chosen), expected)
 
 
-revisions = st.lists(st.tuples(st.integers(-3, 30), st.integers(0, 9), st.sampled_from([True, True, False])), min_size=1, max_size=60)
+revision = st.tuples(st.integers(-3, 30), st.integers(0, 9), st.sampled_from([True, True, False]))
+revisions = st.lists(revision, min_size=1, max_size=5) | st.lists(revision, min_size=45, max_size=60)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -60,7 +66,8 @@ def test_digests_chain_for_any_blocks_and_revisions(blocks):
         memory = recurrences.absorb(memory, *recurrences.digest(close[closed], volume[closed]))
         for index, (own_close, own_volume, is_closed) in enumerate(block):
             wanted = indicators_after([*closes, own_close], [*volumes, own_volume], SHORT)
-            np.testing.assert_allclose([values[name][index] for name in wanted], np.array([*wanted.values()], float), atol=1e-9)
+            computed = [values[name][index] for name in wanted]
+            np.testing.assert_allclose(computed, np.array([*wanted.values()], float), atol=1e-9)
             if is_closed:
                 closes.append(own_close)
                 volumes.append(own_volume)

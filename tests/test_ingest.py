@@ -2,7 +2,7 @@
 
 import json
 
-from tests.builders import T0, land, table
+from tests.builders import NAN, T0, land, table
 from tickloom.operators import ingest
 from tickloom.plans.ingest import backfill_trade_history
 from tickloom.streaming.ingest import cursor_table, trade_topic
@@ -21,8 +21,9 @@ def page(number, entries, last="5", pair="AAA/USD", **other):
 
 
 def test_a_bad_element_spares_its_neighbours(spark):
-    spoiled = [{"price": True}, {"price": "1d"}, {"qty": float("nan")}, {"symbol": 7}, {"timestamp": "2025-03-14T00:00:00"}]
-    data = [GOOD, None, 3, json.dumps(GOOD), *(GOOD | change for change in spoiled), GOOD | {"price": "-2e1", "extra": {}}]
+    changes = [{"price": True}, {"price": "1d"}, {"qty": NAN}, {"symbol": 7}, {"timestamp": "2025-03-14T00:00:00"}]
+    spoiled = [None, 3, json.dumps(GOOD), *(GOOD | change for change in changes)]
+    data = [GOOD, *spoiled, GOOD | {"price": "-2e1", "extra": {}}]
     decoded = ingest.decode_frames(frames(spark, json.dumps({"data": data}, indent=2)))
 
     trades = ingest.trades_of(decoded).select("position", "price", "timestamp_ms").collect()
@@ -34,9 +35,10 @@ def test_reasons_for_rejecting_a_payload(spark):
     broken = [None, "", "[]", '{"data":[', '{"data":[]}{"data":[]}', "{'data':[]}"]
     without_data = ["{}", '{"data":null}', '{"data":"[]"}', '{"Data":[]}']
     harmless = ['{"data":[]}', '{"channel":"heartbeat"', '{"data":[{"system":"online"}]}']
-    pages = [page(0, [], error=["slow down"]), page(1, None), page(2, []) | {"pair": "aaa/usd"}, page(3, [], error=None)]
+    pages = [page(0, [], error=["busy"]), page(1, None), page(2, []) | {"pair": "aaa/usd"}, page(3, [], error=None)]
 
-    rejected = ingest.rejected_payloads(frames(spark, *broken, *without_data, *harmless), table(spark, "history_pages", pages))
+    live = frames(spark, *broken, *without_data, *harmless)
+    rejected = ingest.rejected_payloads(live, table(spark, "history_pages", pages))
 
     assert [row.reason for row in sorted(rejected.collect())] == [
         *("api_error", "missing_pair", "missing_pair"),
@@ -46,7 +48,8 @@ def test_reasons_for_rejecting_a_payload(spark):
 
 
 def test_history_entries_under_an_awkward_pair(spark):
-    entries = [["1.5", "0.1", 1640995200.1234, "b"], ["1", "1"], ["1", None, 5], ["1", "1", -5], {}, [2, 1, "1640995201"]]
+    unreadable = [["1", "1"], ["1", None, 5], ["1", "1", -5], {}]
+    entries = [["1.5", "0.1", 1640995200.1234, "b"], *unreadable, [2, 1, "1640995201"]]
     trades = ingest.trades_of(ingest.decode_pages(table(spark, "history_pages", [page(1, entries, pair="a.b['\"]")])))
     assert sorted(trades.select("position", "price", "timestamp", "timestamp_ms").collect()) == [
         (0, 1.5, "2022-01-01T00:00:00.123400Z", 1640995200123),
@@ -72,11 +75,14 @@ def test_progress_keeps_every_digit_of_the_last_accepted_cursor(spark):
 def test_backfill_numbers_trades_across_restarts_and_keeps_cursors(spark, tmp_path, small_blocks):
     output = str(tmp_path / "output")
     entries = [[str(price), "1", 1640995200] for price in range(150)]
-    for pages in ([page(20, entries[60:140], "2"), page(10, entries[:60], "1")], [page(30, entries[140:], "3"), page(40, None)]):
+    first = [page(20, entries[60:140], "2"), page(10, entries[:60], "1")]
+    second = [page(30, entries[140:], "3"), page(40, None)]
+    for pages in (first, second):
         backfill_trade_history(spark, land(tmp_path, "history_pages", pages), output)
 
     published = sorted(trade_topic(f"{output}/trades").read(spark).collect())
-    assert [(m.seq, m.msg_key, json.loads(m.payload)["price"]) for m in published] == [(n + 1, "AAA/USD", n) for n in range(150)]
+    feed = [(message.seq, message.msg_key, json.loads(message.payload)["price"]) for message in published]
+    assert feed == [(price + 1, "AAA/USD", price) for price in range(150)]
     assert cursor_table(f"{output}/cursors").read(spark).collect() == [("AAA/USD", 30, 3)]
     skipped = Service(f"{output}/service").read_report(spark, "skipped")
     assert skipped.select("number", "reason").collect() == [(40, "missing_pair")]

@@ -66,7 +66,8 @@ def test_least_squares_ridge_and_lasso_meet_their_optimality_conditions():
 def test_the_tree_learns_what_no_line_can():
     features = np.random.default_rng(7).integers(-2, 3, (1000, 4)).astype(float)
     values = np.column_stack([features, 10 * (np.abs(features[:, 0]) == 1) + (features[:, 1] > 0)])
-    assert fit(values, CANDIDATES["decision_tree"])["test_mae"] < 1e-9 < 4 < fit(values, CANDIDATES["huber"])["test_mae"]
+    assert fit(values, CANDIDATES["decision_tree"])["test_mae"] < 1e-9
+    assert fit(values, CANDIDATES["huber"])["test_mae"] > 4
 
 
 @pytest.mark.parametrize("name", CANDIDATES)

@@ -33,7 +33,7 @@ def test_an_unreadable_value_spoils_only_its_own_field(spark):
 
 
 def test_archive_reader_lists_malformed_messages_once(spark, tmp_path):
-    rows = [message(1, "{}"), message(1, "{}"), message(2, "[1]"), message(2, "[1]"), message(3, None), message(4, "", "other")]
+    rows = [message(1, "{}"), message(2, "[1]")] * 2 + [message(3, None), message(4, "", "other")]
     read = jobs.read_candle_messages(spark, land(tmp_path, "topic_messages", rows), str(tmp_path / "malformed"))
     assert [row.seq for row in read.collect()] == [1]
     assert sorted(row.seq for row in spark.read.parquet(str(tmp_path / "malformed")).collect()) == [2, 3]

@@ -62,7 +62,8 @@ def test_candidates_are_ranked_by_test_error_then_name(spark, data):
     ranking = jobs.rank_model_candidates(spark, data).orderBy("pair", "position").collect()
     busy, pegged = ranking[:5], ranking[5:]
     assert [row.test_rmse for row in busy] == sorted(row.test_rmse for row in busy)
-    assert [(row.candidate, row.adjusted_r2) for row in pegged] == [(name, None) for name in sorted(selection.CANDIDATES)]
+    assert [row.candidate for row in pegged] == sorted(selection.CANDIDATES)
+    assert all(row.adjusted_r2 is None for row in pegged)
 
     weights = np.linalg.lstsq(standardized(TRAIN[:, :-1], TRAIN[:, :-1]), TRAIN[:, -1] - TRAIN[:, -1].mean())[0]
     errors = TEST[:, -1] - TRAIN[:, -1].mean() - standardized(TRAIN[:, :-1], TEST[:, :-1]) @ weights
@@ -74,7 +75,8 @@ def test_candidates_are_ranked_by_test_error_then_name(spark, data):
 def test_a_pair_spread_over_tasks_gets_the_same_models(spark, data):
     training = TrainingSet.of(split_examples(spark, data))
     work = selection.with_options(training.sizes, "candidate", selection.CANDIDATES)
-    work = work.unionByName(work.where("candidate = 'ridge'").withColumns({"train_rows": F.lit(40), "test_rows": F.lit(9)}))
+    fold = work.where("candidate = 'ridge'").withColumns({"train_rows": F.lit(40), "test_rows": F.lit(9)})
+    work = work.unionByName(fold)
     within = training.fit(work).drop("passes").toArrow()
     with configured(spark, {BLOCK_ROWS_SETTING: 90}):
         assert_same_rows(training.fit(work).drop("passes"), within, rel=1e-6, absolute=1e-6)
@@ -93,7 +95,8 @@ def test_a_prediction_needs_only_the_features_that_its_model_uses(spark):
         stored_model(3, ("close", 5, 0, 1)),
     ]
     rows = scoring.with_model_name(table(spark, "technical_indicators", [candle(0, 5.0, 2.0, obv=INF)]), 60, 300)
-    scored = scoring.Scorer.of(table(spark, "model_registry", models)).score(rows, ["model_name"]).orderBy("model_version")
+    scorer = scoring.Scorer.of(table(spark, "model_registry", models))
+    scored = scorer.score(rows, ["model_name"]).orderBy("model_version")
     assert [row.predicted_price for row in scored.collect()] == [19, 10, None, None, None, None]
 
 
@@ -107,6 +110,7 @@ def test_choosing_a_version(spark):
 
 
 def test_the_promotion_gate_at_its_edges(spark):
-    errors = spark.createDataFrame([(3.0, 2.0), (3.01, 2.0), (0.0, 0.0), (1e-15, 0.0), (None, 2.0)], "own double, base double")
+    cases = [(3.0, 2.0), (3.01, 2.0), (0.0, 0.0), (1e-15, 0.0), (None, 2.0)]
+    errors = spark.createDataFrame(cases, "own double, base double")
     verdicts = errors.select(scoring.deserves_promotion(errors.own, errors.base)).collect()
     assert [verdict for (verdict,) in verdicts] == [True, False, True, False, False]

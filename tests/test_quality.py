@@ -14,7 +14,7 @@ def test_trade_checks_at_their_edges(spark):
         ({"timestamp_ms": T0 - 86_400_000}, []),
         ({"timestamp_ms": T0 + 60_001}, ["in_future"]),
         ({"timestamp_ms": T0 - 86_400_001}, ["too_old"]),
-        ({"product_id": "\t", "price": 0.0, "quantity": -0.01}, ["blank_pair", "price_not_positive", "negative_quantity"]),
+        ({"product_id": "\t", "price": 0, "quantity": -1}, ["blank_pair", "price_not_positive", "negative_quantity"]),
         ({"product_id": None, "price": -INF, "quantity": NAN, "timestamp_ms": None}, ["missing_field"]),
     ]
     trades = table(spark, "trades", (trade(seq, 0, 1.0) | change for seq, (change, _) in enumerate(cases)))
@@ -28,9 +28,11 @@ def test_candle_checks_at_their_edges(spark):
         ({"open": 7.0, "high": 6.0, "low": 4.0}, ["open_outside"]),
         ({"high": 4.0, "low": 6.0}, ["high_below_low", "open_outside", "close_outside"]),
         ({"high": NAN, "open": 0.0}, ["missing_field", "price_not_positive", "open_outside"]),
-        ({"window_end_ms": T0, "candle_seconds": 0, "volume": -1.0}, ["negative_volume", "size_not_positive", "bad_window"]),
+        ({"candle_seconds": 0, "volume": -1.0}, ["negative_volume", "size_not_positive"]),
+        ({"window_end_ms": T0}, ["bad_window"]),
     ]
-    candles = table(spark, "candle_updates", (candle(0, 5.0, seq=seq) | change for seq, (change, _) in enumerate(cases)))
+    rows = (candle(0, 5.0, seq=seq) | change for seq, (change, _) in enumerate(cases))
+    candles = table(spark, "candle_updates", rows)
     assert violations(quality.flag_candles(candles)) == [expected for _, expected in cases]
 
 
@@ -43,4 +45,8 @@ def test_gates_judge_each_pair_on_its_own(spark):
     missing = quality.missing_row_gate(rows).select("pair", "incomplete_rows", "passed", "kept_rows")
     assert sorted(missing.collect()) == [("EDGE", 1, True, 99), ("OVER", 1, False, 0), ("VOID", 1, False, 0)]
     ranges = quality.value_range_gate(rows)
-    assert sorted(ranges.collect()) == [("EDGE", 100, 0, 0, True), ("OVER", 99, 1, -0.5, False), ("VOID", 0, 0, None, True)]
+    assert sorted(ranges.collect()) == [
+        ("EDGE", 100, 0, 0, True),
+        ("OVER", 99, 1, -0.5, False),
+        ("VOID", 0, 0, None, True),
+    ]

@@ -15,7 +15,8 @@ def rows():
     """One key holds most rows, bunched at a few very different places in the order."""
     draws = random.Random(1)
     places = [*range(300), *range(10**15, 10**15 + 3000, 10), -(2**63), 2**63 - 1]
-    keyed = [("hot", place) for place in places] + [(key, place) for key in ("a", None) for place in range(70)] + [("b", 5)]
+    keyed = [("hot", place) for place in places] + [("b", 5)]
+    keyed += [(key, place) for key in ("a", None) for place in range(70)]
     draws.shuffle(keyed)
     return [{"key": key, "place": place, "value": draws.randrange(-99, 99)} for key, place in keyed]
 
@@ -40,7 +41,8 @@ def test_running_aggregates_and_totals(any_blocks, frame, rows):
     expected = []
     for group in groups(rows):
         values = [row["value"] for row in group]
-        for row, summed, most, least in zip(group, accumulate(values), accumulate(values, max), accumulate(values, min)):
+        running = zip(accumulate(values), accumulate(values, max), accumulate(values, min))
+        for row, (summed, most, least) in zip(group, running):
             so_far = {"summed": summed, "most": most, "least": least, "opening": values[0]}
             expected.append(row | so_far | {"total": sum(values), "mean": sum(values) / len(values)})
     assert_same_rows(series.totals(mean=F.avg("value")).to_frame(), expected)

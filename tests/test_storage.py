@@ -50,14 +50,16 @@ def test_a_rerun_leaves_one_row_per_key_and_foreign_files_alone(spark, tmp_path)
 
 def test_only_touched_partitions_are_read(spark, tmp_path):
     hourly = PartitionedTable(f"{tmp_path}/table", CANDLE, by_hour)
-    hourly.create_if_absent(table(spark, "candle_updates", [candle(minute, float(minute)) for minute in (0, 1, 60, DAY)]))
+    stored = [candle(minute, float(minute)) for minute in (0, 1, 60, DAY)]
+    hourly.create_if_absent(table(spark, "candle_updates", stored))
     touched = hourly.read(spark, hourly.partitions_of(table(spark, "candle_updates", [candle(30, 0.0)])))
     assert sorted(row.close for row in touched.collect()) == [0, 1]
 
 
 def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
     land(tmp_path, "technical_indicators", [candle(0, 1.0, obv=1.0), candle(1, 2.0, obv=INF), candle(DAY, 3.0)])
-    data = land(tmp_path, "indicator_updates", [candle(0, 9.0, seq=2), candle(0, 8.0, seq=1), candle(0, 7.0, pair=None, seq=3)])
+    updates = [candle(0, 9.0, seq=2), candle(0, 8.0, seq=1), candle(0, 7.0, pair=None, seq=3)]
+    data = land(tmp_path, "indicator_updates", updates)
     output = tmp_path / "output"
 
     def die_halfway(_table, _rows):

@@ -16,7 +16,8 @@ QUICK = Training(finished_only=True, trials=0, profile=False)
 
 def misleading(pair):
     """A market whose hint turns against it in the test rows."""
-    return [row | {"macd_7": -9 * row["macd_7"]} if minute > 230 else row for minute, row in enumerate(market(pair, 300))]
+    rows = market(pair, 300)
+    return rows[:231] + [row | {"macd_7": -9 * row["macd_7"]} for row in rows[231:]]
 
 
 def test_a_run_validates_profiles_tunes_and_publishes(spark, tmp_path):
@@ -24,12 +25,14 @@ def test_a_run_validates_profiles_tunes_and_publishes(spark, tmp_path):
     negative[9]["close"] = -1.0
     for row in holed[:31]:
         row["sma_60"] = None
-    rows = market("AAA/USD", 300) + market("AAA-USD", 300, 1) + misleading("BAD/USD") + market("FEW/USD", 54) + negative + holed
+    sound = market("AAA/USD", 300) + market("AAA-USD", 300, seed=1)
+    rows = sound + misleading("BAD/USD") + market("FEW/USD", 54) + negative + holed
     earlier = {"run_id": 1, "model_name": "AAA-USD_60_300", "model_version": 9, "intercept": 0.0, "terms": []}
     indicators, store = table(spark, "technical_indicators", rows), ModelStore(str(tmp_path))
     store.registry.append(table(spark, "model_registry", [earlier]))
 
-    runs = {run.pair: run for run in train(indicators, store, [NOW], Training(candidate="best", max_missing_share=0.1)).collect()}
+    settings = Training(candidate="best", max_missing_share=0.1)
+    runs = {run.pair: run for run in train(indicators, store, [NOW], settings).collect()}
 
     assert {pair: run.status for pair, run in runs.items()} == {
         "AAA/USD": "promoted",
@@ -66,10 +69,13 @@ def test_a_repeated_or_interrupted_run_adds_no_second_version(spark, tmp_path, m
     for _ in range(2):
         runs = train(indicators, store, times, QUICK).select("as_of_ms", "total_rows", "model_version")
         assert sorted(runs.collect()) == list(zip(times, (150, 200, 300), (1, 2, None)))
-    assert sorted(store.registry.read(spark).select("created_ms", "model_version").collect()) == list(zip(times, (1, 2)))
+    published = store.registry.read(spark).select("created_ms", "model_version")
+    assert sorted(published.collect()) == list(zip(times, (1, 2)))
 
 
-@pytest.mark.parametrize("change", [{"train_ratio": 0.95}, {"horizon_seconds": 0}, {"trials": -1}, {"candidate": "decision_tree"}])
+@pytest.mark.parametrize(
+    "change", [{"train_ratio": 0.95}, {"horizon_seconds": 0}, {"trials": -1}, {"candidate": "decision_tree"}]
+)
 def test_settings_are_checked(change):
     with pytest.raises(ValueError):
         Training(**change)
@@ -127,6 +133,7 @@ def test_only_promoted_models_score_fresh_complete_rows(spark, tmp_path):
 
     good, bad = sorted(jobs.train_publish_score(spark, data, f"{tmp_path}/output").collect())
 
-    assert good[:3] == (0, "AAA/USD", True) and good.predicted_price == pytest.approx(row["close"] + row["macd_7"], abs=0.2)
+    assert good[:3] == (0, "AAA/USD", True)
+    assert good.predicted_price == pytest.approx(row["close"] + row["macd_7"], abs=0.2)
     assert bad == (1, "BAD/USD", False, None, row["window_start_ms"] + 360_000)
     assert spark.read.parquet(f"{tmp_path}/output/predictions/*").select("seq", "model_version").collect() == [(0, "1")]

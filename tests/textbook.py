@@ -42,7 +42,8 @@ def standardized(train: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def huber_objective(residuals: np.ndarray, weights: np.ndarray, sigma: float, epsilon=1.35, alpha=1e-4) -> float:
     size = np.abs(residuals / sigma)
-    return (sigma * (1 + np.where(size <= epsilon, size**2, 2 * epsilon * size - epsilon**2))).sum() + alpha * weights @ weights
+    losses = np.where(size <= epsilon, size**2, 2 * epsilon * size - epsilon**2)
+    return (sigma * (1 + losses)).sum() + alpha * weights @ weights
 
 
 def huber_optimum(features: np.ndarray, target: np.ndarray, epsilon=1.35, alpha=1e-4) -> tuple[np.ndarray, float]:

@@ -83,14 +83,16 @@ def run_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     changes = filter_series(_landed(spark, args, schemas.INDICATOR_CHANGE), args.candle_seconds, args.pairs)
     models = spark.read.schema(schemas.MODEL).option("recursiveFileLookup", "true").parquet(args.registry)
     log, service = forecasts.prediction_log(args.output), _service(args)
-    return forecasts.score_changes(changes, models, log, service, args.candle_seconds, args.horizon_seconds, args.version)
+    size, horizon = args.candle_seconds, args.horizon_seconds
+    return forecasts.score_changes(changes, models, log, service, size, horizon, args.version)
 
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Train a model for every pair and publish those that pass the gate."""
     stored = spark.read.schema(schemas.INDICATOR_ROW).parquet(args.input)
     times_ms = args.as_of_ms or [time.time_ns() // 1_000_000]
-    runs = train(filter_series(stored, args.candle_seconds, args.pairs), ModelStore(args.output), times_ms, _training(args))
+    rows = filter_series(stored, args.candle_seconds, args.pairs)
+    runs = train(rows, ModelStore(args.output), times_ms, _training(args))
     runs.groupBy("as_of_ms", "status").count().orderBy("as_of_ms", "status").show(100)
 
 
@@ -116,7 +118,8 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions in ``tickloom.plans`` that return a DataFrame, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in found)
     return {
         name: function
         for module in modules
@@ -180,7 +183,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_service(options: ArgumentParser) -> None:
-    options.add_argument("--input", required=True, help="a Parquet file or folder, or a kafka://broker/topic of messages")
+    options.add_argument("--input", required=True, help="a Parquet file or folder, or kafka://host/topic of messages")
     options.add_argument("--output", required=True, help="the topic or table to write")
     options.add_argument("--home", required=True, help="the folder for the service's checkpoint, state and reports")
     _add_mode(options)
@@ -193,7 +196,7 @@ def _add_mode(options: ArgumentParser) -> None:
 
 
 def _add_feed(options: ArgumentParser) -> None:
-    options.add_argument("--format", choices=("messages", "rows"), default="messages", help="JSON messages or typed rows")
+    options.add_argument("--format", choices=("messages", "rows"), default="messages", help="JSON or typed columns")
 
 
 def _add_size(options: ArgumentParser) -> None:
@@ -210,14 +213,15 @@ def _add_pairs(options: ArgumentParser) -> None:
 
 def _add_indicators(options: ArgumentParser) -> None:
     for kind in ("sma", "ema", "rsi"):
-        options.add_argument(f"--{kind}", type=int, nargs="*", default=schemas.STANDARD_PERIODS, help="periods in candles")
+        options.add_argument(f"--{kind}", type=int, nargs="*", default=schemas.STANDARD_PERIODS, help="the periods")
     options.add_argument("--partition-by", choices=_LAYOUTS, default="day", help="how the table is partitioned")
 
 
 def _add_training(options: ArgumentParser) -> None:
     for name, (kind, meaning) in _TRAINING_OPTIONS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Training, name), help=meaning)
-    options.add_argument("--candidate", choices=(*LINEAR_CANDIDATES, BEST_CANDIDATE), default="huber", help="the regressor")
+    candidates = (*LINEAR_CANDIDATES, BEST_CANDIDATE)
+    options.add_argument("--candidate", choices=candidates, default="huber", help="the regressor")
     options.add_argument("--features", nargs="+", choices=schemas.FEATURES, default=schemas.FEATURES, metavar="FEATURE")
     _add_switch(options, "--finished-only", "hide windows that end after the run's time")
     _add_switch(options, "--profile", "store a profile of each pair's training data")

@@ -53,7 +53,8 @@ class TrainingSet:
     @classmethod
     def of(cls, examples: Series, features: Sequence[str] = FEATURES, min_rows: int = MIN_EXAMPLES) -> TrainingSet:
         examples = examples.materialized()
-        sizes = materialize(baseline_errors(examples).where((F.col("row_count") >= min_rows) & (F.col("train_rows") > 0)))
+        is_enough = (F.col("row_count") >= min_rows) & (F.col("train_rows") > 0)
+        sizes = materialize(baseline_errors(examples).where(is_enough))
         return cls(examples, tuple(features), sizes, longest=sizes.agg(F.max("row_count")).first()[0] or 0)
 
     @property

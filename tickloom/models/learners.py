@@ -104,8 +104,10 @@ class Huber(Ridge):
         safe_sigma = max(sigma * np.sqrt(max(1 + excess / fit.train_rows, 0)), fit.least_sigma)
         fit.proposals = [(coefficients + step, safe_sigma)]
 
-        leap = _penalized_step(fit, coefficients, inner, sigma * np.append(weighted[:, -1], excess / 2), fit.alpha * sigma)
+        # Far from the right scale the objective is nearly linear, and Newton's step would overshoot.
         if 0.8 < safe_sigma / sigma < 1.25:
+            pull = sigma * np.append(weighted[:, -1], excess / 2)
+            leap = _penalized_step(fit, coefficients, inner, pull, fit.alpha * sigma)
             leap /= max(1, 2 * abs(leap[-1]) / sigma)
             fit.proposals.insert(0, (coefficients + leap[:-1], sigma + leap[-1]))
 
@@ -163,7 +165,9 @@ class Tree:
 LEARNERS: dict[str, Learner] = {"ridge": Ridge(), "lasso": Lasso(), "huber": Huber(), "tree": Tree()}
 
 
-def _penalized_step(fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float) -> np.ndarray:
+def _penalized_step(
+    fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float
+) -> np.ndarray:
     """Solve normal equations for the change of the weights, which are penalized, the intercept and any further unknown.
 
     Indicators are nearly collinear. Solving for the change, with the least norm, keeps that from blowing up weights.

@@ -52,9 +52,10 @@ class Scorer:
 
     def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
+        lines = {name: f"terms[{slot}]" for slot, name in enumerate(self.features)}
         effects = " + ".join(
-            f"if(terms[{slot}] IS NULL, 0, terms[{slot}].slope * ({name} - terms[{slot}].centre) + terms[{slot}].offset)"
-            for slot, name in enumerate(self.features)
+            f"if({line} IS NULL, 0, {line}.slope * ({name} - {line}.centre) + {line}.offset)"
+            for name, line in lines.items()
         )
         priced = self.models.join(rows, on).withColumn("predicted_price", finite(F.col("intercept") + F.expr(effects)))
         return evaluated_once(priced.drop("intercept", "terms"), "predicted_price")
@@ -62,7 +63,7 @@ class Scorer:
 
 def with_terms(fitted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``terms``, the stored form of a fitted linear model's features, scaling and weights."""
-    parts = {"feature": F.lit(list(features)), "mean": F.col("means"), "scale": F.col("scales"), "weight": F.col("weights")}
+    parts = {"feature": F.lit(list(features)), **{part: F.col(f"{part}s") for part in ("mean", "scale", "weight")}}
     return fitted.withColumn("terms", F.arrays_zip(*(values.alias(name) for name, values in parts.items())))
 
 
@@ -101,7 +102,7 @@ def predictions(
 
 
 def deserves_promotion(model_mae: Column, baseline_mae: Column, max_excess: float = MAX_MAE_EXCESS) -> Column:
-    """Whether an error is at most ``max_excess`` above the baseline's. A perfect baseline admits only a perfect model."""
+    """Whether an error is at most ``max_excess`` above the baseline's. A baseline without error admits no error."""
     return (model_mae <= (1 + max_excess) * baseline_mae).eqNullSafe(True)
 
 

@@ -78,7 +78,9 @@ def with_options(sizes: DataFrame, label: str, options: Mapping[int | str, Setti
     return sizes.select("*", F.inline(F.array(*structs)))
 
 
-def cross_validate(training: TrainingSet, label: str, options: Mapping[int | str, Settings], folds: int = 3) -> DataFrame:
+def cross_validate(
+    training: TrainingSet, label: str, options: Mapping[int | str, Settings], folds: int = 3
+) -> DataFrame:
     """Per pair and option, its errors on expanding folds of the training rows, and whether it ``is_best``.
 
     Each fold is standardized and fitted on earlier rows only, and the test rows take no part.

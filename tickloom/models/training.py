@@ -122,8 +122,8 @@ def train(indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], set
     parameters = {name: F.lit(list(value) if name == "features" else value) for name, value in asdict(settings).items()}
     store.runs.append(results.join(versions, "run_id", "left").withColumns({"status": status, **parameters}))
 
-    same_models = (F.col("candle_seconds") == settings.candle_seconds) & (F.col("horizon_seconds") == settings.horizon_seconds)
-    return store.runs.read(spark).where(F.col("as_of_ms").isin(list(times_ms)) & same_models)
+    recorded = for_horizon(store.runs.read(spark), settings.candle_seconds, settings.horizon_seconds)
+    return recorded.where(F.col("as_of_ms").isin(list(times_ms)))
 
 
 def _visible_rows(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:

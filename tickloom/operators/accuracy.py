@@ -45,5 +45,6 @@ def _with_close(
     closes = candles.where(F.try_subtract("window_end_ms", "window_start_ms") == candle_seconds * SECOND_MS).select(
         "pair", "window_end_ms", finite("close").alias(name)
     )
-    aimed = predictions.withColumn("window_end_ms", F.try_subtract("predicted_ts_ms", F.lit(seconds_earlier * SECOND_MS)))
+    end = F.try_subtract("predicted_ts_ms", F.lit(seconds_earlier * SECOND_MS))
+    aimed = predictions.withColumn("window_end_ms", end)
     return aimed.join(closes, ["pair", "window_end_ms"], "left").drop("window_end_ms")

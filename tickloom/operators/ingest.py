@@ -4,7 +4,7 @@ Decoding gives one row per array entry or rejected payload. ``reason`` is null f
 there is none, so a single pass feeds both the trade feed and the report on what was skipped.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import all_of, floor_div
@@ -38,7 +38,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Decode history pages such as ``{"error": [], "result": {PAIR: [[price, quantity, seconds]], "last": ...}}``."""
     entries = _with_numbers(_entries(_open_pages(pages)), price_at=0, quantity_at=1)
-    timed = entries.withColumn("seconds", member("entry", 2, "string")).withColumn("micros", seconds_to_micros("seconds"))
+    entries = entries.withColumn("seconds", member("entry", 2, "string"))
+    timed = entries.withColumn("micros", seconds_to_micros("seconds"))
     times = {"timestamp": epoch_to_iso("micros"), "timestamp_ms": floor_div("micros", 1_000)}
     return _judged(timed.withColumns({"product_id": F.col("pair"), **times}))
 
@@ -77,7 +78,9 @@ def backfill_progress(requests: DataFrame, pages: DataFrame, as_of_ms: int) -> D
         .agg((start_ms * _NS_PER_MS).alias("start_ns"))
     )
     fetched = (
-        page_cursors(pages).groupBy("pair").agg(F.count("*").alias("pages"), F.max_by("cursor_ns", "page_no").alias("last"))
+        page_cursors(pages)
+        .groupBy("pair")
+        .agg(F.count("*").alias("pages"), F.max_by("cursor_ns", "page_no").alias("last"))
     )
     cursor = F.coalesce("last", "start_ns")
     return wanted.join(fetched, "pair", "left").select(
@@ -113,7 +116,8 @@ def feed_handover(history: DataFrame, live: DataFrame) -> DataFrame:
     )
     both = past.table.join(present, "pair", "full").fillna(0, ["history_trades", "live_trades", "overlap_trades"])
     gap = (F.col("first_live_ms") - F.col("last_history_ms")).alias("gap_ms")
-    return both.select("pair", "history_trades", "live_trades", "last_history_ms", "first_live_ms", gap, "overlap_trades")
+    times = ["last_history_ms", "first_live_ms", gap]
+    return both.select("pair", "history_trades", "live_trades", *times, "overlap_trades")
 
 
 def _open_frames(frames: DataFrame) -> DataFrame:

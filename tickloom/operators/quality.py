@@ -98,7 +98,9 @@ def time_mismatches(trades: DataFrame) -> DataFrame:
     parsed = trades.withColumn("parsed_ms", iso_to_epoch_ms("timestamp", CANONICAL_ISO))
     agrees = (F.col("parsed_ms") == F.col("timestamp_ms")).eqNullSafe(True)
     problem = (
-        F.when(F.isnull("parsed_ms"), "unreadable_text").when(F.isnull("timestamp_ms"), "missing_ms").otherwise("differs")
+        F.when(F.isnull("parsed_ms"), "unreadable_text")
+        .when(F.isnull("timestamp_ms"), "missing_ms")
+        .otherwise("differs")
     )
     return parsed.where(~agrees).withColumn("problem", problem)
 

@@ -108,7 +108,8 @@ class Recurrences:
                 results[name] = (MACD_FIRST_CANDLE, value)
 
         shown = {
-            name: np.where(candle >= max(first, FIRST_CANDLE), value, np.nan) for name, (first, value) in results.items()
+            name: np.where(candle >= max(first, FIRST_CANDLE), value, np.nan)
+            for name, (first, value) in results.items()
         }
         candles = memory.candles + int(closed.sum())
         kept = history[len(history) - min(candles, self.chosen.warm_up) :]

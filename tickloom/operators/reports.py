@@ -87,7 +87,9 @@ def freshness(indicators: DataFrame) -> DataFrame:
     pairs = indicators.groupBy("pair").agg(
         F.count("*").alias("indicator_count"), F.max("window_start_ms").alias("latest_ms")
     )
-    ranking = Series.of(materialize(pairs.withColumn("staleness", F.bitwise_not("latest_ms"))), [], ["staleness", "pair"])
+    # The complement reverses the order as negation would, but cannot overflow.
+    pairs = materialize(pairs.withColumn("staleness", F.bitwise_not("latest_ms")))
+    ranking = Series.of(pairs, [], ["staleness", "pair"])
     return ranking.numbered().to_frame().drop("staleness")
 
 
@@ -108,7 +110,8 @@ def gaps(candles: DataFrame) -> DataFrame:
 def long_form(indicators: DataFrame, columns: Sequence[str] = INDICATOR_COLUMNS) -> DataFrame:
     """One record per finite indicator value, for rows with a plausible pair and window."""
     start = F.col("window_start_ms")
-    is_plausible = (F.length("pair") >= 3) & F.col("pair").contains("/") & (start >= 0) & (start < F.col("window_end_ms"))
+    names_a_pair = (F.length("pair") >= 3) & F.col("pair").contains("/")
+    is_plausible = names_a_pair & (start >= 0) & (start < F.col("window_end_ms"))
     values = (
         indicators.where(is_plausible)
         .withColumn("pair", F.upper("pair"))

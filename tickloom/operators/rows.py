@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tickloom.functions.numbers import finite_sql, named_struct
+from tickloom.functions.numbers import finite_sql
 from tickloom.functions.payloads import enclosed_body, parse_enclosed
 
 
@@ -18,7 +18,8 @@ def double_columns(rows: DataFrame) -> list[str]:
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn every NaN and infinity into null."""
     doubles = double_columns(rows)
-    return rows.selectExpr(*(f"{finite_sql(name)} AS `{name}`" if name in doubles else f"`{name}`" for name in rows.columns))
+    values = (f"{finite_sql(name)} AS `{name}`" if name in doubles else f"`{name}`" for name in rows.columns)
+    return rows.selectExpr(*values)
 
 
 def is_complete(rows: DataFrame, columns: Iterable[str]) -> Column:

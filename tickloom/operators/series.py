@@ -94,7 +94,8 @@ class Series:
         stride = -(-count // MAX_CUTS)
         kept = starts.where(F.col("_cut") % stride == 0)
         cuts = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        return cls(_assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride), keys, order, is_cut=True)
+        blocked = _assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride)
+        return cls(blocked, keys, order, is_cut=True)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(BLOCK, _IS_LONG)
@@ -159,7 +160,7 @@ class Series:
         ]
         by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
         carries = {f"_{name}_carried": value for name, value in over(by_block, -1, F.col).items()}
-        # A first block needs nothing but totals. Leaving it out keeps the many short runs of a series off the broadcast.
+        # A first block needs nothing but totals. Leaving it out keeps a series' many short runs off the broadcast.
         carried = (
             self.rows.where(_IS_LONG)
             .groupBy(*self.block_keys)
@@ -181,7 +182,8 @@ class Series:
 
         overall = [aggregate.alias(f"_{name}_overall") for name, aggregate in aggregates.items()]
         of_long = self.rows.where(_IS_LONG).groupBy(*self.keys).agg(*overall)
-        chosen = {name: F.when(F.col(_IS_LONG), F.col(f"_{name}_overall")).otherwise(F.col(name)) for name in aggregates}
+        is_long = F.col(_IS_LONG)
+        chosen = {name: F.when(is_long, F.col(f"_{name}_overall")).otherwise(F.col(name)) for name in aggregates}
         return replace(self, rows=_attach(rows, of_long, self.keys).withColumns(chosen).select(*rows.columns))
 
     def lag(self, distance: int = 1, **sources: str) -> Series:
@@ -218,7 +220,7 @@ class Series:
     def _with_neighbours(self, reach: int, reads: Sequence[str], step: WindowStep, ahead: bool) -> Series:
         if not self.is_cut or reach == 0:
             return replace(self, rows=step(self.rows, self._window()))
-        borrowed = self._neighbours(reach, reads, ahead).withColumns(dict.fromkeys([_IS_LONG, "_borrowed"], F.lit(True)))
+        borrowed = self._neighbours(reach, reads, ahead).withColumns({_IS_LONG: F.lit(True), "_borrowed": F.lit(True)})
         rows = step(self.rows.unionByName(borrowed, allowMissingColumns=True), self._window())
         return replace(self, rows=rows.where(F.isnull("_borrowed")).drop("_borrowed"))
 
@@ -265,7 +267,7 @@ def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
 
 
 def _attach(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add facts about long series or their blocks. There are at most ``2 * MAX_CUTS`` of those, so they are broadcast."""
+    """Add facts about long series or their blocks. There are at most ``2 * MAX_CUTS``, so they are broadcast."""
     if on:
         return rows.join(F.broadcast(facts), list(on), "left").select(*dict.fromkeys([*rows.columns, *facts.columns]))
     return rows.withColumns({name: facts.select(name).scalar() for name in facts.columns})

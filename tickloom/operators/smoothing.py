@@ -50,7 +50,8 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
         closed = block.filter(block["is_closed"]).sort_by(ascending)
         close, volume, rest = recurrences.digest(closed["close"].to_numpy(), closed["volume"].to_numpy())
         place = {name: block[name][0].as_py() for name in [*keys, BLOCK]}
-        return pa.Table.from_pylist([place | rest._asdict() | {"head_close": close, "head_volume": volume}], digest_type)
+        head = {"head_close": close, "head_volume": volume}
+        return pa.Table.from_pylist([place | head | rest._asdict()], digest_type)
 
     def chain(digests: pa.Table) -> pa.Table:
         memory, chained = recurrences.blank(), []
@@ -59,7 +60,8 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
                 memory = _memory_of(row)
                 continue
             chained.append(row | memory._asdict())
-            memory = recurrences.absorb(memory, np.array(row["head_close"]), np.array(row["head_volume"]), _memory_of(row))
+            close, volume = np.array(row["head_close"]), np.array(row["head_volume"])
+            memory = recurrences.absorb(memory, close, volume, _memory_of(row))
         return pa.Table.from_pylist([*chained, row | memory._asdict() | {BLOCK: _AFTER}], memory_type)
 
     digests = (

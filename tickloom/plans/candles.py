@@ -63,11 +63,14 @@ def latest_candles(spark: SparkSession, data_dir: str, candle_seconds: int = 60)
     return null_non_finite(revisions.latest_per_key(keyed, WINDOW_KEY, F.count("*").alias("revisions")))
 
 
-def candle_service(spark: SparkSession, data_dir: str, output: str | None = None, candle_seconds: int = 60) -> DataFrame:
+def candle_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, candle_seconds: int = 60
+) -> DataFrame:
     """Stream trades into the candle topic, which gets the candle so far after every trade."""
     output = output or run_folder(spark, "candle-service")
     topic = AppendLog(f"{output}/candles", MESSAGE)
-    services.publish_candles(stream_table(spark, data_dir, "trades"), topic, Service(f"{output}/service"), candle_seconds)
+    trades = stream_table(spark, data_dir, "trades")
+    services.publish_candles(trades, topic, Service(f"{output}/service"), candle_seconds)
     return messages.decode_own(topic.read(spark), CANDLE).select("seq", *CANDLE_COLUMNS)
 
 
@@ -98,8 +101,9 @@ def candle_history(spark: SparkSession, data_dir: str, output: str | None = None
 
 def _revisions_sql(condition: str) -> str:
     return f"""
-        SELECT seq, pair, first(price) OVER so_far AS open, max(price) OVER so_far AS high, min(price) OVER so_far AS low,
-               price AS close, sum(quantity) OVER so_far AS volume, window_start_ms, window_end_ms, candle_seconds
+        SELECT seq, pair, first(price) OVER so_far AS open, max(price) OVER so_far AS high,
+               min(price) OVER so_far AS low, price AS close, sum(quantity) OVER so_far AS volume,
+               window_start_ms, window_end_ms, candle_seconds
         FROM {sql.windowed_trades()} WHERE {condition}
         WINDOW so_far AS (PARTITION BY pair, window_start_ms ORDER BY seq)"""
 

@@ -34,7 +34,8 @@ def scan_training_window(
 ) -> DataFrame:
     """Each pair's recent one-minute rows, numbered in time order."""
     recent = read_table(spark, data_dir, "technical_indicators").where(examples.started_within(as_of_ms, lookback_days))
-    return null_non_finite(examples.in_time_order(recent).numbered().to_frame()).select(*INDICATOR_ROW.names, "position")
+    numbered = examples.in_time_order(recent).numbered().to_frame()
+    return null_non_finite(numbered).select(*INDICATOR_ROW.names, "position")
 
 
 def future_target(spark: SparkSession, data_dir: str, horizon_seconds: int = 300) -> DataFrame:

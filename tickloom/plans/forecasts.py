@@ -24,13 +24,15 @@ def rule_forecast_service(spark: SparkSession, data_dir: str, output: str | None
     """Stream one-minute indicator messages into a topic of RSI-rule forecasts."""
     output = output or run_folder(spark, "rule-forecasts")
     topic = AppendLog(f"{output}/forecasts", MESSAGE)
-    services.publish_rule_forecasts(stream_table(spark, data_dir, "indicator_updates"), topic, Service(f"{output}/service"))
+    updates = stream_table(spark, data_dir, "indicator_updates")
+    services.publish_rule_forecasts(updates, topic, Service(f"{output}/service"))
     return rule.decode_forecasts(topic.read(spark)).drop("input_indicators")
 
 
 def trades_to_rule_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay trades in batch through one-minute candles and RSI to one rule forecast per candle."""
-    candles = build_candles(read_table(spark, data_dir, "trades")).select(*SERIES_KEY, "window_start_ms", "close", "volume")
+    trades = read_table(spark, data_dir, "trades")
+    candles = build_candles(trades).select(*SERIES_KEY, "window_start_ms", "close", "volume")
     forecasts = rule.with_rule_forecast(with_indicators(candles, Indicators(rsi=(14,))).where(F.col("close") > 0))
     return forecasts.select("pair", "window_start_ms", "close", "rsi_14", "prediction_value", "signal_strength")
 
@@ -73,14 +75,16 @@ _PRICE_FACTOR = "(CASE WHEN rsi_14 < 30 THEN 1.02 WHEN rsi_14 > 70 THEN 0.98 ELS
 _STRENGTH = "(CASE WHEN rsi_14 < 30 THEN 0.5 WHEN rsi_14 > 70 THEN -0.5 ELSE 0 END)::DOUBLE"
 
 RULE_FORECASTS_SQL = f"""
-    SELECT seq, pair, received_ms AS prediction_timestamp_ms, coalesce(close, 100) * {_PRICE_FACTOR} AS prediction_value,
+    SELECT seq, pair, received_ms AS prediction_timestamp_ms,
+           coalesce(close, 100) * {_PRICE_FACTOR} AS prediction_value,
            if({_STRENGTH} = 0, 0.5, 0.7)::DOUBLE AS confidence_score, {_STRENGTH} AS signal_strength,
            'dummy_rsi_model' AS model_name, '1.0.0' AS model_version, 5 AS prediction_horizon_minutes,
            ['rsi_14', 'close'] AS features_used, 'price_direction' AS prediction_type, '1.0' AS schema_version
     FROM {sql.cleaned("indicator_updates")} WHERE candle_seconds = 60 AND pair IS NOT NULL AND prediction_value > 0"""
 
 TRADES_TO_RULE_FORECASTS_SQL = f"""
-    SELECT pair, window_start_ms, close, rsi_14, close * {_PRICE_FACTOR} AS prediction_value, {_STRENGTH} AS signal_strength
+    SELECT pair, window_start_ms, close, rsi_14, close * {_PRICE_FACTOR} AS prediction_value,
+           {_STRENGTH} AS signal_strength
     FROM {sql.with_indicators(sql.candles_of(sql.windowed_trades()), [14])} WHERE close > 0"""
 
 RULE_FORECAST_BACKTEST_SQL = f"""
@@ -105,8 +109,8 @@ SCORED_CHANGES_SQL = f"""
     FROM {_scored_sql(f"({FRESH_CHANGES_SQL})")}"""
 
 SCORED_ROWS_SQL = f"""
-    SELECT pair, window_start_ms, window_end_ms, predicted_price, {DEFAULT_AS_OF_MS} AS ts_ms, model_name, model_version,
-           predicted_ts_ms
+    SELECT pair, window_start_ms, window_end_ms, predicted_price, {DEFAULT_AS_OF_MS} AS ts_ms,
+           model_name, model_version, predicted_ts_ms
     FROM {_scored_sql("technical_indicators")}"""
 
 _CHECKED_PREDICTIONS = f"""(

@@ -114,7 +114,8 @@ def _of_candle_log(spark: SparkSession, data_dir: str, chosen: Indicators, *show
 
 
 _FINAL_CANDLES = f"""(
-    SELECT * FROM {sql.COMPLETE_UPDATES} QUALIFY seq = max(seq) OVER (PARTITION BY pair, candle_seconds, window_start_ms))"""
+    SELECT * FROM {sql.COMPLETE_UPDATES}
+    QUALIFY seq = max(seq) OVER (PARTITION BY pair, candle_seconds, window_start_ms))"""
 _INDICATORS = sql.with_indicators(_FINAL_CANDLES)
 _KEY = "pair, candle_seconds, window_start_ms"
 
@@ -150,10 +151,10 @@ TRAILING_INDICATOR_TABLE_SQL = f"""
         SELECT *, [closes[i + 1] - closes[i] FOR i IN range(1, len(closes))] AS changes, closes[-22:] AS recent
         FROM listed),
     lined AS (
-        SELECT *, if(candle >= 26,
-                     [list_reduce(list_prepend(list_avg(recent[8:14]), recent[15:n]), lambda a, x: a + 2 / 8 * (x - a))
-                      - list_reduce(list_prepend(list_avg(recent[1:14]), recent[15:n]), lambda a, x: a + 2 / 15 * (x - a))
-                      FOR n IN range(14, 23)], NULL) AS lines
+        SELECT *, if(candle >= 26, [
+            list_reduce(list_prepend(list_avg(recent[8:14]), recent[15:n]), lambda a, x: a + 2 / 8 * (x - a))
+            - list_reduce(list_prepend(list_avg(recent[1:14]), recent[15:n]), lambda a, x: a + 2 / 15 * (x - a))
+            FOR n IN range(14, 23)], NULL) AS lines
         FROM changed),
     computed AS (
         SELECT *, {_TRAILING_AVERAGES}, lines[9] AS macd_7, list_avg(lines) AS macdsignal_7,

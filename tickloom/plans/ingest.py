@@ -77,7 +77,8 @@ def _with_origin(trades: DataFrame, number: str) -> DataFrame:
 _FRAMES = f"""(
     SELECT *, CASE WHEN body IS NULL THEN 'bad_json'
                    WHEN json_type(body -> '$.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data' END AS reason
-    FROM (SELECT *, {sql.JSON_BODY} AS body FROM live_frames WHERE payload IS NULL OR NOT contains(payload, 'heartbeat')))"""
+    FROM (SELECT *, {sql.JSON_BODY} AS body FROM live_frames)
+    WHERE payload IS NULL OR NOT contains(payload, 'heartbeat'))"""
 
 _PAGES = f"""(
     SELECT *, body -> ('/result/' || replace(replace(pair, '~', '~0'), '/', '~1')) AS entries,

@@ -36,7 +36,8 @@ def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_huber(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outlier-resistant linear model, with default settings, for every pair whose target varies."""
     fitted = _fit_default_huber(TrainingSet.of(split_examples(spark, data_dir)))
-    return fitted.where(F.col("target_deviation") > 0).select("pair", "train_rows", "intercept", "weights", "sigma", "objective")
+    varying = fitted.where(F.col("target_deviation") > 0)
+    return varying.select("pair", "train_rows", "intercept", "weights", "sigma", "objective")
 
 
 def huber_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def trades_to_trained_model(
     table = indicator_table(f"{output}/indicators")
     table.replace(with_indicators(build_candles(read_table(spark, data_dir, "trades"))))
     settings = Training(lookback_days=None, allow_negative_close=True, trials=0, profile=False)
-    return _fitted(train(table.read(spark), ModelStore(f"{output}/models"), [as_of_ms], settings)).select("pair", *_ERRORS)
+    runs = train(table.read(spark), ModelStore(f"{output}/models"), [as_of_ms], settings)
+    return _fitted(runs).select("pair", *_ERRORS)
 
 
 def _fit_default_huber(training: TrainingSet) -> DataFrame:
@@ -154,8 +156,10 @@ BASELINE_FORECAST_SQL = f"""
 PROMOTION_GATE_SQL = f"""
     WITH scored AS (
         SELECT pair, model_version, close, target, {sql.PREDICTED_PRICE} AS predicted_price
-        FROM {sql.EXAMPLES} JOIN model_registry ON model_name = replace(pair, '/', '-') || '_60_300' WHERE split = 'test')
-    SELECT pair, model_version, if(count(predicted_price) = count(*), avg(abs(target - predicted_price)), NULL) AS model_mae,
+        FROM {sql.EXAMPLES} JOIN model_registry ON model_name = replace(pair, '/', '-') || '_60_300'
+        WHERE split = 'test')
+    SELECT pair, model_version,
+           if(count(predicted_price) = count(*), avg(abs(target - predicted_price)), NULL) AS model_mae,
            avg(abs(target - close)) AS baseline_mae, coalesce(model_mae <= 1.5 * baseline_mae, false) AS promoted
     FROM scored GROUP BY pair, model_version"""
 
@@ -164,5 +168,6 @@ MODEL_VERSIONS_SQL = """
         SELECT DISTINCT pair, candle_seconds, replace(pair, '/', '-') || '_' || candle_seconds || '_300' AS model_name
         FROM technical_indicators WHERE candle_seconds IS NOT NULL)
     SELECT pair, candle_seconds, model_name, count(run_id) AS versions, max(model_version) AS latest_version,
-           arg_max(run_id, model_version) AS run_id, arg_max([term.feature FOR term IN terms], model_version) AS features
+           arg_max(run_id, model_version) AS run_id,
+           arg_max([term.feature FOR term IN terms], model_version) AS features
     FROM series LEFT JOIN model_registry USING (model_name) GROUP BY ALL"""

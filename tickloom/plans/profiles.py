@@ -42,7 +42,8 @@ def series_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles and distinct counts of every stored one-minute feature, in a single pass."""
-    return profiling.approximate_profile(filter_series(read_table(spark, data_dir, "technical_indicators"), 60), MEASURES)
+    stored = read_table(spark, data_dir, "technical_indicators")
+    return profiling.approximate_profile(filter_series(stored, 60), MEASURES)
 
 
 def approx_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ SERIES_PROFILE_SQL = f"""
            quantile_cont(value, 0.75) AS p75,
            if(distinct_values > 1, avg(d ** 3) / avg(d ** 2) ** 1.5, NULL) AS skewness,
            if(distinct_values > 1, avg(d ** 4) / avg(d ** 2) ** 2 - 3, NULL) AS kurtosis
-    FROM (SELECT *, value - avg(value) OVER (PARTITION BY pair, column_name) AS d FROM {_cells_sql([*FEATURES, "target"])})
+    FROM (SELECT *, value - avg(value) OVER (PARTITION BY pair, column_name) AS d
+          FROM {_cells_sql([*FEATURES, "target"])})
     GROUP BY pair, column_name"""
 
 SERIES_AUTOCORRELATION_SQL = f"""
@@ -99,5 +101,6 @@ SERIES_AUTOCORRELATION_SQL = f"""
     scaled AS (SELECT *, sum(d * d) OVER (PARTITION BY pair, column_name) AS squares FROM centred),
     lagged AS (SELECT *, unnest(range(1, 61))::INTEGER AS lag FROM scaled)
     SELECT a.pair, a.column_name, lag, sum(a.d * b.d / squares) FILTER (a.varies) AS autocorrelation
-    FROM lagged AS a JOIN centred AS b ON a.pair = b.pair AND a.column_name = b.column_name AND b.position = a.position + lag
+    FROM lagged AS a JOIN centred AS b
+      ON a.pair = b.pair AND a.column_name = b.column_name AND b.position = a.position + lag
     GROUP BY ALL"""

@@ -14,7 +14,8 @@ from tickloom.streaming.service import Service
 
 def normalize_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured symbol in upper case, and whether it is well-formed."""
-    return quality.normalize_pairs(read_table(spark, data_dir, "pair_requests")).select("request_no", "pair", "is_valid")
+    requests = read_table(spark, data_dir, "pair_requests")
+    return quality.normalize_pairs(requests).select("request_no", "pair", "is_valid")
 
 
 def trade_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def trade_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the checks that it fails."""
-    return quality.flag_trades(read_table(spark, data_dir, "trades")).select("seq", "product_id", "violations", "is_valid")
+    flagged = quality.flag_trades(read_table(spark, data_dir, "trades"))
+    return flagged.select("seq", "product_id", "violations", "is_valid")
 
 
 def flag_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def stream_trade_quality(spark: SparkSession, data_dir: str, output: str | None
 
 def _flagged_sql(table: str, columns: str, checks: dict[str, str]) -> str:
     outcomes = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in checks.items())
-    return f"SELECT {columns}, [v FOR v IN [{outcomes}] IF v IS NOT NULL] AS violations, violations = [] AS is_valid FROM {table}"
+    violations = f"[v FOR v IN [{outcomes}] IF v IS NOT NULL]"
+    return f"SELECT {columns}, {violations} AS violations, violations = [] AS is_valid FROM {table}"
 
 
 _CLEAN_TRADES = sql.cleaned("trades", ["price", "quantity"])
@@ -86,7 +89,8 @@ NORMALIZE_PAIR_SQL = """
 
 TRADE_TIME_MISMATCHES_SQL = r"""
     SELECT seq, timestamp, timestamp_ms,
-           CASE WHEN regexp_full_match(timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)')
+           CASE WHEN regexp_full_match(
+                    timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)')
                 THEN epoch_us(try_cast(timestamp AS TIMESTAMPTZ)) // 1000 END AS parsed_ms,
            CASE WHEN parsed_ms IS NULL THEN 'unreadable_text' WHEN timestamp_ms IS NULL THEN 'missing_ms'
                 WHEN parsed_ms <> timestamp_ms THEN 'differs' END AS problem

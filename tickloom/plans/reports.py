@@ -101,7 +101,8 @@ PAIR_FRESHNESS_SQL = """
     FROM technical_indicators GROUP BY pair"""
 
 CANDLE_GAPS_SQL = """
-    WITH starts AS (SELECT DISTINCT pair, candle_seconds, window_start_ms FROM technical_indicators WHERE candle_seconds > 0),
+    WITH starts AS (
+        SELECT DISTINCT pair, candle_seconds, window_start_ms FROM technical_indicators WHERE candle_seconds > 0),
     neighbours AS (
         SELECT pair, candle_seconds, window_start_ms + 1000 * candle_seconds::BIGINT AS gap_start_ms,
                lead(window_start_ms) OVER (PARTITION BY pair, candle_seconds ORDER BY window_start_ms) AS gap_end_ms
@@ -118,5 +119,6 @@ INDICATORS_LONG_SQL = f"""
 PAIR_SIGNALS_SQL = f"""
     SELECT pair, count(*) OVER (PARTITION BY pair) AS messages, window_start_ms, close, rsi_14,
            {sql.RSI_LABEL} AS rsi_signal, {sql.TREND_LABEL} AS trend
-    FROM {sql.cleaned("indicator_updates")} WHERE candle_seconds = 60 AND pair IS NOT NULL AND window_start_ms IS NOT NULL
+    FROM {sql.cleaned("indicator_updates")}
+    WHERE candle_seconds = 60 AND pair IS NOT NULL AND window_start_ms IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY pair ORDER BY window_start_ms DESC, seq DESC) = 1"""

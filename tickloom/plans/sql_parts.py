@@ -107,7 +107,8 @@ def with_indicators(
         PARTITION BY pair, candle_seconds ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     strengths = (f"if(gain_{p} + loss_{p} = 0, 0, 100 * gain_{p} / (gain_{p} + loss_{p})) AS rsi_{p}" for p in periods)
     return f"""(
-        WITH listed AS (SELECT *, {history("close")} AS closes, {history("volume")} AS volumes FROM {candles} {earlier}),
+        WITH listed AS (
+            SELECT *, {history("close")} AS closes, {history("volume")} AS volumes FROM {candles} {earlier}),
         changed AS (SELECT *, [closes[i + 1] - closes[i] FOR i IN range(1, len(closes))] AS changes FROM listed),
         sided AS (
             SELECT *, [greatest(d, 0) FOR d IN changes] AS gains, [greatest(-d, 0) FOR d IN changes] AS losses

@@ -115,4 +115,5 @@ class _OpenCandles:
         return candles.on_time(pieces if carried is None else pieces.unionByName(carried))
 
     def keep_newest(self, current: DataFrame, batch: Batch) -> None:
-        self._snapshots.save(batch.number, revisions.latest_per_key(current, ["pair"]).withColumn("seq", F.lit(_CARRIED)))
+        newest = revisions.latest_per_key(current, ["pair"])
+        self._snapshots.save(batch.number, newest.withColumn("seq", F.lit(_CARRIED)))

@@ -41,7 +41,8 @@ def publish_indicators(
     settings = f"{candle_seconds}s-{zlib.crc32(','.join(chosen.columns).encode()):08x}"
     memories, open_candles = service.state(f"memories-{settings}"), service.state(f"open-candles-{settings}")
     merger = last_write_wins(table, service) if table else None
-    usable = drop_incomplete(filter_series(updates, candle_seconds), CANDLE_COLUMNS).select(*ARRIVAL.names, *CANDLE_COLUMNS)
+    of_size = filter_series(updates, candle_seconds).select(*ARRIVAL.names, *CANDLE_COLUMNS)
+    usable = drop_incomplete(of_size, CANDLE_COLUMNS)
 
     def handle(batch: Batch) -> None:
         rows = batch.rows.withColumn("is_new", F.lit(True))

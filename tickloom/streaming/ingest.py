@@ -38,15 +38,15 @@ def ingest_live(frames: DataFrame, topic: AppendLog, service: Service) -> Stream
 
 
 def ingest_history(pages: DataFrame, topic: AppendLog, cursors: PartitionedTable, service: Service) -> StreamingQuery:
-    """Publish the trades in a stream of history pages, and keep the cursor from which to fetch each pair's next page."""
+    """Publish the trades in a stream of history pages, and keep the cursor for each pair's next page."""
     publisher = _TradePublisher(topic, service, ingest.HISTORY)
     merger = TableMerger(cursors, service.state("cursors"), replacing(["pair"]))
 
     def handle(batch: Batch) -> None:
         with cached(ingest.decode_pages(batch.rows)) as decoded:
             publisher.publish(decoded, batch)
-        last_pages = ingest.page_cursors(batch.rows).groupBy("pair")
-        merger.merge(last_pages.agg(*(F.max_by(name, "page_no").alias(name) for name in ("page_no", "cursor_ns"))), batch)
+        of_last_page = (F.max_by(name, "page_no").alias(name) for name in ("page_no", "cursor_ns"))
+        merger.merge(ingest.page_cursors(batch.rows).groupBy("pair").agg(*of_last_page), batch)
 
     return service.start(pages, handle)
 

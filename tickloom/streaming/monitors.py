@@ -12,7 +12,9 @@ from tickloom.sources.tables import PartitionedTable, by_pair_bucket
 from tickloom.streaming.service import Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
-SIGNALS = record(pair=TEXT, messages=LONG, window_start_ms=LONG, close=DOUBLE, rsi_14=DOUBLE, rsi_signal=TEXT, trend=TEXT)
+SIGNALS = record(
+    pair=TEXT, messages=LONG, window_start_ms=LONG, close=DOUBLE, rsi_14=DOUBLE, rsi_signal=TEXT, trend=TEXT
+)
 TRADE_QUALITY = record(hour_start_ms=LONG, trade_count=LONG, **dict.fromkeys(quality.TRADE_VIOLATIONS, LONG))
 
 
