@@ -21,6 +21,7 @@ SERVICES = [
     (candles.candle_history, candles.CANDLE_HISTORY_SQL, "candle_updates"),
     (indicators.indicator_service, indicators.INDICATOR_REVISIONS_SQL, "candle_updates"),
     (indicators.upsert_indicators, indicators.UPSERTED_INDICATORS_SQL, "indicator_updates"),
+    (indicators.stream_change_feed, indicators.INDICATOR_CHANGE_FEED_SQL, "indicator_updates"),
     (reports.stream_pair_signals, reports.PAIR_SIGNALS_SQL, "indicator_updates"),
     (forecasts.rule_forecast_service, forecasts.RULE_FORECASTS_SQL, "indicator_updates"),
     (forecasts.model_scoring_service, forecasts.SCORED_CHANGES_SQL, "indicator_changes"),

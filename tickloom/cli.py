@@ -69,7 +69,8 @@ def run_upsert(spark: SparkSession, args: Namespace) -> StreamingQuery:
     table = indicators.indicator_table(args.output, _indicators(args), _LAYOUTS[args.partition_by])
     if args.start_from:
         table.create_if_absent(null_non_finite(spark.read.schema(table.schema).parquet(args.start_from)))
-    return indicators.upsert(_feed(spark, args, table.schema), table, _service(args))
+    changes = indicators.change_log(args.changes, _indicators(args)) if args.changes else None
+    return indicators.upsert(_feed(spark, args, table.schema), table, _service(args), changes)
 
 
 def run_rule_forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -109,14 +110,17 @@ def run_system(spark: SparkSession, args: Namespace) -> None:
 
 def run_job(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a data folder, and show or save its result."""
-    result = ready_made_jobs()[args.name](spark, args.data)
+    job = ready_made_jobs()[args.name]
+    if args.output and "output" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.name} writes nothing by itself; use --save to keep its result")
+    result = job(spark, args.data, output=args.output) if args.output else job(spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
-def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in ``tickloom.plans`` that return a DataFrame, by name."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
     modules = (importlib.import_module(entry.name) for entry in found)
@@ -154,6 +158,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--table", help="an indicator table to keep current as well")
 
     options = command("upsert", run_upsert, _add_service, _add_feed, _add_indicators)
+    options.add_argument("--changes", help="a log for the table's changes, which is the input of 'score'")
     options.add_argument("--start-from", help="rows with which to create the table if it is absent")
 
     command("rule-forecasts", run_rule_forecasts, _add_service, _add_feed, _add_size)
@@ -177,6 +182,7 @@ def build_parser() -> ArgumentParser:
     options = command("job", run_job)
     options.add_argument("name", choices=sorted(ready_made_jobs()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--data", required=True, help="the folder with the input tables")
+    options.add_argument("--output", help="where a job that writes keeps its tables, and from where it resumes")
     options.add_argument("--save", help="a new folder for the result, instead of showing it")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from tickloom.models import registry, selection
 from tickloom.models.fitting import MIN_EXAMPLES, TrainingSet
-from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, with_model_name, with_terms
+from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, for_horizon, with_model_name, with_terms
 from tickloom.operators import examples, profiling, quality
 from tickloom.operators.candles import check_candle_seconds
 from tickloom.operators.rows import filter_series

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import SECOND_MS
 from tickloom.operators.rows import drop_incomplete
 from tickloom.operators.series import Series
-from tickloom.schemas import CANDLE_COLUMNS, SERIES_KEY, WINDOW_KEY
+from tickloom.schemas import ARRIVAL, CANDLE_COLUMNS, SERIES_KEY, WINDOW_KEY
 
 INSERT, UPDATE_DELETE, UPDATE_INSERT = "Insert", "UpdateDelete", "UpdateInsert"
 
@@ -68,7 +68,7 @@ def change_feed(stored: DataFrame, updates: DataFrame, keys: Sequence[str] = WIN
     """What each update does to the stored table: an ``Insert``, or an ``UpdateDelete`` and an ``UpdateInsert``."""
     keys = list(keys)
     values = F.struct(*(name for name in stored.columns if name not in keys))
-    keyed = updates.dropna(subset=keys).select(*keys, "seq", values.alias("new"))
+    keyed = updates.dropna(subset=keys).select(*keys, *ARRIVAL.names, values.alias("new"))
     originals = stored.join(keyed.select(*keys).distinct(), keys, "left_semi").select(*keys, values.alias("new"))
     # A stored row has no seq, so it sorts before its key's updates.
     versions = keyed.unionByName(originals, allowMissingColumns=True)
@@ -81,8 +81,8 @@ def change_feed(stored: DataFrame, updates: DataFrame, keys: Sequence[str] = WIN
     changes = F.when(old.isNull(), F.array(change(INSERT, new))).otherwise(
         F.array(change(UPDATE_DELETE, old), change(UPDATE_INSERT, new))
     )
-    flat = paired.select("seq", *keys, F.inline(changes)).select("seq", "op", *keys, "row.*")
-    return flat.select("seq", "op", *stored.columns)
+    flat = paired.select(*ARRIVAL.names, *keys, F.inline(changes)).select("*", "row.*")
+    return flat.select(*ARRIVAL.names, "op", *stored.columns)
 
 
 def fresh_rows(rows: DataFrame) -> DataFrame:

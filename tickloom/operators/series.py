@@ -235,7 +235,10 @@ class Series:
             .groupBy(*self.block_keys)
             .agg(F.collect_list(F.struct(*dict.fromkeys([*self.order, *reads]))).alias("_edge"))
         )
-        beyond = Window.partitionBy(*self.keys).orderBy(direction(BLOCK)).rowsBetween(1, reach)
+        outward = Window.partitionBy(*self.keys).orderBy(direction(BLOCK))
+        edges = edges.withColumn("_offset", F.sum(F.size("_edge")).over(outward) - F.size("_edge"))
+        # An edge has at most ``reach`` rows, so the edges that hold the next ``reach`` start within twice that.
+        beyond = Window.partitionBy(*self.keys).orderBy("_offset").rangeBetween(1, 2 * reach)
         nearest_first = F.sort_array(F.flatten(F.collect_list("_edge").over(beyond)), asc=ahead)
         return edges.withColumn("_edge", F.slice(nearest_first, 1, reach)).select(*self.block_keys, F.inline("_edge"))
 

@@ -14,7 +14,7 @@ from tickloom.plans import sql_parts as sql
 from tickloom.schemas import INDICATOR_ROW, MESSAGE, OHLCV_COLUMNS, SERIES_KEY, STANDARD_PERIODS, WINDOW_KEY
 from tickloom.sources.catalog import read_table, stream_table
 from tickloom.sources.scratch import run_folder
-from tickloom.sources.tables import AppendLog
+from tickloom.sources.tables import AppendLog, PartitionedTable
 from tickloom.streaming import indicators as services
 from tickloom.streaming.service import Service
 
@@ -85,17 +85,21 @@ def indicator_service(spark: SparkSession, data_dir: str, output: str | None = N
 
 def upsert_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the indicator stream into a table that starts as the stored one. The last write wins."""
-    output = output or run_folder(spark, "indicator-upsert")
-    table = services.indicator_table(f"{output}/indicators")
-    table.create_if_absent(null_non_finite(read_table(spark, data_dir, "technical_indicators")))
-    services.upsert(stream_table(spark, data_dir, "indicator_updates"), table, Service(f"{output}/service"))
-    return table.read(spark)
+    return _upsert(spark, data_dir, output or run_folder(spark, "indicator-upsert")).read(spark)
 
 
 def indicator_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that the indicator stream causes in the stored table."""
+    """The inserts and updates that the indicator stream causes in the stored table, derived in batch."""
     stored, updates = (read_table(spark, data_dir, name) for name in ("technical_indicators", "indicator_updates"))
-    return null_non_finite(revisions.change_feed(stored, updates))
+    return null_non_finite(revisions.change_feed(stored, updates).drop("received_ms"))
+
+
+def stream_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same inserts and updates, logged by the service that merges them, for scoring to subscribe to."""
+    output = output or run_folder(spark, "indicator-changes")
+    changes = services.change_log(f"{output}/changes")
+    _upsert(spark, data_dir, output, changes)
+    return changes.read(spark).drop("received_ms")
 
 
 def filter_fresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,13 @@ def filter_fresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(revisions.fresh_changes(read_table(spark, data_dir, "indicator_changes")))
 
 
+def _upsert(spark: SparkSession, data_dir: str, output: str, changes: AppendLog | None = None) -> PartitionedTable:
+    table = services.indicator_table(f"{output}/indicators")
+    table.create_if_absent(null_non_finite(read_table(spark, data_dir, "technical_indicators")))
+    services.upsert(stream_table(spark, data_dir, "indicator_updates"), table, Service(f"{output}/service"), changes)
+    return table
+
+
 def _final_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.final_candles(read_table(spark, data_dir, "candle_updates"))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tickloom.operators import messages, revisions, smoothing
 from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.operators.rows import drop_incomplete, filter_series, is_complete, null_non_finite
-from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, WINDOW_KEY, record
+from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, TEXT, WINDOW_KEY, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day
 from tickloom.streaming.service import Batch, Service
@@ -25,6 +25,10 @@ def indicator_table(path: str, chosen: Indicators = STANDARD, layout: Layout = b
     return PartitionedTable(path, indicator_schema(chosen), layout)
 
 
+def change_log(path: str, chosen: Indicators = STANDARD) -> AppendLog:
+    return AppendLog(path, record(ARRIVAL, record(op=TEXT), indicator_schema(chosen)))
+
+
 def publish_indicators(
     updates: DataFrame,
     service: Service,
@@ -61,16 +65,26 @@ def publish_indicators(
     return service.start(usable, handle)
 
 
-def upsert(updates: DataFrame, table: PartitionedTable, service: Service) -> StreamingQuery:
-    """Merge a stream of indicator rows into the table. Rows with a null key column go to the report ``rejected``."""
+def upsert(
+    updates: DataFrame, table: PartitionedTable, service: Service, changes: AppendLog | None = None
+) -> StreamingQuery:
+    """Merge a stream of indicator rows into the table and, if there is a log of ``changes``, tell it what each did.
+
+    Rows with a null key column go to the report ``rejected``.
+    """
     merger = last_write_wins(table, service)
 
     def handle(batch: Batch) -> None:
         has_key = is_complete(batch.rows, WINDOW_KEY)
         service.report("rejected", batch.rows.where(~has_key), batch)
-        merger.merge(revisions.latest_per_key(batch.rows.where(has_key), WINDOW_KEY), batch)
-
-    return service.start(null_non_finite(updates.select("seq", *table.schema.names)), handle)
+        accepted = batch.rows.where(has_key)
+        if changes:
+            # Logged before merging, while the table still holds the rows that are about to be replaced.
+            stored = table.read(batch.spark, table.partitions_of(accepted))
+            changes.append(revisions.change_feed(stored, accepted), batch.label)
+        merger.merge(revisions.latest_per_key(accepted, WINDOW_KEY), batch)
+
+    return service.start(null_non_finite(updates.select(*ARRIVAL.names, *table.schema.names)), handle)
 
 
 def last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:

@@ -49,7 +49,10 @@ class Service:
         """Pass every micro-batch to ``handle``. In historical mode, return only when all are done."""
 
         def process(rows: DataFrame, number: int) -> None:
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # This session is the query's own copy. The setting keeps a small batch from fanning out into tiny files.
+            spark = rows.sparkSession
+            spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that
             # merges no partitions sheds it.
             with cached(rows.coalesce(2**31 - 1)) as kept:
