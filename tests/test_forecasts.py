@@ -1,15 +1,18 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, T0, candle, land, table
-from tests.compare import data_dir
-from tickloom.models.training import ModelStore
+from tests.compare import assert_same_rows, data_dir, run_sql
+from tickloom.models.training import ModelStore, Training
 from tickloom.operators import quality, rule
 from tickloom.plans.forecasts import rule_forecast_service
-from tickloom.plans.system import exchange_to_predictions
-from tickloom.streaming.service import Service
+from tickloom.plans.system import BACKFILL_THEN_LIVE_SQL, exchange_to_predictions
+from tickloom.sources.catalog import stream_table
+from tickloom.streaming.service import LIVE, Service
+from tickloom.streaming.system import System
 
 
 def test_rule_messages_and_reports(spark, tmp_path):
@@ -62,3 +65,23 @@ def test_the_whole_system_never_looks_ahead_and_can_be_run_again(spark, tmp_path
     assert ratios[len(ratios) // 2] == pytest.approx(1, abs=0.03)
 
     assert sorted(exchange_to_predictions(spark, data_dir("sf0.01"), str(tmp_path)).collect()) == forecasts
+
+
+def test_after_the_backfill_all_services_run_side_by_side(spark, tmp_path):
+    source, settings = data_dir("sf0.001"), Training(trials=0, profile=False)
+    system = System(spark, f"{tmp_path}/root", training=settings)
+    (tmp_path / "live_frames.parquet").mkdir()
+    frames = stream_table(spark, str(tmp_path), "live_frames")
+
+    queries = system.run(stream_table(spark, source, "history_pages"), frames, LIVE)
+    try:
+        land(tmp_path, "live_frames", pq.read_table(f"{source}/live_frames.parquet"))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+    expected = run_sql(BACKFILL_THEN_LIVE_SQL, source)
+    assert_same_rows(system.indicator_table.read(spark).select(expected.column_names), expected)
+    assert not system.forecast_topic.read(spark).isEmpty() and not system.models.runs.read(spark).isEmpty()

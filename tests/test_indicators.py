@@ -37,7 +37,7 @@ def test_known_values_in_both_modes(spark):
 def test_whole_history_matches_the_textbook(spark, any_blocks, chosen):
     draws = random.Random(3)
     closes = {
-        "WILD": [draws.uniform(-5, 50) for _ in range(160)],
+        "WILD": [draws.uniform(-5, 50) for _ in range(220)],
         "FLAT": [0.1] * 70,
         "RISING": [float(close) for close in range(70)],
         "SINGLE": [1.0],

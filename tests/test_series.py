@@ -81,5 +81,12 @@ def test_blocks_grow_once_the_cuts_reach_their_bound(small_blocks, frame, rows,
     assert_same_rows(series.numbered().to_frame(), expected)
 
 
+def test_tens_of_thousands_of_cuts_can_still_be_planned(spark):
+    rows = spark.range(100_000).withColumn("key", F.col("id") < 0)
+    with configured(spark, {BLOCK_ROWS_SETTING: 2}):
+        numbered = Series.of(rows, ["key"], ["id"]).numbered().to_frame()
+    assert numbered.where("position = id + 1").count() == 100_000
+
+
 def test_no_rows(frame):
     assert Series.of(frame.limit(0), ["key"], ["place"]).numbered().lag(before="value").to_frame().isEmpty()

@@ -23,10 +23,10 @@ from pyspark.sql.types import BinaryType, BooleanType
 from tickloom.functions.numbers import floor_div
 from tickloom.models.passes import OUTCOME, Share, advance, is_done, new_fit, outcome
 from tickloom.operators.examples import is_training_row
-from tickloom.operators.rows import cogroup
+from tickloom.operators.rows import cogroup, spread, sum_vectors
 from tickloom.operators.series import Series, block_rows
 from tickloom.schemas import FEATURES, LONG, record
-from tickloom.sources.scratch import Snapshots, materialize, run_folder
+from tickloom.sources.scratch import Snapshots, cached, materialize, run_folder
 
 MIN_EXAMPLES = 50
 
@@ -106,7 +106,7 @@ def _fit_within_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
             results.append(job | outcome(share.fit))
         return pa.Table.from_pylist(results, arrow_schema)
 
-    return cogroup(_spread(rows, keys), _spread(jobs, keys), keys).applyInArrow(fit_pair, schema)
+    return cogroup(spread(rows, keys), spread(jobs, keys), keys).applyInArrow(fit_pair, schema)
 
 
 def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
@@ -126,16 +126,12 @@ def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
 
     last_block = floor_div(F.col("train_rows") + F.col("test_rows") - 1, size)
     numbered = jobs.withColumns({"job": F.monotonically_increasing_id(), "last_block": last_block})
-    progress = Snapshots(run_folder(jobs.sparkSession, "fits"))
-    fits = progress.save(0, numbered.mapInArrow(start, fit_schema))
-    blocks = _packed_blocks(rows, keys, columns, limit).persist()
-    try:
-        for number in itertools.count(1):
-            if fits.where(~F.col("done")).isEmpty():
-                return fits.mapInArrow(finish, result_schema)
-            fits = progress.save(number, _one_pass(blocks, fits, keys, len(columns)))
-    finally:
-        blocks.unpersist()
+    progress, pass_numbers = Snapshots(run_folder(jobs.sparkSession, "fits")), itertools.count()
+    fits = progress.save(next(pass_numbers), numbered.mapInArrow(start, fit_schema))
+    with cached(_packed_blocks(rows, keys, columns, size)) as blocks:
+        while not fits.where(~F.col("done")).isEmpty():
+            fits = progress.save(next(pass_numbers), _one_pass(blocks, fits, keys, len(columns)))
+    return fits.mapInArrow(finish, result_schema)
 
 
 def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
@@ -152,7 +148,7 @@ def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], size: i
         return pa.Table.from_pylist(chunks, arrow_schema)
 
     blocked = rows.withColumn("block", floor_div(F.col("position") - 1, size))
-    return _spread(blocked.groupBy(*keys, "block").applyInArrow(pack, schema), [*keys, "block"])
+    return spread(blocked.groupBy(*keys, "block").applyInArrow(pack, schema), [*keys, "block"])
 
 
 def _one_pass(blocks: DataFrame, fits: DataFrame, keys: list[str], width: int) -> DataFrame:
@@ -169,27 +165,16 @@ def _one_pass(blocks: DataFrame, fits: DataFrame, keys: list[str], width: int) -
     def update(own: pa.Table, totals: pa.Table) -> pa.Table:
         (row,) = own.to_pylist()
         fit = pickle.loads(row["state"])
-        advance(fit, totals.sort_by("slot")["total"].to_numpy())
+        advance(fit, totals["sums"][0].values.to_numpy())
         return pa.Table.from_pylist([row | {"state": pickle.dumps(fit), "done": is_done(fit)}], fit_type)
 
     unfinished = fits.where(~F.col("done"))
     visits = unfinished.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
-    totals = (
-        cogroup(blocks, visits, [*keys, "block"])
-        .applyInArrow(summarize, "job long, sums array<double>")
-        .select("job", F.posexplode("sums").alias("slot", "part"))
-        .groupBy("job", "slot")
-        .agg(F.sum("part").alias("total"))
-    )
-    updated = cogroup(unfinished, totals, ["job"]).applyInArrow(update, fits.schema)
+    parts = cogroup(blocks, visits, [*keys, "block"]).applyInArrow(summarize, "job long, sums array<double>")
+    updated = cogroup(unfinished, sum_vectors(parts, ["job"], "sums"), ["job"]).applyInArrow(update, fits.schema)
     return updated.unionByName(fits.where("done"))
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fitting is heavy for its few bytes, so the number of tasks is fixed rather than left to adaptive coalescing."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _as_matrix(examples: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     ordered = examples.sort_by("position")
     return ordered["position"].to_numpy(), np.column_stack([ordered[name].to_numpy() for name in columns])

@@ -70,12 +70,15 @@ class Huber(Ridge):
     slow but safe. The fit ends when that step would move predictions and scale by less than ``tol`` of the scale.
     """
 
+    # Outliers have no curvature. Lending them some damps Newton's step: less after a success, more after a failure.
+    FIRST_DAMPING, EASING = 0.3, 3.0
+
     def start(self, fit: Fit) -> None:
         super().start(fit)
         fit.least_sigma = np.finfo(float).eps * (np.hypot(fit.target_mean, fit.target_deviation) or 1.0)
         spread = np.hypot(fit.target_mean - fit.coefficients[-1], fit.target_deviation)
         fit.sigma, fit.objective = max(spread, fit.least_sigma), np.inf
-        fit.proposals = [(fit.coefficients, fit.sigma)]
+        fit.proposals, fit.damping = [(fit.coefficients, fit.sigma)], self.FIRST_DAMPING
 
     def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Products of the columns and the scaled residual: over the inliers, then, weighted down, over the outliers."""
@@ -95,7 +98,9 @@ class Huber(Ridge):
         objective = sigma * (fit.train_rows + loss) + fit.alpha * (coefficients[:-1] @ coefficients[:-1])
         if objective < fit.objective:
             fit.coefficients, fit.sigma, fit.objective = coefficients, sigma, objective
+            fit.damping /= self.EASING if fit.proposals else 1
         elif fit.proposals:
+            fit.damping = min(1.0, fit.damping * self.EASING)
             return fit.passes >= fit.max_iter
 
         weighted = (inner + outer)[:-1]
@@ -105,11 +110,14 @@ class Huber(Ridge):
         fit.proposals = [(coefficients + step, safe_sigma)]
 
         # Far from the right scale the objective is nearly linear, and Newton's step would overshoot.
-        if 0.8 < safe_sigma / sigma < 1.25:
+        if 0.6 < safe_sigma / sigma < 1.6:
+            curvature = inner.copy()
+            curvature[:-1, :-1] += fit.damping * outer[:-1, :-1]
+            curvature[-1, -1] += fit.damping * clipped
             pull = sigma * np.append(weighted[:, -1], excess / 2)
-            leap = _penalized_step(fit, coefficients, inner, pull, fit.alpha * sigma)
+            leap = _penalized_step(fit, coefficients, curvature, pull, fit.alpha * sigma)
             leap /= max(1, 2 * abs(leap[-1]) / sigma)
-            fit.proposals.insert(0, (coefficients + leap[:-1], sigma + leap[-1]))
+            fit.proposals.insert(0, (coefficients + leap[:-1], max(sigma + leap[-1], fit.least_sigma)))
 
         shift = np.sqrt(abs(step @ weighted[:, :-1] @ step) / fit.train_rows)
         return max(shift, abs(safe_sigma - sigma)) <= fit.tol * sigma or fit.passes >= fit.max_iter

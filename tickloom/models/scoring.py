@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite, named_struct
+from tickloom.functions.numbers import finite
 from tickloom.functions.symbols import model_name
 from tickloom.functions.times import SECOND_MS
 from tickloom.operators.lookup import Lookup
@@ -30,35 +30,32 @@ class Scorer:
     def of(cls, models: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:
         """``models`` holds ``intercept``, ``terms`` and whatever identifies a model.
 
-        Terms name any features in any order. They are recast here, once per model, as one ``slope`` and ``centre`` per
-        known feature, so that scoring a row is a plain sum in generated code.
+        Terms name any features in any order. They are recast here, once per model, as a slope and a centre column per
+        known feature, so that scoring a row is a plain sum in generated code. An unused feature has no centre.
         """
-        names, terms = F.lit(list(features)), F.col("terms")
 
-        def summed(own: Column, part: Callable[[Column], Column]) -> Column:
-            return F.aggregate(own, F.lit(0.0), lambda total, term: total + F.try_divide(part(term), term.scale))
+        def summed(part: str) -> str:
+            return f"aggregate(terms, 0D, (total, term) -> total + try_divide(term.weight, term.scale) * ({part}))"
 
-        def line_of(name: Column) -> Column:
-            own = F.filter(terms, lambda term: term.feature == name)
-            centre = F.get(own, 0).mean
-            slope = summed(own, lambda term: term.weight)
-            # Only a feature that is named more than once has an offset.
-            offset = summed(own, lambda term: term.weight * (centre - term.mean))
-            return F.when(F.size(own) > 0, named_struct(slope=slope, centre=centre, offset=offset))
+        def centre_of(feature: str) -> str:
+            return f"get(terms, int(array_position(terms.feature, {feature})) - 1).mean"
 
-        all_known = F.forall(terms, lambda term: F.array_contains(names, term.feature))
-        recast = {"intercept": F.when(all_known, F.col("intercept")), "terms": F.transform(names, line_of)}
-        return cls(Lookup.of(models.withColumns(recast)), tuple(features))
+        # A feature that is named twice is centred on its first mean, and the intercept makes up the difference.
+        all_known = F.forall("terms", lambda term: term.feature.isin(list(features)))
+        intercept = F.expr(f"intercept + {summed(centre_of('term.feature') + ' - term.mean')}")
+        recast = {"intercept": F.when(all_known, intercept)}
+        for name in features:
+            recast[f"_slope_{name}"] = F.expr(summed(f"int(term.feature = '{name}')"))
+            recast[f"_centre_{name}"] = F.expr(centre_of(f"'{name}'"))
+        return cls(Lookup.of(models.withColumns(recast).drop("terms")), tuple(features))
 
     def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
-        lines = {name: f"terms[{slot}]" for slot, name in enumerate(self.features)}
-        effects = " + ".join(
-            f"if({line} IS NULL, 0, {line}.slope * ({name} - {line}.centre) + {line}.offset)"
-            for name, line in lines.items()
-        )
-        priced = self.models.join(rows, on).withColumn("predicted_price", finite(F.col("intercept") + F.expr(effects)))
-        return evaluated_once(priced.drop("intercept", "terms"), "predicted_price")
+        effects = (f"if(_centre_{x} IS NULL, 0, _slope_{x} * ({x} - _centre_{x}))" for x in self.features)
+        price = finite(F.expr(f"intercept + ({' + '.join(effects)})"))
+        parameters = [f"_{kind}_{name}" for name in self.features for kind in ("slope", "centre")]
+        priced = self.models.join(rows, on).withColumn("predicted_price", price).drop("intercept", *parameters)
+        return evaluated_once(priced, "predicted_price")
 
 
 def with_terms(fitted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.payloads import as_type, raw_fields, to_object
 from tickloom.operators.quality import candle_checks, names_that_apply, passes
-from tickloom.operators.rows import null_non_finite, with_json_body
+from tickloom.operators.rows import double_columns, evaluated_once, null_non_finite, with_json_body
 from tickloom.schemas import CANDLE_COLUMNS, OHLCV_COLUMNS, TEXT
 
 SCHEMA_VERSION = "1.0"
@@ -23,13 +23,13 @@ def decode(messages: DataFrame, schema: StructType, required_keys: Sequence[str]
     raw_types = {
         field.name: "variant" if field.dataType == TEXT or field.name in required_keys else "string" for field in schema
     }
-    body = F.col("body")
-    fields = {field.name: as_type(body[field.name], field.dataType) for field in schema}
+    raw = with_json_body(messages, raw_fields(raw_types)).select("*", F.inline(F.array("body")))
+    fields = {field.name: as_type(F.col(field.name), field.dataType) for field in schema}
     if required_keys:
-        fields["missing_keys"] = names_that_apply({key: body[key].isNull() for key in required_keys})
-    parsed = with_json_body(messages, raw_fields(raw_types))
-    verdict = {"is_malformed": body.isNull(), "payload": F.when(body.isNull(), F.col("payload"))}
-    return parsed.withColumns({**fields, **verdict}).drop("body")
+        fields["missing_keys"] = names_that_apply({key: F.isnull(key) for key in required_keys})
+    verdict = {"is_malformed": F.isnull("body"), "payload": F.when(F.isnull("body"), F.col("payload"))}
+    decoded = raw.withColumns({**fields, **verdict}).drop("body")
+    return evaluated_once(decoded, "is_malformed", *double_columns(decoded)).select(*decoded.columns)
 
 
 def decode_own(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -20,6 +20,9 @@ from tickloom.operators.periods import (
 )
 from tickloom.schemas import MACD_COLUMNS
 
+# Up to this many values a plain loop is quicker than a call to pandas.
+_LOOPED_VALUES = 128
+
 
 class Memory(NamedTuple):
     """How many candles have closed, the last of their closes, and the level of each average followed by OBV."""
@@ -42,14 +45,17 @@ class Average(NamedTuple):
 
     def path(self, level: float, values: np.ndarray, candles_before: int) -> np.ndarray:
         """The given level, then the level after each value."""
-        seeding = max(0, self.first_candle + self.period - 1 - candles_before)
-        seeded = [level]
-        for value, rate in zip(values[:seeding], self.rate_at(candles_before + 1 + np.arange(seeding))):
-            seeded.append(seeded[-1] + rate * (value - seeded[-1]))
-        steady = np.append(seeded.pop(), values[seeding:])
+        seeding = self.first_candle + self.period - 1 - candles_before
+        head, rest = np.split(values, [max(seeding, _LOOPED_VALUES)])
+        levels = [float(level)]
+        for value, rate in zip(head.tolist(), self.rate_at(candles_before + 1 + np.arange(len(head))).tolist()):
+            levels.append(levels[-1] + rate * (value - levels[-1]))
+        if len(rest) == 0:
+            return np.array(levels)
+        steady = np.append(levels.pop(), rest)
         smoothed = pd.Series(steady).ewm(alpha=self.rate, adjust=False).mean().to_numpy()
         # pandas skips a value that has overflowed, but it leaves the average undefined from there on.
-        return np.append(seeded, np.where(np.logical_and.accumulate(np.isfinite(steady)), smoothed, np.nan))
+        return np.append(levels, np.where(np.logical_and.accumulate(np.isfinite(steady)), smoothed, np.nan))
 
 
 class Recurrences:

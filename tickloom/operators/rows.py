@@ -51,6 +51,11 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by key for work that is heavy for its few bytes, which adaptive coalescing would leave to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Group two frames by the same keys. Both get fresh columns, as Spark finds those of a shared source ambiguous."""
     return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))

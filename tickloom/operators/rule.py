@@ -14,7 +14,7 @@ from tickloom.functions.symbols import is_blank
 from tickloom.functions.times import DAY_MS, MINUTE_MS
 from tickloom.operators.messages import SCHEMA_VERSION, decode_own
 from tickloom.operators.quality import Checks, flag
-from tickloom.operators.rows import null_non_finite
+from tickloom.operators.rows import evaluated_once, null_non_finite
 from tickloom.schemas import CANDLE, INT, LONG, TEXT, record
 
 
@@ -81,7 +81,8 @@ def forecast_checks(now_ms: Column) -> Checks:
 def forecast_records(indicators: DataFrame) -> DataFrame:
     """Add a whole forecast record, issued on arrival, with its ``violations`` and ``is_valid``."""
     signature = {name: F.lit(value) for name, value in SIGNATURE.items()}
-    records = with_rule_forecast(indicators).withColumns({"prediction_timestamp_ms": F.col("received_ms"), **signature})
+    forecasts = evaluated_once(with_rule_forecast(indicators), *FORECAST_NUMBERS)
+    records = forecasts.withColumns({"prediction_timestamp_ms": F.col("received_ms"), **signature})
     return flag(records, forecast_checks(F.col("received_ms")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import column
+from tickloom.operators.rows import evaluated_once
 from tickloom.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
@@ -260,13 +261,14 @@ def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
-    rows = rows.withColumns({_IS_LONG: F.isnotnull("_cuts"), BLOCK: F.lit(0)})
-    block, place = F.col(BLOCK), F.struct(*order)
+    rows = rows.withColumns({_IS_LONG: F.isnotnull("_cuts"), BLOCK: F.lit(0), "_place": F.struct(*order)})
+    block, place = F.col(BLOCK), F.col("_place")
     for bit in reversed(range(most_cuts.bit_length())):
         further = block + 2**bit
         reached = F.try_element_at("_cuts", further) <= place
         rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(block))
-    return rows.drop("_cuts")
+    # Each step names the one before three times, so an optimizer rule that inlined them all would never finish.
+    return evaluated_once(rows.drop("_cuts", "_place"), BLOCK)
 
 
 def _attach(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from tickloom.operators.periods import Indicators
 from tickloom.operators.recurrences import Memory, Recurrences
-from tickloom.operators.rows import cogroup
+from tickloom.operators.rows import cogroup, spread
 from tickloom.operators.series import BLOCK, Series
 from tickloom.schemas import DOUBLE, INT, LONG, record
 
@@ -73,7 +73,7 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
     if earlier is not None:
         carried = earlier.where(F.col(BLOCK) == _AFTER).withColumn(BLOCK, F.lit(_BEFORE))
         digests = digests.unionByName(carried, allowMissingColumns=True)
-    return digests.groupBy(*keys).applyInArrow(chain, schema)
+    return spread(digests, keys).groupBy(*keys).applyInArrow(chain, schema)
 
 
 def compute_from(series: Series, starts: DataFrame | None, chosen: Indicators) -> DataFrame:

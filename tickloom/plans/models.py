@@ -107,7 +107,8 @@ def train_publish_score(
     runs = train(read_table(spark, data_dir, "technical_indicators"), store, [as_of_ms], settings)
 
     updates = drop_incomplete(filter_series(read_table(spark, data_dir, "indicator_updates"), 60), FEATURES)
-    fresh = Lookup.of(_fitted(runs).select("pair", "run_id", "promoted")).join(revisions.fresh_rows(updates), ["pair"])
+    verdicts = Lookup.of(_fitted(runs).select("pair", "run_id", "promoted"))
+    fresh = materialize(verdicts.join(revisions.fresh_rows(updates), ["pair"]))
     reloaded = scoring.Scorer.of(store.registry.read(spark).where(F.col("created_ms") == as_of_ms))
     log.append_new(scoring.predictions(fresh, reloaded, F.col("received_ms"), on=["run_id", "model_name"]), "seq")
 
