@@ -4,6 +4,17 @@ from pyspark.sql import SparkSession
 from tests.builders import configured
 from tickloom.operators.series import BLOCK_ROWS_SETTING
 
+# Tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -12,13 +23,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.driver.memory", "4g")
-        # Tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -54,11 +54,14 @@ def test_scoring_neither_shuffles_nor_leaves_the_jvm(plan_of):
 
 
 @pytest.mark.parametrize("job", [candles.drop_late_trades, indicators.sma, examples.chronological_split])
-def test_windows_over_the_rows_of_long_series_run_per_block(plan_of, small_blocks, job):
+def test_a_window_sees_one_block_of_a_long_series_or_one_summary_per_block(plan_of, small_blocks, job):
     plan = plan_of(job)
-    windows = re.findall(r"\bWindow \[.*", plan)
-    assert windows and all("_block" in window for window in windows)
-    assert not re.search("NestedLoop|Cartesian|SinglePartition", plan)
+    windows = list(re.finditer(r"\bWindow \[.*\], \[(?P<partition>.*)\], \[.*\]\n", plan))
+    assert windows and not re.search("NestedLoop|Cartesian|SinglePartition", plan)
+    for window in windows:
+        if "_block" not in window["partition"]:
+            source = re.search(r"Aggregate\(keys?=\[.*?\]|Scan|Union|Join", plan[window.end() :])[0]
+            assert source.startswith("Aggregate") and "_block" in source
 
 
 def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_split(spark, plan_of):

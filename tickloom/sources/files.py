@@ -56,9 +56,9 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if target.exists():
         return False
     parent, separator, _ = path.rstrip("/").rpartition("/")
-    # Spark's readers skip names that start with an underscore.
+    # Spark's readers skip names that start with an underscore. The rename stands in for a success marker.
     pending = f"{parent}{separator}_pending-{uuid.uuid4().hex}"
-    _writer(rows, partition_by).parquet(pending)
+    _writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(pending)
     Folder(spark, pending).move_to(target)
     return True
 
