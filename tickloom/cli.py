@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import time
 from argparse import ArgumentParser, Namespace
@@ -30,6 +31,8 @@ _LAYOUTS = {"day": by_day, "hour": by_hour}
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     # A service runs for weeks, so Spark is asked to clear its checkpoints once nothing refers to them any more.
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     query = args.run(SparkSession.getActiveSession() or builder.appName(f"tickloom-{args.command}").getOrCreate(), args)

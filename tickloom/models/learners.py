@@ -10,6 +10,8 @@ from typing import Protocol
 
 import numpy as np
 
+# A fit starts as the fields of its job. Scaling adds ``means``, ``scales``, ``target_mean`` and ``target_deviation``,
+# and the learner its own parameters. It is a bare namespace so that a worker can unpickle it without this package.
 Fit = SimpleNamespace
 
 

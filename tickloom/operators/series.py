@@ -8,6 +8,7 @@ results are exactly those of the plain window. When no series is long, the plan
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,8 @@ _LANDMARKS_PER_BLOCK = 16
 BLOCK = "_block"
 _IS_LONG = "_is_long"
 
+_log = logging.getLogger(__name__)
+
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
@@ -93,6 +96,7 @@ class Series:
         starts = materialize(starts)
         count, most = starts.agg(F.count("*"), F.max("_cut")).first()
         stride = -(-count // MAX_CUTS)
+        _log.info("cutting long series by %s in up to %d places", keys, count // stride)
         kept = starts.where(F.col("_cut") % stride == 0)
         cuts = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         blocked = _assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride)

@@ -110,6 +110,7 @@ class PartitionedTable:
         """A condition for ``read`` that selects the partitions in which ``rows`` fall."""
         layout = self.layout()
         label = F.concat_ws("/", *layout)
+        # One short label per folder comes back, which is less than Spark itself holds to list or write the table.
         touched = rows.withColumns(layout).select(label).distinct().collect()
         return label.isin([name for (name,) in touched])
 

@@ -11,7 +11,7 @@ from tickloom.schemas import CANDLE, CANDLE_COLUMNS, INT, LONG, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day, by_pair_bucket
 from tickloom.streaming.ingest import TYPED_TRADE, read_trades
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger
 
 CLOSED_CANDLE = record(CANDLE, closed_by_seq=LONG)
@@ -41,7 +41,7 @@ def publish_candles(
         service.report("trades", quality.flag_trades(batch.rows).where(~F.col("is_valid")), batch)
         windows = open_candles.continued_by(batch)
         with cached(candles.revisions(windows) if every_trade else candles.merge_pieces(windows.to_frame())) as current:
-            changed = current.where(F.col("seq") > _CARRIED)
+            changed = current.where(F.col("seq") > CARRIED_SEQ)
             service.report("candles", quality.flag_candles(changed).where(~F.col("is_valid")), batch)
             topic.append(messages.encode(changed, CANDLE_COLUMNS), batch.label)
             open_candles.keep_newest(current, batch)
@@ -97,10 +97,6 @@ def maintain_history(
     return service.start(usable, lambda batch: merger.merge(batch.rows, batch))
 
 
-# The ``seq`` under which an open candle enters the next micro-batch: before every trade.
-_CARRIED = -(2**63)
-
-
 class _OpenCandles:
     """Each pair's newest candle. It is both the pair's clock and the piece that the pair's next trades merge into."""
 
@@ -116,4 +112,4 @@ class _OpenCandles:
 
     def keep_newest(self, current: DataFrame, batch: Batch) -> None:
         newest = revisions.latest_per_key(current, ["pair"])
-        self._snapshots.save(batch.number, newest.withColumn("seq", F.lit(_CARRIED)))
+        self._snapshots.save(batch.number, newest.withColumns(dict.fromkeys(["first_seq", "seq"], F.lit(CARRIED_SEQ))))

@@ -89,6 +89,7 @@ def store_retrain_and_score(
         merger.merge(revisions.latest_per_key(batch.rows, WINDOW_KEY), batch)
         fresh = revisions.fresh_rows(filter_series(batch.rows, size))
         fresh = fresh.withColumn("as_of_ms", floor_to("received_ms", retrain_every_ms))
+        # One number per hour that the micro-batch spans.
         times = sorted(time for (time,) in fresh.select("as_of_ms").distinct().collect())
         if not times:
             return

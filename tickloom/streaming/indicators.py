@@ -13,7 +13,7 @@ from tickloom.operators.rows import drop_incomplete, filter_series, is_complete,
 from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, TEXT, WINDOW_KEY, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
 
@@ -49,18 +49,18 @@ def publish_indicators(
     usable = drop_incomplete(of_size, CANDLE_COLUMNS)
 
     def handle(batch: Batch) -> None:
-        rows = batch.rows.withColumn("is_new", F.lit(True))
         carried = open_candles.before(batch.spark, batch.number)
-        series = revisions.mark_closed(rows if carried is None else rows.union(carried.select("*", F.lit(False))))
+        series = revisions.mark_closed(batch.rows if carried is None else batch.rows.unionByName(carried))
         with cached(series.rows):
             earlier = memories.before(batch.spark, batch.number)
             starts = memories.save(batch.number, smoothing.memories(series, chosen, earlier))
-            enriched = smoothing.compute_from(series, starts, chosen).where("is_new")
+            enriched = smoothing.compute_from(series, starts, chosen).where(F.col("seq") > CARRIED_SEQ)
             if topic:
                 topic.append(messages.encode(enriched, indicator_schema(chosen).names), batch.label)
             if merger:
                 merger.merge(revisions.latest_per_key(enriched.select("seq", *table.schema.names), WINDOW_KEY), batch)
-            open_candles.save(batch.number, series.rows.where("is_open").select(*batch.rows.columns))
+            still_open = series.rows.where("is_open").select(*batch.rows.columns)
+            open_candles.save(batch.number, still_open.withColumn("seq", F.lit(CARRIED_SEQ)))
 
     return service.start(usable, handle)
 

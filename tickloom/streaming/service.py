@@ -1,5 +1,6 @@
 """What all services share: a home folder, a mode, and micro-batches that can be repeated without harm."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,11 @@ from tickloom.sources.tables import AppendLog
 HISTORICAL, LIVE = "historical", "live"
 MODES = (HISTORICAL, LIVE)
 
+# The ``seq`` under which a row from a service's state enters the next micro-batch: before every message.
+CARRIED_SEQ = -(2**63)
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -57,8 +63,9 @@ class Service:
             # merges no partitions sheds it.
             with cached(rows.coalesce(2**31 - 1)) as kept:
                 handle(Batch(kept, number, f"{query_id}-{number:010d}"))
+            _log.info("%s finished micro-batch %d", self.home, number)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+        writer = stream.writeStream.queryName(self.home).outputMode(output_mode).foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.home}/checkpoint")
         if self.mode == LIVE:
             return writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds").start()
@@ -69,9 +76,14 @@ class Service:
     def state(self, name: str) -> Snapshots:
         return Snapshots(f"{self.home}/state/{name}")
 
-    def report(self, name: str, rows: DataFrame, batch: Batch) -> None:
-        """Keep a micro-batch's findings, such as skipped or implausible rows, under ``reports/<name>``."""
-        AppendLog(f"{self.home}/reports/{name}", rows.schema).append(rows, batch.label)
+    def report(self, name: str, findings: DataFrame, batch: Batch) -> None:
+        """Warn about a micro-batch's findings, such as skipped rows, and keep them under ``reports/<name>``."""
+        count = findings.count()
+        if count:
+            log = AppendLog(f"{self.home}/reports/{name}", findings.schema)
+            log.append(findings, batch.label)
+            _log.warning("micro-batch %d added %d rows to %s", batch.number, count, log.path)
 
     def read_report(self, spark: SparkSession, name: str) -> DataFrame:
+        """All findings of one kind. A report exists once there has been a finding."""
         return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.home}/reports/{name}")
