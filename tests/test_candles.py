@@ -2,9 +2,10 @@ import random
 
 import pytest
 
-from tests.builders import MINUTE, NAN, T0, candle, land, table, trade
+from tests.builders import MINUTE, NAN, T0, candle, configured, land, table, trade
 from tests.compare import assert_same_rows, run_sql
 from tickloom.operators import candles, messages, revisions
+from tickloom.operators.lookup import BROADCAST_BYTES_SETTING
 from tickloom.plans import candles as jobs
 from tickloom.schemas import CANDLE, MESSAGE
 from tickloom.sources.catalog import stream_table
@@ -34,7 +35,7 @@ def first_candle(built):
 def busy_trades():
     """Most trades fall in two minutes of one pair, with stragglers from earlier minutes among them."""
     draws = random.Random(2)
-    minutes = [*range(20), *[20] * 200, *[21] * 150, *range(22, 40)]
+    minutes = [*range(20), *[20] * 200, *[21] * 150, *range(22, 140)]
     times = [(minute - (draws.random() < 0.1)) * MINUTE + draws.randrange(50) for minute in minutes]
     return [trade(seq - 99, time, draws.uniform(1, 9), draws.random()) for seq, time in enumerate(times)]
 
@@ -51,7 +52,7 @@ def test_event_time_order_holds_for_any_seq(spark):
 
 
 def test_only_a_usable_trade_of_the_same_pair_makes_another_late(spark):
-    kept = candles.on_time(candles.trade_pieces(table(spark, "trades", TRADES))).to_frame()
+    kept = candles.drop_late(candles.trade_pieces(table(spark, "trades", TRADES)))
     assert sorted(row.seq for row in kept.collect()) == [1, 2, 3, 4, 5, 7, 9]
 
 
@@ -77,6 +78,13 @@ def test_a_busy_window_is_spread_over_blocks(spark, tmp_path, small_blocks):
     assert_same_rows(jobs.running_candles(spark, data), run_sql(jobs.RUNNING_CANDLES_SQL, data))
 
 
+def test_late_trades_are_settled_without_a_broadcast_too(spark, tmp_path, small_blocks):
+    data = land(tmp_path, "trades", [*busy_trades(), trade(10**6, -9 * MINUTE, 1.0)])
+    with configured(spark, {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(jobs.stream_closed_candles(spark, data), run_sql(jobs.CLOSED_CANDLES_SQL, data))
+        assert_same_rows(jobs.drop_late_trades(spark, data), run_sql(jobs.ON_TIME_TRADES_SQL, data))
+
+
 def test_live_mode_follows_new_files_and_reports_what_it_keeps(spark, tmp_path):
     topic, service = AppendLog(f"{tmp_path}/topic", MESSAGE), Service(f"{tmp_path}/home", LIVE, interval_seconds=0.1)
     query = publish_candles(stream_table(spark, land(tmp_path, "trades", TRADES[:2]), "trades"), topic, service)

@@ -49,11 +49,15 @@ def test_labelling_splitting_and_folds_share_one_shuffle_and_scaling_adds_none(p
     assert "Exchange hashpartitioning" not in plan_of(examples.standardize_features)
 
 
+def test_late_trades_are_dropped_without_shuffling_or_sorting_trades(plan_of):
+    assert not re.search("Exchange hashpartitioning|Sort|Window", plan_of(candles.drop_late_trades))
+
+
 def test_scoring_neither_shuffles_nor_leaves_the_jvm(plan_of):
     assert not re.search("Exchange hashpartitioning|Python|Arrow", plan_of(forecasts.score_rows))
 
 
-@pytest.mark.parametrize("job", [candles.drop_late_trades, indicators.sma, examples.chronological_split])
+@pytest.mark.parametrize("job", [indicators.obv, indicators.sma, examples.chronological_split])
 def test_a_window_sees_one_block_of_a_long_series_or_one_summary_per_block(plan_of, small_blocks, job):
     plan = plan_of(job)
     windows = list(re.finditer(r"\bWindow \[.*\], \[(?P<partition>.*)\], \[.*\]\n", plan))
@@ -74,5 +78,6 @@ def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_split(spark, plan_o
     rows = spark.range(100_000, numPartitions=8).withColumn("pair", F.expr("if(id % 10 > 0, 0, id % 997)"))
     with configured(spark, settings):
         joined = Lookup.of(rows.groupBy("pair").count()).join(rows, ["pair"])
-        assert joined.toArrow().num_rows == 100_000
-        assert "skew=true" in plan_of(joined)
+        regrouped = joined.groupBy("pair").agg(F.count("id").alias("rows"))
+        assert sum(row.rows for row in regrouped.collect()) == 100_000
+        assert "skew=true" in plan_of(regrouped)

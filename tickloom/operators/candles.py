@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_to
 from tickloom.functions.times import SECOND_MS
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.quality import REQUIRED_TRADE_FIELDS
 from tickloom.operators.rows import drop_incomplete
 from tickloom.operators.series import Series, running_first, running_max, running_min, running_sum
 from tickloom.schemas import CANDLE, CANDLE_COLUMNS, LONG, PRICE_COLUMNS, record
+from tickloom.sources.scratch import materialize
 
 MAX_CANDLE_SECONDS = 86_400
 
 PIECE = record(CANDLE, first_seq=LONG, seq=LONG, received_ms=LONG)
 
+_WINDOW = ("pair", "window_start_ms")
+
 
 def check_candle_seconds(candle_seconds: int) -> int:
     if not 1 <= candle_seconds <= MAX_CANDLE_SECONDS:
@@ -49,9 +53,9 @@ def trade_pieces(trades: DataFrame, candle_seconds: int = 60) -> DataFrame:
     return _with_window_end(pieces)
 
 
-def merge_pieces(pieces: DataFrame) -> DataFrame:
-    """One piece per pair and window. It opens and closes in order of arrival."""
-    return _merge(pieces, opens_by=F.col("first_seq"), closes_by=F.col("seq"))
+def merge_pieces(pieces: DataFrame, *shared: str) -> DataFrame:
+    """One piece per pair and window, opening and closing by arrival. ``shared`` names per-window columns to keep."""
+    return _merge(pieces, *shared, opens_by=F.col("first_seq"), closes_by=F.col("seq"))
 
 
 def build_candles(trades: DataFrame, candle_seconds: int = 60) -> DataFrame:
@@ -77,28 +81,9 @@ def build_candles_of_sizes(trades: DataFrame, sizes: Sequence[int]) -> DataFrame
     return merge_pieces(resized).select(*CANDLE_COLUMNS)
 
 
-def mark_late(pieces: DataFrame) -> Series:
-    """Each pair's pieces in order of arrival, with ``is_late``: whether that pair had already reached a later window.
-
-    Every pair keeps its own clock. A watermark would not do, since a backfill rewinds time for one pair after another.
-    """
-    arrivals = Series.of(pieces, ["pair"], ["seq"]).running(newest_start=running_max("window_start_ms"))
-    return arrivals.with_columns(is_late=F.col("window_start_ms") < F.col("newest_start")).drop("newest_start")
-
-
-def on_time(pieces: DataFrame) -> Series:
-    """The pieces that are not late, as one series per pair and window."""
-    return mark_late(pieces).where(~F.col("is_late")).drop("is_late").runs("window_start_ms")
-
-
-def by_window(pieces: DataFrame) -> Series:
-    """All pieces, late ones too, as one series per pair and window."""
-    return Series.of(pieces, ["pair", "window_start_ms"], ["seq"])
-
-
-def revisions(windows: Series) -> DataFrame:
+def revisions(pieces: DataFrame) -> DataFrame:
     """For every piece, the candle of its window as it stood once that piece had arrived."""
-    so_far = windows.running(
+    so_far = Series.of(pieces, _WINDOW, ["seq"]).running(
         open=running_first("open"),
         high=running_max("high"),
         low=running_min("low"),
@@ -108,27 +93,58 @@ def revisions(windows: Series) -> DataFrame:
     return so_far.to_frame().select(*PIECE.names)
 
 
-def with_closing_trade(candles: DataFrame) -> DataFrame:
-    """Add ``closed_by_seq`` to candles of on-time trades: the trade that opened the pair's next candle, if any."""
-    return Series.of(candles, ["pair"], ["window_start_ms"]).lead(closed_by_seq="first_seq").to_frame()
+def drop_late(pieces: DataFrame) -> DataFrame:
+    """The pieces that arrived before their own pair had reached a later window.
+
+    Every pair keeps its own clock. A watermark would not do, since a backfill rewinds time for one pair after another.
+    """
+    judged = _deadlines(_with_closing_trade(merge_pieces(pieces))).join(pieces, _WINDOW, "left")
+    return judged.where(~_is_late()).select(*pieces.columns)
+
+
+def on_time_candles(pieces: DataFrame) -> DataFrame:
+    """One piece per window from those that were not late, with ``closed_by_seq``, which is null for an open window.
+
+    Only the windows that turn out to have had a late trade are aggregated a second time.
+    """
+    windows = materialize(_with_closing_trade(merge_pieces(pieces)))
+    in_time = _deadlines(windows).join(pieces, _WINDOW).where(~_is_late())
+    return windows.where(~_is_late()).unionByName(merge_pieces(in_time, "closed_by_seq"))
 
 
 def late_trade_impact(trades: DataFrame, candle_seconds: int = 60) -> DataFrame:
     """The windows that had late trades, with their close and volume without (live) and with (full) those trades."""
-    in_time = ~F.col("is_late")
-    marked = mark_late(trade_pieces(trades, candle_seconds)).to_frame()
-    windows = marked.groupBy("pair", "window_start_ms").agg(
-        F.count_if("is_late").alias("late_trades"),
+    pieces, in_time = trade_pieces(trades, candle_seconds), ~_is_late()
+    affected = _deadlines(_with_closing_trade(merge_pieces(pieces))).join(pieces, _WINDOW)
+    return affected.groupBy(*_WINDOW).agg(
+        F.count_if(~in_time).alias("late_trades"),
         F.max_by("close", F.when(in_time, F.col("seq"))).alias("live_close"),
         F.sum(F.when(in_time, F.col("volume"))).alias("live_volume"),
         F.max_by("close", "seq").alias("full_close"),
         F.sum("volume").alias("full_volume"),
     )
-    return windows.where(F.col("late_trades") > 0)
 
 
-def _merge(pieces: DataFrame, opens_by: Column, closes_by: Column) -> DataFrame:
-    merged = pieces.groupBy("pair", "candle_seconds", "window_start_ms").agg(
+def _with_closing_trade(windows: DataFrame) -> DataFrame:
+    """Add ``closed_by_seq``: the first trade that the pair had in any later window.
+
+    That settles lateness on one row per window, so the trades themselves need not be sorted.
+    """
+    newest_first = Series.of(windows.withColumn("age", F.bitwise_not("window_start_ms")), ["pair"], ["age"])
+    return newest_first.preceding(closed_by_seq=running_min("first_seq")).to_frame().drop("age")
+
+
+def _deadlines(windows: DataFrame) -> Lookup:
+    """The closing trades of those windows that got another trade afterwards."""
+    return Lookup.of(windows.where(_is_late()).select(*_WINDOW, "closed_by_seq"))
+
+
+def _is_late() -> Column:
+    return (F.col("seq") > F.col("closed_by_seq")).eqNullSafe(True)
+
+
+def _merge(pieces: DataFrame, *shared: str, opens_by: Column, closes_by: Column) -> DataFrame:
+    merged = pieces.groupBy(*_WINDOW, "candle_seconds", *shared).agg(
         F.min_by("open", opens_by).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -138,7 +154,7 @@ def _merge(pieces: DataFrame, opens_by: Column, closes_by: Column) -> DataFrame:
         F.max("seq").alias("seq"),
         F.max_by("received_ms", "seq").alias("received_ms"),
     )
-    return _with_window_end(merged).select(*PIECE.names)
+    return _with_window_end(merged).select(*PIECE.names, *shared)
 
 
 def _with_window_end(pieces: DataFrame) -> DataFrame:

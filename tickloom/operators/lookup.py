@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one or a few rows per pair."""
+"""Joins of many rows to a much smaller table that still grows with the data, such as one model per pair."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.rows import evaluated_once
 from tickloom.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
@@ -18,8 +19,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 class Lookup:
     """A table that is computed once and measured, so that joins to it do not pile a busy pair into one task.
 
-    It is broadcast if it is small. Otherwise it is joined by a shuffle. Being materialized, it has no partitioning
-    for that join to inherit, which is what allows adaptive execution to split the busy pair's partition.
+    It is broadcast if it is small. Otherwise it is joined by a shuffle, in which adaptive execution splits a busy
+    key's partition. Spark does that only if no step before or after the join relies on its partitioning, so the table
+    is materialized and the joined rows get fresh key columns.
     """
 
     table: DataFrame
@@ -34,4 +36,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table."""
-        return rows.join(F.broadcast(self.table) if self.is_small else self.table, list(on), how)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        joined = rows.join(self.table, list(on), how)
+        return evaluated_once(joined, *on).select(*joined.columns)

@@ -9,7 +9,7 @@ results are exactly those of the plain window. When no series is long, the plan
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -121,10 +121,6 @@ class Series:
     def materialized(self) -> Series:
         return replace(self, rows=materialize(self.rows))
 
-    def runs(self, *names: str) -> Series:
-        """Treat each stretch of equal values as a series of its own. A value must not return once it has changed."""
-        return replace(self, keys=(*self.keys, *names))
-
     def derive(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """A Series of other rows whose groups are known to be no longer than this one's."""
         if self.is_cut:
@@ -146,37 +142,11 @@ class Series:
 
     def running(self, **aggregates: Running) -> Series:
         """Add aggregates over each row and all earlier rows of its series."""
-        totals = {agg.total: name for name, agg in aggregates.items() if agg.total}
-
-        def over(window: WindowSpec, last: int, value: Callable[[str], Column]) -> dict[str, Column]:
-            so_far = window.rowsBetween(Window.unboundedPreceding, last)
-            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            columns = {name: agg.along(value(name)).over(so_far) for name, agg in aggregates.items()}
-            return columns | {total: F.sum(value(name)).over(whole) for total, name in totals.items()}
-
-        rows = self.rows.withColumns(over(self._window(), Window.currentRow, lambda name: aggregates[name].value))
-        if not self.is_cut:
-            return replace(self, rows=rows)
+        return self._accumulate(aggregates, up_to=Window.currentRow)
 
-        place = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
-        summaries = [
-            (F.min_by(agg.value, place) if agg.follows_order else agg.along(agg.value)).alias(name)
-            for name, agg in aggregates.items()
-        ]
-        by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        carries = {f"_{name}_carried": value for name, value in over(by_block, -1, F.col).items()}
-        # A first block needs nothing but totals. Leaving it out keeps a series' many short runs off the broadcast.
-        carried = (
-            self.rows.where(_IS_LONG)
-            .groupBy(*self.block_keys)
-            .agg(*summaries)
-            .withColumns({**carries, "_needed": F.lit(bool(totals)) | (F.row_number().over(by_block) > 1)})
-            .where("_needed")
-            .select(*self.block_keys, *carries)
-        )
-        joined = {name: agg.join(F.col(f"_{name}_carried"), F.col(name)) for name, agg in aggregates.items()}
-        joined |= {total: F.coalesce(f"_{total}_carried", total) for total in totals}
-        return replace(self, rows=_attach(rows, carried, self.block_keys).withColumns(joined).select(*rows.columns))
+    def preceding(self, **aggregates: Running) -> Series:
+        """Add aggregates over all earlier rows of each row's series."""
+        return self._accumulate(aggregates, up_to=-1)
 
     def totals(self, **aggregates: Column) -> Series:
         """Add aggregates over the whole series to each of its rows."""
@@ -222,6 +192,32 @@ class Series:
         # Catalyst moves a filter below a window only if it is on partition columns, hence the otherwise idle flag.
         return Window.partitionBy(*self.block_keys, *([_IS_LONG] if self.is_cut else [])).orderBy(*self.order)
 
+    def _accumulate(self, aggregates: Mapping[str, Running], up_to: int) -> Series:
+        totals = {agg.total: name for name, agg in aggregates.items() if agg.total}
+
+        def over(window: WindowSpec, last: int, value: Callable[[str], Column]) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, last)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            columns = {name: agg.along(value(name)).over(so_far) for name, agg in aggregates.items()}
+            return columns | {total: F.sum(value(name)).over(whole) for total, name in totals.items()}
+
+        rows = self.rows.withColumns(over(self._window(), up_to, lambda name: aggregates[name].value))
+        if not self.is_cut:
+            return replace(self, rows=rows)
+
+        place = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+        summaries = [
+            (F.min_by(agg.value, place) if agg.follows_order else agg.along(agg.value)).alias(name)
+            for name, agg in aggregates.items()
+        ]
+        by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        carries = {f"_{name}_carried": value for name, value in over(by_block, -1, F.col).items()}
+        per_block = self.rows.where(_IS_LONG).groupBy(*self.block_keys).agg(*summaries)
+        carried = per_block.withColumns(carries).select(*self.block_keys, *carries)
+        joined = {name: agg.join(F.col(f"_{name}_carried"), F.col(name)) for name, agg in aggregates.items()}
+        joined |= {total: F.coalesce(f"_{total}_carried", total) for total in totals}
+        return replace(self, rows=_attach(rows, carried, self.block_keys).withColumns(joined).select(*rows.columns))
+
     def _with_neighbours(self, reach: int, reads: Sequence[str], step: WindowStep, ahead: bool) -> Series:
         if not self.is_cut or reach == 0:
             return replace(self, rows=step(self.rows, self._window()))

@@ -41,12 +41,12 @@ def multi_size_candles(
 def running_candles(spark: SparkSession, data_dir: str, candle_seconds: int = 60) -> DataFrame:
     """How each candle developed trade by trade, late trades included."""
     pieces = candles.trade_pieces(read_table(spark, data_dir, "trades"), candle_seconds)
-    return candles.revisions(candles.by_window(pieces)).select("seq", *CANDLE_COLUMNS)
+    return candles.revisions(pieces).select("seq", *CANDLE_COLUMNS)
 
 
 def drop_late_trades(spark: SparkSession, data_dir: str, candle_seconds: int = 60) -> DataFrame:
     """The trades that arrive before their own pair has moved on to a later window."""
-    pieces = candles.on_time(candles.trade_pieces(read_table(spark, data_dir, "trades"), candle_seconds)).to_frame()
+    pieces = candles.drop_late(candles.trade_pieces(read_table(spark, data_dir, "trades"), candle_seconds))
     trades = pieces.withColumnsRenamed({"close": "price", "volume": "quantity"})
     return trades.select("seq", "pair", "price", "quantity", "timestamp_ms", "window_start_ms")
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import candles, messages, quality, revisions
 from tickloom.operators.rows import drop_incomplete, filter_series, is_complete
-from tickloom.operators.series import Series
 from tickloom.schemas import CANDLE, CANDLE_COLUMNS, INT, LONG, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day, by_pair_bucket
@@ -39,8 +38,9 @@ def publish_candles(
 
     def handle(batch: Batch) -> None:
         service.report("trades", quality.flag_trades(batch.rows).where(~F.col("is_valid")), batch)
-        windows = open_candles.continued_by(batch)
-        with cached(candles.revisions(windows) if every_trade else candles.merge_pieces(windows.to_frame())) as current:
+        pieces = open_candles.continued_by(batch)
+        current = candles.revisions(candles.drop_late(pieces)) if every_trade else candles.on_time_candles(pieces)
+        with cached(current.select(*candles.PIECE.names)) as current:
             changed = current.where(F.col("seq") > CARRIED_SEQ)
             service.report("candles", quality.flag_candles(changed).where(~F.col("is_valid")), batch)
             topic.append(messages.encode(changed, CANDLE_COLUMNS), batch.label)
@@ -56,8 +56,8 @@ def publish_closed_candles(
     open_candles = _OpenCandles(service, candle_seconds)
 
     def handle(batch: Batch) -> None:
-        with cached(candles.merge_pieces(open_candles.continued_by(batch).to_frame())) as current:
-            log.append(candles.with_closing_trade(current).where(F.isnotnull("closed_by_seq")), batch.label)
+        with cached(candles.on_time_candles(open_candles.continued_by(batch))) as current:
+            log.append(current.where(F.isnotnull("closed_by_seq")), batch.label)
             open_candles.keep_newest(current, batch)
 
     return service.start(trades.drop("timestamp"), handle)
@@ -104,12 +104,12 @@ class _OpenCandles:
         self._candle_seconds = candles.check_candle_seconds(candle_seconds)
         self._snapshots = service.state(f"open-candles-{candle_seconds}s")
 
-    def continued_by(self, batch: Batch) -> Series:
-        """The open candles and the micro-batch's on-time trades, by window."""
+    def continued_by(self, batch: Batch) -> DataFrame:
+        """The open candles and the micro-batch's trades, as pieces."""
         pieces = candles.trade_pieces(batch.rows, self._candle_seconds).select(*candles.PIECE.names)
         carried = self._snapshots.before(batch.spark, batch.number)
-        return candles.on_time(pieces if carried is None else pieces.unionByName(carried))
+        return pieces if carried is None else pieces.unionByName(carried)
 
     def keep_newest(self, current: DataFrame, batch: Batch) -> None:
-        newest = revisions.latest_per_key(current, ["pair"])
+        newest = revisions.latest_per_key(current.select(*candles.PIECE.names), ["pair"])
         self._snapshots.save(batch.number, newest.withColumns(dict.fromkeys(["first_seq", "seq"], F.lit(CARRIED_SEQ))))
