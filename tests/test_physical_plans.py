@@ -78,6 +78,6 @@ def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_split(spark, plan_o
     rows = spark.range(100_000, numPartitions=8).withColumn("pair", F.expr("if(id % 10 > 0, 0, id % 997)"))
     with configured(spark, settings):
         joined = Lookup.of(rows.groupBy("pair").count()).join(rows, ["pair"])
-        regrouped = joined.groupBy("pair").agg(F.count("id").alias("rows"))
-        assert sum(row.rows for row in regrouped.collect()) == 100_000
+        regrouped = joined.groupBy("pair").agg(F.sum("id").alias("total"))
+        assert sum(row.total for row in regrouped.collect()) == sum(range(100_000))
         assert "skew=true" in plan_of(regrouped)

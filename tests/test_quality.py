@@ -36,7 +36,7 @@ def test_candle_checks_at_their_edges(spark):
     assert violations(quality.flag_candles(candles)) == [expected for _, expected in cases]
 
 
-def test_gates_judge_each_pair_on_its_own(spark):
+def test_gates_treat_each_pair_on_its_own(spark):
     on_edge, beyond = market("EDGE", 100), market("OVER", 99)
     on_edge[0] |= {"rsi_7": None, "obv": NAN, "close": 0.0}
     beyond[0] |= {"obv": INF, "close": -0.5}

@@ -47,10 +47,10 @@ def test_a_run_validates_profiles_tunes_and_publishes(spark, tmp_path):
 
     run = runs["AAA/USD"]
     test_rows = examples.held_out(examples.split(examples.complete(examples.label(indicators))))
-    reloaded = scoring.judge_versions(test_rows, store.registry.read(spark))
-    (judged,) = reloaded.where(f"pair = 'AAA/USD' AND model_version = {run.model_version}").collect()
+    reloaded = scoring.evaluate_versions(test_rows, store.registry.read(spark))
+    (evaluated,) = reloaded.where(f"pair = 'AAA/USD' AND model_version = {run.model_version}").collect()
     assert (run.train_rows, run.test_rows) == (236, 59) and run.test_mae < run.baseline_mae / 5
-    assert (judged.model_mae, judged.baseline_mae) == pytest.approx((run.test_mae, run.baseline_mae), rel=1e-9)
+    assert (evaluated.model_mae, evaluated.baseline_mae) == pytest.approx((run.test_mae, run.baseline_mae), rel=1e-9)
 
 
 def test_a_repeated_or_interrupted_run_adds_no_second_version(spark, tmp_path, monkeypatch):

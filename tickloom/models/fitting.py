@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import BinaryType
 
 from tickloom.functions.numbers import floor_div
 from tickloom.models.passes import OUTCOME, Share, advance, is_done, new_fit, outcome
 from tickloom.operators.examples import is_training_row
 from tickloom.operators.rows import cogroup, spread, sum_vectors
 from tickloom.operators.series import Series, block_rows
-from tickloom.schemas import FEATURES, LONG, record
+from tickloom.schemas import BOOLEAN, FEATURES, LONG, record
 from tickloom.sources.scratch import Snapshots, cached, materialize, run_folder
 
 MIN_EXAMPLES = 50
@@ -111,7 +111,7 @@ def _fit_within_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns
 
 def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
     result_schema = record(jobs.schema, OUTCOME)
-    fit_schema = record(jobs.select(*keys).schema, job=LONG, last_block=LONG, state=BinaryType(), done=BooleanType())
+    fit_schema = record(jobs.select(*keys).schema, job=LONG, last_block=LONG, state=BinaryType(), done=BOOLEAN)
     result_type, fit_type = to_arrow_schema(result_schema), to_arrow_schema(fit_schema)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

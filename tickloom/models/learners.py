@@ -94,17 +94,19 @@ class Huber(Ridge):
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
         coefficients, sigma = fit.proposals.pop(0)
+        was_newton = bool(fit.proposals)
         inner, outer = total[:-1].reshape(2, len(coefficients) + 1, -1)
         clipped = total[-1] * fit.epsilon**2
         loss = inner[-1, -1] + 2 * outer[-1, -1] - clipped
         objective = sigma * (fit.train_rows + loss) + fit.alpha * (coefficients[:-1] @ coefficients[:-1])
         if objective < fit.objective:
             fit.coefficients, fit.sigma, fit.objective = coefficients, sigma, objective
-            fit.damping /= self.EASING if fit.proposals else 1
-        elif fit.proposals:
+            fit.damping /= self.EASING if was_newton else 1
+        elif was_newton:
             fit.damping = min(1.0, fit.damping * self.EASING)
             return fit.passes >= fit.max_iter
 
+        # At the optimal scale the clipped squares of the scaled residuals add up to the number of rows.
         weighted = (inner + outer)[:-1]
         excess = inner[-1, -1] + clipped - fit.train_rows
         step = _penalized_step(fit, coefficients, weighted[:, :-1], sigma * weighted[:, -1], fit.alpha * sigma)
@@ -122,7 +124,8 @@ class Huber(Ridge):
             fit.proposals.insert(0, (coefficients + leap[:-1], max(sigma + leap[-1], fit.least_sigma)))
 
         shift = np.sqrt(abs(step @ weighted[:, :-1] @ step) / fit.train_rows)
-        return max(shift, abs(safe_sigma - sigma)) <= fit.tol * sigma or fit.passes >= fit.max_iter
+        has_settled = max(shift, abs(safe_sigma - sigma)) <= max(fit.tol * sigma, fit.least_sigma)
+        return has_settled or fit.passes >= fit.max_iter
 
 
 class Tree:

@@ -103,7 +103,7 @@ def deserves_promotion(model_mae: Column, baseline_mae: Column, max_excess: floa
     return (model_mae <= (1 + max_excess) * baseline_mae).eqNullSafe(True)
 
 
-def judge_versions(
+def evaluate_versions(
     test_rows: DataFrame,
     models: DataFrame,
     candle_seconds: int = 60,

@@ -1,11 +1,11 @@
-"""The training job: prepare, validate, profile, tune, fit, judge and publish a model for every pair."""
+"""The training job: prepare, validate, profile, tune, fit, evaluate and publish a model for every pair."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from tickloom.models import registry, selection
 from tickloom.models.fitting import MIN_EXAMPLES, TrainingSet
@@ -13,7 +13,7 @@ from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, for_hori
 from tickloom.operators import examples, profiling, quality
 from tickloom.operators.candles import check_candle_seconds
 from tickloom.operators.rows import filter_series
-from tickloom.schemas import DOUBLE, FEATURES, INT, LONG, TEXT, record
+from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, TEXT, record
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendLog
 
@@ -23,11 +23,11 @@ _RUN_KEY = ["as_of_ms", "pair"]
 _RUN = record(run_id=LONG, as_of_ms=LONG, pair=TEXT)
 RUN_RECORD = record(
     _RUN,
-    record(model_name=TEXT, status=TEXT, promoted=BooleanType(), model_version=LONG),
+    record(model_name=TEXT, status=TEXT, promoted=BOOLEAN, model_version=LONG),
     record(candle_seconds=INT, horizon_seconds=INT, lookback_days=INT, features=ArrayType(TEXT), train_ratio=DOUBLE),
     record(candidate=TEXT, trials=INT, folds=INT, max_mae_excess=DOUBLE),
     record(total_rows=LONG, missing_share=DOUBLE, negative_rows=LONG, train_rows=LONG, test_rows=LONG),
-    record(learner=TEXT, epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BooleanType()),
+    record(learner=TEXT, epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
     record(baseline_mae=DOUBLE, test_mae=DOUBLE),
 )
 PROFILE = record(

@@ -59,7 +59,7 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_
     schema = record(examples.rows.select(*keys).schema, ALERT)
     arrow_schema = to_arrow_schema(schema)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
                 pair | dict(zip(ALERT.names, alert))
@@ -68,7 +68,7 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_
             ]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    return _product_sums(examples, features).mapInArrow(judge, schema)
+    return _product_sums(examples, features).mapInArrow(run_tests, schema)
 
 
 def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:

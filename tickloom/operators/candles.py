@@ -98,8 +98,8 @@ def drop_late(pieces: DataFrame) -> DataFrame:
 
     Every pair keeps its own clock. A watermark would not do, since a backfill rewinds time for one pair after another.
     """
-    judged = _deadlines(_with_closing_trade(merge_pieces(pieces))).join(pieces, _WINDOW, "left")
-    return judged.where(~_is_late()).select(*pieces.columns)
+    timed = _deadlines(_with_closing_trade(merge_pieces(pieces))).join(pieces, _WINDOW, "left")
+    return timed.where(~_is_late()).select(*pieces.columns)
 
 
 def on_time_candles(pieces: DataFrame) -> DataFrame:

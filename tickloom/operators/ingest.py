@@ -32,7 +32,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     """Decode live frames such as ``{"data": [{"symbol": ..., "price": ..., "qty": ..., "timestamp": ...}]}``."""
     entries = _with_numbers(_entries(_open_frames(frames)), price_at="price", quantity_at="qty")
     texts = {"product_id": as_text(member("entry", "symbol")), "timestamp": as_text(member("entry", "timestamp"))}
-    return _judged(entries.withColumns(texts).withColumn("timestamp_ms", iso_to_epoch_ms("timestamp")))
+    return _with_reasons(entries.withColumns(texts).withColumn("timestamp_ms", iso_to_epoch_ms("timestamp")))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     entries = entries.withColumn("seconds", member("entry", 2, "string"))
     timed = entries.withColumn("micros", seconds_to_micros("seconds"))
     times = {"timestamp": epoch_to_iso("micros"), "timestamp_ms": floor_div("micros", 1_000)}
-    return _judged(timed.withColumns({"product_id": F.col("pair"), **times}))
+    return _with_reasons(timed.withColumns({"product_id": F.col("pair"), **times}))
 
 
 def trades_of(decoded: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def _with_numbers(entries: DataFrame, price_at: str | int, quantity_at: str | in
     return texts.withColumns({name: as_double(F.col(name)) for name in places})
 
 
-def _judged(entries: DataFrame) -> DataFrame:
+def _with_reasons(entries: DataFrame) -> DataFrame:
     is_unreadable = ~all_of(F.isnotnull(name) for name in REQUIRED_TRADE_FIELDS)
     return evaluated_once(entries, *REQUIRED_TRADE_FIELDS).select(
         "source",

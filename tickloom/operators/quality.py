@@ -24,7 +24,7 @@ Checks = Mapping[str, Column]
 
 
 def trade_checks(trades: DataFrame) -> Checks:
-    """What can be wrong with a trade. Its age is judged at ``received_ms``, so a replay gives the same verdicts."""
+    """What can be wrong with a trade. Its age is measured at ``received_ms``, so a replay gives the same verdicts."""
     time, received = F.col("timestamp_ms"), F.col("received_ms")
     return {
         "missing_field": ~is_complete(trades, REQUIRED_TRADE_FIELDS),

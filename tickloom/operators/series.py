@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import column
 from tickloom.operators.rows import evaluated_once
+from tickloom.schemas import BOOLEAN, INT, record
 from tickloom.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
@@ -30,6 +31,7 @@ _LANDMARKS_PER_BLOCK = 16
 
 BLOCK = "_block"
 _IS_LONG = "_is_long"
+BLOCK_ID = record(**{BLOCK: INT, _IS_LONG: BOOLEAN})
 
 _log = logging.getLogger(__name__)
 
@@ -106,8 +108,8 @@ class Series:
         return self.rows.drop(BLOCK, _IS_LONG)
 
     def to_blocks(self) -> DataFrame:
-        """The rows with the number of their block, which grows along a series."""
-        return self.rows.drop(_IS_LONG) if self.is_cut else self.rows.withColumn(BLOCK, F.lit(0))
+        """The rows with the columns of ``BLOCK_ID``. Block numbers grow along a series."""
+        return self.rows if self.is_cut else self.rows.withColumns({BLOCK: F.lit(0), _IS_LONG: F.lit(False)})
 
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))
@@ -130,7 +132,8 @@ class Series:
     @property
     def block_keys(self) -> tuple[str, ...]:
         """The columns that identify the rows which one task handles together."""
-        return (*self.keys, BLOCK) if self.is_cut else self.keys
+        # The flag tells no blocks apart, but Catalyst moves a filter below a window only if it is on partition columns.
+        return (*self.keys, BLOCK, _IS_LONG) if self.is_cut else self.keys
 
     def long_series(self) -> Series:
         """Only those series that were cut."""
@@ -189,8 +192,7 @@ class Series:
         return self._with_neighbours(reach, reads, step, ahead=True)
 
     def _window(self) -> WindowSpec:
-        # Catalyst moves a filter below a window only if it is on partition columns, hence the otherwise idle flag.
-        return Window.partitionBy(*self.block_keys, *([_IS_LONG] if self.is_cut else [])).orderBy(*self.order)
+        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
     def _accumulate(self, aggregates: Mapping[str, Running], up_to: int) -> Series:
         totals = {agg.total: name for name, agg in aggregates.items() if agg.total}
@@ -221,7 +223,7 @@ class Series:
     def _with_neighbours(self, reach: int, reads: Sequence[str], step: WindowStep, ahead: bool) -> Series:
         if not self.is_cut or reach == 0:
             return replace(self, rows=step(self.rows, self._window()))
-        borrowed = self._neighbours(reach, reads, ahead).withColumns({_IS_LONG: F.lit(True), "_borrowed": F.lit(True)})
+        borrowed = self._neighbours(reach, reads, ahead).withColumn("_borrowed", F.lit(True))
         rows = step(self.rows.unionByName(borrowed, allowMissingColumns=True), self._window())
         return replace(self, rows=rows.where(F.isnull("_borrowed")).drop("_borrowed"))
 

@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType
 from tickloom.operators.periods import Indicators
 from tickloom.operators.recurrences import Memory, Recurrences
 from tickloom.operators.rows import cogroup, spread
-from tickloom.operators.series import BLOCK, Series
-from tickloom.schemas import DOUBLE, INT, LONG, record
+from tickloom.operators.series import BLOCK, BLOCK_ID, Series
+from tickloom.schemas import DOUBLE, LONG, record
 
 MEMORY = record(candles=LONG, closes=ArrayType(DOUBLE), levels=ArrayType(DOUBLE))
 _HEAD = record(head_close=ArrayType(DOUBLE), head_volume=ArrayType(DOUBLE))
@@ -42,14 +42,14 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
     Only rows marked ``is_closed`` enter a memory.
     """
     recurrences, keys = Recurrences(chosen), list(series.keys)
-    schema = record(series.rows.select(*keys).schema, record(**{BLOCK: INT}), MEMORY)
+    schema = record(series.rows.select(*keys).schema, BLOCK_ID, MEMORY)
     memory_type, digest_type = to_arrow_schema(schema), to_arrow_schema(record(schema, _HEAD))
     ascending = [(name, "ascending") for name in series.order]
 
     def digest(block: pa.Table) -> pa.Table:
         closed = block.filter(block["is_closed"]).sort_by(ascending)
         close, volume, rest = recurrences.digest(closed["close"].to_numpy(), closed["volume"].to_numpy())
-        place = {name: block[name][0].as_py() for name in [*keys, BLOCK]}
+        place = {name: block[name][0].as_py() for name in [*keys, *BLOCK_ID.names]}
         head = {"head_close": close, "head_volume": volume}
         return pa.Table.from_pylist([place | head | rest._asdict()], digest_type)
 
@@ -66,7 +66,7 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
 
     digests = (
         series.to_blocks()
-        .select(*keys, BLOCK, *series.order, "close", "volume", "is_closed")
+        .select(*keys, *BLOCK_ID.names, *series.order, "close", "volume", "is_closed")
         .groupBy(*series.block_keys)
         .applyInArrow(digest, record(schema, _HEAD))
     )

@@ -65,7 +65,7 @@ def rank_model_candidates(spark: SparkSession, data_dir: str, output: str | None
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model version against the baseline, and whether it deserves promotion."""
     test_rows = examples.held_out(split_examples(spark, data_dir))
-    return scoring.judge_versions(test_rows, read_table(spark, data_dir, "model_registry"))
+    return scoring.evaluate_versions(test_rows, read_table(spark, data_dir, "model_registry"))
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -11,7 +12,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-TEXT, DOUBLE, LONG, INT = StringType(), DoubleType(), LongType(), IntegerType()
+TEXT, DOUBLE, LONG, INT, BOOLEAN = StringType(), DoubleType(), LongType(), IntegerType(), BooleanType()
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 OHLCV_COLUMNS = (*PRICE_COLUMNS, "volume")

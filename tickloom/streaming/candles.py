@@ -39,8 +39,8 @@ def publish_candles(
     def handle(batch: Batch) -> None:
         service.report("trades", quality.flag_trades(batch.rows).where(~F.col("is_valid")), batch)
         pieces = open_candles.continued_by(batch)
-        current = candles.revisions(candles.drop_late(pieces)) if every_trade else candles.on_time_candles(pieces)
-        with cached(current.select(*candles.PIECE.names)) as current:
+        built = candles.revisions(candles.drop_late(pieces)) if every_trade else candles.on_time_candles(pieces)
+        with cached(built.select(*candles.PIECE.names)) as current:
             changed = current.where(F.col("seq") > CARRIED_SEQ)
             service.report("candles", quality.flag_candles(changed).where(~F.col("is_valid")), batch)
             topic.append(messages.encode(changed, CANDLE_COLUMNS), batch.label)
