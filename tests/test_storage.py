@@ -48,6 +48,13 @@ def test_a_rerun_leaves_one_row_per_key_and_foreign_files_alone(spark, tmp_path)
     assert (output / "candle_seconds=300/day=2025-03-14").is_dir() and (output / "_notes.txt").exists()
 
 
+def test_a_table_is_created_once_even_in_a_prepared_folder(spark, tmp_path):
+    hourly = PartitionedTable(str(tmp_path), CANDLE, by_hour)
+    for close in (1.0, 2.0):
+        hourly.create_if_absent(table(spark, "candle_updates", [candle(0, close)]))
+    assert [row.close for row in hourly.read(spark).collect()] == [1]
+
+
 def test_only_touched_partitions_are_read(spark, tmp_path):
     hourly = PartitionedTable(f"{tmp_path}/table", CANDLE, by_hour)
     stored = [candle(minute, float(minute)) for minute in (0, 1, 60, DAY)]

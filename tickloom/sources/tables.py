@@ -86,8 +86,10 @@ class PartitionedTable:
     layout: Layout
 
     def create_if_absent(self, rows: DataFrame) -> None:
-        """Create the table with these rows. An existing table stays as it is."""
-        write_once(self._with_partitions(rows), self.path, list(self.layout()))
+        """Create the table with these rows. A table that has rows stays as it is; an empty folder is filled."""
+        is_created = write_once(self._with_partitions(rows), self.path, list(self.layout()))
+        if not is_created and self.read(rows.sparkSession).isEmpty():
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of every partition that they fall in."""
