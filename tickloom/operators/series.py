@@ -89,10 +89,12 @@ class Series:
     is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_block: int | None = None
+    ) -> Series:
         """Look for long series in the key and order columns alone, and assign their rows to blocks."""
         keys, order = tuple(keys), tuple(order)
-        starts = _block_starts(rows, keys, order)
+        starts = _block_starts(rows, keys, order, rows_per_block or block_rows(rows.sparkSession))
         if starts.isEmpty():
             return cls(rows, keys, order, is_cut=False)
         starts = materialize(starts)
@@ -246,13 +248,12 @@ class Series:
         return edges.withColumn("_edge", F.slice(nearest_first, 1, reach)).select(*self.block_keys, F.inline("_edge"))
 
 
-def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], target: int) -> DataFrame:
     """The rows at which a series starts a new block, numbered from 1 in ``_cut``. Short series have none.
 
     As in a sample sort, boundaries are chosen among landmark rows, so they follow the data however it is spread.
     Landmarks are picked by hash, which gives the same ones when a task is retried.
     """
-    target = block_rows(rows.sparkSession)
     per_block = min(_LANDMARKS_PER_BLOCK, target)
     is_landmark = F.pmod(F.xxhash64(*keys, *order), F.lit(target // per_block)) == 0
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
