@@ -19,6 +19,8 @@ from tickloom.llm.words import Words, as_objects, bounds_of, code_points, keep_o
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
+# Names and loan words are new to any model, so this share of unseen subwords never counts against a text.
+_TOLERATED_NOVELTY = 0.1
 _BUCKET_BITS = 18
 _NO_SUBWORD = 2**_BUCKET_BITS
 # 2^32 divided by the golden ratio.
@@ -190,5 +192,5 @@ def _calibrate(model: LanguageModel, passages: Words, classes: np.ndarray, preci
     scale, growth = min(grid, key=lambda pair: log_loss(scaled(*pair), classes))
     scores = softmax(scaled(scale, growth)).max(axis=1)
     min_score = acceptance_threshold(scores, logits.argmax(axis=1) == classes, precision)
-    min_familiar = float(np.quantile(familiar, 1 - precision))
-    return replace(model, scale=scale, growth=growth, min_score=min_score, min_familiar=min(min_familiar, 0.9))
+    min_familiar = min(float(np.quantile(familiar, 1 - precision)), 1 - _TOLERATED_NOVELTY)
+    return replace(model, scale=scale, growth=growth, min_score=min_score, min_familiar=min_familiar)

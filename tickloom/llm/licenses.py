@@ -48,12 +48,16 @@ class LicenseModel:
 
 
 def fit_license_model(
-    notices: Sequence[tuple[str, str]] | None = None, examples_per_family: int = 160, seed: int = 0
+    notices: Sequence[tuple[str, str]] | None = None,
+    examples_per_family: int = 160,
+    precision: float = 0.97,
+    seed: int = 0,
 ) -> LicenseModel:
     """Fit on at most ``MAX_TEMPLATES`` labelled ``(family, text)`` templates, by default the built-in ones.
 
     Examples are templates with words left out and stray words added. Those of the unknown class are stray words alone
-    and sentences that merely sound like notices. A fifth of all is held out to calibrate the probabilities.
+    and sentences that merely sound like notices. A fifth of all is held out to calibrate the probabilities, and
+    the least of them that gives the wanted ``precision``. A paragraph below that is unknown too.
     """
     notices = standard_notices() if notices is None else notices
     if not 0 < len(notices) <= MAX_TEMPLATES:
@@ -78,9 +82,9 @@ def fit_license_model(
     weights, intercepts = _fit_softmax(features[~is_held_out], classes[~is_held_out], len(families))
     logits, truth = features[is_held_out] @ weights + intercepts, classes[is_held_out]
     scale = min(np.geomspace(0.25, 4, 33), key=lambda factor: log_loss(logits * factor, truth))
-    threshold = acceptance_threshold(softmax(logits * scale).max(axis=1), logits.argmax(axis=1) == truth, 0.9)
+    threshold = acceptance_threshold(softmax(logits * scale).max(axis=1), logits.argmax(axis=1) == truth, precision)
     scaled = [(values * scale).round(4).tolist() for values in (weights.T, intercepts)]
-    return LicenseModel(families, ngrams, *scaled, [*templates, []], min(threshold, 0.5))
+    return LicenseModel(families, ngrams, *scaled, [*templates, []], threshold)
 
 
 def find_license_notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
