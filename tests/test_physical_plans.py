@@ -28,10 +28,10 @@ def test_candles_are_combined_before_their_only_shuffle(plan_of, job):
     assert plan.count("Exchange") == 1 and plan.count(" HashAggregate") == 2 and "Sort" not in plan
 
 
-@pytest.mark.parametrize("job", [ingest.decode_trade_frames, ingest.decode_trade_pages])
-def test_payloads_are_parsed_once_and_not_shuffled(plan_of, job):
+@pytest.mark.parametrize(("job", "levels"), [(ingest.decode_trade_frames, 3), (ingest.decode_trade_pages, 4)])
+def test_payloads_are_parsed_once_per_level_and_not_shuffled(plan_of, job, levels):
     plan = plan_of(job)
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    assert plan.count("from_json") == levels and "Exchange" not in plan
 
 
 def test_filters_and_projections_reach_the_scan(plan_of):

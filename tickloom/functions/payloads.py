@@ -1,10 +1,12 @@
 """Forgiving access to JSON payloads: a broken payload gives null, and a broken value spoils only its own field.
 
-A payload is parsed once into raw fields. A field declared as ``string`` keeps the text of any value, quoted or not,
-which suits numbers. A field declared as ``variant`` also keeps the JSON type and tells a null from an absent key.
+A payload is opened one level at a time into *raw values*, which are texts. Reading a value as text cannot fail,
+whatever it holds, and of a repeated key the last value counts. It would lose the value's type, though, so the payload
+is marked first: every string gains an apostrophe in front. A null, and a number with more decimals than a double is
+sure to keep, become strings with the apostrophe behind, so a null differs from an absent key and no digit is lost.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,47 +16,88 @@ from tickloom.functions.numbers import column, finite
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+_MARK = "'"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_MARKABLE = rf'"({_STRING_BODY})"|(?<![\w.+-])(null|-?(?:0|[1-9]\d*+)\.\d{{7,}}+)(?=\s*+[,\]}}])'
+_MARKED = rf'("){_MARK}({_STRING_BODY}")|"([\w.-]++){_MARK}"'
+_DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
+_NUMBER = rf"\A(?:{_MARK}{_DECIMAL}|{_DECIMAL}{_MARK}?)\z"
 
-def raw_fields(fields: Mapping[str, str]) -> str:
-    """The type of a JSON object with the given keys and raw types."""
-    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in fields.items()) + ">"
+# The raw values that say nothing: empty containers and text, null, false and zero.
+_EMPTY = ("[]", "{}", _MARK, f"null{_MARK}", "false", "0")
 
 
-def parse_enclosed(payload: Column | str, body_type: str) -> Column:
-    """Parse a payload inside an enclosing object, for ``enclosed_body`` to unpack.
+def parse_enclosed(payload: Column | str, keys: Sequence[str]) -> Column:
+    """Parse a payload together with an end marker that follows it, for ``enclosed_body`` to unpack.
 
-    Spark's parser stops at the end of the first value. The enclosure makes it read on, so that text after the
-    object, such as a second message, is noticed.
+    Spark's parser stops after the first value. The enclosure makes it read on, so that any text after the object is
+    noticed. A payload cannot forge the enclosure's keys, as all of its own are marked.
     """
-    enclosed = F.concat(F.lit('{"body":'), column(payload), F.lit(',"ended":true}'))
-    return F.from_json(enclosed, f"body {body_type}, ended boolean, corrupt string", _PARSER_OPTIONS)
+    marked = F.regexp_replace(payload, _MARKABLE, f'"$2{_MARK}$1"')
+    enclosed = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":true}]}'))
+    schema = f"`values` array<struct<{_fields(keys)}, `end`: boolean>>, corrupt string"
+    return F.from_json(enclosed, schema, _PARSER_OPTIONS)
 
 
 def enclosed_body(parsed: Column) -> Column:
-    """The payload's fields, or null unless the payload was exactly one JSON object."""
-    return F.when(parsed["ended"] & parsed["corrupt"].isNull(), parsed["body"])
+    """The payload's members, or null unless the payload was exactly one JSON object."""
+    return F.when(F.get(parsed["values"], 1)["end"] & parsed["corrupt"].isNull(), F.get(parsed["values"], 0))
 
 
-def member(value: Column | str, key: str | int, raw_type: str = "variant") -> Column:
-    """The raw value under a key of a variant object or at an index of a variant array; null if there is none."""
-    return F.try_variant_get(value, f"$[{key}]" if isinstance(key, int) else f"$.{key}", raw_type)
+def members(value: Column, keys: Sequence[str]) -> Column:
+    """The given members of a raw object; null for any other value."""
+    return F.from_json(F.when(value.startswith("{"), value), f"struct<{_fields(keys)}>")
+
+
+def member(opened: Column | str, key: str) -> Column:
+    """One raw value among an object's members; null if the key is absent."""
+    return column(opened)[f"{_MARK}{key}"]
+
+
+def all_members(value: Column) -> Column:
+    """All members of a raw object, for ``member_named``; null for any other value."""
+    return F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
+
+
+def member_named(opened: Column, key: Column) -> Column:
+    """The raw value under a key that differs from row to row."""
+    matches = F.filter(F.map_entries(opened), lambda entry: entry["key"] == F.concat(F.lit(_MARK), key))
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
+def elements(value: Column) -> Column:
+    """The raw elements of a raw array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+
+
+def is_filled(value: Column) -> Column:
+    """Whether a raw value says anything."""
+    return ~value.isin(*_EMPTY)
+
+
+def as_written(value: Column) -> Column:
+    """A raw value without its marks, for reports."""
+    return F.coalesce(as_text(value), F.rtrim(F.regexp_replace(value, _MARKED, "$1$2$3"), F.lit(_MARK)))
 
 
 def as_text(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A raw value's text if it is a JSON string, else null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+
+
+def as_digits(value: Column) -> Column:
+    """The text of a raw value's decimal number, quoted or not, else null."""
+    return F.when(value.rlike(_NUMBER), F.trim(value, F.lit(_MARK)))
 
 
 def as_double(value: Column) -> Column:
     """A raw value's finite number, quoted or not, else null."""
-    text = value.cast("string")
-    # Spark's cast also accepts Java's suffixed literals such as "1d"; a letter sorts above every digit.
-    return finite(F.when(F.substring(text, -1, 1) <= "9", text).try_cast("double"))
+    return finite(as_digits(value).try_cast("double"))
 
 
 def as_integer(value: Column, kind: DataType | str = "long") -> Column:
     """A raw value's whole number, quoted or not, with every digit kept; null if it has a fraction or is too large."""
-    number = value.cast("string").try_cast("decimal(38, 18)")
+    number = as_digits(value).try_cast("decimal(38, 18)")
     return F.when(number == F.floor(number), number.try_cast(kind))
 
 
@@ -68,3 +111,7 @@ def as_type(value: Column, kind: DataType) -> Column:
 def to_object(*fields: Column | str, keep_nulls: bool = False) -> Column:
     """A one-line JSON object of the named columns."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()})
+
+
+def _fields(keys: Sequence[str]) -> str:
+    return ", ".join(f"`{_MARK}{key}`: string" for key in keys)

@@ -4,11 +4,11 @@ Decoding gives one row per array entry or rejected payload. ``reason`` is null f
 there is none, so a single pass feeds both the trade feed and the report on what was skipped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import payloads
 from tickloom.functions.numbers import all_of, floor_div
-from tickloom.functions.payloads import as_double, as_integer, as_text, member, raw_fields
 from tickloom.functions.times import DAY_MS, SECOND_MS, epoch_to_iso, iso_to_epoch_ms, seconds_to_micros
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.quality import REQUIRED_TRADE_FIELDS, normalize_pairs
@@ -20,8 +20,7 @@ from tickloom.sources.scratch import materialize
 HISTORY, LIVE = "history", "live"
 BAD_ENTRY = "bad_entry"
 
-# The JSON values with which a page says that nothing went wrong.
-_NO_ERROR = ("[]", "{}", '""', "null", "false", "0")
+_FRAME_KEYS = ("symbol", "price", "qty", "timestamp")
 
 _NS_PER_MS = 1_000_000
 # A backfill has caught up once its cursor is less than this far behind the clock.
@@ -30,16 +29,17 @@ _CAUGHT_UP_MS = SECOND_MS
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Decode live frames such as ``{"data": [{"symbol": ..., "price": ..., "qty": ..., "timestamp": ...}]}``."""
-    entries = _with_numbers(_entries(_open_frames(frames)), price_at="price", quantity_at="qty")
-    texts = {"product_id": as_text(member("entry", "symbol")), "timestamp": as_text(member("entry", "timestamp"))}
-    return _with_reasons(entries.withColumns(texts).withColumn("timestamp_ms", iso_to_epoch_ms("timestamp")))
+    entries = _with_costly(_entries(_open_frames(frames)), "fields", payloads.members(F.col("entry"), _FRAME_KEYS))
+    symbol, price, quantity, time = (payloads.member("fields", key) for key in _FRAME_KEYS)
+    texts = entries.withColumns({"product_id": payloads.as_text(symbol), "timestamp": payloads.as_text(time)})
+    return _with_reasons(texts.withColumns({**_numbers(price, quantity), "timestamp_ms": iso_to_epoch_ms("timestamp")}))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Decode history pages such as ``{"error": [], "result": {PAIR: [[price, quantity, seconds]], "last": ...}}``."""
-    entries = _with_numbers(_entries(_open_pages(pages)), price_at=0, quantity_at=1)
-    entries = entries.withColumn("seconds", member("entry", 2, "string"))
-    timed = entries.withColumn("micros", seconds_to_micros("seconds"))
+    entries = _with_costly(_entries(_open_pages(pages)), "fields", payloads.elements(F.col("entry")))
+    price, quantity, seconds = (F.get("fields", place) for place in range(3))
+    timed = entries.withColumns({**_numbers(price, quantity), "micros": seconds_to_micros(payloads.as_digits(seconds))})
     times = {"timestamp": epoch_to_iso("micros"), "timestamp_ms": floor_div("micros", 1_000)}
     return _with_reasons(timed.withColumns({"product_id": F.col("pair"), **times}))
 
@@ -123,8 +123,8 @@ def feed_handover(history: DataFrame, live: DataFrame) -> DataFrame:
 def _open_frames(frames: DataFrame) -> DataFrame:
     """Frames other than heartbeats, each with its ``entries`` or the ``reason`` why it has none."""
     is_heartbeat = F.col("payload").contains("heartbeat").eqNullSafe(True)
-    parsed = with_json_body(frames.where(~is_heartbeat), raw_fields({"data": "variant"}))
-    opened = evaluated_once(parsed.withColumn("entries", F.col("body.data").try_cast("array<variant>")), "entries")
+    parsed = with_json_body(frames.where(~is_heartbeat), ["data"])
+    opened = _with_costly(parsed, "entries", payloads.elements(payloads.member("body", "data")))
     return opened.withColumns(
         {
             "source": F.lit(LIVE),
@@ -136,19 +136,19 @@ def _open_frames(frames: DataFrame) -> DataFrame:
 
 def _open_pages(pages: DataFrame) -> DataFrame:
     """Pages, each with its ``entries`` and ``cursor_ns`` or the ``reason`` why it is rejected."""
-    parsed = with_json_body(pages, raw_fields({"error": "variant", "result": "variant"}))
-    result = F.col("body.result")
-    of_pair = F.try_element_at(result.try_cast("map<string, variant>"), F.col("pair"))
-    has_error = ~F.to_json("body.error").isin(*_NO_ERROR)
+    parsed = with_json_body(pages, ["error", "result"])
+    parsed = _with_costly(parsed, "result", payloads.all_members(payloads.member("body", "result")))
+    result = F.col("result")
+    opened = _with_costly(parsed, "entries", payloads.elements(payloads.member_named(result, F.col("pair"))))
+    has_error = payloads.is_filled(payloads.member("body", "error"))
     reason = F.when(F.isnull("body"), "bad_json").when(has_error, "api_error").when(F.isnull("entries"), "missing_pair")
-    opened = evaluated_once(parsed.withColumn("entries", of_pair.try_cast("array<variant>")), "entries")
     return opened.withColumns(
         {
             "source": F.lit(HISTORY),
             "number": F.col("page_no"),
             "received_ms": F.lit(None).cast("long"),
             "reason": reason,
-            "cursor_ns": as_integer(member(result, "last")),
+            "cursor_ns": payloads.as_integer(payloads.member_named(result, F.lit("last"))),
         }
     )
 
@@ -162,10 +162,12 @@ def _entries(opened: DataFrame) -> DataFrame:
     return slim.select("*", F.posexplode_outer("entries").alias("position", "entry"))
 
 
-def _with_numbers(entries: DataFrame, price_at: str | int, quantity_at: str | int) -> DataFrame:
-    places = {"price": price_at, "quantity": quantity_at}
-    texts = entries.withColumns({name: member("entry", place, "string") for name, place in places.items()})
-    return texts.withColumns({name: as_double(F.col(name)) for name in places})
+def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    return evaluated_once(rows.withColumn(name, value), name)
+
+
+def _numbers(price: Column, quantity: Column) -> dict[str, Column]:
+    return {"price": payloads.as_double(price), "quantity": payloads.as_double(quantity)}
 
 
 def _with_reasons(entries: DataFrame) -> DataFrame:
@@ -177,5 +179,5 @@ def _with_reasons(entries: DataFrame) -> DataFrame:
         "received_ms",
         *TRADE.names,
         F.coalesce("reason", F.when(is_unreadable, BAD_ENTRY)).alias("reason"),
-        F.coalesce("payload", F.when(is_unreadable, F.col("entry").cast("string"))).alias("payload"),
+        F.coalesce("payload", F.when(is_unreadable, payloads.as_written(F.col("entry")))).alias("payload"),
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.payloads import as_type, raw_fields, to_object
+from tickloom.functions.payloads import as_type, member, to_object
 from tickloom.operators.quality import candle_checks, names_that_apply, passes
 from tickloom.operators.rows import double_columns, evaluated_once, null_non_finite, with_json_body
-from tickloom.schemas import CANDLE_COLUMNS, OHLCV_COLUMNS, TEXT
+from tickloom.schemas import CANDLE_COLUMNS, OHLCV_COLUMNS
 
 SCHEMA_VERSION = "1.0"
 
@@ -20,13 +20,10 @@ def decode(messages: DataFrame, schema: StructType, required_keys: Sequence[str]
     ``is_malformed`` marks payloads that are not a JSON object, and only those keep their ``payload``. With
     ``required_keys``, ``missing_keys`` lists those that the object lacks; a key that holds null is not lacking.
     """
-    raw_types = {
-        field.name: "variant" if field.dataType == TEXT or field.name in required_keys else "string" for field in schema
-    }
-    raw = with_json_body(messages, raw_fields(raw_types)).select("*", F.inline(F.array("body")))
-    fields = {field.name: as_type(F.col(field.name), field.dataType) for field in schema}
+    raw = evaluated_once(with_json_body(messages, schema.names), "body")
+    fields = {field.name: as_type(member("body", field.name), field.dataType) for field in schema}
     if required_keys:
-        fields["missing_keys"] = names_that_apply({key: F.isnull(key) for key in required_keys})
+        fields["missing_keys"] = names_that_apply({key: member("body", key).isNull() for key in required_keys})
     verdict = {"is_malformed": F.isnull("body"), "payload": F.when(F.isnull("body"), F.col("payload"))}
     decoded = raw.withColumns({**fields, **verdict}).drop("body")
     return evaluated_once(decoded, "is_malformed", *double_columns(decoded)).select(*decoded.columns)

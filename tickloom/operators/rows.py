@@ -70,7 +70,7 @@ def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def with_json_body(rows: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body``: the raw fields of ``payload``, or null unless the payload is exactly one JSON object."""
-    parsed = evaluated_once(rows.withColumn("_parsed", parse_enclosed("payload", body_type)), "_parsed")
+def with_json_body(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``body``: those members of ``payload``, or null unless the payload is exactly one JSON object."""
+    parsed = evaluated_once(rows.withColumn("_parsed", parse_enclosed("payload", keys)), "_parsed")
     return parsed.withColumn("body", enclosed_body(F.col("_parsed"))).drop("_parsed")
