@@ -3,7 +3,7 @@ from bisect import bisect_left, bisect_right
 
 import numpy as np
 
-from tests.builders import INF, NAN, candle, land, table, trade
+from tests.builders import INF, NAN, candle, land, market, table, trade
 from tests.compare import data_dir, records, run_sql
 from tickloom.operators.alerts import feature_alerts
 from tickloom.operators.examples import in_time_order
@@ -71,7 +71,7 @@ def test_alerts_find_what_was_planted_and_nothing_else(spark, any_blocks):
         )
         for minute, level in zip(minutes, walk)
     ]
-    series = in_time_order(table(spark, "technical_indicators", [*rows, *(row | {"pair": "FEW"} for row in rows[:20])]))
+    series = in_time_order(table(spark, "technical_indicators", rows))
 
     found = feature_alerts(series, ["close", "volume", "window_start_ms", "sma_7", "rsi_7", "obv"])
 
@@ -84,3 +84,16 @@ def test_alerts_find_what_was_planted_and_nothing_else(spark, any_blocks):
         ("sma_7", "redundant", "close"),
         ("window_start_ms", "non_stationary", None),
     ]
+
+
+def test_short_pairs_and_first_rows_count_for_alerts(spark, tmp_path):
+    short = [row | {"obv": 5.0, "sma_7": 2 * row["close"]} for row in market("SHORT/USD", 15)]
+    settling = [row | {"obv": obv} for row, obv in zip(market("LONG/USD", 100), [100.0, 200.0, *[5.0] * 98])]
+    data = land(tmp_path, "technical_indicators", short + settling + market("ONE/USD", 6))
+
+    found = {tuple(row) for row in profiles.series_alerts(spark, data).drop("statistic", "threshold").collect()}
+
+    assert {("SHORT/USD", "obv", "constant", None), ("SHORT/USD", "sma_7", "redundant", "close")} < found
+    assert {("SHORT/USD", "close", "untested", test) for test in ("non_stationary", "seasonal")} < found
+    assert not [row for row in found if row[0] == "LONG/USD" and row[2] in ("constant", "untested")]
+    assert [row[2] for row in found if row[0] == "ONE/USD"] == ["constant"] * 22

@@ -20,9 +20,6 @@ from tickloom.schemas import DOUBLE, FEATURES, TEXT, record
 
 ALERT = record(column_name=TEXT, alert=TEXT, statistic=DOUBLE, threshold=DOUBLE, detail=TEXT)
 
-# Below this many rows the tests say little, and a pair gets no alerts.
-MIN_ROWS = 30
-
 # The 5 percent critical value of the Dickey-Fuller test with a constant, as a polynomial in 1 / n (MacKinnon, 2010).
 UNIT_ROOT_CRITICAL = (-2.86154, -2.8903, -4.234)
 
@@ -46,7 +43,9 @@ REDUNDANT_CORRELATION = 0.9
 _NEGLIGIBLE = 1e-9
 
 
-def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_seconds: int = 60) -> DataFrame:
+def feature_alerts(
+    examples: Series, features: Sequence[str] = FEATURES, candle_seconds: int = 60, min_unit_root_rows: int = 20
+) -> DataFrame:
     """One row per pair, feature and ``alert``, with the ``statistic`` that crossed its ``threshold``.
 
     - ``constant``: the feature has one value. It gets no other alert.
@@ -54,6 +53,9 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_
     - ``seasonal``: a sine wave over the calendar cycle named in ``detail`` explains much of the detrended variance.
       Phases come from window times, so gaps in a series do no harm.
     - ``redundant``: the feature is strongly correlated with the one named in ``detail``.
+    - ``untested``: the pair has fewer rows than the test named in ``detail`` needs. The other tests still apply.
+
+    Every test uses all rows. The first two of a series enter the Dickey-Fuller test only as the past of later ones.
     """
     keys = list(examples.keys)
     schema = record(examples.rows.select(*keys).schema, ALERT)
@@ -64,7 +66,7 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_
             found = [
                 pair | dict(zip(ALERT.names, alert))
                 for pair, sums in zip(batch.select(keys).to_pylist(), batch["sums"])
-                for alert in _alerts(sums.values.to_numpy(), features, candle_seconds)
+                for alert in _alerts(sums.values.to_numpy(), features, candle_seconds, min_unit_root_rows)
             ]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
@@ -72,12 +74,17 @@ def feature_alerts(examples: Series, features: Sequence[str] = FEATURES, candle_
 
 
 def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
-    """Per pair, the sums of all products of: one, time, the waves, the features, their steps and the steps before."""
+    """Per pair, the sums of all products of: one, time, the waves, the features, their steps and the steps before.
+
+    They come twice: over all rows, and over those that have two rows before them.
+    """
     keys = list(examples.keys)
     schema = record(examples.rows.select(*keys).schema, sums=ArrayType(DOUBLE))
 
     def with_past(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("recent", F.concat("values", *(F.lag("values", lag).over(window) for lag in (1, 2))))
+        past = F.concat(*(F.lag("values", lag).over(window) for lag in (1, 2)))
+        recent = F.concat("values", F.coalesce(past, F.concat("values", "values")))
+        return rows.withColumns({"recent": recent, "has_past": past.isNotNull()})
 
     def summarize(block: pa.Table) -> pa.Table:
         recent = block["recent"].combine_chunks().flatten().to_numpy().reshape(len(block), 3, -1)
@@ -85,49 +92,62 @@ def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
         angles = 2 * np.pi * now[:, :1] / np.array(list(CYCLES_MS.values()))
         parts = [np.ones(len(block)), now[:, 0], np.sin(angles), np.cos(angles)]
         columns = np.column_stack([*parts, now[:, 1:], (now - previous)[:, 1:], (previous - before)[:, 1:]])
-        return block.select(keys).slice(0, 1).append_column("sums", pa.array([(columns.T @ columns).ravel()]))
+        lagged = columns[block["has_past"].to_numpy()]
+        sums = np.ravel([columns.T @ columns, lagged.T @ lagged])
+        return block.select(keys).slice(0, 1).append_column("sums", pa.array([sums]))
 
     # Measured from its least value, a column keeps its precision, and a constant one is exactly 0.
     names = ["window_start_ms", *features]
     shifted = examples.totals(**{f"least_{name}": F.min(name) for name in names}).with_columns(
         values=F.expr(f"array({', '.join(f'double({name} - least_{name})' for name in names)})")
     )
-    rows = shifted.looking_back(2, ["values"], with_past).rows.where(F.isnotnull("recent"))
-    sums = rows.select(*examples.block_keys, "recent").groupBy(*examples.block_keys).applyInArrow(summarize, schema)
+    rows = shifted.looking_back(2, ["values"], with_past).rows.select(*examples.block_keys, "recent", "has_past")
+    sums = rows.groupBy(*examples.block_keys).applyInArrow(summarize, schema)
     return sum_vectors(sums, keys, "sums") if examples.is_cut else sums
 
 
-def _alerts(sums: np.ndarray, features: Sequence[str], candle_seconds: int) -> Iterator[tuple]:
-    first_feature = 2 + 2 * len(CYCLES_MS)
-    products = sums.reshape(first_feature + 3 * len(features), -1)
-    rows = products[0, 0]
-    if rows < MIN_ROWS:
-        return
+def _covariance(products: np.ndarray) -> np.ndarray:
+    """The covariances that sums of products imply, with those of a column that does not vary set to 0."""
+    rows = max(products[0, 0], 1)
     covariance = products / rows - np.outer(products[0], products[0]) / rows**2
     varies = np.diag(covariance) > _NEGLIGIBLE * np.diag(products) / rows
-    covariance *= np.outer(varies, varies)
+    return np.where(np.outer(varies, varies), covariance, 0)
+
+
+def _alerts(sums: np.ndarray, features: Sequence[str], candle_seconds: int, min_unit_root_rows: int) -> Iterator[tuple]:
+    first_feature = 2 + 2 * len(CYCLES_MS)
+    products, lagged_products = sums.reshape(2, first_feature + 3 * len(features), -1)
+    rows, steps = products[0, 0], max(lagged_products[0, 0], 4)
+    covariance, lagged = _covariance(products), _covariance(lagged_products)
+    varies = np.diag(covariance) > 0
     axes = np.eye(len(covariance))
-    critical = sum(factor / rows**power for power, factor in enumerate(UNIT_ROOT_CRITICAL))
+    critical = sum(factor / steps**power for power, factor in enumerate(UNIT_ROOT_CRITICAL))
+    visible_ms = [length_ms for length_ms in CYCLES_MS.values() if 2 * candle_seconds * 1000 < length_ms]
+    min_seasonal_rows = MIN_CYCLES * min(visible_ms) / (candle_seconds * 1000)
     cycles = {
         name: axes[[2 + index, 2 + len(CYCLES_MS) + index]]
         for index, (name, length_ms) in enumerate(CYCLES_MS.items())
-        if 2 * candle_seconds * 1000 < length_ms <= rows * candle_seconds * 1000 / MIN_CYCLES
+        if min(visible_ms) <= length_ms <= rows * candle_seconds * 1000 / MIN_CYCLES
     }
 
     for own, name in enumerate(features, first_feature):
-        if not varies[own]:
+        if products[own, own] == 0:
             yield name, "constant", 1.0, 1.0, None
             continue
 
         value, step, earlier_step = axes[own :: len(features)]
-        share, (slope,) = _explained(covariance, step, [value - step], earlier_step)
-        unit_root = np.sign(slope) * np.sqrt((rows - 3) * share / max(1 - share, _NEGLIGIBLE))
-        if unit_root > critical:
+        share, (slope,) = _explained(lagged, step, [value - step], earlier_step)
+        unit_root = np.sign(slope) * np.sqrt((steps - 3) * share / max(1 - share, _NEGLIGIBLE))
+        if rows < min_unit_root_rows:
+            yield name, "untested", rows, float(min_unit_root_rows), "non_stationary"
+        elif unit_root > critical:
             yield name, "non_stationary", unit_root, critical, None
 
         shares = [(_explained(covariance, value, waves, axes[1])[0], cycle) for cycle, waves in cycles.items()]
         share, cycle = max(shares, default=(0.0, None))
-        if share >= SEASONAL_SHARE:
+        if not cycles:
+            yield name, "untested", rows, min_seasonal_rows, "seasonal"
+        elif share >= SEASONAL_SHARE:
             yield name, "seasonal", share, SEASONAL_SHARE, cycle
 
         likeness = [
