@@ -232,20 +232,19 @@ class Series:
     def _neighbours(self, reach: int, reads: Sequence[str], ahead: bool) -> DataFrame:
         """For every block, copies of the ``reach`` rows next to it, which may come from several short blocks."""
         direction = F.asc if ahead else F.desc
-        from_edge = Window.partitionBy(*self.block_keys).orderBy(*map(direction, self.order))
-        edges = (
-            self.rows.where(_IS_LONG)
-            .withColumn("_from_edge", F.row_number().over(from_edge))
-            .where(F.col("_from_edge") <= reach)
-            .groupBy(*self.block_keys)
-            .agg(F.collect_list(F.struct(*dict.fromkeys([*self.order, *reads]))).alias("_edge"))
-        )
+        long_rows = self.rows.where(_IS_LONG)
         outward = Window.partitionBy(*self.keys).orderBy(direction(BLOCK))
-        edges = edges.withColumn("_offset", F.sum(F.size("_edge")).over(outward) - F.size("_edge"))
-        # An edge has at most ``reach`` rows, so the edges that hold the next ``reach`` start within twice that.
-        beyond = Window.partitionBy(*self.keys).orderBy("_offset").rangeBetween(1, 2 * reach)
-        nearest_first = F.sort_array(F.flatten(F.collect_list("_edge").over(beyond)), asc=ahead)
-        return edges.withColumn("_edge", F.slice(nearest_first, 1, reach)).select(*self.block_keys, F.inline("_edge"))
+        place = {"_start": F.sum("count").over(outward) - F.col("count"), "_borrower": F.lag(BLOCK).over(outward)}
+        blocks = long_rows.groupBy(*self.block_keys).count().withColumns(place)
+        # Only counts meet in one task. A block lends to each one that ends less than ``reach`` rows before its start.
+        in_reach = Window.partitionBy(*self.keys).orderBy("_start").rangeBetween(1 - reach, 0)
+        loans = F.collect_list(F.struct("_borrower", F.col("_start").alias("_border"))).over(in_reach).alias("_loans")
+        from_edge = F.row_number().over(Window.partitionBy(*self.block_keys).orderBy(*map(direction, self.order)))
+        edges = long_rows.withColumn("_from_edge", from_edge).where(F.col("_from_edge") <= reach)
+        lent = _attach(edges, blocks.select(*self.block_keys, "_start", loans), self.block_keys)
+        is_wanted = F.isnotnull("_borrower") & (F.col("_start") + F.col("_from_edge") <= F.col("_border") + reach)
+        routed = lent.select("*", F.inline("_loans")).where(is_wanted).withColumn(BLOCK, F.col("_borrower"))
+        return routed.select(*self.block_keys, *dict.fromkeys([*self.order, *reads]))
 
 
 def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], target: int) -> DataFrame:
