@@ -13,6 +13,7 @@ from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.operators.recurrences import Recurrences
 from tickloom.plans import indicators as jobs
 from tickloom.schemas import CANDLE_COLUMNS
+from tickloom.sources.scratch import STEPS_PER_BATCH
 
 SHORT = Indicators(sma=(1, 3), ema=(1, 4), rsi=(1, 5), macd=True, obv=True)
 SAWTOOTH = [candle(3 * n, 100.0 + 7 * n % 11 + n // 4, 1.0 + n % 5) for n in range(1, 81)]
@@ -80,7 +81,7 @@ def test_a_busy_pair_is_spread_over_blocks_in_the_stream(spark, tmp_path, small_
         data = land(tmp_path, "candle_updates", part)
         published = jobs.indicator_service(spark, data, str(tmp_path / "output"))
     assert_same_rows(published, run_sql(jobs.INDICATOR_REVISIONS_SQL, data))
-    (memories,) = (tmp_path / "output/service/state").glob("memories-*/2")
+    (memories,) = (tmp_path / "output/service/state").glob(f"memories-*/{2 * STEPS_PER_BATCH}")
     assert max(len(row.closes) for row in spark.read.parquet(str(memories)).collect()) == STANDARD.warm_up
 
 

@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+
 from tests.builders import NAN, T0, land, table
-from tickloom.operators import ingest
+from tickloom.operators import ingest, messages
 from tickloom.plans.ingest import backfill_trade_history
+from tickloom.schemas import TRADE
 from tickloom.streaming.ingest import cursor_table, trade_topic
 from tickloom.streaming.service import Service
 
@@ -31,6 +34,36 @@ def test_a_bad_element_spares_its_neighbours(spark):
     assert sorted(row.position for row in ingest.skipped_of(decoded).collect()) == list(range(1, 9))
 
 
+def test_a_repeated_key_costs_no_trade(spark):
+    good = json.dumps(GOOD)
+    frame = f'{{"data":[{good},{{"x":1,"x":null,"y":"it\'s"}},{good[:-1]},"x":1,"x":2,"price":7}}],"x":1,"x":2}}'
+    decoded = ingest.decode_frames(frames(spark, frame))
+    assert sorted(ingest.trades_of(decoded).select("position", "price").collect()) == [(0, 100.5), (2, 7)]
+    assert ingest.skipped_of(decoded).first().payload == '{"x":1,"x":null,"y":"it\'s"}'
+
+    payload = '{"result":{"AAA/USD":[["1","2",3.0000004999999999999],{"x":1,"x":2}],"last":"4","last":"5"}}'
+    pages = table(spark, "history_pages", [page(1, []) | {"payload": payload}])
+    assert ingest.trades_of(ingest.decode_pages(pages)).select("timestamp").collect() == [("1970-01-01T00:00:03Z",)]
+    assert ingest.page_cursors(pages).collect() == [("AAA/USD", 1, 5)]
+
+
+def test_the_borders_of_times_and_numbers(spark):
+    times = [GOOD | {"timestamp": text} for text in ("2025-03-14T00:01Z", "2025-03-14T01:00:00,5+01:00")]
+    prices = [GOOD | {"price": text} for text in ("0x1p3", "1'", "'1", "1_0", "", "Infinity", None)]
+    trades = ingest.trades_of(ingest.decode_frames(frames(spark, json.dumps({"data": times + prices}))))
+    assert sorted(trades.select("position", "timestamp_ms").collect()) == [(0, T0 + 60_000), (1, T0 + 500)]
+
+
+def test_no_text_may_follow_the_object(spark):
+    tails = [',"x":1', ",{}", '],"x":[1', ',{"end":true}]} more', "}", " x"]
+    live = frames(spark, *(json.dumps({"data": [GOOD]}) + tail for tail in tails))
+    pages = [page(0, []) | {"payload": page(0, [])["payload"] + tail} for tail in tails]
+    rejected = ingest.rejected_payloads(live, table(spark, "history_pages", pages))
+    assert [row.reason for row in rejected.collect()] == ["bad_json"] * 2 * len(tails)
+    topic = table(spark, "topic_messages", [{"payload": '{"price":1}' + tail} for tail in [*tails, " \n"]])
+    assert messages.well_formed(messages.decode(topic, TRADE)).count() == 1
+
+
 def test_reasons_for_rejecting_a_payload(spark):
     broken = [None, "", "[]", '{"data":[', '{"data":[]}{"data":[]}', "{'data':[]}"]
     without_data = ["{}", '{"data":null}', '{"data":"[]"}', '{"Data":[]}']
@@ -81,8 +114,13 @@ def test_backfill_numbers_trades_across_restarts_and_keeps_cursors(spark, tmp_pa
         backfill_trade_history(spark, land(tmp_path, "history_pages", pages), output)
 
     published = sorted(trade_topic(f"{output}/trades").read(spark).collect())
-    feed = [(message.seq, message.msg_key, json.loads(message.payload)["price"]) for message in published]
-    assert feed == [(price + 1, "AAA/USD", price) for price in range(150)]
+    feed = [(message.msg_key, json.loads(message.payload)["price"]) for message in published]
+    assert feed == [("AAA/USD", price) for price in range(150)] and len({message.seq for message in published}) == 150
     assert cursor_table(f"{output}/cursors").read(spark).collect() == [("AAA/USD", 30, 3)]
     skipped = Service(f"{output}/service").read_report(spark, "skipped")
     assert skipped.select("number", "reason").collect() == [(40, "missing_pair")]
+
+
+def test_a_page_number_too_large_for_a_seq_fails_loudly(spark, tmp_path):
+    with pytest.raises(Exception, match="does not fit in a seq"):
+        backfill_trade_history(spark, land(tmp_path, "history_pages", [page(2**41, [[1, 1, 1]])]))

@@ -6,9 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import land
+from tests.builders import configured, land, trade
 from tests.compare import assert_same_rows, data_dir, run_sql
 from tickloom.plans import candles, forecasts, indicators, ingest, messages, quality, reports, system
+from tickloom.schemas import MESSAGE
+from tickloom.sources.catalog import stream_table
+from tickloom.sources.scratch import shared_folder
+from tickloom.sources.tables import AppendLog
+from tickloom.streaming.candles import publish_candles
+from tickloom.streaming.service import BATCH_ROWS_SETTING, Service
 
 SERVICES = [
     (ingest.ingest_live_trades, ingest.LIVE_TRADES_SQL, "live_frames"),
@@ -52,3 +58,43 @@ def test_service_resumes_and_repeats_batches_without_harm(spark, tmp_path, job,
         result = job(spark, land(data, feed, rows.slice(start, third)[::-1]), str(output))
 
     assert_same_rows(result, run_sql(statement, str(source)))
+
+
+def test_a_backlog_is_worked_off_in_steps_and_a_failure_repeats_only_one(spark, tmp_path, monkeypatch):
+    source = data_dir("sf0.001")
+    rows = pq.read_table(f"{source}/trades.parquet")
+    for first in range(5):
+        data = land(tmp_path, "trades", rows.take(list(range(first, rows.num_rows, 5))))
+    append, labels = AppendLog.append, []
+
+    def fail_once(log, rows, label=None):
+        if log.path.endswith("output/candles"):
+            labels.append(label)
+            if len(labels) == 2:
+                raise OSError("the second step is cut short")
+        append(log, rows, label)
+
+    monkeypatch.setattr(AppendLog, "append", fail_once)
+    with configured(spark, {BATCH_ROWS_SETTING: rows.num_rows // 3}):
+        with pytest.raises(Exception, match="cut short"):
+            candles.candle_service(spark, data, f"{tmp_path}/output")
+        result = candles.candle_service(spark, data, f"{tmp_path}/output")
+
+    assert len(labels) == len(set(labels)) + 1 > 3
+    assert_same_rows(result, run_sql(candles.CANDLE_REVISIONS_SQL, source))
+
+
+def test_a_micro_batch_leaves_no_checkpoint_behind(spark):
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert candles.stream_closed_candles(spark, data_dir("sf0.001")).count() > 0
+    assert set(folder.iterdir()) <= before
+
+
+def test_a_small_micro_batch_takes_few_spark_jobs(spark, tmp_path):
+    topic, service = AppendLog(f"{tmp_path}/candles", MESSAGE), Service(f"{tmp_path}/home")
+    for first in (0, 100):
+        data = land(tmp_path, "trades", [trade(seq, 1000 * seq, 1.0) for seq in range(first, first + 100)])
+        query = publish_candles(stream_table(spark, data, "trades"), topic, service)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 10

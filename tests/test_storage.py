@@ -3,13 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import INF, candle, land, table, trade
+from tests.builders import INF, candle, land, market, table, trade
 from tickloom.plans.candles import multi_size_candles
+from tickloom.plans.examples import training_frame
 from tickloom.plans.indicators import upsert_indicators
 from tickloom.schemas import CANDLE
 from tickloom.sources.scratch import Snapshots, shared_folder
-from tickloom.sources.tables import AppendLog, PartitionedTable, by_hour
-from tickloom.streaming.service import Service
+from tickloom.sources.tables import AppendLog, PartitionedTable, by_hour, with_pair_buckets
+from tickloom.streaming.indicators import last_write_wins
+from tickloom.streaming.service import Batch, Service
 
 DAY = 1440
 
@@ -59,8 +61,8 @@ def test_only_touched_partitions_are_read(spark, tmp_path):
     hourly = PartitionedTable(f"{tmp_path}/table", CANDLE, by_hour)
     stored = [candle(minute, float(minute)) for minute in (0, 1, 60, DAY)]
     hourly.create_if_absent(table(spark, "candle_updates", stored))
-    touched = hourly.read(spark, hourly.partitions_of(table(spark, "candle_updates", [candle(30, 0.0)])))
-    assert sorted(row.close for row in touched.collect()) == [0, 1]
+    touched = hourly.read_touched(table(spark, "candle_updates", [candle(30, 0.0), candle(200, 0.0)]))
+    assert sorted(row.close for row in touched.collect()) == [0, 1] and len(touched.inputFiles()) == 1
 
 
 def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
@@ -69,7 +71,7 @@ def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tm
     data = land(tmp_path, "indicator_updates", updates)
     output = tmp_path / "output"
 
-    def die_halfway(_table, _rows):
+    def die_halfway(*_):
         shutil.rmtree(output / "indicators/day=2025-03-14")
         raise OSError("lost between removing a partition and moving in its successor")
 
@@ -83,3 +85,33 @@ def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tm
     assert merged.select("close", "obv").collect() == [(9, None), (2, None), (3, None)]
     assert sorted((output / "indicators/day=2025-03-15").iterdir()) == untouched
     assert [row.seq for row in Service(f"{output}/service").read_report(spark, "rejected").collect()] == [3]
+
+
+def test_a_rebuild_leaves_no_stale_row_or_report(spark, tmp_path):
+    output = tmp_path / "output"
+    earlier = [row | {"window_start_ms": row["window_start_ms"] - 10**9} for row in market("OLD/USD", 9)]
+    training_frame(spark, land(tmp_path / "a", "technical_indicators", market("AAA/USD", 3) + earlier), str(output))
+    assert list(output.glob("pairs-without-examples/bucket=*"))
+
+    rebuilt = training_frame(spark, land(tmp_path / "b", "technical_indicators", market("AAA/USD", 20)), str(output))
+
+    assert rebuilt.groupBy("pair").count().collect() == [("AAA/USD", 15)]
+    assert not list(output.glob("pairs-without-examples/bucket=*"))
+
+
+def test_one_update_writes_one_small_partition_once(spark, tmp_path):
+    live = PartitionedTable(f"{tmp_path}/table", CANDLE, with_pair_buckets(by_hour, 4))
+    stored = [candle(minute, 1.0, pair=f"P{number}/USD") for minute in range(0, 180, 20) for number in range(12)]
+    live.create_if_absent(table(spark, "candle_updates", stored))
+    merger = last_write_wins(live, Service(f"{tmp_path}/home"))
+    original = {path.name for path in tmp_path.rglob("part*")}
+
+    for number in (1, 2, 3):
+        update = table(spark, "candle_updates", [candle(60, 1.0 + number, pair="P0/USD")]).select(*CANDLE.names)
+        merger.merge(update, Batch(update, number, str(number)))
+        # What the merger wrote earlier is gone again, and what it found is all still there.
+        files = {path.name: path for path in tmp_path.rglob("part*")}
+        (written,) = files.keys() - original
+        assert original < files.keys() and spark.read.parquet(str(files[written])).count() < len(stored) / 5
+
+    assert sorted(row.close for row in live.read(spark).collect()) == [*[1] * (len(stored) - 1), 4]

@@ -83,7 +83,20 @@ def build_candles_of_sizes(trades: DataFrame, sizes: Sequence[int]) -> DataFrame
 
 def revisions(pieces: DataFrame) -> DataFrame:
     """For every piece, the candle of its window as it stood once that piece had arrived."""
-    so_far = Series.of(pieces, _WINDOW, ["seq"]).running(
+    return _so_far(Series.of(pieces, _WINDOW, ["seq"]))
+
+
+def on_time_revisions(pieces: DataFrame) -> DataFrame:
+    """The ``revisions`` of the pieces that were not late. If no pair has many, one shuffle by pair serves for both."""
+    by_pair = Series.of(pieces, ["pair"], ["seq"])
+    if by_pair.is_cut:
+        return revisions(drop_late(pieces))
+    on_time = by_pair.running(clock=running_max("window_start_ms")).where(F.col("clock") == F.col("window_start_ms"))
+    return _so_far(by_pair.derive(on_time.to_frame(), _WINDOW, ["seq"]))
+
+
+def _so_far(by_window: Series) -> DataFrame:
+    so_far = by_window.running(
         open=running_first("open"),
         high=running_max("high"),
         low=running_min("low"),

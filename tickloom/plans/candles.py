@@ -34,7 +34,7 @@ def multi_size_candles(
 ) -> DataFrame:
     """Build and store candles of several sizes in one table, partitioned by size and UTC day."""
     table = PartitionedTable(output or run_folder(spark, "candles"), CANDLE, by_size_and_day)
-    table.replace(candles.build_candles_of_sizes(read_table(spark, data_dir, "trades"), sizes))
+    table.rebuild(candles.build_candles_of_sizes(read_table(spark, data_dir, "trades"), sizes))
     return table.read(spark)
 
 
@@ -91,10 +91,10 @@ def stream_candles(spark: SparkSession, data_dir: str, output: str | None = None
     return table.read(spark).select(*CANDLE_COLUMNS)
 
 
-def candle_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def candle_history(spark: SparkSession, data_dir: str, output: str | None = None, pair_buckets: int = 8) -> DataFrame:
     """Stream candle revisions into a table of each pair's last 70 one-minute candles."""
     output = output or run_folder(spark, "candle-history")
-    table = services.history_table(f"{output}/history")
+    table = services.history_table(f"{output}/history", pair_buckets)
     services.maintain_history(stream_table(spark, data_dir, "candle_updates"), table, Service(f"{output}/service"))
     return table.read(spark)
 

@@ -48,12 +48,12 @@ def training_frame(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the complete rows of features and target as ``examples``, and list ``pairs-without-examples``."""
     output = output or run_folder(spark, "training-frame")
     frame = PartitionedTable(f"{output}/examples", _EXAMPLE, by_day)
-    frame.replace(complete_examples(spark, data_dir).to_frame())
+    frame.rebuild(complete_examples(spark, data_dir).to_frame())
 
     stored = filter_series(read_table(spark, data_dir, "technical_indicators"), 60)
     pairs = stored.groupBy("pair").agg(F.count("*").alias("stored_rows"))
     unusable = pairs.join(frame.read(spark).select("pair").distinct(), "pair", "left_anti")
-    PartitionedTable(f"{output}/pairs-without-examples", unusable.schema, by_pair_bucket).replace(unusable)
+    PartitionedTable(f"{output}/pairs-without-examples", unusable.schema, by_pair_bucket).rebuild(unusable)
     return frame.read(spark)
 
 

@@ -60,7 +60,7 @@ def configured_indicators(
 def indicator_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and store the whole indicator table from the candle log."""
     table = services.indicator_table(output or run_folder(spark, "indicators"))
-    table.replace(with_indicators(_final_candles(spark, data_dir)))
+    table.rebuild(with_indicators(_final_candles(spark, data_dir)))
     return table.read(spark)
 
 

@@ -40,7 +40,7 @@ def write_keyed_json(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the stored indicator rows as JSON messages keyed by pair, for replay to consumers."""
     schema = record(msg_key=TEXT, window_start_ms=LONG, window_end_ms=LONG, payload=TEXT)
     folder = PartitionedTable(output or run_folder(spark, "indicator-messages"), schema, by_day)
-    folder.replace(messages.encode(read_table(spark, data_dir, "technical_indicators"), INDICATOR_ROW.names))
+    folder.rebuild(messages.encode(read_table(spark, data_dir, "technical_indicators"), INDICATOR_ROW.names))
     field_count = F.size(F.json_object_keys("payload")).alias("field_count")
     return folder.read(spark).select("msg_key", *WINDOW_BOUNDS, field_count, "payload")
 
@@ -49,7 +49,7 @@ def candle_wire_format(spark: SparkSession, data_dir: str, output: str | None =
     """Publish every candle revision in the documented message format."""
     schema = record(seq=LONG, received_ms=LONG, msg_key=TEXT, schema_version=TEXT, payload=TEXT)
     folder = PartitionedTable(output or run_folder(spark, "candle-messages"), schema, by_arrival_day)
-    folder.replace(messages.encode_documented_candles(read_table(spark, data_dir, "candle_updates")))
+    folder.rebuild(messages.encode_documented_candles(read_table(spark, data_dir, "candle_updates")))
     return folder.read(spark).drop("received_ms")
 
 
@@ -59,7 +59,7 @@ def _read_archive(
     archived = messages.of_topic(read_table(spark, data_dir, "topic_messages"), topic)
     decoded = materialize(messages.drop_redeliveries(messages.decode(archived, schema, required)))
     unreadable = messages.malformed(decoded)
-    PartitionedTable(output or run_folder(spark, "malformed"), unreadable.schema, by_arrival_day).replace(unreadable)
+    PartitionedTable(output or run_folder(spark, "malformed"), unreadable.schema, by_arrival_day).rebuild(unreadable)
     return messages.well_formed(decoded).drop("received_ms", "msg_key")
 
 

@@ -1,5 +1,6 @@
 """Parquet folders on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -11,7 +12,8 @@ class Folder:
     """A path on the Hadoop file system that owns it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -28,7 +30,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths, relative to this folder, that match a glob pattern such as ``day=*/hour=*``."""
+        here = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        found = self._system.globStatus(self._path_type(f"{here}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
     def move_to(self, target: "Folder") -> None:
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self._path} to {target._path}; is another job writing there?")
 
@@ -68,11 +78,6 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return True
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write the partitions that ``rows`` covers in place of their earlier content, and leave all others alone."""
-    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if not partition_by:
         return rows.write

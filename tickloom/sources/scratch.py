@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Folder, write_once
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Step ``s`` of micro-batch ``n`` has the number ``n * STEPS_PER_BATCH + s``.
+STEPS_PER_BATCH = 100_000
+
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session that names none gets a temporary one."""
@@ -33,7 +40,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(rows.sparkSession, result._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return result
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that ``materialize`` makes within a block, such as a micro-batch, when the block ends."""
+    made: list[Folder] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -55,21 +78,32 @@ class Snapshots:
     def __init__(self, path: str):
         self.path = path
         self._written: list[str] = []
+        self._schema: StructType | None = None
 
-    def save(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store a version and read it back. Of the versions that this object wrote, only the newest two are kept."""
-        spark, path = rows.sparkSession, f"{self.path}/{number}"
-        if write_once(rows, path):
+    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Store a version and return its path. Of the versions that this object wrote, only the newest two are kept."""
+        path = f"{self.path}/{number}"
+        if write_once(rows, path, partition_by):
             self._written.append(path)
         if len(self._written) > 2:
-            Folder(spark, self._written.pop(0)).remove()
-        return spark.read.schema(rows.schema).parquet(path)
+            Folder(rows.sparkSession, self._written.pop(0)).remove()
+        return path
+
+    def save(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store a version and read it back."""
+        self._schema = rows.schema
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.write(number, rows))
 
-    def before(self, spark: SparkSession, number: int) -> DataFrame | None:
-        """The version that precedes ``number``. There is none before the first."""
+    def before(self, spark: SparkSession, number: int, schema: StructType | None = None) -> DataFrame | None:
+        """The last version of the step before ``number``. There is none before the first."""
         if number == 0:
             return None
-        path = f"{self.path}/{number - 1}"
-        if not Folder(spark, path).exists():
-            raise FileNotFoundError(f"no saved state at {path}; a job must resume with the settings that it began with")
-        return spark.read.parquet(path)
+        # The first step of a micro-batch follows whichever step was the last of the micro-batch before.
+        earliest = number - 1 if number % STEPS_PER_BATCH else number - STEPS_PER_BATCH
+        versions = map(int, Folder(spark, self.path).find("[0-9]*"))
+        found = [version for version in versions if earliest <= version < number]
+        if not found:
+            raise FileNotFoundError(f"no state in {self.path}; a job must resume with the settings that it began with")
+        schema = schema or self._schema
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(f"{self.path}/{max(found)}")

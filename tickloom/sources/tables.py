@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import HOUR_MS, utc_date
-from tickloom.sources.files import Folder, replace_partitions, stream_parquet, write_once
+from tickloom.sources.files import Folder, stream_parquet, write_once
 
 # A layout names a table's partition columns and derives them from its rows.
 Layout = Callable[[], Mapping[str, Column]]
 
-PAIR_BUCKETS = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_day() -> dict[str, Column]:
@@ -41,9 +41,14 @@ def by_size_and_day() -> dict[str, Column]:
     return {"candle_seconds": F.col("candle_seconds"), **by_day()}
 
 
-def by_pair_bucket() -> dict[str, Column]:
+def by_pair_bucket(buckets: int = 8) -> dict[str, Column]:
     """A fixed number of partitions, for tables with one row per pair."""
-    return {"bucket": F.pmod(F.hash("pair"), F.lit(PAIR_BUCKETS))}
+    return {"bucket": F.pmod(F.hash("pair"), F.lit(buckets))}
+
+
+def with_pair_buckets(layout: Layout, buckets: int) -> Layout:
+    """A layout whose partitions are split further by pair, so that a merge leaves most idle pairs alone."""
+    return layout if buckets == 1 else lambda: {**layout(), **by_pair_bucket(buckets)}
 
 
 @dataclass(frozen=True)
@@ -60,9 +65,9 @@ class AppendLog:
         typed = rows.select(*self.schema.names).to(self.schema.toNullable())
         write_once(typed, f"{self.path}/{label or uuid.uuid4().hex}")
 
-    def append_new(self, rows: DataFrame, key: str) -> None:
+    def append_new(self, rows: DataFrame, *key: str) -> None:
         """Append the rows whose ``key`` the log does not hold yet."""
-        self.append(rows.join(self.read(rows.sparkSession).select(key), key, "left_anti"))
+        self.append(rows.join(self.read(rows.sparkSession).select(*key), list(key), "left_anti"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create()
@@ -79,7 +84,10 @@ class AppendLog:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table whose partition columns follow from its rows, so a rerun replaces exactly what it wrote before."""
+    """A table whose partition columns, which are dates or integers, follow from its rows.
+
+    A partition is replaced by renaming folders: the old one is set aside and a finished new one takes its place.
+    """
 
     path: str
     schema: StructType
@@ -87,13 +95,34 @@ class PartitionedTable:
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Create the table with these rows. A table that has rows stays as it is; an empty folder is filled."""
-        is_created = write_once(self._with_partitions(rows), self.path, list(self.layout()))
+        is_created = write_once(self.with_partitions(rows), self.path, list(self.layout()))
         if not is_created and self.read(rows.sparkSession).isEmpty():
-            self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of every partition that they fall in."""
-        replace_partitions(self._with_partitions(rows), self.path, list(self.layout()))
+            self.rebuild(rows)
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Its earlier partitions go to ``_superseded``, and other files stay."""
+        spark, names, run = rows.sparkSession, list(self.layout()), uuid.uuid4().hex
+        if write_once(self.with_partitions(rows), self.path, names):
+            return
+        staged, superseded = f"{self.path}/_staged-{run}", f"{self.path}/_superseded/{run}"
+        write_once(self.with_partitions(rows), staged, names)
+        for source, target in ((self.path, superseded), (staged, self.path)):
+            for partition in Folder(spark, source).find(f"{names[0]}=*"):
+                Folder(spark, f"{source}/{partition}").move_to(Folder(spark, f"{target}/{partition}"))
+        Folder(spark, staged).remove()
+
+    def replace(self, spark: SparkSession, staged: str, superseded: str) -> set[str]:
+        """Move in the partitions found in ``staged``, move their predecessors to ``superseded``, and name them.
+
+        If this is cut short, calling it again finishes it.
+        """
+        partitions = Folder(spark, staged).find("/".join(f"{name}=*" for name in self.layout()))
+        for partition in partitions:
+            current = Folder(spark, f"{self.path}/{partition}")
+            if current.exists():
+                current.move_to(Folder(spark, f"{superseded}/{partition}"))
+            Folder(spark, f"{staged}/{partition}").move_to(current)
+        return set(partitions)
 
     def exists(self, spark: SparkSession) -> bool:
         return Folder(spark, self.path).exists()
@@ -105,16 +134,25 @@ class PartitionedTable:
         """The table's rows. ``where`` may name partition columns, and then skips the other partitions unread."""
         if not self.exists(spark):
             return self.empty(spark)
-        rows = spark.read.schema(self._with_partitions(self.empty(spark)).schema).parquet(self.path)
+        rows = spark.read.schema(self._stored_schema(spark)).parquet(self.path)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A condition for ``read`` that selects the partitions in which ``rows`` fall."""
-        layout = self.layout()
-        label = F.concat_ws("/", *layout)
-        # One short label per folder comes back, which is less than Spark itself holds to list or write the table.
-        touched = rows.withColumns(layout).select(label).distinct().collect()
-        return label.isin([name for (name,) in touched])
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``rows`` fall. The rest of the table is not even listed."""
+        spark, layout = rows.sparkSession, self.layout()
+        values = {name: F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for name, value in layout.items()}
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+        # One short name per folder comes back, which is less than Spark itself holds to read or write those folders.
+        touched = [f"{self.path}/{name}" for (name,) in rows.select(folder).distinct().collect()]
+        stored = [path for path in touched if Folder(spark, path).exists()]
+        if not stored:
+            return self.empty(spark)
+        reader = spark.read.schema(self._stored_schema(spark)).option("basePath", self.path)
+        return reader.parquet(*stored).select(*self.schema.names)
+
+    def _stored_schema(self, spark: SparkSession) -> StructType:
+        return self.with_partitions(self.empty(spark)).schema
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written: the table's columns and its partition columns."""
         return rows.select(*self.schema.names).withColumns(self.layout())

@@ -22,8 +22,8 @@ def candle_table(path: str, layout: Layout = by_day) -> PartitionedTable:
     return PartitionedTable(path, candles.PIECE, layout)
 
 
-def history_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, HISTORY_ENTRY, by_pair_bucket)
+def history_table(path: str, buckets: int = 8) -> PartitionedTable:
+    return PartitionedTable(path, HISTORY_ENTRY, lambda: by_pair_bucket(buckets))
 
 
 def publish_candles(
@@ -39,7 +39,7 @@ def publish_candles(
     def handle(batch: Batch) -> None:
         service.report("trades", quality.flag_trades(batch.rows).where(~F.col("is_valid")), batch)
         pieces = open_candles.continued_by(batch)
-        built = candles.revisions(candles.drop_late(pieces)) if every_trade else candles.on_time_candles(pieces)
+        built = candles.on_time_revisions(pieces) if every_trade else candles.on_time_candles(pieces)
         with cached(built.select(*candles.PIECE.names)) as current:
             changed = current.where(F.col("seq") > CARRIED_SEQ)
             service.report("candles", quality.flag_candles(changed).where(~F.col("is_valid")), batch)
@@ -107,7 +107,7 @@ class _OpenCandles:
     def continued_by(self, batch: Batch) -> DataFrame:
         """The open candles and the micro-batch's trades, as pieces."""
         pieces = candles.trade_pieces(batch.rows, self._candle_seconds).select(*candles.PIECE.names)
-        carried = self._snapshots.before(batch.spark, batch.number)
+        carried = self._snapshots.before(batch.spark, batch.number, candles.PIECE)
         return pieces if carried is None else pieces.unionByName(carried)
 
     def keep_newest(self, current: DataFrame, batch: Batch) -> None:

@@ -11,7 +11,7 @@ from tickloom.operators import messages, revisions, smoothing
 from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.operators.rows import drop_incomplete, filter_series, is_complete, null_non_finite
 from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, TEXT, WINDOW_KEY, record
-from tickloom.sources.scratch import cached
+from tickloom.sources.scratch import Snapshots, cached
 from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
@@ -43,24 +43,23 @@ def publish_indicators(
     as many closes as the longest period.
     """
     settings = f"{candle_seconds}s-{zlib.crc32(','.join(chosen.columns).encode()):08x}"
-    memories, open_candles = service.state(f"memories-{settings}"), service.state(f"open-candles-{settings}")
+    memories, open_candles = (_PairState(service.state(f"{name}-{settings}")) for name in ("memories", "open-candles"))
     merger = last_write_wins(table, service) if table else None
     of_size = filter_series(updates, candle_seconds).select(*ARRIVAL.names, *CANDLE_COLUMNS)
     usable = drop_incomplete(of_size, CANDLE_COLUMNS)
 
     def handle(batch: Batch) -> None:
-        carried = open_candles.before(batch.spark, batch.number)
+        carried = open_candles.of_active(batch)
         series = revisions.mark_closed(batch.rows if carried is None else batch.rows.unionByName(carried))
         with cached(series.rows):
-            earlier = memories.before(batch.spark, batch.number)
-            starts = memories.save(batch.number, smoothing.memories(series, chosen, earlier))
+            starts = memories.renew(batch, smoothing.memories(series, chosen, memories.of_active(batch)))
             enriched = smoothing.compute_from(series, starts, chosen).where(F.col("seq") > CARRIED_SEQ)
             if topic:
                 topic.append(messages.encode(enriched, indicator_schema(chosen).names), batch.label)
             if merger:
                 merger.merge(revisions.latest_per_key(enriched.select("seq", *table.schema.names), WINDOW_KEY), batch)
             still_open = series.rows.where("is_open").select(*batch.rows.columns)
-            open_candles.save(batch.number, still_open.withColumn("seq", F.lit(CARRIED_SEQ)))
+            open_candles.renew(batch, still_open.withColumn("seq", F.lit(CARRIED_SEQ)))
 
     return service.start(usable, handle)
 
@@ -80,8 +79,7 @@ def upsert(
         accepted = batch.rows.where(has_key)
         if changes:
             # Logged before merging, while the table still holds the rows that are about to be replaced.
-            stored = table.read(batch.spark, table.partitions_of(accepted))
-            changes.append(revisions.change_feed(stored, accepted), batch.label)
+            changes.append(revisions.change_feed(table.read_touched(accepted), accepted), batch.label)
         merger.merge(revisions.latest_per_key(accepted, WINDOW_KEY), batch)
 
     return service.start(null_non_finite(updates.select(*ARRIVAL.names, *table.schema.names)), handle)
@@ -90,3 +88,25 @@ def upsert(
 def last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:
     """A merger for updates that have been reduced to one per window."""
     return TableMerger(table, service.state("staged"), replacing(WINDOW_KEY))
+
+
+class _PairState:
+    """State by pair. That of the pairs which a micro-batch does not mention is passed on without being worked on."""
+
+    def __init__(self, snapshots: Snapshots):
+        self._snapshots = snapshots
+
+    def of_active(self, batch: Batch) -> DataFrame | None:
+        return self._earlier(batch, "left_semi")
+
+    def renew(self, batch: Batch, active: DataFrame) -> DataFrame:
+        """Store the new state of the active pairs, and read it back."""
+        state, idle = active.withColumn("is_active", F.lit(True)), self._earlier(batch, "left_anti")
+        if idle is not None:
+            state = state.unionByName(idle.withColumn("is_active", F.lit(False)))
+        return self._snapshots.save(batch.number, state).where("is_active").drop("is_active")
+
+    def _earlier(self, batch: Batch, how: str) -> DataFrame | None:
+        state = self._snapshots.before(batch.spark, batch.number)
+        pairs = batch.rows.select("pair").distinct()
+        return None if state is None else state.drop("is_active").join(pairs, "pair", how)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.numbers import floor_div
 from tickloom.operators import ingest, messages
-from tickloom.operators.series import Series
 from tickloom.schemas import ARRIVAL, INT, LONG, MESSAGE, TEXT, TRADE, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, PartitionedTable, by_pair_bucket
@@ -19,8 +19,9 @@ INGESTED_MESSAGE = record(MESSAGE, source=TEXT, number=LONG, position=INT)
 TYPED_TRADE = record(ARRIVAL, record(msg_key=TEXT), TRADE)
 CURSOR = record(pair=TEXT, page_no=LONG, cursor_ns=LONG)
 
-# Each producer counts on from its own base. All history thus precedes all live trades, with no counter to share.
-_SEQ_BASE = {ingest.HISTORY: 0, ingest.LIVE: 2**62}
+# A trade's ``seq`` is its source, the number of its frame or page, and its position there, from the high bits down.
+# All history thus precedes all live trades, and no producer has to count.
+_POSITION_BITS, _NUMBER_BITS = 20, 42
 
 
 def trade_topic(path: str) -> AppendLog:
@@ -33,77 +34,65 @@ def cursor_table(path: str) -> PartitionedTable:
 
 def ingest_live(frames: DataFrame, topic: AppendLog, service: Service) -> StreamingQuery:
     """Publish the trades in a stream of live frames. What is skipped goes to the report ``skipped``."""
-    publisher = _TradePublisher(topic, service, ingest.LIVE)
-    return service.start(ingest.decode_frames(frames), lambda batch: publisher.publish(batch.rows, batch))
+
+    def handle(batch: Batch) -> None:
+        _publish(ingest.decode_frames(batch.rows), topic, service, batch)
+
+    return service.start(frames, handle, order="frame_no")
 
 
 def ingest_history(pages: DataFrame, topic: AppendLog, cursors: PartitionedTable, service: Service) -> StreamingQuery:
     """Publish the trades in a stream of history pages, and keep the cursor for each pair's next page."""
-    publisher = _TradePublisher(topic, service, ingest.HISTORY)
     merger = TableMerger(cursors, service.state("cursors"), replacing(["pair"]))
 
     def handle(batch: Batch) -> None:
-        with cached(ingest.decode_pages(batch.rows)) as decoded:
-            publisher.publish(decoded, batch)
+        _publish(ingest.decode_pages(batch.rows), topic, service, batch)
         of_last_page = (F.max_by(name, "page_no").alias(name) for name in ("page_no", "cursor_ns"))
         merger.merge(ingest.page_cursors(batch.rows).groupBy("pair").agg(*of_last_page), batch)
 
-    return service.start(pages, handle)
+    return service.start(pages, handle, order="page_no")
 
 
 def read_trades(
-    topic: DataFrame, trades: AppendLog, service: Service, then: Callable[[DataFrame, Batch], None] | None = None
+    topic: DataFrame,
+    trades: AppendLog,
+    service: Service,
+    then: Callable[[DataFrame, Batch], None] | None = None,
+    seq_range: int = 2**22,
 ) -> StreamingQuery:
     """Append each trade of a stream of messages to a typed log once, and pass the new ones on to ``then``.
 
-    Only a message at or below the highest ``seq`` so far can be a redelivery, and only those are looked up in the
-    log. So no set of seen messages has to fit in memory, and no watermark can drop a first delivery that comes late.
-    Unreadable messages go to the report ``malformed``.
+    The ``seq`` values seen so far are stored in ranges of ``seq_range``, and a micro-batch reads only the ranges that
+    it falls in. So no set of seen messages has to fit in memory, and no watermark can drop a first delivery that comes
+    late. Widen the ranges if ``seq`` is sparse, as Kafka's is. Unreadable messages go to the report ``malformed``.
     """
-    highest_seq = _HighestSeq(service)
+    seen = PartitionedTable(f"{service.home}/seen", record(seq=LONG), lambda: {"range": floor_div("seq", seq_range)})
+    merger = TableMerger(seen, service.state("staged-seen"), lambda stored, new: stored.union(new))
 
     def handle(batch: Batch) -> None:
         service.report("malformed", messages.malformed(batch.rows), batch)
         new = messages.drop_redeliveries(messages.well_formed(batch.rows))
-        lowest, highest = batch.rows.agg(F.min("seq"), F.max("seq")).first()
-        reached = highest_seq.before(batch)
-        if None not in (lowest, reached) and lowest <= reached:
-            known = trades.read(batch.spark).where(F.col("seq").between(lowest, highest))
-            new = new.join(known.select("seq"), "seq", "left_anti")
+        if seen.exists(batch.spark):
+            new = new.join(seen.read_touched(batch.rows), "seq", "left_anti")
         trades.append(new, batch.label)
-        highest_seq.save(batch, F.greatest(F.lit(reached), F.lit(highest)))
+        appended = trades.read_append(batch.spark, batch.label)
+        merger.merge(appended.select("seq"), batch)
         if then:
-            then(trades.read_append(batch.spark, batch.label), batch)
+            then(appended, batch)
 
     return service.start(messages.decode(topic, TRADE), handle)
 
 
-class _HighestSeq:
-    """The highest ``seq`` that a service has reached after each micro-batch."""
-
-    def __init__(self, service: Service):
-        self._snapshots = service.state("highest-seq")
-
-    def before(self, batch: Batch) -> int | None:
-        saved = self._snapshots.before(batch.spark, batch.number)
-        return None if saved is None else saved.first()["seq"]
-
-    def save(self, batch: Batch, seq: Column) -> None:
-        self._snapshots.save(batch.number, batch.spark.range(1, numPartitions=1).select(seq.cast("long").alias("seq")))
-
-
-class _TradePublisher:
-    """Numbers decoded trades in order of arrival, as a broker's offsets would, and appends them as messages."""
+def _publish(decoded: DataFrame, topic: AppendLog, service: Service, batch: Batch) -> None:
+    with cached(decoded):
+        service.report("skipped", ingest.skipped_of(decoded), batch)
+        numbered = ingest.trades_of(decoded).withColumn("seq", _arrival_seq())
+        topic.append(messages.encode(numbered, TRADE.names, key="product_id"), batch.label)
 
-    def __init__(self, topic: AppendLog, service: Service, source: str):
-        self._topic, self._service, self._base = topic, service, _SEQ_BASE[source]
-        self._highest_seq = _HighestSeq(service)
 
-    def publish(self, decoded: DataFrame, batch: Batch) -> None:
-        self._service.report("skipped", ingest.skipped_of(decoded), batch)
-        reached = self._highest_seq.before(batch) or self._base
-        trades = ingest.trades_of(decoded)
-        numbered = Series.of(trades, [], ["number", "position"]).numbered("turn").to_frame()
-        feed = messages.encode(numbered.withColumn("seq", F.col("turn") + reached), TRADE.names, key="product_id")
-        self._topic.append(feed, batch.label)
-        self._highest_seq.save(batch, F.lit(reached + trades.count()))
+def _arrival_seq() -> Column:
+    number, position = F.try_add("number", F.lit(2 ** (_NUMBER_BITS - 1))), F.col("position")
+    fits = number.between(0, 2**_NUMBER_BITS - 1) & (position < 2**_POSITION_BITS)
+    source = (F.col("source") == ingest.LIVE).cast("long")
+    overflow = F.raise_error(F.format_string("entry %d of payload %d does not fit in a seq", position, "number"))
+    return F.when(fits, (source * 2**_NUMBER_BITS + number) * 2**_POSITION_BITS + position).otherwise(overflow)

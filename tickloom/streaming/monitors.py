@@ -18,8 +18,8 @@ SIGNALS = record(
 TRADE_QUALITY = record(hour_start_ms=LONG, trade_count=LONG, **dict.fromkeys(quality.TRADE_VIOLATIONS, LONG))
 
 
-def signal_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, SIGNALS, by_pair_bucket)
+def signal_table(path: str, buckets: int = 8) -> PartitionedTable:
+    return PartitionedTable(path, SIGNALS, lambda: by_pair_bucket(buckets))
 
 
 def trade_quality_table(path: str) -> PartitionedTable:
@@ -49,4 +49,4 @@ def _keep_current(aggregates: DataFrame, key: str, table: PartitionedTable, serv
         batch.rows.count()
         merger.merge(batch.rows, batch)
 
-    return service.start(aggregates, handle, output_mode="update")
+    return service.start(aggregates, handle, order=None, output_mode="update")

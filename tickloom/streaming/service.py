@@ -2,17 +2,22 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.scratch import Snapshots, cached
+from tickloom.operators.series import BLOCK, Series
+from tickloom.sources.files import Folder, write_once
+from tickloom.sources.scratch import STEPS_PER_BATCH, Snapshots, cached, temporary_checkpoints
 from tickloom.sources.tables import AppendLog
 
 HISTORICAL, LIVE = "historical", "live"
 MODES = (HISTORICAL, LIVE)
 
+BATCH_ROWS_SETTING = "spark.tickloom.batchRows"
+
 # The ``seq`` under which a row from a service's state enters the next micro-batch: before every message.
 CARRIED_SEQ = -(2**63)
 
@@ -21,7 +26,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop it comes again with the same rows, ``number`` and ``label``.
+    """A micro-batch or a step of one. After a stop it comes again with the same rows, ``number`` and ``label``.
 
     The label is unique among all services, so several of them can append to one log.
     """
@@ -51,18 +56,29 @@ class Service:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, got {self.mode!r}")
 
-    def start(self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append") -> StreamingQuery:
-        """Pass every micro-batch to ``handle``. In historical mode, return only when all are done."""
+    def start(
+        self, stream: DataFrame, handle: Callable[[Batch], None], order: str | None = "seq", output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Pass every micro-batch to ``handle``. In historical mode, return only when all are done.
+
+        If ``spark.tickloom.batchRows`` is set, a larger micro-batch is passed on in steps of about that many rows, cut
+        along the column ``order``, whatever the order of its files.
+        """
+        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, "0")) if order else 0
+
+        def run(step: Batch) -> None:
+            # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that
+            # merges no partitions sheds it.
+            with temporary_checkpoints(), cached(step.rows.coalesce(2**31 - 1)) as kept:
+                handle(replace(step, rows=kept))
 
         def process(rows: DataFrame, number: int) -> None:
             # This session is the query's own copy. The setting keeps a small batch from fanning out into tiny files.
             spark = rows.sparkSession
             spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that
-            # merges no partitions sheds it.
-            with cached(rows.coalesce(2**31 - 1)) as kept:
-                handle(Batch(kept, number, f"{query_id}-{number:010d}"))
+            batch = Batch(rows, number * STEPS_PER_BATCH, f"{query_id}-{number:010d}")
+            _Backlog(f"{self.home}/backlog/{number}", batch).work_off(run, order, limit)
             _log.info("%s finished micro-batch %d", self.home, number)
 
         writer = stream.writeStream.queryName(self.home).outputMode(output_mode).foreachBatch(process)
@@ -78,12 +94,46 @@ class Service:
 
     def report(self, name: str, findings: DataFrame, batch: Batch) -> None:
         """Warn about a micro-batch's findings, such as skipped rows, and keep them under ``reports/<name>``."""
-        count = findings.count()
-        if count:
+        if not findings.isEmpty():
             log = AppendLog(f"{self.home}/reports/{name}", findings.schema)
             log.append(findings, batch.label)
-            _log.warning("micro-batch %d added %d rows to %s", batch.number, count, log.path)
+            _log.warning("new findings in %s/%s", log.path, batch.label)
 
     def read_report(self, spark: SparkSession, name: str) -> DataFrame:
         """All findings of one kind. A report exists once there has been a finding."""
         return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.home}/reports/{name}")
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """A micro-batch that may be too large to hold at once. It is then stored in steps, and a failure repeats one."""
+
+    path: str
+    batch: Batch
+
+    def work_off(self, run: Callable[[Batch], None], order: str | None, limit: int) -> None:
+        spark, stored = self.batch.spark, f"{self.path}/steps"
+        is_own = bool(limit) and not Folder(spark, stored).exists() and self._cut(stored, order, limit)
+        if not Folder(spark, stored).exists():
+            run(self.batch)
+            return
+        for name in Folder(spark, stored).find("step=*"):
+            step, done = int(name.removeprefix("step=")), Folder(spark, f"{self.path}/done/{name}")
+            if not done.exists():
+                rows = spark.read.schema(self.batch.rows.schema).parquet(f"{stored}/{name}")
+                run(Batch(rows, self.batch.number + step, f"{self.batch.label}-{step:05d}"))
+                done.create()
+            if is_own:
+                Folder(spark, f"{stored}/{name}").remove()
+
+    def _cut(self, stored: str, order: str, limit: int) -> bool:
+        """Store the rows by step, unless they make only one."""
+        with temporary_checkpoints():
+            series = Series.of(self.batch.rows, [], [order], rows_per_block=limit)
+            if not series.is_cut:
+                return False
+            # Rows that tie in their order can leave a block empty, but steps are numbered without gaps.
+            blocks = sorted(block for (block,) in series.rows.select(BLOCK).distinct().collect())
+            step = (F.array_position(F.lit(blocks), F.col(BLOCK)) - 1) / -(-len(blocks) // STEPS_PER_BATCH)
+            numbered = series.with_columns(step=F.format_string("%05d", F.floor(step)))
+            return write_once(numbered.to_frame(), stored, ["step"])

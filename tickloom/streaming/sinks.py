@@ -1,8 +1,9 @@
 """Outputs of services. Writing the same micro-batch twice leaves each as if it had been written once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.revisions import replace_rows
 from tickloom.sources.files import Folder
@@ -16,14 +17,17 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class TableMerger:
     """Merges micro-batches into a partitioned table, rewriting only the partitions that they touch.
 
-    Parquet has no MERGE, and replacing partitions is not atomic. The merged partitions are therefore staged first. If
-    the job stops while replacing, the repeated micro-batch finds the staged copy and replaces them again, so no stored
-    row is lost and no update applied twice. The micro-batch that creates the table, often a large backlog, needs no
-    staging, because creating is atomic.
+    Parquet has no MERGE, so the merged partitions are written once beside the table and then moved into place. If the
+    job stops in between, the repeated micro-batch moves in what is still staged, so no stored row is lost and no update
+    applied twice. The micro-batch that creates the table needs no staging, because creating is atomic.
+
+    A replaced partition is removed if this merger wrote it. Any other is kept under ``superseded`` in the staging
+    folder, which must be on the table's file system.
     """
 
     def __init__(self, table: PartitionedTable, staging: Snapshots, combine: Combine):
         self._table, self._staging, self._combine = table, staging, combine
+        self._own: set[str] = set()
 
     def merge(self, updates: DataFrame, batch: Batch) -> None:
         spark = batch.spark
@@ -34,9 +38,16 @@ class TableMerger:
             self._table.create_if_absent(self._combine(self._table.empty(spark), updates))
             return
         with cached(updates):
-            stored = self._table.read(spark, self._table.partitions_of(updates))
-            staged = self._staging.save(batch.number, self._combine(stored, updates))
-        self._table.replace(staged)
+            merged = self._table.with_partitions(self._combine(self._table.read_touched(updates), updates))
+            staged = self._staging.write(batch.number, merged, list(self._table.layout()))
+        self._move_in(spark, staged, f"{self._staging.path}/superseded/{uuid.uuid4().hex}")
+
+    def _move_in(self, spark: SparkSession, staged: str, superseded: str) -> None:
+        replaced = self._table.replace(spark, staged, superseded)
+        own = [superseded] if replaced <= self._own else [f"{superseded}/{name}" for name in replaced & self._own]
+        for path in own:
+            Folder(spark, path).remove()
+        self._own |= replaced
 
 
 def replacing(keys: Sequence[str]) -> Combine:
