@@ -54,5 +54,7 @@ def test_train_then_score_with_other_settings(spark, tmp_path):
 def test_a_ready_made_job_by_name(spark, capsys):
     run(f"job table_stats --data {data_dir('sf0.001')}")
     assert "unique_pairs" in capsys.readouterr().out
+    run(f'job pair_freshness --data {data_dir("sf0.01")} --set pairs=["ZUVQ/USD"]')
+    assert capsys.readouterr().out.count("/") == 1
     with pytest.raises(SystemExit):
         build_parser().parse_args(["job", "read_table", "--data", "anywhere"])

@@ -79,7 +79,13 @@ def test_kafka_records_become_messages(spark):
     assert len({row.seq for row in read}) == 3
 
 
+def test_messages_become_kafka_records_in_each_pairs_order(spark):
+    rows = table(spark, "topic_messages", (message(seq, f"é{seq}") for seq in (3, 1, 2))).repartition(3)
+    assert kafka.as_records(rows).collect() == [(b"AAA/USD", f"é{seq}".encode()) for seq in (1, 2, 3)]
+
+
 def test_kafka_locations():
+    assert list(kafka.writer_options("kafka://one:9092/candles").values())[:2] == ["one:9092", "candles"]
     options = kafka.reader_options("kafka://one:9092,two:9092/trades", from_earliest=True)
     assert list(options.values()) == ["one:9092,two:9092", "trades", "earliest"]
     with pytest.raises(ValueError):

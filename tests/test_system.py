@@ -12,11 +12,12 @@ import pytest
 from tests.builders import MINUTE, NAN, T0, candle, example_matrix, land, trade
 from tests.compare import assert_same_rows, run_sql
 from tests.textbook import huber_optimum, indicators_after, standardized
-from tickloom.models.training import Training
-from tickloom.operators.periods import STANDARD
+from tickloom.models.training import ModelStore, Training
+from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.plans.models import trades_to_trained_model
 from tickloom.plans.system import BACKFILL_THEN_LIVE_SQL, exchange_to_predictions
 from tickloom.sources.catalog import stream_table
+from tickloom.sources.tables import by_hour, with_pair_buckets
 from tickloom.streaming.service import LIVE
 from tickloom.streaming.system import System
 
@@ -58,6 +59,22 @@ def test_the_whole_system_resumes_and_forecasts_with_each_hours_model(spark, tmp
 
     assert_hourly_models_beat_the_baseline(forecasts.where("model_name = 'AAA-USD_60_300'").collect())
     assert forecasts.where("model_name = 'dummy_rsi_model'").count() == len(LIVE_MINUTES)
+    store = ModelStore(f"{tmp_path}/root/models")
+    assert [run.trials for run in store.runs.read(spark).collect()] == [5, 5, 5]
+    assert store.profiles.read(spark).count() == 3 * 23 and store.read_report(spark, "candidates").count() == 3 * 5
+
+
+def test_a_system_with_its_own_periods_and_layout_publishes_every_revision(spark, tmp_path):
+    chosen = Indicators(sma=(2,))
+    system = System(spark, f"{tmp_path}/root", chosen=chosen, layout=with_pair_buckets(by_hour, 4))
+    trades = [trade(seq, seq * 20_000, float(seq)) for seq in range(9)]
+    for some in (trades[:4], trades[4:]):
+        system.process_trades(stream_table(spark, land(tmp_path, "trades", some), "trades"))
+
+    assert sorted(message.seq for message in system.candle_topic.read(spark).collect()) == list(range(9))
+    stored = system.indicator_table.read(spark).select("close", "sma_2")
+    assert sorted(stored.collect()) == [(2, None), (5, 3.5), (8, 6.5)]
+    assert list(tmp_path.glob("root/tables/indicators/day=2025-03-14/hour=0/bucket=*"))
 
 
 def test_after_the_backfill_all_services_run_side_by_side(spark, tmp_path):

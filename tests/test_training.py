@@ -1,14 +1,17 @@
+from dataclasses import replace
+
 import pytest
 
 from tests.builders import MINUTE, T0, candle, land, market, table
 from tests.compare import assert_same_rows, data_dir, records, run_sql
 from tickloom.models import scoring
-from tickloom.models.training import ModelStore, Training, train
+from tickloom.models.training import ModelStore, Training, on_days_of, train
 from tickloom.operators import examples
 from tickloom.plans import DEFAULT_AS_OF_MS
 from tickloom.plans import models as jobs
 from tickloom.plans import sql_parts as sql
 from tickloom.sources.tables import AppendLog
+from tickloom.streaming.indicators import indicator_table
 
 NOW = T0 + 300 * MINUTE
 QUICK = Training(finished_only=True, trials=0, profile=False)
@@ -44,6 +47,11 @@ def test_a_run_validates_profiles_tunes_and_publishes(spark, tmp_path):
     }
     assert sorted(model.model_version for model in store.registry.read(spark).collect()) == [9, 10, 11]
     assert store.profiles.read(spark).count() == 3 * 23
+    for name, rows_per_run in {"histograms": 100, "correlations": 25, "quality": 1}.items():
+        assert store.read_report(spark, name).count() == 3 * rows_per_run
+    assert store.read_report(spark, "alerts").select("run_id").distinct().count() == 3
+    compared = store.read_report(spark, "candidates").where(f"run_id = {runs['AAA/USD'].run_id}").collect()
+    assert len(compared) > 5 and min(compared, key=lambda row: row.mean_mae).learner == runs["AAA/USD"].learner
 
     run = runs["AAA/USD"]
     test_rows = examples.held_out(examples.split(examples.complete(examples.label(indicators))))
@@ -73,6 +81,35 @@ def test_a_repeated_or_interrupted_run_adds_no_second_version(spark, tmp_path, m
     assert sorted(published.collect()) == list(zip(times, (1, 2)))
 
 
+def test_other_settings_or_more_data_give_a_new_run(spark, tmp_path):
+    rows = market("AAA/USD", 305)
+    data = land(tmp_path, "technical_indicators", rows[:205])
+    land(tmp_path, "model_registry", [])
+
+    def outcome(settings: Training) -> list:
+        runs = jobs.train_forecaster(spark, data, f"{tmp_path}/output", settings=settings)
+        return runs.select("train_rows", "model_version").collect()
+
+    assert outcome(QUICK) == [(160, 1)]
+    assert outcome(replace(QUICK, train_ratio=0.5)) == [(100, 2)]
+    assert outcome(QUICK) == [(160, 1)]
+    land(tmp_path, "technical_indicators", rows[205:])
+    land(tmp_path, "model_registry", [{"run_id": 1, "model_name": "AAA-USD_60_300", "model_version": 7}])
+    assert outcome(QUICK) == [(240, 8)]
+    record = ModelStore(f"{tmp_path}/output").runs.read(spark).where("model_version = 8").first()
+    assert (record.first_window_ms, record.last_window_ms) == (T0, T0 + 304 * MINUTE)
+    assert record.input_location == f"{data}/technical_indicators.parquet"
+
+
+def test_training_skips_the_partitions_of_older_days(spark, tmp_path, capsys):
+    stored = indicator_table(f"{tmp_path}/table")
+    stored.rebuild(table(spark, "technical_indicators", [candle(-1440 * days, float(days)) for days in (0, 10, 11)]))
+    recent = stored.read(spark, on_days_of([NOW], QUICK))
+    recent.explain("formatted")
+    assert "2025-03-04" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+    assert sorted(row.close for row in recent.collect()) == [0, 10]
+
+
 @pytest.mark.parametrize(
     "change", [{"train_ratio": 0.95}, {"horizon_seconds": 0}, {"trials": -1}, {"candidate": "decision_tree"}]
 )
@@ -116,6 +153,15 @@ def test_each_scheduled_run_sees_only_its_own_past(spark):
         expected = run_sql(splits_sql(ten_days_before(as_of_ms, f"window_end_ms <= {as_of_ms}")), folder)
         assert_same_rows(runs.where(f"as_of_ms = {as_of_ms}").select(SPLIT), expected)
 
+    stored = run_sql("SELECT model_name, max(model_version) AS highest FROM model_registry GROUP BY ALL", folder)
+    highest = {row["model_name"]: row["highest"] for row in records(stored)}
+    for run in runs.orderBy("as_of_ms", "model_version").collect():
+        assert run.test_mae >= 0 and (run.model_version is not None) == (run.test_mae <= 1.5 * run.baseline_mae)
+        if run.model_version is not None:
+            name = f"{run.pair.replace('/', '-')}_60_300"
+            highest[name] = highest.get(name, 0) + 1
+            assert run.model_version == highest[name]
+
 
 def test_from_trades_to_evaluated_models(spark):
     folder = data_dir("sf0.01")

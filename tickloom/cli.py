@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import time
@@ -15,15 +16,15 @@ from pyspark.sql.types import StructType
 
 from tickloom import plans, schemas
 from tickloom.models.selection import LINEAR_CANDIDATES
-from tickloom.models.training import BEST_CANDIDATE, ModelStore, Training, train
+from tickloom.models.training import BEST_CANDIDATE, ModelStore, Training, on_days_of, train
 from tickloom.operators import messages
 from tickloom.operators.periods import Indicators
 from tickloom.operators.rows import filter_series, null_non_finite
 from tickloom.sources import kafka
 from tickloom.sources.files import stream_parquet
-from tickloom.sources.tables import AppendLog, by_day, by_hour
+from tickloom.sources.tables import AppendLog, Layout, by_day, by_hour, with_pair_buckets
 from tickloom.streaming import candles, forecasts, indicators, ingest
-from tickloom.streaming.service import HISTORICAL, MODES, Service
+from tickloom.streaming.service import BATCH_ROWS_SETTING, HISTORICAL, MODES, Service
 from tickloom.streaming.system import System
 
 _LAYOUTS = {"day": by_day, "hour": by_hour}
@@ -35,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     # A service runs for weeks, so Spark is asked to clear its checkpoints once nothing refers to them any more.
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = builder.config(BATCH_ROWS_SETTING, args.batch_rows)
     query = args.run(SparkSession.getActiveSession() or builder.appName(f"tickloom-{args.command}").getOrCreate(), args)
     if query is not None:
         query.awaitTermination()
@@ -43,33 +45,33 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn landed live frames into the trade topic."""
     frames = _landed(spark, args, schemas.LIVE_FRAME)
-    return ingest.ingest_live(frames, ingest.trade_topic(args.output), _service(args))
+    return ingest.ingest_live(frames, _topic(args, ingest.INGESTED_MESSAGE), _service(args))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn landed history pages into the trade topic, and keep each pair's cursor."""
     pages = _landed(spark, args, schemas.HISTORY_PAGE)
     cursors = ingest.cursor_table(args.cursors or f"{args.home}/cursors")
-    return ingest.ingest_history(pages, ingest.trade_topic(args.output), cursors, _service(args))
+    return ingest.ingest_history(pages, _topic(args, ingest.INGESTED_MESSAGE), cursors, _service(args))
 
 
 def run_candles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn trades into the candle topic."""
-    trades, topic = _feed(spark, args, schemas.TRADE), AppendLog(args.output, schemas.MESSAGE)
+    trades, topic = _feed(spark, args, schemas.TRADE), _topic(args)
     return candles.publish_candles(trades, topic, _service(args), args.candle_seconds, args.every_trade)
 
 
 def run_indicators(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn candle revisions into the indicator topic and, if one is named, the indicator table."""
-    chosen, topic = _indicators(args), AppendLog(args.output, schemas.MESSAGE)
-    table = indicators.indicator_table(args.table, chosen, _LAYOUTS[args.partition_by]) if args.table else None
+    chosen, topic = _indicators(args), _topic(args)
+    table = indicators.indicator_table(args.table, chosen, _layout(args)) if args.table else None
     updates = _feed(spark, args, schemas.CANDLE)
     return indicators.publish_indicators(updates, _service(args), topic, table, args.candle_seconds, chosen)
 
 
 def run_upsert(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Merge indicator rows into the indicator table."""
-    table = indicators.indicator_table(args.output, _indicators(args), _LAYOUTS[args.partition_by])
+    table = indicators.indicator_table(args.output, _indicators(args), _layout(args))
     if args.start_from:
         table.create_if_absent(null_non_finite(spark.read.schema(table.schema).parquet(args.start_from)))
     changes = indicators.change_log(args.changes, _indicators(args)) if args.changes else None
@@ -78,7 +80,7 @@ def run_upsert(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def run_rule_forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn indicator rows into a topic of RSI-rule forecasts."""
-    rows, topic = _feed(spark, args, schemas.INDICATOR_ROW), AppendLog(args.output, schemas.MESSAGE)
+    rows, topic = _feed(spark, args, schemas.INDICATOR_ROW), _topic(args)
     return forecasts.publish_rule_forecasts(rows, topic, _service(args), args.candle_seconds)
 
 
@@ -95,8 +97,10 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
     """Train a model for every pair and publish those that pass the gate."""
     stored = spark.read.schema(schemas.INDICATOR_ROW).parquet(args.input)
     times_ms = args.as_of_ms or [time.time_ns() // 1_000_000]
+    if "day" in stored.columns:
+        stored = stored.where(on_days_of(times_ms, _training(args)))
     rows = filter_series(stored, args.candle_seconds, args.pairs)
-    runs = train(rows, ModelStore(args.output), times_ms, _training(args))
+    runs = train(rows, ModelStore(args.output), times_ms, _training(args), args.input)
     runs.groupBy("as_of_ms", "status").count().orderBy("as_of_ms", "status").show(100)
 
 
@@ -104,7 +108,8 @@ def run_system(spark: SparkSession, args: Namespace) -> None:
     """Take history and then the live feed through candles and indicators to hourly retraining and forecasts."""
     pages = stream_parquet(spark, args.pages, schemas.HISTORY_PAGE)
     frames = stream_parquet(spark, args.frames, schemas.LIVE_FRAME)
-    system = System(spark, args.root, args.candle_seconds, _training(args) if args.forecasts else None)
+    training = _training(args) if args.forecasts else None
+    system = System(spark, args.root, args.candle_seconds, training, _indicators(args), _layout(args), args.every_trade)
     queries = system.run(pages, frames, args.mode)
     # Waiting on each stage in turn passes on the failure of any one of them.
     while not any(query.awaitTermination(1) for query in queries):
@@ -116,7 +121,12 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
     job = ready_made_jobs()[args.name]
     if args.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.name} writes nothing by itself; use --save to keep its result")
-    result = job(spark, args.data, output=args.output) if args.output else job(spark, args.data)
+    settings = dict(args.set) | ({"output": args.output} if args.output else {})
+    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    if "settings" in settings:
+        settings["settings"] = Training(**settings["settings"])
+    result = job(spark, args.data, **settings)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -139,6 +149,7 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description=__doc__)
+    parser.add_argument("--batch-rows", type=int, default=100_000_000, help="the most rows a service takes at once")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -154,8 +165,7 @@ def build_parser() -> ArgumentParser:
     options = command("backfill", run_backfill, _add_service)
     options.add_argument("--cursors", help="the cursor table, if not in the service's home")
 
-    options = command("candles", run_candles, _add_service, _add_feed, _add_size)
-    _add_switch(options, "--every-trade", "publish after every trade rather than once per window and micro-batch")
+    command("candles", run_candles, _add_service, _add_feed, _add_size, _add_every_trade)
 
     options = command("indicators", run_indicators, _add_service, _add_feed, _add_size, _add_indicators)
     options.add_argument("--table", help="an indicator table to keep current as well")
@@ -175,7 +185,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="the folder for the registry, run records and profiles")
     options.add_argument("--as-of-ms", type=int, nargs="+", help="the times to train as of, if not the present")
 
-    options = command("system", run_system, _add_size, _add_horizon, _add_training)
+    options = command("system", run_system, _add_size, _add_every_trade, _add_indicators, _add_horizon, _add_training)
     options.add_argument("--pages", required=True, help="where history pages land")
     options.add_argument("--frames", required=True, help="where live frames land")
     options.add_argument("--root", required=True, help="the folder for all topics, tables, models and checkpoints")
@@ -186,6 +196,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=sorted(ready_made_jobs()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--data", required=True, help="the folder with the input tables")
     options.add_argument("--output", help="where a job that writes keeps its tables, and from where it resumes")
+    options.add_argument("--set", type=_setting, nargs="+", default=[], metavar="NAME=JSON", help="job parameters")
     options.add_argument("--save", help="a new folder for the result, instead of showing it")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
@@ -193,7 +204,7 @@ def build_parser() -> ArgumentParser:
 
 def _add_service(options: ArgumentParser) -> None:
     options.add_argument("--input", required=True, help="a Parquet file or folder, or kafka://host/topic of messages")
-    options.add_argument("--output", required=True, help="the topic or table to write")
+    options.add_argument("--output", required=True, help="the topic or table to write; a topic may be in Kafka")
     options.add_argument("--home", required=True, help="the folder for the service's checkpoint, state and reports")
     _add_mode(options)
     options.add_argument("--interval-seconds", type=float, default=5.0, help="the time between live micro-batches")
@@ -212,6 +223,10 @@ def _add_size(options: ArgumentParser) -> None:
     options.add_argument("--candle-seconds", type=int, default=60, help="the candle size")
 
 
+def _add_every_trade(options: ArgumentParser) -> None:
+    _add_switch(options, "--every-trade", "publish after every trade rather than once per window and micro-batch")
+
+
 def _add_horizon(options: ArgumentParser) -> None:
     options.add_argument("--horizon-seconds", type=int, default=300, help="how far ahead to forecast")
 
@@ -224,6 +239,7 @@ def _add_indicators(options: ArgumentParser) -> None:
     for kind in ("sma", "ema", "rsi"):
         options.add_argument(f"--{kind}", type=int, nargs="*", default=schemas.STANDARD_PERIODS, help="the periods")
     options.add_argument("--partition-by", choices=_LAYOUTS, default="day", help="how the table is partitioned")
+    options.add_argument("--pair-buckets", type=int, default=1, help="into how many parts pairs split a partition")
 
 
 def _add_training(options: ArgumentParser) -> None:
@@ -255,6 +271,19 @@ def _version(text: str) -> int | None:
     return None if text == "latest" else int(text)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
+def _layout(args: Namespace) -> Layout:
+    return with_pair_buckets(_LAYOUTS[args.partition_by], args.pair_buckets)
+
+
+def _topic(args: Namespace, schema: StructType = schemas.MESSAGE) -> AppendLog | kafka.KafkaTopic:
+    return kafka.KafkaTopic(args.output) if args.output.startswith(kafka.SCHEME) else AppendLog(args.output, schema)
+
+
 def _service(args: Namespace) -> Service:
     return Service(args.home, args.mode, args.interval_seconds)
 

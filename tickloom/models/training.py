@@ -1,19 +1,22 @@
 """The training job: prepare, validate, profile, tune, fit, evaluate and publish a model for every pair."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom.functions.times import DAY_MS, utc_date
 from tickloom.models import registry, selection
 from tickloom.models.fitting import MIN_EXAMPLES, TrainingSet
-from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, for_horizon, with_model_name, with_terms
-from tickloom.operators import examples, profiling, quality
+from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, with_model_name, with_terms
+from tickloom.operators import alerts, examples, profiling, quality
 from tickloom.operators.candles import check_candle_seconds
 from tickloom.operators.rows import filter_series
-from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, TEXT, record
+from tickloom.operators.series import Series
+from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS, TEXT, WINDOW_BOUNDS, record
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendLog
 
@@ -26,6 +29,7 @@ RUN_RECORD = record(
     record(model_name=TEXT, status=TEXT, promoted=BOOLEAN, model_version=LONG),
     record(candle_seconds=INT, horizon_seconds=INT, lookback_days=INT, features=ArrayType(TEXT), train_ratio=DOUBLE),
     record(candidate=TEXT, trials=INT, folds=INT, max_mae_excess=DOUBLE),
+    record(settings_id=LONG, input_location=TEXT, first_window_ms=LONG, last_window_ms=LONG),
     record(total_rows=LONG, missing_share=DOUBLE, negative_rows=LONG, train_rows=LONG, test_rows=LONG),
     record(learner=TEXT, epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
     record(baseline_mae=DOUBLE, test_mae=DOUBLE),
@@ -72,10 +76,15 @@ class Training:
         if self.trials < 0 or self.folds < 1 or (self.lookback_days is not None and self.lookback_days < 1):
             raise ValueError("trials must not be negative, and folds and lookback days must be positive")
 
+    @property
+    def id(self) -> int:
+        """A checksum of all settings, by which run records tell which were made alike."""
+        return zlib.crc32(repr(self).encode())
+
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Where training keeps its models, its run records and the profiles of its data."""
+    """Where training keeps its models, its run records, and for each run a profile of its data and reports."""
 
     path: str
 
@@ -91,13 +100,31 @@ class ModelStore:
     def profiles(self) -> AppendLog:
         return AppendLog(f"{self.path}/profiles", PROFILE)
 
+    def add_report(self, name: str, rows: DataFrame) -> None:
+        AppendLog(f"{self.path}/reports/{name}", rows.schema).append_new(rows, "run_id")
+
+    def read_report(self, spark: SparkSession, name: str) -> DataFrame:
+        """By run: ``candidates`` if any were compared; ``histograms``, ``correlations``, ``quality`` and ``alerts``."""
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/reports/{name}")
+
 
-def train(indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], settings: Training) -> DataFrame:
+def on_days_of(times_ms: Sequence[int], settings: Training) -> Column:
+    """A condition on the partition column ``day`` that spares runs at these times the files of older days."""
+    if settings.lookback_days is None:
+        return F.lit(True)
+    first_day = utc_date(F.lit(min(times_ms) - settings.lookback_days * DAY_MS))
+    return F.isnull("day") | (F.col("day") >= first_day)
+
+
+def train(
+    indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], settings: Training, location: str | None = None
+) -> DataFrame:
     """Train as of each of the times, publish the models that pass the gate, and return the runs' records.
 
     All pairs and times are fitted together. Every pair gets a record whose ``status`` says what became of it, so one
-    that fails stops no other. A pair and time that already have a record are not trained again, and the record is
-    written last, so a run that was cut short can simply be repeated.
+    that fails stops no other. A run is identified by its pair, time, settings and the rows it sees. One that already
+    has a record is not trained again, and the record is written last, so a run that was cut short can be repeated.
+    ``location`` says in the records where the indicators came from.
     """
     spark = indicators.sparkSession
     rows = _visible_rows(indicators, times_ms, settings)
@@ -105,13 +132,16 @@ def train(indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], set
     split = examples.split(examples.complete(labelled, settings.features), settings.train_ratio)
     training = TrainingSet.of(split, settings.features, settings.min_rows)
 
-    verdicts = materialize(_validate(rows, training, settings).join(store.runs.read(spark), "run_id", "left_anti"))
+    known = store.runs.read(spark).select("run_id", F.lit(True).alias("is_recorded"))
+    wanted = materialize(_validate(rows, training, settings).join(known, "run_id", "left"))
+    verdicts = wanted.where(F.isnull("is_recorded"))
     accepted = verdicts.where(F.isnull("failure")).select("run_id", *_RUN_KEY)
     if settings.profile:
-        profile = profiling.approximate_profile(training.examples.rows, [*settings.features, "target"], _RUN_KEY)
-        store.profiles.append_new(profile.join(accepted, _RUN_KEY), "run_id")
+        _describe(labelled, training, accepted, store, settings)
 
-    fitted = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)
+    fitted, scores = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)
+    if scores is not None:
+        store.add_report("candidates", scores.join(accepted, _RUN_KEY))
     promoted = deserves_promotion(F.col("test_mae"), F.col("baseline_mae"), settings.max_mae_excess)
     results = materialize(verdicts.join(fitted, _RUN_KEY, "left").withColumn("promoted", promoted))
 
@@ -120,10 +150,25 @@ def train(indicators: DataFrame, store: ModelStore, times_ms: Sequence[int], set
     versions = store.registry.read(spark).select("run_id", "model_version")
     status = F.coalesce("failure", F.when(F.col("promoted"), "promoted").otherwise("rejected"))
     parameters = {name: F.lit(list(value) if name == "features" else value) for name, value in asdict(settings).items()}
-    store.runs.append(results.join(versions, "run_id", "left").withColumns({"status": status, **parameters}))
-
-    recorded = for_horizon(store.runs.read(spark), settings.candle_seconds, settings.horizon_seconds)
-    return recorded.where(F.col("as_of_ms").isin(list(times_ms)))
+    origin = {"settings_id": F.lit(settings.id), "input_location": F.lit(location)}
+    store.runs.append(results.join(versions, "run_id", "left").withColumns({"status": status, **parameters, **origin}))
+    return store.runs.read(spark).join(wanted, "run_id", "left_semi")
+
+
+def _describe(labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training) -> None:
+    """Store the profile and the reports on the data of each of the runs."""
+    complete, features = training.examples, settings.features
+    profile = profiling.approximate_profile(complete.rows, [*features, "target"], _RUN_KEY)
+    store.profiles.append_new(profile.join(runs, _RUN_KEY), "run_id")
+    prices = [*(name for name in PRICE_COLUMNS if name in features), "target"]
+    reports = {
+        "histograms": profiling.histograms(complete, prices[-2:]),
+        "correlations": profiling.correlations(complete, prices),
+        "quality": profiling.data_quality(labelled, features, settings.train_ratio),
+        "alerts": alerts.feature_alerts(complete, features, settings.candle_seconds),
+    }
+    for name, report in reports.items():
+        store.add_report(name, report.join(runs, _RUN_KEY))
 
 
 def _visible_rows(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
@@ -149,11 +194,18 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
         .when(F.isnull("row_count"), "too_few_rows")
         .when(~F.col("in_range") & F.lit(not settings.allow_negative_close), "negative_close")
     )
-    gates = missing.join(ranges, _RUN_KEY, "left").join(training.sizes, _RUN_KEY, "left")
+    seen = rows.groupBy(*_RUN_KEY).agg(
+        F.min("window_start_ms").alias("first_window_ms"),
+        F.max("window_start_ms").alias("last_window_ms"),
+        F.bit_xor(F.xxhash64(*WINDOW_BOUNDS, "close", *settings.features)).alias("fingerprint"),
+    )
+    gates = missing.join(seen, _RUN_KEY).join(ranges, _RUN_KEY, "left").join(training.sizes, _RUN_KEY, "left")
     return with_model_name(gates, settings.candle_seconds, settings.horizon_seconds).select(
-        F.shiftrightunsigned(F.xxhash64("model_name", *_RUN_KEY), 1).alias("run_id"),
+        F.shiftrightunsigned(F.xxhash64(*_RUN_KEY, F.lit(repr(settings)), "fingerprint"), 1).alias("run_id"),
         *_RUN_KEY,
         "model_name",
+        "first_window_ms",
+        "last_window_ms",
         "total_rows",
         "missing_share",
         "negative_rows",
@@ -161,13 +213,14 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
     )
 
 
-def _fit(training: TrainingSet, settings: Training) -> DataFrame:
+def _fit(training: TrainingSet, settings: Training) -> tuple[DataFrame, DataFrame | None]:
+    """The fitted models and, if there was a choice, the cross-validation that made it."""
     tuned = list(selection.huber_trials(settings.trials).values())
     if settings.candidate == BEST_CANDIDATE:
         options = [*selection.LINEAR_CANDIDATES.values(), *tuned]
     elif settings.candidate == "huber" and tuned:
         options = tuned
     else:
-        return training.fit(selection.with_settings(training.sizes, selection.candidate(settings.candidate)))
-    scores = selection.cross_validate(training, "trial", dict(enumerate(options, 1)), settings.folds)
-    return selection.refit_best(training, scores)
+        return training.fit(selection.with_settings(training.sizes, selection.candidate(settings.candidate))), None
+    scores = materialize(selection.cross_validate(training, "trial", dict(enumerate(options, 1)), settings.folds))
+    return selection.refit_best(training, scores), scores

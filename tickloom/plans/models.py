@@ -83,7 +83,7 @@ def train_forecaster(
 ) -> DataFrame:
     """Train, tune, evaluate and, if it is good enough, register a price model for every pair."""
     store = _store_with_earlier_models(spark, data_dir, output)
-    runs = train(read_table(spark, data_dir, "technical_indicators"), store, [as_of_ms], settings)
+    runs = _train_on_stored(spark, data_dir, store, [as_of_ms], settings)
     return _fitted(runs).select("pair", "model_name", *_ERRORS, "promoted", "model_version")
 
 
@@ -93,7 +93,7 @@ def scheduled_retraining(
     """Retrain on a moving ten-day window at each of the times, adding a version whenever the gate passes."""
     store = _store_with_earlier_models(spark, data_dir, output)
     settings = Training(finished_only=True, trials=0, profile=False)
-    runs = train(read_table(spark, data_dir, "technical_indicators"), store, times_ms, settings)
+    runs = _train_on_stored(spark, data_dir, store, times_ms, settings)
     return _fitted(runs).select("as_of_ms", "pair", *_ERRORS, "model_version")
 
 
@@ -104,15 +104,17 @@ def train_publish_score(
     output = output or run_folder(spark, "train-and-score")
     store, log = ModelStore(f"{output}/models"), prediction_log(f"{output}/predictions")
     settings = Training(lookback_days=None, trials=0, profile=False)
-    runs = train(read_table(spark, data_dir, "technical_indicators"), store, [as_of_ms], settings)
+    runs = _train_on_stored(spark, data_dir, store, [as_of_ms], settings)
 
     updates = drop_incomplete(filter_series(read_table(spark, data_dir, "indicator_updates"), 60), FEATURES)
     verdicts = Lookup.of(_fitted(runs).select("pair", "run_id", "promoted"))
     fresh = materialize(verdicts.join(revisions.fresh_rows(updates), ["pair"]))
     reloaded = scoring.Scorer.of(store.registry.read(spark).where(F.col("created_ms") == as_of_ms))
-    log.append_new(scoring.predictions(fresh, reloaded, F.col("received_ms"), on=["run_id", "model_name"]), "seq")
+    predicted = scoring.predictions(fresh, reloaded, F.col("received_ms"), on=["run_id", "model_name"])
+    log.append_new(predicted, "seq", "model_version")
 
-    scored = fresh.join(log.read(spark).select("seq", "predicted_price"), "seq", "left")
+    logged = log.read(spark).join(predicted, ["seq", "model_version"], "left_semi")
+    scored = fresh.join(logged.select("seq", "predicted_price"), "seq", "left")
     aimed = scored.withColumn("predicted_ts_ms", scoring.predicted_time())
     return aimed.select("seq", "pair", "promoted", "predicted_price", "predicted_ts_ms")
 
@@ -123,12 +125,19 @@ def trades_to_trained_model(
     """Go from raw trades through candles and a stored indicator table to an evaluated model per pair."""
     output = output or run_folder(spark, "trades-to-models")
     table = indicator_table(f"{output}/indicators")
-    table.replace(with_indicators(build_candles(read_table(spark, data_dir, "trades"))))
+    table.rebuild(with_indicators(build_candles(read_table(spark, data_dir, "trades"))))
     settings = Training(lookback_days=None, allow_negative_close=True, trials=0, profile=False)
-    runs = train(table.read(spark), ModelStore(f"{output}/models"), [as_of_ms], settings)
+    runs = train(table.read(spark), ModelStore(f"{output}/models"), [as_of_ms], settings, table.path)
     return _fitted(runs).select("pair", *_ERRORS)
 
 
+def _train_on_stored(
+    spark: SparkSession, data_dir: str, store: ModelStore, times_ms: Sequence[int], settings: Training
+) -> DataFrame:
+    name = "technical_indicators"
+    return train(read_table(spark, data_dir, name), store, times_ms, settings, f"{data_dir}/{name}.parquet")
+
+
 def _fit_default_huber(training: TrainingSet) -> DataFrame:
     return training.fit(selection.with_settings(training.sizes, selection.candidate("huber")))
 
@@ -140,13 +149,13 @@ def _fitted(runs: DataFrame) -> DataFrame:
 def _store(per_pair: DataFrame, output: str | None, job: str) -> DataFrame:
     spark = per_pair.sparkSession
     table = PartitionedTable(output or run_folder(spark, job), per_pair.schema, by_pair_bucket)
-    table.replace(per_pair)
+    table.rebuild(per_pair)
     return table.read(spark)
 
 
 def _store_with_earlier_models(spark: SparkSession, data_dir: str, output: str | None) -> ModelStore:
     store = ModelStore(output or run_folder(spark, "models"))
-    store.registry.append(read_table(spark, data_dir, "model_registry"), "imported")
+    store.registry.append_new(read_table(spark, data_dir, "model_registry"), "model_name", "model_version")
     return store
 
 

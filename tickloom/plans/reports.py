@@ -1,6 +1,9 @@
-"""Reports and dashboard feeds."""
+"""Reports and dashboard feeds. Each covers all pairs, or only the given ``pairs``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import reports
 from tickloom.plans import sql_parts as sql
@@ -10,62 +13,67 @@ from tickloom.sources.scratch import run_folder
 from tickloom.streaming.monitors import maintain_signal_board, signal_table
 from tickloom.streaming.service import Service
 
+Pairs = Sequence[str] | None
+
 
-def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_indicators(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """The ten newest indicator rows across all pairs."""
-    return reports.newest_indicators(_stored(spark, data_dir))
+    return reports.newest_indicators(_stored(spark, data_dir, pairs))
 
 
-def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_predictions(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """The ten newest predictions with their issue and target times."""
-    return reports.newest_predictions(read_table(spark, data_dir, "predictions"))
+    return reports.newest_predictions(_stored(spark, data_dir, pairs, "predictions"))
 
 
-def rsi_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_signal(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """Each pair's twenty newest rows, labelled overbought, oversold or neutral."""
-    return reports.rsi_signals(_stored(spark, data_dir))
+    return reports.rsi_signals(_stored(spark, data_dir, pairs))
 
 
-def sma_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sma_trend(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """Every stored row, labelled bullish or bearish."""
-    return reports.sma_trends(_stored(spark, data_dir))
+    return reports.sma_trends(_stored(spark, data_dir, pairs))
 
 
-def candlestick_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def candlestick_series(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """Prices and a timestamp for every pair's candlestick chart."""
-    return reports.candlesticks(_stored(spark, data_dir))
+    return reports.candlesticks(_stored(spark, data_dir, pairs))
 
 
-def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_stats(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """The size and time range of the stored indicator table."""
-    return reports.table_extent(_stored(spark, data_dir))
+    return reports.table_extent(_stored(spark, data_dir, pairs))
 
 
-def pair_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_freshness(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """How many rows each pair has, and how recent they are."""
-    return reports.freshness(_stored(spark, data_dir))
+    return reports.freshness(_stored(spark, data_dir, pairs))
 
 
-def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_gaps(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """The holes in each stored series, which stretch indicator periods and forecast horizons."""
-    return reports.gaps(_stored(spark, data_dir))
+    return reports.gaps(_stored(spark, data_dir, pairs))
 
 
-def indicators_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicators_long(spark: SparkSession, data_dir: str, pairs: Pairs = None) -> DataFrame:
     """The stored table as one validated record per indicator value."""
-    return reports.long_form(_stored(spark, data_dir))
+    return reports.long_form(_stored(spark, data_dir, pairs))
 
 
-def stream_pair_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_pair_signals(
+    spark: SparkSession, data_dir: str, output: str | None = None, pair_buckets: int = 8
+) -> DataFrame:
     """Stream indicator messages into a board of each pair's newest close, RSI label and trend."""
     output = output or run_folder(spark, "signal-board")
-    board = signal_table(f"{output}/board")
+    board = signal_table(f"{output}/board", pair_buckets)
     maintain_signal_board(stream_table(spark, data_dir, "indicator_updates"), board, Service(f"{output}/service"))
     return board.read(spark)
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "technical_indicators")
+def _stored(spark: SparkSession, data_dir: str, pairs: Pairs, name: str = "technical_indicators") -> DataFrame:
+    rows = read_table(spark, data_dir, name)
+    return rows if pairs is None else rows.where(F.col("pair").isin(list(pairs)))
 
 
 _STORED = sql.cleaned("technical_indicators")

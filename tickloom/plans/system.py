@@ -27,10 +27,7 @@ def backfill_then_live(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def exchange_to_predictions(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    settings: Training = Training(trials=0, profile=False),
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Training = Training()
 ) -> DataFrame:
     """Run everything: backfill, live ingestion, candles, indicators, hourly retraining and live forecasts.
 

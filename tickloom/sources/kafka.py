@@ -1,5 +1,6 @@
-"""Kafka topics as message streams. Reading needs Spark's ``spark-sql-kafka`` connector on the class path."""
+"""Kafka topics as inputs and outputs of services. Both need Spark's ``spark-sql-kafka`` connector on the class path."""
 
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,15 @@ MAX_PARTITIONS = 2**16
 
 def reader_options(location: str, from_earliest: bool) -> dict[str, str]:
     """The connector's options for ``kafka://broker[,broker]/topic``. The start applies only to a first run."""
-    parts = urlsplit(location)
-    if not location.startswith(SCHEME) or not parts.netloc or not parts.path.strip("/"):
-        raise ValueError(f"expected {SCHEME}broker/topic, got {location!r}")
-    return {
-        "kafka.bootstrap.servers": parts.netloc,
-        "subscribe": parts.path.strip("/"),
-        "startingOffsets": "earliest" if from_earliest else "latest",
-    }
+    brokers, topic = _parts(location)
+    start = "earliest" if from_earliest else "latest"
+    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": start}
+
+
+def writer_options(location: str) -> dict[str, str]:
+    """An idempotent producer keeps the order of a partition's records when it has to send some again."""
+    brokers, topic = _parts(location)
+    return {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.enable.idempotence": "true", "kafka.acks": "all"}
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -33,3 +35,26 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def stream_topic(spark: SparkSession, location: str, from_earliest: bool) -> DataFrame:
     return as_messages(spark.readStream.format("kafka").options(**reader_options(location, from_earliest)).load())
+
+
+def as_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records. A topic's only order is that of sending, so one task sends a pair's, by ``seq``."""
+    in_order = messages.repartition("msg_key").sortWithinPartitions("seq")
+    return in_order.selectExpr("binary(msg_key) AS key", "binary(payload) AS value")
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """An output that services append to like a log. A micro-batch that is repeated after a failure is sent again."""
+
+    location: str
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        as_records(rows).write.format("kafka").options(**writer_options(self.location)).save()
+
+
+def _parts(location: str) -> tuple[str, str]:
+    parts = urlsplit(location)
+    if not location.startswith(SCHEME) or not parts.netloc or not parts.path.strip("/"):
+        raise ValueError(f"expected {SCHEME}broker/topic, got {location!r}")
+    return parts.netloc, parts.path.strip("/")

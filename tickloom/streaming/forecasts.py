@@ -1,15 +1,18 @@
 """Services that forecast prices from the indicator stream, by rule and by stored model."""
 
+from contextvars import Context
 from dataclasses import replace
+from functools import lru_cache
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import floor_to
 from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring
-from tickloom.models.training import ModelStore, Training, train
+from tickloom.models.training import ModelStore, Training, on_days_of, train
 from tickloom.operators import quality, revisions, rule
 from tickloom.operators.examples import check_horizon
 from tickloom.operators.rows import filter_series
@@ -83,7 +86,17 @@ def store_retrain_and_score(
     size, horizon = settings.candle_seconds, settings.horizon_seconds
     settings = replace(settings, finished_only=True)
     merger = last_write_wins(table, service)
-    trained: set[int] = set()
+
+    @lru_cache(maxsize=1)
+    def scorer_for(spark: SparkSession, times: tuple[int, ...]) -> scoring.Scorer:
+        """Train for the times that have no run yet, and load the models. It is repeated only when the hour turns."""
+        runs = store.runs.read(spark).where((F.col("settings_id") == settings.id) & F.col("as_of_ms").isin(*times))
+        trained = {time for (time,) in runs.select("as_of_ms").distinct().collect()}
+        for due in batched((time for time in times if time not in trained), _RUNS_AT_ONCE):
+            train(table.read(spark, on_days_of(due, settings)), store, due, settings, table.path)
+        stored = scoring.for_horizon(store.registry.read(spark), size, horizon)
+        # In a context of its own, the scorer's checkpoint is not one of those that end with the micro-batch.
+        return Context().run(scoring.Scorer.of, registry.in_force_at(stored, times), settings.features)
 
     def handle(batch: Batch) -> None:
         merger.merge(revisions.latest_per_key(batch.rows, WINDOW_KEY), batch)
@@ -94,13 +107,7 @@ def store_retrain_and_score(
         if not times:
             return
 
-        due = [time for time in times if time not in trained]
-        for start in range(0, len(due), _RUNS_AT_ONCE):
-            train(table.read(batch.spark), store, due[start : start + _RUNS_AT_ONCE], settings)
-        trained.update(due)
-
-        stored = scoring.for_horizon(store.registry.read(batch.spark), size, horizon)
-        scorer = scoring.Scorer.of(registry.in_force_at(stored, times), settings.features)
+        scorer = scorer_for(batch.spark, tuple(times))
         scored = scoring.predictions(fresh, scorer, F.col("received_ms"), size, horizon, ["model_name", "as_of_ms"])
         log.append(scored, batch.label)
 

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.models.training import ModelStore, Training
 from tickloom.operators import messages
+from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.schemas import CANDLE, INDICATOR_ROW, MESSAGE, TRADE
-from tickloom.sources.tables import AppendLog
+from tickloom.sources.tables import AppendLog, Layout, by_day
 from tickloom.streaming import candles, forecasts, indicators, ingest
 from tickloom.streaming.service import HISTORICAL, Service
 
@@ -22,20 +23,33 @@ from tickloom.streaming.service import HISTORICAL, Service
 class System:
     """The topics, tables and services of one deployment.
 
-    Without ``training`` it makes no forecasts. Nothing then needs a message per trade, so candles are published once
-    per window and micro-batch, and their indicators go straight into the table.
+    Without ``training`` it makes no forecasts, and indicators go straight into the table. The candle topic gets a
+    revision for every trade, or, without ``every_trade``, one per window and micro-batch. ``layout`` partitions the
+    indicator table and must name a ``day``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, candle_seconds: int = 60, training: Training | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        candle_seconds: int = 60,
+        training: Training | None = None,
+        chosen: Indicators = STANDARD,
+        layout: Layout = by_day,
+        every_trade: bool = True,
+    ):
+        if training and (lacking := set(training.features) - {*CANDLE.names, *chosen.columns}):
+            raise ValueError(f"models are to be trained on {sorted(lacking)}, which the system does not compute")
         if training and training.candle_seconds != candle_seconds:
             raise ValueError(f"models must be trained on the system's candles of {candle_seconds} seconds")
         self.spark, self.root, self.candle_seconds, self.training = spark, root, candle_seconds, training
+        self.chosen, self.every_trade = chosen, every_trade
         self.trade_topic = ingest.trade_topic(f"{root}/topics/trades")
         self.candle_topic = AppendLog(f"{root}/topics/candles", MESSAGE)
         self.indicator_topic = AppendLog(f"{root}/topics/indicators", MESSAGE)
         self.forecast_topic = AppendLog(f"{root}/topics/rule-forecasts", MESSAGE)
         self.cursors = ingest.cursor_table(f"{root}/tables/cursors")
-        self.indicator_table = indicators.indicator_table(f"{root}/tables/indicators")
+        self.indicator_table = indicators.indicator_table(f"{root}/tables/indicators", chosen, layout)
         self.predictions = forecasts.prediction_log(f"{root}/tables/predictions")
         self.models = ModelStore(f"{root}/models")
 
@@ -56,12 +70,12 @@ class System:
 
     def process_trades(self, trades: DataFrame, mode: str = HISTORICAL) -> list[StreamingQuery]:
         """Take a stream of typed trades through every later stage: one after another, or, if live, side by side."""
-        size, every_trade = self.candle_seconds, self.training is not None
+        size, every_trade = self.candle_seconds, self.every_trade
         topic, table = (self.indicator_topic, None) if self.training else (None, self.indicator_table)
         updates = self._typed(self.candle_topic, CANDLE)
         return [
             candles.publish_candles(trades, self.candle_topic, self.service("candles", mode), size, every_trade),
-            indicators.publish_indicators(updates, self.service("indicators", mode), topic, table, size),
+            indicators.publish_indicators(updates, self.service("indicators", mode), topic, table, size, self.chosen),
             *(self._forecast(mode) if self.training else []),
         ]
 
@@ -69,9 +83,9 @@ class System:
         return Service(f"{self.root}/services/{name}", mode)
 
     def _forecast(self, mode: str) -> list[StreamingQuery]:
-        rows = self._typed(self.indicator_topic, INDICATOR_ROW)
+        rows = self._typed(self.indicator_topic, self.indicator_table.schema)
         # History has no time of arrival, and so no moment at which a forecast could have been issued.
-        live_rows = rows.dropna(subset=["received_ms"])
+        live_rows = self._typed(self.indicator_topic, INDICATOR_ROW).dropna(subset=["received_ms"])
         by_rule, by_model = self.service("rule", mode), self.service("models", mode)
         table, log = self.indicator_table, self.predictions
         return [
