@@ -15,6 +15,7 @@ from tickloom.llm.expressions import offsets, whole_text
 from tickloom.llm.frames import skew_join
 from tickloom.operators.rows import evaluated_once
 from tickloom.operators.series import Series
+from tickloom.sources.scratch import materialize
 
 UNNAMED_SPEAKER = "unknown"
 
@@ -45,17 +46,14 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat(), sp
     row. Other columns are ignored.
     """
     name = F.trim(F.regexp_replace(_harmless(whole_text(speaker), chat), r"\s+", " "))
+    name = F.when(name == "", UNNAMED_SPEAKER).otherwise(name).alias("speaker")
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
     rows = messages.select(
         F.struct("conv_id").alias("conversation"),
-        F.isnull("turn").alias("is_unplaced"),
-        "turn",
-        F.when(name == "", UNNAMED_SPEAKER).otherwise(name).alias("speaker"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        F.struct(F.isnull("turn").alias("is_unplaced"), "turn", name, text_hash).alias("place"),
         _harmless(whole_text(), chat).alias("content"),
     )
-    speakers = rows.select("conversation", F.col("speaker").alias("participant")).distinct()
-    participants = speakers.where(F.col("participant") != chat.system_speaker)
-    views = skew_join(_parts(rows, chat.part_messages), participants, ["conversation"])
+    views = _views(rows, chat)
 
     def rotated(turn: Column) -> Column:
         role = (
@@ -76,14 +74,21 @@ def _harmless(text: Column, chat: ChatFormat) -> Column:
     return text
 
 
-def _parts(rows: DataFrame, part_messages: int) -> DataFrame:
-    """The ordered ``turns`` of each part. A long conversation is numbered in blocks, so no task holds all of it."""
-    order = ["is_unplaced", "turn", "speaker", "text_hash"]
-    once = rows.dropDuplicates(["conversation", *order])
-    numbered = Series.of(once, ["conversation"], order, rows_per_block=2 * part_messages).numbered().to_frame()
-    part = F.expr(f"(position - 1) div {part_messages}").alias("part")
-    turns = F.sort_array(F.collect_list(F.struct("position", "speaker", "content")))
-    return numbered.groupBy("conversation", part).agg(turns.alias("turns"))
+def _views(rows: DataFrame, chat: ChatFormat) -> DataFrame:
+    """The ordered ``turns`` of each part, once for each participant.
+
+    Messages are numbered without their contents, and a long conversation in blocks, so no task holds all of it.
+    """
+    message, part = ["conversation", "place"], ["conversation", "part"]
+    ordered = Series.of(materialize(rows.select(*message).distinct()), message[:1], message[1:], 2 * chat.part_messages)
+    places = ordered.numbered().to_frame().withColumn("part", F.expr(f"(position - 1) div {chat.part_messages}"))
+    places = materialize(places)
+
+    speakers = places.select("conversation", F.col("place.speaker").alias("participant")).distinct()
+    participants = speakers.where(F.col("participant") != chat.system_speaker)
+    readers = skew_join(places.select(*part).distinct(), participants, ["conversation"])
+    turns = F.sort_array(F.collect_list(F.struct("position", "place.speaker", "content"))).alias("turns")
+    return rows.dropDuplicates(message).join(places, message).groupBy(*part).agg(turns).join(readers, part)
 
 
 def _rendered(views: DataFrame, chat: ChatFormat) -> DataFrame:
