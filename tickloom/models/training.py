@@ -1,7 +1,7 @@
 """The training job: prepare, validate, profile, tune, fit, evaluate and publish a model for every pair."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tickloom.operators.candles import check_candle_seconds
 from tickloom.operators.rows import filter_series
 from tickloom.operators.series import Series
 from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS, TEXT, WINDOW_BOUNDS, record
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, meanwhile
 from tickloom.sources.tables import AppendLog
 
 BEST_CANDIDATE = "best"
@@ -136,14 +136,12 @@ def train(
     wanted = materialize(_validate(rows, training, settings).join(known, "run_id", "left"))
     verdicts = wanted.where(F.isnull("is_recorded"))
     accepted = verdicts.where(F.isnull("failure")).select("run_id", *_RUN_KEY)
-    if settings.profile:
-        _describe(labelled, training, accepted, store, settings)
-
-    fitted, scores = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)
-    if scores is not None:
-        store.add_report("candidates", scores.join(accepted, _RUN_KEY))
     promoted = deserves_promotion(F.col("test_mae"), F.col("baseline_mae"), settings.max_mae_excess)
-    results = materialize(verdicts.join(fitted, _RUN_KEY, "left").withColumn("promoted", promoted))
+    with meanwhile(spark, _descriptions(labelled, training, accepted, store, settings) if settings.profile else []):
+        fitted, scores = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)
+        if scores is not None:
+            store.add_report("candidates", scores.join(accepted, _RUN_KEY))
+        results = materialize(verdicts.join(fitted, _RUN_KEY, "left").withColumn("promoted", promoted))
 
     models = with_terms(results.where("promoted"), settings.features).withColumn("created_ms", F.col("as_of_ms"))
     registry.publish(store.registry, models)
@@ -155,21 +153,28 @@ def train(
     return store.runs.read(spark).join(wanted, "run_id", "left_semi")
 
 
-def _describe(labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training) -> None:
-    """Store the profile and the reports on the data of each of the runs."""
+def _descriptions(
+    labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training
+) -> list[Callable[[], None]]:
+    """The actions that store the profile and the reports on the data of each of the runs."""
     complete, features = training.examples, settings.features
-    profile = profiling.approximate_profile(complete.rows, [*features, "target"], _RUN_KEY)
-    store.profiles.append_new(profile.join(runs, _RUN_KEY), "run_id")
     prices = [*(name for name in PRICE_COLUMNS if name in features), "target"]
-    reports = {
-        "histograms": profiling.histograms(complete, prices[-2:]),
-        "correlations": profiling.correlations(complete, prices),
-        "quality": profiling.data_quality(labelled, features, settings.train_ratio),
-        "alerts": alerts.feature_alerts(complete, features, settings.candle_seconds),
-    }
-    for name, report in reports.items():
+
+    def store_profile() -> None:
+        profile = profiling.approximate_profile(complete.rows, [*features, "target"], _RUN_KEY)
+        store.profiles.append_new(profile.join(runs, _RUN_KEY), "run_id")
+
+    def store_report(name: str, report: DataFrame) -> None:
         store.add_report(name, report.join(runs, _RUN_KEY))
 
+    return [
+        store_profile,
+        lambda: store_report("histograms", profiling.histograms(complete, prices[-2:])),
+        lambda: store_report("correlations", profiling.correlations(complete, prices)),
+        lambda: store_report("quality", profiling.data_quality(labelled, features, settings.train_ratio)),
+        lambda: store_report("alerts", alerts.feature_alerts(complete, features, settings.candle_seconds)),
+    ]
+
 
 def _visible_rows(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
     """Each row once for every run that may see it, with that run's ``as_of_ms``."""

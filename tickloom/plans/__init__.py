@@ -2,6 +2,7 @@
 
 A job that writes takes an ``output`` location, by default a fresh one in the shared checkpoint folder, and returns
 what it wrote. Given the same ``output`` again, a streaming job resumes and a batch job replaces its own results.
+Training adds a run if its settings or its data have changed, and otherwise returns the recorded one.
 Constants named ``*_SQL`` state the same results in DuckDB's SQL; the tests compare the two.
 """
 
