@@ -109,18 +109,18 @@ def test_backfill_numbers_trades_across_restarts_and_keeps_cursors(spark, tmp_pa
     output = str(tmp_path / "output")
     entries = [[str(price), "1", 1640995200] for price in range(150)]
     first = [page(20, entries[60:140], "2"), page(10, entries[:60], "1")]
-    second = [page(30, entries[140:], "3"), page(40, None)]
+    second = [page(10**15, entries[140:], "3"), page(10**15 + 1, None)]
     for pages in (first, second):
         backfill_trade_history(spark, land(tmp_path, "history_pages", pages), output)
 
     published = sorted(trade_topic(f"{output}/trades").read(spark).collect())
     feed = [(message.msg_key, json.loads(message.payload)["price"]) for message in published]
     assert feed == [("AAA/USD", price) for price in range(150)] and len({message.seq for message in published}) == 150
-    assert cursor_table(f"{output}/cursors").read(spark).collect() == [("AAA/USD", 30, 3)]
+    assert cursor_table(f"{output}/cursors").read(spark).collect() == [("AAA/USD", 10**15, 3)]
     skipped = Service(f"{output}/service").read_report(spark, "skipped")
-    assert skipped.select("number", "reason").collect() == [(40, "missing_pair")]
+    assert skipped.select("number", "reason").collect() == [(10**15 + 1, "missing_pair")]
 
 
 def test_a_page_number_too_large_for_a_seq_fails_loudly(spark, tmp_path):
     with pytest.raises(Exception, match="does not fit in a seq"):
-        backfill_trade_history(spark, land(tmp_path, "history_pages", [page(2**41, [[1, 1, 1]])]))
+        backfill_trade_history(spark, land(tmp_path, "history_pages", [page(2**51, [[1, 1, 1]])]))

@@ -90,3 +90,15 @@ def test_kafka_locations():
     assert list(options.values()) == ["one:9092,two:9092", "trades", "earliest"]
     with pytest.raises(ValueError):
         kafka.reader_options("kafka://one:9092", from_earliest=False)
+
+
+def test_a_redelivery_is_looked_up_in_its_own_hour_only(spark, tmp_path):
+    old, recent = (message(seq, '{"price": 1}', "trades") for seq in (1, 10**9))
+    output = tmp_path / "output"
+    jobs.read_trade_messages(spark, land(tmp_path, "topic_messages", [old, recent]), str(output))
+    for stored in output.glob(f"service/seen/hour={T0 // 3_600_000}/part*"):
+        stored.write_text("deliberately corrupted, so that reading this hour would fail")
+
+    data = land(tmp_path, "topic_messages", [recent, recent | {"seq": 2}])
+
+    assert sorted(row.seq for row in jobs.read_trade_messages(spark, data, str(output)).collect()) == [1, 2, 10**9]

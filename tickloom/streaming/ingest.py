@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import floor_div
+from tickloom.functions.times import HOUR_MS
 from tickloom.operators import ingest, messages
 from tickloom.schemas import ARRIVAL, INT, LONG, MESSAGE, TEXT, TRADE, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, PartitionedTable, by_pair_bucket
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
 # Next to its ``seq``, an ingested message names the frame or page that it came from and its place in there.
@@ -21,7 +22,8 @@ CURSOR = record(pair=TEXT, page_no=LONG, cursor_ns=LONG)
 
 # A trade's ``seq`` is its source, the number of its frame or page, and its position there, from the high bits down.
 # All history thus precedes all live trades, and no producer has to count.
-_POSITION_BITS, _NUMBER_BITS = 20, 42
+_POSITIONS = 2**12
+_NUMBERS = range(-(2**40), 2**51 - 2**40)
 
 
 def trade_topic(path: str) -> AppendLog:
@@ -54,19 +56,15 @@ def ingest_history(pages: DataFrame, topic: AppendLog, cursors: PartitionedTable
 
 
 def read_trades(
-    topic: DataFrame,
-    trades: AppendLog,
-    service: Service,
-    then: Callable[[DataFrame, Batch], None] | None = None,
-    seq_range: int = 2**22,
+    topic: DataFrame, trades: AppendLog, service: Service, then: Callable[[DataFrame, Batch], None] | None = None
 ) -> StreamingQuery:
     """Append each trade of a stream of messages to a typed log once, and pass the new ones on to ``then``.
 
-    The ``seq`` values seen so far are stored in ranges of ``seq_range``, and a micro-batch reads only the ranges that
-    it falls in. So no set of seen messages has to fit in memory, and no watermark can drop a first delivery that comes
-    late. Widen the ranges if ``seq`` is sparse, as Kafka's is. Unreadable messages go to the report ``malformed``.
+    A redelivery repeats its message's time of arrival, so the ``seq`` values seen so far are stored by that hour, and
+    a micro-batch reads only the hours that it falls in. No set of seen messages has to fit in memory, and no watermark
+    can drop a first delivery that comes late. Unreadable messages go to the report ``malformed``.
     """
-    seen = PartitionedTable(f"{service.home}/seen", record(seq=LONG), lambda: {"range": floor_div("seq", seq_range)})
+    seen = PartitionedTable(f"{service.home}/seen", ARRIVAL, lambda: {"hour": floor_div("received_ms", HOUR_MS)})
     merger = TableMerger(seen, service.state("staged-seen"), lambda stored, new: stored.union(new))
 
     def handle(batch: Batch) -> None:
@@ -76,7 +74,7 @@ def read_trades(
             new = new.join(seen.read_touched(batch.rows), "seq", "left_anti")
         trades.append(new, batch.label)
         appended = trades.read_append(batch.spark, batch.label)
-        merger.merge(appended.select("seq"), batch)
+        merger.merge(appended.select(*ARRIVAL.names), batch)
         if then:
             then(appended, batch)
 
@@ -91,8 +89,8 @@ def _publish(decoded: DataFrame, topic: AppendLog, service: Service, batch: Batc
 
 
 def _arrival_seq() -> Column:
-    number, position = F.try_add("number", F.lit(2 ** (_NUMBER_BITS - 1))), F.col("position")
-    fits = number.between(0, 2**_NUMBER_BITS - 1) & (position < 2**_POSITION_BITS)
-    source = (F.col("source") == ingest.LIVE).cast("long")
-    overflow = F.raise_error(F.format_string("entry %d of payload %d does not fit in a seq", position, "number"))
-    return F.when(fits, (source * 2**_NUMBER_BITS + number) * 2**_POSITION_BITS + position).otherwise(overflow)
+    number, position = F.col("number"), F.col("position")
+    fits = (number > _NUMBERS.start) & (number < _NUMBERS.stop) & (position < _POSITIONS)
+    base = F.when(F.col("source") == ingest.LIVE, 0).otherwise(CARRIED_SEQ)
+    overflow = F.raise_error(F.format_string("entry %d of payload %d does not fit in a seq", position, number))
+    return F.when(fits, base + (number - _NUMBERS.start) * _POSITIONS + position).otherwise(overflow)
