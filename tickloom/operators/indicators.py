@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite
+from tickloom.functions.numbers import finite, named_struct
 from tickloom.operators import smoothing
 from tickloom.operators.periods import (
     FIRST_CANDLE,
@@ -22,7 +22,7 @@ from tickloom.operators.periods import (
     ema_rate,
 )
 from tickloom.operators.series import Series, running_sum
-from tickloom.schemas import MACD_COLUMNS, SERIES_KEY
+from tickloom.schemas import MACD_COLUMNS, SERIES_KEY, STANDARD_PERIODS
 
 
 def candle_series(candles: DataFrame) -> Series:
@@ -51,6 +51,32 @@ def with_trailing_indicators(candles: DataFrame, chosen: Indicators = STANDARD)
     return _with_trailing(candle_series(candles), chosen).to_frame()
 
 
+def with_bands(candles: DataFrame, periods: Sequence[int] = STANDARD_PERIODS, deviations: float = 2.0) -> DataFrame:
+    """Repeat each candle once per ``period``, with its Bollinger bands over that many closes up to its own.
+
+    ``middle_band`` is their mean; ``lower_band`` and ``upper_band`` lie ``deviations`` population standard deviations
+    from it, so equal closes give three equal bands. Bands are null while warming up or not finite. Rows are repeated
+    only after the shuffle, which all periods share.
+    """
+    periods = Indicators(sma=tuple(periods)).sma
+    if not periods or not deviations >= 0:
+        raise ValueError("bands need at least one period, and a number of deviations that is not negative")
+
+    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        def moments(period: int) -> Column:
+            last = window.rowsBetween(1 - period, 0)
+            mean = F.when(F.row_number().over(window) >= period, F.avg("close").over(last))
+            return named_struct(period=F.lit(period), _mean=mean, _deviation=F.stddev_pop("close").over(last))
+
+        return rows.withColumn("_moments", F.array(*map(moments, periods)))
+
+    measured = candle_series(candles).looking_back(max(periods) - 1, ["close"], step).to_frame()
+    mean, width = F.col("_mean"), deviations * F.col("_deviation")
+    bands = {"lower_band": mean - width, "middle_band": mean, "upper_band": mean + width}
+    per_period = measured.select(*candles.columns, F.inline("_moments"))
+    return per_period.select(*candles.columns, "period", *(finite(band).alias(name) for name, band in bands.items()))
+
+
 def _with_obv(series: Series) -> Series:
     is_first = F.isnull("previous")
     direction = F.when(is_first, 1.0).otherwise(F.signum(F.col("close") - F.col("previous")))

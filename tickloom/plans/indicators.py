@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.signals import trend_label
 from tickloom.operators import messages, revisions
 from tickloom.operators.candles import build_candles
-from tickloom.operators.indicators import with_indicators, with_trailing_indicators
+from tickloom.operators.indicators import with_bands, with_indicators, with_trailing_indicators
 from tickloom.operators.periods import Indicators
 from tickloom.operators.rows import null_non_finite
 from tickloom.plans import sql_parts as sql
@@ -46,6 +46,15 @@ def obv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_candle_log(spark, data_dir, Indicators(obv=True), "close", "volume")
 
 
+def bollinger_bands(
+    spark: SparkSession, data_dir: str, periods: Sequence[int] = STANDARD_PERIODS, deviations: float = 2.0
+) -> DataFrame:
+    """Volatility bands around the moving average of the close, with one row per candle and period."""
+    key = (*SERIES_KEY, "window_start_ms")
+    banded = with_bands(_final_candles(spark, data_dir).select(*key, "close"), periods, deviations)
+    return banded.select(*key, "period", "close", "lower_band", "middle_band", "upper_band")
+
+
 def configured_indicators(
     spark: SparkSession,
     data_dir: str,
@@ -140,6 +149,17 @@ MACD_SQL = f"SELECT {_KEY}, macd_7, macdsignal_7, macdhist_7 FROM {_INDICATORS}"
 
 OBV_SQL = f"SELECT {_KEY}, close, volume, obv FROM {_INDICATORS}"
 
+BOLLINGER_BANDS_SQL = f"""
+    WITH listed AS (
+        SELECT *, list(close) OVER (series ROWS {max(STANDARD_PERIODS) - 1} PRECEDING) AS closes
+        FROM {_FINAL_CANDLES} WINDOW series AS (PARTITION BY pair, candle_seconds ORDER BY window_start_ms)),
+    cut AS (
+        SELECT *, if(len(closes) >= period, closes[-period:], NULL) AS recent
+        FROM (SELECT *, unnest({list(STANDARD_PERIODS)}) AS period FROM listed))
+    SELECT {_KEY}, period, close, list_avg(recent) - 2 * list_stddev_pop(recent) AS lower_band,
+           list_avg(recent) AS middle_band, list_avg(recent) + 2 * list_stddev_pop(recent) AS upper_band
+    FROM cut"""
+
 CONFIGURED_INDICATORS_SQL = f"""
     SELECT {_KEY}, sma_5, sma_7, sma_14, sma_21, sma_30, sma_60, ema_5, ema_7, ema_14, ema_21, ema_30, ema_60,
            rsi_7, rsi_14, rsi_21, rsi_30, rsi_60
