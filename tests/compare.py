@@ -47,6 +47,8 @@ def _agree(got, wanted, rel: float, absolute: float) -> bool:
         return math.isclose(got, wanted, rel_tol=rel, abs_tol=absolute)
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(_agree(a, b, rel, absolute) for a, b in zip(got, wanted))
+    if isinstance(got, dict) and isinstance(wanted, dict):
+        return list(got) == list(wanted) and _agree(list(got.values()), list(wanted.values()), rel, absolute)
     return _plain(got) == _plain(wanted)
 
 
@@ -56,5 +58,5 @@ def _plain(value):
 
 def _sort_key(row: dict) -> tuple:
     """Exact values come first, so that rounding cannot change the order."""
-    exact = [repr(_plain(value)) for value in row.values() if value is not None and not isinstance(value, float | list)]
+    exact = [repr(_plain(value)) for value in row.values() if not isinstance(value, float | list | dict | None)]
     return exact, [value for value in row.values() if isinstance(value, float)]

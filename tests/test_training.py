@@ -111,7 +111,7 @@ def test_training_skips_the_partitions_of_older_days(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "change", [{"train_ratio": 0.95}, {"horizon_seconds": 0}, {"trials": -1}, {"candidate": "decision_tree"}]
+    "change", [{"train_ratio": 0.95}, {"horizon_seconds": 0}, {"trials": -1}, {"candidate": "crystal_ball"}]
 )
 def test_settings_are_checked(change):
     with pytest.raises(ValueError):

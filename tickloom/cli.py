@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom import plans, schemas
-from tickloom.models.selection import LINEAR_CANDIDATES
-from tickloom.models.training import BEST_CANDIDATE, ModelStore, Training, on_days_of, train
+from tickloom.models.training import CANDIDATE_CHOICES, ModelStore, Training, on_days_of, train
 from tickloom.operators import messages
 from tickloom.operators.periods import Indicators
 from tickloom.operators.rows import filter_series, null_non_finite
@@ -87,7 +86,7 @@ def run_rule_forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def run_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append a model's prediction to the prediction log for every fresh change of the indicator table."""
     changes = filter_series(_landed(spark, args, schemas.INDICATOR_CHANGE), args.candle_seconds, args.pairs)
-    models = spark.read.schema(schemas.MODEL).option("recursiveFileLookup", "true").parquet(args.registry)
+    models = spark.read.schema(schemas.MODEL_WITH_TREE).option("recursiveFileLookup", "true").parquet(args.registry)
     log, service = forecasts.prediction_log(args.output), _service(args)
     size, horizon = args.candle_seconds, args.horizon_seconds
     return forecasts.score_changes(changes, models, log, service, size, horizon, args.version)
@@ -245,11 +244,11 @@ def _add_indicators(options: ArgumentParser) -> None:
 def _add_training(options: ArgumentParser) -> None:
     for name, (kind, meaning) in _TRAINING_OPTIONS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Training, name), help=meaning)
-    candidates = (*LINEAR_CANDIDATES, BEST_CANDIDATE)
-    options.add_argument("--candidate", choices=candidates, default="huber", help="the regressor")
+    options.add_argument("--candidate", choices=CANDIDATE_CHOICES, default="huber", help="a regressor, or how to pick")
     options.add_argument("--features", nargs="+", choices=schemas.FEATURES, default=schemas.FEATURES, metavar="FEATURE")
     _add_switch(options, "--finished-only", "hide windows that end after the run's time")
     _add_switch(options, "--profile", "store a profile of each pair's training data")
+    options.add_argument("--exact-profile", action="store_true", help="add exact statistics to that profile")
 
 
 def _add_switch(options: ArgumentParser, flag: str, meaning: str) -> None:
@@ -293,7 +292,8 @@ def _indicators(args: Namespace) -> Indicators:
 
 
 def _training(args: Namespace) -> Training:
-    names = ("candle_seconds", "horizon_seconds", "candidate", "finished_only", "profile", *_TRAINING_OPTIONS)
+    switches = ("finished_only", "profile", "exact_profile")
+    names = ("candle_seconds", "horizon_seconds", "candidate", *switches, *_TRAINING_OPTIONS)
     return Training(features=tuple(args.features), **{name: getattr(args, name) for name in names})
 
 

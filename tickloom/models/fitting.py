@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,10 @@ class TrainingSet:
     def keys(self) -> list[str]:
         return list(self.examples.keys)
 
+    def only(self, chosen: DataFrame) -> TrainingSet:
+        """The training set of those pairs whose keys are in ``chosen``."""
+        return replace(self, sizes=self.sizes.join(chosen, self.keys, "left_semi"))
+
     def fit(self, jobs: DataFrame) -> DataFrame:
         """Fit one model per row of ``jobs``, and add the columns of ``passes.OUTCOME``.
 

@@ -24,6 +24,8 @@ class Learner(Protocol):
 
     def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray: ...
 
+    def stored_form(self, fit: Fit) -> dict: ...
+
 
 class Ridge:
     """Summed squared errors plus ``alpha`` times the squared weights. With an ``alpha`` of 0 this is least squares."""
@@ -42,6 +44,9 @@ class Ridge:
     def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray:
         return design @ fit.coefficients
 
+    def stored_form(self, fit: Fit) -> dict:
+        return {"weights": fit.coefficients[:-1], "intercept": fit.coefficients[-1]}
+
 
 class Lasso(Ridge):
     """Half the mean squared error plus ``alpha`` times the absolute weights, by coordinate descent.
@@ -135,6 +140,7 @@ class Tree:
     MIN_LEAF_ROWS = 3
     # Equal bins cover this many standard deviations on either side of the mean; the outer two take the rest.
     BINS, REACH = 64, 3.0
+    BIN_ENDS = np.append(np.linspace(-REACH, REACH, BINS + 1)[1:-1], np.inf)
 
     def start(self, fit: Fit) -> None:
         fit.levels, fit.leaves = [], np.zeros(1)
@@ -158,15 +164,22 @@ class Tree:
         # Splits that are equally good up to rounding go to the first, however the rows were spread over tasks.
         best = (explained >= explained.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
         is_split = rows[np.arange(nodes), best, 1] > 0
-        fit.levels.append((best // self.BINS, np.where(is_split, best % self.BINS, self.BINS)))
+        fit.levels.append((best // self.BINS, np.where(is_split, best % self.BINS, self.BINS - 1)))
         fit.leaves = means[np.arange(nodes), best].ravel()
         return len(fit.levels) == self.DEPTH or not is_split.any()
 
     def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray:
         return fit.target_mean + fit.leaves[self._leaf_of(fit, self._bins(design))]
 
+    def stored_form(self, fit: Fit) -> dict:
+        features, last_left_bins = map(np.concatenate, zip(*fit.levels))
+        parts = {"split_terms": features, "cuts": self.BIN_ENDS[last_left_bins], "leaves": fit.leaves}
+        tree = {name: values.tolist() for name, values in parts.items()}
+        return {"weights": np.zeros(len(fit.scales)), "intercept": fit.target_mean, "tree": tree}
+
     def _bins(self, design: np.ndarray) -> np.ndarray:
-        return np.clip((design[:, :-1] / self.REACH + 1) * (self.BINS / 2), 0, self.BINS - 1).astype(int)
+        # Comparing with the very cuts that are stored sends a row the same way here and after a reload.
+        return np.searchsorted(self.BIN_ENDS[:-1], design[:, :-1], side="right")
 
     def _leaf_of(self, fit: Fit, bins: np.ndarray) -> np.ndarray:
         node = np.zeros(len(bins), dtype=int)

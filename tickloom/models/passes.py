@@ -6,16 +6,17 @@ import numpy as np
 from pyspark.sql.types import ArrayType
 
 from tickloom.models.learners import LEARNERS, Fit
-from tickloom.schemas import DOUBLE, INT, record
+from tickloom.schemas import DOUBLE, INT, TREE, record
 
-# What a finished fit reports. ``intercept`` and ``weights`` are null for a tree, ``sigma`` and ``objective`` for all
-# but Huber, and everything for data so extreme that its sums overflow.
+# What a finished fit reports. A tree's ``weights`` are 0. ``tree`` is null for a linear model, ``sigma`` and
+# ``objective`` for all but Huber, and everything for data so extreme that its sums overflow.
 OUTCOME = record(
     means=ArrayType(DOUBLE),
     scales=ArrayType(DOUBLE),
     target_deviation=DOUBLE,
     intercept=DOUBLE,
     weights=ArrayType(DOUBLE),
+    tree=TREE,
     sigma=DOUBLE,
     objective=DOUBLE,
     passes=INT,
@@ -87,5 +88,4 @@ def advance(fit: Fit, total: np.ndarray) -> None:
             fit.stage = _TEST
     else:
         fit.test_mae, fit.test_rmse, fit.stage = total[0] / fit.test_rows, np.sqrt(total[1] / fit.test_rows), _DONE
-        if hasattr(fit, "coefficients"):
-            fit.weights, fit.intercept = fit.coefficients[:-1], fit.coefficients[-1]
+        vars(fit).update(learner.stored_form(fit))

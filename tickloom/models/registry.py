@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.symbols import model_name
-from tickloom.schemas import MODEL, SERIES_KEY
+from tickloom.models.scoring import scoring_columns
+from tickloom.schemas import MODEL_WITH_TREE, SERIES_KEY
 from tickloom.sources.tables import AppendLog
 
-_SCORING_COLUMNS = ("model_version", "intercept", "terms")
-
 
 def registry_at(path: str) -> AppendLog:
-    return AppendLog(path, MODEL)
+    return AppendLog(path, MODEL_WITH_TREE, optional=("tree",))
 
 
 def publish(registry: AppendLog, models: DataFrame) -> None:
@@ -32,7 +31,7 @@ def publish(registry: AppendLog, models: DataFrame) -> None:
 def choose_version(models: DataFrame, version: int | None = None) -> DataFrame:
     """Of every name, the model with that version number, or else the one with the highest."""
     if version is not None:
-        return models.where(F.col("model_version") == version).select("model_name", *_SCORING_COLUMNS)
+        return models.where(F.col("model_version") == version).select("model_name", *scoring_columns(models))
     return _highest(models, "model_name")
 
 
@@ -56,4 +55,5 @@ def versions_by_series(indicators: DataFrame, models: DataFrame, horizon_seconds
 
 
 def _highest(models: DataFrame, *keys: str) -> DataFrame:
-    return models.groupBy(*keys).agg(*(F.max_by(name, "model_version").alias(name) for name in _SCORING_COLUMNS))
+    of_highest = (F.max_by(name, "model_version").alias(name) for name in scoring_columns(models))
+    return models.groupBy(*keys).agg(*of_highest)

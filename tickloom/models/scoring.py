@@ -1,4 +1,4 @@
-"""Stored linear models applied to rows. A model is a row of numbers, so scoring is a join and an expression."""
+"""Stored models applied to rows. A model is a row of numbers, so scoring is a join and an expression."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite
+from tickloom.functions.numbers import finite, named_struct
 from tickloom.functions.symbols import model_name
 from tickloom.functions.times import SECOND_MS
 from tickloom.operators.lookup import Lookup
@@ -25,10 +25,11 @@ class Scorer:
 
     models: Lookup
     features: tuple[str, ...]
+    has_trees: bool = False
 
     @classmethod
     def of(cls, models: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:
-        """``models`` holds ``intercept``, ``terms`` and whatever identifies a model.
+        """``models`` holds ``intercept``, ``terms``, whatever identifies a model and, if any has one, ``tree``.
 
         Terms name any features in any order. They are recast here, once per model, as a slope and a centre column per
         known feature, so that scoring a row is a plain sum in generated code. An unused feature has no centre.
@@ -47,19 +48,57 @@ class Scorer:
         for name in features:
             recast[f"_slope_{name}"] = F.expr(summed(f"int(term.feature = '{name}')"))
             recast[f"_centre_{name}"] = F.expr(centre_of(f"'{name}'"))
-        return cls(Lookup.of(models.withColumns(recast).drop("terms")), tuple(features))
+        if "tree" in models.columns:
+            recast |= {"_splits": _splits(features), "_leaves": F.col("tree.leaves")}
+        loaded = Lookup.of(models.withColumns(recast).drop("terms", "tree"))
+        has_trees = "_leaves" in recast and not loaded.table.where(F.isnotnull("_leaves")).isEmpty()
+        return cls(loaded, tuple(features), has_trees)
 
     def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
         effects = (f"if(_centre_{x} IS NULL, 0, _slope_{x} * ({x} - _centre_{x}))" for x in self.features)
-        price = finite(F.expr(f"intercept + ({' + '.join(effects)})"))
+        price = F.expr(f"intercept + ({' + '.join(effects)})")
+        # Walking a tree is interpreted, so it enters the plan only if there is one.
+        if self.has_trees:
+            price += F.when(F.isnull("_leaves"), 0.0).otherwise(_leaf_value(self.features))
         parameters = [f"_{kind}_{name}" for name in self.features for kind in ("slope", "centre")]
-        priced = self.models.join(rows, on).withColumn("predicted_price", price).drop("intercept", *parameters)
-        return evaluated_once(priced, "predicted_price")
+        priced = self.models.join(rows, on).withColumn("predicted_price", finite(price))
+        return evaluated_once(priced.drop("intercept", "_splits", "_leaves", *parameters), "predicted_price")
+
+
+def _splits(features: Sequence[str]) -> Column:
+    """A tree's nodes, each with its feature's ``slot`` among ``features``, that feature's scaling and its ``cut``."""
+
+    def node(index: Column, cut: Column) -> Column:
+        term = F.get("terms", index)
+        slot = (F.array_position(F.lit(list(features)), term["feature"]) - 1).cast("int")
+        return named_struct(slot=slot, mean=term["mean"], scale=term["scale"], cut=cut)
+
+    return F.zip_with("tree.split_terms", "tree.cuts", node)
+
+
+def _leaf_value(features: Sequence[str]) -> Column:
+    """The value of the leaf at which a row arrives in its model's tree."""
+    values = F.array(*features).cast("array<double>")
+
+    def descend(node: Column, _level: Column) -> Column:
+        split = F.get("_splits", node)
+        scaled = F.try_divide(F.get(values, split["slot"]) - split["mean"], split["scale"])
+        return 2 * node + 1 + (scaled >= split["cut"]).cast("int")
+
+    # A full tree of depth d has 2^d - 1 nodes, a number with d bits set.
+    nodes = F.array_size("_splits")
+    levels = F.array_repeat(F.lit(0), F.bit_count(nodes))
+    return F.get("_leaves", F.aggregate(levels, F.lit(0), descend) - nodes)
+
+
+def scoring_columns(models: DataFrame) -> list[str]:
+    """The columns of stored models that scoring needs. A table of linear models alone need not have ``tree``."""
+    return ["model_version", "intercept", "terms", *(["tree"] if "tree" in models.columns else [])]
 
 
 def with_terms(fitted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``terms``, the stored form of a fitted linear model's features, scaling and weights."""
+    """Add ``terms``, the stored form of a fitted model's features, scaling and weights."""
     parts = {"feature": F.lit(list(features)), **{part: F.col(f"{part}s") for part in ("mean", "scale", "weight")}}
     return fitted.withColumn("terms", F.arrays_zip(*(values.alias(name) for name, values in parts.items())))
 
@@ -115,7 +154,7 @@ def evaluate_versions(
     Errors are summed in the stage that scores, so the scored rows are never shuffled or stored.
     """
     versions = for_horizon(models, candle_seconds, horizon_seconds)
-    scorer = Scorer.of(versions.select("model_name", "model_version", "intercept", "terms"))
+    scorer = Scorer.of(versions.select("model_name", *scoring_columns(versions)))
     error = F.abs(F.col("target") - F.col("predicted_price"))
     errors = (
         scorer.score(with_model_name(test_rows, candle_seconds, horizon_seconds), ["model_name"])

@@ -106,6 +106,11 @@ def refit_best(training: TrainingSet, scores: DataFrame) -> DataFrame:
 
 def rank_candidates(training: TrainingSet, candidates: Mapping[str, Settings] = CANDIDATES) -> DataFrame:
     """Per pair and regressor, its test errors and its ``position`` by root mean squared error."""
+    return rank_fitted(training, training.fit(with_options(training.sizes, "candidate", candidates)))
+
+
+def rank_fitted(training: TrainingSet, fitted: DataFrame) -> DataFrame:
+    """The same ranking for models that are already fitted, each named in ``candidate``. Ties go by that name."""
     spread = held_out(training.examples).groupBy(*training.keys).agg(
         F.when(F.min("target") < F.max("target"), F.var_pop("target")).alias("target_variance")
     )
@@ -113,7 +118,6 @@ def rank_candidates(training: TrainingSet, candidates: Mapping[str, Settings] =
     freedom = rows - len(training.features) - 1
     unexplained = F.try_divide(F.col("test_rmse") ** 2, "target_variance")
     best_first = Window.partitionBy(*training.keys).orderBy(F.asc_nulls_last("test_rmse"), "candidate")
-    fitted = training.fit(with_options(training.sizes, "candidate", candidates))
     return fitted.join(spread, training.keys).select(
         *training.keys,
         "candidate",

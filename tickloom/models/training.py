@@ -20,7 +20,8 @@ from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS
 from tickloom.sources.scratch import materialize, meanwhile
 from tickloom.sources.tables import AppendLog
 
-BEST_CANDIDATE = "best"
+BEST_CANDIDATE, RANKED_CANDIDATE = "best", "ranked"
+CANDIDATE_CHOICES = (*selection.CANDIDATES, BEST_CANDIDATE, RANKED_CANDIDATE)
 _RUN_KEY = ["as_of_ms", "pair"]
 
 _RUN = record(run_id=LONG, as_of_ms=LONG, pair=TEXT)
@@ -30,6 +31,7 @@ RUN_RECORD = record(
     record(candle_seconds=INT, horizon_seconds=INT, lookback_days=INT, features=ArrayType(TEXT), train_ratio=DOUBLE),
     record(candidate=TEXT, trials=INT, folds=INT, max_mae_excess=DOUBLE),
     record(settings_id=LONG, input_location=TEXT, first_window_ms=LONG, last_window_ms=LONG),
+    record(first_example_ms=LONG, last_example_ms=LONG),
     record(total_rows=LONG, missing_share=DOUBLE, negative_rows=LONG, train_rows=LONG, test_rows=LONG),
     record(learner=TEXT, epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
     record(baseline_mae=DOUBLE, test_mae=DOUBLE),
@@ -46,10 +48,14 @@ class Training:
     """The settings of a training run.
 
     ``lookback_days`` of None uses all history. ``finished_only`` hides windows that end after the run's time, which a
-    run for a past time needs. ``candidate`` names a linear regressor, or is ``"best"`` to cross-validate them all;
-    Huber is tuned over ``trials`` settings, or fitted with its defaults if that is 0. Incomplete rows are always
-    dropped, and a pair fails only if they make up more than ``max_missing_share`` of its window. Warm-up rows are
-    incomplete too, so the default tolerates any share.
+    run for a past time needs. Incomplete rows are always dropped, and a pair fails only if they make up more than
+    ``max_missing_share`` of its window. Warm-up rows are incomplete too, so the default tolerates any share.
+
+    ``candidate`` names a regressor, or is ``"best"`` to cross-validate the linear ones, or ``"ranked"`` to take the
+    regressor of any kind with the least test error. The latter chooses on the test rows, so its ``test_mae`` is
+    somewhat optimistic. Huber is tuned over ``trials`` settings, or fitted with its defaults if that is 0.
+
+    ``profile`` stores sketches and reports of each run's data; ``exact_profile`` adds exact statistics to them.
     """
 
     candle_seconds: int = 60
@@ -66,13 +72,14 @@ class Training:
     folds: int = 3
     max_mae_excess: float = MAX_MAE_EXCESS
     profile: bool = True
+    exact_profile: bool = False
 
     def __post_init__(self) -> None:
         check_candle_seconds(self.candle_seconds)
         examples.check_horizon(self.horizon_seconds)
         examples.check_train_ratio(self.train_ratio)
-        if self.candidate not in (BEST_CANDIDATE, *selection.LINEAR_CANDIDATES):
-            raise ValueError(f"the registry stores linear models, and {self.candidate!r} is not one of them")
+        if self.candidate not in CANDIDATE_CHOICES:
+            raise ValueError(f"unknown candidate {self.candidate!r}; choose one of {', '.join(CANDIDATE_CHOICES)}")
         if self.trials < 0 or self.folds < 1 or (self.lookback_days is not None and self.lookback_days < 1):
             raise ValueError("trials must not be negative, and folds and lookback days must be positive")
 
@@ -104,7 +111,11 @@ class ModelStore:
         AppendLog(f"{self.path}/reports/{name}", rows.schema).append_new(rows, "run_id")
 
     def read_report(self, spark: SparkSession, name: str) -> DataFrame:
-        """By run: ``candidates`` if any were compared; ``histograms``, ``correlations``, ``quality`` and ``alerts``."""
+        """A report's rows for all runs that stored it.
+
+        On the data: ``histograms``, ``correlations``, ``quality``, ``alerts`` and the exact ``statistics``. On the
+        choice of a model: ``ranking``, the regressors' test scores, and ``candidates``, the cross-validated settings.
+        """
         return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/reports/{name}")
 
 
@@ -138,9 +149,9 @@ def train(
     accepted = verdicts.where(F.isnull("failure")).select("run_id", *_RUN_KEY)
     promoted = deserves_promotion(F.col("test_mae"), F.col("baseline_mae"), settings.max_mae_excess)
     with meanwhile(spark, _descriptions(labelled, training, accepted, store, settings) if settings.profile else []):
-        fitted, scores = _fit(replace(training, sizes=training.sizes.join(accepted, _RUN_KEY, "left_semi")), settings)
-        if scores is not None:
-            store.add_report("candidates", scores.join(accepted, _RUN_KEY))
+        fitted, comparisons = _fit(training.only(accepted), settings)
+        for name, scores in comparisons.items():
+            store.add_report(name, scores.join(accepted, _RUN_KEY))
         results = materialize(verdicts.join(fitted, _RUN_KEY, "left").withColumn("promoted", promoted))
 
     models = with_terms(results.where("promoted"), settings.features).withColumn("created_ms", F.col("as_of_ms"))
@@ -167,13 +178,16 @@ def _descriptions(
     def store_report(name: str, report: DataFrame) -> None:
         store.add_report(name, report.join(runs, _RUN_KEY))
 
-    return [
+    actions = [
         store_profile,
         lambda: store_report("histograms", profiling.histograms(complete, prices[-2:])),
         lambda: store_report("correlations", profiling.correlations(complete, prices)),
         lambda: store_report("quality", profiling.data_quality(labelled, features, settings.train_ratio)),
         lambda: store_report("alerts", alerts.feature_alerts(complete, features, settings.candle_seconds)),
     ]
+    if settings.exact_profile:
+        actions.append(lambda: store_report("statistics", profiling.exact_profile(complete, [*features, "target"])))
+    return actions
 
 
 def _visible_rows(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
@@ -204,13 +218,20 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
         F.max("window_start_ms").alias("last_window_ms"),
         F.bit_xor(F.xxhash64(*WINDOW_BOUNDS, "close", *settings.features)).alias("fingerprint"),
     )
-    gates = missing.join(seen, _RUN_KEY).join(ranges, _RUN_KEY, "left").join(training.sizes, _RUN_KEY, "left")
+    kept = training.examples.rows.groupBy(*_RUN_KEY).agg(
+        F.min("window_start_ms").alias("first_example_ms"), F.max("window_start_ms").alias("last_example_ms")
+    )
+    gates = missing.join(seen, _RUN_KEY)
+    for of_examples in (ranges, kept, training.sizes):
+        gates = gates.join(of_examples, _RUN_KEY, "left")
     return with_model_name(gates, settings.candle_seconds, settings.horizon_seconds).select(
         F.shiftrightunsigned(F.xxhash64(*_RUN_KEY, F.lit(repr(settings)), "fingerprint"), 1).alias("run_id"),
         *_RUN_KEY,
         "model_name",
         "first_window_ms",
         "last_window_ms",
+        "first_example_ms",
+        "last_example_ms",
         "total_rows",
         "missing_share",
         "negative_rows",
@@ -218,14 +239,27 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
     )
 
 
-def _fit(training: TrainingSet, settings: Training) -> tuple[DataFrame, DataFrame | None]:
-    """The fitted models and, if there was a choice, the cross-validation that made it."""
+def _fit(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fitted models and, under the names of their reports, the comparisons by which they were chosen."""
+    if settings.candidate == RANKED_CANDIDATE:
+        return _fit_first_ranked(training, settings)
     tuned = list(selection.huber_trials(settings.trials).values())
     if settings.candidate == BEST_CANDIDATE:
         options = [*selection.LINEAR_CANDIDATES.values(), *tuned]
     elif settings.candidate == "huber" and tuned:
         options = tuned
     else:
-        return training.fit(selection.with_settings(training.sizes, selection.candidate(settings.candidate))), None
+        return training.fit(selection.with_settings(training.sizes, selection.candidate(settings.candidate))), {}
     scores = materialize(selection.cross_validate(training, "trial", dict(enumerate(options, 1)), settings.folds))
-    return selection.refit_best(training, scores), scores
+    return selection.refit_best(training, scores), {"candidates": scores}
+
+
+def _fit_first_ranked(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fit every kind of regressor once and keep each pair's winner. Only a winning Huber is fitted again, tuned."""
+    contenders = materialize(training.fit(selection.with_options(training.sizes, "candidate", selection.CANDIDATES)))
+    ranking = materialize(selection.rank_fitted(training, contenders))
+    winners = ranking.where(F.col("position") == 1).select(*_RUN_KEY, "candidate")
+    is_huber = F.col("candidate") == "huber"
+    tuned, comparisons = _fit(training.only(winners.where(is_huber)), replace(settings, candidate="huber"))
+    others = contenders.join(winners.where(~is_huber), winners.columns, "left_semi").drop("candidate")
+    return tuned.unionByName(others), comparisons | {"ranking": ranking}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring, selection
 from tickloom.models.fitting import TrainingSet, baseline_errors
-from tickloom.models.training import ModelStore, Training, train
+from tickloom.models.training import RANKED_CANDIDATE, ModelStore, Training, train
 from tickloom.operators import examples, revisions
 from tickloom.operators.candles import build_candles
 from tickloom.operators.indicators import with_indicators
@@ -87,6 +87,55 @@ def train_forecaster(
     return _fitted(runs).select("pair", "model_name", *_ERRORS, "promoted", "model_version")
 
 
+def tracked_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    lookback_days: int | None = Training.lookback_days,
+    train_ratio: float = Training.train_ratio,
+    trials: int = Training.trials,
+    max_mae_excess: float = Training.max_mae_excess,
+) -> DataFrame:
+    """Train each pair's best kind of model, and keep with the run what it saw, its full profile and the comparison.
+
+    The result is read back from the stored runs and their reports. Its counts and windows are those of the examples.
+    """
+    store = ModelStore(output or run_folder(spark, "model-selection"))
+    settings = Training(
+        lookback_days=lookback_days,
+        train_ratio=train_ratio,
+        candidate=RANKED_CANDIDATE,
+        trials=trials,
+        max_mae_excess=max_mae_excess,
+        exact_profile=True,
+    )
+    runs = _fitted(_train_on_stored(spark, data_dir, store, [as_of_ms], settings, pairs))
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "candidate", "test_rmse"))).alias("ranked")
+    of_close = (F.col("column_a") == "close") & (F.col("column_b") == "target")
+    for report in (
+        store.read_report(spark, "ranking").groupBy("run_id").agg(in_order),
+        store.read_report(spark, "quality").select("run_id", "unique_ohlc"),
+        store.read_report(spark, "correlations").where(of_close).select("run_id", "correlation"),
+    ):
+        runs = runs.join(report, "run_id")
+    return runs.select(
+        "pair",
+        (F.col("train_rows") + F.col("test_rows")).alias("row_count"),
+        F.col("first_example_ms").alias("first_window_ms"),
+        F.col("last_example_ms").alias("last_window_ms"),
+        "unique_ohlc",
+        "correlation",
+        F.col("ranked.candidate").alias("candidates"),
+        F.col("ranked.test_rmse").alias("candidate_rmses"),
+        "test_mae",
+        "baseline_mae",
+        "promoted",
+    )
+
+
 def scheduled_retraining(
     spark: SparkSession, data_dir: str, output: str | None = None, times_ms: Sequence[int] = _LAST_THREE_HOURS
 ) -> DataFrame:
@@ -132,10 +181,16 @@ def trades_to_trained_model(
 
 
 def _train_on_stored(
-    spark: SparkSession, data_dir: str, store: ModelStore, times_ms: Sequence[int], settings: Training
+    spark: SparkSession,
+    data_dir: str,
+    store: ModelStore,
+    times_ms: Sequence[int],
+    settings: Training,
+    pairs: Sequence[str] | None = None,
 ) -> DataFrame:
     name = "technical_indicators"
-    return train(read_table(spark, data_dir, name), store, times_ms, settings, f"{data_dir}/{name}.parquet")
+    rows = filter_series(read_table(spark, data_dir, name), settings.candle_seconds, pairs)
+    return train(rows, store, times_ms, settings, f"{data_dir}/{name}.parquet")
 
 
 def _fit_default_huber(training: TrainingSet) -> DataFrame:

@@ -63,6 +63,10 @@ MODEL = record(
     intercept=DOUBLE,
     terms=ArrayType(record(feature=TEXT, mean=DOUBLE, scale=DOUBLE, weight=DOUBLE)),
 )
+# A model may have a tree as well, whose leaf is added to that. Nodes are listed level by level. Node ``n`` leads to
+# ``2n + 2`` if the scaled feature of term ``split_terms[n]`` is at least ``cuts[n]``, and otherwise to ``2n + 1``.
+TREE = record(split_terms=ArrayType(INT), cuts=ArrayType(DOUBLE), leaves=ArrayType(DOUBLE))
+MODEL_WITH_TREE = record(MODEL, tree=TREE)
 PREDICTION = record(
     predicted_price=DOUBLE, pair=TEXT, ts_ms=LONG, model_name=TEXT, model_version=TEXT, predicted_ts_ms=LONG
 )

@@ -56,12 +56,17 @@ class AppendLog:
     """A folder that gains one subfolder per append. Repeating an append under the same label adds nothing.
 
     An append becomes visible by a single rename, so readers and downstream streams never see part of one.
+    Appended rows must have every column of the schema but the ``optional`` ones, which are otherwise null.
     """
 
     path: str
     schema: StructType
+    optional: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
+        for name in self.optional:
+            if name not in rows.columns:
+                rows = rows.withColumn(name, F.lit(None).cast(self.schema[name].dataType))
         typed = rows.select(*self.schema.names).to(self.schema.toNullable())
         write_once(typed, f"{self.path}/{label or uuid.uuid4().hex}")
 
