@@ -46,6 +46,7 @@ JOBS = [
     (indicators.rsi, indicators.RSI_SQL),
     (indicators.macd, indicators.MACD_SQL),
     (indicators.obv, indicators.OBV_SQL),
+    (indicators.bollinger_bands, indicators.BOLLINGER_BANDS_SQL),
     (indicators.configured_indicators, indicators.CONFIGURED_INDICATORS_SQL),
     (indicators.indicator_table, indicators.INDICATOR_TABLE_SQL),
     (indicators.trailing_indicator_table, indicators.TRAILING_INDICATOR_TABLE_SQL),
@@ -72,6 +73,7 @@ JOBS = [
     (profiles.quality_metrics, profiles.QUALITY_METRICS_SQL),
     (profiles.series_profile, profiles.SERIES_PROFILE_SQL),
     (profiles.series_autocorrelation, profiles.SERIES_AUTOCORRELATION_SQL),
+    (profiles.data_drift_report, profiles.DATA_DRIFT_SQL),
     (models.baseline_forecast, models.BASELINE_FORECAST_SQL),
     (models.promotion_gate, models.PROMOTION_GATE_SQL),
     (models.model_versions, models.MODEL_VERSIONS_SQL),
@@ -87,11 +89,13 @@ ORDER_DEPENDENT = (
     ingest.union_trade_feeds,
     candles.late_trade_impact,
     indicators.trailing_indicator_table,
+    indicators.bollinger_bands,
     reports.candle_gaps,
     examples.future_target,
     examples.standardize_features,
     profiles.series_profile,
     profiles.series_autocorrelation,
+    profiles.data_drift_report,
 )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom import plans, schemas
+from tickloom.models.drift import DriftCheck, measure_drift
 from tickloom.models.training import CANDIDATE_CHOICES, ModelStore, Training, on_days_of, train
 from tickloom.operators import messages
 from tickloom.operators.periods import Indicators
@@ -86,10 +87,9 @@ def run_rule_forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def run_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append a model's prediction to the prediction log for every fresh change of the indicator table."""
     changes = filter_series(_landed(spark, args, schemas.INDICATOR_CHANGE), args.candle_seconds, args.pairs)
-    models = spark.read.schema(schemas.MODEL_WITH_TREE).option("recursiveFileLookup", "true").parquet(args.registry)
     log, service = forecasts.prediction_log(args.output), _service(args)
     size, horizon = args.candle_seconds, args.horizon_seconds
-    return forecasts.score_changes(changes, models, log, service, size, horizon, args.version)
+    return forecasts.score_changes(changes, _models(spark, args), log, service, size, horizon, args.version)
 
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +103,15 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
     runs.groupBy("as_of_ms", "status").count().orderBy("as_of_ms", "status").show(100)
 
 
+def run_drift(spark: SparkSession, args: Namespace) -> None:
+    """Report which columns of each pair's training data have drifted since its latest model was made."""
+    stored = spark.read.schema(schemas.INDICATOR_ROW).parquet(args.input)
+    as_of_ms = time.time_ns() // 1_000_000 if args.as_of_ms is None else args.as_of_ms
+    check = DriftCheck(args.lookback_days, args.threshold, args.candle_seconds, args.horizon_seconds)
+    report = measure_drift(stored, _models(spark, args), as_of_ms, check, args.pairs).store(args.output)
+    report.groupBy("column_name", "drifted").count().orderBy("column_name", "drifted").show(100)
+
+
 def run_system(spark: SparkSession, args: Namespace) -> None:
     """Take history and then the live feed through candles and indicators to hourly retraining and forecasts."""
     pages = stream_parquet(spark, args.pages, schemas.HISTORY_PAGE)
@@ -184,6 +193,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="the folder for the registry, run records and profiles")
     options.add_argument("--as-of-ms", type=int, nargs="+", help="the times to train as of, if not the present")
 
+    options = command("drift", run_drift, _add_size, _add_horizon, _add_pairs)
+    options.add_argument("--input", required=True, help="the indicator table")
+    options.add_argument("--registry", required=True, help="the model registry")
+    options.add_argument("--output", required=True, help="the folder for the reports")
+    options.add_argument("--as-of-ms", type=int, help="the time to report as of, if not the present")
+    options.add_argument("--lookback-days", type=int, default=DriftCheck.lookback_days, help="the days on either side")
+    options.add_argument("--threshold", type=float, default=DriftCheck.threshold, help="the index that means drift")
+
     options = command("system", run_system, _add_size, _add_every_trade, _add_indicators, _add_horizon, _add_training)
     options.add_argument("--pages", required=True, help="where history pages land")
     options.add_argument("--frames", required=True, help="where live frames land")
@@ -297,6 +314,10 @@ def _training(args: Namespace) -> Training:
     return Training(features=tuple(args.features), **{name: getattr(args, name) for name in names})
 
 
+def _models(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.MODEL_WITH_TREE).option("recursiveFileLookup", "true").parquet(args.registry)
+
+
 def _landed(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
     return stream_parquet(spark, args.input, schema, args.max_files_per_batch)
 

@@ -1,13 +1,18 @@
 """Descriptions of the training data, the stored features and the raw trades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.models.drift import DriftCheck, measure_drift
 from tickloom.operators import alerts, profiling
 from tickloom.operators.rows import filter_series
+from tickloom.plans import DEFAULT_AS_OF_MS
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.examples import complete_examples, labelled_rows
 from tickloom.schemas import FEATURES, MEASURES, PRICE_COLUMNS
 from tickloom.sources.catalog import read_table
+from tickloom.sources.scratch import run_folder
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -51,6 +56,25 @@ def approx_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.daily_trade_profile(read_table(spark, data_dir, "trades"))
 
 
+def data_drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    lookback_days: int = DriftCheck.lookback_days,
+    threshold: float = DriftCheck.threshold,
+) -> DataFrame:
+    """Flag the columns of each pair's training data that have drifted since its latest model was made.
+
+    The report is stored with its time and the models compared, beside a list of the pairs without model or examples.
+    """
+    indicators, models = (read_table(spark, data_dir, name) for name in ("technical_indicators", "model_registry"))
+    drift = measure_drift(indicators, models, as_of_ms, DriftCheck(lookback_days, threshold), pairs)
+    stored = drift.store(output or run_folder(spark, "drift"))
+    return stored.select("pair", "column_name", "model_version", "reference_rows", "current_rows", "psi", "drifted")
+
+
 def _cells_sql(columns: list[str]) -> str:
     return f"""(
         SELECT pair, position, unnest({columns}) AS column_name, unnest([{", ".join(columns)}]::DOUBLE[]) AS value
@@ -104,3 +128,37 @@ SERIES_AUTOCORRELATION_SQL = f"""
     FROM lagged AS a JOIN centred AS b
       ON a.pair = b.pair AND a.column_name = b.column_name AND b.position = a.position + lag
     GROUP BY ALL"""
+
+DATA_DRIFT_SQL = f"""
+    WITH latest AS (
+        FROM model_registry
+        QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC, run_id DESC) = 1),
+    sides AS (
+        SELECT model_name, model_version, unnest([true, false]) AS is_reference,
+               unnest([created_ms, {DEFAULT_AS_OF_MS}]) AS time_ms
+        FROM latest),
+    labelled AS (
+        SELECT *, lead(close, 5) OVER series AS target
+        FROM technical_indicators JOIN sides ON model_name = replace(pair, '/', '-') || '_60_300'
+        WHERE candle_seconds = 60 AND window_end_ms <= time_ms AND window_start_ms > time_ms - 10 * 86400000
+        WINDOW series AS (PARTITION BY pair, is_reference ORDER BY window_start_ms, window_end_ms)),
+    cells AS (
+        SELECT pair, model_version, is_reference, unnest({[*FEATURES, "target"]}) AS column_name,
+               unnest([{", ".join(FEATURES)}, target]::DOUBLE[]) AS value
+        FROM labelled WHERE {sql.all_finite([*MEASURES, "target"])}),
+    listed AS (
+        SELECT pair, column_name, list(value ORDER BY value) AS sorted FROM cells WHERE is_reference GROUP BY ALL),
+    deciles AS (
+        SELECT pair, column_name, [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS edges FROM listed),
+    binned AS (SELECT *, len([e FOR e IN edges IF e < value]) AS bin FROM cells JOIN deciles USING (pair, column_name)),
+    counts AS (
+        SELECT pair, column_name, model_version, bin,
+               count(*) FILTER (is_reference) AS earlier, count(*) FILTER (NOT is_reference) AS later
+        FROM binned GROUP BY ALL),
+    shares AS (
+        SELECT *, sum(earlier) OVER own::BIGINT AS reference_rows, sum(later) OVER own::BIGINT AS current_rows,
+               greatest(earlier / reference_rows, 0.0001) AS r, greatest(later / current_rows, 0.0001) AS c
+        FROM counts WINDOW own AS (PARTITION BY pair, column_name))
+    SELECT pair, column_name, model_version, reference_rows, current_rows, sum((c - r) * ln(c / r)) AS psi,
+           psi >= 0.1 AS drifted
+    FROM shares WHERE current_rows > 0 GROUP BY pair, column_name, model_version, reference_rows, current_rows"""
