@@ -81,6 +81,18 @@ def test_blocks_grow_once_the_cuts_reach_their_bound(small_blocks, frame, rows,
     assert_same_rows(series.numbered().to_frame(), expected)
 
 
+def test_the_landmarks_of_a_very_long_series_are_cut_as_well(small_blocks, frame, monkeypatch, caplog):
+    def blocks() -> list:
+        return Series.of(frame, ["key"], ["place"]).to_blocks().collect()
+
+    expected = blocks()
+    monkeypatch.setattr(series_module, "_LANDMARKS_PER_TASK", 128)
+    caplog.clear()
+    with caplog.at_level("INFO", series_module.__name__):
+        assert set(blocks()) == set(expected)
+    assert caplog.text.count("cutting long series") == 2
+
+
 def test_tens_of_thousands_of_cuts_can_still_be_planned(spark):
     rows = spark.range(100_000).withColumn("key", F.col("id") < 0)
     with configured(spark, {BLOCK_ROWS_SETTING: 2}):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import column
-from tickloom.operators.rows import evaluated_once
+from tickloom.operators.rows import evaluated_once, spread
 from tickloom.schemas import BOOLEAN, INT, record
 from tickloom.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ MAX_CUTS = 200_000
 
 # A block spans this many landmark rows, which keeps its size within about a quarter of the target.
 _LANDMARKS_PER_BLOCK = 16
+_LANDMARKS_PER_TASK = 262_144
 
 BLOCK = "_block"
 _IS_LONG = "_is_long"
@@ -93,18 +94,7 @@ class Series:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_block: int | None = None
     ) -> Series:
         """Look for long series in the key and order columns alone, and assign their rows to blocks."""
-        keys, order = tuple(keys), tuple(order)
-        starts = _block_starts(rows, keys, order, rows_per_block or block_rows(rows.sparkSession))
-        if starts.isEmpty():
-            return cls(rows, keys, order, is_cut=False)
-        starts = materialize(starts)
-        count, most = starts.agg(F.count("*"), F.max("_cut")).first()
-        stride = -(-count // MAX_CUTS)
-        _log.info("cutting long series by %s in up to %d places", keys, count // stride)
-        kept = starts.where(F.col("_cut") % stride == 0)
-        cuts = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        blocked = _assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride)
-        return cls(blocked, keys, order, is_cut=True)
+        return _cut(rows, tuple(keys), tuple(order), rows_per_block or block_rows(rows.sparkSession))
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(BLOCK, _IS_LONG)
@@ -125,6 +115,14 @@ class Series:
     def materialized(self) -> Series:
         return replace(self, rows=materialize(self.rows))
 
+    def repeated(self, name: str, values: Column) -> Series:
+        """A copy of each series for every element of an array, which becomes the first key.
+
+        Series that are not cut are shuffled before they are copied, and later windows need no further shuffle.
+        """
+        rows = self.rows if self.is_cut else spread(self.rows, self.keys)
+        return replace(self, rows=rows.withColumn(name, F.explode(values)), keys=(name, *self.keys))
+
     def derive(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """A Series of other rows whose groups are known to be no longer than this one's."""
         if self.is_cut:
@@ -247,18 +245,29 @@ class Series:
         return routed.select(*self.block_keys, *dict.fromkeys([*self.order, *reads]))
 
 
-def _block_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], target: int) -> DataFrame:
-    """The rows at which a series starts a new block, numbered from 1 in ``_cut``. Short series have none.
+def _cut(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], target: int, level: int = 0) -> Series:
+    """Cut the series that have more than about ``target`` rows into blocks of about that many.
 
     As in a sample sort, boundaries are chosen among landmark rows, so they follow the data however it is spread.
-    Landmarks are picked by hash, which gives the same ones when a task is retried.
+    Landmarks are picked by hash, which gives the same ones when a task is retried. They are numbered as a Series of
+    their own, which the next ``level`` cuts if need be, so no task sorts even all the landmarks of a long series.
     """
     per_block = min(_LANDMARKS_PER_BLOCK, target)
-    is_landmark = F.pmod(F.xxhash64(*keys, *order), F.lit(target // per_block)) == 0
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    landmarks = rows.select(*keys, *order).where(is_landmark).withColumn("_rank", rank)
-    starts = landmarks.where(F.col("_rank") % per_block == 0)
-    return starts.select(*keys, *order, (F.col("_rank") / per_block).cast("int").alias("_cut"))
+    is_landmark = F.pmod(F.xxhash64(*keys, *order, F.lit(level)), F.lit(target // per_block)) == 0
+    landmarks = rows.select(*keys, *order).where(is_landmark)
+    if landmarks.groupBy(*keys).agg(F.count("*").alias("_count")).where(F.col("_count") >= per_block).isEmpty():
+        return Series(rows, keys, order, is_cut=False)
+
+    ranked = _cut(materialize(landmarks), keys, order, _LANDMARKS_PER_TASK, level + 1).numbered("_rank").to_frame()
+    starts = ranked.where(F.col("_rank") % per_block == 0)
+    starts = materialize(starts.select(*keys, *order, (F.col("_rank") / per_block).cast("long").alias("_cut")))
+    count, most = starts.agg(F.count("*"), F.max("_cut")).first()
+    stride = -(-count // MAX_CUTS)
+    _log.info("cutting long series by %s in up to %d places", keys, count // stride)
+    kept = starts.where(F.col("_cut") % stride == 0)
+    cuts = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    blocked = _assign_blocks(_attach(rows, materialize(cuts), keys), order, most // stride)
+    return Series(blocked, keys, order, is_cut=True)
 
 
 def _assign_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
