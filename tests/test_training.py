@@ -1,11 +1,12 @@
 from dataclasses import replace
+from itertools import zip_longest
 
 import pytest
 
 from tests.builders import MINUTE, T0, candle, land, market, table
 from tests.compare import assert_same_rows, data_dir, records, run_sql
 from tickloom.models import scoring
-from tickloom.models.training import ModelStore, Training, on_days_of, train
+from tickloom.models.training import ModelStore, Training, label_runs, on_days_of, train
 from tickloom.operators import examples
 from tickloom.plans import DEFAULT_AS_OF_MS
 from tickloom.plans import models as jobs
@@ -101,6 +102,23 @@ def test_other_settings_or_more_data_give_a_new_run(spark, tmp_path):
     assert record.input_location == f"{data}/technical_indicators.parquet"
 
 
+def test_a_window_with_a_late_end_is_no_target_for_earlier_runs(spark, any_blocks):
+    rows = [candle(minute, float(minute)) for minute in range(200)]
+    rows[7]["window_end_ms"] = T0 + 160 * MINUTE
+    seen = {T0 + 150 * MINUTE: [minute for minute in range(150) if minute != 7], NOW: list(range(200))}
+
+    labelled = label_runs(table(spark, "technical_indicators", rows), list(seen), QUICK).to_frame()
+
+    expected = [(time, *example) for time, closes in seen.items() for example in zip_longest(closes, closes[5:])]
+    assert sorted(labelled.select("as_of_ms", "close", "target").collect()) == expected
+
+
+def test_runs_share_the_shuffle_that_orders_their_rows(spark, capsys):
+    label_runs(table(spark, "technical_indicators", market("AAA/USD", 9)), [T0, NOW], QUICK).to_frame().explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "explode" in after and "explode" not in before
+
+
 def test_training_skips_the_partitions_of_older_days(spark, tmp_path, capsys):
     stored = indicator_table(f"{tmp_path}/table")
     stored.rebuild(table(spark, "technical_indicators", [candle(-1440 * days, float(days)) for days in (0, 10, 11)]))

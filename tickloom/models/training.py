@@ -138,11 +138,11 @@ def train(
     ``location`` says in the records where the indicators came from.
     """
     spark = indicators.sparkSession
-    rows = _visible_rows(indicators, times_ms, settings)
-    labelled = examples.label(rows, settings.candle_seconds, settings.horizon_seconds, _RUN_KEY)
+    labelled = label_runs(indicators, times_ms, settings)
     split = examples.split(examples.complete(labelled, settings.features), settings.train_ratio)
     training = TrainingSet.of(split, settings.features, settings.min_rows)
 
+    rows = _in_reach(indicators, times_ms, settings).withColumn("as_of_ms", F.explode(_seen_at(times_ms, settings)))
     known = store.runs.read(spark).select("run_id", F.lit(True).alias("is_recorded"))
     wanted = materialize(_validate(rows, training, settings).join(known, "run_id", "left"))
     verdicts = wanted.where(F.isnull("is_recorded"))
@@ -164,6 +164,13 @@ def train(
     return store.runs.read(spark).join(wanted, "run_id", "left_semi")
 
 
+def label_runs(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> Series:
+    """Per ``as_of_ms`` and pair, the rows that a run at that time sees, with targets taken from those rows alone."""
+    by_pair = examples.in_time_order(_in_reach(indicators, times_ms, settings), settings.candle_seconds)
+    by_run = by_pair.repeated("as_of_ms", _seen_at(times_ms, settings))
+    return examples.with_target(by_run, settings.candle_seconds, settings.horizon_seconds)
+
+
 def _descriptions(
     labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training
 ) -> list[Callable[[], None]]:
@@ -190,18 +197,22 @@ def _descriptions(
     return actions
 
 
-def _visible_rows(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
-    """Each row once for every run that may see it, with that run's ``as_of_ms``."""
-    rows = filter_series(indicators, settings.candle_seconds)
-    rows = rows.withColumn("as_of_ms", F.explode(F.lit(sorted(set(times_ms))).cast("array<long>")))
-    # Each bound is also stated against a literal, which is the form that reaches the Parquet scan.
-    if settings.lookback_days is not None:
-        for time in (min(times_ms), F.col("as_of_ms")):
-            rows = rows.where(examples.started_within(time, settings.lookback_days))
-    if settings.finished_only:
-        for time in (max(times_ms), F.col("as_of_ms")):
-            rows = rows.where(F.col("window_end_ms") <= time)
-    return rows
+def _in_reach(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
+    """The rows between the bounds of all the runs. As literals, these bounds reach the Parquet scan."""
+    return filter_series(indicators, settings.candle_seconds).where(_is_visible(min(times_ms), max(times_ms), settings))
+
+
+def _seen_at(times_ms: Sequence[int], settings: Training) -> Column:
+    """Those of the times at which a run may see a row."""
+    times = F.lit(sorted(set(times_ms))).cast("array<long>")
+    return F.filter(times, lambda time: _is_visible(time, time, settings))
+
+
+def _is_visible(earliest_ms: Column | int, latest_ms: Column | int, settings: Training) -> Column:
+    """Whether a row is recent enough for a run at the earlier time, and finished for one at the later."""
+    days = settings.lookback_days
+    is_recent = F.lit(True) if days is None else examples.started_within(earliest_ms, days)
+    return is_recent & (F.col("window_end_ms") <= latest_ms) if settings.finished_only else is_recent
 
 
 def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> DataFrame:

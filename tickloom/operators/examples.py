@@ -45,10 +45,14 @@ def in_time_order(indicators: DataFrame, candle_seconds: int = 60, keys: Sequenc
 def label(
     indicators: DataFrame, candle_seconds: int = 60, horizon_seconds: int = 300, keys: Sequence[str] = ("pair",)
 ) -> Series:
+    """Each pair's rows of one candle size, with their ``target``."""
+    return with_target(in_time_order(indicators, candle_seconds, keys), candle_seconds, horizon_seconds)
+
+
+def with_target(series: Series, candle_seconds: int = 60, horizon_seconds: int = 300) -> Series:
     """Add ``target``, the close one horizon ahead. The horizon is counted in rows, so gaps stretch it."""
     rows_ahead = -(-check_horizon(horizon_seconds) // candle_seconds)
-    labelled = in_time_order(indicators, candle_seconds, keys).lead(rows_ahead, target="close")
-    return labelled.with_columns(target=finite("target"))
+    return series.lead(rows_ahead, target="close").with_columns(target=finite("target"))
 
 
 def label_all_sizes(indicators: DataFrame, horizon_seconds: int = 300) -> DataFrame:
