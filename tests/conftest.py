@@ -25,6 +25,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config(map=_QUICK_START)
         .getOrCreate()
     )
