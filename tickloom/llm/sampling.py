@@ -3,19 +3,23 @@
 Rows are chosen by a hash of their id, so a sample depends neither on partitioning nor on retried tasks.
 """
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import whole_text
+from tickloom.sources.scratch import cached
 
 MAX_CLASSES = 1000
 
+_LARGEST_SHARE = 1 / 8
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, balanced: bool = False
 ) -> DataFrame:
-    """At most ``max_rows`` distinct rows of ``(priority, label, text)``, for documents that have a label.
+    """At most ``max_rows`` distinct rows of ``(doc_id, priority, label, text)``, for documents that have a label.
 
     Every label keeps its share of the rows, or gets an equal one, as far as its rows go, if ``balanced``. Rows with a
     null id or label teach nothing. A document with contradicting labels appears with each.
@@ -33,13 +37,18 @@ def labelled_sample(
     eligible = labels.withColumn("priority", priority).where(F.col("priority") <= 2 * max_rows).distinct()
     chosen = eligible.orderBy("priority", "doc_id", "label").limit(max_rows)
     rows = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return rows.groupBy("doc_id", "priority", "label").agg(F.min("text").alias("text")).drop("doc_id")
+    return rows.groupBy("doc_id", "priority", "label").agg(F.min("text").alias("text"))
 
 
 def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The labels and whole texts of a sample, in order of priority, as far as they fit in ``max_bytes``."""
+    """The rows of a sample with their whole texts, in order of priority, as far as they fit in ``max_bytes``.
+
+    The choice is made on sizes alone, so only the texts that are taken ever leave their tasks. A text of more than an
+    eighth of ``max_bytes`` is passed over, as a few of those would crowd out all the others.
+    """
     size = F.octet_length("text")
-    order = ["priority", "label", "text"]
-    so_far = F.sum(size).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    fitting = sample.where(size <= max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return fitting.orderBy(*order).select("label", "text").toArrow()
+    with cached(sample.where(size <= max_bytes * _LARGEST_SHARE)) as eligible:
+        sizes = eligible.groupBy("priority").agg(F.sum(size).alias("size")).toArrow().sort_by("priority")
+        left_over = sizes["priority"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
+        taken = eligible.where(F.col("priority") < float(left_over.min(initial=np.inf))).toArrow()
+    return taken.sort_by([(name, "ascending") for name in ("priority", "label", "text")])
