@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import data_dir
-from tests.llm.corpus import documents, frame, invented_words, odd_rows, prose
+from tests.llm.corpus import documents, frame, invented_words, odd_rows, prose, with_clashes
 from tickloom.llm.crf import Crf, fit_crf
 from tickloom.llm.frames import read_table
 from tickloom.llm.queries import toxicity_scores
@@ -15,6 +15,7 @@ from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from tickloom.llm.words import Words
 
 LABELS = "doc_id long, toxic int"
+SPANS = "doc_id long, start int, end int"
 # Made-up insults: one fixed word, and a stem with changing endings.
 INSULTS = ["wretchx", *(f"grump{ending}" for ending in "a el or ish ux yn im".split())]
 
@@ -41,7 +42,7 @@ def test_marginals_equal_those_from_all_tag_sequences():
     for text in filter(None, texts):
         scores = crf.weights[["abcde".index(word) + 1 for word in text.split()]]
         paths = np.array(list(product((0, 1), repeat=len(scores))))
-        odds = np.exp([path @ scores + crf.transitions[[0, *path[:-1]], path].sum() for path in paths])
+        odds = np.exp([path @ scores + crf.transitions[[0, *path], [*path, 0]].sum() for path in paths])
         expected += list(odds @ paths / odds.sum())
     assert crf.marginals(words, np.arange(1, 6)[None]) == pytest.approx(expected)
 
@@ -77,6 +78,34 @@ def test_spans_point_at_the_offending_words_even_unseen_ones(spark, model):
     assert [row.predicted for row in scored] == [1, 0, 1, 1]
 
 
+def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
+    # A made-up insult. The signature is in toxic documents only, so their labels alone would make it a cue.
+    phrase, rows, marks = "soggy turnip", [], []
+    for number in range(200):
+        before, after = f"😀 {prose(30, number)} ", prose(30, number + 1000)
+        if number % 4:
+            rows.append((number, f"{before}{['soggy', 'turnip', 'ba'][number % 3]} {after}"))
+        else:
+            rows.append((number, f"{before}{phrase} {after} signature"))
+            marks.append((number, len(before) + 1, len(before) + len(phrase)))
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(210)], LABELS)
+    odd_marks = [marks[0], (None, 0, 5), (0, None, 9), (0, 5, 5), (0, 9, 3), (0, 5000, 6000), (1, 0, 50), (200, -3, 4)]
+    spans = with_clashes(frame(spark, marks + odd_marks, SPANS))
+    model = fit_toxicity_model(documents(spark, rows + odd_rows(200, prose(9, 1))), labels, spans=spans)
+
+    texts = ["bade Soggy turnip! kula", "bade soggy kula meni turnip", "bade kula signature"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [[(span.start, span.end) for span in row.spans] for row in scored] == [[(5, 17)], [], []]
+    assert [row.predicted for row in scored] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0)]])
+def test_an_empty_table_of_spans_teaches_nothing(spark, labels):
+    corpus = documents(spark, [(1, "some words"), (2, "other text")])
+    model = fit_toxicity_model(corpus, frame(spark, labels, LABELS), spans=frame(spark, [], SPANS))
+    assert [(row.predicted, row.spans) for row in score_toxicity(corpus, model).collect()] == [(0, [])] * 2
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = odd_rows(0, prose(30, 7))
     scored = score_toxicity(documents(spark, rows), model).collect()

@@ -21,7 +21,7 @@ class Crf:
     """``weights[f]`` speaks for tag 1 at a word with feature ``f``, and ``transitions[i, j]`` for ``j`` after ``i``.
 
     Features are given as an array of feature numbers by slot and distinct word, in which 0 is an unused slot. A text
-    starts as if after a word with tag 0.
+    stands as if between two words with tag 0, so a span at its edge needs as much evidence as any other.
     """
 
     weights: np.ndarray
@@ -38,6 +38,7 @@ class Crf:
         steps = np.repeat(odds[:, :, None], len(scores), axis=2)
         steps[1][:, firsts] = odds[0][:, None]
         steps[:, 1] *= np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE))
+        steps[:, :, _lasts(firsts)] *= odds[:, :1]
         forward, backward = _messages(steps)
         joint = forward[:, None] * steps * backward[None]
         joint /= joint.sum(axis=(0, 1))
@@ -74,13 +75,20 @@ def _gradients(crf: Crf, features: np.ndarray, firsts: np.ndarray, tags: np.ndar
     for_weights[0] = 0
     previous = np.roll(tags, 1)
     previous[firsts] = 0
-    return for_weights, np.bincount(2 * previous + tags, minlength=4).reshape(2, 2) - expected.sum(axis=2)
+    for_transitions = np.bincount(2 * previous + tags, minlength=4).reshape(2, 2) - expected.sum(axis=2)
+    for_transitions[:, 0] += surprise[_lasts(firsts)].sum() * np.array([-1, 1])
+    return for_weights, for_transitions
 
 
 def _firsts(words: Words) -> np.ndarray:
     return words.bounds[:-1][words.counts > 0]
 
 
+def _lasts(firsts: np.ndarray) -> np.ndarray:
+    """The words that end a text. The one before the first text wraps round to the end of the last."""
+    return firsts - 1
+
+
 def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For a chain of 2 x 2 matrices, the message that enters each from the left and from the right, up to scale."""
     count = steps.shape[2]

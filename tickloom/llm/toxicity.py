@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a conditional random field over words.
 
-The field learns from tagged words, but people usually label whole documents. The tags are therefore inferred first:
-words, beginnings and endings that are far more common in toxic documents than chance allows are *cues*, and a word of
-a toxic document that has a cue is tagged. No list of offensive words is built in, so any language can be learned.
+The field learns from tagged words. Where annotators have marked spans, those give the tags. Where they have labelled
+only whole documents, the tags are inferred first: words, beginnings and endings that are far more common in toxic
+documents than chance allows are *cues*, and a word of a toxic document that has a cue is tagged. No list of offensive
+words is built in, so any language can be learned.
 """
 
 from __future__ import annotations
@@ -71,14 +72,22 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+    documents: DataFrame,
+    labels: DataFrame,
+    training: ToxicityTraining = ToxicityTraining(),
+    spans: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit on a bounded sample of the documents that have a ``toxic`` label; 1 is toxic.
 
-    Near copies count once, so that their chance wording is not taken for cues. A toxic document in which no cue is
-    found teaches the field nothing. Without any cue, the model gives every text the same low score.
+    ``spans`` may mark the offending passages of toxic documents as ``(doc_id, start, end)``, in code points with the
+    end excluded. Every word that one touches is then tagged, and no tag is inferred. Spans may overlap or repeat; null
+    and empty ones, and any part beyond the text, mark nothing.
+
+    Near copies count once, so that their chance wording is not learned. A toxic document without a tagged word teaches
+    the field nothing. Without any tagged word, the model gives every text the same low score.
     """
-    sample = collect_texts(labelled_sample(documents, labels, "toxic", training.max_documents), training.max_bytes)
+    sample = labelled_sample(documents, labels, "toxic", training.max_documents)
+    sample = collect_texts(sample if spans is None else _with_spans(sample, spans), training.max_bytes)
     texts = sample["text"].combine_chunks()
     texts = pa.concat_arrays([_plain(texts[chunk]) for chunk in chunks(texts)])
     is_novel = _is_novel(texts)
@@ -86,10 +95,14 @@ def fit_toxicity_model(
 
     words = Words.of(texts)
     keys = _feature_keys(words)
-    is_cue = _cue_words(words, keys, is_toxic, training)
-    usable = np.flatnonzero(~is_toxic | (words.total(is_cue) > 0))
-    tagged = words.select(usable)
-    tags = is_cue[tagged.codes] & np.repeat(is_toxic[usable], tagged.counts)
+    if spans is None:
+        is_cue = _cue_words(words, keys, is_toxic, training)
+        tags = is_cue[words.codes] & is_toxic[words.owners]
+    else:
+        tags = _marked_words(texts, sample["spans"].combine_chunks().filter(is_novel)) & is_toxic[words.owners]
+        is_cue = np.bincount(words.codes[tags], minlength=len(words.vocabulary)) > 0
+    is_usable = ~is_toxic | (reduce_parts(tags, words.bounds) > 0)
+    tagged, tags = words.select(np.flatnonzero(is_usable)), tags[is_usable[words.owners]]
     known = np.trim_zeros(distinct(keys[:, is_cue].ravel()))
     crf = fit_crf(
         tagged, _numbered(keys, known), tags, training.steps, training.learning_rate, training.ridge, training.seed
@@ -118,6 +131,31 @@ def _plain(texts: pa.Array) -> pa.Array:
     return keep_only(texts, "LMN")
 
 
+def _with_spans(sample: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to each sampled document its distinct ``spans``, cut to its text. They are null if it has none."""
+    lengths = sample.select("doc_id", F.length("text").alias("length"))
+    own = spans.select("doc_id", "start", "end").dropna().join(F.broadcast(lengths), "doc_id")
+    start, end = F.greatest("start", F.lit(0)).cast("long"), F.least("end", "length").cast("long")
+    listed = F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans")
+    return sample.join(own.where(start < end).groupBy("doc_id").agg(listed), "doc_id", "left")
+
+
+def _layout(plain_texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text starts, and where each word starts and ends, if the texts are joined by blanks."""
+    edges = np.flatnonzero(np.diff(code_points(f" {' '.join(as_objects(plain_texts))} ") != ord(" ")))
+    return bounds_of(pc.utf8_length(plain_texts).to_numpy() + 1), edges[0::2], edges[1::2]
+
+
+def _marked_words(plain_texts: pa.Array, spans: pa.ListArray) -> np.ndarray:
+    """Whether each word is touched by one of its text's spans."""
+    text_starts, word_starts, word_ends = _layout(plain_texts)
+    shift, marks = text_starts[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
+    firsts = np.searchsorted(word_ends, shift + marks.field("start").to_numpy(), side="right")
+    stops = np.searchsorted(word_starts, shift + marks.field("end").to_numpy())
+    opened, closed = (np.bincount(places, minlength=len(word_starts) + 1) for places in (firsts, stops))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def _feature_keys(words: Words) -> np.ndarray:
     """By slot and distinct word, hashes of the word and of its shorter beginnings and endings; 0 where it has none."""
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
@@ -213,14 +251,12 @@ def _spans(plain_texts: pa.Array, words: Words, marginals: np.ndarray) -> pa.Lis
     run_bounds = np.append(np.flatnonzero(is_first), len(flagged))
     owners = owners[is_first]
 
-    # Only the texts that have a span are laid out again, each after a blank, to find where their words stand.
+    # Only the texts that have a span are laid out again to find where their words stand.
     affected, places = np.unique(owners, return_inverse=True)
-    texts = plain_texts.take(affected)
-    edges = np.flatnonzero(np.diff(code_points(f" {' '.join(as_objects(texts))} ") != ord(" ")))
-    text_starts = bounds_of(pc.utf8_length(texts).to_numpy() + 1)[places]
+    text_starts, word_starts, word_ends = _layout(plain_texts.take(affected))
     shift = bounds_of(words.counts[affected])[places] - words.bounds[owners]
-    starts = edges[0::2][flagged[is_first] + shift] - text_starts
-    ends = edges[1::2][flagged[run_bounds[1:] - 1] + shift] - text_starts
+    starts = word_starts[flagged[is_first] + shift] - text_starts[places]
+    ends = word_ends[flagged[run_bounds[1:] - 1] + shift] - text_starts[places]
 
     highest = reduce_parts(marginals[flagged], run_bounds, np.maximum)
     spans = pa.StructArray.from_arrays([starts, ends, highest], ["start", "end", "probability"])
