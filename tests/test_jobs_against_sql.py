@@ -92,7 +92,9 @@ ORDER_DEPENDENT = (
     indicators.bollinger_bands,
     reports.candle_gaps,
     examples.future_target,
+    examples.expanding_folds,
     examples.standardize_features,
+    profiles.value_histogram,
     profiles.series_profile,
     profiles.series_autocorrelation,
     profiles.data_drift_report,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import configured
 from tests.compare import data_dir
 from tickloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
-from tickloom.plans import candles, examples, forecasts, indicators, ingest, quality, reports
+from tickloom.plans import candles, examples, forecasts, indicators, ingest, profiles, quality, reports
 
 
 @pytest.fixture
@@ -68,6 +68,15 @@ def test_a_window_sees_one_block_of_a_long_series_or_one_summary_per_block(plan_
             assert source.startswith("Aggregate") and "_block" in source
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(examples.chronological_split, 2), (profiles.value_histogram, 2), (profiles.series_autocorrelation, 3)],
+)
+def test_chained_steps_over_long_series_do_not_multiply_scans(plan_of, small_blocks, job, scans):
+    plan = plan_of(job)
+    assert "FileScan" not in plan and plan.count("Scan ExistingRDD") == scans
+
+
 def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_split(spark, plan_of):
     settings = {
         BROADCAST_BYTES_SETTING: 100,

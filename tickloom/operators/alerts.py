@@ -98,9 +98,9 @@ def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
 
     # Measured from its least value, a column keeps its precision, and a constant one is exactly 0.
     names = ["window_start_ms", *features]
-    shifted = examples.totals(**{f"least_{name}": F.min(name) for name in names}).with_columns(
-        values=F.expr(f"array({', '.join(f'double({name} - least_{name})' for name in names)})")
-    )
+    measured = examples.narrowed(*names).totals(**{f"least_{name}": F.min(name) for name in names})
+    values = F.expr(f"array({', '.join(f'double({name} - least_{name})' for name in names)})")
+    shifted = measured.with_columns(values=values).narrowed("values")
     rows = shifted.looking_back(2, ["values"], with_past).rows.select(*examples.block_keys, "recent", "has_past")
     sums = rows.groupBy(*examples.block_keys).applyInArrow(summarize, schema)
     return sum_vectors(sums, keys, "sums") if examples.is_cut else sums

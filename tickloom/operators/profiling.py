@@ -42,7 +42,7 @@ def data_quality(labelled: Series, features: Sequence[str] = FEATURES, train_rat
 
 def histograms(examples: Series, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Per pair and column, ``bins`` equal bins from its least to its greatest value, empty ones included."""
-    ranged = examples.totals(
+    ranged = examples.narrowed(*columns).totals(
         **{f"least_{name}": F.min(name) for name in columns}, **{f"greatest_{name}": F.max(name) for name in columns}
     )
 
@@ -159,7 +159,8 @@ def autocorrelations(examples: Series, columns: Sequence[str], max_lag: int = 60
     statistics = {"mean": F.avg, "least": F.min, "greatest": F.max}
     totals = {f"{kind}_{name}": statistic(name) for name in columns for kind, statistic in statistics.items()}
     offsets = {name: F.expr(f"if(least_{name} < greatest_{name}, {name} - mean_{name}, NULL)") for name in columns}
-    centred = examples.totals(**totals).with_columns(offsets=named_struct(**offsets))
+    measured = examples.narrowed(*columns).totals(**totals)
+    centred = measured.with_columns(offsets=named_struct(**offsets)).narrowed("offsets")
 
     def gather(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("ahead", F.collect_list("offsets").over(window.rowsBetween(0, max_lag)))

@@ -115,6 +115,14 @@ class Series:
     def materialized(self) -> Series:
         return replace(self, rows=materialize(self.rows))
 
+    def narrowed(self, *names: str) -> Series:
+        """Only these columns beside the keys and the order, for further steps to follow.
+
+        Each step reads a cut Series two or three times, which multiplies along a chain, so its rows are stored here.
+        """
+        narrow = replace(self, rows=self.rows.select(*dict.fromkeys([*self.block_keys, *self.order, *names])))
+        return narrow.materialized() if self.is_cut else narrow
+
     def repeated(self, name: str, values: Column) -> Series:
         """A copy of each series for every element of an array, which becomes the first key.
 

@@ -59,12 +59,14 @@ def training_frame(spark: SparkSession, data_dir: str, output: str | None = None
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's examples, split into an earlier training set and a later test set."""
-    return split_examples(spark, data_dir).to_frame().select(*WINDOW_KEY, "position", "split", "close", "target")
+    split = examples.split(complete_examples(spark, data_dir).narrowed("close", "target"))
+    return split.to_frame().select(*WINDOW_KEY, "position", "split", "close", "target")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Each pair's training rows, assigned to validation folds that never train on the future."""
-    return examples.fold_roles(split_examples(spark, data_dir), folds).select(*WINDOW_KEY, "fold", "position", "role")
+    split = examples.split(complete_examples(spark, data_dir).narrowed())
+    return examples.fold_roles(split, folds).select(*WINDOW_KEY, "fold", "position", "role")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
