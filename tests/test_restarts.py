@@ -8,7 +8,8 @@ import pytest
 
 from tests.builders import configured, land, trade
 from tests.compare import assert_same_rows, data_dir, run_sql
-from tickloom.plans import candles, forecasts, indicators, ingest, messages, quality, reports, system
+from tests.faults import losing_executor_data
+from tickloom.plans import candles, examples, forecasts, indicators, ingest, messages, quality, reports, system
 from tickloom.schemas import MESSAGE
 from tickloom.sources.catalog import stream_table
 from tickloom.sources.scratch import shared_folder
@@ -60,6 +61,17 @@ def test_service_resumes_and_repeats_batches_without_harm(spark, tmp_path, job,
     assert_same_rows(result, run_sql(statement, str(source)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [ingest.ingest_live_trades, ingest.backfill_trade_history, candles.stream_candles, indicators.indicator_service],
+)
+def test_cutting_a_backlog_into_steps_changes_nothing(spark, job):
+    statement, feed = next(rest for service, *rest in SERVICES if service is job)
+    folder = data_dir("sf0.001")
+    with configured(spark, {BATCH_ROWS_SETTING: pq.read_table(f"{folder}/{feed}.parquet").num_rows // 2}):
+        assert_same_rows(job(spark, folder), run_sql(statement, folder))
+
+
 def test_a_backlog_is_worked_off_in_steps_and_a_failure_repeats_only_one(spark, tmp_path, monkeypatch):
     source = data_dir("sf0.001")
     rows = pq.read_table(f"{source}/trades.parquet")
@@ -84,6 +96,18 @@ def test_a_backlog_is_worked_off_in_steps_and_a_failure_repeats_only_one(spark,
     assert_same_rows(result, run_sql(candles.CANDLE_REVISIONS_SQL, source))
 
 
+def test_a_service_survives_lost_shuffles_and_caches(spark):
+    folder = data_dir("sf0.001")
+    with losing_executor_data(spark):
+        assert_same_rows(candles.candle_service(spark, folder), run_sql(candles.CANDLE_REVISIONS_SQL, folder))
+
+
+def test_series_in_blocks_survive_lost_shuffles_and_caches(spark, small_blocks):
+    folder = data_dir("sf0.001")
+    with losing_executor_data(spark):
+        assert_same_rows(examples.chronological_split(spark, folder), run_sql(examples.CHRONOLOGICAL_SPLIT_SQL, folder))
+
+
 def test_a_micro_batch_leaves_no_checkpoint_behind(spark):
     shared_folder(spark)
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))

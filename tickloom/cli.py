@@ -24,7 +24,7 @@ from tickloom.sources import kafka
 from tickloom.sources.files import stream_parquet
 from tickloom.sources.tables import AppendLog, Layout, by_day, by_hour, with_pair_buckets
 from tickloom.streaming import candles, forecasts, indicators, ingest
-from tickloom.streaming.service import BATCH_ROWS_SETTING, HISTORICAL, MODES, Service
+from tickloom.streaming.service import BATCH_ROWS_SETTING, DEFAULT_BATCH_ROWS, HISTORICAL, MODES, Service
 from tickloom.streaming.system import System
 
 _LAYOUTS = {"day": by_day, "hour": by_hour}
@@ -157,7 +157,7 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description=__doc__)
-    parser.add_argument("--batch-rows", type=int, default=100_000_000, help="the most rows a service takes at once")
+    parser.add_argument("--batch-rows", type=int, default=DEFAULT_BATCH_ROWS, help="most rows a service takes at once")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:

@@ -17,6 +17,7 @@ HISTORICAL, LIVE = "historical", "live"
 MODES = (HISTORICAL, LIVE)
 
 BATCH_ROWS_SETTING = "spark.tickloom.batchRows"
+DEFAULT_BATCH_ROWS = 100_000_000
 
 # The ``seq`` under which a row from a service's state enters the next micro-batch: before every message.
 CARRIED_SEQ = -(2**63)
@@ -61,10 +62,10 @@ class Service:
     ) -> StreamingQuery:
         """Pass every micro-batch to ``handle``. In historical mode, return only when all are done.
 
-        If ``spark.tickloom.batchRows`` is set, a larger micro-batch is passed on in steps of about that many rows, cut
-        along the column ``order``, whatever the order of its files.
+        A micro-batch of more than ``spark.tickloom.batchRows`` rows is passed on in steps of about that many, cut along
+        the column ``order``, whatever the order of its files. A setting of 0 leaves every micro-batch whole.
         """
-        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, "0")) if order else 0
+        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS))) if order else 0
 
         def run(step: Batch) -> None:
             # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that
@@ -128,6 +129,9 @@ class _Backlog:
 
     def _cut(self, stored: str, order: str, limit: int) -> bool:
         """Store the rows by step, unless they make only one."""
+        # A message takes more than a byte, so the size of its files spares a small micro-batch the job of counting.
+        if _estimated_bytes(self.batch.rows) <= limit:
+            return False
         with temporary_checkpoints():
             series = Series.of(self.batch.rows, [], [order], rows_per_block=limit)
             if not series.is_cut:
@@ -137,3 +141,8 @@ class _Backlog:
             step = (F.array_position(F.lit(blocks), F.col(BLOCK)) - 1) / -(-len(blocks) // STEPS_PER_BATCH)
             numbered = series.with_columns(step=F.format_string("%05d", F.floor(step)))
             return write_once(numbered.to_frame(), stored, ["step"])
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which is the greatest long for a source that gives none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
