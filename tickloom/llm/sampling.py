@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import whole_text
-from tickloom.sources.scratch import cached
+from tickloom.sources.scratch import materialize, temporary_checkpoints
 
 MAX_CLASSES = 1000
 
@@ -47,7 +47,8 @@ def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
     eighth of ``max_bytes`` is passed over, as a few of those would crowd out all the others.
     """
     size = F.octet_length("text")
-    with cached(sample.where(size <= max_bytes * _LARGEST_SHARE)) as eligible:
+    with temporary_checkpoints():
+        eligible = materialize(sample.where(size <= max_bytes * _LARGEST_SHARE))
         sizes = eligible.groupBy("priority").agg(F.sum(size).alias("size")).toArrow().sort_by("priority")
         left_over = sizes["priority"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
         taken = eligible.where(F.col("priority") < float(left_over.min(initial=np.inf))).toArrow()

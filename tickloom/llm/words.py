@@ -15,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import whole_text
 
 CHUNK_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # 2^64 divided by the golden ratio: the usual odd multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,7 +40,14 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """A column that ``compute`` derives from chunks of whole texts, none of them null."""
+    """A column that ``compute`` derives from chunks of whole texts, none of them null.
+
+    A batch is copied several times on its way to Python, mostly outside the executor's heap. Unless the session has a
+    limit of its own, its Arrow batches are therefore limited to a few chunks from here on.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 3 * CHUNK_BYTES)
 
     def apply(texts):
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
