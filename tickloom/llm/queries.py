@@ -1,18 +1,23 @@
 """Ready-made jobs: each applies one text operator, with production settings, to a whole table of a data folder.
 
 The folder holds ``documents (doc_id, text, lang, ...)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)`` and ``conversations (conv_id, turn, role, text)`` as Parquet.
+``benchmark (item_id, text)``, ``conversations (conv_id, turn, role, text)`` and
+``embeddings (vec_id, embedding, label)`` as Parquet. Jobs that send texts to Python limit the session's Arrow batches.
+Constants named ``*_SQL`` state the same results in DuckDB's SQL; the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from tickloom.llm.chat import rotate_perspectives
 from tickloom.llm.decontamination import flag_contaminated
 from tickloom.llm.frames import read_table
 from tickloom.llm.jaccard import Similarity, near_duplicate_groups
 from tickloom.llm.language import fit_language_model, identify_languages
+from tickloom.llm.lexical_search import rank_documents
 from tickloom.llm.licenses import fit_license_model, scan_licenses
+from tickloom.llm.negatives import mine_hard_negatives
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.pii import find_pii, fit_pii_model
 from tickloom.llm.pii_labelers import BASE_KINDS
@@ -20,9 +25,11 @@ from tickloom.llm.quality import fit_quality_rules, judge_quality
 from tickloom.llm.token_files import read_token_files, write_token_files
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tickloom.llm.words import limit_arrow_batches
 from tickloom.sources.scratch import run_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter is ``held_out`` of training, to measure the accuracy on."""
+    limit_arrow_batches(spark)
     documents, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     languages = identify_languages(documents, fit_language_model(documents.where(~is_held_out)))
     return languages.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "rejected")
@@ -44,6 +52,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rules from the quality labels, and give each document's statistics, verdict and rejecting rule."""
+    limit_arrow_batches(spark)
     documents = read_table(spark, data_dir, "documents")
     return judge_quality(documents, fit_quality_rules(documents, read_table(spark, data_dir, "labels")))
 
@@ -90,6 +99,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document and mark its toxic spans. A fifth is ``held_out`` of training."""
+    limit_arrow_batches(spark)
     documents, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~is_held_out))
     scores = score_toxicity(documents, model)
@@ -101,6 +111,65 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(width=4, threshold=0.85))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents with the highest BM25 score for each benchmark item."""
+    limit_arrow_batches(spark)
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine hard negatives among all embeddings, with every hundredth id as an anchor."""
+    return mine_for_training(read_table(spark, data_dir, "embeddings"))
+
+
+def mine_for_training(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, five positives, and for each five negatives with 80 to 100 percent of its score."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document by byte-level BPE, decode its ids again, and give the digests of both."""
+    limit_arrow_batches(spark)
+    bpe = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
+    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), bpe), bpe)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves the remainder ``fold``. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                           '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_SEARCH_SQL = f"""
+    WITH counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents)
+                    GROUP BY ALL),
+         lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+         corpus AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+         factors AS (SELECT doc_id, 10 + 90 * n * n_documents // n_terms AS m FROM lengths, corpus),
+         weights AS (SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+                     FROM counts, corpus GROUP BY term, n_documents),
+         asked AS (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark),
+         scores AS (SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+                    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN factors USING (doc_id)
+                    GROUP BY ALL HAVING score > 0)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores QUALIFY rank <= 10"""
+
+HARD_NEGATIVES_SQL = """
+    WITH usable AS (SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+                    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+         scores AS (SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+                           list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+                    FROM usable AS anchor, usable AS other
+                    WHERE anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id),
+         positives AS (SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_alike
+                       QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT anchor_id, positive_id,
+           (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scores USING (anchor_id)
+    WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score QUALIFY rank <= 5"""

@@ -39,15 +39,18 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return runs(pc.binary_length(texts).to_numpy(), limit)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """A column that ``compute`` derives from chunks of whole texts, none of them null.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few chunks, unless it has a limit of its own. No operator calls this.
 
-    A batch is copied several times on its way to Python, mostly outside the executor's heap. Unless the session has a
-    limit of its own, its Arrow batches are therefore limited to a few chunks from here on.
+    A batch is copied several times on its way to Python, mostly outside the executor's heap, so a job that reads texts
+    needs far less memory with small ones.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, 3 * CHUNK_BYTES)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * CHUNK_BYTES)
+
+
+def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+    """A column that ``compute`` derives from chunks of whole texts, none of them null."""
 
     def apply(texts):
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
@@ -89,6 +92,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column end to end, without copying, and the bounds of its values."""
+    _, places, data = column.buffers()
+    width = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(places, width, column.offset + len(column) + 1)[column.offset :].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def binary_parts(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The consecutive parts of a numeric array as a binary column, without copying."""
     places = (bounds * values.itemsize).astype(np.int32)
