@@ -41,6 +41,14 @@ def test_exchanges_may_shorten_the_offset(spark):
     check(spark, "string", times.iso_to_epoch_ms("x"), cases)
 
 
+def test_exchanges_may_leave_out_the_separators(spark):
+    readable = ["20250314T100000Z", "20250314T1000Z", "20250314T153000+0530", "20250314T1100+01", "20250314T0900-01:00"]
+    cases = [*((text, 1741946400000) for text in readable), ("20250314T100001,25Z", 1741946401250)]
+    cases += [(text, None) for text in ("20250314T100000", "20250230T100000Z", "20250314T10:00:00Z", "20250314T10000Z")]
+    check(spark, "string", times.iso_to_epoch_ms("x"), cases)
+    check(spark, "string", times.iso_to_epoch_ms("x", times.CANONICAL_ISO), [(readable[0], None)])
+
+
 def test_epoch_seconds_to_text(spark):
     cases = [
         ("1640995200.1234", "2022-01-01T00:00:00.123400Z"),

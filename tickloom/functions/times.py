@@ -16,14 +16,21 @@ YEAR_10000_MS = 253_402_300_800_000
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 # The form in which the trade feed carries times, and the wider set of zoned forms that an exchange may send.
 CANONICAL_ISO = _DATE_AND_TIME + r":\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
-ZONED_ISO = _DATE_AND_TIME + r"(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_FRACTION = r"([.,]\d+)?"
+_EXTENDED, _BASIC = rf"{_DATE_AND_TIME}(:\d\d{_FRACTION})?", rf"\A(?!0000)\d{{8}}T\d{{4}}(\d\d{_FRACTION})?"
+ZONED_ISO = rf"({_EXTENDED}|{_BASIC})(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def iso_to_epoch_ms(text: Column | str, form: str = ZONED_ISO) -> Column:
     """Epoch milliseconds of ISO text, finer digits cut off; null unless it has that ``form`` and names a real time."""
     text = column(text)
-    # Spark's cast wants seconds before a zone, and a point before their fraction.
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    # Spark's cast wants separators, seconds before a zone, and a point before their fraction.
+    separated = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5:")
+    with_seconds = (
+        F.when(F.substring(text, 5, 1) != "-", F.regexp_replace(separated, r":(?!\d)", ":00"))
+        .when(F.substring(text, 17, 1) == ":", text)
+        .otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    )
     instant = F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp_ltz")
     return F.when(text.rlike(form), F.unix_millis(instant))
 
