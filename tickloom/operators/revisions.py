@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECOND_MS
-from tickloom.operators.rows import drop_incomplete
+from tickloom.operators.rows import drop_incomplete, filter_series
 from tickloom.operators.series import Series
 from tickloom.schemas import ARRIVAL, CANDLE_COLUMNS, SERIES_KEY, WINDOW_KEY
 
@@ -41,6 +41,12 @@ def final_candles(updates: DataFrame) -> DataFrame:
     return latest_per_key(complete, [*SERIES_KEY, "window_start_ms"]).drop("seq")
 
 
+def usable_revisions(updates: DataFrame, candle_seconds: int) -> DataFrame:
+    """The complete revisions of one candle size, with their arrival."""
+    of_size = filter_series(updates, candle_seconds).select(*ARRIVAL.names, *CANDLE_COLUMNS)
+    return drop_incomplete(of_size, CANDLE_COLUMNS)
+
+
 def mark_closed(updates: DataFrame) -> Series:
     """Each pair's revisions in order of arrival, with what the next revision does to them.
 
@@ -53,10 +59,14 @@ def mark_closed(updates: DataFrame) -> Series:
     return marked.drop("next_start", "next_end")
 
 
-def recent_history(updates: DataFrame, length: int = DEFAULT_HISTORY) -> DataFrame:
-    """The last ``length`` candles in each pair's history, numbered from 1 in ``position``."""
+def check_history(length: int) -> None:
     if not 1 <= length <= MAX_HISTORY:
         raise ValueError(f"history length must be between 1 and {MAX_HISTORY}, got {length}")
+
+
+def recent_history(updates: DataFrame, length: int = DEFAULT_HISTORY) -> DataFrame:
+    """The last ``length`` candles in each pair's history, numbered from 1 in ``position``."""
+    check_history(length)
     entries = mark_closed(updates).where(F.col("is_closed") | F.col("is_open")).drop("is_closed", "is_open")
     counted = entries.numbered(total="entries").to_frame()
     evicted = F.greatest(F.col("entries") - length, F.lit(0))
@@ -85,12 +95,28 @@ def change_feed(stored: DataFrame, updates: DataFrame, keys: Sequence[str] = WIN
     return flat.select(*ARRIVAL.names, "op", *stored.columns)
 
 
-def fresh_rows(rows: DataFrame) -> DataFrame:
-    """The rows whose window was recent when they arrived."""
+def is_fresh() -> Column:
+    """Whether a row's window was recent when it arrived."""
     max_age_ms = F.col("candle_seconds").cast("long") * (FRESH_CANDLES * SECOND_MS)
-    return rows.where(F.col("window_start_ms") > F.try_subtract("received_ms", max_age_ms))
+    return F.col("window_start_ms") > F.try_subtract("received_ms", max_age_ms)
+
+
+def brings_values() -> Column:
+    """Whether a change holds a row's new values, rather than its old ones."""
+    return F.col("op").isin(INSERT, UPDATE_INSERT)
+
+
+def fresh_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(is_fresh())
 
 
 def fresh_changes(changes: DataFrame) -> DataFrame:
     """The changes that bring new values for a recent window."""
-    return fresh_rows(changes.where(F.col("op").isin(INSERT, UPDATE_INSERT)))
+    return fresh_rows(changes.where(brings_values()))
+
+
+def backlog_of(updates: DataFrame, live_ms: int) -> Column:
+    """A condition for the rows of a feed, as it stands, that precede those of its last ``live_ms`` of arrivals."""
+    newest = updates.agg(F.max("received_ms")).first()[0] or 0
+    first_live = updates.where(F.col("received_ms") > newest - live_ms).agg(F.min("seq")).first()[0]
+    return F.lit(True) if first_live is None else F.col("seq") < first_live

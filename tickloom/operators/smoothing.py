@@ -57,11 +57,11 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
         memory, chained = recurrences.blank(), []
         for row in digests.sort_by(BLOCK).to_pylist():
             if row[BLOCK] == _BEFORE:
-                memory = _memory_of(row)
+                memory = memory_of(row)
                 continue
             chained.append(row | memory._asdict())
             close, volume = np.array(row["head_close"]), np.array(row["head_volume"])
-            memory = recurrences.absorb(memory, close, volume, _memory_of(row))
+            memory = recurrences.absorb(memory, close, volume, memory_of(row))
         return pa.Table.from_pylist([*chained, row | memory._asdict() | {BLOCK: _AFTER}], memory_type)
 
     digests = (
@@ -76,6 +76,17 @@ def memories(series: Series, chosen: Indicators, earlier: DataFrame | None = Non
     return spread(digests, keys).groupBy(*keys).applyInArrow(chain, schema)
 
 
+def final_memories(memories: DataFrame) -> DataFrame:
+    """Of a result of ``memories``, the memory after each series' last block."""
+    return memories.where(F.col(BLOCK) == _AFTER).drop(*BLOCK_ID.names)
+
+
+def as_final(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One memory per series, in the form in which ``memories`` takes what came ``earlier``."""
+    block = dict(zip(BLOCK_ID.names, (F.lit(_AFTER), F.lit(False))))
+    return rows.select(*keys, *MEMORY.names).withColumns(block)
+
+
 def compute_from(series: Series, starts: DataFrame | None, chosen: Indicators) -> DataFrame:
     """Add the chosen indicators to every row. A block that has no memory in ``starts`` begins its series."""
     recurrences, given = Recurrences(chosen), series.to_frame().schema
@@ -83,7 +94,7 @@ def compute_from(series: Series, starts: DataFrame | None, chosen: Indicators) -
     ascending = [(name, "ascending") for name in series.order]
 
     def run(block: pa.Table, start: pa.Table | None) -> pa.Table:
-        memory = _memory_of(start.to_pylist()[0]) if start else recurrences.blank()
+        memory = memory_of(start.to_pylist()[0]) if start else recurrences.blank()
         block = block.select(given.names).sort_by(ascending)
         values, _ = recurrences.run(memory, *(block[name].to_numpy() for name in ("close", "volume", "is_closed")))
         for name in chosen.columns:
@@ -95,5 +106,5 @@ def compute_from(series: Series, starts: DataFrame | None, chosen: Indicators) -
     return cogroup(series.rows, starts.where(F.col(BLOCK) != _AFTER), series.block_keys).applyInArrow(run, schema)
 
 
-def _memory_of(row: dict) -> Memory:
+def memory_of(row: dict) -> Memory:
     return Memory(row["candles"], np.array(row["closes"], dtype=float), np.array(row["levels"], dtype=float))

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,11 @@ class Folder:
         """The path with its file system's scheme, for libraries that do not know Spark's default."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def full_path(self) -> str:
+        """The path as Spark can read it from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -30,6 +36,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def add_file(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all. One of that name that is already there stays."""
+        target, pending = (self._path_type(self._path, part) for part in (name, f"_pending-{uuid.uuid4().hex}"))
+        if not self._system.exists(target):
+            with closing(self._system.create(pending)) as stream:
+                stream.write(bytearray(text.encode()))
+            if not self._system.rename(pending, target):
+                raise OSError(f"could not create {target}; is another job writing there?")
+
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, that match a glob pattern such as ``day=*/hour=*``."""
         here = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
@@ -64,8 +79,14 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write a new folder that appears whole or not at all. Returns False, without computing anything, if it exists."""
+def write_once(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), tasks: int | None = None, mark: str | None = None
+) -> bool:
+    """Write a new folder that appears whole or not at all. Returns False, without computing anything, if it exists.
+
+    Many partitions of a known, even size are written sooner by a set number of ``tasks``. ``mark`` names an empty
+    subfolder that is to appear with the rows.
+    """
     spark = rows.sparkSession
     target = Folder(spark, path)
     if target.exists():
@@ -73,13 +94,17 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     parent, separator, _ = path.rstrip("/").rpartition("/")
     # Spark's readers skip names that start with an underscore. The rename stands in for a success marker.
     pending = f"{parent}{separator}_pending-{uuid.uuid4().hex}"
-    _writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(pending)
+    writer = _writer(rows, partition_by, tasks)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(pending)
+    if mark:
+        Folder(spark, f"{pending}/{mark}").create()
     Folder(spark, pending).move_to(target)
     return True
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], tasks: int | None) -> DataFrameWriter:
     if not partition_by:
         return rows.write
     # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    gathered = rows.repartition(tasks, *partition_by) if tasks else rows.hint("rebalance", *partition_by)
+    return gathered.write.partitionBy(*partition_by)

@@ -106,6 +106,9 @@ class Snapshots:
         self._schema = rows.schema
         return rows.sparkSession.read.schema(rows.schema).parquet(self.write(number, rows))
 
+    def read(self, spark: SparkSession, number: int) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/{number}")
+
     def before(self, spark: SparkSession, number: int, schema: StructType | None = None) -> DataFrame | None:
         """The last version of the step before ``number``. There is none before the first."""
         if number == 0:

@@ -18,6 +18,11 @@ from tickloom.sources.files import Folder, stream_parquet, write_once
 # A layout names a table's partition columns and derives them from its rows.
 Layout = Callable[[], Mapping[str, Column]]
 
+PARTITION_ROWS_SETTING = "spark.tickloom.partitionRows"
+DEFAULT_PARTITION_ROWS = 250_000
+
+_BUCKET_MARK = "_pair-buckets-"
+_SINK_PREFIX = "sink-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -87,6 +92,31 @@ class AppendLog:
         return stream_parquet(spark, self.path, self.schema)
 
 
+@dataclass(frozen=True)
+class SinkLog(AppendLog):
+    """A log that streams can also write with Spark's file sink, each into a subfolder of its own.
+
+    The sink writes files in place and lists them in a manifest once they are complete, so it renames no folder and
+    suits object stores. Files of failed attempts stay behind unlisted, so read the log through this class.
+    """
+
+    def sink_folder(self, name: str) -> str:
+        return f"{self.path}/{_SINK_PREFIX}{name}"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._with_sinks(super().read(spark), spark.read.schema(self.schema).parquet)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows of all appends, and of the sinks that have begun by now."""
+        return self._with_sinks(super().stream(spark), spark.readStream.schema(self.schema).parquet)
+
+    def _with_sinks(self, all_files: DataFrame, read_listed: Callable[[str], DataFrame]) -> DataFrame:
+        rows = all_files.where(~F.col("_metadata.file_path").rlike(f"/{_SINK_PREFIX}[0-9a-f]{{32}}/[^/]*$"))
+        for manifest in Folder(all_files.sparkSession, self.path).find(f"{_SINK_PREFIX}*/_spark_metadata"):
+            rows = rows.unionByName(read_listed(f"{self.path}/{manifest.partition('/')[0]}"))
+        return rows
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table whose partition columns, which are dates or integers, follow from its rows.
@@ -98,21 +128,24 @@ class PartitionedTable:
     schema: StructType
     layout: Layout
 
+    def partitions(self, spark: SparkSession) -> Mapping[str, Column]:
+        """The partition columns, and how they follow from a row."""
+        return self.layout()
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Create the table with these rows. A table that has rows stays as it is; an empty folder is filled."""
-        is_created = write_once(self.with_partitions(rows), self.path, list(self.layout()))
-        if not is_created and self.read(rows.sparkSession).isEmpty():
+        if not self._write(rows, self.path) and self.read(rows.sparkSession).isEmpty():
             self.rebuild(rows)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Its earlier partitions go to ``_superseded``, and other files stay."""
-        spark, names, run = rows.sparkSession, list(self.layout()), uuid.uuid4().hex
-        if write_once(self.with_partitions(rows), self.path, names):
+        spark, outermost, run = rows.sparkSession, next(iter(self.layout())), uuid.uuid4().hex
+        if self._write(rows, self.path):
             return
         staged, superseded = f"{self.path}/_staged-{run}", f"{self.path}/_superseded/{run}"
-        write_once(self.with_partitions(rows), staged, names)
+        self._write(rows, staged)
         for source, target in ((self.path, superseded), (staged, self.path)):
-            for partition in Folder(spark, source).find(f"{names[0]}=*"):
+            for partition in Folder(spark, source).find(f"{{{outermost}=,{_BUCKET_MARK}}}*"):
                 Folder(spark, f"{source}/{partition}").move_to(Folder(spark, f"{target}/{partition}"))
         Folder(spark, staged).remove()
 
@@ -121,7 +154,7 @@ class PartitionedTable:
 
         If this is cut short, calling it again finishes it.
         """
-        partitions = Folder(spark, staged).find("/".join(f"{name}=*" for name in self.layout()))
+        partitions = Folder(spark, staged).find("/".join(f"{name}=*" for name in self.partitions(spark)))
         for partition in partitions:
             current = Folder(spark, f"{self.path}/{partition}")
             if current.exists():
@@ -144,7 +177,7 @@ class PartitionedTable:
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` fall. The rest of the table is not even listed."""
-        spark, layout = rows.sparkSession, self.layout()
+        spark, layout = rows.sparkSession, self.partitions(rows.sparkSession)
         values = {name: F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for name, value in layout.items()}
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
         # One short name per folder comes back, which is less than Spark itself holds to read or write those folders.
@@ -160,4 +193,40 @@ class PartitionedTable:
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written: the table's columns and its partition columns."""
-        return rows.select(*self.schema.names).withColumns(self.layout())
+        return rows.select(*self.schema.names).withColumns(self.partitions(rows.sparkSession))
+
+    def _write(self, rows: DataFrame, path: str) -> bool:
+        return write_once(self.with_partitions(rows), path, list(self.layout()))
+
+
+@dataclass(frozen=True)
+class LiveTable(PartitionedTable):
+    """A table of windows that stays cheap to merge into: by hour, and by as many buckets of pairs as its size needs.
+
+    Whenever it is created or rebuilt, it gets enough buckets to keep its busiest hour's partitions near
+    ``spark.tickloom.partitionRows`` rows, and their number is stored with it. A table that was written by day or by
+    hour alone is taken as it is.
+    """
+
+    layout: Layout = by_hour
+
+    def partitions(self, spark: SparkSession) -> Mapping[str, Column]:
+        here = Folder(spark, self.path)
+        for mark in here.find(f"{_BUCKET_MARK}*"):
+            return with_pair_buckets(self.layout, int(mark.removeprefix(_BUCKET_MARK)))()
+        for day in here.find("day=*")[:1]:
+            if here.find(f"{day}/bucket=*") or here.find(f"{day}/hour=*/bucket=*"):
+                raise ValueError(f"{self.path} does not say how many buckets it has; name the layout that made it")
+            if not here.find(f"{day}/hour=*"):
+                return by_day()
+        return self.layout()
+
+    def _write(self, rows: DataFrame, path: str) -> bool:
+        spark, hour = rows.sparkSession, self.layout()
+        if Folder(spark, path).exists():
+            return False
+        busiest = rows.withColumns(hour).groupBy(*hour).count().agg(F.max("count")).first()[0] or 1
+        buckets = -(-busiest // int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS))))
+        layout, tasks = with_pair_buckets(self.layout, buckets)(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.select(*self.schema.names).withColumns(layout)
+        return write_once(placed, path, list(layout), tasks, mark=f"{_BUCKET_MARK}{buckets}")
