@@ -60,7 +60,7 @@ def test_tuning_scores_expanding_folds_and_refits_the_best(spark, data, tmp_path
 
 def test_candidates_are_ranked_by_test_error_then_name(spark, data):
     ranking = jobs.rank_model_candidates(spark, data).orderBy("pair", "position").collect()
-    busy, pegged = ranking[:5], ranking[5:]
+    busy, pegged = ranking[: len(selection.CANDIDATES)], ranking[len(selection.CANDIDATES) :]
     assert [row.test_rmse for row in busy] == sorted(row.test_rmse for row in busy)
     assert [row.candidate for row in pegged] == sorted(selection.CANDIDATES)
     assert all(row.adjusted_r2 is None for row in pegged)
@@ -74,7 +74,8 @@ def test_candidates_are_ranked_by_test_error_then_name(spark, data):
 
 def test_a_pair_spread_over_tasks_gets_the_same_models(spark, data):
     training = TrainingSet.of(split_examples(spark, data))
-    work = selection.with_options(training.sizes, "candidate", selection.CANDIDATES)
+    two_stages = {"boosted_trees": selection.candidate("boosted_trees")._replace(trees=2)}
+    work = selection.with_options(training.sizes, "candidate", selection.CANDIDATES | two_stages)
     fold = work.where("candidate = 'ridge'").withColumns({"train_rows": F.lit(40), "test_rows": F.lit(9)})
     work = work.unionByName(fold)
     within = training.fit(work).drop("passes").toArrow()

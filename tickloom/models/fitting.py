@@ -2,28 +2,31 @@
 
 MLlib fits one model per call, which for thousands of pairs, trials and folds would be thousands of calls. Here the
 models to fit are rows of a DataFrame. A pair whose examples are counted and few enough is handled by one task from
-start to end. A longer pair is spread over blocks, and Spark adds up their contributions pass by pass. The arithmetic
-is the same either way.
+start to end, its whole search included. A longer pair is spread over blocks, and Spark adds up their contributions pass
+by pass, for all such pairs together. The arithmetic is the same either way.
 """
 
 from __future__ import annotations
 
 import itertools
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from tickloom.functions.numbers import floor_div
-from tickloom.models.passes import OUTCOME, Share, advance, is_done, new_fit, outcome
+from tickloom.models.learners import Learner
+from tickloom.models.passes import LEARNERS, STUDY_OUTCOME, Course
+from tickloom.models.search import Search
 from tickloom.operators.examples import is_training_row
-from tickloom.operators.rows import cogroup, spread, sum_vectors
+from tickloom.operators.rows import cogroup, spread
 from tickloom.operators.series import Series, block_rows
 from tickloom.schemas import BOOLEAN, FEATURES, LONG, record
 from tickloom.sources.scratch import Snapshots, cached, materialize, run_folder
@@ -36,26 +39,57 @@ _BLOCKS_PER_TASK = 4
 # Long series are cached as packed matrices of this many rows, so that a pass does not convert them cell by cell.
 _CHUNK_ROWS = 4096
 
+# No task adds up the sums of more blocks than this.
+_FAN_IN = 32
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Split examples, computed once, and ``sizes``: one row per pair that has enough of them to be modelled.
+    """Split examples, computed once, and ``sizes``: one row per series that has enough of them to be modelled.
 
     ``sizes`` holds ``row_count``, ``train_rows``, ``test_rows`` and ``baseline_mae``, the test error of assuming that
     the price stays the same. Narrowing it narrows everything that is fitted.
+
+    ``stored`` has each row's features once, its ``place`` among its ``pair_rows``, and its ``uses``: the position and
+    target that it has in each run. ``run_key`` is the key of ``examples`` that tells runs apart, if they share rows.
     """
 
     examples: Series
+    stored: DataFrame
+    run_key: str | None
     features: tuple[str, ...]
     sizes: DataFrame
     longest: int
 
     @classmethod
     def of(cls, examples: Series, features: Sequence[str] = FEATURES, min_rows: int = MIN_EXAMPLES) -> TrainingSet:
-        examples = examples.materialized()
+        examples = examples.materialized().with_columns(place=F.col("position"), pair_rows=F.col("row_count"))
+        stored = examples.rows.withColumn("uses", F.array(F.struct(F.lit(0).alias("run"), "position", "target")))
+        return cls._measured(examples, stored, None, features, min_rows)
+
+    @classmethod
+    def shared(
+        cls, rows: Series, runs: Series, features: Sequence[str] = FEATURES, min_rows: int = MIN_EXAMPLES
+    ) -> TrainingSet:
+        """For runs that see mostly the same rows, whose features are then stored and shuffled only once.
+
+        ``rows`` has the features, ``place`` and ``pair_rows``. ``runs`` has the split examples without their features,
+        by ``place``, under one more key in front.
+        """
+        run_key, row_key = runs.keys[0], [*rows.keys, "place"]
+        use = F.struct(F.col(run_key).alias("run"), "position", "target", "train_rows")
+        uses = runs.rows.groupBy(*row_key).agg(F.collect_list(use).alias("uses"))
+        stored = materialize(rows.rows.join(uses, row_key))
+        expanded = stored.select("*", F.inline("uses")).drop("uses").withColumnRenamed("run", run_key)
+        return cls._measured(replace(runs, rows=expanded), stored, run_key, features, min_rows)
+
+    @classmethod
+    def _measured(
+        cls, examples: Series, stored: DataFrame, run_key: str | None, features: Sequence[str], min_rows: int
+    ) -> TrainingSet:
         is_enough = (F.col("row_count") >= min_rows) & (F.col("train_rows") > 0)
-        sizes = materialize(baseline_errors(examples).where(is_enough))
-        return cls(examples, tuple(features), sizes, longest=sizes.agg(F.max("row_count")).first()[0] or 0)
+        sizes = materialize(baseline_errors(replace(examples, keys=(*examples.keys, "pair_rows"))).where(is_enough))
+        return cls(examples, stored, run_key, tuple(features), sizes, sizes.agg(F.max("pair_rows")).first()[0] or 0)
 
     @property
     def keys(self) -> list[str]:
@@ -65,24 +99,26 @@ class TrainingSet:
         """The training set of those pairs whose keys are in ``chosen``."""
         return replace(self, sizes=self.sizes.join(chosen, self.keys, "left_semi"))
 
-    def fit(self, jobs: DataFrame) -> DataFrame:
-        """Fit one model per row of ``jobs``, and add the columns of ``passes.OUTCOME``.
+    def fit(self, jobs: DataFrame, search: Search = Search(), own: Mapping[str, Learner] | None = None) -> DataFrame:
+        """Fit one model per row of ``jobs``, and add the columns of ``passes.STUDY_OUTCOME``.
 
-        A job is a row of ``sizes`` plus the fields of ``selection.Settings``. It standardizes and trains on its pair's
-        first ``train_rows`` examples and is tested on the next ``test_rows``; a job may lower both.
+        A job is a row of ``sizes`` plus the fields of ``selection.Settings``, or just a ``learner`` that is among the
+        caller's ``own``. It standardizes and trains on its pair's first ``train_rows`` examples and is tested on the
+        next ``test_rows``; a job may lower both. The best settings of a ``search`` take the place of the job's.
         """
+        course = Course(self.features, search, {**LEARNERS, **(own or {})})
         block_size = block_rows(jobs.sparkSession)
         limit = _BLOCKS_PER_TASK * block_size
-        is_long = F.col("row_count") > limit
-        keys, columns = self.keys, [*self.features, "target"]
-
-        def rows(condition: Column) -> DataFrame:
-            return self.examples.rows.where(condition).select(*keys, "position", *columns)
+        is_long = F.col("pair_rows") > limit
+        keys = [key for key in self.keys if key != self.run_key]
+        rows = self.stored.select(*keys, "pair_rows", "place", "uses", *self.features)
+        jobs = jobs.withColumn("run", F.col(self.run_key) if self.run_key else F.lit(0))
 
-        fitted = _fit_within_tasks(rows(~is_long), jobs.where(~is_long), keys, columns)
-        if self.longest <= limit:
-            return fitted
-        return fitted.unionByName(_fit_across_tasks(rows(is_long), jobs.where(is_long), keys, columns, block_size))
+        fitted = _fit_within_tasks(rows.where(~is_long), jobs.where(~is_long), keys, course)
+        if self.longest > limit:
+            rows, jobs = rows.where(is_long), jobs.where(is_long)
+            fitted = fitted.unionByName(_fit_across_tasks(rows, jobs, keys, course, block_size, self.longest))
+        return fitted.drop("run")
 
 
 def baseline_errors(examples: Series) -> DataFrame:
@@ -96,89 +132,113 @@ def baseline_errors(examples: Series) -> DataFrame:
     )
 
 
-def _fit_within_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    schema = record(jobs.schema, OUTCOME)
+def _fit_within_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], course: Course) -> DataFrame:
+    schema = record(jobs.schema, STUDY_OUTCOME)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_pair(examples: pa.Table, own_jobs: pa.Table) -> pa.Table:
-        positions, values = _as_matrix(examples, columns)
-        results = []
-        for job in own_jobs.to_pylist():
-            share = Share(new_fit(job), positions, values)
-            while not is_done(share.fit):
-                advance(share.fit, share.summarize())
-            results.append(job | outcome(share.fit))
+    def fit_pair(stored: pa.Table, own_jobs: pa.Table) -> pa.Table:
+        chunks = [_packed(stored.sort_by("place"), course.features)]
+        results = [course.complete(job, *_examples(chunks, job["run"])) for job in own_jobs.to_pylist()]
         return pa.Table.from_pylist(results, arrow_schema)
 
     return cogroup(spread(rows, keys), spread(jobs, keys), keys).applyInArrow(fit_pair, schema)
 
 
-def _fit_across_tasks(rows: DataFrame, jobs: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
-    result_schema = record(jobs.schema, OUTCOME)
-    fit_schema = record(jobs.select(*keys).schema, job=LONG, last_block=LONG, state=BinaryType(), done=BOOLEAN)
-    result_type, fit_type = to_arrow_schema(result_schema), to_arrow_schema(fit_schema)
+def _fit_across_tasks(
+    rows: DataFrame, jobs: DataFrame, keys: list[str], course: Course, size: int, longest: int
+) -> DataFrame:
+    result_schema = record(jobs.schema, STUDY_OUTCOME)
+    study_schema = record(jobs.select(*keys).schema, job=LONG, last_block=LONG, study=BinaryType(), done=BOOLEAN)
+    result_type, study_type = to_arrow_schema(result_schema), to_arrow_schema(study_schema)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            started = [job | {"state": pickle.dumps(new_fit(job)), "done": False} for job in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(started, fit_type)
+            started = [job | {"study": pickle.dumps(course.begin(job)), "done": False} for job in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(started, study_type)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            finished = map(pickle.loads, batch["state"].to_pylist())
-            yield pa.RecordBatch.from_pylist([vars(fit) | outcome(fit) for fit in finished], result_type)
+            finished = map(pickle.loads, batch["study"].to_pylist())
+            yield pa.RecordBatch.from_pylist([study.outcome for study in finished], result_type)
 
-    last_block = floor_div(F.col("train_rows") + F.col("test_rows") - 1, size)
+    last_block = floor_div(F.col("pair_rows") - 1, size)
     numbered = jobs.withColumns({"job": F.monotonically_increasing_id(), "last_block": last_block})
     progress, pass_numbers = Snapshots(run_folder(jobs.sparkSession, "fits")), itertools.count()
-    fits = progress.save(next(pass_numbers), numbered.mapInArrow(start, fit_schema))
-    with cached(_packed_blocks(rows, keys, columns, size)) as blocks:
-        while not fits.where(~F.col("done")).isEmpty():
-            fits = progress.save(next(pass_numbers), _one_pass(blocks, fits, keys, len(columns)))
-    return fits.mapInArrow(finish, result_schema)
+    studies = progress.save(next(pass_numbers), numbered.mapInArrow(start, study_schema))
+    with cached(_packed_blocks(rows, keys, course.features, size)) as blocks:
+        while not studies.where(~F.col("done")).isEmpty():
+            studies = progress.save(next(pass_numbers), _one_pass(blocks, studies, keys, course, -(-longest // size)))
+    return studies.mapInArrow(finish, result_schema)
 
 
-def _packed_blocks(rows: DataFrame, keys: list[str], columns: list[str], size: int) -> DataFrame:
-    schema = record(rows.select(*keys).schema, block=LONG, first_position=LONG, matrix=BinaryType())
+def _packed_blocks(rows: DataFrame, keys: list[str], features: Sequence[str], size: int) -> DataFrame:
+    schema = record(rows.select(*keys).schema, block=LONG, first_row=LONG, chunk=BinaryType())
     arrow_schema = to_arrow_schema(schema)
 
-    def pack(examples: pa.Table) -> pa.Table:
-        positions, values = _as_matrix(examples, columns)
-        place = {name: examples[name][0].as_py() for name in [*keys, "block"]}
+    def pack(stored: pa.Table) -> pa.Table:
+        ordered, block = stored.sort_by("place"), {name: stored[name][0].as_py() for name in [*keys, "block"]}
         chunks = [
-            place | {"first_position": positions[start], "matrix": values[start : start + _CHUNK_ROWS].tobytes()}
-            for start in range(0, len(values), _CHUNK_ROWS)
+            block | {"first_row": start, "chunk": pickle.dumps(_packed(ordered.slice(start, _CHUNK_ROWS), features))}
+            for start in range(0, len(ordered), _CHUNK_ROWS)
         ]
         return pa.Table.from_pylist(chunks, arrow_schema)
 
-    blocked = rows.withColumn("block", floor_div(F.col("position") - 1, size))
+    blocked = rows.withColumn("block", floor_div(F.col("place") - 1, size))
     return spread(blocked.groupBy(*keys, "block").applyInArrow(pack, schema), [*keys, "block"])
 
 
-def _one_pass(blocks: DataFrame, fits: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """Send every unfinished fit to its pair's blocks, add up what they contribute, and update it."""
-    fit_type = to_arrow_schema(fits.schema)
+def _one_pass(blocks: DataFrame, studies: DataFrame, keys: list[str], course: Course, most_blocks: int) -> DataFrame:
+    """Send every unfinished study to its pair's blocks, add up what they contribute, and update it."""
+    study_type, part_schema = to_arrow_schema(studies.schema), record(job=LONG, block=LONG, sums=BinaryType())
 
-    def summarize(chunks: pa.Table, visiting: pa.Table) -> pa.Table:
-        chunks = chunks.sort_by("first_position")
-        values = np.frombuffer(b"".join(chunks["matrix"].to_pylist())).reshape(-1, width)
-        positions = chunks["first_position"][0].as_py() + np.arange(len(values))
-        sums = [Share(pickle.loads(state), positions, values).summarize() for state in visiting["state"].to_pylist()]
-        return pa.table({"job": visiting["job"], "sums": pa.array(sums, pa.list_(pa.float64()))})
+    def parts_of(places: pa.Table, sums: list[list[np.ndarray]]) -> pa.Table:
+        packed = pa.array(map(pickle.dumps, sums), pa.binary())
+        return pa.table({"job": places["job"], "block": places["block"], "sums": packed})
 
-    def update(own: pa.Table, totals: pa.Table) -> pa.Table:
-        (row,) = own.to_pylist()
-        fit = pickle.loads(row["state"])
-        advance(fit, totals["sums"][0].values.to_numpy())
-        return pa.Table.from_pylist([row | {"state": pickle.dumps(fit), "done": is_done(fit)}], fit_type)
+    def summarize(block: pa.Table, visits: pa.Table) -> pa.Table:
+        chunks = [pickle.loads(chunk) for chunk in block.sort_by("first_row")["chunk"].to_pylist()]
+        # A block in which no run has an example is not stored.
+        visits = visits if chunks else visits.slice(0, 0)
+        visiting = map(pickle.loads, visits["study"].to_pylist())
+        return parts_of(visits, [course.summarize(study, *_examples(chunks, study.job["run"])) for study in visiting])
 
-    unfinished = fits.where(~F.col("done"))
-    visits = unfinished.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
-    parts = cogroup(blocks, visits, [*keys, "block"]).applyInArrow(summarize, "job long, sums array<double>")
-    updated = cogroup(unfinished, sum_vectors(parts, ["job"], "sums"), ["job"]).applyInArrow(update, fits.schema)
-    return updated.unionByName(fits.where("done"))
+    def combine(parts: pa.Table) -> pa.Table:
+        return parts_of(parts.slice(0, 1), [_added(parts)])
 
+    def update(own: pa.Table, parts: pa.Table) -> pa.Table:
+        (row,) = own.to_pylist()
+        study = pickle.loads(row["study"])
+        course.advance(study, _added(parts))
+        return pa.Table.from_pylist([row | {"study": pickle.dumps(study), "done": bool(study.outcome)}], study_type)
 
-def _as_matrix(examples: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    ordered = examples.sort_by("position")
-    return ordered["position"].to_numpy(), np.column_stack([ordered[name].to_numpy() for name in columns])
+    unfinished = studies.where(~F.col("done"))
+    visits = unfinished.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
+    parts = cogroup(blocks, visits, [*keys, "block"]).applyInArrow(summarize, part_schema)
+    while most_blocks > _FAN_IN:
+        neighbours = parts.withColumn("block", floor_div("block", _FAN_IN)).groupBy("job", "block")
+        parts, most_blocks = neighbours.applyInArrow(combine, part_schema), -(-most_blocks // _FAN_IN)
+    return cogroup(unfinished, parts, ["job"]).applyInArrow(update, studies.schema).unionByName(studies.where("done"))
+
+
+def _added(parts: pa.Table) -> list[np.ndarray]:
+    """The sums of some blocks, added in the order of the blocks so that rounding is repeatable."""
+    return [sum(of_fit) for of_fit in zip(*map(pickle.loads, parts.sort_by("block")["sums"].to_pylist()))]
+
+
+def _packed(ordered: pa.Table, features: Sequence[str]) -> dict[str, np.ndarray]:
+    uses = ordered["uses"].combine_chunks()
+    return {
+        "features": np.column_stack([ordered[name].to_numpy() for name in features]).astype(float),
+        "row": pc.list_parent_indices(uses).to_numpy(),
+        **{name: uses.flatten().field(name).to_numpy() for name in ("run", "position", "target")},
+    }
+
+
+def _examples(chunks: Sequence[dict[str, np.ndarray]], run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of one run's examples, and a matrix of their features followed by their target."""
+    positions, values = [], []
+    for chunk in chunks:
+        is_own = chunk["run"] == run
+        positions.append(chunk["position"][is_own])
+        values.append(np.column_stack([chunk["features"][chunk["row"][is_own]], chunk["target"][is_own]]))
+    return np.concatenate(positions), np.concatenate(values)

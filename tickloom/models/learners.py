@@ -1,30 +1,68 @@
-"""Regressors, each split into a sum over rows and a small update.
-
-``summarize`` maps some rows to a vector of fixed length. ``update`` sees only the sum of those vectors and says
-whether the model is finished. A pair's rows can therefore be spread over any number of tasks. The ``design`` matrix
-holds standardized features and a last column of ones; ``fit`` holds one model's settings and progress.
-"""
+"""Regressors, each split into a sum over rows and a small update, so that many tasks can share a pair's rows."""
 
+import io
 from types import SimpleNamespace
 from typing import Protocol
 
 import numpy as np
 
-# A fit starts as the fields of its job. Scaling adds ``means``, ``scales``, ``target_mean`` and ``target_deviation``,
-# and the learner its own parameters. It is a bare namespace so that a worker can unpickle it without this package.
+# One model's settings and progress. A fit starts as the fields of its job and the names of its ``features``. Scaling
+# adds ``means``, ``scales``, ``target_mean`` and ``target_deviation``, and the learner its own parameters. It is a bare
+# namespace so that a worker can unpickle it without this package.
 Fit = SimpleNamespace
 
 
+class Rows:
+    """Some examples of one pair, possibly none. Only those that are learned from have a target and positions.
+
+    ``design`` holds the standardized ``features`` and a last column of ones. ``memo`` may keep what is costly to derive
+    from the rows, but can be empty again in any later pass.
+    """
+
+    def __init__(
+        self, fit: Fit, features: np.ndarray, target: np.ndarray | None = None, positions: np.ndarray | None = None
+    ):
+        self.features, self.target, self.positions, self._names = features, target, positions, fit.features
+        self.design = np.column_stack([(features - fit.means) / fit.scales, np.ones(len(features))])
+        self.memo: dict = {}
+
+    def column(self, name: str) -> np.ndarray:
+        """One feature, unscaled."""
+        return self.features[:, self._names.index(name)]
+
+
 class Learner(Protocol):
-    def start(self, fit: Fit) -> None: ...
+    """How a kind of model is fitted and applied. All that it learns, it keeps as attributes of ``fit``.
 
-    def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray: ...
+    A learner whose models are terms and trees says so in a method ``stored_form(fit)``, which returns ``intercept``,
+    ``weights`` and perhaps ``tree``; they are then scored without Python. Any other has the attributes of its ``fit``
+    stored, which must be numbers, texts or arrays of those, and its ``predict`` scores.
+    """
 
-    def update(self, fit: Fit, total: np.ndarray) -> bool: ...
+    def start(self, fit: Fit) -> None:
+        """Set the first parameters."""
 
-    def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray: ...
+    def summarize(self, fit: Fit, rows: Rows) -> np.ndarray:
+        """Map some training rows to an array whose shape does not depend on them."""
 
-    def stored_form(self, fit: Fit) -> dict: ...
+    def update(self, fit: Fit, total: np.ndarray) -> bool:
+        """Learn from the sum of those arrays over all training rows, and say whether the model is finished."""
+
+    def predict(self, fit: Fit, rows: Rows) -> np.ndarray:
+        """One price per row."""
+
+
+def frozen(fit: Fit) -> bytes:
+    """A fit as a NumPy archive. It holds no pickles, so loading a registry runs no code."""
+    archive, known = io.BytesIO(), {name: value for name, value in vars(fit).items() if value is not None}
+    np.savez_compressed(archive, allow_pickle=False, **known)
+    return archive.getvalue()
+
+
+def thawed(state: bytes) -> Fit:
+    with np.load(io.BytesIO(state)) as archive:
+        values = {name: array if array.ndim else array.item() for name, array in archive.items()}
+    return Fit(**values | {"features": tuple(values["features"].tolist())})
 
 
 class Ridge:
@@ -33,16 +71,16 @@ class Ridge:
     def start(self, fit: Fit) -> None:
         fit.coefficients = np.append(np.zeros(len(fit.scales)), fit.target_mean if fit.fit_intercept else 0.0)
 
-    def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
-        return np.append(design.T @ design, design.T @ (target - self.predict(fit, design)))
+    def summarize(self, fit: Fit, rows: Rows) -> np.ndarray:
+        return np.append(rows.design.T @ rows.design, rows.design.T @ (rows.target - self.predict(fit, rows)))
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
         sums = total.reshape(-1, len(fit.coefficients))
         fit.coefficients = fit.coefficients + _penalized_step(fit, fit.coefficients, sums[:-1], sums[-1], fit.alpha)
         return True
 
-    def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray:
-        return design @ fit.coefficients
+    def predict(self, fit: Fit, rows: Rows) -> np.ndarray:
+        return rows.design @ fit.coefficients
 
     def stored_form(self, fit: Fit) -> dict:
         return {"weights": fit.coefficients[:-1], "intercept": fit.coefficients[-1]}
@@ -87,12 +125,12 @@ class Huber(Ridge):
         fit.sigma, fit.objective = max(spread, fit.least_sigma), np.inf
         fit.proposals, fit.damping = [(fit.coefficients, fit.sigma)], self.FIRST_DAMPING
 
-    def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def summarize(self, fit: Fit, rows: Rows) -> np.ndarray:
         """Products of the columns and the scaled residual: over the inliers, then, weighted down, over the outliers."""
         coefficients, sigma = fit.proposals[0]
-        scaled = (target - design @ coefficients) / sigma
+        scaled = (rows.target - rows.design @ coefficients) / sigma
         is_outlier = np.abs(scaled) > fit.epsilon
-        columns = np.column_stack([design, scaled])
+        columns = np.column_stack([rows.design, scaled])
         inliers, outliers = columns[~is_outlier], columns[is_outlier]
         outliers *= np.sqrt(fit.epsilon / np.abs(outliers[:, -1:]))
         return np.append([inliers.T @ inliers, outliers.T @ outliers], len(outliers))
@@ -132,6 +170,9 @@ class Huber(Ridge):
         has_settled = max(shift, abs(safe_sigma - sigma)) <= max(fit.tol * sigma, fit.least_sigma)
         return has_settled or fit.passes >= fit.max_iter
 
+    def stored_form(self, fit: Fit) -> dict:
+        return super().stored_form(fit) | {"sigma": fit.sigma, "objective": fit.objective}
+
 
 class Tree:
     """A regression tree, grown one level per pass from histograms of the binned features."""
@@ -145,12 +186,12 @@ class Tree:
     def start(self, fit: Fit) -> None:
         fit.levels, fit.leaves = [], np.zeros(1)
 
-    def summarize(self, fit: Fit, design: np.ndarray, target: np.ndarray) -> np.ndarray:
-        bins = self._bins(design)
+    def summarize(self, fit: Fit, rows: Rows) -> np.ndarray:
+        bins = self._bins(rows.design)
         width = bins.shape[1]
         cells = ((self._leaf_of(fit, bins)[:, None] * width + np.arange(width)) * self.BINS + bins).ravel()
         size = len(fit.leaves) * width * self.BINS
-        offsets = np.repeat(target - fit.target_mean, width)
+        offsets = np.repeat(rows.target - fit.target_mean, width)
         return np.append(np.bincount(cells, minlength=size), np.bincount(cells, offsets, size))
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
@@ -168,8 +209,8 @@ class Tree:
         fit.leaves = means[np.arange(nodes), best].ravel()
         return len(fit.levels) == self.DEPTH or not is_split.any()
 
-    def predict(self, fit: Fit, design: np.ndarray) -> np.ndarray:
-        return fit.target_mean + fit.leaves[self._leaf_of(fit, self._bins(design))]
+    def predict(self, fit: Fit, rows: Rows) -> np.ndarray:
+        return fit.target_mean + fit.leaves[self._leaf_of(fit, self._bins(rows.design))]
 
     def stored_form(self, fit: Fit) -> dict:
         features, last_left_bins = map(np.concatenate, zip(*fit.levels))
@@ -188,9 +229,6 @@ class Tree:
         return node
 
 
-LEARNERS: dict[str, Learner] = {"ridge": Ridge(), "lasso": Lasso(), "huber": Huber(), "tree": Tree()}
-
-
 def _penalized_step(
     fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float
 ) -> np.ndarray:

@@ -1,15 +1,34 @@
-"""One model's way from raw examples to test errors, as a sequence of passes that each need only a sum over rows."""
+"""One model's way from raw examples to test errors, as a sequence of passes that each need only a sum over rows.
 
+A study strings such fits together: the folds of each trial of a search, and then the fit with the best settings.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
+from types import SimpleNamespace
 
 import numpy as np
-from pyspark.sql.types import ArrayType
-
-from tickloom.models.learners import LEARNERS, Fit
-from tickloom.schemas import DOUBLE, INT, TREE, record
-
-# What a finished fit reports. A tree's ``weights`` are 0. ``tree`` is null for a linear model, ``sigma`` and
-# ``objective`` for all but Huber, and everything for data so extreme that its sums overflow.
+from pyspark.sql.types import ArrayType, BinaryType
+
+from tickloom.models.ensembles import Boosted, Forest
+from tickloom.models.learners import Fit, Huber, Lasso, Learner, Ridge, Rows, Tree, frozen
+from tickloom.models.search import PARAMETERS, TRIAL_RESULTS, Search, as_stored
+from tickloom.schemas import DOUBLE, INT, TEXT, TREE, record
+
+LEARNERS: dict[str, Learner] = {
+    "ridge": Ridge(),
+    "lasso": Lasso(),
+    "huber": Huber(),
+    "tree": Tree(),
+    "forest": Forest(),
+    "boosted": Boosted(),
+}
+
+# What a finished fit reports. ``tree`` is null for a linear model, ``sigma`` and ``objective`` for all but Huber, and
+# everything for data so extreme that its sums overflow. A learner without a stored form has ``kind`` and ``state``
+# instead of an intercept.
 OUTCOME = record(
     means=ArrayType(DOUBLE),
     scales=ArrayType(DOUBLE),
@@ -17,18 +36,24 @@ OUTCOME = record(
     intercept=DOUBLE,
     weights=ArrayType(DOUBLE),
     tree=TREE,
+    kind=TEXT,
+    state=BinaryType(),
     sigma=DOUBLE,
     objective=DOUBLE,
     passes=INT,
     test_mae=DOUBLE,
     test_rmse=DOUBLE,
 )
+STUDY_OUTCOME = record(OUTCOME, parameters=PARAMETERS, trial_results=TRIAL_RESULTS)
 
 _MEAN, _SPREAD, _LEARN, _TEST, _DONE = range(5)
 
+# A job, the ``results`` of its trials so far, the ``fits`` under way and, at the end, its ``outcome``.
+Study = SimpleNamespace
 
-def new_fit(job: dict) -> Fit:
-    return Fit(**job, stage=_MEAN, passes=0)
+
+def new_fit(job: dict, features: Sequence[str] = ()) -> Fit:
+    return Fit(**job, features=tuple(features), stage=_MEAN, passes=0)
 
 
 def is_done(fit: Fit) -> bool:
@@ -36,41 +61,38 @@ def is_done(fit: Fit) -> bool:
 
 
 def outcome(fit: Fit) -> dict:
-    return {name: getattr(fit, name, None) if hasattr(fit, "test_mae") else None for name in OUTCOME.names}
+    return {name: getattr(fit, "reported", {}).get(name) for name in OUTCOME.names}
 
 
 class Share:
     """Those rows of a block that one fit trains and tests on. Columns are the features followed by the target."""
 
-    def __init__(self, fit: Fit, positions: np.ndarray, values: np.ndarray):
-        self.fit = fit
+    def __init__(self, fit: Fit, positions: np.ndarray, values: np.ndarray, learners: Mapping[str, Learner] = LEARNERS):
+        self.fit, self._learner, self._positions = fit, learners[fit.learner], positions
         train_end, test_end = np.searchsorted(positions, [fit.train_rows, fit.train_rows + fit.test_rows], side="right")
         self.train, self.test = values[:train_end], values[train_end:test_end]
 
     def summarize(self) -> np.ndarray:
         """This share's part of the sum that the fit needs next."""
-        fit, learner = self.fit, LEARNERS[self.fit.learner]
+        fit = self.fit
         if fit.stage == _MEAN:
             return self.train.sum(axis=0)
         if fit.stage == _SPREAD:
             offsets = self.train - fit.centre
             return np.append(offsets.sum(axis=0), np.square(offsets).sum(axis=0))
         if fit.stage == _LEARN:
-            return learner.summarize(fit, self._train_design, self.train[:, -1])
-        errors = self.test[:, -1] - learner.predict(fit, self._design(self.test))
+            return self._learner.summarize(fit, self._train_rows)
+        errors = self.test[:, -1] - self._learner.predict(fit, Rows(fit, self.test[:, :-1]))
         return np.array([np.abs(errors).sum(), errors @ errors])
 
     @cached_property
-    def _train_design(self) -> np.ndarray:
-        return self._design(self.train)
-
-    def _design(self, values: np.ndarray) -> np.ndarray:
-        return np.column_stack([(values[:, :-1] - self.fit.means) / self.fit.scales, np.ones(len(values))])
+    def _train_rows(self) -> Rows:
+        return Rows(self.fit, self.train[:, :-1], self.train[:, -1], self._positions[: len(self.train)])
 
 
-def advance(fit: Fit, total: np.ndarray) -> None:
+def advance(fit: Fit, total: np.ndarray, learners: Mapping[str, Learner] = LEARNERS) -> None:
     """Take the sum of one pass over all shares, and move on."""
-    learner = LEARNERS[fit.learner]
+    learner = learners[fit.learner]
     if not np.isfinite(total).all():
         fit.stage = _DONE
     elif fit.stage == _MEAN:
@@ -87,5 +109,60 @@ def advance(fit: Fit, total: np.ndarray) -> None:
         if learner.update(fit, total):
             fit.stage = _TEST
     else:
-        fit.test_mae, fit.test_rmse, fit.stage = total[0] / fit.test_rows, np.sqrt(total[1] / fit.test_rows), _DONE
-        vars(fit).update(learner.stored_form(fit))
+        if hasattr(learner, "stored_form"):
+            model = learner.stored_form(fit)
+        else:
+            model = {"kind": fit.learner, "state": frozen(fit), "weights": np.zeros(len(fit.scales))}
+        errors = {"test_mae": total[0] / fit.test_rows, "test_rmse": np.sqrt(total[1] / fit.test_rows)}
+        common = {name: getattr(fit, name) for name in ("means", "scales", "target_deviation", "passes")}
+        fit.reported, fit.stage = common | errors | model, _DONE
+
+
+@dataclass(frozen=True)
+class Course:
+    """Leads any number of studies through the same search. Without trials, a study is the one fit of its job."""
+
+    features: tuple[str, ...]
+    search: Search
+    learners: Mapping[str, Learner]
+
+    def begin(self, job: dict) -> Study:
+        study = Study(job=job, results=[], trying=[], fits=[], chosen=None, outcome=None)
+        self._proceed(study)
+        return study
+
+    def complete(self, job: dict, positions: np.ndarray, values: np.ndarray) -> dict:
+        """The outcome of a study whose examples are all at hand."""
+        study = self.begin(job)
+        while study.outcome is None:
+            for fit in study.fits:
+                share = Share(fit, positions, values, self.learners)
+                while not is_done(fit):
+                    advance(fit, share.summarize(), self.learners)
+            self._proceed(study)
+        return study.outcome
+
+    def summarize(self, study: Study, positions: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        """One block's part of the next pass of each of a study's unfinished fits."""
+        return [Share(fit, positions, values, self.learners).summarize() for fit in study.fits if not is_done(fit)]
+
+    def advance(self, study: Study, totals: Sequence[np.ndarray]) -> None:
+        """Take the sums of ``summarize`` over all blocks, and move on."""
+        for fit, total in zip([fit for fit in study.fits if not is_done(fit)], totals, strict=True):
+            advance(fit, total, self.learners)
+        if all(map(is_done, study.fits)):
+            self._proceed(study)
+
+    def _proceed(self, study: Study) -> None:
+        job, search = study.job, self.search
+        if study.chosen is not None:
+            study.outcome = job | study.chosen | outcome(study.fits.pop()) | as_stored(study.chosen, study.results)
+            return
+        for parameters, fits in zip(study.trying, batched(study.fits, search.folds)):
+            search.record(study.results, parameters, [outcome(fit)["test_mae"] for fit in fits])
+        study.trying = search.next_trials(study.results, job["train_rows"])
+        jobs = [job | parameters | fold for parameters in study.trying for fold in search.fold_sizes(job["train_rows"])]
+        if not jobs:
+            study.chosen = search.best(study.results)
+            jobs = [job | study.chosen]
+        study.fits = [new_fit(each, self.features) for each in jobs]

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.symbols import model_name
 from tickloom.models.scoring import scoring_columns
-from tickloom.schemas import MODEL_WITH_TREE, SERIES_KEY
+from tickloom.schemas import ANY_MODEL, MODEL_EXTRAS, SERIES_KEY
 from tickloom.sources.tables import AppendLog
 
 
 def registry_at(path: str) -> AppendLog:
-    return AppendLog(path, MODEL_WITH_TREE, optional=("tree",))
+    return AppendLog(path, ANY_MODEL, optional=tuple(MODEL_EXTRAS.names))
 
 
 def publish(registry: AppendLog, models: DataFrame) -> None:
@@ -29,10 +29,8 @@ def publish(registry: AppendLog, models: DataFrame) -> None:
 
 
 def choose_version(models: DataFrame, version: int | None = None) -> DataFrame:
-    """Of every name, the model with that version number, or else the one with the highest."""
-    if version is not None:
-        return models.where(F.col("model_version") == version).select("model_name", *scoring_columns(models))
-    return _highest(models, "model_name")
+    """Of every name, the model with that version number, or else the highest. The higher run breaks a tie."""
+    return _highest(models if version is None else models.where(F.col("model_version") == version), "model_name")
 
 
 def in_force_at(models: DataFrame, times_ms: Sequence[int]) -> DataFrame:
@@ -55,5 +53,5 @@ def versions_by_series(indicators: DataFrame, models: DataFrame, horizon_seconds
 
 
 def _highest(models: DataFrame, *keys: str) -> DataFrame:
-    of_highest = (F.max_by(name, "model_version").alias(name) for name in scoring_columns(models))
+    of_highest = (F.max_by(name, F.struct("model_version", "run_id")).alias(name) for name in scoring_columns(models))
     return models.groupBy(*keys).agg(*of_highest)

@@ -1,23 +1,31 @@
-"""Stored models applied to rows. A model is a row of numbers, so scoring is a join and an expression."""
+"""Stored models applied to rows. A built-in model is a row of numbers, so scoring is a join and an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite, named_struct
 from tickloom.functions.symbols import model_name
 from tickloom.functions.times import SECOND_MS
+from tickloom.models.learners import Learner
+from tickloom.models.own import MAX_PIPELINES, Regressor
+from tickloom.models.own_scoring import apply_learners, apply_pipeline
+from tickloom.operators import revisions
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.rows import evaluated_once, filter_series
-from tickloom.schemas import FEATURES
+from tickloom.schemas import FEATURES, MODEL_EXTRAS
 
 # A model may be this much worse than assuming that the price stays the same, and still be promoted.
 MAX_MAE_EXCESS = 0.5
 
+OUTCOMES = ("ignored", "stale", "no_model", "failed", "scored")
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -26,10 +34,14 @@ class Scorer:
     models: Lookup
     features: tuple[str, ...]
     has_trees: bool = False
+    learners: Mapping[str, Learner] = field(default_factory=dict)
+    pipelines: Mapping[str, PipelineModel] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, models: DataFrame, features: Sequence[str] = FEATURES) -> Scorer:
-        """``models`` holds ``intercept``, ``terms``, whatever identifies a model and, if any has one, ``tree``.
+    def of(cls, models: DataFrame, features: Sequence[str] = FEATURES, own: Sequence[Regressor] = ()) -> Scorer:
+        """``models`` holds ``intercept``, ``terms``, whatever identifies a model, and any of ``MODEL_EXTRAS``.
+
+        A registry holds no code, so the caller's ``own`` regressors must be given again if their models are to score.
 
         Terms name any features in any order. They are recast here, once per model, as a slope and a centre column per
         known feature, so that scoring a row is a plain sum in generated code. An unused feature has no centre.
@@ -48,53 +60,93 @@ class Scorer:
         for name in features:
             recast[f"_slope_{name}"] = F.expr(summed(f"int(term.feature = '{name}')"))
             recast[f"_centre_{name}"] = F.expr(centre_of(f"'{name}'"))
-        if "tree" in models.columns:
-            recast |= {"_splits": _splits(features), "_leaves": F.col("tree.leaves")}
-        loaded = Lookup.of(models.withColumns(recast).drop("terms", "tree"))
-        has_trees = "_leaves" in recast and not loaded.table.where(F.isnotnull("_leaves")).isEmpty()
-        return cls(loaded, tuple(features), has_trees)
-
-    def score(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite."""
+        if not set(MODEL_EXTRAS.names) & set(models.columns):
+            return cls(Lookup.of(models.withColumns(recast).drop("terms")), tuple(features))
+
+        lacking = (extra for extra in MODEL_EXTRAS if extra.name not in models.columns)
+        absent = {extra.name: F.lit(None).cast(extra.dataType) for extra in lacking}
+        loaded = Lookup.of(models.withColumns(absent).withColumns(recast | _tree_parts(features)).drop("terms", "tree"))
+        has_trees, kinds, has_pipelines = loaded.table.agg(
+            F.count("_leaves") > 0, F.collect_set(F.when(F.isnotnull("state"), F.col("kind"))), F.count("location") > 0
+        ).first()
+        learners = {regressor.name: regressor.learner for regressor in own if regressor.name in kinds}
+        if unknown := set(kinds) - set(learners):
+            raise ValueError(f"models of the kind {', '.join(sorted(unknown))} need their regressor to be scored")
+        return cls(loaded, tuple(features), has_trees, learners, _pipelines(loaded.table) if has_pipelines else {})
+
+    def score(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows to their models and add ``predicted_price``, which is null where it is undefined or not finite.
+
+        With ``how="left"``, rows without a model stay. This works on streams as well.
+        """
         effects = (f"if(_centre_{x} IS NULL, 0, _slope_{x} * ({x} - _centre_{x}))" for x in self.features)
         price = F.expr(f"intercept + ({' + '.join(effects)})")
-        # Walking a tree is interpreted, so it enters the plan only if there is one.
+        # Walking trees is interpreted, so it enters the plan only if there are any.
         if self.has_trees:
-            price += F.when(F.isnull("_leaves"), 0.0).otherwise(_leaf_value(self.features))
-        parameters = [f"_{kind}_{name}" for name in self.features for kind in ("slope", "centre")]
-        priced = self.models.join(rows, on).withColumn("predicted_price", finite(price))
-        return evaluated_once(priced.drop("intercept", "_splits", "_leaves", *parameters), "predicted_price")
+            price += F.when(F.isnull("_leaves"), 0.0).otherwise(_leaf_sum(self.features))
+        table = self.models.table
+        inner = [name for name in table.columns if name[0] == "_" or name in ("intercept", *MODEL_EXTRAS.names)]
+        joined, others = self.models.join(rows, on, how), []
+        if self.learners:
+            identity = [name for name in table.columns if name not in (*inner, *on)]
+            stateful = replace(self.models, table=table.where(F.isnotnull("state")))
+            others.append(apply_learners(rows, on, stateful, self.learners, identity))
+        for location, pipeline in self.pipelines.items():
+            others.append(apply_pipeline(joined.where(F.col("location") == location).drop(*inner), pipeline))
+        priced = (joined.where(F.isnull("kind")) if others else joined).withColumn("predicted_price", finite(price))
+        return reduce(DataFrame.unionByName, others, evaluated_once(priced.drop(*inner), "predicted_price"))
+
+
+def _pipelines(models: DataFrame) -> dict[str, PipelineModel]:
+    locations = models.select("location").dropna().distinct().limit(MAX_PIPELINES + 1).collect()
+    if len(locations) > MAX_PIPELINES:
+        raise ValueError(f"one scorer can apply {MAX_PIPELINES} MLlib pipelines; choose fewer pairs or versions")
+    return {location: PipelineModel.load(location) for (location,) in sorted(locations)}
+
+
+def _tree_parts(features: Sequence[str]) -> dict[str, Column]:
+    """What walking a model's trees needs, with each term's ``slot`` among ``features``."""
+
+    def scaling(term: Column) -> Column:
+        slot = (F.array_position(F.lit(list(features)), term["feature"]) - 1).cast("int")
+        return named_struct(slot=slot, mean=term["mean"], scale=term["scale"])
 
+    trees = F.array_size("tree.leaves") - F.array_size("tree.cuts")
+    nodes = F.try_divide(F.array_size("tree.cuts"), trees).cast("int")
+    return {
+        **{f"_{name}": F.col("tree")[name] for name in ("split_terms", "cuts", "leaves")},
+        "_scaling": F.when(F.isnotnull("tree"), F.transform("terms", scaling)),
+        "_trees": F.sequence(F.lit(0), trees - 1),
+        "_nodes": nodes,
+        # A full tree of depth d has 2^d - 1 nodes, a number with d bits set.
+        "_levels": F.array_repeat(F.lit(0), F.bit_count(nodes)),
+    }
 
-def _splits(features: Sequence[str]) -> Column:
-    """A tree's nodes, each with its feature's ``slot`` among ``features``, that feature's scaling and its ``cut``."""
 
-    def node(index: Column, cut: Column) -> Column:
-        term = F.get("terms", index)
-        slot = (F.array_position(F.lit(list(features)), term["feature"]) - 1).cast("int")
-        return named_struct(slot=slot, mean=term["mean"], scale=term["scale"], cut=cut)
+def _leaf_sum(features: Sequence[str]) -> Column:
+    """The sum of the leaves at which a row arrives in its model's trees."""
+    nodes = F.col("_nodes")
 
-    return F.zip_with("tree.split_terms", "tree.cuts", node)
+    def scale(values: Column) -> Column:
+        return F.transform("_scaling", lambda term: F.try_divide(F.get(values, term.slot) - term.mean, term.scale))
 
+    def walk(scaled: Column) -> Column:
+        def add_leaf(total: Column, tree: Column) -> Column:
+            def descend(node: Column, _level: Column) -> Column:
+                term, cut = (F.get(part, tree * nodes + node) for part in ("_split_terms", "_cuts"))
+                return 2 * node + 1 + (F.get(scaled, term) >= cut).cast("int")
 
-def _leaf_value(features: Sequence[str]) -> Column:
-    """The value of the leaf at which a row arrives in its model's tree."""
-    values = F.array(*features).cast("array<double>")
+            return total + F.get("_leaves", tree * (nodes + 1) + F.aggregate("_levels", F.lit(0), descend) - nodes)
 
-    def descend(node: Column, _level: Column) -> Column:
-        split = F.get("_splits", node)
-        scaled = F.try_divide(F.get(values, split["slot"]) - split["mean"], split["scale"])
-        return 2 * node + 1 + (scaled >= split["cut"]).cast("int")
+        return F.aggregate("_trees", F.lit(0.0), add_leaf)
 
-    # A full tree of depth d has 2^d - 1 nodes, a number with d bits set.
-    nodes = F.array_size("_splits")
-    levels = F.array_repeat(F.lit(0), F.bit_count(nodes))
-    return F.get("_leaves", F.aggregate(levels, F.lit(0), descend) - nodes)
+    # As the one element of an array, a row's features are gathered and scaled once rather than at every node.
+    return F.transform(F.transform(F.array(F.array(*features).cast("array<double>")), scale), walk)[0]
 
 
 def scoring_columns(models: DataFrame) -> list[str]:
-    """The columns of stored models that scoring needs. A table of linear models alone need not have ``tree``."""
-    return ["model_version", "intercept", "terms", *(["tree"] if "tree" in models.columns else [])]
+    """The columns of stored models that scoring needs. A table of linear models alone need not have the extras."""
+    return ["model_version", "intercept", "terms", *(name for name in MODEL_EXTRAS.names if name in models.columns)]
 
 
 def with_terms(fitted: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -128,13 +180,32 @@ def predictions(
     """Add the columns of a prediction record. Rows without a model or a finite result are left out."""
     named = with_model_name(filter_series(rows, candle_seconds), candle_seconds, horizon_seconds)
     scored = scorer.score(named, on).where(F.isnotnull("predicted_price"))
-    return scored.withColumns(
-        {
-            "ts_ms": issued_ms.cast("long"),
-            "model_version": F.col("model_version").cast("string"),
-            "predicted_ts_ms": predicted_time(candle_seconds, horizon_seconds),
-        }
-    )
+    return scored.withColumns(_record_fields(issued_ms, candle_seconds, horizon_seconds))
+
+
+def change_outcomes(
+    changes: DataFrame, scorer: Scorer, candle_seconds: int = 60, horizon_seconds: int = 300
+) -> DataFrame:
+    """Every change of the indicator table with the columns of a prediction record, and its ``outcome``.
+
+    That is the first that applies of: ``ignored``, as it brings no new values for this candle size; ``stale``;
+    ``no_model`` for its pair; ``failed`` to give a finite price; and ``scored``.
+    """
+    is_wanted = (revisions.brings_values() & (F.col("candle_seconds") == candle_seconds)).eqNullSafe(True)
+    is_fresh = revisions.is_fresh().eqNullSafe(True)
+    name = F.when(is_wanted & is_fresh, model_name("pair", candle_seconds, horizon_seconds))
+    reasons = ~is_wanted, ~is_fresh, F.isnull("model_version"), F.isnull("predicted_price"), F.lit(True)
+    outcome = F.coalesce(*(F.when(applies, label) for applies, label in zip(reasons, OUTCOMES)))
+    scored = scorer.score(changes.withColumn("model_name", name), ["model_name"], "left").withColumn("outcome", outcome)
+    return scored.withColumns(_record_fields(F.col("received_ms"), candle_seconds, horizon_seconds))
+
+
+def _record_fields(issued_ms: Column, candle_seconds: int, horizon_seconds: int) -> dict[str, Column]:
+    return {
+        "ts_ms": issued_ms.cast("long"),
+        "model_version": F.col("model_version").cast("string"),
+        "predicted_ts_ms": predicted_time(candle_seconds, horizon_seconds),
+    }
 
 
 def deserves_promotion(model_mae: Column, baseline_mae: Column, max_excess: float = MAX_MAE_EXCESS) -> Column:
@@ -148,13 +219,14 @@ def evaluate_versions(
     candle_seconds: int = 60,
     horizon_seconds: int = 300,
     max_excess: float = MAX_MAE_EXCESS,
+    own: Sequence[Regressor] = (),
 ) -> DataFrame:
     """Per pair and stored version, its error on the test rows, the baseline's, and whether it deserves promotion.
 
     Errors are summed in the stage that scores, so the scored rows are never shuffled or stored.
     """
     versions = for_horizon(models, candle_seconds, horizon_seconds)
-    scorer = Scorer.of(versions.select("model_name", *scoring_columns(versions)))
+    scorer = Scorer.of(versions.select("model_name", *scoring_columns(versions)), own=own)
     error = F.abs(F.col("target") - F.col("predicted_price"))
     errors = (
         scorer.score(with_model_name(test_rows, candle_seconds, horizon_seconds), ["model_name"])

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.models.fitting import TrainingSet
+from tickloom.models.search import Range, Search, Space, Switch
 from tickloom.operators.examples import held_out, with_folds
 
 
 class Settings(NamedTuple):
-    """How to fit one model. The defaults are those of a plain Huber regression."""
+    """How to fit one model. The defaults are those of a plain Huber regression; the last three are for ensembles."""
 
     learner: str = "huber"
     epsilon: float = 1.35
@@ -20,6 +22,9 @@ class Settings(NamedTuple):
     max_iter: int = 100
     tol: float = 1e-5
     fit_intercept: bool = True
+    trees: int = 0
+    depth: int = 0
+    rate: float = 0.0
 
 
 CANDIDATES = {
@@ -28,8 +33,10 @@ CANDIDATES = {
     "lasso": Settings("lasso", alpha=0.001, max_iter=1000, tol=1e-4),
     "huber": Settings(),
     "decision_tree": Settings("tree"),
+    "random_forest": Settings("forest", trees=30, depth=5),
+    "boosted_trees": Settings("boosted", trees=30, depth=3, rate=0.1),
 }
-LINEAR_CANDIDATES = {name: settings for name, settings in CANDIDATES.items() if settings.learner != "tree"}
+LINEAR_CANDIDATES = {name: CANDIDATES[name] for name in ("least_squares", "ridge", "lasso", "huber")}
 
 # The ranges within which Huber's settings are tuned.
 EPSILON_RANGE = (1.0, 99_999_999.0)
@@ -37,6 +44,21 @@ ALPHA_RANGE = (0.01, 1.0)
 MAX_ITER_RANGE = (100, 1000)
 TOL_RANGE = (0.0001, 0.01)
 
+# What a search may vary for each regressor that has anything to tune.
+SPACES: dict[str, Space] = {
+    "huber": (
+        Range("epsilon", *EPSILON_RANGE, default=1.35, skew=4),
+        Range("alpha", *ALPHA_RANGE, default=ALPHA_RANGE[0]),
+        Range("max_iter", *MAX_ITER_RANGE, default=MAX_ITER_RANGE[0]),
+        Range("tol", *TOL_RANGE, default=TOL_RANGE[0]),
+        Switch("fit_intercept", default=True),
+    ),
+    "ridge": (Range("alpha", 0.001, 10_000.0, default=1.0),),
+    "lasso": (Range("alpha", 0.00001, 0.1, default=0.001),),
+    "random_forest": (Range("depth", 1, 8, default=5, log=False),),
+    "boosted_trees": (Range("rate", 0.005, 0.5, default=0.1), Range("depth", 1, 5, default=3, log=False)),
+}
+
 
 def candidate(name: str) -> Settings:
     """The trainable regressor of that name."""
@@ -46,7 +68,7 @@ def candidate(name: str) -> Settings:
 
 
 def huber_trials(count: int, seed: int = 0) -> dict[int, Settings]:
-    """Repeatable settings to try, numbered from 1. The first is the point of the ranges nearest to the defaults."""
+    """Fixed settings to try side by side, from 1. The first is the point of the ranges nearest to the defaults."""
     draws = random.Random(seed)
 
     def log_scale(bounds: tuple[float, float], share: float) -> float:
@@ -78,6 +100,24 @@ def with_options(sizes: DataFrame, label: str, options: Mapping[int | str, Setti
     return sizes.select("*", F.inline(F.array(*structs)))
 
 
+def search_for(name: str, trials: int, folds: int = 3) -> Search:
+    """The adaptive search of a regressor's settings. Without trials, or anything to tune, it leaves them alone."""
+    return Search(SPACES.get(name, ()) if trials else (), trials, folds)
+
+
+def trial_scores(training: TrainingSet, tuned: DataFrame, folds: int = 3) -> DataFrame:
+    """The trials that led to built-in models, with the columns of ``cross_validate``."""
+    types = dict(tuned.dtypes)
+    tried = tuned.select(*training.keys, *Settings._fields, "train_rows", F.inline("trial_results"))
+    varied = (
+        F.coalesce(F.try_element_at("parameters", F.lit(name)).cast(types[name]), name).alias(name)
+        for name in Settings._fields
+    )
+    fold_rows = floor_div("train_rows", folds + 1).alias("fold_rows")
+    scores = tried.select(*training.keys, "trial", *varied, fold_rows, "fold_maes", "mean_mae")
+    return _with_best(scores, training.keys, "trial")
+
+
 def cross_validate(
     training: TrainingSet, label: str, options: Mapping[int | str, Settings], folds: int = 3
 ) -> DataFrame:
@@ -94,7 +134,11 @@ def cross_validate(
         .agg(F.sort_array(F.collect_list(F.struct("fold", "test_mae")))["test_mae"].alias("fold_maes"))
         .withColumn("mean_mae", F.aggregate("fold_maes", F.lit(0.0), lambda total, error: total + error) / folds)
     )
-    best_first = Window.partitionBy(*training.keys).orderBy(F.asc_nulls_last("mean_mae"), label)
+    return _with_best(scores, training.keys, label)
+
+
+def _with_best(scores: DataFrame, keys: list[str], label: str) -> DataFrame:
+    best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("mean_mae"), label)
     return scores.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 

@@ -2,38 +2,47 @@
 
 import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from tickloom.functions.times import DAY_MS, utc_date
 from tickloom.models import registry, selection
 from tickloom.models.fitting import MIN_EXAMPLES, TrainingSet
+from tickloom.models.own import Regressor, SparkRegressor
+from tickloom.models.pipelines import fit_pipelines
 from tickloom.models.scoring import MAX_MAE_EXCESS, deserves_promotion, with_model_name, with_terms
+from tickloom.models.search import PARAMETERS, TRIAL_RESULTS, Search
 from tickloom.operators import alerts, examples, profiling, quality
 from tickloom.operators.candles import check_candle_seconds
-from tickloom.operators.rows import filter_series
+from tickloom.operators.rows import filter_series, is_complete
 from tickloom.operators.series import Series
 from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS, TEXT, WINDOW_BOUNDS, record
 from tickloom.sources.scratch import materialize, meanwhile
 from tickloom.sources.tables import AppendLog
 
-BEST_CANDIDATE, RANKED_CANDIDATE = "best", "ranked"
-CANDIDATE_CHOICES = (*selection.CANDIDATES, BEST_CANDIDATE, RANKED_CANDIDATE)
+BEST_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE = "best", "ranked", "ensembles"
+CANDIDATE_CHOICES = (*selection.CANDIDATES, BEST_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE)
 _RUN_KEY = ["as_of_ms", "pair"]
 
 _RUN = record(run_id=LONG, as_of_ms=LONG, pair=TEXT)
+# How the chosen model was fitted, as far as each applies to its kind, and the test errors of its rivals.
+_FITTING = record(
+    record(epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
+    record(trees=INT, depth=INT, rate=DOUBLE, contender_maes=MapType(TEXT, DOUBLE)),
+)
 RUN_RECORD = record(
     _RUN,
     record(model_name=TEXT, status=TEXT, promoted=BOOLEAN, model_version=LONG),
     record(candle_seconds=INT, horizon_seconds=INT, lookback_days=INT, features=ArrayType(TEXT), train_ratio=DOUBLE),
-    record(candidate=TEXT, trials=INT, folds=INT, max_mae_excess=DOUBLE),
+    record(candidate=TEXT, trials=INT, folds=INT, forest_trees=INT, boosted_trees=INT, max_mae_excess=DOUBLE),
     record(settings_id=LONG, input_location=TEXT, first_window_ms=LONG, last_window_ms=LONG),
     record(first_example_ms=LONG, last_example_ms=LONG),
     record(total_rows=LONG, missing_share=DOUBLE, negative_rows=LONG, train_rows=LONG, test_rows=LONG),
-    record(learner=TEXT, epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
+    record(learner=TEXT, parameters=PARAMETERS, trial_results=TRIAL_RESULTS),
+    _FITTING,
     record(baseline_mae=DOUBLE, test_mae=DOUBLE),
 )
 PROFILE = record(
@@ -51,9 +60,11 @@ class Training:
     run for a past time needs. Incomplete rows are always dropped, and a pair fails only if they make up more than
     ``max_missing_share`` of its window. Warm-up rows are incomplete too, so the default tolerates any share.
 
-    ``candidate`` names a regressor, or is ``"best"`` to cross-validate the linear ones, or ``"ranked"`` to take the
-    regressor of any kind with the least test error. The latter chooses on the test rows, so its ``test_mae`` is
-    somewhat optimistic. Huber is tuned over ``trials`` settings, or fitted with its defaults if that is 0.
+    ``candidate`` is the name of a built-in regressor, or a caller's own, whose features then replace ``features``. It
+    is tuned by an adaptive search of ``trials`` settings, or fitted with its defaults if that is 0. Three more names
+    choose among regressors: ``"best"`` cross-validates the linear ones; ``"ranked"`` takes the one of any kind with the
+    least test error; and ``"ensembles"`` takes the better of a forest of ``forest_trees`` and ``boosted_trees`` boosted
+    ones, and keeps both with the run. The last two choose on the test rows, so their error is somewhat optimistic.
 
     ``profile`` stores sketches and reports of each run's data; ``exact_profile`` adds exact statistics to them.
     """
@@ -67,9 +78,11 @@ class Training:
     min_rows: int = MIN_EXAMPLES
     max_missing_share: float = 1.0
     allow_negative_close: bool = False
-    candidate: str = "huber"
+    candidate: str | Regressor | SparkRegressor = "huber"
     trials: int = 5
     folds: int = 3
+    forest_trees: int = selection.CANDIDATES["random_forest"].trees
+    boosted_trees: int = selection.CANDIDATES["boosted_trees"].trees
     max_mae_excess: float = MAX_MAE_EXCESS
     profile: bool = True
     exact_profile: bool = False
@@ -78,10 +91,19 @@ class Training:
         check_candle_seconds(self.candle_seconds)
         examples.check_horizon(self.horizon_seconds)
         examples.check_train_ratio(self.train_ratio)
-        if self.candidate not in CANDIDATE_CHOICES:
+        if not isinstance(self.candidate, str):
+            object.__setattr__(self, "features", tuple(self.candidate.features))
+        elif self.candidate not in CANDIDATE_CHOICES:
             raise ValueError(f"unknown candidate {self.candidate!r}; choose one of {', '.join(CANDIDATE_CHOICES)}")
         if self.trials < 0 or self.folds < 1 or (self.lookback_days is not None and self.lookback_days < 1):
             raise ValueError("trials must not be negative, and folds and lookback days must be positive")
+        if min(self.forest_trees, self.boosted_trees) < 1:
+            raise ValueError("an ensemble needs at least one tree")
+
+    @property
+    def own(self) -> list[Regressor]:
+        """The caller's code that scoring this run's models needs."""
+        return [self.candidate] if isinstance(self.candidate, Regressor) else []
 
     @property
     def id(self) -> int:
@@ -101,7 +123,7 @@ class ModelStore:
 
     @property
     def runs(self) -> AppendLog:
-        return AppendLog(f"{self.path}/runs", RUN_RECORD)
+        return AppendLog(f"{self.path}/runs", RUN_RECORD, optional=tuple(_FITTING.names))
 
     @property
     def profiles(self) -> AppendLog:
@@ -114,7 +136,8 @@ class ModelStore:
         """A report's rows for all runs that stored it.
 
         On the data: ``histograms``, ``correlations``, ``quality``, ``alerts`` and the exact ``statistics``. On the
-        choice of a model: ``ranking``, the regressors' test scores, and ``candidates``, the cross-validated settings.
+        choice of a model: ``ranking``, the regressors' test scores; ``candidates``, the cross-validated settings; and
+        ``contenders``, both ensembles in the form that ``Scorer`` takes.
         """
         return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/reports/{name}")
 
@@ -139,8 +162,10 @@ def train(
     """
     spark = indicators.sparkSession
     labelled = label_runs(indicators, times_ms, settings)
-    split = examples.split(examples.complete(labelled, settings.features), settings.train_ratio)
-    training = TrainingSet.of(split, settings.features, settings.min_rows)
+    if len(set(times_ms)) > 1:
+        training = shared_examples(indicators, times_ms, settings)
+    else:
+        training = TrainingSet.of(split_runs(labelled, settings), settings.features, settings.min_rows)
 
     rows = _in_reach(indicators, times_ms, settings).withColumn("as_of_ms", F.explode(_seen_at(times_ms, settings)))
     known = store.runs.read(spark).select("run_id", F.lit(True).alias("is_recorded"))
@@ -149,7 +174,7 @@ def train(
     accepted = verdicts.where(F.isnull("failure")).select("run_id", *_RUN_KEY)
     promoted = deserves_promotion(F.col("test_mae"), F.col("baseline_mae"), settings.max_mae_excess)
     with meanwhile(spark, _descriptions(labelled, training, accepted, store, settings) if settings.profile else []):
-        fitted, comparisons = _fit(training.only(accepted), settings)
+        fitted, comparisons = _fit(training.only(accepted), settings, store)
         for name, scores in comparisons.items():
             store.add_report(name, scores.join(accepted, _RUN_KEY))
         results = materialize(verdicts.join(fitted, _RUN_KEY, "left").withColumn("promoted", promoted))
@@ -158,7 +183,8 @@ def train(
     registry.publish(store.registry, models)
     versions = store.registry.read(spark).select("run_id", "model_version")
     status = F.coalesce("failure", F.when(F.col("promoted"), "promoted").otherwise("rejected"))
-    parameters = {name: F.lit(list(value) if name == "features" else value) for name, value in asdict(settings).items()}
+    plain = {"features": list(settings.features), "candidate": getattr(settings.candidate, "name", settings.candidate)}
+    parameters = {name: F.lit(value) for name, value in (vars(settings) | plain).items()}
     origin = {"settings_id": F.lit(settings.id), "input_location": F.lit(location)}
     store.runs.append(results.join(versions, "run_id", "left").withColumns({"status": status, **parameters, **origin}))
     return store.runs.read(spark).join(wanted, "run_id", "left_semi")
@@ -171,6 +197,21 @@ def label_runs(indicators: DataFrame, times_ms: Sequence[int], settings: Trainin
     return examples.with_target(by_run, settings.candle_seconds, settings.horizon_seconds)
 
 
+def split_runs(labelled: Series, settings: Training) -> Series:
+    """Each run's complete rows, split into training and test rows."""
+    return examples.split(examples.complete(labelled, settings.features), settings.train_ratio)
+
+
+def shared_examples(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> TrainingSet:
+    """The examples of several runs. Only a row's window and close are copied per run, to label and split it there."""
+    by_pair = examples.in_time_order(_in_reach(indicators, times_ms, settings), settings.candle_seconds)
+    rows = by_pair.with_columns(is_usable=is_complete(by_pair.rows, settings.features)).numbered("place", "pair_rows")
+    by_run = rows.narrowed("place", "close", "is_usable").repeated("as_of_ms", _seen_at(times_ms, settings))
+    labelled = examples.with_target(by_run, settings.candle_seconds, settings.horizon_seconds)
+    split = examples.split(labelled.where(F.col("is_usable") & F.isnotnull("target")), settings.train_ratio)
+    return TrainingSet.shared(rows, split, settings.features, settings.min_rows)
+
+
 def _descriptions(
     labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training
 ) -> list[Callable[[], None]]:
@@ -250,27 +291,65 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
     )
 
 
-def _fit(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _fit(training: TrainingSet, settings: Training, store: ModelStore) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The fitted models and, under the names of their reports, the comparisons by which they were chosen."""
-    if settings.candidate == RANKED_CANDIDATE:
-        return _fit_first_ranked(training, settings)
-    tuned = list(selection.huber_trials(settings.trials).values())
-    if settings.candidate == BEST_CANDIDATE:
-        options = [*selection.LINEAR_CANDIDATES.values(), *tuned]
-    elif settings.candidate == "huber" and tuned:
-        options = tuned
-    else:
-        return training.fit(selection.with_settings(training.sizes, selection.candidate(settings.candidate))), {}
+    if not isinstance(settings.candidate, str):
+        return _fit_own(training, settings, store), {}
+    choosing = {BEST_CANDIDATE: _fit_best_linear, RANKED_CANDIDATE: _fit_first_ranked, BETTER_ENSEMBLE: _fit_ensembles}
+    return choosing.get(settings.candidate, _fit_named)(training, settings)
+
+
+def _fit_own(training: TrainingSet, settings: Training, store: ModelStore) -> DataFrame:
+    own = settings.candidate
+    search = Search(own.space, settings.trials, settings.folds)
+    if isinstance(own, Regressor):
+        return training.fit(training.sizes.withColumn("learner", F.lit(own.name)), search, {own.name: own.learner})
+
+    def passes_gate(error: float, baseline: float | None) -> bool:
+        return baseline is not None and error <= (1 + settings.max_mae_excess) * baseline
+
+    return fit_pipelines(training, own, search, f"{store.path}/pipelines", passes_gate)
+
+
+def _fit_named(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    search = selection.search_for(settings.candidate, settings.trials, settings.folds)
+    fitted = training.fit(selection.with_settings(training.sizes, _regressors(settings)[settings.candidate]), search)
+    if not search.space:
+        return fitted, {}
+    tuned = materialize(fitted)
+    return tuned, {"candidates": selection.trial_scores(training, tuned, settings.folds)}
+
+
+def _fit_best_linear(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    options = [*selection.LINEAR_CANDIDATES.values(), *selection.huber_trials(settings.trials).values()]
     scores = materialize(selection.cross_validate(training, "trial", dict(enumerate(options, 1)), settings.folds))
     return selection.refit_best(training, scores), {"candidates": scores}
 
 
 def _fit_first_ranked(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Fit every kind of regressor once and keep each pair's winner. Only a winning Huber is fitted again, tuned."""
-    contenders = materialize(training.fit(selection.with_options(training.sizes, "candidate", selection.CANDIDATES)))
+    contenders = materialize(training.fit(selection.with_options(training.sizes, "candidate", _regressors(settings))))
     ranking = materialize(selection.rank_fitted(training, contenders))
     winners = ranking.where(F.col("position") == 1).select(*_RUN_KEY, "candidate")
     is_huber = F.col("candidate") == "huber"
-    tuned, comparisons = _fit(training.only(winners.where(is_huber)), replace(settings, candidate="huber"))
+    tuned, comparisons = _fit_named(training.only(winners.where(is_huber)), replace(settings, candidate="huber"))
     others = contenders.join(winners.where(~is_huber), winners.columns, "left_semi").drop("candidate")
     return tuned.unionByName(others), comparisons | {"ranking": ranking}
+
+
+def _fit_ensembles(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fit both ensembles and keep the one with the lower mean absolute test error, which in a tie is the forest."""
+    options = {name: own for name, own in _regressors(settings).items() if own.trees}
+    both = materialize(training.fit(selection.with_options(training.sizes, "candidate", options)).drop("candidate"))
+    of_run = Window.partitionBy(*_RUN_KEY)
+    errors = F.map_from_entries(F.sort_array(F.collect_list(F.struct("learner", "test_mae")).over(of_run)))
+    turn = F.row_number().over(of_run.orderBy(F.asc_nulls_last("test_mae"), F.col("learner") != "forest"))
+    better = both.withColumns({"contender_maes": errors, "turn": turn}).where(F.col("turn") == 1)
+    kept = [*_RUN_KEY, "learner", "trees", "depth", "rate", "test_mae", "intercept", "terms", "tree"]
+    return better, {"contenders": with_terms(both, settings.features).select(*kept)}
+
+
+def _regressors(settings: Training) -> dict[str, selection.Settings]:
+    """The built-in regressors, with the run's sizes for the ensembles."""
+    sizes = {"random_forest": settings.forest_trees, "boosted_trees": settings.boosted_trees}
+    return {name: own._replace(trees=sizes.get(name, 0)) for name, own in selection.CANDIDATES.items()}

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring, selection
 from tickloom.models.fitting import TrainingSet, baseline_errors
-from tickloom.models.training import RANKED_CANDIDATE, ModelStore, Training, train
+from tickloom.models.momentum import MOMENTUM
+from tickloom.models.own import Regressor, SparkRegressor
+from tickloom.models.training import (
+    BETTER_ENSEMBLE,
+    RANKED_CANDIDATE,
+    ModelStore,
+    Training,
+    label_runs,
+    split_runs,
+    train,
+)
 from tickloom.operators import examples, revisions
 from tickloom.operators.candles import build_candles
 from tickloom.operators.indicators import with_indicators
@@ -20,7 +30,7 @@ from tickloom.plans.examples import split_examples
 from tickloom.schemas import FEATURES, WINDOW_KEY
 from tickloom.sources.catalog import read_table
 from tickloom.sources.scratch import materialize, run_folder
-from tickloom.sources.tables import PartitionedTable, by_pair_bucket
+from tickloom.sources.tables import PartitionedTable, by_day, by_pair_bucket
 from tickloom.streaming.forecasts import prediction_log
 from tickloom.streaming.indicators import indicator_table
 
@@ -49,12 +59,14 @@ def huber_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_huber(spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 5) -> DataFrame:
-    """Cross-validate Huber settings for each pair, and store the model that is refitted with the best."""
-    training = TrainingSet.of(split_examples(spark, data_dir))
-    scores = materialize(selection.cross_validate(training, "trial", selection.huber_trials(trials)))
-    refitted = scoring.with_terms(selection.refit_best(training, scores))
-    _store(refitted.select("pair", *selection.Settings._fields, "intercept", "terms", *_ERRORS), output, "tuned-models")
-    return scores.drop("learner")
+    """Search each pair's Huber settings, guided by its earlier trials, and store the model refitted with the best."""
+    training, search = TrainingSet.of(split_examples(spark, data_dir)), selection.search_for("huber", trials)
+    tuned = materialize(training.fit(selection.with_settings(training.sizes, selection.candidate("huber")), search))
+    varied = [setting.name for setting in selection.SPACES["huber"]]
+    models = scoring.with_terms(tuned).select("pair", "learner", *varied, "intercept", "terms", *_ERRORS)
+    _store(models, output, "tuned-models")
+    scores = selection.trial_scores(training, tuned)
+    return scores.select("pair", "trial", *varied, "fold_rows", "fold_maes", "mean_mae", "is_best")
 
 
 def rank_model_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -136,6 +148,84 @@ def tracked_model_selection(
     )
 
 
+def train_tree_ensembles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    lookback_days: int | None = Training.lookback_days,
+    train_ratio: float = Training.train_ratio,
+    forest_trees: int = Training.forest_trees,
+    boosted_trees: int = Training.boosted_trees,
+    max_mae_excess: float = Training.max_mae_excess,
+) -> DataFrame:
+    """Train a forest and boosted trees for every pair, and publish the better one if it passes the gate.
+
+    Both are kept with the run. The result has their forecasts for every example, made after reading them back.
+    """
+    store = ModelStore(output or run_folder(spark, "tree-ensembles"))
+    settings = Training(
+        lookback_days=lookback_days,
+        train_ratio=train_ratio,
+        candidate=BETTER_ENSEMBLE,
+        trials=0,
+        forest_trees=forest_trees,
+        boosted_trees=boosted_trees,
+        max_mae_excess=max_mae_excess,
+        profile=False,
+    )
+    runs = _fitted(_train_on_stored(spark, data_dir, store, [as_of_ms], settings, pairs))
+    verdicts = runs.select("run_id", F.when(F.col("promoted"), F.col("learner")).alias("published"))
+    contenders = store.read_report(spark, "contenders").join(verdicts, "run_id")
+
+    stored = filter_series(read_table(spark, data_dir, "technical_indicators"), settings.candle_seconds, pairs)
+    rows = split_runs(label_runs(stored, [as_of_ms], settings), settings).to_frame()
+    for learner in ("forest", "boosted"):
+        models = contenders.where(F.col("learner") == learner).select("pair", "published", "intercept", "terms", "tree")
+        scored = scoring.Scorer.of(models).score(rows.drop("published"), ["pair"])
+        rows = scored.withColumnRenamed("predicted_price", f"{learner}_price")
+    return rows.select(*WINDOW_KEY, "split", "target", "forest_price", "boosted_price", "published")
+
+
+def train_own_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Regressor | SparkRegressor | str = MOMENTUM,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    lookback_days: int | None = Training.lookback_days,
+    train_ratio: float = Training.train_ratio,
+    trials: int = 10,
+    max_mae_excess: float = Training.max_mae_excess,
+) -> DataFrame:
+    """Take a caller's model, or a built-in one by name, through tuning, the gate and versioning for every pair.
+
+    ``penalties`` lists the value of the model's first searched setting in each trial, and ``cv_maes`` its error.
+    The run records hold all settings.
+    """
+    settings = Training(
+        lookback_days=lookback_days,
+        train_ratio=train_ratio,
+        candidate=model,
+        trials=trials,
+        max_mae_excess=max_mae_excess,
+        profile=False,
+    )
+    store = ModelStore(output or run_folder(spark, "own-model"))
+    return _fitted(_train_on_stored(spark, data_dir, store, [as_of_ms], settings, pairs)).select(
+        "pair",
+        "train_rows",
+        "test_rows",
+        F.transform("trial_results", lambda trial: F.map_values(trial["parameters"])[0]).alias("penalties"),
+        F.col("trial_results.mean_mae").alias("cv_maes"),
+        "test_mae",
+        "baseline_mae",
+        "promoted",
+    )
+
+
 def scheduled_retraining(
     spark: SparkSession, data_dir: str, output: str | None = None, times_ms: Sequence[int] = _LAST_THREE_HOURS
 ) -> DataFrame:
@@ -173,7 +263,7 @@ def trades_to_trained_model(
 ) -> DataFrame:
     """Go from raw trades through candles and a stored indicator table to an evaluated model per pair."""
     output = output or run_folder(spark, "trades-to-models")
-    table = indicator_table(f"{output}/indicators")
+    table = indicator_table(f"{output}/indicators", layout=by_day)
     table.rebuild(with_indicators(build_candles(read_table(spark, data_dir, "trades"))))
     settings = Training(lookback_days=None, allow_negative_close=True, trials=0, profile=False)
     runs = train(table.read(spark), ModelStore(f"{output}/models"), [as_of_ms], settings, table.path)

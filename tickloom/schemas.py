@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -63,10 +64,15 @@ MODEL = record(
     intercept=DOUBLE,
     terms=ArrayType(record(feature=TEXT, mean=DOUBLE, scale=DOUBLE, weight=DOUBLE)),
 )
-# A model may have a tree as well, whose leaf is added to that. Nodes are listed level by level. Node ``n`` leads to
-# ``2n + 2`` if the scaled feature of term ``split_terms[n]`` is at least ``cuts[n]``, and otherwise to ``2n + 1``.
+# A model may have trees as well, whose leaves are added to that. They are full and equally deep, and follow one another
+# in these arrays, so there are as many as there are more leaves than cuts. A tree's nodes are listed level by level.
+# Node ``n`` leads to ``2n + 2`` if the scaled feature of term ``split_terms[n]`` is at least ``cuts[n]``, and otherwise
+# to ``2n + 1``.
 TREE = record(split_terms=ArrayType(INT), cuts=ArrayType(DOUBLE), leaves=ArrayType(DOUBLE))
-MODEL_WITH_TREE = record(MODEL, tree=TREE)
+# A caller's own model has no intercept, and its terms only list its features and their scaling. It has the name of its
+# ``kind``, and either the ``state`` that its learner reached or the ``location`` of an MLlib pipeline.
+MODEL_EXTRAS = record(tree=TREE, kind=TEXT, state=BinaryType(), location=TEXT)
+ANY_MODEL = record(MODEL, MODEL_EXTRAS)
 PREDICTION = record(
     predicted_price=DOUBLE, pair=TEXT, ts_ms=LONG, model_name=TEXT, model_version=TEXT, predicted_ts_ms=LONG
 )
