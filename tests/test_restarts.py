@@ -27,11 +27,14 @@ SERVICES = [
     (candles.stream_candles, candles.CANDLES_FROM_MESSAGES_SQL, "topic_messages"),
     (candles.candle_history, candles.CANDLE_HISTORY_SQL, "candle_updates"),
     (indicators.indicator_service, indicators.INDICATOR_REVISIONS_SQL, "candle_updates"),
+    (candles.live_candle_history, candles.CANDLE_HISTORY_SQL, "candle_updates"),
+    (indicators.live_indicator_service, indicators.INDICATOR_REVISIONS_SQL, "candle_updates"),
     (indicators.upsert_indicators, indicators.UPSERTED_INDICATORS_SQL, "indicator_updates"),
     (indicators.stream_change_feed, indicators.INDICATOR_CHANGE_FEED_SQL, "indicator_updates"),
     (reports.stream_pair_signals, reports.PAIR_SIGNALS_SQL, "indicator_updates"),
     (forecasts.rule_forecast_service, forecasts.RULE_FORECASTS_SQL, "indicator_updates"),
     (forecasts.model_scoring_service, forecasts.SCORED_CHANGES_SQL, "indicator_changes"),
+    (forecasts.scoring_service_metrics, forecasts.HOURLY_SCORING_METRICS_SQL, "indicator_changes"),
     (system.trades_to_indicator_table, system.TRADES_TO_INDICATOR_TABLE_SQL, "trades"),
 ]
 
@@ -39,9 +42,9 @@ SERVICES = [
 def forget_last_commits(output: Path) -> None:
     """Make it look as if each service died after writing its last micro-batch but before recording that."""
     for commits in output.rglob("checkpoint/commits"):
-        last = max(int(marker.name) for marker in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+        for last in sorted(int(marker.name) for marker in commits.glob("[0-9]*"))[-1:]:
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(("job", "statement", "feed"), SERVICES, ids=[job.__name__ for job, *_ in SERVICES])

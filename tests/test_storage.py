@@ -3,13 +3,21 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import INF, candle, land, market, table, trade
+from tests.builders import INF, candle, configured, land, market, table, trade
 from tickloom.plans.candles import multi_size_candles
 from tickloom.plans.examples import training_frame
 from tickloom.plans.indicators import upsert_indicators
 from tickloom.schemas import CANDLE
 from tickloom.sources.scratch import Snapshots, shared_folder
-from tickloom.sources.tables import AppendLog, PartitionedTable, by_hour, with_pair_buckets
+from tickloom.sources.tables import (
+    PARTITION_ROWS_SETTING,
+    AppendLog,
+    LiveTable,
+    PartitionedTable,
+    by_day,
+    by_hour,
+    with_pair_buckets,
+)
 from tickloom.streaming.indicators import last_write_wins
 from tickloom.streaming.service import Batch, Service
 
@@ -115,3 +123,34 @@ def test_one_update_writes_one_small_partition_once(spark, tmp_path):
         assert original < files.keys() and spark.read.parquet(str(files[written])).count() < len(stored) / 5
 
     assert sorted(row.close for row in live.read(spark).collect()) == [*[1] * (len(stored) - 1), 4]
+
+
+def test_by_default_an_upsert_rewrites_one_bucket_of_one_hour(spark, tmp_path):
+    stored = [candle(minute, 1.0, pair=f"P{number}/USD") for minute in range(0, 180, 20) for number in range(12)]
+    land(tmp_path, "technical_indicators", stored)
+    data, folder = land(tmp_path, "indicator_updates", []), tmp_path / "output/indicators"
+    with configured(spark, {PARTITION_ROWS_SETTING: 10}):
+        upsert_indicators(spark, data, f"{tmp_path}/output")
+    before = set(folder.rglob("part*"))
+    land(tmp_path, "indicator_updates", [candle(60, 2.0, pair="P0/USD", seq=1)])
+
+    merged = upsert_indicators(spark, data, f"{tmp_path}/output")
+
+    (replaced,), (written,) = before - set(folder.rglob("part*")), set(folder.rglob("part*")) - before
+    assert replaced.parent == written.parent and written.match("day=2025-03-14/hour=1/bucket=*/*")
+    assert (folder / "_pair-buckets-4").exists() and len(before) > 6
+    assert sorted(row.close for row in merged.collect()) == [*[1] * (len(stored) - 1), 2]
+
+
+def test_a_live_table_takes_an_older_layout_as_it_is_until_it_is_rebuilt(spark, tmp_path):
+    rows = table(spark, "candle_updates", [candle(minute, 1.0, pair=pair) for minute in (0, 1, 60) for pair in "AB"])
+    PartitionedTable(f"{tmp_path}/daily", CANDLE, by_day).rebuild(rows)
+    live = LiveTable(f"{tmp_path}/daily", CANDLE)
+    assert list(live.partitions(spark)) == ["day"] and live.read_touched(rows.limit(1)).count() == 6
+    for size, names in ((2, ["day", "hour", "bucket"]), (4, ["day", "hour"])):
+        with configured(spark, {PARTITION_ROWS_SETTING: size}):
+            live.rebuild(rows)
+        assert list(live.partitions(spark)) == names and live.read_touched(rows).count() == 6
+    PartitionedTable(f"{tmp_path}/bucketed", CANDLE, with_pair_buckets(by_hour, 3)).rebuild(rows)
+    with pytest.raises(ValueError, match="how many buckets"):
+        LiveTable(f"{tmp_path}/bucketed", CANDLE).read(spark)

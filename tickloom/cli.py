@@ -9,6 +9,7 @@ import pkgutil
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import plans, schemas
 from tickloom.models.drift import DriftCheck, measure_drift
+from tickloom.models.own import Regressor, SparkRegressor
 from tickloom.models.training import CANDIDATE_CHOICES, ModelStore, Training, on_days_of, train
 from tickloom.operators import messages
 from tickloom.operators.periods import Indicators
@@ -23,7 +25,7 @@ from tickloom.operators.rows import filter_series, null_non_finite
 from tickloom.sources import kafka
 from tickloom.sources.files import stream_parquet
 from tickloom.sources.tables import AppendLog, Layout, by_day, by_hour, with_pair_buckets
-from tickloom.streaming import candles, forecasts, indicators, ingest
+from tickloom.streaming import candles, forecasts, indicators, ingest, live
 from tickloom.streaming.service import BATCH_ROWS_SETTING, DEFAULT_BATCH_ROWS, HISTORICAL, MODES, Service
 from tickloom.streaming.system import System
 
@@ -65,8 +67,10 @@ def run_indicators(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Turn candle revisions into the indicator topic and, if one is named, the indicator table."""
     chosen, topic = _indicators(args), _topic(args)
     table = indicators.indicator_table(args.table, chosen, _layout(args)) if args.table else None
-    updates = _feed(spark, args, schemas.CANDLE)
-    return indicators.publish_indicators(updates, _service(args), topic, table, args.candle_seconds, chosen)
+    updates, size = _feed(spark, args, schemas.CANDLE), args.candle_seconds
+    states = live.indicator_states(spark, Service(args.after), size, chosen) if args.after else None
+    publish = live.follow_indicators if args.state_store else indicators.publish_indicators
+    return publish(updates, _service(args), topic, table, size, chosen, states)
 
 
 def run_upsert(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -87,9 +91,17 @@ def run_rule_forecasts(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def run_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append a model's prediction to the prediction log for every fresh change of the indicator table."""
     changes = filter_series(_landed(spark, args, schemas.INDICATOR_CHANGE), args.candle_seconds, args.pairs)
-    log, service = forecasts.prediction_log(args.output), _service(args)
-    size, horizon = args.candle_seconds, args.horizon_seconds
-    return forecasts.score_changes(changes, _models(spark, args), log, service, size, horizon, args.version)
+    log, service, hourly = forecasts.prediction_log(args.output), _service(args), None
+    if args.metrics:
+        service = replace(service, metrics_path=f"{args.metrics}/batches")
+        hourly = forecasts.scoring_metrics_table(f"{args.metrics}/hourly")
+    models, size, horizon = _models(spark, args), args.candle_seconds, args.horizon_seconds
+    return forecasts.score_changes(changes, models, log, service, size, horizon, args.version, args.own, hourly)
+
+
+def run_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows, findings, lag and speed of a service's latest micro-batches."""
+    Service(args.home).metrics.read(spark).orderBy("batch", ascending=False).show(args.rows, truncate=False)
 
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +146,8 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
     if "settings" in settings:
         settings["settings"] = Training(**settings["settings"])
+    if "model" in settings:
+        settings["model"] = _regressor(settings["model"])
     result = job(spark, args.data, **settings)
     if args.save:
         result.write.parquet(args.save)
@@ -177,6 +191,8 @@ def build_parser() -> ArgumentParser:
 
     options = command("indicators", run_indicators, _add_service, _add_feed, _add_size, _add_indicators)
     options.add_argument("--table", help="an indicator table to keep current as well")
+    options.add_argument("--state-store", action="store_true", help="use Spark's state store; for live feeds")
+    options.add_argument("--after", help="the home of a stopped indicator service to take over from")
 
     options = command("upsert", run_upsert, _add_service, _add_feed, _add_indicators)
     options.add_argument("--changes", help="a log for the table's changes, which is the input of 'score'")
@@ -187,6 +203,12 @@ def build_parser() -> ArgumentParser:
     options = command("score", run_score, _add_service, _add_size, _add_horizon, _add_pairs)
     options.add_argument("--registry", required=True, help="the model registry")
     options.add_argument("--version", type=_version, default="latest", help="a model version, or 'latest'")
+    options.add_argument("--own", type=pkgutil.resolve_name, nargs="+", default=[], help="regressors, as module:name")
+    options.add_argument("--metrics", help="a folder for metrics per micro-batch, and per pair and hour")
+
+    options = command("metrics", run_metrics)
+    options.add_argument("--home", required=True, help="the service's home")
+    options.add_argument("--rows", type=int, default=20, help="how many micro-batches to show")
 
     options = command("train", run_train, _add_size, _add_horizon, _add_pairs, _add_training)
     options.add_argument("--input", required=True, help="the indicator table")
@@ -254,14 +276,15 @@ def _add_pairs(options: ArgumentParser) -> None:
 def _add_indicators(options: ArgumentParser) -> None:
     for kind in ("sma", "ema", "rsi"):
         options.add_argument(f"--{kind}", type=int, nargs="*", default=schemas.STANDARD_PERIODS, help="the periods")
-    options.add_argument("--partition-by", choices=_LAYOUTS, default="day", help="how the table is partitioned")
+    options.add_argument("--partition-by", choices=_LAYOUTS, help="a fixed layout, instead of one chosen by size")
     options.add_argument("--pair-buckets", type=int, default=1, help="into how many parts pairs split a partition")
 
 
 def _add_training(options: ArgumentParser) -> None:
     for name, (kind, meaning) in _TRAINING_OPTIONS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Training, name), help=meaning)
-    options.add_argument("--candidate", choices=CANDIDATE_CHOICES, default="huber", help="a regressor, or how to pick")
+    choices = f"one of {', '.join(CANDIDATE_CHOICES)}, or an own regressor as module:name"
+    options.add_argument("--candidate", type=_regressor, default="huber", help=choices)
     options.add_argument("--features", nargs="+", choices=schemas.FEATURES, default=schemas.FEATURES, metavar="FEATURE")
     _add_switch(options, "--finished-only", "hide windows that end after the run's time")
     _add_switch(options, "--profile", "store a profile of each pair's training data")
@@ -277,8 +300,10 @@ _TRAINING_OPTIONS = {
     "train_ratio": (float, "the share of examples to train on; the rest test"),
     "min_rows": (int, "the fewest examples with which a pair is trained"),
     "max_missing_share": (float, "the share of incomplete rows beyond which a pair fails"),
-    "trials": (int, "how many Huber settings to try; 0 takes the defaults"),
+    "trials": (int, "how many settings to try; 0 takes the defaults"),
     "folds": (int, "the number of validation folds"),
+    "forest_trees": (int, "the number of trees in a random forest"),
+    "boosted_trees": (int, "the number of boosted trees"),
     "max_mae_excess": (float, "how much worse than the baseline a promoted model may be"),
 }
 
@@ -287,13 +312,18 @@ def _version(text: str) -> int | None:
     return None if text == "latest" else int(text)
 
 
+def _regressor(text: str) -> str | Regressor | SparkRegressor:
+    return pkgutil.resolve_name(text) if ":" in text else text
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     return name, json.loads(value)
 
 
-def _layout(args: Namespace) -> Layout:
-    return with_pair_buckets(_LAYOUTS[args.partition_by], args.pair_buckets)
+def _layout(args: Namespace) -> Layout | None:
+    is_fixed = args.partition_by or args.pair_buckets > 1
+    return with_pair_buckets(_LAYOUTS[args.partition_by or "day"], args.pair_buckets) if is_fixed else None
 
 
 def _topic(args: Namespace, schema: StructType = schemas.MESSAGE) -> AppendLog | kafka.KafkaTopic:
@@ -315,7 +345,7 @@ def _training(args: Namespace) -> Training:
 
 
 def _models(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.MODEL_WITH_TREE).option("recursiveFileLookup", "true").parquet(args.registry)
+    return spark.read.schema(schemas.ANY_MODEL).option("recursiveFileLookup", "true").parquet(args.registry)
 
 
 def _landed(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:

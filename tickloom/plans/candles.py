@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import HOUR_MS
 from tickloom.operators import candles, messages, revisions
 from tickloom.operators.rows import filter_series, null_non_finite
 from tickloom.plans import sql_parts as sql
@@ -14,6 +15,7 @@ from tickloom.sources.catalog import read_table, stream_table
 from tickloom.sources.scratch import run_folder
 from tickloom.sources.tables import AppendLog, PartitionedTable, by_size_and_day
 from tickloom.streaming import candles as services
+from tickloom.streaming import live
 from tickloom.streaming.service import Service
 
 CHART_SIZES = (60, 300, 3600, 86_400)
@@ -99,6 +101,20 @@ def candle_history(spark: SparkSession, data_dir: str, output: str | None = None
     return table.read(spark)
 
 
+def live_candle_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, live_hours: int = 6
+) -> DataFrame:
+    """Build the histories in blocks, then follow the last ``live_hours`` and all later rows in Spark's state store."""
+    output = output or run_folder(spark, "live-history")
+    table, updates = services.history_table(f"{output}/backfilled"), stream_table(spark, data_dir, "candle_updates")
+    follower = Service(f"{output}/live")
+    if follower.inherited(spark) is None:
+        is_backlog = revisions.backlog_of(read_table(spark, data_dir, "candle_updates"), live_hours * HOUR_MS)
+        services.maintain_history(updates.where(is_backlog), table, Service(f"{output}/backfill"))
+    live.follow_history(updates, follower, history=table.read(spark))
+    return live.read_history(spark, follower)
+
+
 def _revisions_sql(condition: str) -> str:
     return f"""
         SELECT seq, pair, first(price) OVER so_far AS open, max(price) OVER so_far AS high,

@@ -51,6 +51,20 @@ def model_scoring_service(spark: SparkSession, data_dir: str, output: str | None
     return log.read(spark)
 
 
+def scoring_service_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the change stream, and track per pair and hour how many were scored, why others were not, and their lag.
+
+    Beside ``predictions``, the output has ``metrics/hourly`` and, with each micro-batch's speed, ``metrics/batches``.
+    """
+    output = output or run_folder(spark, "measured-scoring")
+    log = services.prediction_log(f"{output}/predictions")
+    hourly = services.scoring_metrics_table(f"{output}/metrics/hourly")
+    service = Service(f"{output}/service", metrics_path=f"{output}/metrics/batches")
+    changes, models = stream_table(spark, data_dir, "indicator_changes"), read_table(spark, data_dir, "model_registry")
+    services.score_changes(changes, models, log, service, hourly=hourly)
+    return services.hourly_scoring_metrics(hourly.read(spark))
+
+
 def score_rows(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """The whole stored one-minute history, scored with each pair's latest model."""
     models = registry.choose_version(scoring.for_horizon(read_table(spark, data_dir, "model_registry"), 60, 300))
@@ -93,14 +107,17 @@ RULE_FORECAST_BACKTEST_SQL = f"""
            avg(abs(target - close)) AS baseline_mae
     FROM {sql.LABELLED} WHERE target IS NOT NULL AND close > 0 GROUP BY ALL"""
 
+_LATEST_MODELS = """(
+    FROM model_registry
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC, run_id DESC) = 1)"""
+
 
 def _scored_sql(rows: str) -> str:
     return f"""(
         SELECT * REPLACE (model_version::VARCHAR AS model_version), {sql.PREDICTED_PRICE} AS predicted_price,
                window_start_ms + 360000 AS predicted_ts_ms
         FROM {rows}
-        JOIN (SELECT * FROM model_registry QUALIFY model_version = max(model_version) OVER (PARTITION BY model_name))
-          ON model_name = replace(pair, '/', '-') || '_60_300'
+        JOIN {_LATEST_MODELS} ON model_name = replace(pair, '/', '-') || '_60_300'
         WHERE candle_seconds = 60 AND predicted_price IS NOT NULL)"""
 
 
@@ -108,6 +125,19 @@ SCORED_CHANGES_SQL = f"""
     SELECT seq, predicted_price, pair, received_ms AS ts_ms, model_name, model_version, predicted_ts_ms
     FROM {_scored_sql(f"({FRESH_CHANGES_SQL})")}"""
 
+HOURLY_SCORING_METRICS_SQL = f"""
+    WITH outcomes AS (
+        SELECT pair, {sql.floor_to("received_ms", 3600000)} AS hour_start_ms, received_ms - window_start_ms AS lag_ms,
+               CASE WHEN op NOT IN ('Insert', 'UpdateInsert') OR candle_seconds IS DISTINCT FROM 60 THEN 'ignored'
+                    WHEN lag_ms >= 120000 THEN 'stale' WHEN model_name IS NULL THEN 'no_model'
+                    WHEN {sql.PREDICTED_PRICE} IS NULL THEN 'failed' ELSE 'scored' END AS outcome
+        FROM indicator_changes LEFT JOIN {_LATEST_MODELS} ON model_name = replace(pair, '/', '-') || '_60_300')
+    SELECT pair, hour_start_ms, count(*) AS changes,
+           {", ".join(f"count(*) FILTER (outcome = '{name}') AS {name}" for name in scoring.OUTCOMES)},
+           avg(lag_ms) FILTER (outcome <> 'ignored') AS mean_lag_ms,
+           max(lag_ms) FILTER (outcome <> 'ignored') AS max_lag_ms
+    FROM outcomes GROUP BY ALL"""
+
 SCORED_ROWS_SQL = f"""
     SELECT pair, window_start_ms, window_end_ms, predicted_price, {DEFAULT_AS_OF_MS} AS ts_ms,
            model_name, model_version, predicted_ts_ms

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.signals import trend_label
+from tickloom.functions.times import HOUR_MS
 from tickloom.operators import messages, revisions
 from tickloom.operators.candles import build_candles
 from tickloom.operators.indicators import with_bands, with_indicators, with_trailing_indicators
@@ -14,8 +15,9 @@ from tickloom.plans import sql_parts as sql
 from tickloom.schemas import INDICATOR_ROW, MESSAGE, OHLCV_COLUMNS, SERIES_KEY, STANDARD_PERIODS, WINDOW_KEY
 from tickloom.sources.catalog import read_table, stream_table
 from tickloom.sources.scratch import run_folder
-from tickloom.sources.tables import AppendLog, PartitionedTable
+from tickloom.sources.tables import AppendLog, PartitionedTable, by_day
 from tickloom.streaming import indicators as services
+from tickloom.streaming import live
 from tickloom.streaming.service import Service
 
 _WIDER_PERIODS = (5, 7, 14, 21, 30, 60)
@@ -68,7 +70,7 @@ def configured_indicators(
 
 def indicator_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and store the whole indicator table from the candle log."""
-    table = services.indicator_table(output or run_folder(spark, "indicators"))
+    table = services.indicator_table(output or run_folder(spark, "indicators"), layout=by_day)
     table.rebuild(with_indicators(_final_candles(spark, data_dir)))
     return table.read(spark)
 
@@ -92,6 +94,21 @@ def indicator_service(spark: SparkSession, data_dir: str, output: str | None = N
     return messages.decode_own(topic.read(spark), INDICATOR_ROW).select("seq", *INDICATOR_ROW.names)
 
 
+def live_indicator_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, live_hours: int = 6
+) -> DataFrame:
+    """Work off the feed in blocks, then follow its last ``live_hours`` and all later rows in Spark's state store."""
+    output = output or run_folder(spark, "live-indicators")
+    topic, updates = AppendLog(f"{output}/indicators", MESSAGE), stream_table(spark, data_dir, "candle_updates")
+    backfill, follower, states = Service(f"{output}/backfill"), Service(f"{output}/live"), None
+    if not follower.has_begun(spark) and follower.inherited(spark) is None:
+        is_backlog = revisions.backlog_of(read_table(spark, data_dir, "candle_updates"), live_hours * HOUR_MS)
+        services.publish_indicators(updates.where(is_backlog), backfill, topic)
+        states = live.indicator_states(spark, backfill)
+    live.follow_indicators(updates, follower, topic, states=states)
+    return messages.decode_own(topic.read(spark), INDICATOR_ROW).select("seq", *INDICATOR_ROW.names)
+
+
 def upsert_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the indicator stream into a table that starts as the stored one. The last write wins."""
     return _upsert(spark, data_dir, output or run_folder(spark, "indicator-upsert")).read(spark)

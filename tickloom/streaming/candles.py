@@ -8,8 +8,9 @@ from tickloom.operators import candles, messages, quality, revisions
 from tickloom.operators.rows import drop_incomplete, filter_series, is_complete
 from tickloom.schemas import CANDLE, CANDLE_COLUMNS, INT, LONG, record
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day, by_pair_bucket
+from tickloom.sources.tables import AppendLog, Layout, LiveTable, PartitionedTable, by_pair_bucket
 from tickloom.streaming.ingest import TYPED_TRADE, read_trades
+from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger
 
@@ -17,9 +18,9 @@ CLOSED_CANDLE = record(CANDLE, closed_by_seq=LONG)
 HISTORY_ENTRY = record(record(position=INT, seq=LONG), CANDLE)
 
 
-def candle_table(path: str, layout: Layout = by_day) -> PartitionedTable:
+def candle_table(path: str, layout: Layout | None = None) -> PartitionedTable:
     """A table of candles that also holds what is needed to add late trades to them."""
-    return PartitionedTable(path, candles.PIECE, layout)
+    return PartitionedTable(path, candles.PIECE, layout) if layout else LiveTable(path, candles.PIECE)
 
 
 def history_table(path: str, buckets: int = 8) -> PartitionedTable:
@@ -46,7 +47,7 @@ def publish_candles(
             topic.append(messages.encode(changed, CANDLE_COLUMNS), batch.label)
             open_candles.keep_newest(current, batch)
 
-    return service.start(trades.drop("timestamp"), handle)
+    return service.start(trades.drop("timestamp"), handle, _trade_measures(trades))
 
 
 def publish_closed_candles(
@@ -60,7 +61,7 @@ def publish_closed_candles(
             log.append(current.where(F.isnotnull("closed_by_seq")), batch.label)
             open_candles.keep_newest(current, batch)
 
-    return service.start(trades.drop("timestamp"), handle)
+    return service.start(trades.drop("timestamp"), handle, _trade_measures(trades))
 
 
 def maintain_candle_table(
@@ -97,6 +98,12 @@ def maintain_history(
     return service.start(usable, lambda batch: merger.merge(batch.rows, batch))
 
 
+def _trade_measures(trades: DataFrame) -> Measures:
+    """How many trades fail each check, how many ``trades`` fail any, and how late they arrive."""
+    checks = quality.trade_checks(trades)
+    return Measures({**checks, "trades": ~quality.passes(checks)}, lag_behind("timestamp_ms"))
+
+
 class _OpenCandles:
     """Each pair's newest candle. It is both the pair's clock and the piece that the pair's next trades merge into."""
 

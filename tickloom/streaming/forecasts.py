@@ -1,33 +1,55 @@
 """Services that forecast prices from the indicator stream, by rule and by stored model."""
 
+from collections.abc import Sequence
 from contextvars import Context
 from dataclasses import replace
 from functools import lru_cache
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
-from tickloom.functions.numbers import floor_to
+from tickloom.functions.numbers import floor_div, floor_to
 from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring
+from tickloom.models.own import Regressor
 from tickloom.models.training import ModelStore, Training, on_days_of, train
 from tickloom.operators import quality, revisions, rule
 from tickloom.operators.examples import check_horizon
-from tickloom.operators.rows import filter_series
-from tickloom.schemas import ARRIVAL, LONG, PREDICTION, WINDOW_KEY, record
-from tickloom.sources.tables import AppendLog, PartitionedTable
+from tickloom.operators.rows import filter_series, is_complete
+from tickloom.schemas import ARRIVAL, LONG, PREDICTION, TEXT, WINDOW_KEY, record
+from tickloom.sources.tables import AppendLog, PartitionedTable, SinkLog
 from tickloom.streaming.indicators import last_write_wins
+from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.sinks import TableMerger
+
+# Sums rather than means are stored, so that any number of micro-batches add up to the same row.
+SCORING_SUMS = record(
+    record(pair=TEXT, hour_start_ms=LONG, changes=LONG, **dict.fromkeys(scoring.OUTCOMES, LONG)),
+    record(total_lag_ms=DecimalType(38, 0), max_lag_ms=LONG),
+)
 
 # When a micro-batch spans many retraining times, this many are fitted together.
 _RUNS_AT_ONCE = 32
 
 
-def prediction_log(path: str) -> AppendLog:
+def prediction_log(path: str) -> SinkLog:
     """Prediction records, each with the ``seq`` of the row that it was made from."""
-    return AppendLog(path, record(record(seq=LONG), PREDICTION))
+    return SinkLog(path, record(record(seq=LONG), PREDICTION))
+
+
+def scoring_metrics_table(path: str) -> PartitionedTable:
+    """What became of each pair's changes, by hour of arrival. A live micro-batch rewrites only its own hour."""
+    return PartitionedTable(path, SCORING_SUMS, lambda: {"hour": floor_div("hour_start_ms", HOUR_MS)})
+
+
+def hourly_scoring_metrics(sums: DataFrame) -> DataFrame:
+    """The rows of that table with the mean lag of the changes that were not ignored."""
+    mean = F.try_divide(F.col("total_lag_ms").cast("double"), F.col("changes") - F.col("ignored"))
+    return sums.withColumn("total_lag_ms", mean).withColumnRenamed("total_lag_ms", "mean_lag_ms")
 
 
 def publish_rule_forecasts(
@@ -45,27 +67,56 @@ def publish_rule_forecasts(
         service.report("dropped", records.where(~F.col("is_valid")).select("seq", "pair", "violations"), batch)
         topic.append(rule.encode_forecasts(records.where("is_valid"), inputs), batch.label)
 
-    return service.start(indicators, handle)
+    is_incomplete = ~is_complete(indicators, quality.REQUIRED_INDICATOR_FIELDS)
+    return service.start(indicators, handle, Measures({"incomplete": is_incomplete}, lag_behind("window_start_ms")))
 
 
 def score_changes(
     changes: DataFrame,
     models: DataFrame,
-    log: AppendLog,
+    log: SinkLog,
     service: Service,
     candle_seconds: int = 60,
     horizon_seconds: int = 300,
     version: int | None = None,
+    own: Sequence[Regressor] = (),
+    hourly: PartitionedTable | None = None,
 ) -> StreamingQuery:
-    """Append a prediction for every fresh change. Models of that ``version``, or the latest, are loaded once."""
+    """Append a prediction for every fresh change. Models of that ``version``, or the latest, are loaded once.
+
+    The service's metrics count each micro-batch's changes by their outcome. Scoring has no state, so it is one plan
+    from the source to Spark's file sink. With a ``scoring_metrics_table`` to keep ``hourly`` as well, each micro-batch
+    is scored once and goes to both outputs, again exactly once.
+    """
     suitable = scoring.for_horizon(models, candle_seconds, check_horizon(horizon_seconds))
-    scorer = scoring.Scorer.of(registry.choose_version(suitable, version))
+    scorer = scoring.Scorer.of(registry.choose_version(suitable, version), own=own)
+    outcome = F.col("outcome")
+    lag = F.when(outcome != "ignored", lag_behind("window_start_ms")).alias("lag_ms")
+    outcomes = scoring.change_outcomes(changes, scorer, candle_seconds, horizon_seconds)
+    outcomes = outcomes.select(*log.schema.names, outcome, lag)
+    measures = Measures({name: outcome == name for name in scoring.OUTCOMES}, F.col("lag_ms"))
+    if hourly is None:
+        return service.append_to(log, outcomes, outcome == "scored", measures)
+
+    merger = TableMerger(hourly, service.state("staged"), lambda stored, new: _added_up(stored.unionByName(new)))
 
     def handle(batch: Batch) -> None:
-        scored = scoring.predictions(batch.rows, scorer, F.col("received_ms"), candle_seconds, horizon_seconds)
-        log.append(scored, batch.label)
+        log.append(batch.rows.where(outcome == "scored"), batch.label)
+        merger.merge(_added_up(batch.rows.withColumns(_as_sums(measures))), batch)
+
+    return service.start(outcomes, handle, measures)
+
+
+def _as_sums(measures: Measures) -> dict[str, Column]:
+    """The columns of ``SCORING_SUMS`` for a single change."""
+    counts = {name: condition.cast("long") for name, condition in {"changes": F.lit(True), **measures.counts}.items()}
+    lags = {"total_lag_ms": measures.lag.cast(SCORING_SUMS["total_lag_ms"].dataType), "max_lag_ms": measures.lag}
+    return {"hour_start_ms": floor_to("ts_ms", HOUR_MS), **counts, **lags}
+
 
-    return service.start(revisions.fresh_changes(filter_series(changes, candle_seconds)), handle)
+def _added_up(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("changes", *scoring.OUTCOMES, "total_lag_ms"))
+    return sums.groupBy("pair", "hour_start_ms").agg(*totals, F.max("max_lag_ms").alias("max_lag_ms"))
 
 
 def store_retrain_and_score(
@@ -96,7 +147,7 @@ def store_retrain_and_score(
             train(table.read(spark, on_days_of(due, settings)), store, due, settings, table.path)
         stored = scoring.for_horizon(store.registry.read(spark), size, horizon)
         # In a context of its own, the scorer's checkpoint is not one of those that end with the micro-batch.
-        return Context().run(scoring.Scorer.of, registry.in_force_at(stored, times), settings.features)
+        return Context().run(scoring.Scorer.of, registry.in_force_at(stored, times), settings.features, settings.own)
 
     def handle(batch: Batch) -> None:
         merger.merge(revisions.latest_per_key(batch.rows, WINDOW_KEY), batch)
@@ -111,4 +162,4 @@ def store_retrain_and_score(
         scored = scoring.predictions(fresh, scorer, F.col("received_ms"), size, horizon, ["model_name", "as_of_ms"])
         log.append(scored, batch.label)
 
-    return service.start(indicators, handle)
+    return service.start(indicators, handle, Measures(lag=lag_behind("window_start_ms")))

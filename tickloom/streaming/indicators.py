@@ -2,17 +2,18 @@
 
 import zlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.operators import messages, revisions, smoothing
 from tickloom.operators.periods import STANDARD, Indicators
-from tickloom.operators.rows import drop_incomplete, filter_series, is_complete, null_non_finite
+from tickloom.operators.rows import is_complete, null_non_finite
 from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, TEXT, WINDOW_KEY, record
 from tickloom.sources.scratch import Snapshots, cached
-from tickloom.sources.tables import AppendLog, Layout, PartitionedTable, by_day
+from tickloom.sources.tables import AppendLog, Layout, LiveTable, PartitionedTable
+from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
@@ -21,8 +22,10 @@ def indicator_schema(chosen: Indicators = STANDARD) -> StructType:
     return record(CANDLE, **dict.fromkeys(chosen.columns, DOUBLE))
 
 
-def indicator_table(path: str, chosen: Indicators = STANDARD, layout: Layout = by_day) -> PartitionedTable:
-    return PartitionedTable(path, indicator_schema(chosen), layout)
+def indicator_table(path: str, chosen: Indicators = STANDARD, layout: Layout | None = None) -> PartitionedTable:
+    """The table with one row per pair and window. Without a ``layout`` it chooses and remembers one for live merges."""
+    schema = indicator_schema(chosen)
+    return PartitionedTable(path, schema, layout) if layout else LiveTable(path, schema)
 
 
 def change_log(path: str, chosen: Indicators = STANDARD) -> AppendLog:
@@ -36,17 +39,21 @@ def publish_indicators(
     table: PartitionedTable | None = None,
     candle_seconds: int = 60,
     chosen: Indicators = STANDARD,
+    states: DataFrame | None = None,
 ) -> StreamingQuery:
     """Add indicators to every candle revision; publish each to ``topic`` and keep each window's last in ``table``.
 
     Indicators cover a pair's whole history, yet its state is bounded: the open candle, the level of each average, and
-    as many closes as the longest period.
+    as many closes as the longest period. A busy pair is worked on in blocks, so a micro-batch may be of any size.
+    ``states`` are the ``live.indicator_states`` of a service to take over from.
     """
-    settings = f"{candle_seconds}s-{zlib.crc32(','.join(chosen.columns).encode()):08x}"
-    memories, open_candles = (_PairState(service.state(f"{name}-{settings}")) for name in ("memories", "open-candles"))
+    usable, inherited = service.take_over(revisions.usable_revisions(updates, candle_seconds), states)
+    first_states = None, None
+    if inherited is not None:
+        arrival = F.lit(CARRIED_SEQ).alias("seq"), F.lit(None).cast("long").alias("received_ms")
+        first_states = smoothing.as_final(inherited, ["pair"]), inherited.select(*arrival, *CANDLE_COLUMNS)
+    memories, open_candles = map(_PairState, _snapshots(service, candle_seconds, chosen), first_states)
     merger = last_write_wins(table, service) if table else None
-    of_size = filter_series(updates, candle_seconds).select(*ARRIVAL.names, *CANDLE_COLUMNS)
-    usable = drop_incomplete(of_size, CANDLE_COLUMNS)
 
     def handle(batch: Batch) -> None:
         carried = open_candles.of_active(batch)
@@ -61,7 +68,22 @@ def publish_indicators(
             still_open = series.rows.where("is_open").select(*batch.rows.columns)
             open_candles.renew(batch, still_open.withColumn("seq", F.lit(CARRIED_SEQ)))
 
-    return service.start(usable, handle)
+    return service.start(usable, handle, Measures(lag=lag_behind("window_start_ms")))
+
+
+def snapshot_states(spark: SparkSession, service: Service, candle_seconds: int, chosen: Indicators) -> DataFrame | None:
+    """Each pair's open candle and memory after the last micro-batch that ``publish_indicators`` finished."""
+    number, last_seq = service.metrics.read(spark).agg(F.max("batch"), F.max("last_seq")).first()
+    if last_seq is None:
+        return service.inherited(spark)
+    memories, open_candles = (state.read(spark, number) for state in _snapshots(service, candle_seconds, chosen))
+    remembered = smoothing.final_memories(memories).select("pair", *smoothing.MEMORY.names)
+    return open_candles.select(F.lit(last_seq).cast("long").alias("seq"), *CANDLE_COLUMNS).join(remembered, "pair")
+
+
+def settings_tag(candle_seconds: int, chosen: Indicators) -> str:
+    """A short name for the settings that a state is valid for."""
+    return f"{candle_seconds}s-{zlib.crc32(','.join(chosen.columns).encode()):08x}"
 
 
 def upsert(
@@ -71,10 +93,9 @@ def upsert(
 
     Rows with a null key column go to the report ``rejected``.
     """
-    merger = last_write_wins(table, service)
+    merger, has_key = last_write_wins(table, service), is_complete(updates, WINDOW_KEY)
 
     def handle(batch: Batch) -> None:
-        has_key = is_complete(batch.rows, WINDOW_KEY)
         service.report("rejected", batch.rows.where(~has_key), batch)
         accepted = batch.rows.where(has_key)
         if changes:
@@ -82,7 +103,8 @@ def upsert(
             changes.append(revisions.change_feed(table.read_touched(accepted), accepted), batch.label)
         merger.merge(revisions.latest_per_key(accepted, WINDOW_KEY), batch)
 
-    return service.start(null_non_finite(updates.select(*ARRIVAL.names, *table.schema.names)), handle)
+    measures = Measures({"rejected": ~has_key}, lag_behind("window_start_ms"))
+    return service.start(null_non_finite(updates.select(*ARRIVAL.names, *table.schema.names)), handle, measures)
 
 
 def last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:
@@ -90,11 +112,15 @@ def last_write_wins(table: PartitionedTable, service: Service) -> TableMerger:
     return TableMerger(table, service.state("staged"), replacing(WINDOW_KEY))
 
 
+def _snapshots(service: Service, candle_seconds: int, chosen: Indicators) -> list[Snapshots]:
+    return [service.state(f"{name}-{settings_tag(candle_seconds, chosen)}") for name in ("memories", "open-candles")]
+
+
 class _PairState:
     """State by pair. That of the pairs which a micro-batch does not mention is passed on without being worked on."""
 
-    def __init__(self, snapshots: Snapshots):
-        self._snapshots = snapshots
+    def __init__(self, snapshots: Snapshots, first: DataFrame | None):
+        self._snapshots, self._first = snapshots, first
 
     def of_active(self, batch: Batch) -> DataFrame | None:
         return self._earlier(batch, "left_semi")
@@ -107,6 +133,6 @@ class _PairState:
         return self._snapshots.save(batch.number, state).where("is_active").drop("is_active")
 
     def _earlier(self, batch: Batch, how: str) -> DataFrame | None:
-        state = self._snapshots.before(batch.spark, batch.number)
+        state = self._snapshots.before(batch.spark, batch.number) if batch.number else self._first
         pairs = batch.rows.select("pair").distinct()
         return None if state is None else state.drop("is_active").join(pairs, "pair", how)

@@ -12,6 +12,7 @@ from tickloom.operators import ingest, messages
 from tickloom.schemas import ARRIVAL, INT, LONG, MESSAGE, TEXT, TRADE, record
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendLog, PartitionedTable, by_pair_bucket
+from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
@@ -78,7 +79,8 @@ def read_trades(
         if then:
             then(appended, batch)
 
-    return service.start(messages.decode(topic, TRADE), handle)
+    measures = Measures({"malformed": F.col("is_malformed")}, lag_behind("timestamp_ms"))
+    return service.start(messages.decode(topic, TRADE), handle, measures)
 
 
 def _publish(decoded: DataFrame, topic: AppendLog, service: Service, batch: Batch) -> None:

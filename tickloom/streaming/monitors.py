@@ -1,5 +1,7 @@
 """Live boards. These are plain streaming aggregations: combined before the shuffle, with one state row per key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,8 @@ from tickloom.operators import quality, reports
 from tickloom.operators.rows import filter_series
 from tickloom.schemas import DOUBLE, LONG, TEXT, record
 from tickloom.sources.tables import PartitionedTable, by_pair_bucket
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.metrics import Measures, lag_behind
+from tickloom.streaming.service import Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
 SIGNALS = record(
@@ -30,7 +33,8 @@ def maintain_signal_board(
     indicators: DataFrame, table: PartitionedTable, service: Service, candle_seconds: int = 60
 ) -> StreamingQuery:
     """Keep one row per pair with its newest close, RSI label and trend."""
-    return _keep_current(reports.signal_board(filter_series(indicators, candle_seconds)), "pair", table, service)
+    rows, measures = filter_series(indicators, candle_seconds), Measures(lag=lag_behind("window_start_ms"))
+    return _keep_current(rows, measures, reports.signal_board, "pair", table, service)
 
 
 def monitor_trade_quality(trades: DataFrame, table: PartitionedTable, service: Service) -> StreamingQuery:
@@ -38,15 +42,17 @@ def monitor_trade_quality(trades: DataFrame, table: PartitionedTable, service: S
 
     There is no watermark, so a replayed backlog is counted in full. The state grows by only one row an hour.
     """
-    return _keep_current(quality.hourly_trade_quality(trades), "hour_start_ms", table, service)
+    measures = Measures(quality.trade_checks(trades), lag_behind("timestamp_ms"))
+    return _keep_current(trades, measures, quality.hourly_trade_quality, "hour_start_ms", table, service)
 
 
-def _keep_current(aggregates: DataFrame, key: str, table: PartitionedTable, service: Service) -> StreamingQuery:
+def _keep_current(
+    stream: DataFrame,
+    measures: Measures,
+    aggregate: Callable[[DataFrame], DataFrame],
+    key: str,
+    table: PartitionedTable,
+    service: Service,
+) -> StreamingQuery:
     merger = TableMerger(table, service.state("staged"), replacing([key]))
-
-    def handle(batch: Batch) -> None:
-        # Spark saves its state only while a micro-batch is read, and a repeated one may need no reading to be merged.
-        batch.rows.count()
-        merger.merge(batch.rows, batch)
-
-    return service.start(aggregates, handle, order=None, output_mode="update")
+    return service.start_stateful(stream, aggregate, lambda batch: merger.merge(batch.rows, batch), measures, "update")

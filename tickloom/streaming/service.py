@@ -1,17 +1,20 @@
 """What all services share: a home folder, a mode, and micro-batches that can be repeated without harm."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+import time
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.operators.series import BLOCK, Series
 from tickloom.sources.files import Folder, write_once
 from tickloom.sources.scratch import STEPS_PER_BATCH, Snapshots, cached, temporary_checkpoints
-from tickloom.sources.tables import AppendLog
+from tickloom.sources.tables import AppendLog, SinkLog
+from tickloom.streaming.metrics import Measures, MetricsLog, ProgressRecorder
 
 HISTORICAL, LIVE = "historical", "live"
 MODES = (HISTORICAL, LIVE)
@@ -22,6 +25,9 @@ DEFAULT_BATCH_ROWS = 100_000_000
 # The ``seq`` under which a row from a service's state enters the next micro-batch: before every message.
 CARRIED_SEQ = -(2**63)
 
+# How long a finished query waits for Spark to deliver its last progress report.
+_REPORT_SECONDS = 60
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,12 +35,14 @@ _log = logging.getLogger(__name__)
 class Batch:
     """A micro-batch or a step of one. After a stop it comes again with the same rows, ``number`` and ``label``.
 
-    The label is unique among all services, so several of them can append to one log.
+    The label is unique among all services, so several of them can append to one log. ``figures`` holds what was
+    observed while the rows were loaded.
     """
 
     rows: DataFrame
     number: int
     label: str
+    figures: Mapping = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -46,63 +54,158 @@ class Service:
     """Where a service keeps its checkpoint, state and reports, and how it runs.
 
     In historical mode it works off what has arrived and stops; in live mode it keeps running. Started again with the
-    same ``home``, in either mode, it carries on where it stopped.
+    same ``home``, in either mode, it carries on where it stopped. Its ``metrics`` are kept there too, unless there is a
+    ``metrics_path``, which no other service may share.
     """
 
     home: str
     mode: str = HISTORICAL
     interval_seconds: float = 5.0
+    metrics_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, got {self.mode!r}")
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.home}/checkpoint"
+
+    @property
+    def metrics(self) -> MetricsLog:
+        return MetricsLog(self.metrics_path or f"{self.home}/metrics")
+
     def start(
-        self, stream: DataFrame, handle: Callable[[Batch], None], order: str | None = "seq", output_mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[Batch], None], measures: Measures = Measures(), order: str = "seq"
     ) -> StreamingQuery:
-        """Pass every micro-batch to ``handle``. In historical mode, return only when all are done.
+        """Pass every micro-batch to ``handle``, and log its metrics. In historical mode, return when all are done.
 
         A micro-batch of more than ``spark.tickloom.batchRows`` rows is passed on in steps of about that many, cut along
         the column ``order``, whatever the order of its files. A setting of 0 leaves every micro-batch whole.
+        Metrics are stored before a micro-batch is committed, so across any restarts they count each row exactly once.
         """
-        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS))) if order else 0
+        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
 
         def run(step: Batch) -> None:
-            # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that
-            # merges no partitions sheds it.
-            with temporary_checkpoints(), cached(step.rows.coalesce(2**31 - 1)) as kept:
-                handle(replace(step, rows=kept))
+            started_ms = _clock_ms()
+            figures = _load_and_handle(step, measures, handle)
+            self.metrics.add(step.spark, step.number, figures, started_ms, _clock_ms() - started_ms)
+
+        def in_steps(batch: Batch) -> None:
+            _Backlog(f"{self.home}/backlog/{batch.number // STEPS_PER_BATCH}", batch).work_off(run, order, limit)
+
+        return self._launch(self._each_batch(stream, in_steps))
+
+    def start_stateful(
+        self,
+        stream: DataFrame,
+        step: Callable[[DataFrame], DataFrame],
+        handle: Callable[[Batch], None],
+        measures: Measures = Measures(),
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Measure a stream, take it through a ``step`` that uses Spark's state store, and ``handle`` what comes out."""
+        # Spark saves its state only while a micro-batch is read, so each is loaded even if ``handle`` ignores it.
+        results = step(measures.observing(stream))
+        writer = self._each_batch(results, lambda batch: _load_and_handle(batch, Measures(), handle))
+        return self._launch_recorded(stream.sparkSession, writer.outputMode(output_mode))
+
+    def append_to(self, log: SinkLog, stream: DataFrame, keep: Column, measures: Measures) -> StreamingQuery:
+        """Measure a stream, and append the rows to ``keep`` exactly once with Spark's file sink."""
+        spark = stream.sparkSession
+        # A sink skips the micro-batches whose numbers it knows, so its folder must belong to this very checkpoint.
+        name = next(iter(Folder(spark, f"{self.checkpoint}/sink").find("*")), uuid.uuid4().hex)
+        Folder(spark, f"{self.checkpoint}/sink/{name}").create()
+        rows = measures.observing(stream).where(keep).select(*log.schema.names)
+        return self._launch_recorded(spark, rows.writeStream.format("parquet").option("path", log.sink_folder(name)))
+
+    def take_over(self, stream: DataFrame, states: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """Go on where a stopped service left off: the rest of its stream, and its ``states``, which have a ``seq``.
+
+        The states are copied into this home at the first start, and later starts use that copy. Rows up to their
+        highest ``seq`` are skipped, mostly unread. What the other service had not committed is done again here.
+        """
+        spark = stream.sparkSession
+        if states is not None and not self.has_begun(spark):
+            write_once(states, f"{self.home}/state/inherited")
+        inherited = self.inherited(spark)
+        last_seq = None if inherited is None else inherited.agg(F.max("seq")).first()[0]
+        return stream if last_seq is None else stream.where(F.col("seq") > last_seq), inherited
+
+    def inherited(self, spark: SparkSession) -> DataFrame | None:
+        path = f"{self.home}/state/inherited"
+        return spark.read.parquet(path) if Folder(spark, path).exists() else None
+
+    def has_begun(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.checkpoint).exists()
+
+    def keep_settings(self, spark: SparkSession, tag: str) -> None:
+        """Note the settings that give this service's state its meaning, and refuse others from then on."""
+        if Folder(spark, f"{self.home}/settings").find("*") not in ([], [tag]):
+            raise ValueError(f"the state in {self.home} was built with other settings")
+        Folder(spark, f"{self.home}/settings/{tag}").create()
+
+    def state(self, name: str) -> Snapshots:
+        return Snapshots(f"{self.home}/state/{name}")
+
+    def report(self, name: str, findings: DataFrame, batch: Batch) -> None:
+        """Warn about a micro-batch's findings, such as skipped rows, and keep them under ``reports/<name>``.
+
+        If they were counted under that name while the micro-batch was loaded, no job has to look for them.
+        """
+        if batch.figures[name] if name in batch.figures else not findings.isEmpty():
+            log = AppendLog(f"{self.home}/reports/{name}", findings.schema)
+            log.append(findings, batch.label)
+            _log.warning("new findings in %s/%s", log.path, batch.label)
 
+    def read_report(self, spark: SparkSession, name: str) -> DataFrame:
+        """All findings of one kind. A report exists once there has been a finding."""
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.home}/reports/{name}")
+
+    def _each_batch(self, stream: DataFrame, run: Callable[[Batch], object]) -> DataStreamWriter:
         def process(rows: DataFrame, number: int) -> None:
             # This session is the query's own copy. The setting keeps a small batch from fanning out into tiny files.
             spark = rows.sparkSession
             spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            batch = Batch(rows, number * STEPS_PER_BATCH, f"{query_id}-{number:010d}")
-            _Backlog(f"{self.home}/backlog/{number}", batch).work_off(run, order, limit)
+            run(Batch(rows, number * STEPS_PER_BATCH, f"{query_id}-{number:010d}"))
             _log.info("%s finished micro-batch %d", self.home, number)
 
-        writer = stream.writeStream.queryName(self.home).outputMode(output_mode).foreachBatch(process)
-        writer = writer.option("checkpointLocation", f"{self.home}/checkpoint")
+        return stream.writeStream.foreachBatch(process)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.queryName(self.home).option("checkpointLocation", self.checkpoint)
         if self.mode == LIVE:
             return writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds").start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 
-    def state(self, name: str) -> Snapshots:
-        return Snapshots(f"{self.home}/state/{name}")
+    def _launch_recorded(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        recorder = ProgressRecorder(spark, self.home, self.metrics)
+        spark.streams.addListener(recorder)
+        try:
+            query = self._launch(writer)
+        except Exception:
+            if not recorder.is_following:
+                recorder.detach()
+            raise
+        if self.mode == HISTORICAL:
+            recorder.finished.wait(_REPORT_SECONDS)
+        return query
 
-    def report(self, name: str, findings: DataFrame, batch: Batch) -> None:
-        """Warn about a micro-batch's findings, such as skipped rows, and keep them under ``reports/<name>``."""
-        if not findings.isEmpty():
-            log = AppendLog(f"{self.home}/reports/{name}", findings.schema)
-            log.append(findings, batch.label)
-            _log.warning("new findings in %s/%s", log.path, batch.label)
 
-    def read_report(self, spark: SparkSession, name: str) -> DataFrame:
-        """All findings of one kind. A report exists once there has been a finding."""
-        return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.home}/reports/{name}")
+def _load_and_handle(batch: Batch, measures: Measures, handle: Callable[[Batch], None]) -> Mapping:
+    # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that merges no
+    # partitions sheds it.
+    with temporary_checkpoints(), cached(batch.rows.coalesce(2**31 - 1)) as kept:
+        figures = measures.load(kept)
+        handle(replace(batch, rows=kept, figures=figures))
+    return figures
+
+
+def _clock_ms() -> int:
+    return time.time_ns() // 1_000_000
 
 
 @dataclass(frozen=True)

@@ -34,12 +34,12 @@ class TableMerger:
         founded_by_batch = Folder(spark, f"{self._staging.path}/founded-by-{batch.number}")
         if not self._table.exists(spark):
             founded_by_batch.create()
-        if founded_by_batch.exists():
-            self._table.create_if_absent(self._combine(self._table.empty(spark), updates))
-            return
         with cached(updates):
+            if founded_by_batch.exists():
+                self._table.create_if_absent(self._combine(self._table.empty(spark), updates))
+                return
             merged = self._table.with_partitions(self._combine(self._table.read_touched(updates), updates))
-            staged = self._staging.write(batch.number, merged, list(self._table.layout()))
+            staged = self._staging.write(batch.number, merged, list(self._table.partitions(spark)))
         self._move_in(spark, staged, f"{self._staging.path}/superseded/{uuid.uuid4().hex}")
 
     def _move_in(self, spark: SparkSession, staged: str, superseded: str) -> None:

@@ -15,7 +15,7 @@ from tickloom.models.training import ModelStore, Training
 from tickloom.operators import messages
 from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.schemas import CANDLE, INDICATOR_ROW, MESSAGE, TRADE
-from tickloom.sources.tables import AppendLog, Layout, by_day
+from tickloom.sources.tables import AppendLog, Layout
 from tickloom.streaming import candles, forecasts, indicators, ingest
 from tickloom.streaming.service import HISTORICAL, Service
 
@@ -25,7 +25,7 @@ class System:
 
     Without ``training`` it makes no forecasts, and indicators go straight into the table. The candle topic gets a
     revision for every trade, or, without ``every_trade``, one per window and micro-batch. ``layout`` partitions the
-    indicator table and must name a ``day``.
+    indicator table and must name a ``day``; by default the table chooses hours and buckets that suit its size.
     """
 
     def __init__(
@@ -35,7 +35,7 @@ class System:
         candle_seconds: int = 60,
         training: Training | None = None,
         chosen: Indicators = STANDARD,
-        layout: Layout = by_day,
+        layout: Layout | None = None,
         every_trade: bool = True,
     ):
         if training and (lacking := set(training.features) - {*CANDLE.names, *chosen.columns}):
