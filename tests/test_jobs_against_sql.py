@@ -73,6 +73,8 @@ JOBS = [
     (profiles.quality_metrics, profiles.QUALITY_METRICS_SQL),
     (profiles.series_profile, profiles.SERIES_PROFILE_SQL),
     (profiles.series_autocorrelation, profiles.SERIES_AUTOCORRELATION_SQL),
+    (profiles.partial_autocorrelation, profiles.PARTIAL_AUTOCORRELATION_SQL),
+    (profiles.series_cycles, profiles.SERIES_CYCLES_SQL),
     (profiles.data_drift_report, profiles.DATA_DRIFT_SQL),
     (models.baseline_forecast, models.BASELINE_FORECAST_SQL),
     (models.promotion_gate, models.PROMOTION_GATE_SQL),

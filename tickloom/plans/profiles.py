@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.drift import DriftCheck, measure_drift
-from tickloom.operators import alerts, profiling
+from tickloom.operators import alerts, cycles, profiling
 from tickloom.operators.rows import filter_series
 from tickloom.plans import DEFAULT_AS_OF_MS
 from tickloom.plans import sql_parts as sql
@@ -14,6 +14,8 @@ from tickloom.schemas import FEATURES, MEASURES, PRICE_COLUMNS
 from tickloom.sources.catalog import read_table
 from tickloom.sources.scratch import run_folder
 
+_WATCHED_COLUMNS = ("close", "volume", "rsi_14")
+
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each pair's close and target in equal bins."""
@@ -40,9 +42,27 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 60
     return profiling.autocorrelations(complete_examples(spark, data_dir), ["close", "volume", "rsi_14"], max_lag)
 
 
+def partial_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 60) -> DataFrame:
+    """How much each earlier row adds, beyond the nearer ones, to explaining every feature and the target of a pair."""
+    return cycles.partial_autocorrelations(complete_examples(spark, data_dir), [*FEATURES, "target"], max_lag)
+
+
+def series_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = _WATCHED_COLUMNS,
+    segment: int = cycles.Spectrum.segment,
+) -> DataFrame:
+    """The three periods, of any length, at which each pair's one-minute close, volume and RSI swing most clearly."""
+    stored = filter_series(read_table(spark, data_dir, "technical_indicators"), 60)
+    spectrum = cycles.Spectrum(segment=segment)
+    return cycles.strongest_cycles(cycles.periodograms(stored, columns, spectrum), spectrum)
+
+
 def series_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features in each pair's training data that are constant, non-stationary, seasonal or nearly redundant."""
-    return alerts.feature_alerts(complete_examples(spark, data_dir))
+    """The features in each pair's training data that are constant, non-stationary, seasonal, cyclic or redundant."""
+    complete = complete_examples(spark, data_dir).materialized()
+    return alerts.feature_alerts(complete).unionByName(cycles.cycle_alerts(complete, MEASURES))
 
 
 def approx_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +149,62 @@ SERIES_AUTOCORRELATION_SQL = f"""
       ON a.pair = b.pair AND a.column_name = b.column_name AND b.position = a.position + lag
     GROUP BY ALL"""
 
+PARTIAL_AUTOCORRELATION_SQL = f"""
+    WITH RECURSIVE shifted AS (
+        SELECT pair, column_name, position, value - min(value) OVER (PARTITION BY pair, column_name) AS value
+        FROM {_cells_sql([*FEATURES, "target"])}),
+    listed AS (
+        SELECT pair, column_name, list(value ORDER BY position) AS x, avg(value) AS mean FROM shifted GROUP BY ALL),
+    centred AS (SELECT pair, column_name, [value - mean FOR value IN x] AS d FROM listed WHERE len(x) > 2),
+    plain AS (
+        SELECT pair, column_name,
+               list(list_dot_product(d[: -1 - j], d[1 + j :]) / nullif(list_dot_product(d, d), 0) ORDER BY j) AS r
+        FROM (SELECT *, unnest(range(1, least(61, (len(d) + 1) // 2))) AS j FROM centred) GROUP BY ALL),
+    orders AS (
+        SELECT pair, column_name, r, 1 AS lag, [r[1]] AS a, 1 - r[1] ** 2 AS unexplained FROM plain
+        UNION ALL
+        SELECT pair, column_name, r, lag + 1, list_append([a[j] - p * a[lag + 1 - j] FOR j IN range(1, lag + 1)], p),
+               unexplained * (1 - p ** 2)
+        FROM (SELECT *, (r[lag + 1] - list_sum([a[j] * r[lag + 1 - j] FOR j IN range(1, lag + 1)])) / unexplained AS p
+              FROM orders WHERE lag < len(r)))
+    SELECT pair, column_name, lag, a[lag] AS partial_autocorrelation FROM orders"""
+
+SERIES_CYCLES_SQL = f"""
+    WITH cells AS (
+        SELECT pair, {sql.floor_to("window_start_ms", 4096 * 60000)} AS segment,
+               (window_start_ms - segment) // 60000 AS slot, unnest({list(_WATCHED_COLUMNS)}) AS column_name,
+               unnest([{", ".join(_WATCHED_COLUMNS)}]) AS given
+        FROM technical_indicators WHERE candle_seconds = 60 AND {sql.all_finite(_WATCHED_COLUMNS)}),
+    shifted AS (
+        SELECT *, given - min(given) OVER part AS value, slot - avg(slot) OVER part AS t, count(*) OVER part AS n,
+               max(slot) OVER part - min(slot) OVER part + 1 AS span
+        FROM cells WINDOW part AS (PARTITION BY pair, column_name, segment)),
+    detrended AS (
+        SELECT *, value - avg(value) OVER part
+                  - t * coalesce(sum(t * value) OVER part / nullif(sum(t * t) OVER part, 0), 0) AS d
+        FROM shifted WINDOW part AS (PARTITION BY pair, column_name, segment)),
+    totals AS (
+        SELECT pair, column_name, sum(d * d) AS squares, ceil(8192 / avg(span))::INT AS per_cycle
+        FROM detrended GROUP BY ALL HAVING squares > 1e-12 * sum(value * value)),
+    powers AS (
+        SELECT pair, column_name, k,
+               2 * (sum(d * cos(pi() * k * slot / 4096)) ** 2 + sum(d * sin(pi() * k * slot / 4096)) ** 2) / n AS power
+        FROM detrended, range(1, 4097) AS harmonics(k) GROUP BY pair, column_name, segment, n, k),
+    shares AS (
+        SELECT pair, column_name, k, per_cycle, least(16 * per_cycle, k - 1) AS reach, sum(power / squares) AS share
+        FROM powers JOIN totals USING (pair, column_name) GROUP BY ALL),
+    peaks AS (
+        SELECT *, share / exp(avg(ln(share + 1e-12)) OVER (
+                      PARTITION BY pair, column_name ORDER BY k ROWS BETWEEN reach PRECEDING AND reach FOLLOWING
+                  )) AS prominence
+        FROM shares WINDOW along AS (PARTITION BY pair, column_name ORDER BY k)
+        QUALIFY share > lag(share) OVER along AND share >= lead(share) OVER along AND k >= 4 * per_cycle)
+    SELECT pair, column_name,
+           (row_number() OVER (PARTITION BY pair, column_name ORDER BY round(prominence, 6) DESC, k))::INT AS position,
+           8192 * 60 / k AS period_seconds, share AS variance_share, prominence,
+           prominence >= {cycles.Spectrum().least_prominence} AS is_cycle
+    FROM peaks QUALIFY position <= 3"""
+
 DATA_DRIFT_SQL = f"""
     WITH latest AS (
         FROM model_registry
