@@ -5,7 +5,14 @@ import pytest
 
 from tests.compare import data_dir
 from tests.llm.corpus import documents, frame, in_order, invented_words, odd_rows, prose, substituted, with_clashes
-from tickloom.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contaminated
+from tickloom.llm.decontamination import (
+    Overlap,
+    compared_windows,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+    untestable_items,
+)
 from tickloom.llm.frames import read_table
 from tickloom.llm.queries import benchmark_contamination
 
@@ -24,11 +31,12 @@ def all_windows(rows: list[tuple], items: list[tuple]) -> set[tuple]:
     found = set()
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
         for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
-            for start in range(len(words) - 12):
-                for item_start in range(len(item) - 12):
-                    changes = sum(a != b for a, b in zip(words[start : start + 13], item[item_start:]))
-                    if changes <= 2:
-                        found.add((doc_id, item_id, start, 13, changes))
+            size = min(len(item), 13)
+            for start in range(len(words) - size + 1):
+                for item_start in range(len(item) - size + 1):
+                    changes = sum(a != b for a, b in zip(words[start : start + size], item[item_start:]))
+                    if size >= 5 and changes <= (size >= 10) + (size == 13):
+                        found.add((doc_id, item_id, start, size, changes))
     return found
 
 
@@ -50,6 +58,31 @@ def test_windows_equal_comparing_all_alignments(spark, filter_words):
     assert in_order(found) == in_order(all_windows(rows, items)) != []
 
 
+@pytest.mark.parametrize("crowd", [0, 2, 1000])
+def test_items_of_every_length_and_all_their_copies_are_found(spark, crowd):
+    words = [f"word{number}" for number in range(15)]
+    items = [(100 * copy + size, " ".join(words[:size])) for size in range(4, 16) for copy in (0, 1)]
+    changes = [(), *combinations(range(15), 1), (2, 12), (0, 1), (11, 13), (1, 5, 9)]
+    rows = [(number, f"ba {' '.join(substituted(words, places))}") for number, places in enumerate(changes)]
+    with pytest.warns(UserWarning, match="2 benchmark items are too short"):
+        found = find_overlaps(documents(spark, rows), benchmark(spark, items), Overlap(crowd=crowd))
+    assert in_order(found) == in_order(all_windows(rows, items))
+    assert in_order(untestable_items(benchmark(spark, items))) == [(104, 4), (4, 4)]
+
+
+def test_a_stem_that_all_items_share_costs_in_proportion_and_hides_nothing(spark):
+    stem = "which of the following statements best describes the main"
+
+    def sides(count: int) -> tuple:
+        texts = [" ".join([stem, *(f"w{number}x{place}" for place in range(8))]) for number in range(2 * count)]
+        quoting = [texts[number + count * (number % 10 > 0)] for number in range(count)]
+        return documents(spark, enumerate(quoting)), benchmark(spark, [*enumerate(texts[:count]), (-1, texts[0])])
+
+    assert compared_windows(*sides(200)).count() == 2 * compared_windows(*sides(100)).count()
+    flagged = flag_contaminated(*sides(100)).where("contaminated").select("doc_id", "n_items")
+    assert sorted(flagged.collect()) == [(0, 2), *((number, 1) for number in range(10, 100, 10))]
+
+
 def test_job_flags_exactly_the_documents_that_quote_an_item(spark):
     folder = data_dir("sf0.01")
     items = [" ".join(words_of(row.text)) for row in read_table(spark, folder, "benchmark").collect()]

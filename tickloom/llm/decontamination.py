@@ -2,10 +2,15 @@
 
 A seed is the hash of the words under a mask that skips some positions, so it survives changes there. Equal seeds of a
 document and a benchmark item align the two, and the words around the hit are then compared one by one.
+
+Benchmarks repeat stems such as "which of the following best describes". A seed that many items share is not compared
+with each of them. Its windows are joined again, under masks so long that only real overlaps meet.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -13,9 +18,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.expressions import plain_words, row_key
+from tickloom.llm.expressions import constant, plain_words, row_key
 from tickloom.llm.frames import skew_join
 from tickloom.operators.rows import evaluated_once
+from tickloom.sources.scratch import materialize
+
+# An item loses one tolerated substitution for every this many words that it is shorter than a window.
+_WORDS_PER_SUBSTITUTION = 3
 
 
 def _places(mask: str) -> list[int]:
@@ -26,52 +35,77 @@ def _places(mask: str) -> list[int]:
 class Overlap:
     """A document overlaps an item if ``window`` consecutive words of both agree but for ``substitutions`` of them.
 
-    Words are runs of letters and digits, in any case. An item shorter than the window must occur whole and unchanged;
-    one shorter than the masks proves nothing and never matches. The masks are checked to miss no overlap.
+    Words are runs of letters and digits, in any case. A shorter item must occur whole, and tolerates less: by default
+    one substitution from 10 words on, and none below. One of fewer than ``shortest`` words would be found in innocent
+    texts too, so it is not searched for; there is a warning, and ``untestable_items`` lists it. The masks are checked
+    to miss no overlap of any length.
 
     Seeds pass a Bloom filter before they are joined. It has at most ``filter_words`` rows of 16 bytes, whatever the
-    benchmark's size, and is all that is broadcast. Allow about one row per word of the benchmark.
+    benchmark's size, and is all that is broadcast. Allow about one row per word of the benchmark. A seed with more
+    than ``crowd`` places in the benchmark takes the second join. Neither number changes the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11001111", "11101011")
+    shortest: int = 5
     filter_words: int = 2**20
+    crowd: int = 32
 
     def __post_init__(self):
-        placed = [
-            {shift + place for place in _places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(changed) for seed in placed):
-                raise ValueError(f"the masks miss a window whose words {changed} are substituted")
+        if not 1 <= self.shortest <= self.reach <= self.window:
+            raise ValueError("the shortest item, the shortest mask and the window must be in ascending order")
+        for size in range(self.reach, self.window + 1):
+            placed = [
+                {shift + place for place in _places(mask)}
+                for mask in self.masks
+                for shift in range(size - len(mask) + 1)
+            ]
+            for changed in combinations(range(size), self.tolerance(size)):
+                if not any(seed.isdisjoint(changed) for seed in placed):
+                    raise ValueError(f"the masks miss {size} words of which {changed} are substituted")
+
+    @property
+    def reach(self) -> int:
+        """The fewest words that hold a mask. Shorter items are found by an unbroken seed of ``shortest`` words."""
+        return min(map(len, self.masks))
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.reach
 
+    def tolerance(self, size: int) -> int:
+        """How many substitutions an overlap of that many words may have."""
+        remaining = self.substitutions + (size - self.window) // _WORDS_PER_SUBSTITUTION
+        return max(remaining, 0) if size >= self.reach else 0
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Every overlapping window: ``doc_id, item_id, first_word`` (from 0), ``n_words`` and ``substitutions``.
 
-    Where several items have the same words around a seed, the smallest ``item_id`` stands for them.
-    """
-    windows = _windows(documents, benchmark, overlap)
-    return windows.select("key.doc_id", "item_id", "first_word", "n_words", "substitutions").distinct()
+def untestable_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short to search for, null and empty ones included."""
+    counted = benchmark.select("item_id", F.size(plain_words()).alias("n_words"))
+    return counted.where(F.col("n_words") < overlap.shortest).distinct()
+
+
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Every overlapping window: ``doc_id, item_id, first_word`` (from 0), ``n_words`` and ``substitutions``."""
+    members = benchmark.select("item_id", F.xxhash64(plain_words()).alias("wording")).distinct()
+    windows = _windows(documents, benchmark, overlap).withColumn("wording", F.col("item.wording"))
+    named = skew_join(windows.distinct(), members, ["wording"])
+    return named.select("key.doc_id", "item_id", "first_word", "n_words", "substitutions").distinct()
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, the number of overlapping windows and how many items they match.
+    """Per input row: ``doc_id``, ``contaminated``, its overlapping windows summed over items, and how many items.
 
-    Null and empty texts match nothing on either side, and an empty benchmark leaves every row clean. Each row is judged
-    by its own text, even if its id is null or repeated. Other columns are ignored.
+    Texts of any length are read whole. Null and empty texts match nothing on either side. An empty benchmark leaves
+    every row clean, and no documents give no rows. Each row is judged by its own text, even if its id is null or
+    repeated. Items with the same words all count, but a repeated one counts once. Other columns are ignored.
     """
-    windows = _windows(documents, benchmark, overlap).select("key", "item_id", "first_word").distinct()
-    per_item = windows.groupBy("key", "item_id").count()
-    found = per_item.groupBy("key").agg(F.sum("count").alias("n_windows"), F.count("*").alias("n_items"))
+    windows = _windows(documents, benchmark, overlap).select("key", "item", "first_word").distinct()
+    copies = F.col("item.copies")
+    totals = F.sum(F.col("count") * copies).alias("n_windows"), F.sum(copies).alias("n_items")
+    found = windows.groupBy("key", "item").count().groupBy("key").agg(*totals)
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_windows", "n_items")]
     judged = documents.select(row_key()).join(found, "key", "left")
     return judged.select("key.doc_id", F.isnotnull("n_items").alias("contaminated"), *counts)
@@ -83,55 +117,110 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     return documents.select(row_key(), F.struct("*").alias("row")).join(leaked, "key", "left_anti").select("row.*")
 
 
-def _seeds(texts: DataFrame, key: Column, overlap: Overlap) -> DataFrame:
+def compared_windows(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """A row for each time that two windows are compared, with their ``substitutions``. It measures the work done."""
+    ids = benchmark.select(plain_words().alias("words"), "item_id").distinct()
+    item = F.struct(F.xxhash64("words").alias("wording"), F.col("count").alias("copies")).alias("item")
+    wordings, size = ids.groupBy("words").count().select(item, "words"), F.size("words")
+    unsearched, short = wordings.agg(
+        F.sum(F.when(size.between(1, overlap.shortest - 1), F.col("item.copies"))),
+        F.count_if(size.between(overlap.shortest, overlap.reach - 1)),
+    ).first()
+    if unsearched:
+        warnings.warn(f"{unsearched} benchmark items are too short to search for; see untestable_items", stacklevel=4)
+    unbroken = ["1" * overlap.shortest] if short else []
+
+    item_seeds = _seeds(wordings, overlap.masks)
+    if short:
+        item_seeds = item_seeds.union(_seeds(wordings.where(size < overlap.reach), unbroken).where("position = 0"))
+    needed = F.least(size, F.lit(overlap.window)).alias("n_words")
+    items = item_seeds.select("seed", "item", _context(overlap).alias("expected"), needed).distinct()
+    seeds = _seeds(documents.select(row_key(), plain_words().alias("words")), [*overlap.masks, *unbroken])
+    likely = _filtered(seeds, item_seeds, overlap).select("key", "position", "seed", _context(overlap).alias("found"))
+
+    crowded = items.groupBy("seed").agg(F.count("*").alias("places"), F.collect_set("n_words").alias("sizes"))
+    crowded = crowded.where(F.col("places") > overlap.crowd).select("seed", F.explode("sizes").alias("n_words"))
+    if crowded.isEmpty():
+        return _around_hits(skew_join(likely, items, ["seed"]), overlap)
+    likely, items, crowded = map(materialize, (likely, items, crowded))
+    rare, common = (items.join(crowded.select("seed"), "seed", how) for how in ("left_anti", "left_semi"))
+    through_crowds = _by_long_masks(skew_join(likely, crowded, ["seed"]), common, overlap)
+    return _around_hits(skew_join(likely, rare, ["seed"]), overlap).unionByName(through_crowds)
+
+
+def _windows(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    tolerances = F.lit([overlap.tolerance(size) for size in range(overlap.window + 1)])
+    return compared_windows(documents, benchmark, overlap).where(F.col("substitutions") <= tolerances[F.col("n_words")])
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """A row for each word and mask. The text's ``words`` are carried by reference within the generated code."""
     words, position = F.col("words"), F.col("position")
     seeds = [
         F.when(
             position + len(mask) <= F.size(words),
-            F.xxhash64(F.lit(number), *(words[position + place] for place in _places(mask))),
+            F.xxhash64(F.lit(int(mask, 2)), *(words[position + place] for place in _places(mask))),
         )
-        for number, mask in enumerate(overlap.masks)
+        for mask in masks
     ]
-    split = evaluated_once(texts.select(key.alias("key"), plain_words().alias("words")), "key", "words")
+    split = evaluated_once(texts, *texts.columns)
     positions = split.select("*", F.posexplode_outer(words).alias("position", "word")).drop("word")
     return positions.select("*", F.explode(F.array(*seeds)).alias("seed")).where(F.isnotnull("seed"))
 
 
 def _context(overlap: Overlap) -> Column:
-    """The words of all windows that can hold a seed, with nulls beyond the ends of the text."""
-    return F.array(*(F.get("words", F.col("position") + step) for step in range(-overlap.lead, overlap.window)))
+    """Hashes of the words of all windows that can hold a seed, with nulls beyond the ends of the text."""
+    words = (F.get("words", F.col("position") + step) for step in range(-overlap.lead, overlap.window))
+    return F.array(*(F.when(word.isNotNull(), F.xxhash64(word)) for word in words))
 
 
-def _bit_set(bits: list[Column]) -> Column:
-    return reduce(lambda earlier, bit: earlier.bitwiseOR(bit), bits)
+def _filtered(seeds: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The seeds that pass a Bloom filter of the items' seeds."""
+    slot = F.pmod("seed", F.lit(overlap.filter_words)).alias("slot")
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in (40, 46, 52))
+    marks = reduce(lambda earlier, bit: earlier.bitwiseOR(bit), bits)
+    bloom = item_seeds.groupBy(slot).agg(F.bit_or(marks).alias("marks"))
+    return seeds.select("*", slot).join(F.broadcast(bloom), "slot").where(F.col("marks").bitwiseAND(marks) == marks)
 
 
-def _windows(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    seed = F.col("seed")
-    slot = F.pmod(seed, F.lit(overlap.filter_words)).alias("slot")
-    marks = _bit_set([F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in (40, 46, 52)])
+def _shifted(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row for each place in its context at which a window that holds the seed can start."""
+    return hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(overlap.lead))))
 
-    item_seeds = _seeds(benchmark, F.col("item_id"), overlap)
-    bloom = item_seeds.groupBy(slot).agg(F.bit_or(marks).alias("marks"))
-    needed = F.least(F.size("words"), F.lit(overlap.window)).alias("n_words")
-    items = item_seeds.groupBy(seed, _context(overlap).alias("expected"), needed).agg(F.min("key").alias("item_id"))
-
-    likely = _seeds(documents, row_key(), overlap).select("*", slot).join(F.broadcast(bloom), "slot")
-    likely = likely.where(F.col("marks").bitwiseAND(marks) == marks)
-    hits = skew_join(likely.select("key", "position", seed, _context(overlap).alias("found")), items, ["seed"])
-    return _verified(hits, overlap)
-
-
-def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows around each hit that lie within both texts and agree well enough."""
-    steps = range(overlap.lead + overlap.window)
-    differs = F.array(*((F.col("found")[step] != F.col("expected")[step]).cast("int") for step in steps))
-    shifts = F.explode(F.sequence(F.lit(0), F.lit(overlap.lead))).alias("shift")
-    shifted = hits.select("key", "item_id", "position", "n_words", differs.alias("differs"), shifts)
-    # A step beyond either text is null, and so is the sum of every window that contains it.
-    substitutions = F.aggregate(F.slice("differs", F.col("shift") + 1, F.col("n_words")), F.lit(0), lambda a, b: a + b)
-    allowed = F.when(F.col("n_words") == overlap.window, overlap.substitutions).otherwise(0)
-    first_word = (F.col("position") - overlap.lead + F.col("shift")).alias("first_word")
-    windows = shifted.select("key", "item_id", first_word, "n_words", substitutions.alias("substitutions"))
-    return windows.where(F.col("substitutions") <= allowed)
+
+def _window_of(context: str) -> Column:
+    return F.slice(context, F.col("shift") + 1, F.col("n_words"))
+
+
+def _first_word(overlap: Overlap) -> Column:
+    return (F.col("position") - overlap.lead + F.col("shift")).alias("first_word")
+
+
+def _differences(found: Column | str, expected: Column | str) -> Column:
+    """In how many words two windows differ. A word beyond either text is null, and so is then the count."""
+    differs = F.zip_with(found, expected, lambda own, other: (own != other).cast("int"))
+    return F.aggregate(differs, F.lit(0), lambda total, step: total + step).alias("substitutions")
+
+
+def _around_hits(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    differences = _differences(_window_of("found"), _window_of("expected"))
+    return _shifted(hits, overlap).select("key", "item", _first_word(overlap), "n_words", differences)
+
+
+def _by_long_masks(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Join windows under every mask that skips just the tolerated number of words, so that only overlaps are equal."""
+    gaps = [
+        [sum(1 << place for place in skipped) for skipped in combinations(range(size), overlap.tolerance(size))]
+        for size in range(overlap.window + 1)
+    ]
+
+    def masked(rows: DataFrame, context: str, *identity: Column | str) -> DataFrame:
+        windows = _shifted(rows, overlap).select(*identity, "n_words", _window_of(context).alias(context))
+        whole = windows.where(F.forall(context, F.isnotnull)).distinct()
+        gap = F.explode(constant(gaps, "array<array<long>>")[F.col("n_words")])
+        shown = F.filter(context, lambda _word, place: F.bit_get("gap", place) == 0)
+        return whole.withColumn("gap", gap).withColumn("seed", F.xxhash64("gap", shown)).drop("gap")
+
+    sides = masked(hits, "found", "key", _first_word(overlap)), masked(items, "expected", "item")
+    pairs = skew_join(*sides, ["seed", "n_words"])
+    return pairs.select("key", "item", "first_word", "n_words", _differences("found", "expected"))

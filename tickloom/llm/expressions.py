@@ -1,5 +1,6 @@
 """Column expressions that several text operators share."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def plain_words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of that type, which reaches the JVM as one text however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` mentions it. Spark shares no subexpressions within lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
