@@ -54,6 +54,26 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark):
         assert [text for view in own for text in masked(view)] == [text for *_, speaker, text in rows if speaker == who]
 
 
+def test_a_long_dialogue_is_rendered_whole_for_each_participant(spark):
+    rows = [(1, turn, f"p{turn % 20:02d}" if turn else "system", f"message {turn}") for turn in range(2000)]
+    expected = [(0, literal_rendering(rows, f"p{number:02d}"), True) for number in range(20)]
+    assert [(view.part, view.text, view.has_loss) for view in rotated(spark, rows)] == expected
+
+
+def test_parts_repeat_the_system_prompt_and_say_where_there_is_no_loss(spark):
+    rows = [(1, turn, who, f"{turn:078d}") for turn, who in enumerate(["system", "a", "b", "b", "b", "b", "a"])]
+    views = [view for view in rotated(spark, rows, ChatFormat(part_bytes=300)) if view.participant == "a"]
+    parts = rows[:3], [rows[0], *rows[3:6]], [rows[0], rows[6]]
+    assert [view.text for view in views] == [literal_rendering(part, "a") for part in parts]
+    assert [view.has_loss for view in views] == [True, False, True]
+
+
+def test_messages_that_tie_in_turn_and_speaker_all_stay_in_a_fixed_order(spark):
+    rows = [(1, 0, "a", text) for text in ("one", "two", "three")]
+    (view,) = rotated(spark, rows)
+    assert sorted(masked(view)) == ["one", "three", "two"] and rotated(spark, rows[::-1]) == [view]
+
+
 def test_odd_rows(spark):
     long_text = "word " * 200_000
     rows = [(None, None, "a", long_text), (None, 1, None, None), (None, 1, "a", "x"), (None, 1, "a", "x")]

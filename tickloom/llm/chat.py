@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.llm.expressions import offsets, whole_text
 from tickloom.llm.frames import skew_join
 from tickloom.operators.rows import evaluated_once
-from tickloom.operators.series import Series
+from tickloom.operators.series import Series, running_sum
 from tickloom.sources.scratch import materialize
 
 UNNAMED_SPEAKER = "unknown"
@@ -24,13 +25,20 @@ UNNAMED_SPEAKER = "unknown"
 class ChatFormat:
     """A message is ``opening``, its role, a line break, its content, ``closing`` and a line break.
 
-    A dialogue of more than ``part_messages`` messages comes as consecutive parts, which join up to the whole.
+    A dialogue is rendered whole, unless ``part_messages`` asks for consecutive parts of that many messages. Only one
+    that no row should hold, with over ``part_bytes`` of messages, is always cut. Every later part starts with the
+    dialogue's system prompt again, if it opens with one.
     """
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
     system_speaker: str = "system"
-    part_messages: int = 64
+    part_messages: int | None = None
+    part_bytes: int = 32 * 2**20
+
+    def __post_init__(self) -> None:
+        if self.part_bytes < 1 or (self.part_messages is not None and self.part_messages < 1):
+            raise ValueError("a part must be able to hold a message")
 
 
 def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat(), speaker: str = "role") -> DataFrame:
@@ -38,19 +46,21 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat(), sp
 
     Returns ``conv_id, participant, part``, the rotated ``messages``, the rendered ``text``, and ``loss_spans`` with
     their total ``n_loss_chars``. A span covers one of the participant's contents and its closing marker, in code points
-    with the end excluded. Markers inside contents and names are broken up, so that no text can forge a message.
+    with the end excluded. ``part`` is 0 for a whole dialogue and otherwise ascends; ``has_loss`` is false for a part in
+    which the participant is silent. Markers inside contents and names are broken up, so no text can forge a message.
 
-    A null text is empty, a null or blank speaker is ``unknown``, and rows with a null ``conv_id`` are one conversation.
-    Messages without a turn come last, and equal turns go by speaker and then by a hash of the text. A row that is
-    repeated in all four fields is one message. A conversation with only system messages has no participant and so no
-    row. Other columns are ignored.
+    Texts of any length are kept whole. A null text is empty, a null or blank speaker is ``unknown``, and rows with a
+    null ``conv_id`` are one conversation. Messages without a turn come last, and equal turns go by speaker and then by
+    a hash of the text. A row that is repeated in all four fields is one message. A conversation with only system
+    messages has no participant and so no row, and an empty table gives none. Other columns are ignored.
     """
     name = F.trim(F.regexp_replace(_harmless(whole_text(speaker), chat), r"\s+", " "))
     name = F.when(name == "", UNNAMED_SPEAKER).otherwise(name).alias("speaker")
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    size = (F.octet_length(whole_text()) + len(chat.opening + chat.closing)).alias("size")
     rows = messages.select(
         F.struct("conv_id").alias("conversation"),
-        F.struct(F.isnull("turn").alias("is_unplaced"), "turn", name, text_hash).alias("place"),
+        F.struct(F.isnull("turn").alias("is_unplaced"), "turn", name, text_hash, size).alias("place"),
         _harmless(whole_text(), chat).alias("content"),
     )
     views = _views(rows, chat)
@@ -77,18 +87,28 @@ def _harmless(text: Column, chat: ChatFormat) -> Column:
 def _views(rows: DataFrame, chat: ChatFormat) -> DataFrame:
     """The ordered ``turns`` of each part, once for each participant.
 
-    Messages are numbered without their contents, and a long conversation in blocks, so no task holds all of it.
+    Messages are numbered without their contents, and a long conversation in blocks, so no task holds more than a part.
     """
     message, part = ["conversation", "place"], ["conversation", "part"]
-    ordered = Series.of(materialize(rows.select(*message).distinct()), message[:1], message[1:], 2 * chat.part_messages)
-    places = ordered.numbered().to_frame().withColumn("part", F.expr(f"(position - 1) div {chat.part_messages}"))
-    places = materialize(places)
+    position, size = F.col("position"), F.col("place.size")
+    ordered = Series.of(materialize(rows.select(*message).distinct()), message[:1], message[1:])
+    counted = ordered.running(position=running_sum(F.lit(1), "count"), filled=running_sum(size, "total")).to_frame()
+
+    def part_of(earlier_messages: Column, earlier_bytes: Column) -> Column:
+        by_count = floor_div(earlier_messages, chat.part_messages) if chat.part_messages else 0
+        return floor_div(earlier_bytes, chat.part_bytes) + by_count
+
+    own, last = part_of(position - 1, F.col("filled") - size), part_of(F.col("count") - 1, F.col("total"))
+    places = materialize(counted.select(*message, position, own.alias("part"), last.alias("last_part")))
+    is_prompt = (position == 1) & (F.col("place.speaker") == chat.system_speaker)
+    shown_in = F.explode(F.sequence("part", F.when(is_prompt, F.col("last_part")).otherwise(F.col("part"))))
 
     speakers = places.select("conversation", F.col("place.speaker").alias("participant")).distinct()
     participants = speakers.where(F.col("participant") != chat.system_speaker)
     readers = skew_join(places.select(*part).distinct(), participants, ["conversation"])
     turns = F.sort_array(F.collect_list(F.struct("position", "place.speaker", "content"))).alias("turns")
-    return rows.dropDuplicates(message).join(places, message).groupBy(*part).agg(turns).join(readers, part)
+    placed = rows.dropDuplicates(message).join(places.withColumn("part", shown_in), message)
+    return placed.groupBy(*part).agg(turns).join(readers, part)
 
 
 def _rendered(views: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -107,4 +127,5 @@ def _rendered(views: DataFrame, chat: ChatFormat) -> DataFrame:
     spans = F.array_compact(F.transform("messages", span)).alias("loss_spans")
     total = F.aggregate("loss_spans", F.lit(0), lambda so_far, own: so_far + own["end"] - own["start"])
     text = F.array_join("blocks", "").alias("text")
-    return placed.select(*views.columns, text, spans).withColumn("n_loss_chars", total)
+    losses = {"n_loss_chars": total, "has_loss": F.size("loss_spans") > 0}
+    return placed.select(*views.columns, text, spans).withColumns(losses)
