@@ -1,4 +1,5 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -56,6 +57,32 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_scores_equal_a_loop_over_subwords_and_ties_go_by_name(spark, model):
+    def bucket(subword: str) -> int:
+        value = 0
+        for character in subword:
+            value = (value + ord(character)) * 0x9E3779B9 % 2**32
+        return value >> 14
+
+    text = "En ber ción"
+    padded = [f" {word} " for word in text.lower().split()]
+    subwords = [word[at : at + size] for word in padded for size in range(1, 5) for at in range(len(word) - size + 1)]
+    buckets = [bucket(subword) for subword in subwords if subword != " "]
+    odds = np.exp(model.table[:, buckets].mean(axis=1) * model.scale * len(buckets) ** model.growth)
+    answer = identify_languages(documents(spark, [(1, text)]), model).first()
+    assert answer[1:3] == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-5))
+    undecided = identify_languages(documents(spark, [(1, text)]), replace(model, table=0 * model.table)).first()
+    assert undecided[1:3] == ("east", pytest.approx(1 / 3))
+
+
+def test_a_language_that_has_only_very_long_texts_is_learned(spark):
+    rows = [(number, spoken("north", 60, number), "north") for number in range(30)]
+    rows += [(100 + number, spoken("east", 1000, number) * 200, "east") for number in range(3)]
+    learned = fit_language_model(frame(spark, rows, LABELLED))
+    unseen = documents(spark, enumerate(spoken(name, 40, 99) for name in ("north", "east")))
+    assert [row.lang_pred for row in sorted(identify_languages(unseen, learned).collect())] == ["north", "east"]
+
+
 def test_too_little_to_learn_from(spark):
     assert fit_language_model(frame(spark, [], LABELLED)) is None
     one = frame(spark, [(1, "word", "only")], LABELLED)

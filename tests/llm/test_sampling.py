@@ -13,7 +13,9 @@ def test_whole_texts_are_taken_by_priority_until_the_budget_is_spent(spark):
     assert collect_texts(sample, 2599)["text"].to_pylist() == expected
 
 
-def test_a_few_huge_texts_do_not_crowd_out_the_others(spark):
-    rows = [(number, "x" * (100 if number % 5 else 7000)) for number in range(100)]
-    taken = collect_texts(sample_of(spark, rows), 8000)
-    assert sorted(taken["doc_id"].to_pylist()) == [number for number in range(100) if number % 5]
+def test_huge_texts_take_part_by_passages_and_crowd_out_no_other(spark):
+    huge = "".join(letter * 437 for letter in "abcdefghijklmnop")
+    rows = [(number, "x" * 100 if number % 5 else huge) for number in range(100)]
+    taken = collect_texts(sample_of(spark, rows), 10_000, text_bytes=100).sort_by("doc_id")["text"].to_pylist()
+    assert len(taken) == 100 and sum(map(len, taken)) <= 10_000
+    assert taken[1] == "x" * 100 and set(taken[0]) == {*huge, " "}

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from itertools import product
 
@@ -11,7 +12,7 @@ from tests.llm.corpus import documents, frame, invented_words, odd_rows, prose,
 from tickloom.llm.crf import Crf, fit_crf
 from tickloom.llm.frames import read_table
 from tickloom.llm.queries import toxicity_scores
-from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tickloom.llm.toxicity import ToxicityTraining, fit_toxicity_model, score_toxicity
 from tickloom.llm.words import Words
 
 LABELS = "doc_id long, toxic int"
@@ -78,6 +79,26 @@ def test_spans_point_at_the_offending_words_even_unseen_ones(spark, model):
     assert [row.predicted for row in scored] == [1, 0, 1, 1]
 
 
+def test_one_toxic_label_in_two_thousand_is_learned(spark):
+    words = ", ".join(f"'w' || pmod(xxhash64(id, {place}), 500)" for place in range(12))
+    text = f"concat_ws(' ', {words}, if(id % 2000 = 0, 'wretchx', NULL), 'end') AS text"
+    corpus = spark.range(400_000).selectExpr("id AS doc_id", text, "int(id % 2000 = 0) AS toxic")
+    learned = fit_toxicity_model(corpus, corpus.where("doc_id < 200000"))
+    scored = score_toxicity(corpus.where("doc_id >= 200000 AND doc_id % 100 = 0"), learned).collect()
+    assert len(scored) == 2000 and all(row.predicted == (row.doc_id % 2000 == 0) for row in scored)
+
+
+def test_marked_spans_follow_their_words_into_the_passages_of_long_texts(spark):
+    pieces = [[prose(6, 100 * number + place) for place in range(60)] for number in range(40)]
+    rows = [(number, (" wretchx " if number % 2 else " ").join(own)) for number, own in enumerate(pieces)]
+    marks = [(doc_id, *found.span()) for doc_id, text in rows for found in re.finditer("wretchx", text)]
+    labels = frame(spark, [(number, number % 2) for number in range(40)], LABELS)
+    training = ToxicityTraining(text_bytes=900)
+    learned = fit_toxicity_model(documents(spark, rows), labels, training, frame(spark, marks, SPANS))
+    scored = score_toxicity(documents(spark, [(1, f"bade wretchx {prose(200, 7)}")]), learned).first()
+    assert [span[:2] for span in scored.spans] == [(5, 12)]
+
+
 def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     # A made-up insult. The signature is in toxic documents only, so their labels alone would make it a cue.
     phrase, rows, marks = "soggy turnip", [], []
@@ -118,5 +139,6 @@ def test_odd_rows_are_harmless(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)], [(1, 1), (2, 0)]])
 def test_too_little_to_learn_from(spark, labels):
     corpus = documents(spark, [(1, "some words"), (2, "other text")])
-    scored = score_toxicity(corpus, fit_toxicity_model(corpus, frame(spark, labels, LABELS)))
+    with pytest.warns(UserWarning, match="flag nothing"):
+        scored = score_toxicity(corpus, fit_toxicity_model(corpus, frame(spark, labels, LABELS)))
     assert [(row.predicted, row.spans) for row in scored.collect()] == [(0, [])] * 2

@@ -1,13 +1,15 @@
 """DataFrame steps that several text operators share."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.rows import evaluated_once
+from tickloom.sources.files import Folder
 from tickloom.sources.scratch import run_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,6 +31,15 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table of that name in a folder. Only if it is not there yet is it computed, and it appears whole."""
+    table, pending = Folder(spark, f"{folder}/{name}"), f"{folder}/_pending-{uuid.uuid4().hex}"
+    if not table.exists():
+        compute().write.options(**_BULKY_ROWS).parquet(pending)
+        Folder(spark, pending).move_to(table)
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
     """A small table that is part of the plan, so that reading it starts no Python worker."""
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))

@@ -29,10 +29,14 @@ _MULTIPLIER = np.uint32(0x9E3779B9)
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """How a model is fitted. It sees at most ``max_documents`` whole texts, of ``max_bytes`` in all."""
+    """How a model is fitted. It sees at most ``max_documents`` texts, of ``max_bytes`` in all, from every language.
+
+    A text of more than ``text_bytes`` is represented by passages from all over it.
+    """
 
     max_documents: int = 4000
     max_bytes: int = 12 * 2**20
+    text_bytes: int = 256 * 2**10
     dimensions: int = 16
     steps_per_language: int = 150
     batch_size: int = 64
@@ -83,7 +87,7 @@ def fit_language_model(documents: DataFrame, training: LanguageTraining = Langua
     Every fifth document of a language is kept out of the descent and calibrates the scores and the rejection.
     """
     sample = labelled_sample(documents, documents, "lang", training.max_documents, balanced=True)
-    sample = collect_texts(sample.where(F.col("text").rlike(r"\p{L}")), training.max_bytes)
+    sample = collect_texts(sample.where(F.col("text").rlike(r"\p{L}")), training.max_bytes, training.text_bytes)
     if not len(sample):
         return None
     languages, classes = np.unique(sample["label"].to_pylist(), return_inverse=True)
@@ -106,7 +110,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
     Only the text is read, and all of it. A null or empty text, one without a letter, and any text if there is no model,
     is ``und`` with score 0 and is rejected. Equal scores go to the first language in alphabetical order. Repeated rows
-    are answered as often as they occur, and other columns are ignored.
+    are answered as often as they occur, an empty table gives no rows, and other columns are ignored.
     """
     answer = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     if model is not None:

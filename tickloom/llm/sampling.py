@@ -9,47 +9,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import whole_text
+from tickloom.llm.frames import literal_table
 from tickloom.sources.scratch import materialize, temporary_checkpoints
 
 MAX_CLASSES = 1000
 
-_LARGEST_SHARE = 1 / 8
+_PASSAGES = 16
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, max_rows: int, balanced: bool = False
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int, balanced: bool = False, least_share: float = 0.0
 ) -> DataFrame:
-    """At most ``max_rows`` distinct rows of ``(doc_id, priority, label, text)``, for documents that have a label.
+    """At most ``max_rows`` distinct rows of ``(doc_id, priority, label, class_rows, text)`` that have a label.
 
-    Every label keeps its share of the rows, or gets an equal one, as far as its rows go, if ``balanced``. Rows with a
-    null id or label teach nothing. A document with contradicting labels appears with each.
+    Every label keeps its share of the rows, but gets about ``least_share`` however rare it is; or it gets an equal one,
+    if ``balanced``. Either holds as far as its ``class_rows`` go. Rows with a null id or label teach nothing. A
+    document with contradicting labels appears with each.
     """
     labels = labels.select("doc_id", F.col(label).alias("label")).dropna()
     counts = dict(labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
-    population = F.lit(sum(counts.values()))
-    if balanced and counts:
-        population = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("label")]
+    class_rows = population = F.lit(sum(counts.values()))
+    if counts:
+        class_rows = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("label")]
+    if balanced or least_share:
+        population = class_rows if balanced else F.least(population, class_rows / least_share)
 
     # A row's priority is about its rank within its population, so few rows pass the filter however many there are.
     priority = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52 * population
     eligible = labels.withColumn("priority", priority).where(F.col("priority") <= 2 * max_rows).distinct()
     chosen = eligible.orderBy("priority", "doc_id", "label").limit(max_rows)
     rows = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return rows.groupBy("doc_id", "priority", "label").agg(F.min("text").alias("text"))
+    return rows.groupBy("doc_id", "priority", "label").agg(class_rows.alias("class_rows"), F.min("text").alias("text"))
 
 
-def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of a sample with their whole texts, in order of priority, as far as they fit in ``max_bytes``.
+def collect_texts(sample: DataFrame, max_bytes: int, text_bytes: int | None = None) -> pa.Table:
+    """The rows of a sample in order of priority, as far as their texts fit in ``max_bytes``.
 
-    The choice is made on sizes alone, so only the texts that are taken ever leave their tasks. A text of more than an
-    eighth of ``max_bytes`` is passed over, as a few of those would crowd out all the others.
+    Half of that is first shared equally among the labels, so none is left out for the length of its texts. A text of
+    more than half a label's share, or than ``text_bytes``, is represented by passages from all over it: the first
+    ``width`` of every ``stride`` characters, joined by blanks. Only the texts that are taken leave their tasks.
     """
-    size = F.octet_length("text")
     with temporary_checkpoints():
-        eligible = materialize(sample.where(size <= max_bytes * _LARGEST_SHARE))
-        sizes = eligible.groupBy("priority").agg(F.sum(size).alias("size")).toArrow().sort_by("priority")
-        left_over = sizes["priority"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
-        taken = eligible.where(F.col("priority") < float(left_over.min(initial=np.inf))).toArrow()
-    return taken.sort_by([(name, "ascending") for name in ("priority", "label", "text")])
+        stored = materialize(sample)
+        share = max_bytes // (2 * max(stored.select("label").distinct().count(), 1))
+        fitting = _excerpts(stored, min(share // 2, text_bytes or share))
+        sizes = fitting.select("priority", "label", F.octet_length("text").alias("size")).toArrow().sort_by("priority")
+        taken = sizes.select(["priority"]).filter(_fit_within(sizes, share, max_bytes)).to_pylist()
+        wanted = F.broadcast(literal_table(sample.sparkSession, taken, "priority: double"))
+        rows = fitting.join(wanted, "priority", "left_semi").toArrow()
+    return rows.sort_by([(name, "ascending") for name in ("priority", "label", "text")])
+
+
+def place_in_excerpt(places: np.ndarray, strides: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Where characters of whole texts are in what ``collect_texts`` kept. One left out is at a passage's end."""
+    passage, offset = np.divmod(places, strides)
+    return passage * (widths + 1) + np.minimum(offset, widths)
+
+
+def _excerpts(rows: DataFrame, limit: int) -> DataFrame:
+    text, stride, width = F.col("text"), F.col("stride"), F.col("width")
+    is_long, length = F.octet_length(text) > limit, F.length(text).cast("long")
+    spaced = rows.withColumn("stride", F.when(is_long, F.floor(length / _PASSAGES)).otherwise(length) + 1)
+    narrowed = F.greatest(F.floor(stride * limit / F.octet_length(text)) - 1, F.lit(1))
+    passages = F.concat_ws(" ", *(F.substring(text, number * stride + 1, width) for number in range(_PASSAGES)))
+    measured = spaced.withColumn("width", F.when(is_long, narrowed).otherwise(stride))
+    return measured.withColumn("text", F.when(is_long, passages).otherwise(text))
+
+
+def _fit_within(sizes: pa.Table, share: int, max_bytes: int) -> np.ndarray:
+    """Which rows to take: each label's first up to its ``share``, and then the first of all the others."""
+    size, labels = sizes["size"].to_numpy(), sizes["label"].combine_chunks().dictionary_encode()
+    is_assured, codes = np.zeros(len(size), bool), labels.indices.to_numpy()
+    for code in range(len(labels.dictionary)):
+        is_assured[codes == code] = np.cumsum(size[codes == code]) <= share
+    return is_assured | (np.cumsum(size * ~is_assured) <= max_bytes - size[is_assured].sum())

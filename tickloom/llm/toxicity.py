@@ -8,6 +8,7 @@ words is built in, so any language can be learned.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.calibration import fit_logistic, sigmoid
 from tickloom.llm.crf import Crf, fit_crf
-from tickloom.llm.sampling import collect_texts, labelled_sample
+from tickloom.llm.sampling import collect_texts, labelled_sample, place_in_excerpt
 from tickloom.llm.words import (
     MULTIPLIER,
     Words,
@@ -38,10 +39,16 @@ _SPAN_TYPE = "struct<start: long, end: long, probability: double>"
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How a model is fitted. It sees at most ``max_documents`` whole texts, of ``max_bytes`` in all."""
+    """How a model is fitted. It sees at most ``max_documents`` texts, of ``max_bytes`` in all.
+
+    However rare toxic labels are, they get about ``least_share`` of the sample; scores are calibrated to their true
+    rate. A text of more than ``text_bytes`` is represented by passages from all over it.
+    """
 
     max_documents: int = 6000
     max_bytes: int = 12 * 2**20
+    text_bytes: int = 512 * 2**10
+    least_share: float = 0.1
     max_cues: int = 500
     min_cue_precision: float = 0.6
     steps: int = 500
@@ -84,14 +91,16 @@ def fit_toxicity_model(
     and empty ones, and any part beyond the text, mark nothing.
 
     Near copies count once, so that their chance wording is not learned. A toxic document without a tagged word teaches
-    the field nothing. Without any tagged word, the model gives every text the same low score.
+    the field nothing. Without any tagged word there is a warning, and the model gives every text the same low score.
     """
-    sample = labelled_sample(documents, labels, "toxic", training.max_documents)
-    sample = collect_texts(sample if spans is None else _with_spans(sample, spans), training.max_bytes)
+    sample = labelled_sample(documents, labels, "toxic", training.max_documents, least_share=training.least_share)
+    sample = sample if spans is None else _with_spans(sample, spans)
+    sample = collect_texts(sample, training.max_bytes, training.text_bytes)
     texts = sample["text"].combine_chunks()
     texts = pa.concat_arrays([_plain(texts[chunk]) for chunk in chunks(texts)])
     is_novel = _is_novel(texts)
-    texts, is_toxic = texts.filter(is_novel), sample["label"].to_numpy()[is_novel] == 1
+    texts, sample = texts.filter(is_novel), sample.drop_columns("text").filter(is_novel)
+    is_toxic = sample["label"].to_numpy() == 1
 
     words = Words.of(texts)
     keys = _feature_keys(words)
@@ -99,7 +108,7 @@ def fit_toxicity_model(
         is_cue = _cue_words(words, keys, is_toxic, training)
         tags = is_cue[words.codes] & is_toxic[words.owners]
     else:
-        tags = _marked_words(texts, sample["spans"].combine_chunks().filter(is_novel)) & is_toxic[words.owners]
+        tags = _marked_words(texts, sample) & is_toxic[words.owners]
         is_cue = np.bincount(words.codes[tags], minlength=len(words.vocabulary)) > 0
     is_usable = ~is_toxic | (reduce_parts(tags, words.bounds) > 0)
     tagged, tags = words.select(np.flatnonzero(is_usable)), tags[is_usable[words.owners]]
@@ -110,9 +119,12 @@ def fit_toxicity_model(
 
     model = ToxicityModel(known, crf, np.array([-4.0, 0.0, 0.0]))
     if not is_cue.any():
+        warnings.warn("the labels single out no word, so the toxicity model will flag nothing", stacklevel=2)
         return model
     summaries = np.concatenate([_summaries(*model.tag(texts[chunk])) for chunk in chunks(texts)])
-    return ToxicityModel(known, crf, fit_logistic(summaries, is_toxic, np.ones(len(is_toxic)), ridge=0.1))
+    _, classes, sampled = np.unique(sample["label"].to_numpy(), return_inverse=True, return_counts=True)
+    stands_for = sample["class_rows"].to_numpy() / sampled[classes]
+    return ToxicityModel(known, crf, fit_logistic(summaries, is_toxic, stands_for / stands_for.min(), ridge=0.1))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,7 +132,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of words that are each more likely toxic than not, as code point offsets with the end excluded. Only
     the text is read, and all of it. A null text or one without words scores 0 and has no spans. Repeated rows are
-    scored as often as they occur, and other columns are ignored.
+    scored as often as they occur, an empty table gives no rows, and other columns are ignored.
     """
     verdict = per_text(model.predict, f"score double, spans array<{_SPAN_TYPE}>", "text")
     scored = documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -146,12 +158,15 @@ def _layout(plain_texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bounds_of(pc.utf8_length(plain_texts).to_numpy() + 1), edges[0::2], edges[1::2]
 
 
-def _marked_words(plain_texts: pa.Array, spans: pa.ListArray) -> np.ndarray:
+def _marked_words(plain_texts: pa.Array, sample: pa.Table) -> np.ndarray:
     """Whether each word is touched by one of its text's spans."""
     text_starts, word_starts, word_ends = _layout(plain_texts)
-    shift, marks = text_starts[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
-    firsts = np.searchsorted(word_ends, shift + marks.field("start").to_numpy(), side="right")
-    stops = np.searchsorted(word_starts, shift + marks.field("end").to_numpy())
+    spans = sample["spans"].combine_chunks()
+    owners = pc.list_parent_indices(spans).to_numpy()
+    spacing = [sample[name].to_numpy()[owners] for name in ("stride", "width")]
+    starts, ends = (place_in_excerpt(spans.flatten().field(name).to_numpy(), *spacing) for name in ("start", "end"))
+    firsts = np.searchsorted(word_ends, text_starts[owners] + starts, side="right")
+    stops = np.searchsorted(word_starts, text_starts[owners] + ends)
     opened, closed = (np.bincount(places, minlength=len(word_starts) + 1) for places in (firsts, stops))
     return np.cumsum(opened - closed)[:-1] > 0
 
