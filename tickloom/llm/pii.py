@@ -95,7 +95,10 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, iterations: in
 
 
 def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
-    """Per input row, ``doc_id`` and ``spans``. Repeated rows are all answered, and other columns are ignored."""
+    """Per input row, ``doc_id`` and the ``spans`` in its whole text, however long. A null or empty text has none.
+
+    Repeated rows are all answered, an empty table gives no rows, and other columns are ignored.
+    """
     return documents.select("doc_id", model.spans().alias("spans"))
 
 

@@ -42,7 +42,12 @@ _KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-".split
 # Words that announce a number which identifies a thing rather than a person.
 _IMPERSONAL_CUES = "build|checksum|commit|invoice|isbn|md5|order|release|section|serial|sha1|sha256|sku|version"
 
-_SECRET_CUES = "password|passwd|passwort|pwd|secret|token|key|bearer"
+# What stands in examples and settings where no secret does.
+_PLACEHOLDERS = "false hidden none null optional redacted required string true undefined".split()
+
+_PASSWORD_CUES = "password|passwd|passwort|passphrase|pwd"
+_SECRET_CUES = f"{_PASSWORD_CUES}|secret|token|key|bearer"
+_SECRET_NAME = rf"""(?i:{_SECRET_CUES})["']? ?"""
 
 Labeler = Callable[[Column], Column]
 
@@ -89,6 +94,22 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), carried) == 1
 
 
+def _is_ipv6(value: Column) -> Column:
+    groups = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
+    is_short = value.rlike(f"^{groups}*::{groups}*$") & value.rlike("^[0-9A-Fa-f]{4}(?<![A-Fa-f]{4})")
+    return value.rlike(f"^{groups}{{7}}$") | is_short
+
+
+def _looks_random(value: Column) -> Column:
+    """Whether a value is long enough for a secret, and has letters next to digits or symbols, or capitals within."""
+    return (F.length(value) >= 8) & value.rlike(r"\p{L}[0-9!#$%&*+/=@]|[0-9]\p{L}|\p{Ll}\p{Lu}")
+
+
+def _is_placeholder(value: Column) -> Column:
+    """Whether a value is a stock word, mere punctuation, a blank to fill in or the start of a call."""
+    return value.rlike(rf"""(?i)^\W*+{_any_of(_PLACEHOLDERS)}?\W*+$|^["']?(?:[<{{]|\$[{{(])|^[a-z_.]++[(\[]["')]""")
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. Only texts that match ``trigger`` are searched for its ``pattern``.
@@ -191,6 +212,30 @@ KINDS = (
         cues=_SECRET_CUES,
         gazetteer=lambda value: _vote(_starts_with(value, _KEY_PREFIXES) & (F.length(value) >= 20)),
     ),
+    Kind(
+        "secret_value",
+        trigger=f"[:=](?<={_SECRET_NAME}.)",
+        pattern=rf"""(?=\S)(?<=[:= ])(?<={_SECRET_NAME}[:=] {{0,3}})(?:"[^"\n]++"|'[^'\n]++'|[^\s:=]\S*+)""",
+        cues=_PASSWORD_CUES,
+        regex=lambda value: _vote(_looks_random(value), _is_placeholder(value)),
+        gazetteer=lambda value: _vote(_starts_with(value, _KEY_PREFIXES), _is_placeholder(value)),
+    ),
+    Kind(
+        "private_key",
+        trigger="-----BEGIN ",
+        pattern=r"-----BEGIN [A-Z ]{1,40}+-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}+-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
+        cues="key|private|secret",
+        regex=lambda value: _either_way(value.rlike("^-----BEGIN [A-Z ]*PRIVATE KEY")),
+    ),
+    Kind(
+        "ipv6",
+        trigger=":[0-9A-Fa-f]{0,4}+:",
+        pattern=r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?+[0-9A-Fa-f]{1,4}+){1,7}+(?![0-9A-Za-z])",
+        cues="ip|ipv|client|host",
+        regex=lambda value: _either_way(_is_ipv6(value)),
+        gazetteer=lambda value: _vote(against=~value.contains("::") & (F.length(value) <= 17)),
+    ),
     Kind(
         "name",
         trigger="",

@@ -89,7 +89,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     digest, everything = F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
-    return find_pii(documents, fit_pii_model(documents)).select("doc_id", *map(count, BASE_KINDS), digest, everything)
+    found = find_pii(documents, fit_pii_model(documents))
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, everything, F.size("spans").alias("n_spans"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
