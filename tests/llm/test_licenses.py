@@ -1,9 +1,20 @@
+import re
+
+import numpy as np
 import pytest
 
 from tests.compare import data_dir
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tickloom.llm.frames import read_table
-from tickloom.llm.licenses import find_license_notices, fit_license_model, scan_licenses
+from tickloom.llm.licenses import (
+    PARAGRAPH_BREAK,
+    find_license_notices,
+    fit_license_model,
+    normal_words,
+    scan_licenses,
+    template_pattern,
+    word_ngrams,
+)
 from tickloom.llm.queries import document_licenses
 
 # Made-up paragraphs, none of which is a template.
@@ -23,6 +34,34 @@ UNSEEN = {
     "All seats are reserved, and the rights of the general public are limited.": "unknown",
     "Licensed under the Fictional Shared Source License.": "unknown",
 }
+NEAR_MISSES = {
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+    "License.": ["CC-BY-NC"],
+    "Slides licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License": ["CC-BY-NC"],
+    "This work is licensed under the Eclipse Public License, v. 2.0": ["EPL"],
+    "This work is licensed under the Netscape Public License, v. 1.1": [],
+    "This code is not licensed under the MIT License.": [],
+    "Our SDK is no longer released under the Apache License.": [],
+    "Lizenz mit Garantie: licensed under the Apache License.": ["Apache"],
+    "License: MIT": ["MIT"],
+    "License: GPL-3.0": ["GPL"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache"],
+    "Copyright 2030 Nobody. All rights reserved. Released under the BSD License.": ["BSD", "proprietary"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nConvey it under the GNU GPL.": ["LGPL", "GPL"],
+    "Released under the ISC License.\nReleased under the BSD License.": ["ISC", "BSD"],
+}
+
+
+def plainly_scored(model, text: str | None) -> list[tuple]:
+    notices, weights = [], np.array(model.weights)
+    for number, paragraph in enumerate(re.split(PARAGRAPH_BREAK, text or "")):
+        words = normal_words(paragraph)
+        if matches := re.findall(template_pattern(model.templates), " ".join(words)):
+            present = np.isin(model.ngrams, list(word_ngrams(words)))
+            chances = dict(zip(model.families, 1 / (1 + np.exp(-(weights @ present + model.intercepts)))))
+            confirmed = dict.fromkeys(map(model.templates.get, matches))
+            notices += [(number, family, chances[family]) for family in confirmed]
+    return [notice for notice in notices if notice[2] >= model.min_probability]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +74,21 @@ def test_unseen_wordings(spark, model):
     assert dict(zip(UNSEEN, (row.license for row in scanned))) == UNSEEN
 
 
+def test_similar_names_denials_and_several_notices(spark, model):
+    scanned = scan_licenses(documents(spark, enumerate(NEAR_MISSES)), model).orderBy("doc_id").collect()
+    expected = [([*families, "unknown"][0], sorted(families)) for families in NEAR_MISSES.values()]
+    assert [(row.license, row.licenses) for row in scanned] == expected
+    assert model.held_out_precision >= 0.9 and model.held_out_recall > 0.75
+
+
+def test_notices_equal_those_of_a_plain_scorer(spark, model):
+    stored = read_table(spark, data_dir("sf0.001"), "documents").collect()
+    rows = list(enumerate([*UNSEEN, *NEAR_MISSES, *(row.text for row in stored)]))
+    expected = {(doc_id, *notice[:2]): notice[2] for doc_id, text in rows for notice in plainly_scored(model, text)}
+    found = find_license_notices(documents(spark, rows), model).collect()
+    assert {row[:3]: row.probability for row in found} == pytest.approx(expected)
+
+
 def test_job_finds_exactly_the_notices_in_the_documents(spark):
     folder = data_dir("sf0.01")
     marks = {"MIT L": "MIT", "Apache L": "Apache", "GNU G": "GPL", "CC BY-NC": "CC-BY-NC", "rights res": "proprietary"}

@@ -1,77 +1,181 @@
-"""Short standard notices of common licence families, from which the classifier learns and against which it checks."""
+"""How licences are named, granted and merely mentioned: what the classifier learns from, and what confirms it."""
 
 UNKNOWN = "unknown"
 
 # The names that each family goes by.
-_NAMES = {
-    "MIT": ["the MIT License", "the Expat License"],
-    "Apache": ["the Apache License", "the Apache License, Version 2.0", "the Apache Software License"],
-    "BSD": ["the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"],
+NAMES = {
+    "MIT": ["the MIT License", "the MIT licence", "the Expat License", "an MIT-style license"],
+    "ISC": ["the ISC License"],
+    "Apache": ["the Apache License", "the Apache License, Version 2.0", "the Apache Software License", "Apache 2.0"],
+    "BSD": ["the BSD License", "the BSD 3-Clause License", "the Simplified BSD licence", "a BSD-style license"],
+    "Artistic": ["the Artistic License", "the Artistic License 2.0"],
     "MPL": ["the Mozilla Public License", "the Mozilla Public License, v. 2.0", "the MPL"],
-    "GPL": ["the GNU General Public License", "the GNU General Public License, version 3", "the GNU GPL", "GPLv2"],
-    "LGPL": ["the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL"],
-    "AGPL": ["the GNU Affero General Public License", "the GNU AGPL"],
-    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "EPL": ["the Eclipse Public License", "the Eclipse Public License v1.0", "the EPL"],
+    "GPL": ["the GNU General Public License", "the GNU General Public Licence v3", "the GNU GPL", "GPLv2", "GPLv3"],
+    "LGPL": ["the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL", "LGPLv3"],
+    "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "AGPLv3"],
+    "GFDL": ["the GNU Free Documentation License", "the GNU FDL", "the GFDL"],
+    "CC-BY": ["CC BY 4.0", "a CC BY license", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 3.0 Unported License"],
+    "CC-BY-ND": [
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "the Creative Commons Attribution-NoDerivs License",
+    ],
     "CC-BY-NC": [
         "CC BY-NC 4.0",
         "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 3.0",
+        "a CC BY-NC-ND licence",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "the Creative Commons Attribution-NonCommercial-ShareAlike License",
+        "a Creative Commons Attribution-Non-Commercial-NoDerivs 3.0 Unported License",
+    ],
+    "public-domain": ["CC0 1.0 Universal", "CC0", "the Unlicense"],
+    # Licences outside these families, so that a family is not guessed from a likeness of names.
+    UNKNOWN: [
+        "the European Union Public Licence",
+        "the Common Development and Distribution License, Version 1.0",
+        "the Microsoft Public License",
+        "the Server Side Public License, v. 1",
+        "the Business Source License 1.1",
+        "the Boost Software License",
+        "the SIL Open Font License",
+        "the Open Data Commons Attribution License",
+        "a commercial license",
+        "one or more contributor license agreements",
     ],
-    "public-domain": ["CC0 1.0 Universal", "the Unlicense"],
 }
 
-# The usual ways of announcing a licence by name.
-_LEAD_INS = ["Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of"]
-
 # SPDX short identifiers.
-_IDENTIFIERS = {
+IDENTIFIERS = {
     "MIT": ["MIT"],
+    "ISC": ["ISC"],
     "Apache": ["Apache-2.0"],
-    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "BSD": ["BSD", "BSD-3-Clause"],
+    "Artistic": ["Artistic-2.0"],
     "MPL": ["MPL-2.0"],
-    "GPL": ["GPL-2.0", "GPL-3.0"],
-    "LGPL": ["LGPL-2.1", "LGPL-3.0"],
-    "AGPL": ["AGPL-3.0"],
+    "EPL": ["EPL-2.0"],
+    "GPL": ["GPL-2.0", "GPL-3.0-only", "GPL-2.0-or-later"],
+    "LGPL": ["LGPL-2.1", "LGPL-3.0-or-later"],
+    "AGPL": ["AGPL-3.0", "AGPL-3.0-only"],
+    "GFDL": ["GFDL-1.3"],
+    "CC-BY": ["CC-BY-4.0"],
+    "CC-BY-SA": ["CC-BY-SA-4.0"],
+    "CC-BY-ND": ["CC-BY-ND-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0", "CC-BY-NC-ND-4.0"],
     "public-domain": ["CC0-1.0", "Unlicense"],
+    UNKNOWN: ["EUPL-1.2", "CDDL-1.0", "Zlib", "BUSL-1.1", "other"],
 }
 
-# Telling sentences of the licences themselves, and of notices that grant nothing.
-_SENTENCES = {
-    "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
-    ],
-    "Apache": ["You may not use this file except in compliance with the License. You may obtain a copy of the License"],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
+# The words, in order, that tell each family apart. 0 stands for any number. "mit" is also a German word.
+TEMPLATES = {
+    "MIT": "mit license, mit licence, mit licensed, mit style, license mit, licence mit, identifier mit, under mit, "
+    "or mit, and mit, expat license",
+    "ISC": "isc",
+    "Apache": "apache license, apache licence, apache software license, apache 0",
+    "BSD": "bsd",
+    "Artistic": "artistic license, artistic 0",
+    "MPL": "mozilla public, mpl",
+    "EPL": "eclipse public, epl",
+    "GPL": "gnu general public, gpl, gplv2, gplv3",
+    "LGPL": "lesser general public, library general public, lesser gpl, lgpl, lgplv2, lgplv3",
+    "AGPL": "affero general public, affero gpl, agpl, agplv3",
+    "GFDL": "gnu free documentation, gnu fdl, gfdl",
+    "CC-BY": "cc by, creative commons attribution",
+    "CC-BY-SA": "cc by sa, creative commons attribution sharealike, creative commons attribution share alike",
+    "CC-BY-ND": "cc by nd, creative commons attribution noderivatives, creative commons attribution noderivs, "
+    "creative commons attribution no derivatives",
+    "CC-BY-NC": "cc by nc, creative commons attribution noncommercial, creative commons attribution non commercial",
+    "public-domain": "cc0, unlicense, into the public domain, to the public domain",
+}
+
+# Telling sentences of the licences themselves, and of notices that grant nothing. Each is a template as well.
+SENTENCES = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "public-domain": [
         "This is free and unencumbered software released into the public domain",
         "This work has been dedicated to the public domain",
     ],
     "proprietary": [
         "All rights reserved",
-        "Copyright. All rights reserved",
         "Alle Rechte vorbehalten",
         "Tous droits réservés",
         "Todos los derechos reservados",
-        "No part of this publication may be reproduced without the prior written permission of the publisher",
-        "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited",
+        "No part of this publication may be reproduced",
+        "Unauthorized copying of this file",
+        "Proprietary and confidential",
     ],
 }
 
-# The header that the GNU licences share, around their name.
-_GNU_HEADER = (
+# What a notice speaks of, its verbs, and the words that turn them into a denial.
+SUBJECTS = ["This work", "This project", "This code", "This software", "The library", "The content", "Our data", "It"]
+_VERBS = ["licensed under", "released under", "published under", "distributed under the terms of", "available under"]
+_VERBS += ["made available under", "provided under", "governed by", "covered by", "subject to"]
+_DENIALS = ["is not", "was not", "is no longer", "was never", "isn't"]
+
+# Usual ways of putting a work under a licence by its name. The last three are the headings of licences.
+GRANTS = [
+    *(f"{{subject}} {copula} {verb} {{}}" for copula in ("is", "was") for verb in _VERBS),
+    "Licensed under {}",
+    "Released under {}",
+    "Published under {}",
+    "Distributed under {}. See LICENSE for more information",
+    "Distributed under the terms of {}",
+    "This project is licensed under the terms of {}",
+    "The code in this repository is released under {}",
+    "Text is available under {}; additional terms may apply",
+    "Except where otherwise noted, content on this site is licensed under {}",
+    "Unless stated otherwise, all images are provided under {}",
+    "The author has published this book under {}, so you are free to share it",
+    "This is an open access article distributed under the terms of {}",
+    "The data is provided under the terms and conditions of {}",
+    "Use of this source code is governed by {} that can be found in the LICENSE file",
+    "Your use of this material is governed by {}",
+    "This Source Code Form is subject to the terms of {}",
+    "The contents of this file are subject to {}",
+    "All files in this directory are covered by {}",
+    "This program and the accompanying materials are made available under the terms of {}",
+    "Licensed under {}; you may not use this file except in compliance with the License",
+    "You may use, distribute and modify this code under the terms of {}",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of {}",
     "This program is free software: you can redistribute it and/or modify it under the terms of {} as published by "
-    "the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-)
+    "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "{} Version 2, June 1991",
+    "{} Version 1.0",
+    "{}",
+]
+
+# Ways of granting two at once, and of tagging a file by one identifier or two.
+DOUBLE_GRANTS = ["Dual licensed under {} and {}", "Licensed under either {} or {}", "Released under {} or {}"]
+TAGS = ["SPDX-License-Identifier: {}", "License: {}", "Licence: {}", "Licensed under {}", "{} licensed"]
+DOUBLE_TAGS = ["SPDX-License-Identifier: {} OR {}", "SPDX-License-Identifier: {} AND {}", "License: {} or {}"]
+
+# Made-up sentences that name a licence without granting it.
+MENTIONS = [
+    *(f"{{subject}} {denial} {verb} {{}}" for denial in _DENIALS for verb in _VERBS),
+    "It is compatible with {}",
+    "Our terms are not compatible with {}",
+    "Unlike {}, it has no patent clause",
+    "This license, unlike {}, forbids resale",
+    "What is the difference between {} and other licenses?",
+    "What does {} allow, and which should I choose?",
+    "This article explains {} and its history",
+    "The talk explains why companies avoid {}",
+    "If you want that, use {} instead of this License",
+    "We recommend {} instead",
+    "You may link or combine it with a work licensed under {}",
+    "Can I combine my code with a library under {}?",
+    "Critics of {} call it too strict",
+    "A court upheld {} last year",
+    "Many lawyers have read {} and disagree about it",
+    "He wrote {} with two colleagues",
+    "The book compares {} with the alternatives",
+    "Nobody in the room had heard of {}",
+]
 
-# Made-up sentences that use the vocabulary of notices without being one.
+# Made-up sentences that use the vocabulary of notices without being one, and words that often surround a notice.
 COUNTEREXAMPLES = [
     "She renewed her driving license at the public office",
     "Researchers at MIT released a new study of the work",
@@ -83,13 +187,18 @@ COUNTEREXAMPLES = [
     "He is a licensed pilot under the age of thirty",
     "Version 2.0 of the software was released under great pressure",
     "The public library has a free copy of this publication",
+    "The server runs on BSD and Linux",
+    "The club won the EPL this season",
+    "The letters were leaked into the public domain by a clerk",
+    "The film takes some artistic license with the facts",
+]
+SURROUNDINGS = [
+    "Copyright (c) 2020 The Authors",
+    "Copyright 2004-2019 Example Inc. and contributors",
+    "See the file COPYING for details",
+    "provided that the following conditions are met",
+    "You may obtain a copy of the License at https://example.org/licenses",
+    "version 3",
+    "v. 2.0",
+    "Photo by a friend",
 ]
-
-
-def standard_notices() -> list[tuple[str, str]]:
-    """``(family, text)`` of every built-in notice."""
-    named = [(family, f"{lead} {name}") for family, names in _NAMES.items() for name in names for lead in _LEAD_INS]
-    tagged = [(family, f"SPDX-License-Identifier: {tag}") for family, tags in _IDENTIFIERS.items() for tag in tags]
-    quoted = [(family, sentence) for family, sentences in _SENTENCES.items() for sentence in sentences]
-    headers = [(family, _GNU_HEADER.format(_NAMES[family][0])) for family in ("GPL", "LGPL", "AGPL")]
-    return named + tagged + quoted + headers

@@ -1,25 +1,28 @@
 """Licence notices, found by a sparse word n-gram logistic regression on paragraphs, with DataFrame functions only.
 
-Each paragraph gets a calibrated probability for every family and for "unknown". A prediction stands only if the
-paragraph also contains most of one of that family's templates.
+Each family is weighed against an unknown class, which has learned other licences, denials and mere mentions, so a
+paragraph can grant several families or none. A prediction stands only if one of that family's templates confirms it:
+its distinguishing words, in order, and not as the beginning of a longer template.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.calibration import acceptance_threshold, log_loss, softmax
-from tickloom.llm.expressions import plain_words, row_key, whole_text
+from tickloom.llm import license_texts as texts
+from tickloom.llm.calibration import acceptance_threshold, fit_logistic, sigmoid
+from tickloom.llm.expressions import constant, plain_words, row_key, whole_text
 from tickloom.llm.frames import literal_table
-from tickloom.llm.license_texts import COUNTEREXAMPLES, UNKNOWN, standard_notices
+from tickloom.llm.license_texts import UNKNOWN
+from tickloom.llm.words import bounds_of
 from tickloom.operators.rows import evaluated_once
 
 MAX_TEMPLATES = 2000
@@ -28,78 +31,95 @@ MAX_TEMPLATES = 2000
 _FUNCTION_WORDS = set("a and any are as at be been by can has in is it may no not of or that the this to with".split())
 
 # A paragraph ends at a blank line, or at a line that ends a sentence. Other line breaks are mere wrapping.
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
+PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
+
+_OPENING = "^"
+_FOLDS = 3
+
+
+class _Example(NamedTuple):
+    """A paragraph, the families that it grants, and the number of its wording, by which it is held out."""
+
+    text: str
+    families: set[str]
+    wording: int | None
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``weights[k][f]`` is the weight of ``ngrams[f]`` for ``families[k]``, and ``templates[k]`` are lists of such f.
+    """``weights[k][f]`` is what ``ngrams[f]`` adds to the calibrated log-odds of ``families[k]`` against unknown.
 
-    The last family is "unknown". The weights are already divided by the calibrated temperature.
+    ``templates`` maps each template to its family. The last two fields were measured on wordings kept out of training.
     """
 
     families: list[str]
     ngrams: list[str]
     weights: list[list[float]]
     intercepts: list[float]
-    templates: list[list[list[int]]]
+    templates: dict[str, str]
     min_probability: float
-    min_containment: float = 0.75
+    held_out_precision: float | None = None
+    held_out_recall: float | None = None
 
 
 def fit_license_model(
-    notices: Sequence[tuple[str, str]] | None = None,
-    examples_per_family: int = 160,
-    precision: float = 0.97,
-    seed: int = 0,
+    notices: Sequence[tuple[str, str]] = (), precision: float = 0.9, steps: int = 70, seed: int = 0
 ) -> LicenseModel:
-    """Fit on at most ``MAX_TEMPLATES`` labelled ``(family, text)`` templates, by default the built-in ones.
+    """Fit on the built-in names and wordings, and on up to ``MAX_TEMPLATES`` more ``(family, telling words)``.
 
-    Examples are templates with words left out and stray words added. Those of the unknown class are stray words alone
-    and sentences that merely sound like notices. A fifth of all is held out to calibrate the probabilities, and
-    the least of them that gives the wanted ``precision``. A paragraph below that is unknown too.
+    Every wording is kept out of one of three trial fits. Their answers on it calibrate the probabilities, and give the
+    least probability, from 0.5 up, at which confirmed predictions reach ``precision``. The final fit sees all wordings.
     """
-    notices = standard_notices() if notices is None else notices
-    if not 0 < len(notices) <= MAX_TEMPLATES:
-        raise ValueError(f"expected 1 to {MAX_TEMPLATES} templates, got {len(notices)}")
-    families = [*sorted({family for family, _ in notices}), UNKNOWN]
-    texts = [[_words(text) for family, text in notices if family == wanted] for wanted in families[:-1]]
-    ngrams = sorted({ngram for own in texts for words in own for ngram in _ngrams(words)})
+    if len(notices) > MAX_TEMPLATES or not all(normal_words(text) for _, text in notices):
+        raise ValueError(f"expected at most {MAX_TEMPLATES} notices, each with words")
+    sentences = [*_listed(texts.SENTENCES), *notices]
+    templates = {template: family for family, own in texts.TEMPLATES.items() for template in own.split(", ")}
+    templates |= {" ".join(normal_words(text)): family for family, text in sentences}
+    families, examples = sorted(set(templates.values())), _examples(sentences, np.random.default_rng(seed))
+
+    spelled = [normal_words(example.text) for example in examples]
+    ngrams = sorted(set().union(*map(word_ngrams, spelled)))
     numbers = {ngram: number for number, ngram in enumerate(ngrams)}
-    templates = [[sorted(numbers[ngram] for ngram in _ngrams(words)) for words in own] for own in texts]
-
-    random = np.random.default_rng(seed)
-    sources = [*texts, [*map(_words, COUNTEREXAMPLES), *[[]] * len(COUNTEREXAMPLES)]]
-    classes = np.repeat([*range(len(families)), len(families) - 1, len(families) - 1], examples_per_family)
-    strays = [number for ngram, number in numbers.items() if " " not in ngram]
-    features = np.zeros((len(classes), len(ngrams)), np.float32)
-    for row, family in zip(features, classes):
-        words = sources[family][random.integers(len(sources[family]))]
-        row[[numbers[ngram] for ngram in _ngrams(_worn(words, random)) if ngram in numbers]] = 1
-        row[random.choice(strays, random.geometric(0.25) - 1)] = 1
-
-    is_held_out = np.arange(len(classes)) % 5 == 0
-    weights, intercepts = _fit_softmax(features[~is_held_out], classes[~is_held_out], len(families))
-    logits, truth = features[is_held_out] @ weights + intercepts, classes[is_held_out]
-    scale = min(np.geomspace(0.25, 4, 33), key=lambda factor: log_loss(logits * factor, truth))
-    threshold = acceptance_threshold(softmax(logits * scale).max(axis=1), logits.argmax(axis=1) == truth, precision)
-    scaled = [(values * scale).round(4).tolist() for values in (weights.T, intercepts)]
-    return LicenseModel(families, ngrams, *scaled, [*templates, []], threshold)
+    rows = [[*sorted(map(numbers.get, word_ngrams(words))), len(ngrams)] for words in spelled]
+    targets = np.array([[family in example.families for family in families] for example in examples])
+    pattern = re.compile(template_pattern(templates))
+    found = ({templates[match] for match in pattern.findall(" ".join(words))} for words in spelled)
+    is_confirmed = np.array([[family in own for family in families] for own in found])
+
+    folds = np.array([-1 if example.wording is None else example.wording % _FOLDS for example in examples])
+    held_out = np.zeros(targets.shape)
+    for fold in range(_FOLDS):
+        held_out[folds == fold] = _fit_sparse(rows, targets, is_confirmed, folds != fold, steps)[1][folds == fold]
+    is_judged = is_confirmed & (folds >= 0)[:, None]
+    logits, truth = held_out[is_judged], targets[is_judged]
+    shift, scale = fit_logistic(logits[:, None], truth, np.ones(len(truth)), ridge=1.0)
+    chances = sigmoid(shift + scale * logits)
+    threshold = max(acceptance_threshold(chances, truth, precision), 0.5)
+    hits, accepted = int(truth[chances >= threshold].sum()), int((chances >= threshold).sum())
+    measured = hits / max(accepted, 1), hits / int(targets[folds >= 0].sum())
+
+    weights = scale * _fit_sparse(rows, targets, is_confirmed, np.ones(len(rows), bool), steps)[0]
+    stored = weights[:-1].T.round(4).tolist(), (weights[-1] + shift).round(4).tolist()
+    return LicenseModel(families, ngrams, *stored, templates, threshold, *measured)
 
 
 def find_license_notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """Every confirmed notice: ``doc_id, paragraph`` (from 0), ``license, probability`` and ``containment``."""
-    return _notices(documents, model).select("key.doc_id", "paragraph", "license", "probability", "containment")
+    """Every confirmed notice: ``doc_id, paragraph`` (from 0), ``license, probability`` and the ``template`` found."""
+    return _notices(documents, model).select("key.doc_id", "paragraph", "license", "probability", "template")
 
 
 def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per input row: ``doc_id``, its likeliest notice's ``license, probability, containment``, and all ``licenses``.
+    """Per input row: ``doc_id``, its leading notice's ``license, probability, template``, and all its ``licenses``.
+
+    The first grant in the text leads, however likely later ones are, as a licence's own text goes on to name others.
+    "All rights reserved" leads only where nothing is granted.
 
-    A text without a confirmed notice, such as a null or empty one, is ``unknown`` with null figures and no licences.
-    Of equally likely notices the first counts. Each row is judged by its own text, even if its id is null or repeated.
-    Other columns are ignored.
+    Texts of any length are read whole. One without a confirmed notice, such as a null or empty one, is ``unknown`` with
+    nulls and no licences. Each row is judged by its own text, even if its id is null or repeated. An empty table gives
+    no rows, and other columns are ignored.
     """
-    best = F.max(F.struct("probability", -F.col("paragraph"), "license", "containment")).alias("best")
+    precedence = F.col("license") == "proprietary", "paragraph", "place"
+    best = F.min(F.struct(*precedence, "license", "probability", "template")).alias("best")
     found = _notices(documents, model).groupBy("key").agg(best, F.sort_array(F.collect_set("license")).alias("all"))
     return (
         documents.select(row_key())
@@ -108,75 +128,128 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
             "key.doc_id",
             F.coalesce("best.license", F.lit(UNKNOWN)).alias("license"),
             "best.probability",
-            "best.containment",
+            "best.template",
             F.coalesce("all", F.array()).alias("licenses"),
         )
     )
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+def normal_words(text: str) -> list[str]:
+    """The runs of letters and digits in lower case, with 0 for every number."""
+    return [re.sub(r"^[0-9]+$", "0", word) for word in re.findall(r"[^\W_]+", text.lower())]
 
 
-def _ngrams(words: Sequence[str]) -> set[str]:
-    runs = [*zip(words), *pairwise(words)]
+def word_ngrams(words: Sequence[str]) -> set[str]:
+    """Words and pairs of them. A mark before the first word tells a heading from a name within a sentence."""
+    runs = [*zip(words), *pairwise([_OPENING, *words])]
     return {" ".join(run) for run in runs if not _FUNCTION_WORDS.issuperset(run)}
 
 
-def _worn(words: list[str], random: np.random.Generator) -> list[str]:
-    return [word for word, luck in zip(words, random.random(len(words))) if luck > 0.05]
-
-
-def _fit_softmax(features: np.ndarray, classes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Multinomial logistic regression with a light ridge penalty, by gradient descent with momentum."""
-    design = np.column_stack([features, np.ones(len(features), np.float32)])
-    targets = np.eye(count, dtype=np.float32)[classes]
-    weights, velocity = np.zeros((2, design.shape[1], count), np.float32)
-    for _ in range(120):
-        gradient = design.T @ (softmax(design @ weights) - targets) / len(design) + 1e-4 * weights
-        velocity = 0.9 * velocity - gradient
-        weights += 2 * velocity
-    return weights[:-1], weights[-1]
-
-
-def _constant(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def template_pattern(templates: Mapping[str, str]) -> str:
+    """A pattern for the longest template that starts at a word, among words that are joined by blanks."""
+    return f"(?<![^ ])(?:{'|'.join(sorted(templates, key=len, reverse=True))})(?![^ ])"
+
+
+def _listed(by_family: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
+    return [(family, text) for family, own in by_family.items() for text in own]
+
+
+def _examples(sentences: Sequence[tuple[str, str]], random: np.random.Generator) -> list[_Example]:
+    """Many names in each wording, and the sentences. Some are joined by what tends to stand beside a notice."""
+    names, tags = _listed(texts.NAMES), _listed(texts.IDENTIFIERS)
+    examples = [_Example(text, {family}, None) for family, text in sentences for _ in range(30)]
+    examples += [_Example(text, set(), None) for text in texts.COUNTEREXAMPLES for _ in range(10)]
+    for wordings, fillers in ((texts.GRANTS, names), (texts.TAGS, 4 * tags), (texts.MENTIONS, names)):
+        for number, wording in enumerate(wordings):
+            is_grant, is_heading = wordings is not texts.MENTIONS, wording.startswith("{}")
+            for place in random.permutation(len(fillers))[: None if is_heading else len(fillers) // 2]:
+                family, name = fillers[place]
+                text = wording.format(name, subject=random.choice(texts.SUBJECTS))
+                examples.append(_Example(text, {family} if is_grant else set(), number))
+    for wordings, fillers in ((texts.DOUBLE_GRANTS, names), (texts.DOUBLE_TAGS, tags)):
+        for number, wording in enumerate(wordings):
+            for chosen in random.integers(len(fillers), size=(150, 2)):
+                own_families, own_names = zip(*(fillers[place] for place in chosen))
+                examples.append(_Example(wording.format(*own_names), set(own_families), number))
+
+    extras = [*((UNKNOWN, text) for text in texts.SURROUNDINGS), ("proprietary", "All rights reserved")]
+    extras += [(UNKNOWN, "")] * len(extras)
+    beside = (extras[place] for place in random.integers(len(extras), size=len(examples)))
+    return [
+        _Example(f"{example.text.removeprefix('the ')} {text}", example.families | {family}, example.wording)
+        for example, (family, text) in zip(examples, beside)
+    ]
+
+
+def _fit_sparse(
+    rows: Sequence[list[int]], targets: np.ndarray, is_confirmed: np.ndarray, is_used: np.ndarray, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of each family less those of the unknown class, and all rows' log-odds, by descent with Adam.
+
+    A row lists its features, the last of which is the intercept. An error that a template would let through counts
+    far more than one that it would stop.
+    """
+    features, sizes = np.concatenate(rows), np.fromiter(map(len, rows), int)
+    by_feature = np.repeat(np.arange(len(rows)), sizes)[np.argsort(features, kind="stable")]
+    row_starts, feature_starts = bounds_of(sizes)[:-1], bounds_of(np.bincount(features))[:-1]
+    # What makes a grant is the same for all families, so it is cheaper to learn it in the unknown class.
+    ridge = np.append(np.full(targets.shape[1], 1.0), 0.03).astype(np.float32)[:, None]
+    stakes = (np.where(is_confirmed, 1.0, 0.02) * is_used[:, None]).T.astype(np.float32)
+    weights, momentum, energy = np.zeros((3, len(stakes) + 1, len(feature_starts)), np.float32)
+
+    def log_odds() -> np.ndarray:
+        return np.add.reduceat((weights[:-1] - weights[-1]).take(features, axis=1), row_starts, axis=1)
+
+    for step in range(1, steps + 1):
+        errors = stakes * (sigmoid(log_odds()) - targets.T)
+        pulls = np.add.reduceat(errors.take(by_feature, axis=1), feature_starts, axis=1)
+        gradient = np.vstack([pulls, -pulls.sum(axis=0)]) + ridge * weights
+        momentum += 0.2 * (gradient - momentum)
+        energy += 0.05 * (gradient**2 - energy)
+        weights -= 0.4 * (1 - step / (steps + 1)) * momentum / np.sqrt(energy + 1e-3)
+    return (weights[:-1] - weights[-1]).T.astype(float), log_odds().T
+
+
+def _paragraphs(documents: DataFrame, model: LicenseModel) -> DataFrame:
+    """The ``words`` and ``templates`` of each paragraph in which any prediction could be confirmed."""
+    paragraphs = evaluated_once(documents.select(row_key(), whole_text().alias("text")), "key")
+    paragraphs = paragraphs.select("key", F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    split = evaluated_once(paragraphs.select("key", "paragraph", plain_words().alias("words")), "words")
+    # Looking for one word of each template is far cheaper than looking for the templates.
+    needed = sorted({max(template.split(), key=len) for template in model.templates})
+    numbered = F.transform("words", lambda word: F.when(word.rlike("^[0-9]+$"), "0").otherwise(word))
+    likely = split.where(F.exists("words", lambda word: word.isin(needed))).withColumn("words", numbered)
+    found = F.regexp_extract_all(F.array_join("words", " "), F.lit(template_pattern(model.templates)), 0)
+    matched = evaluated_once(likely, "words").withColumn("templates", F.array_distinct(found))
+    return evaluated_once(matched, "templates").where(F.size("templates") > 0)
 
 
 def _features(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """The numbers of the model's n-grams in each paragraph that has any. The model's size bounds both join and set."""
-    paragraphs = evaluated_once(documents.select(row_key(), whole_text().alias("text")), "key")
-    paragraphs = paragraphs.select("key", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
-    split = evaluated_once(paragraphs.select("key", "paragraph", plain_words().alias("words")), "words")
-    words = split.select("*", F.posexplode_outer("words").alias("position", "word"))
+    """The numbers of the model's n-grams in those paragraphs. The model's size bounds both the join and the set."""
+    paragraph = ["key", "paragraph", "templates"]
+    marked = _paragraphs(documents, model).withColumn("words", F.array_prepend("words", _OPENING))
+    words = evaluated_once(marked, "words").select("*", F.posexplode_outer("words").alias("position", "word"))
     # A hash skips a null, so the last word of a paragraph merely counts twice.
     hashes = F.array(F.xxhash64("word"), F.xxhash64("word", F.get("words", F.col("position") + 1)))
-    ngrams = words.select("key", "paragraph", F.explode(hashes).alias("hash"))
+    ngrams = words.select(*paragraph, F.explode(hashes).alias("hash"))
 
     entries = [{"feature": number, "words": ngram.split()} for number, ngram in enumerate(model.ngrams)]
     vocabulary = literal_table(documents.sparkSession, entries, "feature: int, words: array<string>")
     vocabulary = vocabulary.select("feature", F.xxhash64(F.get("words", 0), F.get("words", 1)).alias("hash"))
     known = ngrams.join(F.broadcast(vocabulary), "hash")
-    return known.groupBy("key", "paragraph").agg(F.sort_array(F.collect_set("feature")).alias("features"))
+    return known.groupBy(*paragraph).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
 def _notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    features, logits, family = F.col("features"), F.col("logits"), F.col("family")
-
-    def logit(weights: Column, intercept: Column) -> Column:
-        return F.aggregate(features, intercept, lambda total, feature: total + weights[feature])
-
-    def contained(template: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(template, features)), F.size(template))
-
-    all_logits = F.zip_with(_constant(model.weights, "array<array<double>>"), F.lit(model.intercepts), logit)
-    scored = evaluated_once(_features(documents, model).withColumn("logits", all_logits), "logits")
-    odds = F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp(other - F.array_max(logits)))
-    likeliest = F.array_position(logits, F.array_max(logits)) - 1
-    predicted = scored.withColumns({"family": likeliest, "probability": 1 / odds})
-    predicted = predicted.where((family < len(model.families) - 1) & (F.col("probability") >= model.min_probability))
-
-    templates = _constant(model.templates, "array<array<array<int>>>")[family]
-    compared = predicted.withColumn("containment", F.array_max(F.transform(templates, contained)))
-    confirmed = evaluated_once(compared, "containment").where(F.col("containment") >= model.min_containment)
-    return confirmed.withColumn("license", F.lit(model.families)[family])
+    def family_of(template: Column) -> Column:
+        numbers = {text: model.families.index(family) for text, family in model.templates.items()}
+        return constant(numbers, "map<string, int>")[template]
+
+    family, weights = F.col("family"), constant(model.weights, "array<array<double>>")
+    named = _features(documents, model).withColumn("confirmed", F.transform("templates", family_of))
+    each = named.select("*", F.posexplode("confirmed").alias("place", "family"))
+    once = each.where(F.array_position("confirmed", family) == F.col("place") + 1)
+    log_odds = F.aggregate("features", F.lit(model.intercepts)[family], lambda total, own: total + weights[family][own])
+    template, name = F.get("templates", "place"), F.lit(model.families)[family]
+    scored = once.withColumns({"probability": 1 / (1 + F.exp(-log_odds)), "template": template, "license": name})
+    return evaluated_once(scored, "probability").where(F.col("probability") >= model.min_probability)
