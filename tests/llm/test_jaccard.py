@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import data_dir
 from tests.llm.corpus import documents, frame, in_order, invented_words, odd_rows, prose, substituted
-from tickloom.llm import jaccard
+from tickloom.llm import jaccard, shingle_sets
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import read_table
 from tickloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -65,7 +65,22 @@ def test_groups_equal_comparing_all_pairs_across_many_blocks(spark, width, thres
     assert in_order(near_duplicate_groups(documents(spark, rows), similarity)) == all_groups(rows, width, threshold)
 
 
-def test_every_link_between_different_texts_is_listed(spark):
+def test_relays_find_the_same_sets_with_messages_in_proportion_to_the_blocks(spark, monkeypatch):
+    corpus, answered, sent = documents(spark, drifting_copies(3)), shingle_sets._answered, []
+
+    def sets() -> list[tuple]:
+        return in_order(shingle_sets.shingle_sets(corpus, 4, Fraction(4, 5), block_bytes=4000))
+
+    direct = sets()
+    blocks = len({set_id >> 32 for set_id, *_ in direct})
+    monkeypatch.setattr(shingle_sets, "_FAN_OUT", 4)
+    monkeypatch.setattr(shingle_sets, "_answered", lambda *args: sent.append(args[0].count()) or answered(*args))
+    assert sets() == direct and blocks > 25
+    assert len(sent) == 3 and max(sent) < 5 * blocks
+
+
+def test_every_link_between_different_texts_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_CELLS", 8)
     words = [f"w{number}" for number in range(24)]
     on_the_threshold = [(500, " ".join(words)), (501, " ".join(words[:20])), (502, " ".join(words[5:]))]
     rows = drifting_copies(9) + on_the_threshold

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import skew_join
 from tickloom.llm.shingle_sets import HASH_BITS, shingle_sets, text_key
+from tickloom.operators.rows import spread
 from tickloom.sources.scratch import materialize
 
 _CELL = ["shingle", "component", "size", "reach"]
+_TILE_CELLS = 512
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
 
     A null or empty text is a group of its own. Repeated rows are answered as often as they occur, and rows that share
-    an id are each judged by their own text. A row with a null id links like any other but names no group. Other
-    columns are ignored.
+    an id are each judged by their own text. A row with a null id links like any other but names no group. Texts of
+    any length are compared whole, an empty table gives no rows, and other columns are ignored.
     """
     return _grouped(documents, similarity).select("doc_id", "n_shingles", "component_id")
 
@@ -168,13 +170,17 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     """All pairs of sets in different components that are within each other's reach at a common n-gram.
 
     Rows that the filters cannot tell apart form a cell. Cells are matched first, and only matching ones are expanded.
-    The smaller set of a pair is within its own reach, which few sets on the fringe of a large group are.
+    The smaller set of a pair is within its own reach, which few sets on the fringe of a large group are. The cells of
+    a frequent n-gram are dealt into tiles, so that many tasks share their matching.
     """
     cells = prefixes.select(*_CELL).distinct()
-    smaller = F.col("smaller")
-    anchors = cells.where(F.col("size") <= F.col("reach")).select("shingle", F.struct(*_CELL).alias("smaller"))
+    tiles = cells.groupBy("shingle").agg(F.ceil(F.count("*") / _TILE_CELLS).alias("tiles")).where("tiles > 1")
+    cells, smaller = skew_join(cells, tiles, ["shingle"], "left").fillna(1, ["tiles"]), F.col("smaller")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    anchors = cells.where("size <= reach").select("shingle", every_tile, F.struct(*_CELL).alias("smaller"))
+    tiled = spread(cells.select(*_CELL, F.pmod(F.xxhash64(*_CELL), "tiles").alias("tile")), ["shingle", "tile"])
     is_match = (F.col("component") != smaller["component"]) & (smaller["size"] <= F.col("size"))
-    matches = cells.join(anchors, "shingle").where(is_match & _within_reach(smaller))
+    matches = tiled.join(anchors, ["shingle", "tile"]).where(is_match & _within_reach(smaller))
     larger_sets = skew_join(matches, prefixes, _CELL).select(F.col("set_id").alias("partner"), "smaller.*")
     return _distinct_pairs(skew_join(larger_sets, prefixes, _CELL), "set_id", "partner")
 

@@ -2,7 +2,8 @@
 
 Texts are dealt into blocks of a few megabytes. Each block counts its own n-grams, so one that is everywhere travels
 once per block. The counts are added up in buckets of the hash range and go back to the blocks, in the order in which
-they came, as one byte each.
+they came, as one byte each. Among many blocks they travel by relays, each of which adds up what a bounded number of
+senders have for one range and splits that range further. So messages grow with the blocks, not with their square.
 
 Counting tells n-grams apart by their bucket and 32 more bits. A collision there can only make an n-gram seem more
 common than it is, and does so for all texts alike, so it never changes which sets overlap.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.llm.expressions import whole_text
 from tickloom.llm.frames import releasing_shuffles, staged
 from tickloom.llm.words import Words, as_objects, binary_parts, bounds_of, distinct
@@ -28,6 +31,10 @@ from tickloom.operators.rows import cogroup
 # An n-gram's place in the global order is a long: the octave of its frequency, above this many bits of its hash.
 HASH_BITS = 57
 
+# No block or relay exchanges messages with more than this many others.
+_FAN_OUT = 256
+_BLOCKS_PER_TASK = 16
+
 _COUNTS = "bucket long, block long, keys binary, counts binary"
 _OCTAVES = "block long, bucket long, octaves binary"
 _SETS = "set_id long, text_key binary, first_id long, size long, shared array<long>"
@@ -46,21 +53,49 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction, block_by
     """
     total_bytes = documents.agg(F.sum(F.octet_length(whole_text()) + 32)).first()[0] or 0
     blocks = total_bytes // block_bytes + 1
-    buckets = blocks // 2 + 1
-
-    def count(texts: pa.Table) -> pa.Table:
-        return _Block.of(texts, width).counts(buckets)
 
     def order(texts: pa.Table, octaves: pa.Table) -> pa.Table:
         return _Block.of(texts, width).sets(_joined(octaves.sort_by("bucket")["octaves"], np.uint8), threshold)
 
     texts = _distinct_texts(documents, blocks)
-    counts = texts.groupBy("block").applyInArrow(count, _COUNTS)
-    octaves = counts.groupBy("bucket").applyInArrow(_octaves, _OCTAVES)
+    octaves = _frequencies(texts, width, blocks)
     with releasing_shuffles(documents.sparkSession):
         return staged(cogroup(texts, octaves, ["block"]).applyInArrow(order, _SETS), "shingle-sets")
 
 
+def _frequencies(texts: DataFrame, width: int, blocks: int) -> DataFrame:
+    """For each block and bucket, the octave of the frequency of each of its n-grams."""
+    hops = next(number for number in count(1) if _FAN_OUT**number >= blocks)
+    fan = next(number for number in count(1) if number**hops >= blocks)
+    buckets = [*(fan**hop for hop in range(1, hops)), fan ** (hops - 1) * (fan // 2 + 1)]
+
+    def send(block: pa.Table) -> pa.Table:
+        own = _Block.of(block, width)
+        return _dealt(own.number, own.hashes, np.bincount(own.codes), buckets)
+
+    return _answered(texts.groupBy("block").applyInArrow(send, _COUNTS), buckets, fan)
+
+
+def _answered(counts: DataFrame, buckets: list[int], fan: int) -> DataFrame:
+    """The replies to messages that have a hop ahead of them for each number of ``buckets``."""
+    if len(buckets) == 1:
+        return counts.groupBy("bucket").applyInArrow(_octaves, _OCTAVES)
+
+    def forward(messages: pa.Table) -> pa.Table:
+        hashes, _, totals = _added_up(messages, np.uint64)
+        return _dealt(messages["relay"][0].as_py(), hashes, totals, buckets[1:])
+
+    def back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+        octaves = _joined(replies.sort_by("part")["octaves"], np.uint8)
+        return _replies(messages, octaves[_added_up(messages, np.uint64)[1]])
+
+    relayed = counts.withColumn("relay", floor_div("block", fan))
+    replies = _answered(relayed.groupBy("bucket", "relay").applyInArrow(forward, _COUNTS), buckets[1:], fan)
+    wider = floor_div("bucket", buckets[1] // buckets[0]).alias("bucket")
+    returning = replies.select(wider, F.col("block").alias("relay"), F.col("bucket").alias("part"), "octaves")
+    return cogroup(relayed, returning, ["bucket", "relay"]).applyInArrow(back, _OCTAVES)
+
+
 def _distinct_texts(documents: DataFrame, blocks: int) -> DataFrame:
     """Each text once, with its smallest id, partitioned by block. Copies are already merged before the shuffle."""
 
@@ -74,7 +109,10 @@ def _distinct_texts(documents: DataFrame, blocks: int) -> DataFrame:
     texts = documents.select(first_id, text_key().alias("text_key"), whole_text().alias("text"))
     texts = texts.mapInArrow(merge, texts.schema).withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(blocks)))
     copy = F.row_number().over(Window.partitionBy("block", "text_key").orderBy(F.asc_nulls_last("first_id")))
-    return texts.repartition("block").withColumn("copy", copy).where("copy = 1").drop("copy")
+    tasks = blocks // _BLOCKS_PER_TASK
+    needs_more = tasks > int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.repartition(tasks, "block") if needs_more else texts.repartition("block")
+    return dealt.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 @dataclass(frozen=True)
@@ -96,19 +134,6 @@ class _Block:
         pairs = distinct(words.owners[starts] << 32 | codes)
         return cls(texts["block"][0].as_py(), texts, hashes, pairs >> 32, pairs & 0xFFFFFFFF)
 
-    def counts(self, buckets: int) -> pa.Table:
-        """For each bucket, this block's n-grams and the number of texts that have them."""
-        homes = ((self.hashes >> 32) * buckets >> 32).astype(np.int64)
-        bounds = np.append(np.flatnonzero(np.diff(homes, prepend=-1)), len(homes))
-        return pa.table(
-            {
-                "bucket": homes[bounds[:-1]],
-                "block": np.full(len(bounds) - 1, self.number),
-                "keys": binary_parts(self.hashes.astype(np.uint32), bounds),
-                "counts": binary_parts(np.bincount(self.codes).astype(np.uint32), bounds),
-            }
-        )
-
     def sets(self, octaves: np.ndarray, threshold: Fraction) -> pa.Table:
         count = len(self.texts)
         is_shared = octaves[self.codes] > 0
@@ -130,13 +155,35 @@ class _Block:
         )
 
 
-def _octaves(counts: pa.Table) -> pa.Table:
-    """Answer each block with ``ceil(log2(frequency))`` of the n-grams it sent, which is 0 for those of one text."""
-    _, codes = np.unique(_joined(counts["keys"], np.uint32), return_inverse=True)
-    totals = np.bincount(codes, _joined(counts["counts"], np.uint32))
-    octaves = np.ceil(np.log2(totals)).astype(np.uint8)[codes]
-    bounds = bounds_of(pc.binary_length(counts["keys"]).to_numpy() // 4)
-    return pa.table({"block": counts["block"], "bucket": counts["bucket"], "octaves": binary_parts(octaves, bounds)})
+def _dealt(sender: int, hashes: np.ndarray, counts: np.ndarray, buckets: list[int]) -> pa.Table:
+    """For each bucket of the next hop, a sender's sorted n-grams and the number of texts that have them."""
+    homes = ((hashes >> 32) * buckets[0] >> 32).astype(np.int64)
+    bounds = np.append(np.flatnonzero(np.diff(homes, prepend=-1)), len(homes))
+    return pa.table(
+        {
+            "bucket": homes[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, sender),
+            "keys": binary_parts(hashes if len(buckets) > 1 else hashes.astype(np.uint32), bounds),
+            "counts": binary_parts(np.minimum(counts, 2**32 - 1).astype(np.uint32), bounds),
+        }
+    )
+
+
+def _added_up(messages: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some messages, the place of each entry among them, and their counts."""
+    keys, codes = np.unique(_joined(messages["keys"], key_type), return_inverse=True)
+    return keys, codes, np.bincount(codes, _joined(messages["counts"], np.uint32))
+
+
+def _octaves(messages: pa.Table) -> pa.Table:
+    """Answer each sender with ``ceil(log2(frequency))`` of its n-grams, which is 0 for those of one text."""
+    _, codes, totals = _added_up(messages, np.uint32)
+    return _replies(messages, np.ceil(np.log2(totals)).astype(np.uint8)[codes])
+
+
+def _replies(messages: pa.Table, octaves: np.ndarray) -> pa.Table:
+    bounds = bounds_of(pc.binary_length(messages["counts"]).to_numpy() // 4)
+    return messages.select(["block", "bucket"]).append_column("octaves", binary_parts(octaves, bounds))
 
 
 def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
