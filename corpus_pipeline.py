@@ -2,23 +2,29 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder, which holds the
 ``labels`` and ``benchmark`` tables. All but the last return rows with the columns of their input, extra ones included.
-A table without rows passes through every stage and gives no pieces.
+Every stage reads whole texts, however long. A table without rows passes through all of them and gives no pieces.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.decontamination import drop_contaminated
-from tickloom.llm.frames import read_table, staged
+from tickloom.llm.frames import read_table, stored_once
 from tickloom.llm.jaccard import Similarity, drop_near_duplicates
 from tickloom.llm.pii import fit_pii_model, redact_pii
 from tickloom.llm.quality import drop_low_quality, fit_quality_rules
 from tickloom.llm.queries import pack_for_training
 from tickloom.llm.words import limit_arrow_batches
+from tickloom.sources.scratch import run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed checks or the rules learned from the labels reject, null and empty texts among it."""
+    """Drop what the fixed checks or the rules learned from the labels reject, null and empty texts among it.
+
+    Repeated rows are judged alike, and stay repeated.
+    """
     limit_arrow_batches(spark)
     return drop_low_quality(docs, fit_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
@@ -29,7 +35,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark. Null and empty texts contain none."""
+    """Drop the documents that contain a passage of the benchmark. Null and empty texts contain none.
+
+    Repeated rows are judged alike, and stay repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,9 +62,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet under its stage's name, and read back.
+
+    Given the ``output`` of a run that failed, this carries on after its last finished stage, so other input needs
+    another folder. By default it is a new one in the shared checkpoint folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or run_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, output, name, partial(stage, spark, docs, sf_dir))
     return docs
