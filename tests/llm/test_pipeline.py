@@ -46,6 +46,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert changed.text == f"{prose(50, 400)} [EMAIL]" and changed.n_chars == len(changed.text)
 
 
+def test_a_failed_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder, calls = data_folder(spark, tmp_path, [(1, "one"), (2, "two"), (3, "three")], [], []), []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where(F.raise_error("cut short").isNull() if calls == [1, 2] else F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/output")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder, f"{tmp_path}/output").collect()] == [3]
+    assert calls == [1, 2, 2]
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], []))
     assert pieces.count() == 0 and "sequence_id" in pieces.columns

@@ -127,6 +127,15 @@ def test_token_file_job_reads_back_what_the_library_encodes(spark, encode):
     assert sorted(map(tuple, token_file_contents(spark, folder).collect())) == expected
 
 
+def test_texts_that_share_an_id_are_all_written_in_a_fixed_order(spark, encode, tmp_path):
+    rows, written = [(7, text) for text in ("one", "two words", "and three words")], []
+    for name, given_rows in (("forward", rows), ("backward", rows[::-1])):
+        write_token_files(documents(spark, given_rows), f"{tmp_path}/{name}", tokenizer_file(TOKENIZER), end_id=2)
+        written.append(in_order(read_token_files(spark, f"{tmp_path}/{name}")))
+    assert written[0] == written[1]
+    assert {ids for *_, ids in written[0]} == {as_bytes(encode(text, 2)) for _, text in rows}
+
+
 def test_token_files_keep_odd_rows_in_order_across_shards(spark, encode, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 500)
     rows = [(-(2**63), "first"), (2**63 - 1, "last"), *odd_rows(0, "twice")]

@@ -29,6 +29,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
 
     A null or empty text is the end marker alone. Every input row is packed, whether its id is null or repeated, and
     other columns are ignored. Pieces of equal length are placed by a hash of their id, whatever the partitioning.
+    An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")

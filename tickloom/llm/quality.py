@@ -69,7 +69,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per input row: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and the first ``rule`` that rejects it.
 
     A null or empty text has no words and so fails the fixed checks. Repeated rows are judged as often as they occur,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     counts = F.col("counts")
     return documents.select("doc_id", text_statistics().alias("counts")).select(

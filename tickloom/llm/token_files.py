@@ -13,6 +13,7 @@ committed the manifest that names it, so files left by a lost executor are never
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -46,7 +47,8 @@ def write_token_files(
 
     A shard is closed soon after it reaches ``shard_tokens``, and never within a document. A null or empty text is the
     end marker alone. Every input row is written: null ids come first, and rows of one id in the order of a hash of
-    their text. Other columns are ignored. A folder that already has a manifest is refused.
+    their text. Other columns are ignored. A folder that already has a manifest is refused. An empty table gives an
+    empty manifest and no shard.
     """
     spark = documents.sparkSession
     tokenizer, folder = SharedTokenizer(spark, tokenizer_path), Folder(spark, path).uri
@@ -96,7 +98,7 @@ class TokenShard:
 
     def __init__(self, uri: str):
         """``uri`` names the shard's files without their extensions."""
-        self._files, self._stem = FileSystem.from_uri(uri)
+        self._files, self._stem = _located(uri)
         with self._files.open_input_file(f"{self._stem}.idx") as index:
             header = index.read(struct.calcsize(_HEADER))
             magic, self._id_bytes, self._unnamed, self._first_id = struct.unpack(_HEADER, header)
@@ -124,9 +126,14 @@ class TokenShard:
         return np.frombuffer(stored, f"<u{self._id_bytes}", end - start)
 
 
+def _located(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI. What Hadoop calls ``s3a`` or ``s3n``, Arrow calls ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_shard(uri: str, chunks: Iterator[Encoded], id_bytes: int, shard_tokens: int) -> np.ndarray:
     """Write chunks until the shard is full or none is left, and return the sizes of the documents written."""
-    files, stem = FileSystem.from_uri(uri)
+    files, stem = _located(uri)
     doc_ids, sizes = [], []
     with files.open_output_stream(f"{stem}.bin") as data:
         for chunk in chunks:
