@@ -169,9 +169,9 @@ def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
 
 
 def _context(overlap: Overlap) -> Column:
-    """Hashes of the words of all windows that can hold a seed, with nulls beyond the ends of the text."""
-    words = (F.get("words", F.col("position") + step) for step in range(-overlap.lead, overlap.window))
-    return F.array(*(F.when(word.isNotNull(), F.xxhash64(word)) for word in words))
+    """The words of all windows that can hold a seed, with nulls beyond the ends of the text."""
+    # This is part of the generated loop over all words. Hashing them here makes that whole loop several times slower.
+    return F.array(*(F.get("words", F.col("position") + step) for step in range(-overlap.lead, overlap.window)))
 
 
 def _filtered(seeds: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
