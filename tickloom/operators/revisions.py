@@ -113,10 +113,3 @@ def fresh_rows(rows: DataFrame) -> DataFrame:
 def fresh_changes(changes: DataFrame) -> DataFrame:
     """The changes that bring new values for a recent window."""
     return fresh_rows(changes.where(brings_values()))
-
-
-def backlog_of(updates: DataFrame, live_ms: int) -> Column:
-    """A condition for the rows of a feed, as it stands, that precede those of its last ``live_ms`` of arrivals."""
-    newest = updates.agg(F.max("received_ms")).first()[0] or 0
-    first_live = updates.where(F.col("received_ms") > newest - live_ms).agg(F.min("seq")).first()[0]
-    return F.lit(True) if first_live is None else F.col("seq") < first_live

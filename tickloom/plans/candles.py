@@ -107,10 +107,10 @@ def live_candle_history(
     """Build the histories in blocks, then follow the last ``live_hours`` and all later rows in Spark's state store."""
     output = output or run_folder(spark, "live-history")
     table, updates = services.history_table(f"{output}/backfilled"), stream_table(spark, data_dir, "candle_updates")
-    follower = Service(f"{output}/live")
+    backfill, follower = Service(f"{output}/backfill"), Service(f"{output}/live")
     if follower.inherited(spark) is None:
-        is_backlog = revisions.backlog_of(read_table(spark, data_dir, "candle_updates"), live_hours * HOUR_MS)
-        services.maintain_history(updates.where(is_backlog), table, Service(f"{output}/backfill"))
+        is_backlog = live.backlog_of(read_table(spark, data_dir, "candle_updates"), backfill, live_hours * HOUR_MS)
+        services.maintain_history(updates.where(is_backlog), table, backfill)
     live.follow_history(updates, follower, history=table.read(spark))
     return live.read_history(spark, follower)
 

@@ -102,7 +102,7 @@ def live_indicator_service(
     topic, updates = AppendLog(f"{output}/indicators", MESSAGE), stream_table(spark, data_dir, "candle_updates")
     backfill, follower, states = Service(f"{output}/backfill"), Service(f"{output}/live"), None
     if not follower.has_begun(spark) and follower.inherited(spark) is None:
-        is_backlog = revisions.backlog_of(read_table(spark, data_dir, "candle_updates"), live_hours * HOUR_MS)
+        is_backlog = live.backlog_of(read_table(spark, data_dir, "candle_updates"), backfill, live_hours * HOUR_MS)
         services.publish_indicators(updates.where(is_backlog), backfill, topic)
         states = live.indicator_states(spark, backfill)
     live.follow_indicators(updates, follower, topic, states=states)

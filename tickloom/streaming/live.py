@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,7 +27,7 @@ from tickloom.sources.tables import AppendLog, PartitionedTable
 from tickloom.streaming import indicators
 from tickloom.streaming.candles import HISTORY_ENTRY
 from tickloom.streaming.metrics import Measures, lag_behind
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 
 # One pair may have as many rows in a micro-batch as fit in this many blocks.
 _BLOCKS_PER_PAIR = 4
@@ -113,6 +113,19 @@ def read_history(spark: SparkSession, service: Service) -> DataFrame:
     return entries.select("pair", (F.col("place") + 1).alias("position"), "entry.*").select(*HISTORY_ENTRY.names)
 
 
+def backlog_of(landed: DataFrame, backfill: Service, live_ms: int) -> Column:
+    """A condition for the rows of a feed that precede those of its last ``live_ms`` of arrivals.
+
+    The border is kept in the backfill's home. Were it to move on a restart, rows that were passed over would be lost.
+    """
+    borders = f"{backfill.home}/first-live-seq"
+    if not Folder(landed.sparkSession, borders).find("*"):
+        newest = landed.agg(F.max("received_ms")).first()[0] or 0
+        first = landed.where(F.col("received_ms") >= newest - live_ms).agg(F.min("seq")).first()[0]
+        Folder(landed.sparkSession, f"{borders}/{CARRIED_SEQ if first is None else first}").create()
+    return F.col("seq") < int(Folder(landed.sparkSession, borders).find("*")[0])
+
+
 def _start_by_pair(
     updates: DataFrame,
     service: Service,
