@@ -4,13 +4,12 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.sources.catalog import TABLES
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -18,11 +17,10 @@ def data_dir(scale: str) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = os.path.join(folder, f"{name}.parquet")
-            if os.path.exists(path):
-                files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
