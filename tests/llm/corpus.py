@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +41,6 @@ def in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
-def run_text_sql(statement: str, folder: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "embeddings"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-        return database.sql(statement).to_arrow_table()
-
-
 def invented_words(count: int, seed: int, syllables: str = "ba de fi go ku la me ni po ru sa te vi zo") -> list[str]:
     chance, parts = random.Random(seed), syllables.split()
     return ["".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(count)]

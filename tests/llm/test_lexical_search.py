@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, data_dir
-from tests.llm.corpus import documents, frame, in_order, odd_rows, prose, run_text_sql, with_clashes
+from tests.compare import assert_same_rows, data_dir, run_sql
+from tests.llm.corpus import documents, frame, in_order, odd_rows, prose, with_clashes
 from tickloom.llm import lexical_search
 from tickloom.llm.lexical_search import Ranking, bag_classes, rank_documents
 from tickloom.llm.queries import BENCHMARK_SEARCH_SQL, benchmark_search
@@ -87,6 +87,6 @@ def test_empty_tables_and_texts_find_nothing(spark):
 
 
 def test_the_job_agrees_with_its_sql(spark):
-    expected = run_text_sql(BENCHMARK_SEARCH_SQL, data_dir("sf0.01"))
+    expected = run_sql(BENCHMARK_SEARCH_SQL, data_dir("sf0.01"))
     assert expected.num_rows > 0
     assert_same_rows(benchmark_search(spark, data_dir("sf0.01")), expected)

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, data_dir
-from tests.llm.corpus import frame, in_order, run_text_sql, with_clashes
+from tests.compare import assert_same_rows, data_dir, run_sql
+from tests.llm.corpus import frame, in_order, with_clashes
 from tickloom.llm.negatives import Mining, mine_hard_negatives
 from tickloom.llm.queries import HARD_NEGATIVES_SQL, hard_negatives
 from tickloom.llm.searches import HIGHEST, LOWEST
@@ -87,6 +87,6 @@ def test_a_walk_ends_early_where_it_can_and_never_too_early(noise, most_scored):
 
 
 def test_the_job_agrees_with_its_sql(spark):
-    expected = run_text_sql(HARD_NEGATIVES_SQL, data_dir("sf0.1"))
+    expected = run_sql(HARD_NEGATIVES_SQL, data_dir("sf0.1"))
     assert expected.num_rows > 0
     assert_same_rows(hard_negatives(spark, data_dir("sf0.1")), expected)
