@@ -9,13 +9,14 @@ import pytest
 from tests.builders import configured, land, trade
 from tests.compare import assert_same_rows, data_dir, run_sql
 from tests.faults import losing_executor_data
+from tickloom.operators.steps import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING
 from tickloom.plans import candles, examples, forecasts, indicators, ingest, messages, quality, reports, system
 from tickloom.schemas import MESSAGE
 from tickloom.sources.catalog import stream_table
 from tickloom.sources.scratch import shared_folder
 from tickloom.sources.tables import AppendLog
 from tickloom.streaming.candles import publish_candles
-from tickloom.streaming.service import BATCH_ROWS_SETTING, Service
+from tickloom.streaming.service import Service
 
 SERVICES = [
     (ingest.ingest_live_trades, ingest.LIVE_TRADES_SQL, "live_frames"),
@@ -75,6 +76,14 @@ def test_cutting_a_backlog_into_steps_changes_nothing(spark, job):
         assert_same_rows(job(spark, folder), run_sql(statement, folder))
 
 
+def test_a_backlog_of_few_but_large_pages_is_cut_by_its_bytes(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    with configured(spark, {BATCH_BYTES_SETTING: pq.read_table(f"{folder}/history_pages.parquet").nbytes // 3}):
+        result = ingest.backfill_trade_history(spark, folder, str(tmp_path))
+    assert len(list(tmp_path.rglob("done/step=*"))) >= 3
+    assert_same_rows(result, run_sql(ingest.HISTORY_TRADES_SQL, folder))
+
+
 def test_a_backlog_is_worked_off_in_steps_and_a_failure_repeats_only_one(spark, tmp_path, monkeypatch):
     source = data_dir("sf0.001")
     rows = pq.read_table(f"{source}/trades.parquet")

@@ -22,11 +22,12 @@ from tickloom.models.training import CANDIDATE_CHOICES, ModelStore, Training, on
 from tickloom.operators import messages
 from tickloom.operators.periods import Indicators
 from tickloom.operators.rows import filter_series, null_non_finite
+from tickloom.operators.steps import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING, DEFAULT_BATCH_BYTES, DEFAULT_BATCH_ROWS
 from tickloom.sources import kafka
 from tickloom.sources.files import stream_parquet
 from tickloom.sources.tables import AppendLog, Layout, by_day, by_hour, with_pair_buckets
 from tickloom.streaming import candles, forecasts, indicators, ingest, live
-from tickloom.streaming.service import BATCH_ROWS_SETTING, DEFAULT_BATCH_ROWS, HISTORICAL, MODES, Service
+from tickloom.streaming.service import HISTORICAL, MODES, Service
 from tickloom.streaming.system import System
 
 _LAYOUTS = {"day": by_day, "hour": by_hour}
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     # A service runs for weeks, so Spark is asked to clear its checkpoints once nothing refers to them any more.
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    builder = builder.config(BATCH_ROWS_SETTING, args.batch_rows)
+    builder = builder.config(BATCH_ROWS_SETTING, args.batch_rows).config(BATCH_BYTES_SETTING, args.batch_bytes)
     query = args.run(SparkSession.getActiveSession() or builder.appName(f"tickloom-{args.command}").getOrCreate(), args)
     if query is not None:
         query.awaitTermination()
@@ -172,6 +173,7 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description=__doc__)
     parser.add_argument("--batch-rows", type=int, default=DEFAULT_BATCH_ROWS, help="most rows a service takes at once")
+    parser.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most bytes it takes at once")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:

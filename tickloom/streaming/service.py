@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.operators.series import BLOCK, Series
+from tickloom.operators.steps import StepLimits, with_steps
 from tickloom.sources.files import Folder, write_once
 from tickloom.sources.scratch import STEPS_PER_BATCH, Snapshots, cached, temporary_checkpoints
 from tickloom.sources.tables import AppendLog, SinkLog
@@ -19,9 +19,6 @@ from tickloom.streaming.metrics import Measures, MetricsLog, ProgressRecorder
 HISTORICAL, LIVE = "historical", "live"
 MODES = (HISTORICAL, LIVE)
 
-BATCH_ROWS_SETTING = "spark.tickloom.batchRows"
-DEFAULT_BATCH_ROWS = 100_000_000
-
 # The ``seq`` under which a row from a service's state enters the next micro-batch: before every message.
 CARRIED_SEQ = -(2**63)
 
@@ -80,11 +77,11 @@ class Service:
     ) -> StreamingQuery:
         """Pass every micro-batch to ``handle``, and log its metrics. In historical mode, return when all are done.
 
-        A micro-batch of more than ``spark.tickloom.batchRows`` rows is passed on in steps of about that many, cut along
-        the column ``order``, whatever the order of its files. A setting of 0 leaves every micro-batch whole.
+        A micro-batch beyond ``spark.tickloom.batchRows`` or ``spark.tickloom.batchBytes`` is passed on in steps of
+        about that size, cut along the column ``order``, whatever the order of its files. A setting of 0 lifts its limit.
         Metrics are stored before a micro-batch is committed, so across any restarts they count each row exactly once.
         """
-        limit = int(stream.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+        limits = StepLimits.of(stream.sparkSession)
 
         def run(step: Batch) -> None:
             started_ms = _clock_ms()
@@ -92,7 +89,7 @@ class Service:
             self.metrics.add(step.spark, step.number, figures, started_ms, _clock_ms() - started_ms)
 
         def in_steps(batch: Batch) -> None:
-            _Backlog(f"{self.home}/backlog/{batch.number // STEPS_PER_BATCH}", batch).work_off(run, order, limit)
+            _Backlog(f"{self.home}/backlog/{batch.number // STEPS_PER_BATCH}", batch).work_off(run, order, limits)
 
         return self._launch(self._each_batch(stream, in_steps))
 
@@ -215,9 +212,9 @@ class _Backlog:
     path: str
     batch: Batch
 
-    def work_off(self, run: Callable[[Batch], None], order: str | None, limit: int) -> None:
+    def work_off(self, run: Callable[[Batch], None], order: str, limits: StepLimits) -> None:
         spark, stored = self.batch.spark, f"{self.path}/steps"
-        is_own = bool(limit) and not Folder(spark, stored).exists() and self._cut(stored, order, limit)
+        is_own = not Folder(spark, stored).exists() and self._cut(stored, order, limits)
         if not Folder(spark, stored).exists():
             run(self.batch)
             return
@@ -230,22 +227,10 @@ class _Backlog:
             if is_own:
                 Folder(spark, f"{stored}/{name}").remove()
 
-    def _cut(self, stored: str, order: str, limit: int) -> bool:
+    def _cut(self, stored: str, order: str, limits: StepLimits) -> bool:
         """Store the rows by step, unless they make only one."""
-        # A message takes more than a byte, so the size of its files spares a small micro-batch the job of counting.
-        if _estimated_bytes(self.batch.rows) <= limit:
-            return False
         with temporary_checkpoints():
-            series = Series.of(self.batch.rows, [], [order], rows_per_block=limit)
-            if not series.is_cut:
+            rows = with_steps(self.batch.rows, order, limits, STEPS_PER_BATCH)
+            if rows is None:
                 return False
-            # Rows that tie in their order can leave a block empty, but steps are numbered without gaps.
-            blocks = sorted(block for (block,) in series.rows.select(BLOCK).distinct().collect())
-            step = (F.array_position(F.lit(blocks), F.col(BLOCK)) - 1) / -(-len(blocks) // STEPS_PER_BATCH)
-            numbered = series.with_columns(step=F.format_string("%05d", F.floor(step)))
-            return write_once(numbered.to_frame(), stored, ["step"])
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size, which is the greatest long for a source that gives none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+            return write_once(rows.withColumn("step", F.format_string("%05d", "step")), stored, ["step"])
