@@ -1,6 +1,7 @@
 """Services that add indicators to the candle stream and keep the indicator table current."""
 
 import zlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tickloom.operators import messages, revisions, smoothing
 from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.operators.rows import is_complete, null_non_finite
 from tickloom.schemas import ARRIVAL, CANDLE, CANDLE_COLUMNS, DOUBLE, TEXT, WINDOW_KEY, record
-from tickloom.sources.scratch import Snapshots, cached
+from tickloom.sources.scratch import Snapshots, cached, meanwhile
 from tickloom.sources.tables import AppendLog, Layout, LiveTable, PartitionedTable
 from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
@@ -55,18 +56,22 @@ def publish_indicators(
     memories, open_candles = map(_PairState, _snapshots(service, candle_seconds, chosen), first_states)
     merger = last_write_wins(table, service) if table else None
 
+    def publish(enriched: DataFrame, batch: Batch) -> None:
+        if topic:
+            topic.append(messages.encode(enriched, indicator_schema(chosen).names), batch.label)
+        if merger:
+            merger.merge(revisions.latest_per_key(enriched.select("seq", *table.schema.names), WINDOW_KEY), batch)
+
     def handle(batch: Batch) -> None:
-        carried = open_candles.of_active(batch)
-        series = revisions.mark_closed(batch.rows if carried is None else batch.rows.unionByName(carried))
-        with cached(series.rows):
-            starts = memories.renew(batch, smoothing.memories(series, chosen, memories.of_active(batch)))
-            enriched = smoothing.compute_from(series, starts, chosen).where(F.col("seq") > CARRIED_SEQ)
-            if topic:
-                topic.append(messages.encode(enriched, indicator_schema(chosen).names), batch.label)
-            if merger:
-                merger.merge(revisions.latest_per_key(enriched.select("seq", *table.schema.names), WINDOW_KEY), batch)
-            still_open = series.rows.where("is_open").select(*batch.rows.columns)
-            open_candles.renew(batch, still_open.withColumn("seq", F.lit(CARRIED_SEQ)))
+        with cached(batch.rows.select("pair").distinct()) as pairs:
+            carried, idle_candles = open_candles.divided(batch, pairs)
+            remembered, idle_memories = memories.divided(batch, pairs)
+            series = revisions.mark_closed(batch.rows if carried is None else batch.rows.unionByName(carried))
+            still_open = series.rows.where("is_open").select(*batch.rows.columns).withColumn("seq", F.lit(CARRIED_SEQ))
+            keep_open = partial(open_candles.renew, batch, still_open, idle_candles)
+            with cached(series.rows), meanwhile(batch.spark, [keep_open]):
+                starts = memories.renew(batch, smoothing.memories(series, chosen, remembered), idle_memories)
+                publish(smoothing.compute_from(series, starts, chosen).where(F.col("seq") > CARRIED_SEQ), batch)
 
     return service.start(usable, handle, Measures(lag=lag_behind("window_start_ms")))
 
@@ -122,17 +127,17 @@ class _PairState:
     def __init__(self, snapshots: Snapshots, first: DataFrame | None):
         self._snapshots, self._first = snapshots, first
 
-    def of_active(self, batch: Batch) -> DataFrame | None:
-        return self._earlier(batch, "left_semi")
-
-    def renew(self, batch: Batch, active: DataFrame) -> DataFrame:
-        """Store the new state of the active pairs, and read it back."""
-        state, idle = active.withColumn("is_active", F.lit(True)), self._earlier(batch, "left_anti")
+    def divided(self, batch: Batch, pairs: DataFrame) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+        """The state before a micro-batch: that of its ``pairs``, and that of all others."""
+        state = self._snapshots.before(batch.spark, batch.number) if batch.number else self._first
+        if state is None:
+            return None, None
+        state = state.drop("is_active")
+        return state.join(pairs, "pair", "left_semi"), state.join(pairs, "pair", "left_anti")
+
+    def renew(self, batch: Batch, active: DataFrame, idle: DataFrame | None) -> DataFrame:
+        """Store the new state of the active pairs beside that of the idle ones, and read the former back."""
+        state = active.withColumn("is_active", F.lit(True))
         if idle is not None:
             state = state.unionByName(idle.withColumn("is_active", F.lit(False)))
         return self._snapshots.save(batch.number, state).where("is_active").drop("is_active")
-
-    def _earlier(self, batch: Batch, how: str) -> DataFrame | None:
-        state = self._snapshots.before(batch.spark, batch.number) if batch.number else self._first
-        pairs = batch.rows.select("pair").distinct()
-        return None if state is None else state.drop("is_active").join(pairs, "pair", how)
