@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.builders import example_matrix, market
+from tests.test_search import searched
 from tests.textbook import huber_objective, huber_optimum, standardized
 from tickloom.models import selection
 from tickloom.models.passes import Share, advance, is_done, new_fit, outcome
@@ -87,8 +88,12 @@ def test_overflowing_data_gives_no_model_instead_of_an_error():
 
 
 def test_trials_differ_repeat_and_stay_in_range():
-    trials = list(selection.huber_trials(50).values())
-    assert len(set(trials)) == 50 and trials[:5] == list(selection.huber_trials(5).values())
+    def tried() -> list[Settings]:
+        results = searched(selection.search_for("huber", 50), lambda alpha, **_: abs(alpha - 0.3))
+        return [Settings(**result["parameters"]) for result in results]
+
+    trials = tried()
+    assert len(set(trials)) == 50 and trials == tried()
     for trial in trials:
         assert 1 <= trial.epsilon <= 99_999_999 and 0.01 <= trial.alpha <= 1
         assert 100 <= trial.max_iter <= 1000 and 0.0001 <= trial.tol <= 0.01

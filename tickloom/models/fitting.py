@@ -99,12 +99,18 @@ class TrainingSet:
         """The training set of those pairs whose keys are in ``chosen``."""
         return replace(self, sizes=self.sizes.join(chosen, self.keys, "left_semi"))
 
-    def fit(self, jobs: DataFrame, search: Search = Search(), own: Mapping[str, Learner] | None = None) -> DataFrame:
+    def fit(
+        self,
+        jobs: DataFrame,
+        search: Search | Mapping[str, Search] = Search(),
+        own: Mapping[str, Learner] | None = None,
+    ) -> DataFrame:
         """Fit one model per row of ``jobs``, and add the columns of ``passes.STUDY_OUTCOME``.
 
         A job is a row of ``sizes`` plus the fields of ``selection.Settings``, or just a ``learner`` that is among the
         caller's ``own``. It standardizes and trains on its pair's first ``train_rows`` examples and is tested on the
         next ``test_rows``; a job may lower both. The best settings of a ``search`` take the place of the job's.
+        Of several searches, a job takes the one that its column ``candidate`` names.
         """
         course = Course(self.features, search, {**LEARNERS, **(own or {})})
         block_size = block_rows(jobs.sparkSession)

@@ -120,10 +120,13 @@ def advance(fit: Fit, total: np.ndarray, learners: Mapping[str, Learner] = LEARN
 
 @dataclass(frozen=True)
 class Course:
-    """Leads any number of studies through the same search. Without trials, a study is the one fit of its job."""
+    """Leads any number of studies through one search, or each through that of its job's ``candidate``.
+
+    Without trials, a study is the one fit of its job.
+    """
 
     features: tuple[str, ...]
-    search: Search
+    search: Search | Mapping[str, Search]
     learners: Mapping[str, Learner]
 
     def begin(self, job: dict) -> Study:
@@ -154,7 +157,8 @@ class Course:
             self._proceed(study)
 
     def _proceed(self, study: Study) -> None:
-        job, search = study.job, self.search
+        job = study.job
+        search = self.search if isinstance(self.search, Search) else self.search[job["candidate"]]
         if study.chosen is not None:
             study.outcome = job | study.chosen | outcome(study.fits.pop()) | as_stored(study.chosen, study.results)
             return

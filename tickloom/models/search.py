@@ -82,9 +82,14 @@ class Search:
         return [{"train_rows": train_rows - left * size, "test_rows": size} for left in range(self.folds, 0, -1)]
 
     def next_trials(self, results: Sequence[dict], train_rows: int) -> list[Parameters]:
-        """What to try now, side by side. Nothing once the trials or the points run out, or if no fold has a row."""
-        if len(results) >= self.trials or not self.space or train_rows <= self.folds:
+        """What to try now, side by side. Nothing once the trials or the points run out, or if no fold has a row.
+
+        An empty space has one point, so a model without settings can be judged on the same folds as any other.
+        """
+        if len(results) >= self.trials or train_rows <= self.folds:
             return []
+        if not self.space:
+            return [] if results else [{}]
         random = np.random.default_rng([self.seed, len(results)])
         if results:
             return self._guided(results, random)

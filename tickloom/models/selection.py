@@ -1,7 +1,7 @@
 """Choosing among regressors and among a regressor's settings."""
 
-import random
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -67,27 +67,6 @@ def candidate(name: str) -> Settings:
     return CANDIDATES[name]
 
 
-def huber_trials(count: int, seed: int = 0) -> dict[int, Settings]:
-    """Fixed settings to try side by side, from 1. The first is the point of the ranges nearest to the defaults."""
-    draws = random.Random(seed)
-
-    def log_scale(bounds: tuple[float, float], share: float) -> float:
-        return bounds[0] * (bounds[1] / bounds[0]) ** share
-
-    def draw() -> Settings:
-        # Beyond an epsilon of about 10 every fit is least squares, so draws crowd toward the robust end.
-        return Settings(
-            epsilon=log_scale(EPSILON_RANGE, draws.random() ** 4),
-            alpha=log_scale(ALPHA_RANGE, draws.random()),
-            max_iter=int(log_scale(MAX_ITER_RANGE, draws.random())),
-            tol=log_scale(TOL_RANGE, draws.random()),
-            fit_intercept=draws.random() < 0.75,
-        )
-
-    first = Settings(alpha=ALPHA_RANGE[0], tol=TOL_RANGE[0])
-    return {trial: first if trial == 1 else draw() for trial in range(1, count + 1)}
-
-
 def with_settings(sizes: DataFrame, settings: Settings) -> DataFrame:
     """One job per pair."""
     return sizes.withColumns({field: F.lit(value) for field, value in settings._asdict().items()})
@@ -102,11 +81,35 @@ def with_options(sizes: DataFrame, label: str, options: Mapping[int | str, Setti
 
 def search_for(name: str, trials: int, folds: int = 3) -> Search:
     """The adaptive search of a regressor's settings. Without trials, or anything to tune, it leaves them alone."""
-    return Search(SPACES.get(name, ()) if trials else (), trials, folds)
+    return Search(SPACES[name], trials, folds) if trials and name in SPACES else Search(folds=folds)
+
+
+def tune_candidates(
+    training: TrainingSet, candidates: Mapping[str, Settings], trials: int, folds: int = 3
+) -> DataFrame:
+    """Tune and fit every ``candidate`` for every pair, and give each its ``position`` by ``validation_mae``.
+
+    That is the error of its best trial on expanding folds of the training rows. Each fold is standardized and fitted on
+    earlier rows only, and the test rows take no part. A regressor with nothing to tune has one trial, of its defaults.
+    All searches share one shuffle of the examples. Trials are numbered through a pair's candidates in the order given,
+    which also settles ties.
+    """
+    searches = {name: replace(search_for(name, trials, folds), trials=max(trials, 1)) for name in candidates}
+    tuned = training.fit(with_options(training.sizes, "candidate", candidates), searches)
+    of_pair, turn = Window.partitionBy(*training.keys), F.array_position(F.lit(list(candidates)), F.col("candidate"))
+    tried, error = F.size("trial_results"), F.array_min("trial_results.mean_mae")
+    ranked = tuned.select(
+        "*",
+        error.alias("validation_mae"),
+        F.row_number().over(of_pair.orderBy(error.asc_nulls_last(), turn)).alias("position"),
+        (F.sum(tried).over(of_pair.orderBy(turn)) - tried).cast("int").alias("earlier"),
+    )
+    numbered = F.transform("trial_results", lambda own: own.withField("trial", own["trial"] + F.col("earlier")))
+    return ranked.withColumn("trial_results", numbered).drop("earlier")
 
 
 def trial_scores(training: TrainingSet, tuned: DataFrame, folds: int = 3) -> DataFrame:
-    """The trials that led to built-in models, with the columns of ``cross_validate``."""
+    """Per pair and ``trial`` of a built-in model: its settings, its errors on the folds, and whether it ``is_best``."""
     types = dict(tuned.dtypes)
     tried = tuned.select(*training.keys, *Settings._fields, "train_rows", F.inline("trial_results"))
     varied = (
@@ -115,39 +118,10 @@ def trial_scores(training: TrainingSet, tuned: DataFrame, folds: int = 3) -> Dat
     )
     fold_rows = floor_div("train_rows", folds + 1).alias("fold_rows")
     scores = tried.select(*training.keys, "trial", *varied, fold_rows, "fold_maes", "mean_mae")
-    return _with_best(scores, training.keys, "trial")
-
-
-def cross_validate(
-    training: TrainingSet, label: str, options: Mapping[int | str, Settings], folds: int = 3
-) -> DataFrame:
-    """Per pair and option, its errors on expanding folds of the training rows, and whether it ``is_best``.
-
-    Each fold is standardized and fitted on earlier rows only, and the test rows take no part.
-    """
-    jobs = with_folds(with_options(training.sizes, label, options), folds).withColumns(
-        {"train_rows": F.col("fit_rows"), "test_rows": F.col("fold_rows")}
-    )
-    scores = (
-        training.fit(jobs)
-        .groupBy(*training.keys, label, *Settings._fields, "fold_rows")
-        .agg(F.sort_array(F.collect_list(F.struct("fold", "test_mae")))["test_mae"].alias("fold_maes"))
-        .withColumn("mean_mae", F.aggregate("fold_maes", F.lit(0.0), lambda total, error: total + error) / folds)
-    )
-    return _with_best(scores, training.keys, label)
-
-
-def _with_best(scores: DataFrame, keys: list[str], label: str) -> DataFrame:
-    best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("mean_mae"), label)
+    best_first = Window.partitionBy(*training.keys).orderBy(F.asc_nulls_last("mean_mae"), "trial")
     return scores.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
-def refit_best(training: TrainingSet, scores: DataFrame) -> DataFrame:
-    """Fit each pair on all its training rows with the settings that won its cross-validation."""
-    winners = scores.where("is_best").select(*training.keys, *Settings._fields)
-    return training.fit(training.sizes.join(winners, training.keys))
-
-
 def rank_candidates(training: TrainingSet, candidates: Mapping[str, Settings] = CANDIDATES) -> DataFrame:
     """Per pair and regressor, its test errors and its ``position`` by root mean squared error."""
     return rank_fitted(training, training.fit(with_options(training.sizes, "candidate", candidates)))

@@ -23,8 +23,8 @@ from tickloom.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS
 from tickloom.sources.scratch import materialize, meanwhile
 from tickloom.sources.tables import AppendLog
 
-BEST_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE = "best", "ranked", "ensembles"
-CANDIDATE_CHOICES = (*selection.CANDIDATES, BEST_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE)
+BEST_CANDIDATE, TUNED_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE = "best", "tuned", "ranked", "ensembles"
+CANDIDATE_CHOICES = (*selection.CANDIDATES, BEST_CANDIDATE, TUNED_CANDIDATE, RANKED_CANDIDATE, BETTER_ENSEMBLE)
 _RUN_KEY = ["as_of_ms", "pair"]
 
 _RUN = record(run_id=LONG, as_of_ms=LONG, pair=TEXT)
@@ -61,10 +61,11 @@ class Training:
     ``max_missing_share`` of its window. Warm-up rows are incomplete too, so the default tolerates any share.
 
     ``candidate`` is the name of a built-in regressor, or a caller's own, whose features then replace ``features``. It
-    is tuned by an adaptive search of ``trials`` settings, or fitted with its defaults if that is 0. Three more names
-    choose among regressors: ``"best"`` cross-validates the linear ones; ``"ranked"`` takes the one of any kind with the
-    least test error; and ``"ensembles"`` takes the better of a forest of ``forest_trees`` and ``boosted_trees`` boosted
-    ones, and keeps both with the run. The last two choose on the test rows, so their error is somewhat optimistic.
+    is tuned by an adaptive search of ``trials`` settings, or fitted with its defaults if that is 0. Four more names
+    choose among regressors. ``"best"`` tunes each linear one and ``"tuned"`` each of any kind, and both take the least
+    validation error. ``"ranked"`` takes the one of any kind with the least test error, and ``"ensembles"`` the better
+    of a forest of ``forest_trees`` and ``boosted_trees`` boosted ones, keeping both with the run. The last two choose
+    on the test rows, so their error is somewhat optimistic.
 
     ``profile`` stores sketches and reports of each run's data; ``exact_profile`` adds exact statistics to them.
     """
@@ -136,8 +137,8 @@ class ModelStore:
         """A report's rows for all runs that stored it.
 
         On the data: ``histograms``, ``correlations``, ``quality``, ``alerts`` and the exact ``statistics``. On the
-        choice of a model: ``ranking``, the regressors' test scores; ``candidates``, the cross-validated settings; and
-        ``contenders``, both ensembles in the form that ``Scorer`` takes.
+        choice of a model: ``ranking``, the regressors' test scores; ``candidates``, the cross-validated settings;
+        ``standings``, each tuned regressor's best; and ``contenders``, both ensembles as ``Scorer`` takes them.
         """
         return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/reports/{name}")
 
@@ -295,13 +296,18 @@ def _fit(training: TrainingSet, settings: Training, store: ModelStore) -> tuple[
     """The fitted models and, under the names of their reports, the comparisons by which they were chosen."""
     if not isinstance(settings.candidate, str):
         return _fit_own(training, settings, store), {}
-    choosing = {BEST_CANDIDATE: _fit_best_linear, RANKED_CANDIDATE: _fit_first_ranked, BETTER_ENSEMBLE: _fit_ensembles}
+    choosing = {
+        BEST_CANDIDATE: _fit_best_validated,
+        TUNED_CANDIDATE: _fit_best_validated,
+        RANKED_CANDIDATE: _fit_first_ranked,
+        BETTER_ENSEMBLE: _fit_ensembles,
+    }
     return choosing.get(settings.candidate, _fit_named)(training, settings)
 
 
 def _fit_own(training: TrainingSet, settings: Training, store: ModelStore) -> DataFrame:
     own = settings.candidate
-    search = Search(own.space, settings.trials, settings.folds)
+    search = Search(own.space, settings.trials if own.space else 0, settings.folds)
     if isinstance(own, Regressor):
         return training.fit(training.sizes.withColumn("learner", F.lit(own.name)), search, {own.name: own.learner})
 
@@ -320,10 +326,16 @@ def _fit_named(training: TrainingSet, settings: Training) -> tuple[DataFrame, di
     return tuned, {"candidates": selection.trial_scores(training, tuned, settings.folds)}
 
 
-def _fit_best_linear(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
-    options = [*selection.LINEAR_CANDIDATES.values(), *selection.huber_trials(settings.trials).values()]
-    scores = materialize(selection.cross_validate(training, "trial", dict(enumerate(options, 1)), settings.folds))
-    return selection.refit_best(training, scores), {"candidates": scores}
+def _fit_best_validated(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Tune several regressors side by side, and keep the one with each pair's least validation error."""
+    options = selection.LINEAR_CANDIDATES if settings.candidate == BEST_CANDIDATE else _regressors(settings)
+    tuned = materialize(selection.tune_candidates(training, options, settings.trials, settings.folds))
+    standing, trials = ["candidate", "position", "validation_mae"], F.size("trial_results").alias("trials")
+    comparisons = {
+        "candidates": selection.trial_scores(training, tuned, settings.folds),
+        "standings": tuned.select(*_RUN_KEY, *standing, trials, "parameters", "test_mae"),
+    }
+    return tuned.where(F.col("position") == 1).drop(*standing), comparisons
 
 
 def _fit_first_ranked(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:

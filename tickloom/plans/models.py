@@ -13,6 +13,7 @@ from tickloom.models.own import Regressor, SparkRegressor
 from tickloom.models.training import (
     BETTER_ENSEMBLE,
     RANKED_CANDIDATE,
+    TUNED_CANDIDATE,
     ModelStore,
     Training,
     label_runs,
@@ -148,6 +149,41 @@ def tracked_model_selection(
     )
 
 
+def tuned_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    lookback_days: int | None = Training.lookback_days,
+    trials: int = Training.trials,
+    folds: int = Training.folds,
+    max_mae_excess: float = Training.max_mae_excess,
+) -> DataFrame:
+    """Tune every kind of regressor for each pair, choose on validation folds, and publish the winner if it passes.
+
+    No test row has a say in the choice, so the winner's test error, and the gate, are free of selection bias. Returns
+    the stored standings: a row per pair and regressor, with its best settings as JSON.
+    """
+    store = ModelStore(output or run_folder(spark, "tuned-selection"))
+    settings = Training(
+        lookback_days=lookback_days,
+        candidate=TUNED_CANDIDATE,
+        trials=trials,
+        folds=folds,
+        max_mae_excess=max_mae_excess,
+        profile=False,
+    )
+    runs = _fitted(_train_on_stored(spark, data_dir, store, [as_of_ms], settings, pairs))
+    standings = store.read_report(spark, "standings").join(runs.select("run_id", "baseline_mae", "promoted"), "run_id")
+    return standings.select(
+        *("pair", "position", "candidate", "trials"),
+        F.to_json("parameters").alias("parameters"),
+        *("validation_mae", "test_mae", "baseline_mae"),
+        ((F.col("position") == 1) & F.col("promoted")).alias("published"),
+    )
+
+
 def train_tree_ensembles(
     spark: SparkSession,
     data_dir: str,
