@@ -1,19 +1,22 @@
+import math
 import random
 import re
+import unicodedata
 import zlib
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.compare import data_dir
 from tests.llm.corpus import documents, frame, invented_words, odd_rows, prose, with_clashes
 from tickloom.llm.crf import Crf, fit_crf
 from tickloom.llm.frames import read_table
 from tickloom.llm.queries import toxicity_scores
-from tickloom.llm.toxicity import ToxicityTraining, fit_toxicity_model, score_toxicity
-from tickloom.llm.words import Words
+from tickloom.llm.toxicity import ToxicityModel, ToxicityTraining, fit_toxicity_model, score_toxicity
+from tickloom.llm.words import MULTIPLIER, Words
 
 LABELS = "doc_id long, toxic int"
 SPANS = "doc_id long, start int, end int"
@@ -34,6 +37,41 @@ def model(spark):
     return fit_toxicity_model(documents(spark, rows + odd_rows(300, prose(9, 1))), labels)
 
 
+def literal_keys(word: str) -> list[int]:
+    keys = [xxhash.xxh3_64_intdigest(word.encode())]
+    for key, letters, sizes in ((0, word, range(3, 9)), (1 << 32, word[::-1], range(4, 7))):
+        for size, letter in enumerate(letters[:-1], 1):
+            key = (key + ord(letter)) * int(MULTIPLIER) % 2**64
+            keys += [key] * (size in sizes)
+    return keys
+
+
+def literal_verdict(model: ToxicityModel, text: str | None) -> tuple[float, list[tuple]]:
+    """A short text's score and spans, from the odds of every way to tag its words."""
+    plain = "".join(letter.lower()[0] if unicodedata.category(letter)[0] in "LMN" else " " for letter in text or "")
+    words, weights = list(re.finditer("[^ ]+", plain)), dict(zip(model.keys.tolist(), model.crf.weights[1:]))
+    if not words:
+        return 0.0, []
+    scores = [sum(weights.get(key, 0) for key in literal_keys(word[0])) for word in words]
+    paths = np.array(list(product((0, 1), repeat=len(words))))
+    odds = np.exp([path @ scores + model.crf.transitions[[0, *path], [*path, 0]].sum() for path in paths])
+    marginals = odds @ paths / odds.sum()
+    logit = model.calibration @ [1, marginals.max(), math.log1p(marginals @ marginals)]
+    runs = [list(run) for is_toxic, run in groupby(range(len(words)), lambda at: marginals[at] > 0.5) if is_toxic]
+    return 1 / (1 + math.exp(-logit)), [(words[run[0]].start(), words[run[-1]].end()) for run in runs]
+
+
+def test_scores_and_spans_equal_those_from_all_tag_sequences(spark, model):
+    chance, stock = random.Random(1), [*INSULTS[:3], "Grumpoid,", "“WRETCHX”", "😀", "İ-é", *invented_words(20, 5)]
+    rows = [(number, " ".join(chance.choices(stock, k=chance.randint(1, 6)))) for number in range(150)]
+    texts = dict(rows + odd_rows(200, "bade wretchx"))
+    scored = score_toxicity(documents(spark, texts.items()), model).collect()
+    assert len(scored) == len(texts) and {row.predicted for row in scored} == {0, 1}
+    for row in scored:
+        score, spans = literal_verdict(model, texts[row.doc_id])
+        assert row.score == pytest.approx(score) and [span[:2] for span in row.spans] == spans
+
+
 def test_marginals_equal_those_from_all_tag_sequences():
     chance = np.random.default_rng(0)
     texts = ["a b c a d b e", "", "c", "e e a", "b d"]
