@@ -108,6 +108,29 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 20 * len(rows)
 
 
+def test_most_pairs_just_under_the_threshold_are_ruled_out_by_their_sketches(spark, monkeypatch):
+    counts, plausible = [], jaccard._plausible
+
+    def counting(pairs, *rest):
+        kept = plausible(pairs, *rest)
+        counts.append((pairs.count(), kept.count()))
+        return kept
+
+    monkeypatch.setattr(jaccard, "_plausible", counting)
+    words, chance = invented_words(200, 0), random.Random(0)
+    rows = [(number, " ".join(substituted(words, chance.sample(range(200), 4)))) for number in range(500)]
+    assert in_order(near_duplicate_groups(documents(spark, rows), Similarity(4, 0.85))) == all_groups(rows, 4, "0.85")
+    ((candidates, kept),) = counts
+    assert candidates > 10 * len(rows) and 0 < kept < candidates / 10
+
+
+def test_sketches_of_very_different_sizes_lose_no_link(spark):
+    words = [f"w{number}" for number in range(700)]
+    rows = [(size, " ".join(words[:size])) for size in (3, 15, 16, 17, 33, 64, 65, 150, 257, 640, 700)]
+    expected = [(rows[a][0], rows[b][0], *sizes) for a, b, *sizes in all_links(rows, 1, "0.1")]
+    assert in_order(similar_pairs(documents(spark, rows), Similarity(1, 0.1))[0]) == in_order(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(5, text), (3, f"{text} more"), (9, text), (None, text), (7, other), (7, other), (1, None), (2, None)]

@@ -4,7 +4,8 @@ All n-grams stand in one global order, which is cut into fragments, and so every
 of two sets is counted fragment by fragment, each on its own, and the partial counts are summed per pair.
 
 Only pairs that can still reach the threshold at their first common n-gram are counted (the prefix and position
-filters of Xiao et al., 2008). Nothing is capped or estimated, but n-grams are compared by their hashes.
+filters of Xiao et al., 2008), and only if small sketches of both sets do not prove them too different (the bitmap
+filter of Sandes et al., 2017). Nothing is capped or estimated, but n-grams are compared by their hashes.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     sets = shingle_sets(documents, similarity.width, similarity.ratio, similarity.block_bytes)
     alone = _prefixes(sets.withColumn("component", F.col("set_id")), similarity, "component")
-    links = _verify(_pairs_across_components(alone), sets, similarity)
+    links = _verify(_plausible(_pairs_across_components(alone), sets, similarity), sets, similarity)
     for end in ("low", "high"):
         links = skew_join(links, sets.select(F.col("set_id").alias(end), F.col("first_id").alias(f"{end}_id")), [end])
     ends = F.sort_array(F.array("low_id", "high_id"))
@@ -93,7 +94,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = shingle_sets(documents, similarity.width, similarity.ratio, similarity.block_bytes)
-    texts = materialize(_with_component(sets.drop("shared"), _components(sets, similarity)))
+    texts = materialize(_with_component(sets.drop("shared", "parities"), _components(sets, similarity)))
     names = texts.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = skew_join(texts, names, ["component"]).select("text_key", F.col("size").alias("n_shingles"), "component_id")
     own_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -118,7 +119,10 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     untried = materialize(_pairs_across_components(prefixes).join(tried, ["low", "high"], "left_anti"))
     if not untried.count():
         return components
-    bridges = materialize(_verify(untried, sets, similarity).select("low", "high"))
+    plausible = materialize(_plausible(untried, sets, similarity))
+    if not plausible.count():
+        return components
+    bridges = materialize(_verify(plausible, sets, similarity).select("low", "high"))
     if not bridges.count():
         return components
     stars = components.select(F.col("component").alias("low"), F.col("node").alias("high")).where("low < high")
@@ -185,6 +189,36 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     return _distinct_pairs(skew_join(larger_sets, prefixes, _CELL), "set_id", "partner")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that their sketches do not rule out. This moves about a tenth of the bytes that counting would.
+
+    A bit in which two sketches differ proves an n-gram that only one of the sets has, so no link is lost.
+    """
+    part, whole = similarity.ratio.as_integer_ratio()
+    # Two sets link if, in units of ``part + whole``, their lists differ by no more than the sum of their allowances.
+    allowance = F.size("shared").cast("long") * (part + whole) - 2 * part * F.col("size")
+    sketches = _contenders(sets).select("set_id", allowance, "parities")
+    for end in ("low", "high"):
+        pairs = skew_join(pairs, sketches.toDF(end, f"{end}_allowance", f"{end}_parities"), [end])
+    differing = _differing_bits(F.col("low_parities"), F.col("high_parities"))
+    may_link = differing * (part + whole) <= F.col("low_allowance") + F.col("high_allowance")
+    return pairs.where(may_link).select("low", "high")
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """The longer of two sketches is folded onto itself, which gives the one it would have at the other's size."""
+    width, zero = F.least(F.size(one), F.size(other)), F.lit(0).cast("long")
+
+    def folded(words: Column, first: Column) -> Column:
+        places = F.sequence(first, F.size(words) - 1, width)
+        return F.aggregate(places, zero, lambda bits, place: bits.bitwiseXOR(F.get(words, place)))
+
+    def add_word(total: Column, place: Column) -> Column:
+        return total + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), zero, add_word)
+
+
 def _segments(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set cut at the borders of the fragments: ``set_id, size, fragment, segment``."""
     homes = F.transform("shared", lambda place: F.shiftright(place, HASH_BITS - similarity.fragment_bits))

@@ -35,9 +35,12 @@ HASH_BITS = 57
 _FAN_OUT = 256
 _BLOCKS_PER_TASK = 16
 
+# A word of parities stands for half this many to this many n-grams.
+_SHINGLES_PER_WORD = 16
+
 _COUNTS = "bucket long, block long, keys binary, counts binary"
 _OCTAVES = "block long, bucket long, octaves binary"
-_SETS = "set_id long, text_key binary, first_id long, size long, shared array<long>"
+_SETS = "set_id long, text_key binary, first_id long, size long, shared array<long>, parities array<long>"
 
 
 def text_key(text: Column | str = "text") -> Column:
@@ -49,7 +52,8 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction, block_by
     """One stored row per distinct text: ``set_id, text_key, first_id`` (its smallest doc_id), ``size`` and ``shared``.
 
     ``shared`` lists, in the global order, the n-grams that another text has too. It is left empty if they are too few
-    for the text to reach ``threshold`` with any other.
+    for the text to reach ``threshold`` with any other. ``parities`` sketches that list in a power of two of words: each
+    n-gram flips the bit that the low end of its hash names.
     """
     total_bytes = documents.agg(F.sum(F.octet_length(whole_text()) + 32)).first()[0] or 0
     blocks = total_bytes // block_bytes + 1
@@ -151,10 +155,19 @@ class _Block:
                 "first_id": self.texts["first_id"],
                 "size": sizes,
                 "shared": pa.ListArray.from_arrays(bounds, places[np.lexsort((places, owners))]),
+                "parities": _parities(owners, places, shared * has_chance),
             }
         )
 
 
+def _parities(owners: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    widths = (sizes > 0) << np.ceil(np.log2(np.maximum(sizes / _SHINGLES_PER_WORD, 1))).astype(np.int64)
+    bounds = bounds_of(widths)
+    words = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(words, bounds[owners] + (places >> 6) % widths[owners], 1 << (places & 63))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), words)
+
+
 def _dealt(sender: int, hashes: np.ndarray, counts: np.ndarray, buckets: list[int]) -> pa.Table:
     """For each bucket of the next hop, a sender's sorted n-grams and the number of texts that have them."""
     homes = ((hashes >> 32) * buckets[0] >> 32).astype(np.int64)
