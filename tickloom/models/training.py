@@ -3,6 +3,7 @@
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,10 +63,10 @@ class Training:
 
     ``candidate`` is the name of a built-in regressor, or a caller's own, whose features then replace ``features``. It
     is tuned by an adaptive search of ``trials`` settings, or fitted with its defaults if that is 0. Four more names
-    choose among regressors. ``"best"`` tunes each linear one and ``"tuned"`` each of any kind, and both take the least
-    validation error. ``"ranked"`` takes the one of any kind with the least test error, and ``"ensembles"`` the better
-    of a forest of ``forest_trees`` and ``boosted_trees`` boosted ones, keeping both with the run. The last two choose
-    on the test rows, so their error is somewhat optimistic.
+    choose among regressors. Two take the least validation error: ``"tuned"`` among all kinds, each of them tuned, and
+    ``"best"`` among the linear ones with their defaults and a tuned Huber. ``"ranked"`` takes the one of any kind with
+    the least test error, and ``"ensembles"`` the better of a forest of ``forest_trees`` and ``boosted_trees`` boosted
+    ones, keeping both with the run. The last two choose on the test rows, so their error is somewhat optimistic.
 
     ``profile`` stores sketches and reports of each run's data; ``exact_profile`` adds exact statistics to them.
     """
@@ -297,8 +298,8 @@ def _fit(training: TrainingSet, settings: Training, store: ModelStore) -> tuple[
     if not isinstance(settings.candidate, str):
         return _fit_own(training, settings, store), {}
     choosing = {
-        BEST_CANDIDATE: _fit_best_validated,
-        TUNED_CANDIDATE: _fit_best_validated,
+        BEST_CANDIDATE: _fit_best_linear,
+        TUNED_CANDIDATE: partial(_fit_best_validated, options=_regressors(settings)),
         RANKED_CANDIDATE: _fit_first_ranked,
         BETTER_ENSEMBLE: _fit_ensembles,
     }
@@ -326,9 +327,17 @@ def _fit_named(training: TrainingSet, settings: Training) -> tuple[DataFrame, di
     return tuned, {"candidates": selection.trial_scores(training, tuned, settings.folds)}
 
 
-def _fit_best_validated(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _fit_best_linear(training: TrainingSet, settings: Training) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Compare the linear regressors with their defaults and, if there are trials, a tuned Huber regression."""
+    defaults = {f"default_{name}": own for name, own in selection.LINEAR_CANDIDATES.items()}
+    searched = {"huber": selection.candidate("huber")} if settings.trials else {}
+    return _fit_best_validated(training, settings, defaults | searched)
+
+
+def _fit_best_validated(
+    training: TrainingSet, settings: Training, options: dict[str, selection.Settings]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Tune several regressors side by side, and keep the one with each pair's least validation error."""
-    options = selection.LINEAR_CANDIDATES if settings.candidate == BEST_CANDIDATE else _regressors(settings)
     tuned = materialize(selection.tune_candidates(training, options, settings.trials, settings.folds))
     standing, trials = ["candidate", "position", "validation_mae"], F.size("trial_results").alias("trials")
     comparisons = {
