@@ -90,7 +90,7 @@ def tune_candidates(
     """Tune and fit every ``candidate`` for every pair, and give each its ``position`` by ``validation_mae``.
 
     That is the error of its best trial on expanding folds of the training rows. Each fold is standardized and fitted on
-    earlier rows only, and the test rows take no part. One whose name has no entry in ``SPACES`` is tried once, as it is.
+    earlier rows only, and the test rows take no part. A name that ``SPACES`` lacks is tried once, as it is.
     All searches share one shuffle of the examples. Trials are numbered through a pair's candidates in the order given,
     which also settles ties.
     """
