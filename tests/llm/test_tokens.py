@@ -93,6 +93,12 @@ def test_packing_job_is_exact_and_needs_no_spare_sequence(spark, encode):
     assert count_valid_sequences(pieces, 4096) == -(-sum(piece.length for piece in pieces) // 4096)
 
 
+def test_placing_pieces_reads_their_checksums_but_not_their_ids(spark, capsys):
+    packed_pieces(spark, data_dir("sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ids_crc32:bigint" in plan and "ids:binary" not in plan
+
+
 def test_packing_odd_rows_and_many_copies(spark, encode):
     rows = [(number, "a " * number) for number in range(70)] + [(100 + number, "same text") for number in range(300)]
     rows += odd_rows(500, prose(40, 1))

@@ -22,10 +22,11 @@ _SLOT_FIELDS = ("length", "first_rank", "stop_rank", "copies", "first_sequence",
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids``, and its ``sequence_id`` and ``offset`` there.
+    """One row per piece: ``doc_id, piece, start, length, ids, ids_crc32``, its ``sequence_id`` and ``offset`` there.
 
     A document is its token ids and then ``end_id``. Only one that is longer than ``capacity`` is cut, into full pieces
     and a rest. ``start`` counts its ids before the piece. Sequences are numbered from 0 and filled without gaps.
+    The checksum is taken before pieces are placed, so the ids are shuffled only if the caller keeps them.
 
     A null or empty text is the end marker alone. Every input row is packed, whether its id is null or repeated, and
     other columns are ignored. Pieces of equal length are placed by a hash of their id, whatever the partitioning.
@@ -35,6 +36,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
         raise ValueError(f"capacity must be positive, got {capacity}")
     spark = documents.sparkSession
     pieces = _cut(documents, SharedTokenizer(spark, tokenizer_path), end_id, capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     # Once stored, the serial number tells even equal rows apart, in the same way in every retry of a later task.
     pieces = staged(pieces.withColumn("serial", F.monotonically_increasing_id()), "pieces")
 
@@ -46,7 +48,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
     rank, turn = F.col("rank"), F.col("rank") - F.col("first_rank")
     placed = _ranked(pieces, counts).join(F.broadcast(slots), "length")
     return placed.where((rank >= F.col("first_rank")) & (rank < F.col("stop_rank"))).select(
-        *("doc_id", "piece", "start", "length", "ids"),
+        *("doc_id", "piece", "start", "length", "ids", "ids_crc32"),
         (F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
         (F.col("first_offset") + turn % F.col("copies") * F.col("length")).alias("offset"),
     )

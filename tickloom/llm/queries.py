@@ -65,8 +65,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The packed pieces of any documents, each ended by id 1, with their ``ids`` and the CRC-32 of those."""
     pieces = pack_documents(documents, tokenizer_file(TOKENIZER), end_id=1, capacity=4096)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
