@@ -56,7 +56,7 @@ def count_valid_sequences(pieces: list, capacity: int) -> int:
 def test_encoder_agrees_with_the_library_on_any_text(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
     library, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text())
-    tricky = st.sampled_from([*" \t\n\x0b\x1c\x85 ́Σİ'sa1", "<|endoftext|>", "'ll"])
+    tricky = st.sampled_from([*" \t\n\x0b\x1c\x85 ́Σİ'sa1", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "IT'S"])
 
     @settings(deadline=None, max_examples=300, database=None)
     @given(st.lists(st.lists(tricky | st.text(max_size=3)).map("".join), max_size=4))
