@@ -64,12 +64,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The packed pieces of any documents, each ended by id 1, with their ``ids`` and the CRC-32 of those."""
+    limit_arrow_batches(documents.sparkSession)
     pieces = pack_documents(documents, tokenizer_file(TOKENIZER), end_id=1, capacity=4096)
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as binary token files, each ended by id 2, and list what the files then hold."""
+    limit_arrow_batches(spark)
     output = output or run_folder(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), output, tokenizer_file(TOKENIZER), end_id=2)
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

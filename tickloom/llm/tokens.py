@@ -17,12 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tickloom.llm.word_cache import WordCache
 from tickloom.llm.words import Words, as_objects, bounds_of, chunks
 
 # Columns of token ids are binary: one little-endian unsigned 32-bit integer after another.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 2**20
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 
@@ -74,7 +75,7 @@ class Encoder:
     """Encodes without special tokens, truncation or padding.
 
     If the tokenizer ignores white space, it is asked only once for each distinct word of a chunk, and not at all for
-    the first half million words that it has seen before.
+    the words that a cache of a fixed size still holds.
     """
 
     def __init__(self, definition: str):
@@ -84,8 +85,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._only_lowers = _only_lowers_plain_words(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_words([])
+        self._cache = WordCache(_REMEMBERED_WORDS, lambda words: self._encode_words(as_objects(words).tolist()))
         alone = self._encode_words(_SPACING_PROBE.split()).values.to_pylist()
         self._ignores_spacing = alone == self._tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
         self.largest_id = max(self._tokenizer.get_vocab().values())
@@ -99,11 +99,8 @@ class Encoder:
             ]
             return np.concatenate([np.empty(0, ID_TYPE), *each]), bounds_of([len(ids) for ids in each])
 
-        words = Words.of(texts, known=self._words)
-        unknown = as_objects(words.vocabulary[len(self._words) :]).tolist()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(unknown)])
-        self._words, self._word_ids = words.vocabulary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        spelled = word_ids.take(words.codes)
+        words = Words.of(texts)
+        spelled = self._cache.ids_of(words.vocabulary).take(words.codes)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:

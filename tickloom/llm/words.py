@@ -129,15 +129,15 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, known: pa.Array | None = None) -> Words:
-        """Split at ASCII white space. The vocabulary starts with the ``known`` words, which must be distinct."""
+    def of(cls, texts: pa.Array) -> Words:
+        """Split at ASCII white space."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words, bounds = split.flatten(), split.offsets.to_numpy()
         is_empty = pc.binary_length(words).to_numpy() == 0
         if is_empty.any():
             words, bounds = words.filter(~is_empty), bounds - np.searchsorted(np.flatnonzero(is_empty), bounds)
-        encoded = (words if known is None else pa.concat_arrays([known, words])).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy()[len(encoded) - len(words) :], bounds.astype(np.int64))
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds.astype(np.int64))
 
     @property
     def counts(self) -> np.ndarray:
