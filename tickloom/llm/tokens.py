@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -12,12 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickloom.llm.word_cache import WordCache
+from tickloom.llm.plain_words import PlainWordEncoder, is_plain
+from tickloom.llm.word_cache import WordCache, interleaved
 from tickloom.llm.words import Words, as_objects, bounds_of, chunks
 
 # Columns of token ids are binary: one little-endian unsigned 32-bit integer after another.
@@ -30,10 +29,6 @@ _WORDS_PER_CALL = 256
 # A tokenizer that gives these words the same ids alone as in the text is taken to ignore white space.
 _SPACING_PROBE = " It's 12 a.m.,\n\nsaid\tZoë:  (née O'Hara)\r\n東京 - x\x0b\x0cend. "
 
-# Words of ASCII letters, digits and common punctuation, and the normalizing steps that cannot change them.
-_PLAIN_WORD = r"^[A-Za-z0-9.,;:!?'()-]+$"
-_IDLE_STEPS = [{"type": "NFC"}, {"type": "NFKC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
@@ -84,9 +79,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._only_lowers = _only_lowers_plain_words(json.loads(definition))
-        self._cache = WordCache(_REMEMBERED_WORDS, lambda words: self._encode_words(as_objects(words).tolist()))
-        alone = self._encode_words(_SPACING_PROBE.split()).values.to_pylist()
+        self._plain = PlainWordEncoder(self._tokenizer) if PlainWordEncoder.suits(json.loads(definition)) else None
+        self._cache = WordCache(_REMEMBERED_WORDS, self._encode_words)
+        alone = self._encode_words(pa.array(_SPACING_PROBE.split())).values.to_pylist()
         self._ignores_spacing = alone == self._tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
@@ -103,35 +98,18 @@ class Encoder:
         spelled = self._cache.ids_of(words.vocabulary).take(words.codes)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word. Where normalizing comes down to lower-casing, Arrow does that for all words at once."""
-        if not self._only_lowers or not words:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if self._plain is None:
             return self._tokenize(words)
-        column, normalizer = pa.array(words, pa.string()), self._tokenizer.normalizer
-        is_plain = as_objects(pc.match_substring_regex(column, _PLAIN_WORD))
-        others = self._tokenize(as_objects(column.filter(~is_plain)).tolist())
-        self._tokenizer.normalizer = None
-        try:
-            plain = self._tokenize(as_objects(pc.ascii_lower(column.filter(is_plain))).tolist())
-        finally:
-            self._tokenizer.normalizer = normalizer
-        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([others, plain]).take(places)
-
-    def _tokenize(self, words: list[str]) -> pa.ListArray:
+        plain = is_plain(words)
+        return interleaved(plain, self._plain.encode(words.filter(plain)), self._tokenize(words.filter(~plain)))
+
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
         ids, sizes = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+            some = as_objects(words[first : first + _WORDS_PER_CALL]).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
             sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist())
         bounds = bounds_of(list(chain.from_iterable(sizes))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, ID_TYPE), *ids]))
-
-
-def _only_lowers_plain_words(definition: dict) -> bool:
-    """Whether a tokenizer's normalizer just lower-cases plain words, and no added token can occur in one."""
-    normalizer = definition.get("normalizer") or {}
-    steps = [step for step in normalizer.get("normalizers", [normalizer]) if step not in _IDLE_STEPS]
-    added = (token["content"] for token in definition.get("added_tokens", []))
-    return steps == [{"type": "Lowercase"}] and all(own.isascii() and not re.match(_PLAIN_WORD, own) for own in added)
