@@ -142,6 +142,16 @@ def test_texts_that_share_an_id_are_all_written_in_a_fixed_order(spark, encode,
     assert {ids for *_, ids in written[0]} == {as_bytes(encode(text, 2)) for _, text in rows}
 
 
+def test_a_frequent_id_is_spread_over_shards(spark, encode, tmp_path):
+    rows = [(7, prose(number, 5)) for number in range(400)] + [(1, "before"), (9, "after")]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_files(documents(spark, rows), f"{tmp_path}/files", tokenizer_file(TOKENIZER), end_id=2)
+    stored = read_token_files(spark, f"{tmp_path}/files").orderBy("start").collect()
+    assert max(len(TokenShard(index.with_suffix("").as_uri())) for index in tmp_path.glob("files/*.idx")) < 100
+    assert [row.doc_id for row in stored] == sorted(doc_id for doc_id, _ in rows)
+    assert Counter(bytes(row.ids) for row in stored) == Counter(as_bytes(encode(text, 2)) for _, text in rows)
+
+
 def test_token_files_keep_odd_rows_in_order_across_shards(spark, encode, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 500)
     rows = [(-(2**63), "first"), (2**63 - 1, "last"), *odd_rows(0, "twice")]

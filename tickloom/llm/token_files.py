@@ -38,6 +38,8 @@ _MAGIC = b"TLOOMEF1"
 _HEADER = "<8sBIq"
 _MANIFEST = "task long, number long, shard string, n_documents long, n_tokens long"
 _TOKENS_PER_BATCH = 2**21
+# An id with more rows than this may be spread over several tasks.
+_FREQUENT_ID = 100
 
 
 def write_token_files(
@@ -64,9 +66,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
 
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
+    _in_order(rows).mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -126,6 +126,13 @@ class TokenShard:
         return np.frombuffer(stored, f"<u{self._id_bytes}", end - start)
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Sort by id and text hash. Unless an id is frequent, ranges are of ids alone, so choosing them reads no text."""
+    order = ["doc_id", F.xxhash64("text")]
+    is_even = rows.groupBy("doc_id").count().where(F.col("count") > _FREQUENT_ID).isEmpty()
+    return rows.repartitionByRange(*(order[:1] if is_even else order)).sortWithinPartitions(*order)
+
+
 def _located(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a URI. What Hadoop calls ``s3a`` or ``s3n``, Arrow calls ``s3``."""
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
