@@ -142,6 +142,14 @@ def test_by_default_an_upsert_rewrites_one_bucket_of_one_hour(spark, tmp_path):
     assert sorted(row.close for row in merged.collect()) == [*[1] * (len(stored) - 1), 2]
 
 
+@pytest.mark.parametrize("minutes, buckets", [(0, 1), (1, 6), (7, 6), (60, 6), (150, 6)])
+def test_a_live_table_is_sized_for_whole_hours_however_short_its_first_batch(spark, tmp_path, minutes, buckets):
+    rows = [candle(minute, 1.0, pair=f"P{number}/USD") for minute in range(minutes) for number in range(10)]
+    with configured(spark, {PARTITION_ROWS_SETTING: 100}):
+        LiveTable(f"{tmp_path}/table", CANDLE).create_if_absent(table(spark, "candle_updates", rows))
+    assert [mark.name for mark in tmp_path.glob("table/_pair-buckets-*")] == [f"_pair-buckets-{buckets}"]
+
+
 def test_a_live_table_takes_an_older_layout_as_it_is_until_it_is_rebuilt(spark, tmp_path):
     rows = table(spark, "candle_updates", [candle(minute, 1.0, pair=pair) for minute in (0, 1, 60) for pair in "AB"])
     PartitionedTable(f"{tmp_path}/daily", CANDLE, by_day).rebuild(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import floor_div
-from tickloom.functions.times import HOUR_MS, utc_date
+from tickloom.functions.times import HOUR_MS, MINUTE_MS, utc_date
 from tickloom.sources.files import Folder, stream_parquet, write_once
 
 # A layout names a table's partition columns and derives them from its rows.
@@ -205,7 +205,7 @@ class LiveTable(PartitionedTable):
 
     Whenever it is created or rebuilt, it gets enough buckets to keep its busiest hour's partitions near
     ``spark.tickloom.partitionRows`` rows, and their number is stored with it. A table that was written by day or by
-    hour alone is taken as it is.
+    hour alone is taken as it is. Rows that span less than an hour, like a live feed's first, are scaled up to one.
     """
 
     layout: Layout = by_hour
@@ -222,11 +222,19 @@ class LiveTable(PartitionedTable):
         return self.layout()
 
     def _write(self, rows: DataFrame, path: str) -> bool:
-        spark, hour = rows.sparkSession, self.layout()
+        spark = rows.sparkSession
         if Folder(spark, path).exists():
             return False
-        busiest = rows.withColumns(hour).groupBy(*hour).count().agg(F.max("count")).first()[0] or 1
+        busiest = self._busiest_hour(rows)
         buckets = -(-busiest // int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS))))
         layout, tasks = with_pair_buckets(self.layout, buckets)(), int(spark.conf.get("spark.sql.shuffle.partitions"))
         placed = rows.select(*self.schema.names).withColumns(layout)
         return write_once(placed, path, list(layout), tasks, mark=f"{_BUCKET_MARK}{buckets}")
+
+    def _busiest_hour(self, rows: DataFrame) -> int:
+        """The most rows that an hour has, or would have if the rows went on for that long."""
+        hour, start = self.layout(), F.col("window_start_ms")
+        spans = F.count("*").alias("count"), F.min(start).alias("first"), F.max(start).alias("last")
+        hours = rows.withColumns(hour).groupBy(*hour).agg(*spans)
+        count, first, last = hours.agg(F.max("count"), F.min("first"), F.max("last")).first()
+        return 1 if first is None else count * HOUR_MS // min(last - first + MINUTE_MS, HOUR_MS)
