@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring, selection
 from tickloom.models.fitting import TrainingSet, baseline_errors
+from tickloom.models.importance import permutation_importance
 from tickloom.models.momentum import MOMENTUM
 from tickloom.models.own import Regressor, SparkRegressor
 from tickloom.models.training import (
@@ -81,6 +82,25 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_versions(test_rows, read_table(spark, data_dir, "model_registry"))
 
 
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    registry_path: str | None = None,
+    version: int | None = None,
+    own: Sequence[Regressor] = (),
+) -> DataFrame:
+    """How much each pair's latest model relies on each of its features, by the error that scrambling one adds.
+
+    The models are those of the data folder, or of any kind from the registry at ``registry_path``. They are tried on
+    the last fifth of each pair's examples.
+    """
+    if registry_path:
+        models = registry.registry_at(registry_path).read(spark)
+    else:
+        models = read_table(spark, data_dir, "model_registry")
+    return permutation_importance(examples.held_out(split_examples(spark, data_dir)), models, version=version, own=own)
+
+
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model name of each stored series, with its latest version and feature list."""
     indicators, models = (read_table(spark, data_dir, name) for name in ("technical_indicators", "model_registry"))
@@ -354,6 +374,27 @@ PROMOTION_GATE_SQL = f"""
            avg(abs(target - close)) AS baseline_mae, coalesce(model_mae <= 1.5 * baseline_mae, false) AS promoted
     FROM scored GROUP BY pair, model_version"""
 
+_TRADED = ", ".join(f"if(feature = '{name}', partner.{name}, own.{name}) AS {name}" for name in FEATURES)
+
+FEATURE_IMPORTANCE_SQL = f"""
+    WITH tested AS (SELECT *, position - train_rows - 1 AS place, count(*) OVER (PARTITION BY pair) AS test_rows
+                    FROM {sql.EXAMPLES} WHERE split = 'test'),
+         latest AS (SELECT * FROM model_registry
+                    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC, run_id DESC) = 1),
+         trials AS (SELECT *, unnest(list_append(list_distinct([term.feature FOR term IN terms]), NULL)) AS feature
+                    FROM latest),
+         variants AS (SELECT own.pair, own.test_rows, own.target, model_version, intercept, terms, feature, {_TRADED}
+                      FROM tested AS own
+                      JOIN tested AS partner
+                        ON partner.pair = own.pair AND partner.place = (own.place + own.test_rows // 2) % own.test_rows
+                      JOIN trials ON model_name = replace(own.pair, '/', '-') || '_60_300'),
+         errors AS (SELECT pair, model_version, test_rows, feature, if(count(miss) = count(*), avg(miss), NULL) AS mae
+                    FROM (SELECT *, abs(target - {sql.PREDICTED_PRICE}) AS miss FROM variants) GROUP BY ALL)
+    SELECT pair, model_version, test_rows, intact.mae AS model_mae, traded.feature, traded.mae AS permuted_mae,
+           traded.mae - intact.mae AS mae_increase
+    FROM errors AS intact JOIN errors AS traded USING (pair, model_version, test_rows)
+    WHERE intact.feature IS NULL AND traded.feature IS NOT NULL"""
+
 MODEL_VERSIONS_SQL = """
     WITH series AS (
         SELECT DISTINCT pair, candle_seconds, replace(pair, '/', '-') || '_' || candle_seconds || '_300' AS model_name
