@@ -306,6 +306,7 @@ _TRAINING_OPTIONS = {
     "folds": (int, "the number of validation folds"),
     "forest_trees": (int, "the number of trees in a random forest"),
     "boosted_trees": (int, "the number of boosted trees"),
+    "patience": (int, "end boosting after this many trees in a row that do not help; 0 grows them all"),
     "max_mae_excess": (float, "how much worse than the baseline a promoted model may be"),
 }
 

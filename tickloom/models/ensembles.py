@@ -15,6 +15,8 @@ BINS = 32
 MIN_LEAF_ROWS = 3
 # A leaf's mean is taken as if it held this many more rows without change, which calms small leaves.
 LEAF_PRIOR_ROWS = 1.0
+# Boosting that may stop early judges its trees on this share of the training rows, the latest.
+VALIDATION_PERCENT = 20
 
 # In standard deviations: a hundredth apart near the mean, and wider out to the tails.
 _GRID = np.append(np.sinh(np.linspace(-5, 5, 1023)), np.inf)
@@ -28,6 +30,7 @@ class _Ensemble:
         nodes = 2**fit.depth - 1
         fit.bin_ends, fit.grown, fit.leaves = None, 0, np.zeros((fit.trees, nodes + 1))
         fit.split_terms, fit.last_left_bins = np.zeros((2, fit.trees, nodes), np.int32)
+        fit.kept_trees = fit.trees
 
     def summarize(self, fit: Fit, rows: Rows) -> np.ndarray:
         if fit.bin_ends is not None:
@@ -44,17 +47,19 @@ class _Ensemble:
         return False
 
     def predict(self, fit: Fit, rows: Rows) -> np.ndarray:
-        return _starting_price(fit, rows) + _leaf_sum(fit, rows, range(fit.trees))
+        return _starting_price(fit, rows) + _leaf_sum(fit, rows, range(fit.kept_trees))
 
     def stored_form(self, fit: Fit) -> dict:
-        """The trees one after another, on top of a term that is just the close."""
+        """The kept trees one after another, on top of a term that is just the close. Without any, that is all."""
         is_close = np.arange(len(fit.scales)) == _close_slot(fit)
         cuts = fit.bin_ends[fit.split_terms, fit.last_left_bins]
         parts = {"split_terms": fit.split_terms, "cuts": cuts, "leaves": fit.leaves}
+        kept = {name: values[: fit.kept_trees].ravel().tolist() for name, values in parts.items()}
         return {
             "weights": np.where(is_close, fit.scales, 0.0),
             "intercept": fit.means[is_close].sum() if is_close.any() else fit.target_mean,
-            "tree": {name: values.ravel().tolist() for name, values in parts.items()},
+            "tree": kept if fit.kept_trees else None,
+            "kept_trees": fit.kept_trees,
         }
 
     def _histograms(self, fit: Fit, rows: Rows) -> np.ndarray:
@@ -90,19 +95,38 @@ class Forest(_Ensemble):
 
 
 class Boosted(_Ensemble):
-    """Each tree fits what the earlier ones left unexplained, and adds ``fit.rate`` of that (Friedman, 2001)."""
+    """Each tree fits what the earlier ones left unexplained, and adds ``fit.rate`` of that (Friedman, 2001).
+
+    With a ``fit.patience``, the trees do not learn from the latest training rows but are judged on them. Boosting ends
+    once that many trees in a row have not lowered the absolute error there, and keeps the trees up to its lowest point,
+    possibly none. That error is summed along with the next tree's first histogram, so only the last takes a pass.
+    """
+
+    def start(self, fit: Fit) -> None:
+        super().start(fit)
+        fit.validation_rows = fit.train_rows * VALIDATION_PERCENT // 100 if fit.patience else 0
+        fit.least_error = np.inf
 
     def _histograms(self, fit: Fit, rows: Rows) -> np.ndarray:
         tree = fit.grown // fit.depth
         applied, residuals = rows.memo.get("boosted") or (0, rows.target - _starting_price(fit, rows))
         residuals = residuals - _leaf_sum(fit, rows, range(applied, tree))
         rows.memo["boosted"] = tree, residuals
-        return _histogram(fit, rows, tree, self._offered(fit), residuals, np.ones(len(residuals)))
+        is_learned = rows.positions <= fit.train_rows - fit.validation_rows
+        histogram = _histogram(fit, rows, tree, self._offered(fit), residuals, is_learned.astype(float))
+        return np.append(histogram, np.abs(residuals[~is_learned]).sum())
 
     def _grow(self, fit: Fit, total: np.ndarray) -> bool:
-        _split_level(fit, fit.grown // fit.depth, self._offered(fit), total, fit.rate)
+        tree, level = divmod(fit.grown, fit.depth)
+        if fit.validation_rows and level == 0:
+            # A gain within rounding does not count, so the stop ignores how the rows were spread over tasks.
+            if total[-1] < fit.least_error * (1 - 1e-9):
+                fit.least_error, fit.kept_trees = total[-1], tree
+            if tree == min(fit.trees, fit.kept_trees + fit.patience):
+                return True
+        _split_level(fit, tree, self._offered(fit), total[:-1], fit.rate)
         fit.grown += 1
-        return fit.grown == fit.trees * fit.depth
+        return fit.grown == fit.trees * fit.depth and not fit.validation_rows
 
     def _offered(self, fit: Fit) -> np.ndarray:
         return np.tile(np.arange(len(fit.scales)), (2 ** (fit.grown % fit.depth), 1))

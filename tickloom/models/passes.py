@@ -28,7 +28,7 @@ LEARNERS: dict[str, Learner] = {
 
 # What a finished fit reports. ``tree`` is null for a linear model, ``sigma`` and ``objective`` for all but Huber, and
 # everything for data so extreme that its sums overflow. A learner without a stored form has ``kind`` and ``state``
-# instead of an intercept.
+# instead of an intercept. Only ensembles have ``kept_trees``.
 OUTCOME = record(
     means=ArrayType(DOUBLE),
     scales=ArrayType(DOUBLE),
@@ -36,6 +36,7 @@ OUTCOME = record(
     intercept=DOUBLE,
     weights=ArrayType(DOUBLE),
     tree=TREE,
+    kept_trees=INT,
     kind=TEXT,
     state=BinaryType(),
     sigma=DOUBLE,

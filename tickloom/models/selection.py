@@ -14,7 +14,7 @@ from tickloom.operators.examples import held_out, with_folds
 
 
 class Settings(NamedTuple):
-    """How to fit one model. The defaults are those of a plain Huber regression; the last three are for ensembles."""
+    """How to fit one model. The defaults are those of a plain Huber regression; the last four are for ensembles."""
 
     learner: str = "huber"
     epsilon: float = 1.35
@@ -25,6 +25,7 @@ class Settings(NamedTuple):
     trees: int = 0
     depth: int = 0
     rate: float = 0.0
+    patience: int = 0
 
 
 CANDIDATES = {

@@ -33,6 +33,7 @@ _RUN = record(run_id=LONG, as_of_ms=LONG, pair=TEXT)
 _FITTING = record(
     record(epsilon=DOUBLE, alpha=DOUBLE, max_iter=INT, tol=DOUBLE, fit_intercept=BOOLEAN),
     record(trees=INT, depth=INT, rate=DOUBLE, contender_maes=MapType(TEXT, DOUBLE)),
+    record(patience=INT, kept_trees=INT, passes=INT),
 )
 RUN_RECORD = record(
     _RUN,
@@ -68,6 +69,9 @@ class Training:
     the least test error, and ``"ensembles"`` the better of a forest of ``forest_trees`` and ``boosted_trees`` boosted
     ones, keeping both with the run. The last two choose on the test rows, so their error is somewhat optimistic.
 
+    A ``patience`` above 0 makes ``boosted_trees`` an upper limit: a pair's boosting ends once that many trees in a row
+    have not helped on the latest of its training rows.
+
     ``profile`` stores sketches and reports of each run's data; ``exact_profile`` adds exact statistics to them.
     """
 
@@ -85,6 +89,7 @@ class Training:
     folds: int = 3
     forest_trees: int = selection.CANDIDATES["random_forest"].trees
     boosted_trees: int = selection.CANDIDATES["boosted_trees"].trees
+    patience: int = 0
     max_mae_excess: float = MAX_MAE_EXCESS
     profile: bool = True
     exact_profile: bool = False
@@ -101,6 +106,8 @@ class Training:
             raise ValueError("trials must not be negative, and folds and lookback days must be positive")
         if min(self.forest_trees, self.boosted_trees) < 1:
             raise ValueError("an ensemble needs at least one tree")
+        if self.patience < 0:
+            raise ValueError("patience must not be negative")
 
     @property
     def own(self) -> list[Regressor]:
@@ -372,5 +379,8 @@ def _fit_ensembles(training: TrainingSet, settings: Training) -> tuple[DataFrame
 
 def _regressors(settings: Training) -> dict[str, selection.Settings]:
     """The built-in regressors, with the run's sizes for the ensembles."""
-    sizes = {"random_forest": settings.forest_trees, "boosted_trees": settings.boosted_trees}
-    return {name: own._replace(trees=sizes.get(name, 0)) for name, own in selection.CANDIDATES.items()}
+    sizes = {
+        "random_forest": {"trees": settings.forest_trees},
+        "boosted_trees": {"trees": settings.boosted_trees, "patience": settings.patience},
+    }
+    return {name: own._replace(**sizes.get(name, {})) for name, own in selection.CANDIDATES.items()}

@@ -244,6 +244,34 @@ def train_tree_ensembles(
     return rows.select(*WINDOW_KEY, "split", "target", "forest_price", "boosted_price", "published")
 
 
+def early_stopped_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pairs: Sequence[str] | None = None,
+    as_of_ms: int = DEFAULT_AS_OF_MS,
+    most_trees: int = 200,
+    patience: int = 5,
+    max_mae_excess: float = Training.max_mae_excess,
+) -> DataFrame:
+    """Boost each pair for only as long as its latest training rows gain from it, and publish the models that pass.
+
+    A pair with much to learn gets many trees, and one whose moves are noise gets few or none, which is the baseline.
+    ``passes`` counts how often a pair's rows were read to grow them.
+    """
+    settings = Training(
+        candidate="boosted_trees",
+        trials=0,
+        boosted_trees=most_trees,
+        patience=patience,
+        max_mae_excess=max_mae_excess,
+        profile=False,
+    )
+    store = ModelStore(output or run_folder(spark, "early-stopped-boosting"))
+    runs = _fitted(_train_on_stored(spark, data_dir, store, [as_of_ms], settings, pairs))
+    return runs.select("pair", "kept_trees", "passes", *_ERRORS, "promoted", "model_version")
+
+
 def train_own_model(
     spark: SparkSession,
     data_dir: str,
