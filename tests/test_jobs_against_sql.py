@@ -79,6 +79,7 @@ JOBS = [
     (models.baseline_forecast, models.BASELINE_FORECAST_SQL),
     (models.promotion_gate, models.PROMOTION_GATE_SQL),
     (models.feature_importance, models.FEATURE_IMPORTANCE_SQL),
+    (models.forecast_intervals, models.FORECAST_INTERVALS_SQL),
     (models.model_versions, models.MODEL_VERSIONS_SQL),
     (forecasts.trades_to_rule_forecasts, forecasts.TRADES_TO_RULE_FORECASTS_SQL),
     (forecasts.rule_forecast_backtest, forecasts.RULE_FORECAST_BACKTEST_SQL),

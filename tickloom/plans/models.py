@@ -9,6 +9,7 @@ from tickloom.functions.times import HOUR_MS
 from tickloom.models import registry, scoring, selection
 from tickloom.models.fitting import TrainingSet, baseline_errors
 from tickloom.models.importance import permutation_importance
+from tickloom.models.intervals import COVERAGE_PERCENT, backtest_intervals
 from tickloom.models.momentum import MOMENTUM
 from tickloom.models.own import Regressor, SparkRegressor
 from tickloom.models.training import (
@@ -94,13 +95,28 @@ def feature_importance(
     The models are those of the data folder, or of any kind from the registry at ``registry_path``. They are tried on
     the last fifth of each pair's examples.
     """
-    if registry_path:
-        models = registry.registry_at(registry_path).read(spark)
-    else:
-        models = read_table(spark, data_dir, "model_registry")
+    models = _stored_models(spark, data_dir, registry_path)
     return permutation_importance(examples.held_out(split_examples(spark, data_dir)), models, version=version, own=own)
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    coverage_percent: int = COVERAGE_PERCENT,
+    registry_path: str | None = None,
+    version: int | None = None,
+    own: Sequence[Regressor] = (),
+) -> DataFrame:
+    """Forecasts of each pair's latest model with ranges that are meant to hold a given share of the true prices.
+
+    The models are those of the data folder, or of any kind from the registry at ``registry_path``. Of the last fifth of
+    each pair's examples, the earlier half sets the width, and the later half is returned with its targets.
+    """
+    test_rows = examples.held_out(split_examples(spark, data_dir))
+    models = _stored_models(spark, data_dir, registry_path)
+    return backtest_intervals(test_rows, models, coverage_percent, version=version, own=own)
+
+
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model name of each stored series, with its latest version and feature list."""
     indicators, models = (read_table(spark, data_dir, name) for name in ("technical_indicators", "model_registry"))
@@ -367,6 +383,12 @@ def _train_on_stored(
     return train(rows, store, times_ms, settings, f"{data_dir}/{name}.parquet")
 
 
+def _stored_models(spark: SparkSession, data_dir: str, registry_path: str | None) -> DataFrame:
+    if registry_path:
+        return registry.registry_at(registry_path).read(spark)
+    return read_table(spark, data_dir, "model_registry")
+
+
 def _fit_default_huber(training: TrainingSet) -> DataFrame:
     return training.fit(selection.with_settings(training.sizes, selection.candidate("huber")))
 
@@ -423,6 +445,20 @@ FEATURE_IMPORTANCE_SQL = f"""
     FROM errors AS intact JOIN errors AS traded USING (pair, model_version, test_rows)
     WHERE intact.feature IS NULL AND traded.feature IS NOT NULL"""
 
+FORECAST_INTERVALS_SQL = f"""
+    WITH tested AS (SELECT *, position - train_rows - count(*) OVER (PARTITION BY pair) // 2 AS past_middle
+                    FROM {sql.EXAMPLES} WHERE split = 'test'),
+         latest AS (SELECT * FROM model_registry
+                    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC, run_id DESC) = 1),
+         scored AS (SELECT * FROM (SELECT *, {sql.PREDICTED_PRICE} AS predicted_price
+                                   FROM tested JOIN latest ON model_name = replace(pair, '/', '-') || '_60_300')
+                    WHERE predicted_price IS NOT NULL),
+         margins AS (SELECT pair, list_sort(list(abs(target - predicted_price)))[(9 * count(*) + 18) // 10] AS margin
+                     FROM scored WHERE past_middle <= 0 GROUP BY pair)
+    SELECT pair, window_start_ms, window_end_ms, model_version, target, predicted_price,
+           predicted_price - margin AS lower_price, predicted_price + margin AS upper_price
+    FROM scored LEFT JOIN margins USING (pair) WHERE past_middle >= 5"""
+
 MODEL_VERSIONS_SQL = """
     WITH series AS (
         SELECT DISTINCT pair, candle_seconds, replace(pair, '/', '-') || '_' || candle_seconds || '_300' AS model_name
