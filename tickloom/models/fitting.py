@@ -28,6 +28,7 @@ from tickloom.models.search import Search
 from tickloom.operators.examples import is_training_row
 from tickloom.operators.rows import cogroup, spread
 from tickloom.operators.series import Series, block_rows
+from tickloom.operators.shared_rows import SharedRows
 from tickloom.schemas import BOOLEAN, FEATURES, LONG, record
 from tickloom.sources.scratch import Snapshots, cached, materialize, run_folder
 
@@ -79,7 +80,8 @@ class TrainingSet:
         run_key, row_key = runs.keys[0], [*rows.keys, "place"]
         use = F.struct(F.col(run_key).alias("run"), "position", "target", "train_rows")
         uses = runs.rows.groupBy(*row_key).agg(F.collect_list(use).alias("uses"))
-        stored = materialize(rows.rows.join(uses, row_key))
+        # Spark takes a list for one element, and would broadcast these although they outweigh the rows.
+        stored = materialize(rows.rows.join(uses.hint("merge"), row_key))
         expanded = stored.select("*", F.inline("uses")).drop("uses").withColumnRenamed("run", run_key)
         return cls._measured(replace(runs, rows=expanded), stored, run_key, features, min_rows)
 
@@ -95,6 +97,11 @@ class TrainingSet:
     def keys(self) -> list[str]:
         return list(self.examples.keys)
 
+    @property
+    def shared_rows(self) -> SharedRows | None:
+        """The examples without their copies, if runs share them and every pair fits into one block."""
+        return SharedRows(self.stored, self.examples.keys) if self.run_key and not self.examples.is_cut else None
+
     def only(self, chosen: DataFrame) -> TrainingSet:
         """The training set of those pairs whose keys are in ``chosen``."""
         return replace(self, sizes=self.sizes.join(chosen, self.keys, "left_semi"))

@@ -1,6 +1,8 @@
 """Regressors, each split into a sum over rows and a small update, so that many tasks can share a pair's rows."""
 
 import io
+from contextlib import suppress
+from functools import partial
 from types import SimpleNamespace
 from typing import Protocol
 
@@ -11,6 +13,9 @@ import numpy as np
 # namespace so that a worker can unpickle it without this package.
 Fit = SimpleNamespace
 
+# An eigenvalue above this share of its matrix's trace is well clear of those that rounding cannot tell from 0.
+_CLEARLY_REGULAR = 1e-12
+
 
 class Rows:
     """Some examples of one pair, possibly none. Only those that are learned from have a target and positions.
@@ -130,10 +135,22 @@ class Huber(Ridge):
         coefficients, sigma = fit.proposals[0]
         scaled = (rows.target - rows.design @ coefficients) / sigma
         is_outlier = np.abs(scaled) > fit.epsilon
-        columns = np.column_stack([rows.design, scaled])
-        inliers, outliers = columns[~is_outlier], columns[is_outlier]
+        if "columns" not in rows.memo:
+            rows.memo["columns"] = np.column_stack([rows.design, scaled])
+        columns = rows.memo["columns"]
+        columns[:, -1] = scaled
+        outliers = columns.compress(is_outlier, axis=0)
         outliers *= np.sqrt(fit.epsilon / np.abs(outliers[:, -1:]))
-        return np.append([inliers.T @ inliers, outliers.T @ outliers], len(outliers))
+        if len(outliers):
+            inliers = columns.compress(~is_outlier, axis=0)
+            inner = inliers.T @ inliers
+        elif "products" in rows.memo and self._is_steady(fit):
+            # Among passes without outliers, only the products with the residual change.
+            inner = rows.memo["products"]
+            inner[-1] = inner[:, -1] = scaled @ columns
+        else:
+            inner = rows.memo["products"] = columns.T @ columns
+        return np.concatenate([inner.ravel(), (outliers.T @ outliers).ravel(), [len(outliers)]])
 
     def update(self, fit: Fit, total: np.ndarray) -> bool:
         coefficients, sigma = fit.proposals.pop(0)
@@ -152,27 +169,37 @@ class Huber(Ridge):
         # At the optimal scale the clipped squares of the scaled residuals add up to the number of rows.
         weighted = (inner + outer)[:-1]
         excess = inner[-1, -1] + clipped - fit.train_rows
-        step = _penalized_step(fit, coefficients, weighted[:, :-1], sigma * weighted[:, -1], fit.alpha * sigma)
+        solve = partial(_penalized_step, fit, coefficients, penalty=fit.alpha * sigma, eliminate=self._is_steady(fit))
+        step = solve(weighted[:, :-1], sigma * weighted[:, -1])
         safe_sigma = max(sigma * np.sqrt(max(1 + excess / fit.train_rows, 0)), fit.least_sigma)
         fit.proposals = [(coefficients + step, safe_sigma)]
 
+        shift = np.sqrt(abs(step @ weighted[:, :-1] @ step) / fit.train_rows)
+        has_settled = max(shift, abs(safe_sigma - sigma)) <= max(fit.tol * sigma, fit.least_sigma)
+        if has_settled or fit.passes >= fit.max_iter:
+            return True
+
         # Far from the right scale the objective is nearly linear, and Newton's step would overshoot.
         if 0.6 < safe_sigma / sigma < 1.6:
             curvature = inner.copy()
             curvature[:-1, :-1] += fit.damping * outer[:-1, :-1]
             curvature[-1, -1] += fit.damping * clipped
             pull = sigma * np.append(weighted[:, -1], excess / 2)
-            leap = _penalized_step(fit, coefficients, curvature, pull, fit.alpha * sigma)
+            leap = solve(curvature, pull)
             leap /= max(1, 2 * abs(leap[-1]) / sigma)
             fit.proposals.insert(0, (coefficients + leap[:-1], max(sigma + leap[-1], fit.least_sigma)))
-
-        shift = np.sqrt(abs(step @ weighted[:, :-1] @ step) / fit.train_rows)
-        has_settled = max(shift, abs(safe_sigma - sigma)) <= max(fit.tol * sigma, fit.least_sigma)
-        return has_settled or fit.passes >= fit.max_iter
+        return False
 
     def stored_form(self, fit: Fit) -> dict:
         return super().stored_form(fit) | {"sigma": fit.sigma, "objective": fit.objective}
 
+    def _is_steady(self, fit: Fit) -> bool:
+        """Whether the optimum is sure to have at least twice as many inliers as coefficients.
+
+        Otherwise the scale can collapse, and the fit then magnifies rounding, so it takes no numerical shortcuts.
+        """
+        return fit.train_rows * (fit.epsilon**2 - 1) >= 2 * len(fit.coefficients) * fit.epsilon**2
+
 
 class Tree:
     """A regression tree, grown one level per pass from histograms of the binned features."""
@@ -230,17 +257,31 @@ class Tree:
 
 
 def _penalized_step(
-    fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float
+    fit: Fit, coefficients: np.ndarray, gram: np.ndarray, pull: np.ndarray, penalty: float, eliminate: bool = False
 ) -> np.ndarray:
     """Solve normal equations for the change of the weights, which are penalized, the intercept and any further unknown.
 
     Indicators are nearly collinear. Solving for the change, with the least norm, keeps that from blowing up weights.
     """
     intercept = len(coefficients) - 1
-    unknowns = np.arange(len(pull))
-    penalties = np.where(unknowns < intercept, penalty, 0.0)
-    free = (unknowns != intercept) | fit.fit_intercept
-    pull = pull - penalties * np.resize(coefficients, len(pull))
-    step = np.zeros(len(pull))
-    step[free] = np.linalg.lstsq((gram + np.diag(penalties))[free][:, free], pull[free])[0]
+    gram, pull = gram.copy(), pull.copy()
+    np.einsum("ii->i", gram)[:intercept] += penalty
+    pull[:intercept] -= penalty * coefficients[:-1]
+    if fit.fit_intercept:
+        return _least_norm(gram, pull, eliminate)
+    free, step = np.arange(len(pull)) != intercept, np.zeros(len(pull))
+    step[free] = _least_norm(gram[free][:, free], pull[free], eliminate)
     return step
+
+
+def _least_norm(gram: np.ndarray, pull: np.ndarray, eliminate: bool) -> np.ndarray:
+    """The shortest solution. Equations that are clearly regular have only one, which elimination finds much sooner."""
+    if eliminate:
+        lowered = gram.copy()
+        diagonal = np.einsum("ii->i", lowered)
+        diagonal -= _CLEARLY_REGULAR * diagonal.sum()
+        with suppress(np.linalg.LinAlgError):
+            # This succeeds only if every eigenvalue exceeds what was taken off the diagonal.
+            np.linalg.cholesky(lowered)
+            return np.linalg.solve(gram, pull)
+    return np.linalg.lstsq(gram, pull)[0]

@@ -3,7 +3,8 @@
 A study strings such fits together: the folds of each trial of a search, and then the fit with the best settings.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -66,10 +67,21 @@ def outcome(fit: Fit) -> dict:
 
 
 class Share:
-    """Those rows of a block that one fit trains and tests on. Columns are the features followed by the target."""
+    """Those rows of a block that one fit trains and tests on. Columns are the features followed by the target.
 
-    def __init__(self, fit: Fit, positions: np.ndarray, values: np.ndarray, learners: Mapping[str, Learner] = LEARNERS):
+    Scaling does not depend on a fit's settings, so fits on the very same rows may keep it in one ``common`` dictionary.
+    """
+
+    def __init__(
+        self,
+        fit: Fit,
+        positions: np.ndarray,
+        values: np.ndarray,
+        learners: Mapping[str, Learner] = LEARNERS,
+        common: dict | None = None,
+    ):
         self.fit, self._learner, self._positions = fit, learners[fit.learner], positions
+        self._common = {} if common is None else common
         train_end, test_end = np.searchsorted(positions, [fit.train_rows, fit.train_rows + fit.test_rows], side="right")
         self.train, self.test = values[:train_end], values[train_end:test_end]
 
@@ -77,18 +89,32 @@ class Share:
         """This share's part of the sum that the fit needs next."""
         fit = self.fit
         if fit.stage == _MEAN:
-            return self.train.sum(axis=0)
+            return self._once(_MEAN, lambda: self.train.sum(axis=0))
         if fit.stage == _SPREAD:
-            offsets = self.train - fit.centre
-            return np.append(offsets.sum(axis=0), np.square(offsets).sum(axis=0))
+            return self._once(_SPREAD, self._spread)
         if fit.stage == _LEARN:
             return self._learner.summarize(fit, self._train_rows)
-        errors = self.test[:, -1] - self._learner.predict(fit, Rows(fit, self.test[:, :-1]))
+        errors = self.test[:, -1] - self._learner.predict(fit, self._rows(_TEST, self.test[:, :-1]))
         return np.array([np.abs(errors).sum(), errors @ errors])
 
     @cached_property
     def _train_rows(self) -> Rows:
-        return Rows(self.fit, self.train[:, :-1], self.train[:, -1], self._positions[: len(self.train)])
+        return self._rows(_LEARN, self.train[:, :-1], self.train[:, -1], self._positions[: len(self.train)])
+
+    def _spread(self) -> np.ndarray:
+        offsets = self.train - self.fit.centre
+        return np.append(offsets.sum(axis=0), np.square(offsets).sum(axis=0))
+
+    def _rows(self, stage: int, *columns: np.ndarray) -> Rows:
+        """Standardized rows whose design and memo are this fit's own."""
+        rows = copy(self._once(stage, lambda: Rows(self.fit, *columns)))
+        rows.design, rows.memo = rows.design.copy(order="K"), {}
+        return rows
+
+    def _once(self, stage: int, compute: Callable[[], np.ndarray | Rows]) -> np.ndarray | Rows:
+        if stage not in self._common:
+            self._common[stage] = compute()
+        return self._common[stage]
 
 
 def advance(fit: Fit, total: np.ndarray, learners: Mapping[str, Learner] = LEARNERS) -> None:
@@ -137,10 +163,11 @@ class Course:
 
     def complete(self, job: dict, positions: np.ndarray, values: np.ndarray) -> dict:
         """The outcome of a study whose examples are all at hand."""
-        study = self.begin(job)
+        study, folds = self.begin(job), {}
         while study.outcome is None:
             for fit in study.fits:
-                share = Share(fit, positions, values, self.learners)
+                common = folds.setdefault((fit.train_rows, fit.test_rows), {})
+                share = Share(fit, positions, values, self.learners, common)
                 while not is_done(fit):
                     advance(fit, share.summarize(), self.learners)
             self._proceed(study)

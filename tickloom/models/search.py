@@ -6,7 +6,7 @@ price level nor one disastrous trial misleads it. The same results always lead t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql.types import ArrayType, MapType
@@ -21,6 +21,9 @@ TRIAL_RESULTS = ArrayType(record(trial=INT, parameters=PARAMETERS, fold_maes=Arr
 _PROPOSALS = 256
 _BOLDNESS = 0.7
 
+# A search remembers this many of its decisions, for other pairs whose trials rank alike.
+_REMEMBERED = 1024
+
 
 @dataclass(frozen=True)
 class Range:
@@ -75,6 +78,7 @@ class Search:
     trials: int = 0
     folds: int = 3
     seed: int = 0
+    _decided: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def fold_sizes(self, train_rows: int) -> list[dict[str, int]]:
         """For each fold, on how many first rows it is fitted and on how many further ones it is validated."""
@@ -90,13 +94,17 @@ class Search:
             return []
         if not self.space:
             return [] if results else [{}]
-        random = np.random.default_rng([self.seed, len(results)])
-        if results:
-            return self._guided(results, random)
-        blind = -(-(self.trials - 1) // 3)
-        strata = random.permuted(np.tile(np.arange(blind), (len(self.space), 1)), axis=1).T
-        defaults = {setting.name: setting.default for setting in self.space}
-        return [defaults, *self._untried((strata + random.random(strata.shape)) / max(blind, 1), [defaults])]
+        tried, errors = [result["parameters"] for result in results], _errors(results)
+        # Errors that differ only by rounding share a rank.
+        ranks = (errors[:, None] * (1 - 1e-9) > errors).sum(axis=1)
+        standing = tuple((rank, *parameters.items()) for rank, parameters in zip(ranks.tolist(), tried))
+        trials = self._decided.get(standing)
+        if trials is None:
+            random = np.random.default_rng([self.seed, len(results)])
+            trials = self._guided(tried, ranks, random) if results else self._blind(random)
+            if len(self._decided) < _REMEMBERED:
+                self._decided[standing] = trials
+        return [dict(parameters) for parameters in trials]
 
     def record(self, results: list[dict], parameters: Parameters, fold_maes: Sequence[float | None]) -> None:
         """Add a finished trial to ``results``. One with a failed fold has no mean, and ranks last."""
@@ -108,11 +116,14 @@ class Search:
         defaults = {setting.name: setting.default for setting in self.space}
         return results[_errors(results).argmin()]["parameters"] if results else defaults
 
-    def _guided(self, results: Sequence[dict], random: np.random.Generator) -> list[Parameters]:
-        tried, errors = [result["parameters"] for result in results], _errors(results)
+    def _blind(self, random: np.random.Generator) -> list[Parameters]:
+        blind = -(-(self.trials - 1) // 3)
+        strata = random.permuted(np.tile(np.arange(blind), (len(self.space), 1)), axis=1).T
+        defaults = {setting.name: setting.default for setting in self.space}
+        return [defaults, *self._untried((strata + random.random(strata.shape)) / max(blind, 1), [defaults])]
+
+    def _guided(self, tried: Sequence[Parameters], ranks: np.ndarray, random: np.random.Generator) -> list[Parameters]:
         points, shape = self._points(tried), (_PROPOSALS // 2, len(self.space))
-        # Errors that differ only by rounding share a rank.
-        ranks = (errors[:, None] * (1 - 1e-9) > errors).sum(axis=1)
         nearby = points[ranks.argmin()] + random.normal(size=shape) * random.choice([0.02, 0.1], (shape[0], 1))
         proposals = self._untried(np.vstack([random.random(shape), nearby.clip(0, 1)]), tried)
         if not proposals:

@@ -170,13 +170,14 @@ def train(
     ``location`` says in the records where the indicators came from.
     """
     spark = indicators.sparkSession
-    labelled = label_runs(indicators, times_ms, settings)
+    counted = indicators.withColumn("missing_features", profiling.missing_cells(settings.features))
+    labelled = label_runs(counted, times_ms, settings)
     if len(set(times_ms)) > 1:
         training = shared_examples(indicators, times_ms, settings)
     else:
         training = TrainingSet.of(split_runs(labelled, settings), settings.features, settings.min_rows)
 
-    rows = _in_reach(indicators, times_ms, settings).withColumn("as_of_ms", F.explode(_seen_at(times_ms, settings)))
+    rows = _checked_by_run(indicators, times_ms, settings)
     known = store.runs.read(spark).select("run_id", F.lit(True).alias("is_recorded"))
     wanted = materialize(_validate(rows, training, settings).join(known, "run_id", "left"))
     verdicts = wanted.where(F.isnull("is_recorded"))
@@ -202,7 +203,7 @@ def train(
 def label_runs(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> Series:
     """Per ``as_of_ms`` and pair, the rows that a run at that time sees, with targets taken from those rows alone."""
     by_pair = examples.in_time_order(_in_reach(indicators, times_ms, settings), settings.candle_seconds)
-    by_run = by_pair.repeated("as_of_ms", _seen_at(times_ms, settings))
+    by_run = _by_run(by_pair, times_ms, settings)
     return examples.with_target(by_run, settings.candle_seconds, settings.horizon_seconds)
 
 
@@ -214,8 +215,9 @@ def split_runs(labelled: Series, settings: Training) -> Series:
 def shared_examples(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> TrainingSet:
     """The examples of several runs. Only a row's window and close are copied per run, to label and split it there."""
     by_pair = examples.in_time_order(_in_reach(indicators, times_ms, settings), settings.candle_seconds)
+    by_pair = by_pair if by_pair.is_cut else by_pair.spread_out()
     rows = by_pair.with_columns(is_usable=is_complete(by_pair.rows, settings.features)).numbered("place", "pair_rows")
-    by_run = rows.narrowed("place", "close", "is_usable").repeated("as_of_ms", _seen_at(times_ms, settings))
+    by_run = _by_run(rows.narrowed("place", "close", "is_usable"), times_ms, settings)
     labelled = examples.with_target(by_run, settings.candle_seconds, settings.horizon_seconds)
     split = examples.split(labelled.where(F.col("is_usable") & F.isnotnull("target")), settings.train_ratio)
     return TrainingSet.shared(rows, split, settings.features, settings.min_rows)
@@ -225,22 +227,25 @@ def _descriptions(
     labelled: Series, training: TrainingSet, runs: DataFrame, store: ModelStore, settings: Training
 ) -> list[Callable[[], None]]:
     """The actions that store the profile and the reports on the data of each of the runs."""
-    complete, features = training.examples, settings.features
-    prices = [*(name for name in PRICE_COLUMNS if name in features), "target"]
+    complete, shared, features = training.examples, training.shared_rows, settings.features
+    prices, size = [*(name for name in PRICE_COLUMNS if name in features), "target"], settings.candle_seconds
 
     def store_profile() -> None:
-        profile = profiling.approximate_profile(complete.rows, [*features, "target"], _RUN_KEY)
+        profile = profiling.approximate_profile(complete.rows, [*features, "target"], _RUN_KEY, shared)
         store.profiles.append_new(profile.join(runs, _RUN_KEY), "run_id")
 
     def store_report(name: str, report: DataFrame) -> None:
         store.add_report(name, report.join(runs, _RUN_KEY))
 
+    def store_quality() -> None:
+        store_report("quality", profiling.data_quality(labelled, features, settings.train_ratio, "missing_features"))
+
     actions = [
         store_profile,
-        lambda: store_report("histograms", profiling.histograms(complete, prices[-2:])),
-        lambda: store_report("correlations", profiling.correlations(complete, prices)),
-        lambda: store_report("quality", profiling.data_quality(labelled, features, settings.train_ratio)),
-        lambda: store_report("alerts", alerts.feature_alerts(complete, features, settings.candle_seconds)),
+        lambda: store_report("histograms", profiling.histograms(complete, prices[-2:], shared=shared)),
+        lambda: store_report("correlations", profiling.correlations(complete, prices, shared)),
+        store_quality,
+        lambda: store_report("alerts", alerts.feature_alerts(complete, features, size, shared=shared)),
     ]
     if settings.exact_profile:
         actions.append(lambda: store_report("statistics", profiling.exact_profile(complete, [*features, "target"])))
@@ -252,10 +257,14 @@ def _in_reach(indicators: DataFrame, times_ms: Sequence[int], settings: Training
     return filter_series(indicators, settings.candle_seconds).where(_is_visible(min(times_ms), max(times_ms), settings))
 
 
-def _seen_at(times_ms: Sequence[int], settings: Training) -> Column:
-    """Those of the times at which a run may see a row."""
-    times = F.lit(sorted(set(times_ms))).cast("array<long>")
-    return F.filter(times, lambda time: _is_visible(time, time, settings))
+def _by_run(by_pair: Series, times_ms: Sequence[int], settings: Training) -> Series:
+    """Each row once for every time, as ``as_of_ms``, at which a run may see it."""
+    time = F.col("as_of_ms")
+    return by_pair.repeated("as_of_ms", _distinct_times(times_ms)).where(_is_visible(time, time, settings))
+
+
+def _distinct_times(times_ms: Sequence[int]) -> Column:
+    return F.lit(sorted(set(times_ms))).cast("array<long>")
 
 
 def _is_visible(earliest_ms: Column | int, latest_ms: Column | int, settings: Training) -> Column:
@@ -265,9 +274,17 @@ def _is_visible(earliest_ms: Column | int, latest_ms: Column | int, settings: Tr
     return is_recent & (F.col("window_end_ms") <= latest_ms) if settings.finished_only else is_recent
 
 
+def _checked_by_run(indicators: DataFrame, times_ms: Sequence[int], settings: Training) -> DataFrame:
+    """Per ``as_of_ms``, the rows that a run sees. Each is hashed and checked once; ``whole`` is true or null."""
+    rows, time = _in_reach(indicators, times_ms, settings), F.col("as_of_ms")
+    row_hash = F.xxhash64(*WINDOW_BOUNDS, "close", *settings.features)
+    checked = rows.withColumns({"row_hash": row_hash, "whole": F.when(is_complete(rows, settings.features), True)})
+    return checked.withColumn("as_of_ms", F.explode(_distinct_times(times_ms))).where(_is_visible(time, time, settings))
+
+
 def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> DataFrame:
     """One row per run and pair, with its identity and the ``failure`` that keeps it from being fitted, if any."""
-    missing = quality.missing_row_gate(rows, settings.max_missing_share, _RUN_KEY, settings.features)
+    missing = quality.missing_row_gate(rows, settings.max_missing_share, _RUN_KEY, ["whole"])
     ranges = quality.value_range_gate(training.examples.rows, _RUN_KEY).withColumnRenamed("passed", "in_range")
     failure = (
         F.when(~F.col("passed"), "too_many_missing")
@@ -277,7 +294,7 @@ def _validate(rows: DataFrame, training: TrainingSet, settings: Training) -> Dat
     seen = rows.groupBy(*_RUN_KEY).agg(
         F.min("window_start_ms").alias("first_window_ms"),
         F.max("window_start_ms").alias("last_window_ms"),
-        F.bit_xor(F.xxhash64(*WINDOW_BOUNDS, "close", *settings.features)).alias("fingerprint"),
+        F.bit_xor("row_hash").alias("fingerprint"),
     )
     kept = training.examples.rows.groupBy(*_RUN_KEY).agg(
         F.min("window_start_ms").alias("first_example_ms"), F.max("window_start_ms").alias("last_example_ms")

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tickloom.operators.rows import sum_vectors
 from tickloom.operators.series import Series
+from tickloom.operators.shared_rows import SharedRows
 from tickloom.schemas import DOUBLE, FEATURES, TEXT, record
 
 ALERT = record(column_name=TEXT, alert=TEXT, statistic=DOUBLE, threshold=DOUBLE, detail=TEXT)
@@ -44,7 +45,11 @@ _NEGLIGIBLE = 1e-9
 
 
 def feature_alerts(
-    examples: Series, features: Sequence[str] = FEATURES, candle_seconds: int = 60, min_unit_root_rows: int = 20
+    examples: Series,
+    features: Sequence[str] = FEATURES,
+    candle_seconds: int = 60,
+    min_unit_root_rows: int = 20,
+    shared: SharedRows | None = None,
 ) -> DataFrame:
     """One row per pair, feature and ``alert``, with the ``statistic`` that crossed its ``threshold``.
 
@@ -56,7 +61,18 @@ def feature_alerts(
     - ``untested``: the pair has fewer rows than the test named in ``detail`` needs. The other tests still apply.
 
     Every test uses all rows. The first two of a series enter the Dickey-Fuller test only as the past of later ones.
+    If the series overlap and are also given as ``shared`` rows, no row is moved more than once.
     """
+
+    def of_whole_series(values: np.ndarray) -> Iterator[tuple]:
+        now, places = values - values.min(axis=0), np.arange(len(values))
+        has_past = places >= 2
+        sums = _products(now, now[places - has_past], now[places - 2 * has_past], has_past)
+        return _alerts(sums, features, candle_seconds, min_unit_root_rows)
+
+    if shared:
+        return shared.summarized(["window_start_ms", *features], of_whole_series, ALERT)
+
     keys = list(examples.keys)
     schema = record(examples.rows.select(*keys).schema, ALERT)
     arrow_schema = to_arrow_schema(schema)
@@ -88,12 +104,7 @@ def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
 
     def summarize(block: pa.Table) -> pa.Table:
         recent = block["recent"].combine_chunks().flatten().to_numpy().reshape(len(block), 3, -1)
-        now, previous, before = recent[:, 0], recent[:, 1], recent[:, 2]
-        angles = 2 * np.pi * now[:, :1] / np.array(list(CYCLES_MS.values()))
-        parts = [np.ones(len(block)), now[:, 0], np.sin(angles), np.cos(angles)]
-        columns = np.column_stack([*parts, now[:, 1:], (now - previous)[:, 1:], (previous - before)[:, 1:]])
-        lagged = columns[block["has_past"].to_numpy()]
-        sums = np.ravel([columns.T @ columns, lagged.T @ lagged])
+        sums = _products(recent[:, 0], recent[:, 1], recent[:, 2], block["has_past"].to_numpy())
         return block.select(keys).slice(0, 1).append_column("sums", pa.array([sums]))
 
     # Measured from its least value, a column keeps its precision, and a constant one is exactly 0.
@@ -106,6 +117,16 @@ def _product_sums(examples: Series, features: Sequence[str]) -> DataFrame:
     return sum_vectors(sums, keys, "sums") if examples.is_cut else sums
 
 
+def _products(now: np.ndarray, previous: np.ndarray, before: np.ndarray, has_past: np.ndarray) -> np.ndarray:
+    """Those sums for some rows of time and the features, given with the two rows before each."""
+    angles = 2 * np.pi * now[:, :1] / np.array(list(CYCLES_MS.values()))
+    parts = [np.ones(len(now)), now[:, 0], np.sin(angles), np.cos(angles)]
+    columns = np.column_stack([*parts, now[:, 1:], (now - previous)[:, 1:], (previous - before)[:, 1:]])
+    lagged, first = columns[has_past], columns[~has_past]
+    of_lagged = lagged.T @ lagged
+    return np.ravel([of_lagged + first.T @ first, of_lagged])
+
+
 def _covariance(products: np.ndarray) -> np.ndarray:
     """The covariances that sums of products imply, with those of a column that does not vary set to 0."""
     rows = max(products[0, 0], 1)
@@ -130,47 +151,52 @@ def _alerts(sums: np.ndarray, features: Sequence[str], candle_seconds: int, min_
         if min(visible_ms) <= length_ms <= rows * candle_seconds * 1000 / MIN_CYCLES
     }
 
-    for own, name in enumerate(features, first_feature):
-        if products[own, own] == 0:
+    values, own_steps, earlier_steps = axes[first_feature:].reshape(3, len(features), 1, len(axes))
+    reverting, slopes = _explained(lagged, own_steps, values - own_steps, earlier_steps)
+    unit_roots = np.sign(slopes[:, 0]) * np.sqrt((steps - 3) * reverting / np.maximum(1 - reverting, _NEGLIGIBLE))
+    seasons = {cycle: _explained(covariance, values, waves, axes[1:2])[0] for cycle, waves in cycles.items()}
+    places = first_feature + np.arange(len(features))
+    among, twins = covariance[np.ix_(places, places)], np.flatnonzero(varies[places]).tolist()
+    with np.errstate(invalid="ignore"):
+        likeness = np.minimum(np.abs(among) / np.sqrt(np.outer(np.diag(among), np.diag(among))), 1.0).tolist()
+
+    for own, (name, place) in enumerate(zip(features, places)):
+        if products[place, place] == 0:
             yield name, "constant", 1.0, 1.0, None
             continue
 
-        value, step, earlier_step = axes[own :: len(features)]
-        share, (slope,) = _explained(lagged, step, [value - step], earlier_step)
-        unit_root = np.sign(slope) * np.sqrt((steps - 3) * share / max(1 - share, _NEGLIGIBLE))
         if rows < min_unit_root_rows:
             yield name, "untested", rows, float(min_unit_root_rows), "non_stationary"
-        elif unit_root > critical:
-            yield name, "non_stationary", unit_root, critical, None
+        elif unit_roots[own] > critical:
+            yield name, "non_stationary", unit_roots[own], critical, None
 
-        shares = [(_explained(covariance, value, waves, axes[1])[0], cycle) for cycle, waves in cycles.items()]
-        share, cycle = max(shares, default=(0.0, None))
+        share, cycle = max(((shares[own], cycle) for cycle, shares in seasons.items()), default=(0.0, None))
         if not cycles:
             yield name, "untested", rows, min_seasonal_rows, "seasonal"
         elif share >= SEASONAL_SHARE:
             yield name, "seasonal", share, SEASONAL_SHARE, cycle
 
-        likeness = [
-            (min(abs(covariance[own, other]) / np.sqrt(covariance[own, own] * covariance[other, other]), 1.0), twin)
-            for other, twin in enumerate(features, first_feature)
-            if varies[other] and other != own
-        ]
-        correlation, twin = max(likeness, default=(0.0, None))
+        others = [(likeness[own][other], features[other]) for other in twins if other != own]
+        correlation, twin = max(others, default=(0.0, None))
         if correlation >= REDUNDANT_CORRELATION:
             yield name, "redundant", correlation, REDUNDANT_CORRELATION, twin
 
 
 def _explained(
-    covariance: np.ndarray, response: np.ndarray, causes: Sequence[np.ndarray], control: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The share of the response's variance that the causes explain beyond the control, and their slopes.
+    covariance: np.ndarray, responses: np.ndarray, causes: np.ndarray, controls: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each response, the share of its variance that its causes explain beyond its control, and their slopes.
 
-    Each variable is given by its weights on the columns of ``covariance``.
+    Each variable is a row of weights on the columns of ``covariance``. Each regression has a matrix of them in every
+    argument; one matrix of causes or controls serves all.
     """
-    variables = np.vstack([control, response, *causes])
-    joint = variables @ covariance @ variables.T
-    left = joint - np.outer(joint[0], joint[0]) / joint[0, 0] if joint[0, 0] > 0 else joint
-    if not left[1, 1] > _NEGLIGIBLE * joint[1, 1] or not np.isfinite(left).all():
-        return 0.0, np.zeros(len(causes))
-    slopes = np.linalg.lstsq(left[2:, 2:], left[2:, 1])[0]
-    return min(max(slopes @ left[2:, 1] / left[1, 1], 0.0), 1.0), slopes
+    parts = [np.broadcast_to(part, (len(responses), *part.shape[-2:])) for part in (controls, responses, causes)]
+    variables = np.concatenate(parts, axis=1)
+    joint = variables @ covariance @ variables.mT
+    control = joint[:, :1, :1]
+    left = joint - np.divide(joint[:, :1].mT * joint[:, :1], control, out=np.zeros_like(joint), where=control > 0)
+    is_testable = (left[:, 1, 1] > _NEGLIGIBLE * joint[:, 1, 1]) & np.isfinite(left).all(axis=(1, 2))
+    # In the identity matrix nothing explains anything.
+    left[~is_testable] = np.eye(left.shape[-1])
+    slopes = (np.linalg.pinv(left[:, 2:, 2:], rtol=None) @ left[:, 2:, 1:2])[..., 0]
+    return ((slopes * left[:, 2:, 1]).sum(axis=1) / left[:, 1, 1]).clip(0.0, 1.0), slopes

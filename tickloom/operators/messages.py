@@ -2,17 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.json import ParseOptions, ReadOptions, read_json
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.payloads import as_type, member, to_object
 from tickloom.operators.quality import candle_checks, names_that_apply, passes
 from tickloom.operators.rows import double_columns, evaluated_once, null_non_finite, with_json_body
-from tickloom.schemas import CANDLE_COLUMNS, OHLCV_COLUMNS
+from tickloom.schemas import CANDLE_COLUMNS, DOUBLE, OHLCV_COLUMNS
 
 SCHEMA_VERSION = "1.0"
 
+# The JVM is slow to read doubles with all their digits. With this many in a message, Arrow's parser is worth the trip.
+_MANY_DOUBLES = 12
+
 
 def decode(messages: DataFrame, schema: StructType, required_keys: Sequence[str] = ()) -> DataFrame:
     """Add the fields of ``schema``, read from ``payload``. Numbers may be quoted; an unreadable field is null.
@@ -31,7 +38,9 @@ def decode(messages: DataFrame, schema: StructType, required_keys: Sequence[str]
 
 def decode_own(messages: DataFrame, schema: StructType) -> DataFrame:
     """The typed rows of messages that ``encode`` wrote. Needing no leniency, this is twice as fast as ``decode``."""
-    return messages.select("*", F.inline(F.array(F.from_json("payload", schema)))).drop("payload")
+    is_wide = sum(field.dataType == DOUBLE for field in schema) >= _MANY_DOUBLES
+    fields = _parsed_in_bulk("payload", schema) if is_wide else F.from_json("payload", schema)
+    return messages.select("*", F.inline(F.array(fields))).drop("payload")
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
@@ -72,3 +81,18 @@ def encode_documented_candles(candles: DataFrame) -> DataFrame:
     )
     versioned = null_non_finite(candles.withColumn("schema_version", version))
     return versioned.withColumns({"msg_key": F.col("pair"), "payload": payload})
+
+
+def _parsed_in_bulk(payload: str, schema: StructType) -> Column:
+    """``from_json`` for well-formed objects of one line each. Every field of a null payload is null."""
+    nullable = schema.toNullable()
+    arrow_schema = to_arrow_schema(nullable)
+
+    def parse(payloads: pa.Array) -> pa.Array:
+        lines = pa.ListArray.from_arrays([0, len(payloads)], payloads.cast(pa.string()).fill_null("{}"))
+        text = pc.binary_join(lines, "\n")[0].as_buffer()
+        at_once = ReadOptions(use_threads=False, block_size=text.size + 1)
+        typed = ParseOptions(explicit_schema=arrow_schema, unexpected_field_behavior="ignore")
+        return read_json(pa.BufferReader(text), at_once, typed).to_struct_array().combine_chunks()
+
+    return F.arrow_udf(parse, nullable)(payload)

@@ -1,7 +1,12 @@
-"""Statistics that describe training examples, stored indicators and raw trades, per pair."""
+"""Statistics that describe training examples, stored indicators and raw trades, per pair.
 
-from collections.abc import Mapping, Sequence
+Where series overlap, some functions also take their examples as ``shared`` rows, and then move no row more than once.
+"""
 
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,7 +16,8 @@ from tickloom.operators.examples import train_count
 from tickloom.operators.quality import REQUIRED_TRADE_FIELDS
 from tickloom.operators.rows import drop_incomplete
 from tickloom.operators.series import Series, running_sum
-from tickloom.schemas import FEATURES, PRICE_COLUMNS
+from tickloom.operators.shared_rows import SharedRows
+from tickloom.schemas import DOUBLE, FEATURES, INT, LONG, PRICE_COLUMNS, TEXT, record
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 SKETCHED_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
@@ -19,10 +25,24 @@ SKETCHED_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 # 2^14 registers estimate a distinct count with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+_BIN = record(column_name=TEXT, bin=INT, bin_low=DOUBLE, bin_high=DOUBLE, row_count=LONG, mean=DOUBLE)
+_CORRELATION = record(column_a=TEXT, column_b=TEXT, correlation=DOUBLE)
+_PROFILE = record(column_name=TEXT, value_count=LONG, distinct_values=LONG, **dict.fromkeys(SKETCHED_QUANTILES, DOUBLE))
+
+
+def missing_cells(columns: Sequence[str]) -> Column:
+    """How many of a row's columns are null, NaN or infinite."""
+    return count_true(F.isnull(finite(name)) for name in columns)
+
 
-def data_quality(labelled: Series, features: Sequence[str] = FEATURES, train_ratio: float = 0.8) -> DataFrame:
-    """Per pair, its complete rows and their split, the missing cells before cleaning, and its distinct candles."""
-    missing = count_true(F.isnull(finite(name)) for name in (*features, "target"))
+def data_quality(
+    labelled: Series, features: Sequence[str] = FEATURES, train_ratio: float = 0.8, counted: str | None = None
+) -> DataFrame:
+    """Per pair, its complete rows and their split, the missing cells before cleaning, and its distinct candles.
+
+    If a column has ``counted`` the ``missing_cells`` of the features before labelling, they are not carried through it.
+    """
+    missing = F.col(counted) + missing_cells(["target"]) if counted else missing_cells([*features, "target"])
     is_usable = F.col("missing") == 0
     counts = (
         labelled.to_frame()
@@ -40,8 +60,10 @@ def data_quality(labelled: Series, features: Sequence[str] = FEATURES, train_rat
     return counts.select(*labelled.keys, *sizes, "missing_cells", "unique_ohlc")
 
 
-def histograms(examples: Series, columns: Sequence[str], bins: int = 50) -> DataFrame:
+def histograms(examples: Series, columns: Sequence[str], bins: int = 50, shared: SharedRows | None = None) -> DataFrame:
     """Per pair and column, ``bins`` equal bins from its least to its greatest value, empty ones included."""
+    if shared:
+        return shared.summarized(columns, partial(_bins_of, columns, bins), _BIN)
     ranged = examples.narrowed(*columns).totals(
         **{f"least_{name}": F.min(name) for name in columns}, **{f"greatest_{name}": F.max(name) for name in columns}
     )
@@ -76,8 +98,10 @@ def histograms(examples: Series, columns: Sequence[str], bins: int = 50) -> Data
     )
 
 
-def correlations(examples: Series, columns: Sequence[str]) -> DataFrame:
+def correlations(examples: Series, columns: Sequence[str], shared: SharedRows | None = None) -> DataFrame:
     """Per pair, the Pearson matrix of the columns in long form. Entries of a constant column are null."""
+    if shared:
+        return shared.summarized(columns, partial(_correlations_of, columns), _CORRELATION)
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
@@ -177,11 +201,16 @@ def autocorrelations(examples: Series, columns: Sequence[str], max_lag: int = 60
     return products.select(*examples.keys, "column_name", "lag", ratio).where(F.col("lag") > 0)
 
 
-def approximate_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("pair",)) -> DataFrame:
+def approximate_profile(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("pair",), shared: SharedRows | None = None
+) -> DataFrame:
     """Per pair and column, the count of finite values, and their distinct count and quantiles from sketches.
 
     Sketches are merged rather than values shuffled, so this takes one pass however long a pair's history is.
+    ``shared`` series are so short that sorting them costs less than a sketch each, so their figures are exact.
     """
+    if shared:
+        return shared.summarized(columns, partial(_profile_of, columns), _PROFILE)
 
     def sketch(name: str) -> Column:
         estimates = {"value_count": f"count({name})", "distinct_values": _distinct_sql(name)}
@@ -209,6 +238,35 @@ def daily_trade_profile(trades: DataFrame) -> DataFrame:
     )
 
 
+def _bins_of(columns: Sequence[str], bins: int, values: np.ndarray) -> Iterator[tuple]:
+    for name, own in zip(columns, values.T):
+        margin = 0.5 if own.min() == own.max() else 0.0
+        low, mean = own.min() - margin, float(own.mean())
+        width = own.max() + margin - low
+        shares = np.nan_to_num((own - low) / width) if width else np.ones(len(own))
+        counts = np.bincount(np.minimum(shares * bins, bins - 1).astype(int), minlength=bins).tolist()
+        edges = (low + np.arange(bins + 1) * width / bins).tolist()
+        yield from ((name, number, *edges[number : number + 2], count, mean) for number, count in enumerate(counts))
+
+
+def _correlations_of(columns: Sequence[str], values: np.ndarray) -> Iterator[tuple]:
+    # Measured from its first value, a constant column is exactly 0.
+    offsets = values - values[0]
+    offsets -= offsets.mean(axis=0)
+    covariances = offsets.T @ offsets / len(values)
+    deviations = np.sqrt(np.diag(covariances))
+    for (a, b), scale in np.ndenumerate(np.outer(deviations, deviations)):
+        ratio = covariances[a, b] / scale if scale else None
+        is_perfect = ratio is not None and (a == b or abs(ratio) > 1)
+        yield columns[a], columns[b], np.sign(ratio) if is_perfect else ratio
+
+
+def _profile_of(columns: Sequence[str], values: np.ndarray) -> Iterator[tuple]:
+    ranks = np.ceil(np.array(list(SKETCHED_QUANTILES.values())) * len(values)).astype(int)
+    for name, ordered in zip(columns, np.sort(values.T)):
+        yield name, len(ordered), 1 + np.count_nonzero(ordered[1:] != ordered[:-1]), *ordered[ranks - 1].tolist()
+
+
 def _distinct_sql(name: str) -> str:
     # The sketch takes integers. Adding 0 makes the two signs of zero hash alike.
     return f"hll_sketch_estimate(hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name} + 0)), {_SKETCH_BITS}))"

@@ -115,6 +115,10 @@ class Series:
     def materialized(self) -> Series:
         return replace(self, rows=materialize(self.rows))
 
+    def spread_out(self) -> Series:
+        """The blocks over all shuffle partitions, ahead of steps that make many times more of their few bytes."""
+        return replace(self, rows=spread(self.rows, self.block_keys))
+
     def narrowed(self, *names: str) -> Series:
         """Only these columns beside the keys and the order, for further steps to follow.
 

@@ -24,6 +24,9 @@ _BLOCKS_PER_STEP = 4
 # Rows are taken to be at most this many times as large as their compressed files.
 _MOST_EXPANSION = 128
 
+# A message with all indicators takes about this many bytes of its file, and most others far fewer.
+_MESSAGE_BYTES = 256
+
 _UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
 
 
@@ -45,6 +48,11 @@ class StepLimits:
         return cls(*(int(spark.conf.get(name, str(default))) or math.inf for name, default in settings))
 
 
+def likely_one_step(rows: DataFrame, limits: StepLimits) -> bool:
+    """Whether the files behind some typed rows are under half as large as a step. This takes no job."""
+    return 2 * _estimated_bytes(rows) <= min(limits.rows * _MESSAGE_BYTES, limits.bytes)
+
+
 def with_steps(rows: DataFrame, order: str, limits: StepLimits, most_steps: int) -> DataFrame | None:
     """Add ``step``, which grows along ``order`` from 0 without gaps. Returns None if the rows fit into one step.
 
@@ -85,6 +93,7 @@ def _value_bytes(field: StructField) -> Column:
 
 def _estimated_bytes(rows: DataFrame) -> float:
     """The optimizer's estimate of a frame's size, which takes no job. It is huge for a source that gives none."""
-    plan = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0][0]
+    # Spark drops the view that it makes of the argument, and with it the cache of any frame with the very same plan.
+    plan = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where(F.lit(True))).collect()[0][0]
     found = re.search(rf"sizeInBytes=([0-9.E+]+) ({'|'.join(_UNITS)})", plan)
     return float(found[1]) * 1024 ** _UNITS.index(found[2]) if found else math.inf

@@ -18,6 +18,9 @@ from tickloom.streaming.metrics import Measures, lag_behind
 from tickloom.streaming.service import CARRIED_SEQ, Batch, Service
 from tickloom.streaming.sinks import TableMerger, replacing
 
+# Indicators make a revision over ten times as large, so beyond this many its bytes ask for too few tasks and files.
+_LARGE_BATCH_ROWS = 500_000
+
 
 def indicator_schema(chosen: Indicators = STANDARD) -> StructType:
     return record(CANDLE, **dict.fromkeys(chosen.columns, DOUBLE))
@@ -71,7 +74,8 @@ def publish_indicators(
             keep_open = partial(open_candles.renew, batch, still_open, idle_candles)
             with cached(series.rows), meanwhile(batch.spark, [keep_open]):
                 starts = memories.renew(batch, smoothing.memories(series, chosen, remembered), idle_memories)
-                publish(smoothing.compute_from(series, starts, chosen).where(F.col("seq") > CARRIED_SEQ), batch)
+                blocks = series.spread_out() if batch.figures["rows_in"] > _LARGE_BATCH_ROWS else series
+                publish(smoothing.compute_from(blocks, starts, chosen).where(F.col("seq") > CARRIED_SEQ), batch)
 
     return service.start(usable, handle, Measures(lag=lag_behind("window_start_ms")))
 

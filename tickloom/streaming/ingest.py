@@ -26,6 +26,9 @@ CURSOR = record(pair=TEXT, page_no=LONG, cursor_ns=LONG)
 _POSITIONS = 2**12
 _NUMBERS = range(-(2**40), 2**51 - 2**40)
 
+# Fewer payloads than this are decoded sooner than they are shuffled.
+_MANY_PAYLOADS = 20_000
+
 
 def trade_topic(path: str) -> AppendLog:
     return AppendLog(path, INGESTED_MESSAGE)
@@ -39,9 +42,9 @@ def ingest_live(frames: DataFrame, topic: AppendLog, service: Service) -> Stream
     """Publish the trades in a stream of live frames. What is skipped goes to the report ``skipped``."""
 
     def handle(batch: Batch) -> None:
-        _publish(ingest.decode_frames(batch.rows), topic, service, batch)
+        _publish(ingest.decode_frames(_for_all_cores(batch, "frame_no")), topic, service, batch)
 
-    return service.start(frames, handle, order="frame_no")
+    return service.start(frames, handle, order="frame_no", is_raw=True)
 
 
 def ingest_history(pages: DataFrame, topic: AppendLog, cursors: PartitionedTable, service: Service) -> StreamingQuery:
@@ -49,11 +52,12 @@ def ingest_history(pages: DataFrame, topic: AppendLog, cursors: PartitionedTable
     merger = TableMerger(cursors, service.state("cursors"), replacing(["pair"]))
 
     def handle(batch: Batch) -> None:
-        _publish(ingest.decode_pages(batch.rows), topic, service, batch)
+        dealt = _for_all_cores(batch, "page_no")
+        _publish(ingest.decode_pages(dealt), topic, service, batch)
         of_last_page = (F.max_by(name, "page_no").alias(name) for name in ("page_no", "cursor_ns"))
-        merger.merge(ingest.page_cursors(batch.rows).groupBy("pair").agg(*of_last_page), batch)
+        merger.merge(ingest.page_cursors(dealt).groupBy("pair").agg(*of_last_page), batch)
 
-    return service.start(pages, handle, order="page_no")
+    return service.start(pages, handle, order="page_no", is_raw=True)
 
 
 def read_trades(
@@ -83,6 +87,15 @@ def read_trades(
     return service.start(messages.decode(topic, TRADE), handle, measures)
 
 
+def _for_all_cores(batch: Batch, order: str) -> DataFrame:
+    """A micro-batch's payloads, dealt out anew if a backlog came in so few files that it would leave cores idle."""
+    cores = batch.spark.sparkContext.defaultParallelism
+    if batch.figures["rows_in"] < _MANY_PAYLOADS or batch.rows.rdd.getNumPartitions() >= cores:
+        return batch.rows
+    # Payloads differ in size, which several ranges per core even out.
+    return batch.rows.repartitionByRange(3 * cores, order)
+
+
 def _publish(decoded: DataFrame, topic: AppendLog, service: Service, batch: Batch) -> None:
     with cached(decoded):
         service.report("skipped", ingest.skipped_of(decoded), batch)

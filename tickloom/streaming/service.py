@@ -4,13 +4,14 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.operators.steps import StepLimits, with_steps
+from tickloom.operators.steps import StepLimits, likely_one_step, with_steps
 from tickloom.sources.files import Folder, write_once
 from tickloom.sources.scratch import STEPS_PER_BATCH, Snapshots, cached, temporary_checkpoints
 from tickloom.sources.tables import AppendLog, SinkLog
@@ -73,13 +74,19 @@ class Service:
         return MetricsLog(self.metrics_path or f"{self.home}/metrics")
 
     def start(
-        self, stream: DataFrame, handle: Callable[[Batch], None], measures: Measures = Measures(), order: str = "seq"
+        self,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        measures: Measures = Measures(),
+        order: str = "seq",
+        is_raw: bool = False,
     ) -> StreamingQuery:
         """Pass every micro-batch to ``handle``, and log its metrics. In historical mode, return when all are done.
 
         A micro-batch beyond ``spark.tickloom.batchRows`` or ``spark.tickloom.batchBytes`` is passed on in steps of
         about that size, cut along the column ``order``, whatever the order of its files. A setting of 0 lifts its limit.
         Metrics are stored before a micro-batch is committed, so across any restarts they count each row exactly once.
+        A stream ``is_raw`` if its payloads are not decoded yet: it is cheap to read twice, and may dwarf its files.
         """
         limits = StepLimits.of(stream.sparkSession)
 
@@ -89,7 +96,8 @@ class Service:
             self.metrics.add(step.spark, step.number, figures, started_ms, _clock_ms() - started_ms)
 
         def in_steps(batch: Batch) -> None:
-            _Backlog(f"{self.home}/backlog/{batch.number // STEPS_PER_BATCH}", batch).work_off(run, order, limits)
+            backlog = _Backlog(f"{self.home}/backlog/{batch.number // STEPS_PER_BATCH}", batch, is_raw)
+            backlog.work_off(run, order, limits)
 
         return self._launch(self._each_batch(stream, in_steps))
 
@@ -164,6 +172,8 @@ class Service:
             # This session is the query's own copy. The setting keeps a small batch from fanning out into tiny files.
             spark = rows.sparkSession
             spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            # A micro-batch's caches are read only a few times, which does not repay compressing them.
+            spark.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             run(Batch(rows, number * STEPS_PER_BATCH, f"{query_id}-{number:010d}"))
             _log.info("%s finished micro-batch %d", self.home, number)
@@ -192,10 +202,15 @@ class Service:
         return query
 
 
-def _load_and_handle(batch: Batch, measures: Measures, handle: Callable[[Batch], None]) -> Mapping:
+def _cacheable(rows: DataFrame) -> DataFrame:
     # Spark 4.1 leaves a stale sort order on aggregated batches and then fails to cache them. A coalesce that merges no
     # partitions sheds it.
-    with temporary_checkpoints(), cached(batch.rows.coalesce(2**31 - 1)) as kept:
+    return rows.coalesce(2**31 - 1)
+
+
+def _load_and_handle(batch: Batch, measures: Measures, handle: Callable[[Batch], None]) -> Mapping:
+    keeping = nullcontext(batch.rows) if batch.rows.is_cached else cached(_cacheable(batch.rows))
+    with temporary_checkpoints(), keeping as kept:
         figures = measures.load(kept)
         handle(replace(batch, rows=kept, figures=figures))
     return figures
@@ -211,13 +226,18 @@ class _Backlog:
 
     path: str
     batch: Batch
+    is_raw: bool
 
     def work_off(self, run: Callable[[Batch], None], order: str, limits: StepLimits) -> None:
-        spark, stored = self.batch.spark, f"{self.path}/steps"
-        is_own = not Folder(spark, stored).exists() and self._cut(stored, order, limits)
+        spark, stored, is_own = self.batch.spark, f"{self.path}/steps", False
         if not Folder(spark, stored).exists():
-            run(self.batch)
-            return
+            # Measuring decodes every message. Rows that will probably be handled at once are kept from that pass.
+            keep = not self.is_raw and likely_one_step(self.batch.rows, limits)
+            with cached(_cacheable(self.batch.rows)) if keep else nullcontext(self.batch.rows) as rows:
+                is_own = self._cut(rows, stored, order, limits)
+                if not Folder(spark, stored).exists():
+                    run(replace(self.batch, rows=rows))
+                    return
         for name in Folder(spark, stored).find("step=*"):
             step, done = int(name.removeprefix("step=")), Folder(spark, f"{self.path}/done/{name}")
             if not done.exists():
@@ -227,10 +247,10 @@ class _Backlog:
             if is_own:
                 Folder(spark, f"{stored}/{name}").remove()
 
-    def _cut(self, stored: str, order: str, limits: StepLimits) -> bool:
+    def _cut(self, rows: DataFrame, stored: str, order: str, limits: StepLimits) -> bool:
         """Store the rows by step, unless they make only one."""
         with temporary_checkpoints():
-            rows = with_steps(self.batch.rows, order, limits, STEPS_PER_BATCH)
+            rows = with_steps(rows, order, limits, STEPS_PER_BATCH)
             if rows is None:
                 return False
             return write_once(rows.withColumn("step", F.format_string("%05d", "step")), stored, ["step"])

@@ -15,6 +15,7 @@ from tickloom.models.training import ModelStore, Training
 from tickloom.operators import messages
 from tickloom.operators.periods import STANDARD, Indicators
 from tickloom.schemas import CANDLE, INDICATOR_ROW, MESSAGE, TRADE
+from tickloom.sources.scratch import meanwhile
 from tickloom.sources.tables import AppendLog, Layout
 from tickloom.streaming import candles, forecasts, indicators, ingest
 from tickloom.streaming.service import HISTORICAL, Service
@@ -87,11 +88,16 @@ class System:
         # History has no time of arrival, and so no moment at which a forecast could have been issued.
         live_rows = self._typed(self.indicator_topic, INDICATOR_ROW).dropna(subset=["received_ms"])
         by_rule, by_model = self.service("rule", mode), self.service("models", mode)
-        table, log = self.indicator_table, self.predictions
-        return [
-            forecasts.publish_rule_forecasts(live_rows, self.forecast_topic, by_rule, self.candle_seconds),
-            forecasts.store_retrain_and_score(rows, table, self.models, log, by_model, self.training),
-        ]
+        table, log, queries = self.indicator_table, self.predictions, []
+
+        def apply_rule() -> None:
+            topic, size = self.forecast_topic, self.candle_seconds
+            queries.append(forecasts.publish_rule_forecasts(live_rows, topic, by_rule, size))
+
+        # Neither service reads what the other writes, so even a backlog is worked off by both at once.
+        with meanwhile(self.spark, [apply_rule]):
+            scoring = forecasts.store_retrain_and_score(rows, table, self.models, log, by_model, self.training)
+        return [*queries, scoring]
 
     def _typed(self, topic: AppendLog, schema: StructType) -> DataFrame:
         return messages.decode_own(topic.stream(self.spark), schema).drop("msg_key")
